@@ -1,0 +1,98 @@
+"""Approximate reports from sketches, whose size does not grow with the data."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchlake.functions.items import build, id_list
+from matchlake.functions.players import KNOWN_ACCOUNT
+from matchlake.functions.sql import named
+from matchlake.functions.time import monday_of, utc_date
+from matchlake.sinks.table import store
+from matchlake.sources.matches import source_rows
+from matchlake.workspace import output_folder
+
+# 2^15 registers: at most 32 kB a day, with a standard error of 0.6 percent.
+HLL_LOG_REGISTERS = 15
+
+PERCENTS = (10, 25, 50, 75, 90, 99)
+# Ranks are off by at most one part in this many.
+QUANTILE_ACCURACY = 1000
+
+# A build is popular from one row in 2000 and rare below one in 4000; the report cuts midway.
+POPULAR_SHARE = (1 / 2000 + 1 / 4000) / 2
+# This many counters fill a table of 2^15, for which the sketch errs by at most 3.5 / 2^15 of the
+# rows: less than the distance from the cut to either bound.
+BUILD_COUNTERS = 24_000
+_SKETCH_MERGE_GROUPS = 256
+
+
+def daily_player_sketches(rows: DataFrame) -> DataFrame:
+    """Each day's number of rows of known accounts, and a HyperLogLog sketch of those accounts."""
+    return (
+        rows.where(f"{KNOWN_ACCOUNT} AND start_time IS NOT NULL")
+        .groupBy(utc_date("start_time").alias("day"))
+        .agg(*named(player_rows="count(*)", sketch=f"hll_sketch_agg(account_id, {HLL_LOG_REGISTERS})"))
+    )
+
+
+def active_players(daily_sketches: DataFrame) -> DataFrame:
+    """Active players per day, per week and overall, from daily sketches alone."""
+    periods = "stack(3, 'day', day, 'week', week, 'all', DATE(NULL)) AS (grain, period)"
+    return (
+        daily_sketches.withColumn("week", monday_of("day"))
+        .selectExpr("*", periods)
+        .groupBy("grain", "period")
+        .agg(
+            *named(
+                period_start="coalesce(period, min(day))",
+                player_rows="sum(player_rows)",
+                players="hll_sketch_estimate(hll_union_agg(sketch))",
+            )
+        )
+        .drop("period")
+    )
+
+
+def approx_active_players(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store one small sketch per day and estimate daily, weekly and overall players from them."""
+    sketches = daily_player_sketches(source_rows(spark, data_dir))
+    return active_players(store(sketches, f"{output_folder(spark, out_dir)}/daily_sketches"))
+
+
+def approx_hero_farm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate six benchmark levels of gold and of experience per minute for every hero."""
+    metrics = "stack(2, 'gold_per_min', gold_per_min, 'xp_per_min', xp_per_min) AS (metric, value)"
+    shares = ", ".join(f"{percent / 100}D" for percent in PERCENTS)
+    levels = f"percentile_approx(value, array({shares}), {QUANTILE_ACCURACY})"
+    return (
+        source_rows(spark, data_dir)
+        .selectExpr("hero_id", metrics)
+        .where("hero_id > 0 AND value IS NOT NULL")
+        .groupBy("hero_id", "metric")
+        .agg(*named(n="count(*)", levels=levels))
+        .selectExpr("*", f"inline(arrays_zip(array{PERCENTS}, levels)) AS (pct, estimate)")
+        .select("hero_id", "metric", "pct", "n", "estimate")
+    )
+
+
+def approx_popular_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the most common final builds, with approximate counts, in one pass.
+
+    Nearly all builds are rare, so counting each would shuffle about as many rows as there are.
+    Instead every task fills a frequent-items sketch, and the sketches are merged in two steps.
+    """
+    merged = named(sketch=f"approx_top_k_combine(sketch, {BUILD_COUNTERS})", total="sum(total)")
+    most_reported = int(1 / POPULAR_SHARE) + 1
+    return (
+        source_rows(spark, data_dir)
+        .select(*named(ids=build(), merge_group=f"spark_partition_id() % {_SKETCH_MERGE_GROUPS}"))
+        .where("size(ids) > 0")
+        .select("merge_group", id_list("ids").alias("build"))
+        .groupBy("merge_group")
+        .agg(*named(sketch=f"approx_top_k_accumulate(build, {BUILD_COUNTERS})", total="count(*)"))
+        .groupBy(*named(everything="true"))
+        .agg(*merged)
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (build, estimate)", "total")
+        .where(f"estimate >= total * {POPULAR_SHARE}")
+    )

@@ -1,0 +1,166 @@
+"""Hero reports."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StructType
+
+from matchlake.functions.items import id_list
+from matchlake.functions.sql import all_present, named
+from matchlake.functions.time import utc_date
+from matchlake.operators.keyed import sum_per_key, top_per_group
+from matchlake.plans.serving_rows import name_heroes
+from matchlake.schemas import INT, LONG, MATCH, pick, record
+from matchlake.sources.dictionaries import hero_names
+from matchlake.sources.documents import newest_per_match, parse_documents, player_rows
+from matchlake.sources.matches import decided_teams, distinct_rows, source_rows
+from matchlake.sources.tables import read_table
+
+BAND_MINUTES = 10
+LAST_BAND_MINUTE = 60
+OPENING_LENGTH = 4
+OPENINGS_SHOWN = 3
+
+RECORD = {
+    "decided": "count(win)",
+    "wins": "count_if(win)",
+    "win_rate": "try_divide(count_if(win), count(win))",
+}
+
+
+def hero_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each hero's popularity, win rate and mean gold and experience rates."""
+    picks = distinct_rows(spark, data_dir).where("hero_id IS NOT NULL")
+    means = {"avg_gold_per_min": "avg(gold_per_min)", "avg_xp_per_min": "avg(xp_per_min)"}
+    heroes = picks.groupBy("hero_id").agg(*named(picks="count(*)", **RECORD, **means))
+    return (
+        name_heroes(heroes, hero_names(spark, data_dir))
+        .withColumn("all_picks", picks.selectExpr("count(*)").scalar())
+        .selectExpr("hero_id", "hero", "picks", *RECORD, "picks / all_picks AS pick_share", *means)
+    )
+
+
+def hero_win_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each hero's win rate per ten minutes of match length, beside its overall rate."""
+    band = f"least(duration DIV {BAND_MINUTES * 60} * {BAND_MINUTES}, {LAST_BAND_MINUTE})"
+    of_hero = "OVER (PARTITION BY hero_id)"
+    return (
+        distinct_rows(spark, data_dir)
+        .where("hero_id > 0 AND win IS NOT NULL AND duration >= 0")
+        .groupBy("hero_id", *named(from_minute=f"CAST({band} AS INT)"))
+        .agg(*named(games="count(*)", wins="count_if(win)"))
+        .selectExpr(
+            "*",
+            "wins / games AS win_rate",
+            f"sum(wins) {of_hero} / sum(games) {of_hero} AS hero_win_rate",
+        )
+    )
+
+
+def hero_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each hero's daily rank and its last seven days, against the seven before."""
+    days = "PARTITION BY hero_id ORDER BY unix_date(start_date) RANGE BETWEEN"
+    this_week = f"OVER ({days} 6 PRECEDING AND CURRENT ROW)"
+    week_before = f"OVER ({days} 13 PRECEDING AND 7 PRECEDING)"
+    return (
+        distinct_rows(spark, data_dir)
+        .where("hero_id > 0 AND start_time IS NOT NULL")
+        .groupBy("hero_id", utc_date("start_time").alias("start_date"))
+        .agg(*named(picks="count(*)", decided="count(win)", wins="count_if(win)"))
+        .selectExpr(
+            "hero_id",
+            "start_date",
+            "picks",
+            "rank() OVER (PARTITION BY start_date ORDER BY picks DESC) AS day_rank",
+            f"sum(picks) {this_week} AS picks_7d",
+            f"coalesce(sum(picks) {week_before}, 0) AS picks_prior_7d",
+            f"try_divide(sum(wins) {this_week}, sum(decided) {this_week}) AS win_rate_7d",
+        )
+    )
+
+
+def hero_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the counter-pick matrix: each hero's wins and losses against each opposing hero."""
+    beaten = (
+        decided_teams(source_rows(spark, data_dir))
+        .selectExpr("*", "explode(IF(radiant_win, radiant, dire)) AS winner")
+        .selectExpr("winner", "explode(IF(radiant_win, dire, radiant)) AS loser")
+        .where("winner != loser")
+        .groupBy("winner", "loser")
+        .agg(*named(n="count(*)"))
+    )
+    both_views = beaten.selectExpr(
+        "stack(2, winner, loser, n, 0L, loser, winner, 0L, n) AS (hero_id, enemy_id, wins, losses)"
+    )
+    return sum_per_key(both_views, ["hero_id", "enemy_id"]).selectExpr(
+        "*", "wins / (wins + losses) AS win_rate"
+    )
+
+
+def hero_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each pair of team-mates' win rate with the mean of the two heroes' own rates.
+
+    A hero paired with itself counts all of its teams, so one aggregation yields both kinds of rate.
+    """
+    own_rate = "max(IF(hero_a = hero_b, wins / games, NULL)) OVER"
+    return (
+        decided_teams(source_rows(spark, data_dir))
+        .selectExpr("stack(2, radiant, radiant_win, dire, NOT radiant_win) AS (team, won)")
+        .selectExpr("*", "explode(team) AS hero_a")
+        .selectExpr("won", "hero_a", "explode(team) AS hero_b")
+        .where("hero_a <= hero_b")
+        .groupBy("hero_a", "hero_b")
+        .agg(*named(games="count(*)", wins="count_if(won)"))
+        .selectExpr(
+            "*",
+            "wins / games AS win_rate",
+            f"({own_rate} (PARTITION BY hero_a) + {own_rate} (PARTITION BY hero_b)) / 2"
+            " AS expected_rate",
+        )
+        .where("hero_a < hero_b")
+    )
+
+
+def hero_combat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover each hero's kills, deaths, assists and damage, which only the documents hold."""
+    player = record(hero_id=LONG, kills=INT, deaths=INT, assists=INT, hero_damage=INT)
+    timed = "FILTER (WHERE hero_damage IS NOT NULL AND duration > 0)"
+    return (
+        _documented_picks(spark, data_dir, player)
+        .where(all_present("kills", "deaths", "assists"))
+        .groupBy("hero_id")
+        .agg(
+            *named(
+                games="count(*)",
+                kills="sum(kills)",
+                deaths="sum(deaths)",
+                assists="sum(assists)",
+                kda="(sum(kills) + sum(assists)) / IF(sum(deaths) = 0, 1, sum(deaths))",
+                damage_per_min=f"60 * sum(hero_damage) {timed} / sum(duration) {timed}",
+            )
+        )
+    )
+
+
+def hero_skill_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each hero's three most common sequences of first four ability upgrades."""
+    player = record(hero_id=LONG, ability_upgrades=ArrayType(record(level=INT, ability=INT)))
+    usable = "filter(ability_upgrades, step -> step.level IS NOT NULL AND step.ability IS NOT NULL)"
+    openings = (
+        _documented_picks(spark, data_dir, player)
+        .selectExpr("hero_id", f"slice(sort_array({usable}).ability, 1, {OPENING_LENGTH}) AS first")
+        .where(f"size(first) = {OPENING_LENGTH}")
+        .groupBy("hero_id", id_list("first").alias("opening"))
+        .agg(*named(games="count(*)"))
+    )
+    totals = openings.groupBy("hero_id").agg(*named(hero_games="sum(games)"))
+    return (
+        top_per_group(openings, ["hero_id"], "games DESC, opening", OPENINGS_SHOWN)
+        .join(totals, "hero_id")
+        .selectExpr("hero_id", "place", "opening", "games", "games / hero_games AS share")
+    )
+
+
+def _documented_picks(spark: SparkSession, data_dir: str, player: StructType) -> DataFrame:
+    """The players with a hero in each match's newest document."""
+    documents = read_table(spark, data_dir, "match_documents")
+    parsed = parse_documents(documents, pick(MATCH, "match_id", "duration"), player)
+    return player_rows(newest_per_match(parsed)).where("hero_id > 0")

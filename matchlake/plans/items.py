@@ -1,0 +1,81 @@
+"""Item reports."""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchlake.functions.items import build, id_list, pack_array
+from matchlake.functions.sql import listed, named
+from matchlake.operators.itemsets import frequent_sets
+from matchlake.operators.keyed import top_per_group
+from matchlake.operators.lookup import lookup
+from matchlake.schemas import BACKPACK_SLOTS, ITEM_SLOTS, MAIN_SLOTS
+from matchlake.sources.dictionaries import item_display_names
+from matchlake.sources.matches import distinct_rows
+
+TOP_ITEMS = 6
+MIN_SUPPORT = Fraction(1, 200)
+
+
+def item_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often and where each item is held at the end, and how often its holders win."""
+    backpack_from, neutral_at = len(MAIN_SLOTS), len(MAIN_SLOTS) + len(BACKPACK_SLOTS)
+    counts = {
+        "main_copies": f"count_if(slot < {backpack_from})",
+        "backpack_copies": f"count_if(slot >= {backpack_from} AND slot < {neutral_at})",
+        "neutral_copies": f"count_if(slot = {neutral_at})",
+        "holders": "count_if(first_copy)",
+        "decided": "count_if(first_copy AND win IS NOT NULL)",
+        "wins": "count_if(first_copy AND win)",
+    }
+    items = (
+        distinct_rows(spark, data_dir)
+        .select("win", pack_array(ITEM_SLOTS).alias("held"))
+        .selectExpr("*", "posexplode(held) AS (slot, item_id)")
+        .where("item_id > 0")
+        .selectExpr("*", "array_position(held, item_id) = slot + 1 AS first_copy")
+        .groupBy("item_id")
+        .agg(*named(**counts))
+    )
+    return lookup(items, item_display_names(spark, data_dir), {"item_id": "item"}).selectExpr(
+        "item_id", "item", *counts, "try_divide(wins, decided) AS win_rate"
+    )
+
+
+def hero_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the six display names most often found in each hero's main slots."""
+    picks = distinct_rows(spark, data_dir).where("hero_id > 0").select("hero_id", *MAIN_SLOTS)
+    # Every row also holds the null item exactly once, so that item's holders are the hero's rows.
+    holdings = (
+        lookup(picks, item_display_names(spark, data_dir), {slot: slot for slot in MAIN_SLOTS})
+        .selectExpr("hero_id", f"explode(array_distinct(array(NULL, {listed(MAIN_SLOTS)}))) AS item")
+        .groupBy("hero_id", "item")
+        .agg(*named(holders="count(*)"))
+        .selectExpr("*", "holders / max(holders) OVER (PARTITION BY hero_id) AS hold_rate")
+        .where("item IS NOT NULL")
+    )
+    top = top_per_group(holdings, ["hero_id"], "holders DESC, item", TOP_ITEMS)
+    return top.select("hero_id", "place", "item", "holders", "hold_rate")
+
+
+def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine the sets of items carried together in one build out of 200, with their win rates."""
+    builds = (
+        distinct_rows(spark, data_dir)
+        .select(
+            *named(
+                items=build(), holders="1L", decided="IF(win IS NULL, 0L, 1L)", wins="IF(win, 1L, 0L)"
+            )
+        )
+        .where("size(items) > 0")
+    )
+    sets, total = frequent_sets(builds, "holders", MIN_SUPPORT)
+    return sets.where("size(item_set) > 1").select(
+        *named(
+            item_set=id_list("item_set"),
+            set_size="size(item_set)",
+            holders="holders",
+            support=f"try_divide(holders, {total})",
+            win_rate="try_divide(wins, decided)",
+        )
+    )

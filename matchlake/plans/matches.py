@@ -1,0 +1,132 @@
+"""Match reports: side balance, leavers, load and gold leads."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchlake.functions.players import ABANDONED, ON_RADIANT, STANDARD_SLOTS, agreed
+from matchlake.functions.sql import all_present, floor_to, named
+from matchlake.functions.time import utc_date, utc_timestamp
+from matchlake.operators.keyed import sum_per_key
+from matchlake.sources.matches import source_rows
+
+LEAD_BAND = 200
+
+
+def one_row_per_match(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each match with, for each of ``columns`` separately, the least value among its rows."""
+    least = {name: f"min({name})" for name in columns}
+    return rows.where("match_id IS NOT NULL").groupBy("match_id").agg(*named(**least))
+
+
+def side_win_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show matches, side balance and mean length by cluster and lobby type, with all subtotals."""
+    matches = one_row_per_match(
+        source_rows(spark, data_dir), "cluster", "lobby_type", "duration", "radiant_win"
+    )
+    # One blank row counts for nothing, but keeps the overall row when there is no match at all.
+    blank = spark.range(1).select()
+    return (
+        matches.unionByName(blank, allowMissingColumns=True)
+        .cube("cluster", "lobby_type")
+        .agg(
+            *named(
+                level="array('both', 'cluster', 'lobby_type', 'all')[CAST(grouping_id() AS INT)]",
+                matches="count(match_id)",
+                decided="count(radiant_win)",
+                radiant_wins="count_if(radiant_win)",
+                radiant_rate="try_divide(count_if(radiant_win), count(radiant_win))",
+                avg_duration="avg(duration)",
+            )
+        )
+        .where("matches > 0 OR level = 'all'")
+        .selectExpr("level", "* EXCEPT (level)")
+    )
+
+
+def leaver_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show a side's win rate by how many of its own and of the enemy's players abandoned."""
+    from_both_sides = (
+        "stack(2, radiant, dire, radiant_win, dire, radiant, NOT radiant_win) "
+        "AS (own_leavers, enemy_leavers, won)"
+    )
+    return (
+        source_rows(spark, data_dir)
+        .where("match_id IS NOT NULL")
+        .groupBy("match_id", *named(leaver=f"IF({ABANDONED}, player_slot, NULL)", side=ON_RADIANT))
+        .agg(*named(least_result="min(radiant_win)", greatest_result="max(radiant_win)"))
+        .groupBy("match_id")
+        .agg(
+            *named(
+                radiant_win="min(least_result)",
+                counts="min(least_result) = max(greatest_result) AND min(side) != max(side)",
+                radiant="CAST(count(leaver) FILTER (WHERE side) AS INT)",
+                dire="CAST(count(leaver) FILTER (WHERE NOT side) AS INT)",
+            )
+        )
+        .where("counts")
+        .selectExpr(from_both_sides)
+        .groupBy("own_leavers", "enemy_leavers")
+        .agg(*named(sides="count(*)", wins="count_if(won)", win_rate="count_if(won) / count(*)"))
+    )
+
+
+def peak_concurrent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each cluster's daily peak of matches running at once, and when it was first reached.
+
+    Starts and ends are netted per second and swept within each day. What earlier days left running
+    shifts a whole day alike, so it is added to the day's peak afterwards.
+    """
+    moves = (
+        one_row_per_match(source_rows(spark, data_dir), "cluster", "start_time", "duration")
+        .where("cluster IS NOT NULL AND start_time IS NOT NULL AND duration > 0")
+        .selectExpr(
+            "cluster",
+            "stack(2, start_time, 1, 1, start_time + duration, 0, -1) AS (moment, starts, net)",
+        )
+    )
+    left_running = "sum(net) OVER (PARTITION BY cluster ORDER BY start_date) - net"
+    return (
+        sum_per_key(moves, ["cluster", "moment"])
+        .withColumn("start_date", utc_date("moment"))
+        .selectExpr("*", "sum(net) OVER (PARTITION BY cluster, start_date ORDER BY moment) AS rise")
+        .groupBy("cluster", "start_date")
+        .agg(
+            *named(
+                started="sum(starts)",
+                net="sum(net)",
+                top="max(struct(rise, -moment AS earliness)) FILTER (WHERE starts > 0)",
+            )
+        )
+        .select(
+            "cluster",
+            "start_date",
+            "started",
+            *named(peak=f"top.rise + {left_running}", peak_at=utc_timestamp("-top.earliness")),
+        )
+        .where("started > 0")
+    )
+
+
+def gold_lead_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show radiant's win rate by its lead in gold income, over matches with ten clean seats."""
+    seats = len(STANDARD_SLOTS)
+    seat_bits = " ".join(f"WHEN {slot} THEN {1 << seat}" for seat, slot in enumerate(STANDARD_SLOTS))
+    used = ["match_id", "player_slot", "gold_per_min", "radiant_win"]
+    return (
+        source_rows(spark, data_dir)
+        .select(*used)
+        .where(all_present(*used))
+        .distinct()
+        .groupBy("match_id")
+        .agg(
+            *named(
+                rows="count(*)",
+                filled=f"bit_count(bit_or(CASE player_slot {seat_bits} END))",
+                radiant_win=agreed("radiant_win"),
+                lead=f"sum(IF({ON_RADIANT}, 1L, -1L) * gold_per_min)",
+            )
+        )
+        .where(f"rows = {seats} AND filled = {seats} AND radiant_win IS NOT NULL")
+        .groupBy(*named(lead_from=floor_to("lead", LEAD_BAND)))
+        .agg(*named(matches="count(*)", radiant_wins="count_if(radiant_win)"))
+        .selectExpr("*", "radiant_wins / matches AS radiant_rate")
+    )

@@ -1,0 +1,172 @@
+"""Player reports."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchlake.functions.players import ABANDONED, KNOWN_ACCOUNT, agreed, player_win
+from matchlake.functions.sql import all_present, floor_to, named
+from matchlake.functions.time import utc_week
+from matchlake.sources.matches import distinct_rows, source_rows
+
+STREAK_BLOCK_SECONDS = 600
+
+
+def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every account its record, activity span, favourite hero and median gold rate.
+
+    Rows are first tallied per hero and per gold rate. An account as large as the anonymous one thus
+    brings only its distinct values to the task that finds its favourite and its exact median.
+    """
+    tallies = (
+        distinct_rows(spark, data_dir)
+        .where("account_id IS NOT NULL")
+        .selectExpr("*", "stack(2, true, hero_id, false, BIGINT(gold_per_min)) AS (by_hero, value)")
+        .where("by_hero OR value IS NOT NULL")
+        .groupBy("account_id", "by_hero", "value")
+        .agg(
+            *named(
+                n="count(*)",
+                decided="count_if(by_hero AND win IS NOT NULL)",
+                wins="count_if(by_hero AND win)",
+                abandons=f"count_if(by_hero AND {ABANDONED})",
+                first_start="min(start_time)",
+                last_start="max(start_time)",
+            )
+        )
+    )
+    gold_rows = "sum(IF(by_hero, 0, n)) OVER (PARTITION BY account_id"
+    heroes = "FILTER (WHERE by_hero AND value > 0)"
+    lower_middle = "min(value) FILTER (WHERE NOT by_hero AND at_most * 2 >= rated)"
+    upper_middle = "min(value) FILTER (WHERE NOT by_hero AND at_most * 2 > rated)"
+    return (
+        tallies.selectExpr("*", f"{gold_rows} ORDER BY value) AS at_most", f"{gold_rows}) AS rated")
+        .groupBy("account_id")
+        .agg(
+            *named(
+                anonymous=f"NOT {KNOWN_ACCOUNT}",
+                games="sum(IF(by_hero, n, 0))",
+                decided="sum(decided)",
+                wins="sum(wins)",
+                win_rate="try_divide(sum(wins), sum(decided))",
+                abandons="sum(abandons)",
+                heroes=f"count(*) {heroes}",
+                top_hero_id=f"(min(struct(-n, value)) {heroes}).value",
+                first_start="min(first_start)",
+                last_start="max(last_start)",
+                median_gold=f"({lower_middle} + {upper_middle}) / 2",
+            )
+        )
+    )
+
+
+def player_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each known player's longest winning and losing runs, and the run they are on."""
+    games = (
+        source_rows(spark, data_dir)
+        .withColumn("win", player_win())
+        .where(KNOWN_ACCOUNT)
+        .where(all_present("match_id", "start_time", "win"))
+        .groupBy("account_id", "match_id")
+        .agg(*named(start_time="min(start_time)", win=agreed("win")))
+        .where("win IS NOT NULL")
+    )
+    return streaks(games)
+
+
+def streaks(games: DataFrame, block_seconds: int = STREAK_BLOCK_SECONDS) -> DataFrame:
+    """Each account's runs of equal ``win``, in order of ``start_time`` and ``match_id``.
+
+    Runs are found within blocks of time, so an account with a great many games is shared among
+    tasks. Only a block's first and last run can continue elsewhere; just those are joined up.
+    """
+    in_order = "PARTITION BY account_id ORDER BY block, is_tail"
+    ends = "stack(2, false, head_win, head_length, true, tail_win, tail_length)"
+    return (
+        _block_summaries(games, block_seconds)
+        .selectExpr("*", f"{ends} AS (is_tail, win, length)")
+        .where("runs > 1 OR NOT is_tail")
+        .selectExpr("*", f"is_tail OR win != lag(win) OVER ({in_order}) AS turns")
+        .selectExpr("*", f"count_if(turns) OVER ({in_order}) AS streak")
+        .groupBy("account_id", "streak", "win")
+        .agg(
+            *named(
+                games="sum(IF(is_tail, 0, games))",
+                longest_wins="greatest(max(longest_wins), IF(win, sum(length), 0))",
+                longest_losses="greatest(max(longest_losses), IF(win, 0, sum(length)))",
+                signed_length="IF(win, 1, -1) * sum(length)",
+            )
+        )
+        .groupBy("account_id")
+        .agg(
+            *named(
+                games="sum(games)",
+                longest_wins="max(longest_wins)",
+                longest_losses="max(longest_losses)",
+                current_streak="max_by(signed_length, streak)",
+            )
+        )
+    )
+
+
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of the known players first seen in a week are active in each later week."""
+    cohort_size = "max(IF(weeks_later = 0, active, 0)) OVER (PARTITION BY cohort_week)"
+    return (
+        source_rows(spark, data_dir)
+        .where(f"{KNOWN_ACCOUNT} AND start_time IS NOT NULL")
+        .select("account_id", utc_week("start_time").alias("week"))
+        .distinct()
+        .selectExpr("week", "min(week) OVER (PARTITION BY account_id) AS cohort_week")
+        .groupBy("cohort_week", *named(weeks_later="CAST(datediff(week, cohort_week) DIV 7 AS INT)"))
+        .agg(*named(active="count(*)"))
+        .selectExpr("*", f"{cohort_size} AS cohort_size", f"active / {cohort_size} AS retention")
+    )
+
+
+def player_farm_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each gold rate by the share of its peers, same hero and lobby type, that it reaches.
+
+    The shares are exact. They come from a count per distinct rate that is joined back, so the
+    performances of a popular hero are never sorted in one task.
+    """
+    grade = ["hero_id", "lobby_type", "gold_per_min"]
+    performance = ["match_id", "player_slot", *grade]
+    performances = (
+        source_rows(spark, data_dir)
+        .select(*performance)
+        .where(all_present(*performance))
+        .where("hero_id > 0")
+        .distinct()
+    )
+    peers = "sum(n) OVER (PARTITION BY hero_id, lobby_type"
+    grades = (
+        performances.groupBy(*grade)
+        .agg(*named(n="count(*)"))
+        .selectExpr(*grade, f"{peers} ORDER BY gold_per_min) AS reached", f"{peers}) AS peers")
+    )
+    return performances.join(grades, grade).selectExpr(
+        *performance, "peers", "reached / peers AS percentile"
+    )
+
+
+def _block_summaries(games: DataFrame, block_seconds: int) -> DataFrame:
+    in_order = "PARTITION BY account_id, block ORDER BY start_time, match_id"
+    return (
+        games.selectExpr("*", f"{floor_to('start_time', block_seconds)} AS block")
+        .selectExpr("*", f"win != lag(win) OVER ({in_order}) AS turns")
+        .selectExpr("*", f"count_if(turns) OVER ({in_order}) AS run")
+        .groupBy("account_id", "block", "run", "win")
+        .agg(*named(length="count(*)"))
+        .groupBy("account_id", "block")
+        .agg(
+            *named(
+                games="sum(length)",
+                runs="count(*)",
+                longest_wins="max(IF(win, length, 0))",
+                longest_losses="max(IF(win, 0, length))",
+                head_win="min_by(win, run)",
+                head_length="min_by(length, run)",
+                tail_win="max_by(win, run)",
+                tail_length="max_by(length, run)",
+            )
+        )
+    )

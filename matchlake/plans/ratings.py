@@ -1,0 +1,87 @@
+"""Ratings of heroes and of players that allow for the strength of their opponents."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchlake.functions.players import KNOWN_ACCOUNT, ON_RADIANT, agreed
+from matchlake.functions.sql import all_present, named
+from matchlake.functions.time import utc_week
+from matchlake.operators.keyed import sum_per_key
+from matchlake.operators.paired_comparison import strengths
+from matchlake.plans.heroes import hero_matchups
+from matchlake.schemas import DATE, DOUBLE, LONG, record
+from matchlake.sinks.table import Table
+from matchlake.sources.matches import source_rows
+from matchlake.workspace import materialize, scratch_folder
+
+# Elo's constants: the starting rating, the most one match can move it, and the lead at which a
+# side is expected to win ten times as often as it loses.
+INITIAL_RATING = 1500
+K_FACTOR = 32
+TENFOLD_LEAD = 400
+
+# ``edge`` is the rating minus the initial one, so a newcomer needs no row.
+_STANDING = record(account_id=LONG, week_start=DATE, matches=LONG, edge=DOUBLE)
+
+
+def hero_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate heroes by their results, allowing for the strength of the heroes they met."""
+    records = hero_matchups(spark, data_dir).selectExpr(
+        "hero_id AS id", "enemy_id AS opponent", "wins", "losses"
+    )
+    return strengths(records).withColumnRenamed("id", "hero_id")
+
+
+def player_weekly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute known players' Elo ratings week by week, each week from the one before.
+
+    Only the weeks are sequential. Each reads its own folder of seats and writes the standings of
+    all players, so a lost executor costs part of one week at most.
+    """
+    seats = materialize(_rated_seats(source_rows(spark, data_dir)), partition_by=["week_start"])
+    standings = Table(spark, scratch_folder(spark), _STANDING)
+    for (week,) in sorted(seats.select("week_start").distinct().collect()):
+        standings.replace(_after_week(standings.read(), seats, week))
+    return (
+        standings.written_since(0)
+        .where("matches > 0")
+        .selectExpr("account_id", "week_start", "matches", f"{INITIAL_RATING} + edge AS rating")
+    )
+
+
+def _rated_seats(rows: DataFrame) -> DataFrame:
+    """The known accounts on exactly one side of a decided, dated match, and whether they won."""
+    rows = rows.where("match_id IS NOT NULL")
+    matches = (
+        rows.groupBy("match_id")
+        .agg(*named(radiant_win=agreed("radiant_win"), week_start=utc_week("min(start_time)")))
+        .where(all_present("radiant_win", "week_start"))
+    )
+    return (
+        rows.where(KNOWN_ACCOUNT)
+        .groupBy("match_id", "account_id")
+        .agg(*named(on_radiant=agreed(ON_RADIANT)))
+        .where("on_radiant IS NOT NULL")
+        .join(matches, "match_id")
+        .selectExpr("match_id", "account_id", "on_radiant = radiant_win AS won", "week_start")
+    )
+
+
+def _after_week(standings: DataFrame, seats: DataFrame, week: date) -> DataFrame:
+    played = seats.where(f"week_start = DATE '{week}'").drop("week_start")
+    before = standings.selectExpr("account_id", "0L AS matches", "edge")
+    winners, losers = (
+        f"coalesce(avg(coalesce(edge, 0)) FILTER (WHERE {side}), 0)" for side in ("won", "NOT won")
+    )
+    stakes = (
+        played.join(before, "account_id", "left")
+        .groupBy("match_id")
+        .agg(*named(stake=f"{K_FACTOR} / (1 + pow(10, ({winners} - {losers}) / {TENFOLD_LEAD}))"))
+    )
+    gains = played.join(stakes, "match_id").selectExpr(
+        "account_id", "1L AS matches", "IF(won, stake, -stake) AS edge"
+    )
+    return sum_per_key(before.unionByName(gains), ["account_id"]).selectExpr(
+        "*", f"DATE '{week}' AS week_start"
+    )

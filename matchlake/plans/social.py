@@ -1,0 +1,50 @@
+"""Who plays with whom, and who plays like whom."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchlake.functions.players import KNOWN_ACCOUNT, ON_RADIANT
+from matchlake.functions.sql import all_present, named
+from matchlake.operators.components import connected_components
+from matchlake.operators.neighbours import nearest_sets
+from matchlake.operators.overlap import frequent_partners
+from matchlake.sources.matches import source_rows
+from matchlake.workspace import materialize
+
+MATCHES_TO_LINK = 3
+SMALLEST_POOL = 10
+NEIGHBOURS = 3
+
+
+def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the circles of known players linked by sharing a side in at least three matches."""
+    seats = (
+        source_rows(spark, data_dir)
+        .where(KNOWN_ACCOUNT)
+        .select(*named(group="match_id", part=ON_RADIANT, member="account_id"))
+        .where(all_present("group", "part"))
+    )
+    links = materialize(frequent_partners(seats, MATCHES_TO_LINK))
+    members = connected_components(links).toDF("account_id", "group_id")
+    degrees = (
+        links.selectExpr("explode(array(a, b)) AS account_id")
+        .groupBy("account_id")
+        .agg(*named(links="count(*)"))
+    )
+    sizes = members.groupBy("group_id").agg(*named(group_size="count(*)"))
+    return (
+        members.join(degrees, "account_id")
+        .join(sizes, "group_id")
+        .select("account_id", "group_id", "group_size", "links")
+    )
+
+
+def similar_hero_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for each known player with ten heroes or more, three others with much the same ones."""
+    pools = (
+        source_rows(spark, data_dir)
+        .where(f"{KNOWN_ACCOUNT} AND hero_id > 0")
+        .groupBy(*named(id="account_id"))
+        .agg(*named(members="collect_set(hero_id)"))
+        .where(f"size(members) >= {SMALLEST_POOL}")
+    )
+    return nearest_sets(pools, NEIGHBOURS).toDF("account_id", "place", "neighbour_id", "similarity")
