@@ -57,7 +57,9 @@ def learn_tastes(pools: DataFrame, modelled_heroes: int = MODELLED_HEROES) -> Ta
     )
     heroes = np.array([hero_id for hero_id, _ in popular.collect()], dtype=np.int64)
     together = _co_occurrence(pools, heroes[:modelled_heroes])
-    precision = np.linalg.inv(together + RIDGE * np.eye(len(together)))
+    # Inverted by eigenvalues: OpenBLAS's threaded ``inv`` can hang in a process that has forked.
+    values, vectors = np.linalg.eigh(together)
+    precision = (vectors / (values + RIDGE)) @ vectors.T
     return TasteModel(heroes, np.eye(len(together)) - precision / np.diag(precision))
 
 

@@ -1,4 +1,4 @@
-"""Joins against a side that is usually small, broadcast only once its size is known."""
+"""Joins that label rows or sift them by key. Whoever passes the other side decides on broadcast."""
 
 from collections.abc import Mapping
 
@@ -7,31 +7,6 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.sql import quoted
 
-BROADCAST_LIMIT_BYTES = 64 << 20
-_ROW_OVERHEAD_BYTES = 24
-
-
-def row_bytes(rows: DataFrame) -> str:
-    """SQL for the size that a row of scalar columns takes in a hash table."""
-    fixed = _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
-    lengths = [
-        f"coalesce(octet_length({quoted(name)}), 0)"
-        for name, data_type in rows.dtypes
-        if data_type in ("string", "binary")
-    ]
-    return " + ".join([f"{fixed}L", *lengths])
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and say whether every executor can afford a copy."""
-    [(size,)] = rows.selectExpr(f"coalesce(sum({row_bytes(rows)}), 0)").collect()
-    return size <= BROADCAST_LIMIT_BYTES
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for broadcast if they fit; otherwise joins with them shuffle as usual."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
 
 def lookup(rows: DataFrame, dictionary: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Add a label column for each id column in ``labels``, from one ``(id, label)`` dictionary.
@@ -40,11 +15,12 @@ def lookup(rows: DataFrame, dictionary: DataFrame, labels: Mapping[str, str]) ->
     long as the dictionary's ids are unique no row is added or lost. Spark builds a broadcast
     dictionary once for all columns. Works on streams.
     """
-    for role, id_column in enumerate(labels):
-        rows = rows.join(dictionary.toDF(id_column, f"_label_{role}"), id_column, "left")
-    replaced = [id_column for id_column, label in labels.items() if label == id_column]
-    renamed = {f"_label_{role}": label for role, label in enumerate(labels.values())}
-    return rows.drop(*replaced).withColumnsRenamed(renamed)
+    columns = {name: quoted(name) for name in rows.columns}
+    for role, (id_column, label) in enumerate(labels.items()):
+        entries = dictionary.toDF(f"_id_{role}", f"_label_{role}")
+        rows = rows.join(entries, F.expr(f"{quoted(id_column)} = _id_{role}"), "left")
+        columns[label] = f"_label_{role} AS {quoted(label)}"
+    return rows.selectExpr(*columns.values())
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:

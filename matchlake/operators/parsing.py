@@ -5,50 +5,59 @@ whatever follows the first value, and reads any value into a text field. Here te
 only if it is one complete JSON object, and a field of the wrong type is null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from matchlake.functions.sql import quoted, text_literal
+from matchlake.operators.sizing import tasks_to_parse
 from matchlake.schemas import BOOLEAN, STRING, record
 
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _FAULT = "_matchlake_fault"
 
+# Text is parsed inside this frame, whose last field is reached only if the text is complete.
+_FRAME_START = '{"value":['
+_FRAME_END = '],"_matchlake_complete":true}'
 
-def parse_json(rows: DataFrame, column: str, schema: StructType, into: str = "json") -> DataFrame:
-    """Add ``into``: the UTF-8 JSON object in ``column`` as ``schema``, null where unreadable.
+
+def parse_json(
+    rows: DataFrame, text: Column | str, schema: StructType, into: str = "json"
+) -> DataFrame:
+    """Add ``into``: the UTF-8 JSON object in ``text`` as ``schema``, null where it is unreadable.
 
     Sound text is parsed once. Only text that made the parser stumble is read again, to tell a
     mistyped field from broken syntax. Works on streams.
     """
-    text = f"CAST({quoted(column)} AS STRING)"
-    syntax = _let(_parse_framed(text, StructType()), "syntax", _is_clean("syntax"))
-    quick = _decode("get(_framed.value, 0)", schema)
+    texts = rows.withColumn("_text", (F.col(text) if isinstance(text, str) else text).cast("string"))
+    if tasks := tasks_to_parse(rows):
+        texts = texts.repartition(tasks)
+
+    clean = f"_framed._matchlake_complete AND _framed.{_FAULT} IS NULL AND size(_framed.value) = 1"
+    well_formed = f"to_json({_parse_framed(StructType())}) = '{_FRAME_START}{{}}{_FRAME_END}'"
+    value = _decode("get(_framed.value, 0)", schema)
     if _wire_type(schema, by_element=True) == _wire_type(schema):
-        value = f"IF({_is_clean('_framed')} OR {syntax}, {quick}, NULL)"
+        value = f"IF({clean} OR {well_formed}, {value}, NULL)"
     else:
-        careful = _parse_by_element(text, schema)
-        value = f"CASE WHEN {_is_clean('_framed')} THEN {quick} WHEN {syntax} THEN {careful} END"
+        careful = _parse_by_element("_text", schema)
+        value = f"CASE WHEN {clean} THEN {value} WHEN {well_formed} THEN {careful} END"
     # Filters on parsed fields cannot be pushed below a generator, where each would parse again.
-    fenced = f"explode_outer(array(IF(is_valid_utf8({text}), {value}, NULL))) AS {quoted(into)}"
-    framed = rows.selectExpr("*", f"{_parse_framed(text, _wire_type(schema))} AS _framed")
-    return framed.selectExpr("*", fenced).drop("_framed")
-
+    fenced = f"explode_outer(array(IF(is_valid_utf8(_text), {value}, NULL))) AS {quoted(into)}"
+    return texts.selectExpr("*", f"{_parse_framed(_wire_type(schema))} AS _framed").selectExpr(
+        "* EXCEPT (_text, _framed)", fenced
+    )
 
-def _parse_framed(text: str, wire_type: DataType) -> str:
-    """Parse ``text`` inside a frame whose last field is reached only if the text is complete."""
-    frame = record(value=ArrayType(wire_type), complete=BOOLEAN, **{_FAULT: STRING})
-    return _from_json(f"""concat('{{"value":[', {text}, '],"complete":true}}')""", frame)
 
-
-def _is_clean(frame: str) -> str:
-    return f"({frame}.complete AND {frame}.{_FAULT} IS NULL AND size({frame}.value) = 1)"
+def _parse_framed(wire_type: DataType) -> str:
+    frame = record(value=ArrayType(wire_type), _matchlake_complete=BOOLEAN, **{_FAULT: STRING})
+    return _from_json(f"concat('{_FRAME_START}', _text, '{_FRAME_END}')", frame)
 
 
 def _parse_by_element(text: str, schema: StructType) -> str:
     """Parse array elements one by one, so that a mistyped element spoils only itself."""
     parsed = _from_json(text, _wire_type(schema, by_element=True))
-    return _let(parsed, "parsed", _decode("parsed", schema, by_element=True))
+    # The lambda binds the result to a name, so the text is parsed once and not once per field.
+    return f"transform(array({parsed}), parsed -> {_decode('parsed', schema, by_element=True)})[0]"
 
 
 def _wire_type(data_type: DataType, by_element: bool = False) -> DataType:
@@ -93,8 +102,3 @@ def _decode(value: str, data_type: DataType, by_element: bool = False) -> str:
 def _from_json(text: str, schema: StructType) -> str:
     options = f"map({_STRICT}, 'columnNameOfCorruptRecord', '{_FAULT}')"
     return f"from_json({text}, {text_literal(schema.json())}, {options})"
-
-
-def _let(value: str, name: str, body: str) -> str:
-    """SQL that evaluates ``value`` once, however often ``body`` uses ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake.functions.sql import listed, quoted
@@ -49,6 +49,11 @@ def positional_wide(
     return parents.selectExpr(f"* EXCEPT ({quoted(children)})", *spread)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame of ``schema`` that the planner knows to be empty, so joins with it cost nothing."""
+    return spark.range(0).select().to(schema.toNullable()).where("false")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, taken from ``rows`` by name. Further columns are dropped.
 

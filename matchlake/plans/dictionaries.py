@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.sql import listed, named
-from matchlake.operators.lookup import broadcast_if_small
+from matchlake.operators.sizing import broadcast_if_small
 from matchlake.schemas import INPUT_TABLES, ITEM_SLOTS
 from matchlake.sinks.table import store
 from matchlake.sources.dictionaries import HEROES, ITEMS, Dictionary

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.sql import floor_to, listed, named
 from matchlake.sinks.table import store
-from matchlake.sources.changes import parse_changes, row_events
+from matchlake.sources.changes import row_events
 from matchlake.sources.tables import read_table
 from matchlake.sources.topic import offset_range
 from matchlake.workspace import materialize, output_folder
@@ -68,7 +68,7 @@ def _steps(messages: DataFrame, block_width: int) -> DataFrame:
     The state is null while the seat has no row.
     """
     return (
-        row_events(parse_changes(messages), SEAT, TRACKED)
+        row_events(messages, SEAT, TRACKED)
         .selectExpr(
             *SEAT,
             f"{floor_to('msg_offset', block_width)} AS block",

@@ -63,7 +63,7 @@ def unfetched_match_backlog(
         "explode(array_except(matches.match_id, array(NULL))) AS match_id", "polled_at"
     )
     stored = read_table(spark, data_dir, "match_data")
-    changes = parse_changes(read_table(spark, data_dir, "change_messages"))
+    changes = parse_changes(read_table(spark, data_dir, "change_messages"), "after")
     asked_and_answered = (
         f"stack(2, requested_match_id, true, false, match_id, false, {HAS_PLAYERS}) "
         "AS (match_id, asked, arrived)"

@@ -33,8 +33,9 @@ def source_replica_sync(
     Without a key, a change can only add a copy of its after image and take one of its before image
     away. Rows that end up owing copies point to lost messages and are stored as ``overdrawn``.
     """
+    messages = read_table(spark, data_dir, "change_messages")
     changes = first_deliveries(
-        parse_changes(read_table(spark, data_dir, "change_messages"))
+        parse_changes(messages, "op", "before", "after", "committed_ms", *LOG_POSITION)
         .where(f"op IN ('c', 'u', 'd') AND committed_ms >= {int(exported_at.timestamp() * 1000)}")
         .select(*LOG_POSITION, "msg_offset", "before", "after")
     )
@@ -69,8 +70,8 @@ def keyed_merge_with_deletes(
     if not table.version:
         exported = read_table(spark, data_dir, "match_data").where(all_present(*key))
         table.upsert(exported.select("*", *named(last_offset="BIGINT(NULL)", present="true")))
-    changes = parse_changes(read_table(spark, data_dir, "change_messages"))
-    events = row_events(changes, key, [name for name in SOURCE_ROW.names if name not in key])
+    messages = read_table(spark, data_dir, "change_messages")
+    events = row_events(messages, key, [name for name in SOURCE_ROW.names if name not in key])
     table.upsert(events.withColumnRenamed("msg_offset", "last_offset"))
     return table.read().drop("present")
 

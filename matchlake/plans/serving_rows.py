@@ -34,7 +34,7 @@ def screen_messages(messages: DataFrame, heroes: DataFrame) -> DataFrame:
     ``reason`` says why a message cannot enter a table keyed by match and hero. Only such messages
     keep their bytes, which are large and needed for nothing but a replay.
     """
-    rows = parse_changes(messages).selectExpr(
+    rows = parse_changes(messages, "op", "after").selectExpr(
         *MESSAGE.names, "readable", "op", "after IS NOT NULL AS has_row", *image_columns("after")
     )
     return name_heroes(rows, heroes).selectExpr(

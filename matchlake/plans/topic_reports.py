@@ -12,7 +12,7 @@ from matchlake.sources.tables import read_table
 
 def after_image_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwrap every message to its after image; one without gives a row of nulls."""
-    changes = parse_changes(read_table(spark, data_dir, "change_messages"))
+    changes = parse_changes(read_table(spark, data_dir, "change_messages"), "after")
     return changes.selectExpr("msg_offset", *image_columns("after"))
 
 
@@ -23,8 +23,9 @@ def updated_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def values(image: str) -> str:
         return f"array({', '.join(f'{image}.{name}' for name in SOURCE_ROW.names)})"
 
+    messages = read_table(spark, data_dir, "change_messages")
     updates = first_deliveries(
-        parse_changes(read_table(spark, data_dir, "change_messages"))
+        parse_changes(messages, "op", "before", "after", *LOG_POSITION)
         .where("op = 'u' AND before IS NOT NULL AND after IS NOT NULL")
         .select(*LOG_POSITION, "msg_offset", "before", "after")
     )
@@ -55,8 +56,9 @@ def capture_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     its distinct values in order, not its rows.
     """
     committed = f"{floor_to('committed_ms', 1000)} DIV 1000"
+    messages = read_table(spark, data_dir, "change_messages")
     inserts = (
-        parse_changes(read_table(spark, data_dir, "change_messages"))
+        parse_changes(messages, "op", "after", "committed_ms", *LOG_POSITION)
         .where("op = 'c'")
         .where(all_present("committed_ms", "after.start_time", "after.duration"))
         .withColumn("arrived", epoch_micros("msg_time"))

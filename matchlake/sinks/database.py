@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from matchlake.operators.reshape import conform
+from matchlake.operators.reshape import conform, no_rows
 from matchlake.sinks.table import Batch, Sink
 
 WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
@@ -84,7 +84,7 @@ class DatabaseTable(Sink):
         """Create the table and its ledger where they do not exist yet."""
         if self._prepared:
             return
-        self._write(self.spark.range(0).select().to(self.schema), self._table, "ignore")
+        self._write(no_rows(self.spark, self.schema), self._table, "ignore")
         try:
             self._execute(f"SELECT 1 FROM {self._ledger} WHERE 1 = 0")
         except Py4JJavaError:

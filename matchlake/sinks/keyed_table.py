@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.operators import lookup
+from matchlake.operators import sizing
 from matchlake.operators.keyed import earliest_per_key, latest_per_key
+from matchlake.operators.lookup import having_key, lacking_key
 from matchlake.operators.reshape import conform
 from matchlake.sinks.table import Batch, Table
 
@@ -87,14 +88,14 @@ class KeyedTable(Table):
             f"min({lead})",
             f"max({lead})",
             f"count(*) > count({lead})",
-            f"coalesce(sum({lookup.row_bytes(keys)}), 0)",
+            f"coalesce(sum({sizing.row_bytes(keys)}), 0)",
         ).collect()
         lead_type = self.schema[lead].dataType
         low, high = (F.lit(_as_text(bound)).cast(lead_type) for bound in (least, greatest))
         nearby = stored.where(F.col(lead).between(low, high) | (F.isnull(lead) & F.lit(has_null)))
-        if size <= lookup.BROADCAST_LIMIT_BYTES:
+        if size <= sizing.BROADCAST_LIMIT_BYTES:
             keys = F.broadcast(keys)
-        found = lookup.having_key(nearby, keys)
+        found = having_key(nearby, keys)
         return self.merge(found) if len(folders) > 1 else found
 
     def _combine(self, folders: Sequence[str]) -> DataFrame:
@@ -103,11 +104,11 @@ class KeyedTable(Table):
             return self._scan(folders)
         base, later = self._scan(folders[:1]), self._scan(folders[1:])
         touched = later.select(*self.key)
-        if not lookup.fits_broadcast(touched):
+        if not sizing.fits_broadcast(touched):
             return self.merge(base.unionByName(later))
         touched = F.broadcast(touched)
-        contested = self.merge(lookup.having_key(base, touched).unionByName(later))
-        return lookup.lacking_key(base, touched).unionByName(contested)
+        contested = self.merge(having_key(base, touched).unionByName(later))
+        return lacking_key(base, touched).unionByName(contested)
 
 
 class SeenSet(KeyedTable):
@@ -121,7 +122,7 @@ class SeenSet(KeyedTable):
         candidates = self.merge(rows)
         if not self.version:
             return candidates
-        return lookup.lacking_key(candidates, self.find(candidates))
+        return lacking_key(candidates, self.find(candidates))
 
 
 def _as_text(value: object) -> str | None:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake.files import Folder
-from matchlake.operators.reshape import conform
+from matchlake.operators.reshape import conform, no_rows
 
 # This many folders of one generation are rewritten as one of the next. The number of folders, and
 # of times a row is rewritten, thus grows only with the logarithm of the number of batches.
@@ -144,7 +144,7 @@ class Table(Sink):
         if not self.schema:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         if not folders:
-            return self.spark.range(0).select().to(self.schema).where("false")
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
         if self._partition_by:
             reader = reader.option("basePath", self.path)

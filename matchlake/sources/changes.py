@@ -1,27 +1,32 @@
 """Change messages: JSON envelopes around the before and after image of one source row."""
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from matchlake.functions.sql import all_present
 from matchlake.operators.keyed import earliest_per_key
 from matchlake.operators.parsing import parse_json
-from matchlake.schemas import INT, LONG, SOURCE_ROW, STRING, record
+from matchlake.schemas import INT, LONG, SOURCE_ROW, STRING, pick, record
 
 # The source database has no boolean type of its own, so images carry the result as 1 or 0.
 IMAGE = record(SOURCE_ROW, radiant_win=INT)
 
-# The envelope's self-describing schema block is most of its bytes; it is skipped, not built.
-ENVELOPE = record(
-    payload=record(
-        op=STRING,
-        ts_ms=LONG,
-        before=IMAGE,
-        after=IMAGE,
-        source=record(ts_ms=LONG, file=STRING, pos=LONG, row=INT, snapshot=STRING),
-    )
-)
+PAYLOAD = record(op=STRING, ts_ms=LONG, before=IMAGE, after=IMAGE)
+ORIGIN = record(ts_ms=LONG, file=STRING, pos=LONG, row=INT, snapshot=STRING)
+
+# The columns that a message unpacks to, and their fields in its payload or that payload's source.
+_PAYLOAD_COLUMNS = {"op": "op", "sent_ms": "ts_ms", "before": "before", "after": "after"}
+_ORIGIN_COLUMNS = {
+    "committed_ms": "ts_ms",
+    "log_file": "file",
+    "log_pos": "pos",
+    "log_row": "row",
+    "snapshot": "snapshot",
+}
 
 LOG_POSITION = ["log_file", "log_pos", "log_row"]
 
@@ -29,24 +34,56 @@ LOG_POSITION = ["log_file", "log_pos", "log_row"]
 IS_ROW_CHANGE = "op IN ('c', 'r', 'u', 'd')"
 IS_NEW_ROW = "op IN ('c', 'r')"
 
+_SAMPLED_MESSAGES = 16
+
+
+def parse_changes(
+    messages: DataFrame, *columns: str, schema_block: bytes | None = None
+) -> DataFrame:
+    """Every message with ``columns`` from its envelope, all null unless it is ``readable``.
 
-def parse_changes(messages: DataFrame) -> DataFrame:
-    """Every message with its envelope unpacked into columns, all null unless it is ``readable``."""
-    return parse_json(messages, "msg_value", ENVELOPE).selectExpr(
+    The columns are ``op``, ``sent_ms``, ``before``, ``after``, ``committed_ms``, ``snapshot`` and
+    the log position; naming none gives them all. ``schema_block`` only saves time: a batch finds
+    its own with ``usual_schema_block``, while a stream has to be told.
+    """
+    columns = columns or (*_PAYLOAD_COLUMNS, *_ORIGIN_COLUMNS)
+    in_origin = {name: _ORIGIN_COLUMNS[name] for name in columns if name not in _PAYLOAD_COLUMNS}
+    in_payload = {name: _PAYLOAD_COLUMNS[name] for name in columns if name not in in_origin}
+    payload = pick(PAYLOAD, *in_payload.values())
+    if in_origin:
+        payload = record(payload, source=pick(ORIGIN, *in_origin.values()))
+    text = envelope_text(messages, schema_block)
+    return parse_json(messages, text, record(payload=payload)).selectExpr(
         "* EXCEPT (json)",
         "json IS NOT NULL AS readable",
-        "json.payload.op",
-        "json.payload.ts_ms AS sent_ms",
-        "json.payload.source.ts_ms AS committed_ms",
-        "json.payload.source.file AS log_file",
-        "json.payload.source.pos AS log_pos",
-        "json.payload.source.row AS log_row",
-        "json.payload.source.snapshot",
-        "json.payload.before",
-        "json.payload.after",
+        *[f"json.payload.{field} AS {name}" for name, field in in_payload.items()],
+        *[f"json.payload.source.{field} AS {name}" for name, field in in_origin.items()],
     )
 
 
+def usual_schema_block(messages: DataFrame) -> bytes | None:
+    """How most of a few ``messages`` open: ``{"schema":...,``, checked to be well-formed."""
+    sample = messages.selectExpr("msg_value").where("msg_value IS NOT NULL").take(_SAMPLED_MESSAGES)
+    openings = Counter(bytes(value).partition(b'"payload"')[0] for (value,) in sample)
+    return next((block for block, _ in openings.most_common() if _is_schema_block(block)), None)
+
+
+def envelope_text(messages: DataFrame, schema_block: bytes | None = None) -> Column:
+    """``msg_value``, less the schema block wherever that equals a well-formed one byte for byte.
+
+    The connector repeats this block in every message, and it is five sixths of the bytes.
+    Comparing it costs far less than parsing it, and changes neither a message's payload nor
+    whether it is readable. Messages that open in any other way are left whole.
+    """
+    if schema_block is None and not messages.isStreaming:
+        schema_block = usual_schema_block(messages)
+    text = F.col("msg_value").cast("string")
+    if not schema_block:
+        return text
+    shortened = F.expr(f"concat('{{', STRING(substring(msg_value, {len(schema_block) + 1})))")
+    return F.when(text.startswith(schema_block.decode()), shortened).otherwise(text)
+
+
 def image_columns(image: str, names: Sequence[str] = tuple(SOURCE_ROW.names)) -> list[str]:
     """SQL that unpacks an image into source table columns, with the result as a boolean."""
     return [
@@ -60,8 +97,8 @@ def first_deliveries(changes: DataFrame) -> DataFrame:
     return earliest_per_key(changes, LOG_POSITION, ["msg_offset"])
 
 
-def row_events(changes: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """What the changes do to a table keyed by ``key``: at most one event per message and key.
+def row_events(messages: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """What the messages do to a table keyed by ``key``: at most one event per message and key.
 
     An after image writes its key (``present`` is true). A before image removes its key, unless
     the same message writes it again. Images with a null key column count as absent.
@@ -69,8 +106,22 @@ def row_events(changes: DataFrame, key: Sequence[str], values: Sequence[str]) ->
     same_key = " AND ".join(f"before.{name} <=> after.{name}" for name in key)
     images = f"stack(2, false, IF({same_key}, NULL, before), true, after) AS (present, image)"
     return (
-        changes.where(IS_ROW_CHANGE)
+        parse_changes(messages, "op", "before", "after")
+        .where(IS_ROW_CHANGE)
         .selectExpr("msg_offset", "msg_time", images)
         .selectExpr("msg_offset", "msg_time", "present", *image_columns("image", [*key, *values]))
         .where(all_present(*key))
     )
+
+
+def _is_schema_block(opening: bytes) -> bool:
+    """Whether an object can go on with a payload after ``opening``, which holds only a schema."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        envelope = json.loads(opening.decode() + '"payload":null}', parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return False
+    return list(envelope) == ["schema", "payload"]

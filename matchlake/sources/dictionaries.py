@@ -8,9 +8,9 @@ from pyspark.sql.types import ArrayType
 
 from matchlake.functions.labels import strip_token
 from matchlake.operators.keyed import latest_per_key
-from matchlake.operators.lookup import broadcast_if_small
 from matchlake.operators.parsing import parse_json
 from matchlake.operators.reshape import flatten_children
+from matchlake.operators.sizing import broadcast_if_small
 from matchlake.schemas import INPUT_TABLES, record
 from matchlake.sources.tables import read_table
 

@@ -36,10 +36,10 @@ class MatchAssembly(MicroBatchJob):
         )
         self.completed = Table(spark, f"{self.folder}/completed", COMPLETED_MATCH)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         seat = image_columns("after", ["match_id", "player_slot", "hero_id"])
         return (
-            parse_changes(stream)
+            parse_changes(messages, "op", "after")
             .where(IS_NEW_ROW)
             .selectExpr(*seat, "msg_offset")
             .where(f"match_id IS NOT NULL AND {IN_STANDARD_SLOT}")

@@ -18,18 +18,13 @@ _MATCH = "requested_match_id"
 _INSERT = record(requested_match_id=LONG, msg_time=TIMESTAMP, msg_offset=LONG)
 
 
-def fetches_and_inserts(documents: DataFrame, messages: DataFrame) -> DataFrame:
-    """Both streams as one: rows with a ``fetch_id`` are fetches and the others are inserts."""
-    inserts = (
-        parse_changes(messages)
-        .where("op = 'c' AND after.match_id IS NOT NULL")
-        .selectExpr(f"after.match_id AS {_MATCH}", "msg_time", "msg_offset")
-    )
-    return documents.select(*FETCH.names).unionByName(inserts, allowMissingColumns=True)
+def fetches_and_messages(documents: DataFrame, messages: DataFrame) -> DataFrame:
+    """Both streams as one: rows with a ``fetch_id`` are fetches and the others are messages."""
+    return messages.unionByName(documents.select(*FETCH.names), allowMissingColumns=True)
 
 
 class CaptureCheck(MicroBatchJob):
-    """Joins the two sides of ``fetches_and_inserts``, whichever of them runs ahead.
+    """Joins the two sides of ``fetches_and_messages``, whichever of them runs ahead.
 
     Spark's stream-stream outer join would drop rows behind its watermark and pair every fetch of a
     match with every insert. Here both sides are stored, and each batch recounts the fetches of the
@@ -46,8 +41,13 @@ class CaptureCheck(MicroBatchJob):
         )
         self.inserts = SeenSet(spark, f"{self.folder}/inserts", _INSERT)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        match = f"IF(op = 'c', after.match_id, {_MATCH}) AS {_MATCH}"
+        return (
+            parse_changes(arrivals, "op", "after")
+            .selectExpr(match, "fetch_id", "fetched_at", "msg_time", "msg_offset")
+            .where(f"fetch_id IS NOT NULL OR {_MATCH} IS NOT NULL")
+        )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         matches = rows.select(_MATCH)
@@ -72,7 +72,7 @@ def live_fetch_capture_join(
     """Count, for every fetch, the inserts of its match that followed within ten minutes."""
     documents = stream_table(spark, data_dir, "match_documents")
     messages = stream_table(spark, data_dir, "change_messages")
-    return CaptureCheck(spark, out_dir).catch_up(fetches_and_inserts(documents, messages)).result()
+    return CaptureCheck(spark, out_dir).catch_up(fetches_and_messages(documents, messages)).result()
 
 
 def _count_confirmations(fetches: DataFrame, inserts: DataFrame) -> DataFrame:

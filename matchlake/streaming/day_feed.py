@@ -18,9 +18,9 @@ class DayFeed(MicroBatchJob):
         self._dictionary_dir = dictionary_dir
         self.table = DayTable(spark, self.folder)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, documents: DataFrame) -> DataFrame:
         heroes = hero_names(self.spark, self._dictionary_dir)
-        return day_rows(stream, heroes, item_names(self.spark, self._dictionary_dir))
+        return day_rows(documents, heroes, item_names(self.spark, self._dictionary_dir))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.table.load(rows, batch)

@@ -57,18 +57,18 @@ class MicroBatchJob(StreamJob):
     """A streaming job that writes each batch to several tables, parsing it only once."""
 
     @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row part of the work."""
+    def prepare(self, arrivals: DataFrame, /) -> DataFrame:
+        """The row-by-row part of the work. It is planned anew, dictionaries and all, per batch."""
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Write one batch of prepared rows. It may be offered again after a crash."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.foreachBatch(self._take)
+        return stream.writeStream.foreachBatch(self._take)
 
-    def _take(self, rows: DataFrame, number: int) -> None:
+    def _take(self, arrivals: DataFrame, number: int) -> None:
         # Batch numbers start over with a new checkpoint, and so does the query's id.
         query_id = Folder(self.spark, self.checkpoint).read("metadata")["id"]
-        with cached(rows):
+        with cached(self.prepare(arrivals)) as rows:
             self.apply(rows, Batch(query_id, number))

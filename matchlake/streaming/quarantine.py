@@ -21,8 +21,8 @@ class QuarantineJob(MicroBatchJob):
         )
         self.quarantined = Table(spark, f"{self.folder}/quarantined", REJECTED_MESSAGE)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return screen_messages(stream, hero_names(self.spark, self._dictionary_dir))
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return screen_messages(messages, hero_names(self.spark, self._dictionary_dir))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.accepted.append(rows.where(ACCEPTED), batch)

@@ -32,8 +32,8 @@ class RedeliveryFilter(MicroBatchJob):
             keep_earliest("msg_offset"),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return change_records(stream).selectExpr("*", f"{_OWN_KEY} AS own_key")
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return change_records(messages).selectExpr("*", f"{_OWN_KEY} AS own_key")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         earlier = self.passed.find(rows.select(*self.passed.key))

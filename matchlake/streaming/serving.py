@@ -64,8 +64,8 @@ class ServingJob(MicroBatchJob):
             spark, targets.rejected or f"{self.folder}/rejected", REJECTED_MESSAGE
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        screened = screen_messages(stream, hero_names(self.spark, self._dictionary_dir))
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        screened = screen_messages(messages, hero_names(self.spark, self._dictionary_dir))
         return to_serving_rows(screened, item_display_names(self.spark, self._dictionary_dir))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:

@@ -39,9 +39,9 @@ class PlayerSessions(MicroBatchJob):
             lambda rows, key: sum_per_key(rows, key).where("games != 0"),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         return (
-            parse_changes(stream)
+            parse_changes(messages, "op", "after")
             .where(IS_NEW_ROW)
             .selectExpr(*image_columns("after", _GAME.names))
             .where(f"{KNOWN_ACCOUNT} AND match_id IS NOT NULL AND start_time IS NOT NULL")

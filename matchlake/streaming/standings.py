@@ -8,7 +8,7 @@ from matchlake.operators.keyed import sum_per_key
 from matchlake.schemas import BOOLEAN, LONG, SOURCE_ROW, pick, record
 from matchlake.sinks.keyed_table import KeyedTable, keep_latest
 from matchlake.sinks.table import Batch, Table
-from matchlake.sources.changes import parse_changes, row_events
+from matchlake.sources.changes import row_events
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
 
@@ -35,8 +35,8 @@ class HeroStandings(MicroBatchJob):
             record(hero_id=LONG, picks=LONG, wins=LONG, gold=LONG, gold_rows=LONG),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return row_events(parse_changes(stream), _SEAT, _COUNTED).drop("msg_time")
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return row_events(messages, _SEAT, _COUNTED).drop("msg_time")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         before = self.seats.find(rows.select(*_SEAT))

@@ -41,9 +41,9 @@ class TrendingHeroes(MicroBatchJob):
             keep_latest("window_picks"),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         return (
-            parse_changes(stream)
+            parse_changes(messages, "op", "after")
             .where(IS_NEW_ROW)
             .selectExpr(*image_columns("after", _PICK.names))
             .where("match_id IS NOT NULL AND hero_id > 0 AND start_time IS NOT NULL")

@@ -38,10 +38,10 @@ class HourlyVolume(MicroBatchJob):
         )
         self.counted = SeenSet(spark, f"{self.folder}/counted", record(_CELL, match_id=LONG))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         end = "start_time + duration"
         return (
-            parse_changes(stream)
+            parse_changes(messages, "op", "after")
             .where("op = 'c'")
             .selectExpr("msg_offset", "msg_time", *image_columns("after"))
             .where(all_present("match_id", "start_time", "duration"))

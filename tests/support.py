@@ -1,11 +1,12 @@
 """Comparing results, and reading input tables without Spark."""
 
-import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from matchlake.expected import expected_sql
@@ -14,20 +15,26 @@ from matchlake.schemas import INPUT_TABLES
 EXPECTED_SQL = expected_sql()
 
 
-def ask(data_dir: str, statement: str) -> pa.Table:
-    """Run a DuckDB statement over the input tables in ``data_dir``."""
+def ask(data_dir: str, statement: str, **results: pa.Table) -> pa.Table:
+    """Run a DuckDB statement over the input tables in ``data_dir`` and the named ``results``."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for name, table in results.items():
+            connection.register(name, table)
         return connection.sql(statement).to_arrow_table()
 
 
+def as_table(result: DataFrame | pa.Table) -> pa.Table:
+    """A result in Arrow, which keeps its timestamps clear of the local time zone."""
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows of a result in a fixed order. Arrow keeps timestamps clear of the local zone."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+    """The rows of a result in a fixed order."""
+    return in_order(zip(*(column.to_pylist() for column in as_table(result).columns)))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -38,30 +45,26 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], tolerance=1e-9) -> None:
-    actual, expected = tuples(result), in_order(expected)
-    for found, wanted in zip(actual, expected):
-        same = found == wanted or all(
-            a == b or (isinstance(a, float) and b is not None and _close(a, b, tolerance))
-            for a, b in zip(found, wanted, strict=True)
-        )
-        assert same, f"found {found}, expected {wanted}"
-    assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
+    """Check a result against rows in any order, allowing fractions a relative ``tolerance``."""
 
+    def loosely(value: object) -> object:
+        return pytest.approx(value, rel=tolerance) if isinstance(value, float) else value
 
-def assert_matches_sql(result: DataFrame | pa.Table, job: str, data_dir: str) -> None:
-    """Check column names, types and rows against the job's DuckDB statement."""
-    actual = result if isinstance(result, pa.Table) else result.toArrow()
-    expected = ask(data_dir, EXPECTED_SQL[job])
-    assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
-    assert_rows(actual, tuples(expected))
-
+    assert tuples(result) == [tuple(map(loosely, row)) for row in in_order(expected)]
 
-def _close(a: float, b: float, tolerance: float) -> bool:
-    return math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-12)
 
-
-def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    def name_of(data_type: pa.DataType) -> str:
-        return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
-
-    return [(field.name, name_of(field.type)) for field in table.schema]
+def assert_matches_sql(result: DataFrame | pa.Table, job: str, data_dir: str) -> None:
+    """Check column names, types and rows against the job's DuckDB statement."""
+    actual = ask(data_dir, "FROM result ORDER BY ALL", result=as_table(result))
+    expected = ask(data_dir, f"FROM ({EXPECTED_SQL[job]}) ORDER BY ALL")
+    assert actual.schema == expected.schema, f"{actual.schema} != {expected.schema}"
+    assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
+    for name in expected.column_names:
+        found, wanted = actual[name], expected[name]
+        if pa.types.is_floating(wanted.type):
+            assert found.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), 1e-9, err_msg=name)
+        elif not found.equals(wanted):
+            row = next(row for row, (a, b) in enumerate(zip(found, wanted)) if a != b)
+            found, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name}: found {found}, expected {wanted}")
