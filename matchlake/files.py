@@ -1,4 +1,4 @@
-"""Small JSON files on any file system that Spark can reach."""
+"""Write-once files on any file system that Spark can reach."""
 
 import json
 import uuid
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of write-once JSON files, such as commit records and saved schemas."""
+    """A folder whose entries appear whole and never change, such as JSON commit records."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -20,9 +20,16 @@ class Folder:
         """Whether the path turns out to name a plain file instead of a folder."""
         return self._fs.isFile(self._root)
 
+    def make(self) -> None:
+        self._fs.mkdirs(self._root)
+
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries, in order."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+
     def read(self, name: str) -> Any:
         stream = self._fs.open(self._child(name))
         try:
@@ -32,13 +39,21 @@ class Folder:
 
     def create(self, name: str, content: Any) -> None:
         """Publish a new file whole or not at all. An existing file is never replaced."""
-        draft = self._child(f".{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = self.draft_name()
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self.contains(name) or not self._fs.rename(draft, self._child(name)):
+        self.publish(draft, name)
+
+    def draft_name(self) -> str:
+        """An unused name that Spark's readers pass over."""
+        return f".draft-{uuid.uuid4().hex}"
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished draft, file or folder, its name."""
+        if self.contains(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
     def temporary_subfolder(self, prefix: str) -> str:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from matchlake.functions.sql import listed
 from matchlake.schemas import MAIN_SLOTS
 
+HAS_BUILD = f"(greatest({listed(MAIN_SLOTS)}) > 0)"
+
 
 def pack_array(columns: Sequence[str]) -> Column:
     """The values of ``columns`` in order, nulls and repeats included."""

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.functions.items import build, id_list
+from matchlake.functions.items import HAS_BUILD, build, id_list
 from matchlake.functions.sql import named
 from matchlake.models.training import ModelRun
 from matchlake.sources.matches import distinct_rows
@@ -14,7 +14,7 @@ ARCHETYPES = 12
 
 
 def assign_archetypes(builds: DataFrame, model: PipelineModel) -> DataFrame:
-    """``builds`` with the ``archetype`` nearest to each ``build``, a comma-separated list of ids."""
+    """``builds`` with the ``archetype`` nearest to each ``build``, its ids joined by commas."""
     return model.transform(_with_traits(builds)).select(*builds.columns, "archetype")
 
 
@@ -22,10 +22,10 @@ def build_archetypes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Cluster the distinct builds, weighted by their uses, into twelve archetypes."""
     builds = materialize(
         distinct_rows(spark, data_dir)
+        .where(HAS_BUILD)
         .select(build().alias("ids"))
         .groupBy(id_list("ids").alias("build"))
         .agg(*named(uses="count(*)"))
-        .where("build != ''")
     )
     if builds.isEmpty():
         return builds.selectExpr("*", "0 AS archetype")

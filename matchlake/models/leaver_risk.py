@@ -70,7 +70,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _fit_prior(records: DataFrame) -> Prior:
-    """Match the first two moments of the players' rates. Each player counts once, however active."""
+    """Match the first two moments of the players' rates. Each counts once, however active."""
     regulars = "FILTER (WHERE games > 1)"
     [(rate, mean, mean_square)] = records.selectExpr(
         "(coalesce(sum(abandons / games), 0) + 0.5D) / (count(*) + 1)",

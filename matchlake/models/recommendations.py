@@ -118,7 +118,7 @@ def _co_occurrence(pools: DataFrame, heroes: np.ndarray) -> np.ndarray:
 
 
 def _play_counter(heroes: np.ndarray):
-    """A function from a batch of pools to its matrix of plays, one column per entry of ``heroes``."""
+    """A function from a batch of pools to its matrix of plays, with a column per hero."""
     by_id = np.argsort(heroes)
 
     def play_counts(batch: pa.RecordBatch) -> np.ndarray:

@@ -42,7 +42,7 @@ class ModelRun:
         self.model_path = f"{self.folder}/model"
 
     def fit(self, training: DataFrame, estimator: Estimator) -> PipelineModel:
-        """Learn from one indicator per text in the array ``traits``; return the saved model, reloaded."""
+        """Learn from one indicator per text in the array ``traits``; save the model, reload it."""
         indicators = CountVectorizer(inputCol="traits", outputCol="features", binary=True)
         Pipeline(stages=[indicators, estimator]).fit(training).save(self.model_path)
         logger.info("saved a model to %s", self.model_path)

@@ -7,11 +7,12 @@ step is an aggregation and a join, so the neighbours of a hub are never gathered
 from pyspark.sql import DataFrame
 
 from matchlake.functions.sql import named
+from matchlake.operators.lookup import attach
 from matchlake.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that two-column ``edges`` link to another, with the least in its ``component``."""
+    """Each ``node`` linked by the two-column ``edges``, with the least in its ``component``."""
     links = (
         edges.toDF("a", "b")
         .where("a != b")
@@ -31,7 +32,7 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours over to its least one."""
     handed_to = _least_neighbours(links).toDF("lesser", "least")
-    return links.join(handed_to, "lesser", "left").selectExpr(
+    return attach(links, handed_to, ["lesser"], "left").selectExpr(
         "node", "coalesce(least, lesser) AS lesser"
     )
 
@@ -39,7 +40,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node attaches itself and its lesser neighbours to the least of them."""
     return (
-        links.join(_least_neighbours(links), "node")
+        attach(links, _least_neighbours(links), ["node"])
         .selectExpr("IF(lesser = least, node, lesser) AS node", "least AS lesser")
         .distinct()
     )

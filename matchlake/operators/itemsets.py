@@ -1,57 +1,53 @@
-"""Exact frequent item sets for short baskets, level by level (Agrawal and Srikant, 1994)."""
+"""Exact frequent item sets for short baskets, in two passes."""
 
 from fractions import Fraction
-from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.sql import listed
 from matchlake.operators.keyed import sum_per_key
 from matchlake.workspace import materialize
 
 
 def frequent_sets(baskets: DataFrame, weight: str, min_support: Fraction) -> tuple[DataFrame, int]:
-    """The ``item_set``s contained in at least ``min_support`` of the weight, and the total weight.
+    """Each ``item_set`` of two or more that has ``min_support`` of the weight; the total weight.
 
-    ``baskets`` has an ascending array of distinct ``items``. All its other columns, ``weight``
-    among them, are summed over the baskets that contain a set.
+    ``baskets`` has a short array of distinct ``items``. All its other columns, ``weight`` among
+    them, are summed over the baskets that contain a set.
 
-    With baskets of up to n items, at most C(n, k) / min_support sets of size k can be frequent,
-    whatever the number of baskets. So each level is broadcast, a basket is only ever extended
-    along frequent sets, and nothing but counts is shuffled.
+    The first pass finds the frequent pairs. With baskets of up to n items there are at most
+    C(n, 2) / min_support of them, whatever the number of baskets, so they are broadcast. Every
+    pair within a frequent set is frequent (Agrawal and Srikant, 1994), so the second pass counts
+    only the ascending chains of such pairs. Nothing but counts is shuffled.
     """
     baskets = materialize(baskets)
     measures = [name for name in baskets.columns if name != "items"]
     [(total, longest)] = baskets.selectExpr(
-        f"coalesce(sum({weight}), 0)", "coalesce(max(size(items)), 0)"
+        f"coalesce(sum({weight}), 0)", "greatest(max(size(items)), 2)"
     ).collect()
-
-    def frequent(candidates: DataFrame, size: int) -> DataFrame:
-        counts = sum_per_key(candidates.select(*_members(size), *measures), _members(size))
-        return materialize(counts.where(f"{weight} >= {ceil(total * min_support)}"))
-
-    candidates = baskets.selectExpr("*", "explode(items) AS item_1")
-    levels = [frequent(candidates, 1)]
-    for size in range(2, longest + 1):
-        if levels[-1].isEmpty():
-            break
-        smaller = F.broadcast(levels[-1].select(*_members(size - 1)))
-        prefix, suffix = _members(size)[:-1], _members(size)[1:]
-        candidates = (
-            candidates.join(smaller, prefix, "left_semi")
-            .selectExpr("*", f"explode(items) AS item_{size}")
-            .where(f"item_{size} > item_{size - 1}")
-            .join(smaller.toDF(*suffix), suffix, "left_semi")
+    members = [f"item_{place}" for place in range(longest)]
+
+    def frequent(candidates: DataFrame, key: list[str]) -> DataFrame:
+        counts = sum_per_key(candidates.select(*key, *measures), key)
+        return counts.where(f"{weight} >= {ceil(total * min_support)}")
+
+    pairs = (
+        baskets.selectExpr("*", "explode(items) AS item_0")
+        .selectExpr("*", "explode(items) AS item_1")
+        .where("item_0 < item_1")
+    )
+    links = F.broadcast(materialize(frequent(pairs, members[:2]).select(*members[:2], weight)))
+    chains = pairs.join(links, members[:2], "left_semi")
+    for last, added in zip(members[1:], members[2:]):
+        # A chain either ends, which a null stands for, or goes on along a link.
+        choices = f"IF({last} IS NULL, array(NULL), array_append(items, NULL))"
+        chains = (
+            chains.selectExpr("*", f"explode({choices}) AS {added}")
+            .join(links.toDF(last, added, "_link"), [last, added], "left")
+            .where(f"{added} IS NULL OR _link IS NOT NULL")
+            .drop("_link")
         )
-        levels.append(frequent(candidates, size))
-
-    sets = [
-        level.selectExpr(f"array({', '.join(_members(size))}) AS item_set", *measures)
-        for size, level in enumerate(levels, start=1)
-    ]
-    return reduce(DataFrame.unionByName, sets), total
-
-
-def _members(size: int) -> list[str]:
-    return [f"item_{place}" for place in range(1, size + 1)]
+    item_set = f"array_compact(array({listed(members)})) AS item_set"
+    return frequent(chains, members).selectExpr(item_set, *measures), total

@@ -31,6 +31,17 @@ def sum_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*named(**sums))
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``; a column of that name is summed instead.
+
+    Rows are grouped as one struct, which Spark compares as a block of bytes. For wide rows that is
+    markedly faster than the code it generates for as many separate keys.
+    """
+    row = f"struct({listed(name for name in rows.columns if name != 'copies')})"
+    copies = "sum(copies)" if "copies" in rows.columns else "count(*)"
+    return rows.groupBy(*named(_row=row)).agg(*named(copies=copies)).select("_row.*", "copies")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each group by the SQL ordering ``order``, with their ``place``.
 

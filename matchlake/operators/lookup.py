@@ -1,6 +1,6 @@
 """Joins that label rows or sift them by key. Whoever passes the other side decides on broadcast."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +23,27 @@ def lookup(rows: DataFrame, dictionary: DataFrame, labels: Mapping[str, str]) ->
     return rows.selectExpr(*columns.values())
 
 
+def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows`` with the other columns of ``facts``, which has one row per key. Nulls are equal.
+
+    This is the join for bringing an aggregate back to its rows. A plain join would reuse the
+    aggregate's partitions, and Spark can split the rows of a hot key over many tasks only where
+    both sides come straight from a shuffle. The null-safe comparison gives each side its own.
+    """
+    return _null_safe_join(rows, facts, key, how)
+
+
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns, nulls being equal."""
-    return _match_keys(rows, keys, "left_semi")
+    return _null_safe_join(rows, keys, keys.columns, "left_semi")
 
 
 def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``having_key`` leaves out."""
-    return _match_keys(rows, keys, "left_anti")
+    return _null_safe_join(rows, keys, keys.columns, "left_anti")
 
 
-def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    aliases = {name: f"_key_{place}" for place, name in enumerate(keys.columns)}
+def _null_safe_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    aliases = {name: f"_key_{place}" for place, name in enumerate(key)}
     equal = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items())
-    return rows.join(keys.toDF(*aliases.values()), F.expr(equal), how)
+    return rows.join(other.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())

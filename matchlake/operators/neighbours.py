@@ -1,8 +1,8 @@
 """Approximate nearest neighbours among sets, by Jaccard similarity.
 
 Sorting sets by their MinHash signatures puts similar ones close together. Each of several such
-orders is cut into blocks of equal, bounded size, and a set's neighbours are the best it meets in any
-of its blocks. The work is linear in the number of sets, and unlike hash buckets a block cannot
+orders is cut into blocks of equal, bounded size, and a set's neighbours are the best it meets in
+any of its blocks. The work is linear in the number of sets, and unlike hash buckets a block cannot
 become hot, however many sets are alike.
 """
 
@@ -47,8 +47,8 @@ def nearest_sets(
         .applyInArrow(_block_search(count), "id BIGINT, neighbour BIGINT, similarity DOUBLE")
         .groupBy("id")
         .agg(*named(best=f"slice({best}, 1, {count})"))
-        .selectExpr("id", "posexplode(best) AS (rank, found)")
-        .selectExpr("id", "rank + 1 AS place", "found.neighbour", "abs(found.distance) AS similarity")
+        .selectExpr("id", "posexplode(best) AS (rank, hit)")
+        .selectExpr("id", "rank + 1 AS place", "hit.neighbour", "abs(hit.distance) AS similarity")
     )
 
 

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 
 from matchlake.functions.sql import named
 from matchlake.operators.keyed import top_per_group
+from matchlake.operators.lookup import lacking_key
+from matchlake.operators.sizing import broadcast_if_small
 from matchlake.workspace import materialize
 
 CROWD_SIZE = 64
 _TILE_SIZE = 1024
 
 
-def frequent_partners(memberships: DataFrame, times: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def frequent_partners(
+    memberships: DataFrame, times: int, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """The pairs ``a < b`` of members that share a part in at least ``times`` distinct groups.
 
     ``memberships`` has the non-null columns ``group``, ``part`` and ``member``. Groups of up to
@@ -18,15 +22,13 @@ def frequent_partners(memberships: DataFrame, times: int, crowd_size: int = CROW
     crowds: they only confirm pairs that have a chance of reaching ``times``.
     """
     memberships = materialize(memberships.distinct())
-    crowds = (
-        memberships.groupBy("group").agg(*named(size="count(*)")).where(f"size > {crowd_size}")
-    )
+    sizes = memberships.groupBy("group").agg(*named(size="count(*)"))
+    crowds = broadcast_if_small(materialize(sizes.where(f"size > {crowd_size}")))
     if crowds.isEmpty():
         return _shared_groups(memberships).where(f"shared >= {times}").select("a", "b")
 
-    crowds = materialize(crowds)
     in_crowds = materialize(memberships.join(crowds, "group"))
-    ordinary = materialize(_shared_groups(memberships.join(crowds, "group", "left_anti")))
+    ordinary = materialize(_shared_groups(lacking_key(memberships, crowds.select("group"))))
     undecided = ordinary.where(f"shared < {times}").select("a", "b")
     candidates = undecided.unionByName(_crowd_candidates(in_crowds, times)).distinct()
     return (
@@ -69,12 +71,9 @@ def _crowd_candidates(in_crowds: DataFrame, times: int) -> DataFrame:
         f"pmod(xxhash64(member), size DIV {_TILE_SIZE} + 1) AS own_tile",
         f"explode(sequence(0L, size DIV {_TILE_SIZE})) AS other_tile",
     )
-    return (
-        tiled.toDF("group", "part", "a", "tile_a", "tile_b")
-        .join(tiled.toDF("group", "part", "b", "tile_b", "tile_a"), ["group", "part", "tile_a", "tile_b"])
-        .where("a < b")
-        .select("a", "b")
-    )
+    left = tiled.toDF("group", "part", "a", "tile_a", "tile_b")
+    right = tiled.toDF("group", "part", "b", "tile_b", "tile_a")
+    return left.join(right, ["group", "part", "tile_a", "tile_b"]).where("a < b").select("a", "b")
 
 
 def _shared_crowds(pairs: DataFrame, in_crowds: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def parse_json(
     Sound text is parsed once. Only text that made the parser stumble is read again, to tell a
     mistyped field from broken syntax. Works on streams.
     """
-    texts = rows.withColumn("_text", (F.col(text) if isinstance(text, str) else text).cast("string"))
+    text = F.col(text) if isinstance(text, str) else text
+    texts = rows.withColumn("_text", text.cast("string"))
     if tasks := tasks_to_parse(rows):
         texts = texts.repartition(tasks)
 

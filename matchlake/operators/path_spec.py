@@ -36,9 +36,10 @@ def reshape(documents: DataFrame, column: str, spec: Spec, keep: Sequence[str] =
     Unreadable documents give no row. Works on streams.
     """
     paths = {name: _steps(rule.get("path") or rule["position"]) for name, rule in spec.items()}
-    types = {ddl: DataType.fromDDL(ddl) for ddl in {rule.get("type") for rule in spec.values()} if ddl}
-    leaves = [(paths[name], types.get(rule.get("type"))) for name, rule in spec.items()]
-    rows = parse_json(documents, column, _schema_of(leaves), "_level_0").where("_level_0 IS NOT NULL")
+    type_names = {rule["type"] for rule in spec.values() if "type" in rule}
+    types = {name: DataType.fromDDL(name) for name in type_names}
+    schema = _schema_of([(paths[name], types.get(spec[name].get("type"))) for name in spec])
+    rows = parse_json(documents, column, schema, "_level_0").where("_level_0 IS NOT NULL")
 
     levels = _nested_arrays(list(paths.values()))
     for depth, level in enumerate(levels[1:], start=1):
@@ -58,9 +59,8 @@ def reshape(documents: DataFrame, column: str, spec: Spec, keep: Sequence[str] =
 def _steps(path: str) -> _Path:
     if not re.fullmatch(f"({_STEP.pattern})+", f".{path}"):
         raise ValueError(f"{path!r} is not a path")
-    return tuple(
-        field or (_EACH if index == "*" else int(index)) for field, index in _STEP.findall(f".{path}")
-    )
+    steps = _STEP.findall(f".{path}")
+    return tuple(field or (_EACH if index == "*" else int(index)) for field, index in steps)
 
 
 def _schema_of(leaves: Sequence[tuple[_Path, DataType | None]]) -> DataType:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.players import IN_STANDARD_SLOT, STANDARD_SLOTS, player_win
 from matchlake.functions.sql import named
+from matchlake.operators.keyed import count_copies
 from matchlake.schemas import BOOLEAN, INT, MATCH, SOURCE_ROW, pick, record
 from matchlake.sources.documents import newest_per_match, parse_documents, player_rows
 from matchlake.sources.matches import source_rows
@@ -11,22 +12,23 @@ from matchlake.sources.tables import read_table
 from matchlake.workspace import materialize
 
 _SHARED = [name for name in MATCH.names if name != "match_id"]
+_FAULTS = [
+    "missing_slots",
+    "odd_slot_rows",
+    "conflicting_slots",
+    "repeated_heroes",
+    "mixed_columns",
+]
 
 
 def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matches whose rows are not ten consistent players, with a count of each fault."""
-    versions = (
-        source_rows(spark, data_dir)
-        .where("match_id IS NOT NULL")
-        .groupBy(*SOURCE_ROW.names)
-        .agg(*named(copies="count(*)"))
-    )
-    faults = ["missing_slots", "odd_slot_rows", "conflicting_slots", "repeated_heroes", "mixed_columns"]
+    versions = count_copies(source_rows(spark, data_dir).where("match_id IS NOT NULL"))
     return (
         _slot_faults(versions)
         .join(_repeated_heroes(versions), "match_id")
-        .where(f"stored_rows > distinct_rows OR {' + '.join(faults)} > 0 OR no_result")
-        .select("match_id", "stored_rows", "distinct_rows", *faults, "no_result")
+        .where(f"stored_rows > distinct_rows OR {' + '.join(_FAULTS)} > 0 OR no_result")
+        .select("match_id", "stored_rows", "distinct_rows", *_FAULTS, "no_result")
     )
 
 

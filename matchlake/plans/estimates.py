@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.functions.items import build, id_list
+from matchlake.functions.items import HAS_BUILD, build, id_list
 from matchlake.functions.players import KNOWN_ACCOUNT
 from matchlake.functions.sql import named
 from matchlake.functions.time import monday_of, utc_date
@@ -27,10 +27,11 @@ _SKETCH_MERGE_GROUPS = 256
 
 def daily_player_sketches(rows: DataFrame) -> DataFrame:
     """Each day's number of rows of known accounts, and a HyperLogLog sketch of those accounts."""
+    sketch = f"hll_sketch_agg(account_id, {HLL_LOG_REGISTERS})"
     return (
         rows.where(f"{KNOWN_ACCOUNT} AND start_time IS NOT NULL")
         .groupBy(utc_date("start_time").alias("day"))
-        .agg(*named(player_rows="count(*)", sketch=f"hll_sketch_agg(account_id, {HLL_LOG_REGISTERS})"))
+        .agg(*named(player_rows="count(*)", sketch=sketch))
     )
 
 
@@ -62,17 +63,20 @@ def approx_active_players(
 
 def approx_hero_farm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate six benchmark levels of gold and of experience per minute for every hero."""
-    metrics = "stack(2, 'gold_per_min', gold_per_min, 'xp_per_min', xp_per_min) AS (metric, value)"
     shares = ", ".join(f"{percent / 100}D" for percent in PERCENTS)
-    levels = f"percentile_approx(value, array({shares}), {QUANTILE_ACCURACY})"
+    summaries = {
+        metric: f"struct(count({metric}) AS n, "
+        f"percentile_approx({metric}, array({shares}), {QUANTILE_ACCURACY}) AS levels)"
+        for metric in ("gold_per_min", "xp_per_min")
+    }
     return (
         source_rows(spark, data_dir)
-        .selectExpr("hero_id", metrics)
-        .where("hero_id > 0 AND value IS NOT NULL")
-        .groupBy("hero_id", "metric")
-        .agg(*named(n="count(*)", levels=levels))
-        .selectExpr("*", f"inline(arrays_zip(array{PERCENTS}, levels)) AS (pct, estimate)")
-        .select("hero_id", "metric", "pct", "n", "estimate")
+        .where("hero_id > 0")
+        .groupBy("hero_id")
+        .agg(*named(**summaries))
+        .unpivot("hero_id", list(summaries), "metric", "summary")
+        .selectExpr("*", f"inline(arrays_zip(array{PERCENTS}, summary.levels)) AS (pct, estimate)")
+        .select("hero_id", "metric", "pct", "summary.n", "estimate")
     )
 
 
@@ -83,16 +87,16 @@ def approx_popular_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     Instead every task fills a frequent-items sketch, and the sketches are merged in two steps.
     """
     merged = named(sketch=f"approx_top_k_combine(sketch, {BUILD_COUNTERS})", total="sum(total)")
-    most_reported = int(1 / POPULAR_SHARE) + 1
+    leaders = f"approx_top_k_estimate(sketch, {int(1 / POPULAR_SHARE) + 1})"
     return (
         source_rows(spark, data_dir)
+        .where(HAS_BUILD)
         .select(*named(ids=build(), merge_group=f"spark_partition_id() % {_SKETCH_MERGE_GROUPS}"))
-        .where("size(ids) > 0")
         .select("merge_group", id_list("ids").alias("build"))
         .groupBy("merge_group")
         .agg(*named(sketch=f"approx_top_k_accumulate(build, {BUILD_COUNTERS})", total="count(*)"))
         .groupBy(*named(everything="true"))
         .agg(*merged)
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (build, estimate)", "total")
+        .selectExpr(f"inline({leaders}) AS (build, estimate)", "total")
         .where(f"estimate >= total * {POPULAR_SHARE}")
     )

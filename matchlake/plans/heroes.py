@@ -13,6 +13,7 @@ from matchlake.sources.dictionaries import hero_names
 from matchlake.sources.documents import newest_per_match, parse_documents, player_rows
 from matchlake.sources.matches import decided_teams, distinct_rows, source_rows
 from matchlake.sources.tables import read_table
+from matchlake.workspace import materialize
 
 BAND_MINUTES = 10
 LAST_BAND_MINUTE = 60
@@ -30,10 +31,10 @@ def hero_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each hero's popularity, win rate and mean gold and experience rates."""
     picks = distinct_rows(spark, data_dir).where("hero_id IS NOT NULL")
     means = {"avg_gold_per_min": "avg(gold_per_min)", "avg_xp_per_min": "avg(xp_per_min)"}
-    heroes = picks.groupBy("hero_id").agg(*named(picks="count(*)", **RECORD, **means))
+    heroes = materialize(picks.groupBy("hero_id").agg(*named(picks="count(*)", **RECORD, **means)))
     return (
         name_heroes(heroes, hero_names(spark, data_dir))
-        .withColumn("all_picks", picks.selectExpr("count(*)").scalar())
+        .withColumn("all_picks", heroes.selectExpr("sum(picks)").scalar())
         .selectExpr("hero_id", "hero", "picks", *RECORD, "picks / all_picks AS pick_share", *means)
     )
 

@@ -67,9 +67,10 @@ def poll_and_land_latest(
 
 
 def _first_fetch_after_poll(polls: DataFrame, details: DataFrame) -> DataFrame:
+    fetched = epoch_micros("fetched_at").alias("micros")
     return attach_next(
         polls.withColumn("micros", epoch_micros("polled_at")),
-        details.select("requested_match_id", "fetch_id", epoch_micros("fetched_at").alias("micros")),
+        details.select("requested_match_id", "fetch_id", fetched),
         key="requested_match_id",
         time="micros",
         block_width=_SEARCH_BLOCK_MICROS,

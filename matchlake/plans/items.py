@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlake.functions.items import build, id_list, pack_array
+from matchlake.functions.items import HAS_BUILD, build, id_list, pack_array
 from matchlake.functions.sql import listed, named
 from matchlake.operators.itemsets import frequent_sets
 from matchlake.operators.keyed import top_per_group
@@ -46,9 +46,10 @@ def hero_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the six display names most often found in each hero's main slots."""
     picks = distinct_rows(spark, data_dir).where("hero_id > 0").select("hero_id", *MAIN_SLOTS)
     # Every row also holds the null item exactly once, so that item's holders are the hero's rows.
+    held = f"explode(array_distinct(array(NULL, {listed(MAIN_SLOTS)}))) AS item"
     holdings = (
         lookup(picks, item_display_names(spark, data_dir), {slot: slot for slot in MAIN_SLOTS})
-        .selectExpr("hero_id", f"explode(array_distinct(array(NULL, {listed(MAIN_SLOTS)}))) AS item")
+        .selectExpr("hero_id", held)
         .groupBy("hero_id", "item")
         .agg(*named(holders="count(*)"))
         .selectExpr("*", "holders / max(holders) OVER (PARTITION BY hero_id) AS hold_rate")
@@ -60,17 +61,11 @@ def hero_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the sets of items carried together in one build out of 200, with their win rates."""
-    builds = (
-        distinct_rows(spark, data_dir)
-        .select(
-            *named(
-                items=build(), holders="1L", decided="IF(win IS NULL, 0L, 1L)", wins="IF(win, 1L, 0L)"
-            )
-        )
-        .where("size(items) > 0")
-    )
+    measures = named(holders="1L", decided="IF(win IS NULL, 0L, 1L)", wins="IF(win, 1L, 0L)")
+    rows = distinct_rows(spark, data_dir).where(HAS_BUILD)
+    builds = rows.select(build().alias("items"), *measures)
     sets, total = frequent_sets(builds, "holders", MIN_SUPPORT)
-    return sets.where("size(item_set) > 1").select(
+    return sets.select(
         *named(
             item_set=id_list("item_set"),
             set_size="size(item_set)",

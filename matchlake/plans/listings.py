@@ -34,9 +34,8 @@ def latest_listed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         latest_per_key(entries, ["match_id"], _LISTED_ORDER, polls="count(DISTINCT poll_id)")
         .orderBy(F.desc("match_id"))
         .limit(LATEST_MATCHES)
-        .selectExpr(
-            "row_number() OVER (ORDER BY match_id DESC) AS place", "match_id", *_ENTRY_FIELDS, "polls"
-        )
+        .selectExpr("*", "row_number() OVER (ORDER BY match_id DESC) AS place")
+        .select("place", "match_id", *_ENTRY_FIELDS, "polls")
     )
 
 

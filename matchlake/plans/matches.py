@@ -109,7 +109,7 @@ def peak_concurrent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_lead_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show radiant's win rate by its lead in gold income, over matches with ten clean seats."""
     seats = len(STANDARD_SLOTS)
-    seat_bits = " ".join(f"WHEN {slot} THEN {1 << seat}" for seat, slot in enumerate(STANDARD_SLOTS))
+    seat_bits = " ".join(f"WHEN {slot} THEN {1 << bit}" for bit, slot in enumerate(STANDARD_SLOTS))
     used = ["match_id", "player_slot", "gold_per_min", "radiant_win"]
     return (
         source_rows(spark, data_dir)

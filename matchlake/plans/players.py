@@ -116,7 +116,7 @@ def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("account_id", utc_week("start_time").alias("week"))
         .distinct()
         .selectExpr("week", "min(week) OVER (PARTITION BY account_id) AS cohort_week")
-        .groupBy("cohort_week", *named(weeks_later="CAST(datediff(week, cohort_week) DIV 7 AS INT)"))
+        .groupBy("cohort_week", *named(weeks_later="INT(datediff(week, cohort_week) DIV 7)"))
         .agg(*named(active="count(*)"))
         .selectExpr("*", f"{cohort_size} AS cohort_size", f"active / {cohort_size} AS retention")
     )

@@ -8,6 +8,7 @@ from matchlake.functions.players import KNOWN_ACCOUNT, ON_RADIANT, agreed
 from matchlake.functions.sql import all_present, named
 from matchlake.functions.time import utc_week
 from matchlake.operators.keyed import sum_per_key
+from matchlake.operators.lookup import attach
 from matchlake.operators.paired_comparison import strengths
 from matchlake.plans.heroes import hero_matchups
 from matchlake.schemas import DATE, DOUBLE, LONG, record
@@ -58,13 +59,14 @@ def _rated_seats(rows: DataFrame) -> DataFrame:
         .agg(*named(radiant_win=agreed("radiant_win"), week_start=utc_week("min(start_time)")))
         .where(all_present("radiant_win", "week_start"))
     )
-    return (
+    seats = (
         rows.where(KNOWN_ACCOUNT)
         .groupBy("match_id", "account_id")
         .agg(*named(on_radiant=agreed(ON_RADIANT)))
         .where("on_radiant IS NOT NULL")
-        .join(matches, "match_id")
-        .selectExpr("match_id", "account_id", "on_radiant = radiant_win AS won", "week_start")
+    )
+    return attach(seats, matches, ["match_id"]).selectExpr(
+        "match_id", "account_id", "on_radiant = radiant_win AS won", "week_start"
     )
 
 
@@ -79,7 +81,7 @@ def _after_week(standings: DataFrame, seats: DataFrame, week: date) -> DataFrame
         .groupBy("match_id")
         .agg(*named(stake=f"{K_FACTOR} / (1 + pow(10, ({winners} - {losers}) / {TENFOLD_LEAD}))"))
     )
-    gains = played.join(stakes, "match_id").selectExpr(
+    gains = attach(played, stakes, ["match_id"]).selectExpr(
         "account_id", "1L AS matches", "IF(won, stake, -stake) AS edge"
     )
     return sum_per_key(before.unionByName(gains), ["account_id"]).selectExpr(

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.sql import all_present, named
-from matchlake.operators.keyed import latest_per_key, sum_per_key
+from matchlake.operators.keyed import count_copies, latest_per_key
 from matchlake.schemas import BOOLEAN, LONG, SOURCE_ROW, record
 from matchlake.sinks.keyed_table import KeyedTable, keep_latest
 from matchlake.sinks.table import store
@@ -17,7 +17,7 @@ from matchlake.sources.changes import (
     row_events,
 )
 from matchlake.sources.tables import read_table
-from matchlake.workspace import cached, output_folder
+from matchlake.workspace import output_folder
 
 DEFAULT_EXPORT_TIME = datetime(2025, 1, 2, tzinfo=UTC)
 
@@ -31,7 +31,7 @@ def source_replica_sync(
     """Rebuild the source table as it is now: each distinct row with its number of ``copies``.
 
     Without a key, a change can only add a copy of its after image and take one of its before image
-    away. Rows that end up owing copies point to lost messages and are stored as ``overdrawn``.
+    away. Rows that end up owing copies point to lost messages and are listed in ``overdrawn``.
     """
     messages = read_table(spark, data_dir, "change_messages")
     changes = first_deliveries(
@@ -46,9 +46,10 @@ def source_replica_sync(
     )
     exported = read_table(spark, data_dir, "match_data").selectExpr("*", "1L AS copies")
     folder = output_folder(spark, out_dir)
-    with cached(sum_per_key(exported.unionByName(movements), SOURCE_ROW.names)) as balances:
-        store(balances.where("copies < 0"), f"{folder}/overdrawn")
-        return store(balances.where("copies > 0"), f"{folder}/replica")
+    balances = count_copies(exported.unionByName(movements)).where("copies != 0")
+    replica = store(balances, f"{folder}/replica")
+    store(replica.where("copies < 0"), f"{folder}/overdrawn")
+    return replica.where("copies > 0")
 
 
 def keyed_merge_with_deletes(
@@ -83,8 +84,9 @@ def source_table_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     key = ["match_id", "player_slot"]
     rows = read_table(spark, data_dir, "match_data")
-    versions = rows.where(all_present(*key)).groupBy(*SOURCE_ROW.names).agg(*named(n="count(*)"))
-    cleaned = latest_per_key(versions, key, ["n"], stored_rows="sum(n)", versions="count(*)")
+    versions = count_copies(rows.where(all_present(*key)))
+    totals = {"stored_rows": "sum(copies)", "versions": "count(*)"}
+    cleaned = latest_per_key(versions, key, ["copies"], **totals)
     folder = output_folder(spark, out_dir)
     store(rows.where(~all_present(*key)), f"{folder}/keyless")
-    return store(cleaned.drop("n"), f"{folder}/cleaned")
+    return store(cleaned.drop("copies"), f"{folder}/cleaned")

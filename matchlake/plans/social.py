@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.functions.players import KNOWN_ACCOUNT, ON_RADIANT
 from matchlake.functions.sql import all_present, named
 from matchlake.operators.components import connected_components
+from matchlake.operators.lookup import attach
 from matchlake.operators.neighbours import nearest_sets
 from matchlake.operators.overlap import frequent_partners
 from matchlake.sources.matches import source_rows
@@ -31,10 +32,8 @@ def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(links="count(*)"))
     )
     sizes = members.groupBy("group_id").agg(*named(group_size="count(*)"))
-    return (
-        members.join(degrees, "account_id")
-        .join(sizes, "group_id")
-        .select("account_id", "group_id", "group_size", "links")
+    return attach(members.join(degrees, "account_id"), sizes, ["group_id"]).select(
+        "account_id", "group_id", "group_size", "links"
     )
 
 

@@ -11,8 +11,9 @@ from matchlake.files import Folder
 from matchlake.functions.sql import named, text_literal
 from matchlake.operators.parsing import parse_json
 from matchlake.schemas import BOOLEAN, DOUBLE, LONG, SOURCE_ROW, STRING, record
-from matchlake.sources.changes import parse_changes
+from matchlake.sources.changes import envelope_text, parse_changes
 from matchlake.sources.tables import read_table
+from matchlake.sources.topic import offset_range
 from matchlake.workspace import output_folder
 
 SCHEMA_FILE = "payload_schema.json"
@@ -33,16 +34,15 @@ def sampled_payload_schema(messages: DataFrame, folder: str) -> StructType:
     """The payload schema saved in ``folder``; the first run takes it from the earliest insert."""
     saved = Folder(messages.sparkSession, folder)
     if not saved.contains(SCHEMA_FILE):
-        inserts = parse_changes(messages).where("op = 'c' AND after IS NOT NULL")
-        sample = inserts.select("msg_offset", "msg_value").orderBy("msg_offset").first()
+        sample = _earliest_insert(messages)
         if sample is None:
             return StructType()
-        saved.create(SCHEMA_FILE, type_of_sample(json.loads(sample.msg_value)["payload"]).jsonValue())
+        saved.create(SCHEMA_FILE, type_of_sample(json.loads(sample)["payload"]).jsonValue())
     return StructType.fromJson(saved.read(SCHEMA_FILE))
 
 
 def schema_from_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Derive the payload's schema from one message and count how often the topic fills each leaf."""
+    """Derive the payload's schema from one message and count how often each leaf is filled."""
     messages = read_table(spark, data_dir, "change_messages")
     schema = record(payload=sampled_payload_schema(messages, output_folder(spark, out_dir)))
     report = [
@@ -52,7 +52,7 @@ def schema_from_sample(spark: SparkSession, data_dir: str, out_dir: str | None =
     ]
     layout = "ARRAY<STRUCT<path: STRING, data_type: STRING, filled: BIGINT>>"
     return (
-        parse_json(messages, "msg_value", _any_values(schema))
+        parse_json(messages, envelope_text(messages), _any_values(schema))
         .selectExpr(f"CAST(json AS {_any_values(schema, numbered=True).simpleString()}) AS json")
         .groupBy()
         .agg(*named(report=f"CAST(array({', '.join(report)}) AS {layout})"))
@@ -63,7 +63,8 @@ def schema_from_sample(spark: SparkSession, data_dir: str, out_dir: str | None =
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field seen in an after image, so that columns the schema drops stand out."""
     schema = record(payload=record(after=MapType(STRING, STRING)))
-    images = parse_json(read_table(spark, data_dir, "change_messages"), "msg_value", schema)
+    messages = read_table(spark, data_dir, "change_messages")
+    images = parse_json(messages, envelope_text(messages), schema)
     return (
         images.selectExpr("msg_offset", "explode(json.payload.after) AS (field_name, value)")
         .groupBy("field_name")
@@ -79,6 +80,17 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _earliest_insert(messages: DataFrame) -> bytes | None:
+    """The rest of the topic is searched only if its first hundredth holds no insert."""
+    offsets = offset_range(messages)
+    is_early = f"msg_offset <= {offsets.start + (offsets.stop - offsets.start) // 100}"
+    for part in (messages.where(is_early), messages.where(f"NOT {is_early}")):
+        inserts = parse_changes(part, "op", "after").where("op = 'c' AND after IS NOT NULL")
+        if earliest := inserts.select("msg_offset", "msg_value").orderBy("msg_offset").first():
+            return earliest.msg_value
+    return None
+
+
 def _any_values(data_type: DataType, numbered: bool = False) -> DataType:
     """The same nesting with leaves that take any value.
 
@@ -87,12 +99,9 @@ def _any_values(data_type: DataType, numbered: bool = False) -> DataType:
     """
     if not isinstance(data_type, StructType):
         return VariantType()
-    return StructType(
-        [
-            StructField(f"f{number}" if numbered else field.name, _any_values(field.dataType, numbered))
-            for number, field in enumerate(data_type)
-        ]
-    )
+    names = [f"f{number}" for number in range(len(data_type))] if numbered else data_type.names
+    types = [_any_values(field.dataType, numbered) for field in data_type]
+    return StructType(list(map(StructField, names, types)))
 
 
 def _leaves(

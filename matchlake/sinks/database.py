@@ -1,5 +1,6 @@
 """A table in a SQL database, reached over JDBC."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,7 +17,7 @@ WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
 class DatabaseTable(Sink):
     """An unkeyed database table that takes each batch exactly once and needs no extra column.
 
-    Executors load a batch into ``<table>_staging`` in parallel. One transaction then copies it
+    Executors load a batch into a new staging table in parallel. One transaction then copies it
     into the table and notes its number in ``<table>_batches``, so a replay after a crash finds
     either all of the batch or none. ``options`` are Spark's JDBC options, credentials among them.
     """
@@ -33,13 +34,13 @@ class DatabaseTable(Sink):
         self.schema = schema
         self._url = url
         self._table = table
-        self._staging = f"{table}_staging"
         self._ledger = f"{table}_batches"
         self._options = dict(options or {})
         self._prepared = False
 
     def read(self, split_by: str = "match_id", splits: int = 32) -> DataFrame:
         """The table's rows, fetched in parallel over ranges of the integer column ``split_by``."""
+        self._prepare()
         with self._transaction() as connection:
             column = _identifier(connection, split_by)
             bounds = connection.createStatement().executeQuery(
@@ -68,7 +69,16 @@ class DatabaseTable(Sink):
         self._prepare()
         if self.has_taken(batch):
             return
-        self._write(conform(rows, self.schema), self._staging, "overwrite")
+        rows = conform(rows, self.schema)
+        staging = f"{self._table}_staging_{uuid.uuid4().hex[:8]}"
+        self._write(no_rows(self.spark, self.schema), staging, "errorifexists")
+        try:
+            self._write(rows, staging, "append")
+            self._take_over(staging, rows.count(), batch)
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _take_over(self, staging: str, expected_rows: int, batch: Batch | None) -> None:
         with self._transaction() as connection:
             if batch:
                 note = connection.prepareStatement(f"INSERT INTO {self._ledger} VALUES (?, ?)")
@@ -76,9 +86,12 @@ class DatabaseTable(Sink):
                 note.setLong(2, batch.number)
                 note.executeUpdate()
             columns = ", ".join(_identifier(connection, name) for name in self.schema.names)
-            connection.createStatement().executeUpdate(
-                f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {self._staging}"
+            copied = connection.createStatement().executeLargeUpdate(
+                f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
             )
+            # A task whose executor is lost just after it commits is run, and so staged, twice.
+            if copied != expected_rows:
+                raise RuntimeError(f"staged {copied} rows instead of {expected_rows}; run again")
 
     def _prepare(self) -> None:
         """Create the table and its ledger where they do not exist yet."""

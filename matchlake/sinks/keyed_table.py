@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchlake.functions.sql import named, text_literal
 from matchlake.operators import sizing
 from matchlake.operators.keyed import earliest_per_key, latest_per_key
 from matchlake.operators.lookup import having_key, lacking_key
@@ -21,6 +22,9 @@ from matchlake.sinks.table import Batch, Table
 # Reduces rows to one per key. The result must not depend on how the rows are cut into batches.
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+_IDS_PER_BLOCK = 1 << 24
+_MOST_RANGES = 64
+
 
 def keep_latest(*order: str) -> MergeRule:
     """The row that is greatest in ``order`` wins, whenever it arrives."""
@@ -76,28 +80,24 @@ class KeyedTable(Table):
     def find(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows, tombstones included, that match ``keys`` in some or all key columns.
 
-        Only the range that ``keys`` spans in its first column is read. Lead with a column that
-        rises over time, and the files of older batches are skipped by their statistics.
+        Only the stretches that ``keys`` covers in its first column are read. Lead with a column
+        that rises over time, and the files of other periods are skipped by their statistics.
         """
         folders = self._folders(version)
         stored = self._scan(folders)
         if not folders:
             return stored
-        keys, lead = keys.distinct(), keys.columns[0]
-        [(least, greatest, has_null, size)] = keys.selectExpr(
-            f"min({lead})",
-            f"max({lead})",
-            f"count(*) > count({lead})",
-            f"coalesce(sum({sizing.row_bytes(keys)}), 0)",
-        ).collect()
-        lead_type = self.schema[lead].dataType
-        low, high = (F.lit(_as_text(bound)).cast(lead_type) for bound in (least, greatest))
-        nearby = stored.where(F.col(lead).between(low, high) | (F.isnull(lead) & F.lit(has_null)))
+        keys = keys.distinct()
+        covered, size = _coverage(keys)
         if size <= sizing.BROADCAST_LIMIT_BYTES:
             keys = F.broadcast(keys)
-        found = having_key(nearby, keys)
+        found = having_key(stored.where(covered), keys)
         return self.merge(found) if len(folders) > 1 else found
 
+    def _rewritten(self, folders: Sequence[str]) -> DataFrame:
+        """Folded rows are stored in key order, which is what lets ``find`` skip their files."""
+        return self._combine(folders).orderBy(*self.key)
+
     def _combine(self, folders: Sequence[str]) -> DataFrame:
         """Merge folders. While the later ones are small, the bulk of the first is not shuffled."""
         if len(folders) < 2:
@@ -125,6 +125,26 @@ class SeenSet(KeyedTable):
         return lacking_key(candidates, self.find(candidates))
 
 
-def _as_text(value: object) -> str | None:
-    """Bounds travel as text, which keeps zoneless timestamps clear of any time zone."""
-    return None if value is None else str(value)
+def _coverage(keys: DataFrame) -> tuple[str, int]:
+    """A condition that every value in the first column of ``keys`` meets, and the keys' size.
+
+    It names one range per block of values, so a few stray keys do not drag in all that lies
+    between them and the rest. Keys from very many blocks are a backlog, and match anything.
+    """
+    lead, lead_type = keys.dtypes[0]
+    block = f"{lead} DIV {_IDS_PER_BLOCK}" if lead_type == "bigint" else lead
+    size = f"sum({sizing.row_bytes(keys)})"
+    # Bounds travel as text, which keeps zoneless timestamps clear of any time zone.
+    bounds = named(least=f"STRING(min({lead}))", greatest=f"STRING(max({lead}))", size=size)
+    ranges = keys.groupBy(*named(block=block)).agg(*bounds).take(_MOST_RANGES + 1)
+    if len(ranges) > _MOST_RANGES:
+        return "true", keys.selectExpr(size).first()[0]
+
+    def condition(least: str | None, greatest: str | None) -> str:
+        if least is None:
+            return f"{lead} IS NULL"
+        low, high = (f"CAST({text_literal(bound)} AS {lead_type})" for bound in (least, greatest))
+        return f"({lead} >= {low} AND {lead} <= {high})"
+
+    conditions = [condition(found.least, found.greatest) for found in ranges]
+    return " OR ".join(conditions) or "false", sum(found.size for found in ranges)

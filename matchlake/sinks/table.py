@@ -53,7 +53,7 @@ class Sink(ABC):
 
 @dataclass(frozen=True)
 class _Commit:
-    """One version of a table. ``folders`` maps each of its folders, oldest first, to a generation."""
+    """One version of a table. ``folders`` maps its folders, oldest first, to their generation."""
 
     version: int = 0
     table_id: str = field(default_factory=lambda: uuid.uuid4().hex)
@@ -128,6 +128,14 @@ class Table(Sink):
         if len(self._folders()) > 1:
             self._fold(self._folders())
 
+    def retired_folders(self, before: int) -> list[str]:
+        """The folders that no version from ``before`` on needs, for an operator to clear away."""
+        needed = self._folders(before)
+        first_kept = _folder_prefix(before + 1)
+        names = Folder(self.spark, self.path).names()
+        old = [name for name in names if _folder_prefix(0) < name < first_kept]
+        return [f"{self.path}/{name}" for name in old if name not in needed]
+
     def feed(self, sink: Sink, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows that ``sink`` has not had yet through ``transform`` into it."""
         head = self._head()
@@ -152,7 +160,11 @@ class Table(Sink):
 
     def _fold(self, folders: Sequence[str]) -> None:
         generation = max(self._head().folders[folder] for folder in folders) + 1
-        self._commit(self._combine(folders), superseded=folders, generation=generation)
+        self._commit(self._rewritten(folders), superseded=folders, generation=generation)
+
+    def _rewritten(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of ``folders`` as they are to be stored together."""
+        return self._combine(folders).hint("rebalance")
 
     def _commit(
         self,
@@ -163,7 +175,7 @@ class Table(Sink):
     ) -> None:
         head = self._head()
         self.schema = self.schema or rows.schema
-        folder = f"commit={head.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = _folder_prefix(head.version + 1) + uuid.uuid4().hex[:8]
         self._laid_out(conform(rows, self.schema)).write.parquet(
             f"{self.path}/{folder}", partitionBy=self._partition_by or None
         )
@@ -213,5 +225,9 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return table.read()
 
 
+def _folder_prefix(version: int) -> str:
+    return f"commit={version:08d}-"
+
+
 def _record_name(version: int) -> str:
     return f"{version:08d}.json"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.players import ON_RADIANT, agreed, player_win
 from matchlake.functions.sql import named
+from matchlake.operators.keyed import count_copies
 from matchlake.sources.tables import read_table
 
 
@@ -14,7 +15,7 @@ def source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source table with fully equal rows counted once, and each row's ``win``."""
-    return source_rows(spark, data_dir).distinct().withColumn("win", player_win())
+    return count_copies(source_rows(spark, data_dir)).drop("copies").withColumn("win", player_win())
 
 
 def decided_teams(rows: DataFrame) -> DataFrame:

@@ -29,9 +29,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """A Parquet file, folder or pattern as a stream. ``options`` are Spark's file source options."""
+    """A Parquet file or folder as a stream. ``options`` are those of Spark's file source."""
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).options(**(options or STREAM_DEFAULTS)).parquet(path)
+    reader = spark.readStream.schema(schema).options(**(options or STREAM_DEFAULTS))
+    return reader.parquet(path, recursiveFileLookup=True)

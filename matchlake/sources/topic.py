@@ -50,16 +50,23 @@ class FileTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, checkpoint: str, start: str = "latest") -> DataFrame:
-        notes = Folder(spark, checkpoint)
+        notes, skips = Folder(spark, checkpoint), _checked(start) == "latest"
         if not notes.contains(_START_RECORD):
             is_new = not notes.contains("offsets")
-            skips = _checked(start) == "latest" and is_new
-            present = offset_range(spark.read.schema(MESSAGE).parquet(self.path)) if skips else ()
+            present = offset_range(self.present(spark)) if skips and is_new else ()
             notes.create(_START_RECORD, {"after_offset": present[-1] if present else None})
         skipped = notes.read(_START_RECORD)["after_offset"]
-        messages = stream_parquet(spark, self.path, MESSAGE, self.options)
+        messages = self.arrivals(spark)
         return messages if skipped is None else messages.where(f"msg_offset > {skipped}")
 
+    def present(self, spark: SparkSession) -> DataFrame:
+        """The messages that the topic holds now."""
+        return spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
+
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """All messages, present and future, as a stream."""
+        return stream_parquet(spark, self.path, MESSAGE, self.options)
+
 
 def messages_of_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages.

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchlake.functions.sql import named
 from matchlake.functions.time import utc_timestamp_of_millis
 from matchlake.schemas import BOOLEAN, DATE, INT, LONG, SOURCE_ROW, STRING, TIMESTAMP, record
-from matchlake.sources.changes import IS_ROW_CHANGE, LOG_POSITION, parse_changes
-from matchlake.sources.tables import stream_table
+from matchlake.sources.changes import IS_ROW_CHANGE, LOG_POSITION, parse_changes, usual_schema_block
+from matchlake.sources.tables import read_table, stream_table
 from matchlake.streaming.job import StreamJob
 
 CHANGE_RECORD = record(
@@ -30,10 +30,10 @@ CHANGE_RECORD = record(
 )
 
 
-def change_records(messages: DataFrame) -> DataFrame:
+def change_records(messages: DataFrame, schema_block: bytes | None = None) -> DataFrame:
     """The inserts, snapshot reads, updates and deletes among ``messages``, as typed records."""
     return (
-        parse_changes(messages)
+        parse_changes(messages, schema_block=schema_block)
         .where(IS_ROW_CHANGE)
         .select(
             "msg_offset",
@@ -63,13 +63,19 @@ class ArchiveJob(StreamJob):
     Spark's file sink makes the write exactly-once, and the archive can be read as a stream again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None):
+    def __init__(self, spark: SparkSession, folder: str | None, schema_block: bytes | None = None):
         super().__init__(spark, folder)
+        self._schema_block = schema_block
         self.path = f"{self.folder}/archive"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = change_records(stream).selectExpr("*", "CAST(msg_time AS DATE) AS msg_date")
-        return records.writeStream.format("parquet").partitionBy("msg_date").option("path", self.path)
+        return (
+            change_records(stream, self._schema_block)
+            .selectExpr("*", "CAST(msg_time AS DATE) AS msg_date")
+            .writeStream.format("parquet")
+            .partitionBy("msg_date")
+            .option("path", self.path)
+        )
 
     def records(self) -> DataFrame:
         """The whole archive, row images included."""
@@ -82,7 +88,8 @@ class ArchiveJob(StreamJob):
 def change_log_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the change topic and list each change with its times, log position and row key."""
     messages = stream_table(spark, data_dir, "change_messages")
-    return ArchiveJob(spark, out_dir).catch_up(messages).result()
+    schema_block = usual_schema_block(read_table(spark, data_dir, "change_messages"))
+    return ArchiveJob(spark, out_dir, schema_block).catch_up(messages).result()
 
 
 def _as_source_row(image: str) -> Column:

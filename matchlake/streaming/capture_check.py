@@ -27,14 +27,14 @@ class CaptureCheck(MicroBatchJob):
     """Joins the two sides of ``fetches_and_messages``, whichever of them runs ahead.
 
     Spark's stream-stream outer join would drop rows behind its watermark and pair every fetch of a
-    match with every insert. Here both sides are stored, and each batch recounts the fetches of the
-    matches it names. A fetch stays in ``unconfirmed`` until an insert confirms it.
+    match with every insert. Here both sides are stored, and each batch recounts the fetches it
+    could have changed. A fetch stays in ``unconfirmed`` until an insert confirms it.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
         checked = record(FETCH, inserts=LONG, first_offset=LONG, first_seen=TIMESTAMP)
-        key, most_inserts = [_MATCH, "fetch_id"], keep_latest("inserts")
+        key, most_inserts = [_MATCH, "fetched_at", "fetch_id"], keep_latest("inserts")
         self.fetches = KeyedTable(spark, f"{self.folder}/fetches", checked, key, most_inserts)
         self.unconfirmed = KeyedTable(
             spark, f"{self.folder}/unconfirmed", checked, key, most_inserts, visible="inserts = 0"
@@ -50,21 +50,34 @@ class CaptureCheck(MicroBatchJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        matches = rows.select(_MATCH)
+        matches, horizon = rows.select(_MATCH), self._horizon(rows)
         new_inserts = rows.where("fetch_id IS NULL").select(*_INSERT.names)
+        old_inserts = self.inserts.find(matches).where(f"msg_time >= {horizon}")
         new_fetches = rows.where("fetch_id IS NOT NULL").selectExpr(*FETCH.names, "true AS waiting")
-        old_fetches = self.fetches.find(matches).selectExpr(*FETCH.names, "inserts = 0 AS waiting")
+        old_fetches = (
+            self.fetches.find(matches)
+            .where(f"fetched_at >= {horizon}")
+            .selectExpr(*FETCH.names, "inserts = 0 AS waiting")
+        )
         checked = _count_confirmations(
-            new_fetches.unionByName(old_fetches), new_inserts.unionByName(self.inserts.find(matches))
+            new_fetches.unionByName(old_fetches), new_inserts.unionByName(old_inserts)
         )
         with cached(checked):
             self.unconfirmed.upsert(checked.where("waiting"), batch, unique=True)
             self.fetches.upsert(checked, batch, unique=True)
-        self.inserts.upsert(new_inserts, batch)
+        self.inserts.upsert(new_inserts, batch, unique=True)
 
     def result(self) -> DataFrame:
         return self.fetches.read().drop("fetched_at")
 
+    def _horizon(self, rows: DataFrame) -> str:
+        """SQL for the time before which nothing stored can be affected by ``rows``."""
+        if not self.fetches.version:
+            return "NULL"
+        [(earliest,)] = rows.selectExpr("STRING(min(coalesce(msg_time, fetched_at)))").collect()
+        reach = f"INTERVAL {CONFIRM_WITHIN_SECONDS} SECONDS"
+        return f"TIMESTAMP_NTZ '{earliest}' - {reach}" if earliest else "NULL"
+
 
 def live_fetch_capture_join(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

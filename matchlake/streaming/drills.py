@@ -1,48 +1,66 @@
-"""Rehearsals of a crash and of a restart, on a private copy of the topic that arrives in halves."""
+"""Rehearsals of a crash and of a restart, on a stored topic that is replayed in two halves."""
+
+from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from matchlake.functions.sql import named
+from matchlake.functions.sql import named, text_literal
 from matchlake.operators.keyed import sum_per_key
-from matchlake.schemas import LONG, STRING, record
-from matchlake.sinks.table import Batch
+from matchlake.schemas import LONG, MESSAGE, STRING, record
+from matchlake.sinks.table import Batch, Table
 from matchlake.sources.changes import parse_changes
-from matchlake.sources.tables import read_table
-from matchlake.sources.topic import START_POSITIONS, FileTopic, offset_range
-from matchlake.streaming.job import StreamJob
+from matchlake.sources.tables import stream_parquet, table_path
+from matchlake.sources.topic import START_POSITIONS, FileTopic, KafkaTopic, offset_range
+from matchlake.streaming.job import MicroBatchJob
 from matchlake.streaming.serving import ServingJob
 from matchlake.workspace import scratch_folder
 
 
-class OffsetRecorder(StreamJob):
+@dataclass(frozen=True, kw_only=True)
+class ReplayedTopic(FileTopic):
+    """A stored topic that holds back the messages after ``cut`` until it is ``complete``.
+
+    Nothing is copied. The two halves are two sources over the same files, and the second is shown
+    no file before its time.
+    """
+
+    cut: int
+    complete: bool
+
+    def present(self, spark: SparkSession) -> DataFrame:
+        messages = super().present(spark)
+        return messages if self.complete else messages.where(f"msg_offset <= {self.cut}")
+
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        shown = self.options if self.complete else {"pathGlobFilter": "_held_back"}
+        later = stream_parquet(spark, self.path, MESSAGE, shown).where(f"msg_offset > {self.cut}")
+        return super().arrivals(spark).where(f"msg_offset <= {self.cut}").unionByName(later)
+
+
+class OffsetRecorder(MicroBatchJob):
     """A consumer that stores which messages it received, and their operations."""
 
     def __init__(self, spark: SparkSession, folder: str | None, start_position: str = "latest"):
         super().__init__(spark, folder)
         self.start_position = start_position
-        self._path = f"{self.folder}/received"
+        self.received = Table(spark, f"{self.folder}/received", record(msg_offset=LONG, op=STRING))
 
-    def consume(self, topic: FileTopic) -> None:
+    def consume(self, topic: FileTopic | KafkaTopic) -> None:
         self.catch_up(topic.stream(self.spark, self.checkpoint, self.start_position))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        received = parse_changes(stream).selectExpr("msg_offset", "coalesce(op, 'none') AS op")
-        return received.writeStream.format("parquet").option("path", self._path)
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return parse_changes(messages, "op").selectExpr("msg_offset", "coalesce(op, 'none') AS op")
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        self.received.append(rows, batch)
 
     def result(self) -> DataFrame:
+        offsets = named(first_offset="min(msg_offset)", last_offset="max(msg_offset)")
         return (
-            self.spark.read.schema(record(msg_offset=LONG, op=STRING))
-            .parquet(self._path)
-            .groupBy(*named(start_position=f"'{self.start_position}'"), "op")
-            .agg(
-                *named(
-                    messages="count(*)",
-                    first_offset="min(msg_offset)",
-                    last_offset="max(msg_offset)",
-                )
-            )
+            self.received.read()
+            .groupBy(*named(start_position=text_literal(self.start_position)), "op")
+            .agg(*named(messages="count(*)"), *offsets)
         )
 
 
@@ -60,20 +78,15 @@ class _CrashingServingJob(ServingJob):
 def stream_serving_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash and resume the serving job, then count each match's rows in both of its tables."""
     folder = scratch_folder(spark)
-    topic = FileTopic(f"{folder}/topic")
-    first_half, second_half = _halves(read_table(spark, data_dir, "change_messages"))
+    first_half, whole_topic = _replay_in_halves(spark, data_dir)
 
-    first_half.write.parquet(topic.path, mode="append")
     doomed = _CrashingServingJob(spark, folder, data_dir)
     try:
-        doomed.catch_up(topic.stream(spark, doomed.checkpoint, "earliest"))
+        doomed.catch_up(first_half.arrivals(spark))
     except StreamingQueryException:
         if not doomed.crashed:
             raise
-
-    second_half.write.parquet(topic.path, mode="append")
-    job = ServingJob(spark, folder, data_dir)
-    job.catch_up(topic.stream(spark, job.checkpoint, "earliest"))
+    job = ServingJob(spark, folder, data_dir).catch_up(whole_topic.arrivals(spark))
 
     appended = job.appended.read().selectExpr("match_id", "1L AS appended_rows", "0L AS keyed_rows")
     keyed = job.keyed.read().selectExpr("match_id", "0L AS appended_rows", "1L AS keyed_rows")
@@ -82,18 +95,16 @@ def stream_serving_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what an ``earliest`` and a ``latest`` consumer receive over a start and a restart."""
-    folder = scratch_folder(spark)
-    topic = FileTopic(f"{folder}/topic")
-    earliest, latest = (OffsetRecorder(spark, f"{folder}/{at}", at) for at in START_POSITIONS)
-    for half in _halves(read_table(spark, data_dir, "change_messages")):
-        half.write.parquet(topic.path, mode="append")
+    earliest, latest = (OffsetRecorder(spark, None, position) for position in START_POSITIONS)
+    for topic in _replay_in_halves(spark, data_dir):
         earliest.consume(topic)
         latest.consume(topic)
     return earliest.result().unionByName(latest.result())
 
 
-def _halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The messages up to the middle of the range of offsets, and those after it."""
-    offsets = offset_range(messages)
+def _replay_in_halves(spark: SparkSession, data_dir: str) -> list[ReplayedTopic]:
+    """The change topic as it was at the middle of its range of offsets, and as it is in the end."""
+    path = table_path(data_dir, "change_messages")
+    offsets = offset_range(FileTopic(path).present(spark))
     middle = (offsets.start + offsets.stop - 1) // 2
-    return messages.where(f"msg_offset <= {middle}"), messages.where(f"msg_offset > {middle}")
+    return [ReplayedTopic(path, cut=middle, complete=complete) for complete in (False, True)]

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators.lookup import lacking_key
-from matchlake.schemas import MESSAGE, SOURCE_ROW, record
+from matchlake.schemas import SOURCE_ROW, record
 from matchlake.sinks.table import Table
+from matchlake.sinks.topic import FileTopicWriter
 from matchlake.sources.changes import IMAGE
 from matchlake.sources.documents import WRITE_ORDER, parse_documents, player_rows
-from matchlake.sources.tables import read_table, stream_parquet
-from matchlake.sources.topic import offset_range
+from matchlake.sources.tables import read_table
+from matchlake.sources.topic import FileTopic, offset_range
 from matchlake.streaming.serving import ServingJob
 from matchlake.workspace import output_folder
 
@@ -37,16 +38,15 @@ def serve_documents(documents: DataFrame, dictionary_dir: str, folder: str) -> S
     """
     spark = documents.sparkSession
     source = Table(spark, f"{folder}/source", record(SOURCE_ROW, WRITE_ORDER))
-    topic = Table(spark, f"{folder}/topic", MESSAGE)
+    landed = source.read().select("fetch_id").distinct()
+    source.append(player_rows(lacking_key(parse_documents(documents), landed)))
 
-    new_documents = lacking_key(documents, source.read().select("fetch_id").distinct())
-    source.append(player_rows(parse_documents(new_documents)))
-
-    next_offset = offset_range(topic.read()).stop if topic.version else 0
-    source.feed(topic, lambda rows: insert_messages(rows, next_offset))
-
-    messages = stream_parquet(spark, f"{topic.path}/commit=*", MESSAGE)
-    return ServingJob(spark, folder, dictionary_dir).catch_up(messages)
+    topic = FileTopic(f"{folder}/topic")
+    source.feed(
+        FileTopicWriter(spark, topic.path),
+        lambda rows: insert_messages(rows, offset_range(topic.present(spark)).stop),
+    )
+    return ServingJob(spark, folder, dictionary_dir).catch_up(topic.arrivals(spark))
 
 
 def documents_to_serving(

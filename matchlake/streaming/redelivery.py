@@ -13,7 +13,8 @@ from matchlake.streaming.job import MicroBatchJob
 
 # Snapshot reads all share one log position, and an incomplete position identifies nothing.
 # Such a message is keyed by its own offset as well, so it neither repeats nor blocks another.
-_OWN_KEY = "IF(op = 'r' OR log_file IS NULL OR log_pos IS NULL OR log_row IS NULL, msg_offset, NULL)"
+_HAS_NO_IDENTITY = "op = 'r' OR log_file IS NULL OR log_pos IS NULL OR log_row IS NULL"
+_OWN_KEY = f"IF({_HAS_NO_IDENTITY}, msg_offset, NULL)"
 
 
 class RedeliveryFilter(MicroBatchJob):

@@ -1,5 +1,6 @@
 """The main streaming job: change messages in, a keyed and an append-only serving table out."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,16 @@ from matchlake.streaming.job import MicroBatchJob
 
 @dataclass(frozen=True)
 class ServingTargets:
-    """Where the serving job writes. What is left out lies in the job's folder."""
+    """Where the serving job writes. What is left out lies in the job's folder.
+
+    ``keyed_partitions`` names columns by which the keyed table is laid out in folders.
+    """
 
     keyed: str | None = None
     appended: Sink | None = None
     rejected: str | None = None
     checkpoint: str | None = None
+    keyed_partitions: Sequence[str] = ()
 
 
 class ServingJob(MicroBatchJob):
@@ -58,6 +63,7 @@ class ServingJob(MicroBatchJob):
             record(SERVING_ROW, precedence=LONG, msg_offset=LONG),
             SERVING_KEY,
             keep_latest("precedence", *SERVING_ORDER),
+            partition_by=targets.keyed_partitions,
         )
         self.appended = targets.appended or Table(spark, f"{self.folder}/appended", SERVING_ROW)
         self.rejected = Table(

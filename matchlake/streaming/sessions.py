@@ -63,7 +63,8 @@ class PlayerSessions(MicroBatchJob):
     def result(self) -> DataFrame:
         return self.sessions.read().select(
             "account_id",
-            *named(first_start=utc_timestamp("first_start"), last_start=utc_timestamp("last_start")),
+            utc_timestamp("first_start").alias("first_start"),
+            utc_timestamp("last_start").alias("last_start"),
             "games",
         )
 

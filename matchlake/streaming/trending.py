@@ -75,7 +75,8 @@ def _count_per_window(picks: DataFrame) -> DataFrame:
         picks.groupBy("hero_id", *named(hour=floor_to("start_time", HOUR)))
         .agg(*named(picks="count(*)"))
         .selectExpr("*", f"explode(sequence(0, {WINDOW_HOURS - 1})) AS hours_in")
-        .select(utc_timestamp(f"hour - hours_in * {HOUR}").alias("window_start"), "hero_id", "picks")
+        .withColumn("window_start", utc_timestamp(f"hour - hours_in * {HOUR}"))
+        .select("window_start", "hero_id", "picks")
     )
     return sum_per_key(per_window, ["window_start", "hero_id"])
 
