@@ -58,6 +58,7 @@ JOBS = {
         redelivery.live_redelivery_dedup,
         serving.stream_serving_upsert,
         serving.stream_serving_append,
+        serving.rejected_message_replay,
         sessions.live_player_sessions,
         standings.live_hero_scoreboard,
         trending.live_trending_heroes,
@@ -119,6 +120,7 @@ JOBS = {
         topic_reports.updated_column_counts,
         topic_reports.capture_lag_by_hour,
         topic_schema.schema_from_sample,
+        topic_schema.sampled_after_images,
         topic_schema.schema_drift_report,
         archetypes.build_archetypes,
         draft.draft_win_model,

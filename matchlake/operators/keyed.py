@@ -8,7 +8,7 @@ from matchlake.functions.sql import listed, named, quoted
 
 
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), **totals: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), /, **totals: str
 ) -> DataFrame:
     """One whole row per key: the greatest in ``order``, nulls lowest.
 
@@ -19,7 +19,7 @@ def latest_per_key(
 
 
 def earliest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), **totals: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), /, **totals: str
 ) -> DataFrame:
     """Like ``latest_per_key``, but the least row wins."""
     return _extreme_per_key("min", rows, key, order, totals)

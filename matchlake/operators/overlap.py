@@ -9,11 +9,11 @@ from matchlake.operators.sizing import broadcast_if_small
 from matchlake.workspace import materialize
 
 CROWD_SIZE = 64
-_TILE_SIZE = 1024
+TILE_SIZE = 1024
 
 
 def frequent_partners(
-    memberships: DataFrame, times: int, crowd_size: int = CROWD_SIZE
+    memberships: DataFrame, times: int, crowd_size: int = CROWD_SIZE, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """The pairs ``a < b`` of members that share a part in at least ``times`` distinct groups.
 
@@ -30,7 +30,7 @@ def frequent_partners(
     in_crowds = materialize(memberships.join(crowds, "group"))
     ordinary = materialize(_shared_groups(lacking_key(memberships, crowds.select("group"))))
     undecided = ordinary.where(f"shared < {times}").select("a", "b")
-    candidates = undecided.unionByName(_crowd_candidates(in_crowds, times)).distinct()
+    candidates = undecided.unionByName(_crowd_candidates(in_crowds, times, tile_size)).distinct()
     return (
         ordinary.unionByName(_shared_crowds(candidates, in_crowds))
         .groupBy("a", "b")
@@ -55,7 +55,7 @@ def _shared_groups(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _crowd_candidates(in_crowds: DataFrame, times: int) -> DataFrame:
+def _crowd_candidates(in_crowds: DataFrame, times: int, tile_size: int) -> DataFrame:
     """Pairs that might reach ``times`` through crowds alone (prefix filtering).
 
     The smallest of the crowds that such a pair shares is among neither member's ``times - 1``
@@ -68,8 +68,8 @@ def _crowd_candidates(in_crowds: DataFrame, times: int) -> DataFrame:
         "group",
         "part",
         "member",
-        f"pmod(xxhash64(member), size DIV {_TILE_SIZE} + 1) AS own_tile",
-        f"explode(sequence(0L, size DIV {_TILE_SIZE})) AS other_tile",
+        f"pmod(xxhash64(member), size DIV {tile_size} + 1) AS own_tile",
+        f"explode(sequence(0L, size DIV {tile_size})) AS other_tile",
     )
     left = tiled.toDF("group", "part", "a", "tile_a", "tile_b")
     right = tiled.toDF("group", "part", "b", "tile_b", "tile_a")

@@ -93,7 +93,8 @@ def _decode(value: str, data_type: DataType, by_element: bool = False) -> str:
     if not by_element:
         element = _decode("element", element_type)
     elif isinstance(element_type, StructType):
-        element = _parse_by_element("element", element_type)
+        parsed = _parse_by_element("element", element_type)
+        element = f"IF(startswith(element, '{{'), {parsed}, NULL)"
     else:
         boxed = "to_json(named_struct('value', element))"
         element = f"{_parse_by_element(boxed, record(value=element_type))}.value"

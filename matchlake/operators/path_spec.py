@@ -35,7 +35,7 @@ def reshape(documents: DataFrame, column: str, spec: Spec, keep: Sequence[str] =
     Arrays marked ``[*]`` must lie one inside the other; two unrelated ones would multiply rows.
     Unreadable documents give no row. Works on streams.
     """
-    paths = {name: _steps(rule.get("path") or rule["position"]) for name, rule in spec.items()}
+    paths = {name: _path_of(name, rule) for name, rule in spec.items()}
     type_names = {rule["type"] for rule in spec.values() if "type" in rule}
     types = {name: DataType.fromDDL(name) for name in type_names}
     schema = _schema_of([(paths[name], types.get(spec[name].get("type"))) for name in spec])
@@ -47,15 +47,21 @@ def reshape(documents: DataFrame, column: str, spec: Spec, keep: Sequence[str] =
         rows = rows.selectExpr("*", f"posexplode({array}) AS (_position_{depth}, _level_{depth})")
 
     def output(name: str) -> str:
-        if "path" in spec[name] and "type" in spec[name]:
-            return _value_at(paths[name], levels)
-        if "position" in spec[name] and paths[name] in levels:
+        if "position" in spec[name]:
             return f"_position_{levels.index(paths[name])}"
-        raise ValueError(f"{name} needs a path and a type, or a position that ends in [*]")
+        return _value_at(paths[name], levels)
 
     return rows.selectExpr(*keep, *[f"{output(name)} AS {quoted(name)}" for name in spec])
 
 
+def _path_of(name: str, rule: Mapping[str, str]) -> _Path:
+    if rule.keys() == {"path", "type"}:
+        return _steps(rule["path"])
+    if rule.keys() == {"position"} and rule["position"].endswith("[*]"):
+        return _steps(rule["position"])
+    raise ValueError(f"{name} needs a path and a type, or a position that ends in [*]")
+
+
 def _steps(path: str) -> _Path:
     if not re.fullmatch(f"({_STEP.pattern})+", f".{path}"):
         raise ValueError(f"{path!r} is not a path")

@@ -46,7 +46,7 @@ def attach_next(
 
 
 def summarize_following(
-    probes: DataFrame, events: DataFrame, key: str, time: str, span: int, **aggregates: str
+    probes: DataFrame, events: DataFrame, /, key: str, time: str, span: int, **aggregates: str
 ) -> DataFrame:
     """Summarize, for each distinct probe, its key's events from its time to ``span`` later.
 

@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.sql import listed, named
+from matchlake.operators.reshape import conform
 from matchlake.operators.sizing import broadcast_if_small
 from matchlake.schemas import INPUT_TABLES, ITEM_SLOTS
 from matchlake.sinks.table import store
 from matchlake.sources.dictionaries import HEROES, ITEMS, Dictionary
-from matchlake.sources.tables import read_table
+from matchlake.sources.tables import read_table, table_path
 from matchlake.workspace import output_folder
 
 
 def publish_lookup(entries: DataFrame, path: str) -> DataFrame:
     """Store a lookup. A null or repeated id fails the write and leaves the old lookup in place."""
-    sound = "count(id) OVER (PARTITION BY id) = 1"
-    fault = "concat('dictionary id ', coalesce(CAST(id AS STRING), 'null'), ' is not unique')"
-    checked = entries.selectExpr(f"IF({sound}, id, raise_error({fault})) AS id", "* EXCEPT (id)")
-    return store(checked, path)
+    return store(_with_unique_ids(entries), path)
+
+
+def deploy_dictionaries(heroes: DataFrame, items: DataFrame, folder: str) -> None:
+    """Write entries as the two catalogs of a new ``folder``, from which jobs can take names."""
+    for dictionary, entries in ((HEROES, heroes), (ITEMS, items)):
+        catalog = conform(_with_unique_ids(entries), INPUT_TABLES[dictionary.table])
+        catalog.write.parquet(table_path(folder, dictionary.table))
 
 
 def refreshed(dictionary: Dictionary, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +99,10 @@ def unknown_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
             last_start="max(start_time)",
         )
     )
+
+
+def _with_unique_ids(entries: DataFrame) -> DataFrame:
+    """``entries``, failing whichever write finds a null or repeated id among them."""
+    sound = "count(id) OVER (PARTITION BY id) = 1"
+    fault = "concat('dictionary id ', coalesce(CAST(id AS STRING), 'null'), ' is not unique')"
+    return entries.selectExpr(f"IF({sound}, id, raise_error({fault})) AS id", "* EXCEPT (id)")

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructT
 from matchlake.files import Folder
 from matchlake.functions.sql import named, text_literal
 from matchlake.operators.parsing import parse_json
-from matchlake.schemas import BOOLEAN, DOUBLE, LONG, SOURCE_ROW, STRING, record
+from matchlake.schemas import BOOLEAN, DOUBLE, LONG, SOURCE_ROW, STRING, pick, record
 from matchlake.sources.changes import envelope_text, parse_changes
 from matchlake.sources.tables import read_table
 from matchlake.sources.topic import offset_range
@@ -60,6 +60,21 @@ def schema_from_sample(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def sampled_after_images(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Unwrap every message's after image by the sampled schema, for a table nobody has declared.
+
+    The columns are the sample's, in order of name, and a value of another type than it had is null.
+    """
+    messages = read_table(spark, data_dir, "change_messages")
+    payload = sampled_payload_schema(messages, output_folder(spark, out_dir))
+    sampled = payload["after"].dataType if payload.fields else StructType()
+    schema = record(payload=record(after=pick(sampled, *sorted(sampled.names))))
+    parsed = parse_json(messages, envelope_text(messages), schema)
+    return parsed.select("msg_offset", "json.payload.after.*")
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field seen in an after image, so that columns the schema drops stand out."""
     schema = record(payload=record(after=MapType(STRING, STRING)))

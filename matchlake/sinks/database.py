@@ -38,9 +38,14 @@ class DatabaseTable(Sink):
         self._options = dict(options or {})
         self._prepared = False
 
-    def read(self, split_by: str = "match_id", splits: int = 32) -> DataFrame:
-        """The table's rows, fetched in parallel over ranges of the integer column ``split_by``."""
+    def read(self, split_by: str | None = None, splits: int = 32) -> DataFrame:
+        """The table's rows, fetched in parallel over ranges of the integer column ``split_by``.
+
+        That is ``match_id`` by default, or else the first column.
+        """
         self._prepare()
+        names = self.schema.names
+        split_by = split_by or ("match_id" if "match_id" in names else names[0])
         with self._transaction() as connection:
             column = _identifier(connection, split_by)
             bounds = connection.createStatement().executeQuery(

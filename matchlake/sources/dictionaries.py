@@ -12,6 +12,7 @@ from matchlake.operators.parsing import parse_json
 from matchlake.operators.reshape import flatten_children
 from matchlake.operators.sizing import broadcast_if_small
 from matchlake.schemas import INPUT_TABLES, record
+from matchlake.sources.documents import read_landing_folder
 from matchlake.sources.tables import read_table
 
 
@@ -32,6 +33,12 @@ class Dictionary:
     def pulled(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.newest_pull(read_table(spark, data_dir, "catalog_documents"))
 
+    def read_pulls(self, spark: SparkSession, path: str) -> DataFrame:
+        """Responses kept as JSON files, in the shape of the ``catalog_documents`` table."""
+        return read_landing_folder(spark, path).selectExpr(
+            "fetch_id AS pull_id", f"'{self.kind}' AS kind", "fetched_at AS pulled_at", "body"
+        )
+
     def usable_pulls(self, pulls: DataFrame) -> DataFrame:
         """The pulls of this kind that are readable and not empty, with their ``entries``."""
         schema = record(result=record(**{self.kind: ArrayType(INPUT_TABLES[self.table])}))

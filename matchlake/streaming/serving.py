@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.plans.dictionaries import deploy_dictionaries, refreshed
 from matchlake.plans.serving_rows import (
     ACCEPTED,
     REJECTED,
@@ -15,12 +16,13 @@ from matchlake.plans.serving_rows import (
     to_serving_rows,
     with_start_as_text,
 )
-from matchlake.schemas import LONG, SERVING_ROW, record
+from matchlake.schemas import LONG, MESSAGE, SERVING_ROW, record
 from matchlake.sinks.keyed_table import KeyedTable, keep_latest
 from matchlake.sinks.table import Batch, Sink, Table
-from matchlake.sources.dictionaries import hero_names, item_display_names
+from matchlake.sources.dictionaries import HEROES, ITEMS, hero_names, item_display_names
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
+from matchlake.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -81,6 +83,16 @@ class ServingJob(MicroBatchJob):
         self.appended.append(rows.where("has_row"), batch)
         self.rejected.append(rows.where(REJECTED), batch)
 
+    def replay_rejected(self) -> DataFrame:
+        """Upsert the rejected messages whose hero the dictionaries now know; return their rows.
+
+        They compete for their keys like any other message, so a second replay changes nothing.
+        """
+        waiting = self.rejected.read().where("reason = 'unknown_hero'").select(*MESSAGE.names)
+        before = self.keyed.version
+        self.keyed.upsert(self.prepare(waiting).where(ACCEPTED).selectExpr("*", "0L AS precedence"))
+        return self.keyed.written_since(before)
+
     def result(self) -> DataFrame:
         """The keyed table, with start times as text."""
         return with_start_as_text(self.keyed.read().drop("precedence", "msg_offset"))
@@ -100,6 +112,16 @@ def stream_serving_append(
     return _serve_topic(spark, data_dir, out_dir).appended.read()
 
 
+def rejected_message_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Serve the topic, refresh the dictionaries, and list the rejected rows that this recovers."""
+    folder, newer = _serve_topic(spark, data_dir, out_dir).folder, scratch_folder(spark)
+    deploy_dictionaries(*(refreshed(kind, spark, data_dir) for kind in (HEROES, ITEMS)), newer)
+    recovered = ServingJob(spark, folder, newer).replay_rejected()
+    return recovered.select(*SERVING_KEY, "msg_offset", "account_id", "player_slot", "gold_per_min")
+
+
 def _serve_topic(spark: SparkSession, data_dir: str, out_dir: str | None) -> ServingJob:
     messages = stream_table(spark, data_dir, "change_messages")
     return ServingJob(spark, out_dir, data_dir).catch_up(messages)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.players import KNOWN_ACCOUNT
-from matchlake.functions.sql import named
 from matchlake.functions.time import HOUR, utc_timestamp
 from matchlake.operators.keyed import sum_per_key
 from matchlake.operators.temporal import merge_spans

@@ -1,5 +1,6 @@
 """Comparing results, and reading input tables without Spark."""
 
+import functools
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -27,6 +28,12 @@ def ask(data_dir: str, statement: str, **results: pa.Table) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@functools.cache
+def exported_rows(data_dir: str) -> list[dict]:
+    """The source table in ``data_dir`` as plain rows."""
+    return ask(data_dir, "FROM match_data").to_pylist()
+
+
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
     """A result in Arrow, which keeps its timestamps clear of the local time zone."""
     return result if isinstance(result, pa.Table) else result.toArrow()
