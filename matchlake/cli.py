@@ -15,6 +15,7 @@ from matchlake.operators.path_spec import reshape
 from matchlake.plans.day_table import day_rows_from_raw
 from matchlake.plans.dictionaries import deploy_dictionaries
 from matchlake.plans.ingestion import land_documents
+from matchlake.plans.serving_upkeep import backfill
 from matchlake.schemas import INPUT_TABLES, SERVING_ROW, SOURCE_ROW
 from matchlake.session import build_session
 from matchlake.sinks.database import DatabaseTable
@@ -101,6 +102,14 @@ def land(spark: SparkSession, args: Namespace) -> None:
     land_documents(_documents(spark, args), target, args.out)
 
 
+def backfill_database(spark: SparkSession, args: Namespace) -> None:
+    """Serve the rows that the source database holds, as the streaming job would have."""
+    source = _database_table(spark, args, SOURCE_ROW)
+    if not source:
+        raise SystemExit("backfill-database needs --jdbc-url")
+    backfill(source.read(), args.dictionaries, args.out)
+
+
 def feed_days(spark: SparkSession, args: Namespace) -> None:
     """Stream match documents into the day table."""
     job = DayFeed(spark, args.out, args.dictionaries)
@@ -143,8 +152,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     options.add_argument("--out", help="folder for the job's tables (default: scratch space)")
 
-    options = command(serve, _topic_options, _stream_options, _database_options)
-    options.add_argument("--dictionaries", required=True, help="folder of the two catalogs")
+    options = command(serve, _topic_options, _dictionary_option, _stream_options, _database_options)
     options.add_argument("--keyed", help="folder of the keyed table (default: OUT/keyed)")
     options.add_argument("--checkpoint", help="checkpoint folder (default: OUT/checkpoint)")
     options.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN")
@@ -155,11 +163,10 @@ def build_parser() -> ArgumentParser:
     options.add_argument("view", choices=sorted(FOLLOWERS | NAMING_FOLLOWERS))
     options.add_argument("--dictionaries", help="folder of the two catalogs")
 
-    options = command(feed_days, _document_options, _stream_options)
-    options.add_argument("--dictionaries", required=True, help="folder of the two catalogs")
-
+    command(feed_days, _document_options, _dictionary_option, _stream_options)
     command(check_capture, _topic_options, _document_options, _stream_options)
     command(land, _document_options, _out_option, _database_options)
+    command(backfill_database, _database_options, _dictionary_option, _out_option)
     command(day_rows, _document_options, _pull_options, _result_options)
     command(deploy, _pull_options, _out_option)
     command(apply_spec, _document_options, _result_options).add_argument("spec", metavar="SPEC")
@@ -179,6 +186,10 @@ def _out_option(options: ArgumentParser) -> None:
     options.add_argument("--out", required=True, help="folder for the job's tables")
 
 
+def _dictionary_option(options: ArgumentParser) -> None:
+    options.add_argument("--dictionaries", required=True, help="folder of the two catalogs")
+
+
 def _result_options(options: ArgumentParser) -> None:
     options.add_argument("--save", help="new Parquet folder for the result (default: show some)")
 
@@ -208,7 +219,7 @@ def _pull_options(options: ArgumentParser) -> None:
 
 
 def _database_options(options: ArgumentParser) -> None:
-    options.add_argument("--jdbc-url", help=f"append to a database; see ${PASSWORD_VARIABLE}")
+    options.add_argument("--jdbc-url", help=f"the database; its password is ${PASSWORD_VARIABLE}")
     options.add_argument("--jdbc-table", default="match_data", help="default: %(default)s")
     options.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE")
 

@@ -1 +1 @@
-"""Column expressions shared by the jobs. Arguments are column names or SQL expressions."""
+"""Column expressions shared by the jobs."""

@@ -1,32 +1,34 @@
 """Packing a row's item columns into one value."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlake.functions.sql import listed
-from matchlake.schemas import MAIN_SLOTS
-
-HAS_BUILD = f"(greatest({listed(MAIN_SLOTS)}) > 0)"
+from matchlake.functions.columns import ColumnOrName, as_column, bigint
+from matchlake.schemas import ITEM_SLOTS, MAIN_SLOTS
 
 
-def pack_array(columns: Sequence[str]) -> Column:
-    """The values of ``columns`` in order, nulls and repeats included."""
-    return F.expr(f"array({listed(columns)})")
+def packed_items() -> Column:
+    """The values of a row's ten item slots in order, nulls and repeats included."""
+    return F.array(*ITEM_SLOTS)
 
 
-def as_set(array: str) -> Column:
+def as_set(array: ColumnOrName) -> Column:
     """An array without nulls or repeats, in ascending order."""
-    return F.expr(f"sort_array(array_except({array}, array(NULL)))")
+    return F.sort_array(F.array_except(array, F.array(F.lit(None))))
 
 
 def build() -> Column:
     """A row's build: the distinct positive ids in its six main slots, ascending."""
-    ids = ", ".join(f"greatest({slot}, 0L)" for slot in MAIN_SLOTS)
-    return F.expr(f"sort_array(array_distinct(array_remove(array({ids}), 0L)))")
+    empty = bigint(0)
+    ids = F.array(*[F.greatest(slot, empty) for slot in MAIN_SLOTS])
+    return F.sort_array(F.array_except(ids, F.array(empty)))
+
+
+def has_build() -> Column:
+    """Whether a row's build holds any item."""
+    return F.greatest(*MAIN_SLOTS) > 0
 
 
-def id_list(array: str) -> Column:
+def id_list(array: ColumnOrName) -> Column:
     """An array of ids as text, joined by commas."""
-    return F.expr(f"array_join(CAST({array} AS ARRAY<STRING>), ',')")
+    return F.array_join(as_column(array).cast("array<string>"), ",")

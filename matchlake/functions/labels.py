@@ -5,19 +5,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlake.functions.sql import text_literal
+from matchlake.functions.columns import ColumnOrName
 
 
-def strip_token(name: str, token: str) -> Column:
+def strip_token(name: ColumnOrName, token: str) -> Column:
     """``name`` with every occurrence of ``token`` removed, in one case-sensitive pass."""
-    return F.expr(f"replace({name}, {text_literal(token)}, '')")
+    return F.replace(name, F.lit(token))
 
 
-def map_lookup(code: str, labels: Mapping[int, str]) -> Column:
+def map_lookup(code: ColumnOrName, labels: Mapping[int, str]) -> Column:
     """The label of ``code`` in a literal map, null if unlisted.
 
     Spark searches a map linearly, so this suits a handful of codes. Dictionaries go through
     ``matchlake.operators.lookup``.
     """
-    entries = ", ".join(f"{int(key)}L, {text_literal(label)}" for key, label in labels.items())
-    return F.expr(f"CAST(map({entries}) AS MAP<BIGINT, STRING>)[{code}]")
+    entries = F.create_map(*[F.lit(part) for entry in labels.items() for part in entry])
+    return F.try_element_at(entries.cast("map<bigint, string>"), code)

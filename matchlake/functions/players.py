@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchlake.functions.columns import only_if
+
 # The service reports every player who hides their profile under this one account id.
 ANONYMOUS_ACCOUNT = 4294967295
 
@@ -14,10 +16,31 @@ STANDARD_SLOTS = RADIANT_SLOTS + DIRE_SLOTS
 # Slots below this one are radiant and slots above it are dire; it has no side itself.
 DIVIDING_SLOT = 10
 
-ON_RADIANT = f"(CASE WHEN player_slot != {DIVIDING_SLOT} THEN player_slot < {DIVIDING_SLOT} END)"
-IN_STANDARD_SLOT = f"(player_slot IN {STANDARD_SLOTS})"
-KNOWN_ACCOUNT = f"(account_id != {ANONYMOUS_ACCOUNT})"
-ABANDONED = "(leaver_status >= 2)"
+# From this leaver status on, a player did not come back.
+ABANDONED_STATUS = 2
+
+
+def on_radiant() -> Column:
+    """True on the radiant side, false on the dire side, and null for a row without a side."""
+    slot = F.col("player_slot")
+    return only_if(slot != DIVIDING_SLOT, slot < DIVIDING_SLOT)
+
+
+def in_standard_slot() -> Column:
+    return F.col("player_slot").isin(*STANDARD_SLOTS)
+
+
+def known_account() -> Column:
+    """Whether the row names one player: false for the anonymous, null for bots."""
+    return F.col("account_id") != ANONYMOUS_ACCOUNT
+
+
+def picked_hero() -> Column:
+    return F.col("hero_id") > 0
+
+
+def abandoned() -> Column:
+    return F.col("leaver_status") >= ABANDONED_STATUS
 
 
 def player_win(*, missing_result_is_dire_win: bool = False) -> Column:
@@ -25,10 +48,10 @@ def player_win(*, missing_result_is_dire_win: bool = False) -> Column:
 
     Reports leave a missing result null. The serving tables count it as a win for dire.
     """
-    result = "(radiant_win IS TRUE)" if missing_result_is_dire_win else "radiant_win"
-    return F.expr(f"{ON_RADIANT} = {result}")
+    result = F.col("radiant_win")
+    return on_radiant() == (result.eqNullSafe(True) if missing_result_is_dire_win else result)
 
 
-def agreed(column: str) -> str:
-    """SQL for an aggregate: the one non-null value of ``column``, null if there are several."""
-    return f"IF(min({column}) = max({column}), min({column}), NULL)"
+def win_record() -> dict[str, Column]:
+    """Aggregates of the column ``win``: the rows that are ``decided``, and the ``wins``."""
+    return {"decided": F.count("win"), "wins": F.count_if("win")}

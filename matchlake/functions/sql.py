@@ -1,17 +1,9 @@
-"""Helpers for writing columns as short SQL expressions."""
+"""Quoting for generated SQL.
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Long lists of columns are passed to Spark as text, which takes one call instead of several each.
+"""
 
-
-def named(**columns: Column | str) -> list[Column]:
-    """Columns for ``select`` or ``agg``, each a Column or SQL text, named by its keyword."""
-    return [
-        F.expr(f"{value} AS {quoted(name)}") if isinstance(value, str) else value.alias(name)
-        for name, value in columns.items()
-    ]
+from collections.abc import Iterable
 
 
 def quoted(name: str) -> str:
@@ -27,13 +19,3 @@ def listed(names: Iterable[str]) -> str:
 def text_literal(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
-def all_present(*columns: str) -> Column:
-    """True where none of ``columns`` is null."""
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-
-
-def floor_to(value: str, step: int) -> str:
-    """SQL for the greatest multiple of ``step`` that does not exceed the integer ``value``."""
-    return f"(({value}) - pmod({value}, {step}))"

@@ -3,61 +3,54 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlake.functions.sql import floor_to, named
+from matchlake.functions.columns import ColumnOrName, as_column, floor_to, named
 
 HOUR = 3600
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-
-def utc_timestamp(seconds: str) -> Column:
+def utc_timestamp(seconds: ColumnOrName) -> Column:
     """Epoch seconds as a zoneless UTC timestamp."""
-    return F.expr(f"{_EPOCH} + ({seconds}) * INTERVAL '1' SECOND")
+    return _epoch() + as_column(seconds) * F.expr("INTERVAL '1' SECOND")
 
 
-def utc_timestamp_of_millis(millis: str) -> Column:
+def utc_timestamp_of_millis(millis: ColumnOrName) -> Column:
     """Epoch milliseconds as a zoneless UTC timestamp; null beyond the range of timestamps."""
-    return F.expr(f"try_add({_EPOCH}, try_multiply(INTERVAL '0.001' SECOND, {millis}))")
-
-
-def utc_text(seconds: str) -> Column:
-    """Epoch seconds as UTC text, ``yyyy-MM-dd HH:mm:ss``."""
-    return utc_timestamp(seconds).cast("string")
+    return F.try_add(_epoch(), F.try_multiply(F.expr("INTERVAL '0.001' SECOND"), millis))
 
 
-def utc_hour(seconds: str) -> Column:
+def utc_hour(seconds: ColumnOrName) -> Column:
     """The start of the UTC hour that holds the epoch seconds."""
     return utc_timestamp(floor_to(seconds, HOUR))
 
 
-def utc_date(seconds: str) -> Column:
+def utc_date(seconds: ColumnOrName) -> Column:
     """The UTC date of epoch seconds."""
-    return F.expr(_date(seconds))
+    return F.date_from_unix_date(F.floor(as_column(seconds) / DAY).cast("int"))
 
 
-def utc_week(seconds: str) -> Column:
+def utc_week(seconds: ColumnOrName) -> Column:
     """The Monday that begins the UTC week of epoch seconds."""
-    return monday_of(_date(seconds))
+    return monday_of(utc_date(seconds))
 
 
-def monday_of(date: str) -> Column:
+def monday_of(date: ColumnOrName) -> Column:
     """The Monday on or before a date."""
-    return F.expr(f"date_sub({date}, weekday({date}))")
+    return F.date_sub(date, F.weekday(date))
 
 
-def calendar_columns(seconds: str) -> list[Column]:
+def calendar_columns(seconds: ColumnOrName) -> list[Column]:
     """``year``, ``month`` and ``day`` of the UTC date of epoch seconds."""
-    date = _date(seconds)
-    return named(year=f"year({date})", month=f"month({date})", day=f"day({date})")
+    date = utc_date(seconds)
+    return named(year=F.year(date), month=F.month(date), day=F.day(date))
 
 
-def epoch_micros(timestamp: str) -> Column:
+def epoch_micros(timestamp: ColumnOrName) -> Column:
     """A zoneless UTC timestamp as epoch microseconds."""
-    seconds = f"CAST({timestamp} - {_EPOCH} AS DECIMAL(19, 6))"
-    return F.expr(f"CAST({seconds} * {MICROS_PER_SECOND} AS BIGINT)")
+    seconds = (as_column(timestamp) - _epoch()).cast("decimal(19, 6)")
+    return (seconds * MICROS_PER_SECOND).cast("bigint")
 
 
-def _date(seconds: str) -> str:
-    return f"date_from_unix_date(CAST(floor(({seconds}) / {DAY}) AS INT))"
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

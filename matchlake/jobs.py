@@ -9,23 +9,17 @@ from matchlake.plans import (
     audits,
     day_table,
     dictionaries,
-    estimates,
-    heroes,
     history,
     ingestion,
-    items,
     listings,
-    matches,
-    players,
-    ratings,
     relabel,
     replication,
     reshaping,
     serving_upkeep,
-    social,
     topic_reports,
     topic_schema,
 )
+from matchlake.reports import estimates, heroes, items, matches, players, ratings, social
 from matchlake.streaming import (
     archive,
     assembly,

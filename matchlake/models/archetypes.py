@@ -3,9 +3,9 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.items import HAS_BUILD, build, id_list
-from matchlake.functions.sql import named
+from matchlake.functions.items import build, has_build, id_list
 from matchlake.models.training import ModelRun
 from matchlake.sources.matches import distinct_rows
 from matchlake.workspace import materialize
@@ -22,16 +22,18 @@ def build_archetypes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Cluster the distinct builds, weighted by their uses, into twelve archetypes."""
     builds = materialize(
         distinct_rows(spark, data_dir)
-        .where(HAS_BUILD)
-        .select(build().alias("ids"))
-        .groupBy(id_list("ids").alias("build"))
-        .agg(*named(uses="count(*)"))
+        .where(has_build())
+        .groupBy(id_list(build()).alias("build"))
+        .agg(F.count("*").alias("uses"))
     )
     if builds.isEmpty():
-        return builds.selectExpr("*", "0 AS archetype")
-    means = KMeans(k=ARCHETYPES, weightCol="uses", predictionCol="archetype", seed=1, tol=0.01)
+        return builds.withColumn("archetype", F.lit(0))
+    # The row solver suits sparse vectors, and unlike the block solver copes with under k builds.
+    means = KMeans(
+        k=ARCHETYPES, weightCol="uses", predictionCol="archetype", solver="row", seed=1, tol=0.01
+    )
     return assign_archetypes(builds, ModelRun(spark, out_dir).fit(_with_traits(builds), means))
 
 
 def _with_traits(builds: DataFrame) -> DataFrame:
-    return builds.selectExpr("*", "split(build, ',') AS traits")
+    return builds.withColumn("traits", F.split("build", ","))

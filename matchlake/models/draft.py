@@ -2,8 +2,10 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchlake.functions.columns import fan_out
 from matchlake.models.training import ModelRun, area_under_roc, training_condition
 from matchlake.sources.matches import decided_teams, source_rows
 from matchlake.workspace import materialize
@@ -17,37 +19,36 @@ PRIOR_PRECISION = 40
 
 def draft_win_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn each hero's effect on winning and give radiant's chance in every held-out match."""
-    drafts = materialize(
-        decided_teams(source_rows(spark, data_dir)).where(
-            f"size(radiant) = {TEAM_SIZE} AND size(dire) = {TEAM_SIZE}"
-        )
-    )
+    has_full_teams = (F.size("radiant") == TEAM_SIZE) & (F.size("dire") == TEAM_SIZE)
+    drafts = materialize(decided_teams(source_rows(spark, data_dir)).where(has_full_teams))
     is_training = training_condition(drafts)
-    training, held_out = drafts.where(is_training), drafts.where(f"NOT {is_training}")
+    training, held_out = drafts.where(is_training), drafts.where(~is_training)
     examples = 2 * training.count()
     if not examples:
-        return held_out.selectExpr("match_id", "radiant_win", "0.5D AS probability")
+        return held_out.select("match_id", "radiant_win", F.lit(0.5).alias("probability"))
 
     # Each match is shown from both sides, so that a hero has one effect whichever side picks it.
-    views = (
-        f"stack(2, {_traits('radiant', 'dire')}, DOUBLE(radiant_win), "
-        f"{_traits('dire', 'radiant')}, DOUBLE(NOT radiant_win)) AS (traits, label)"
+    radiant_won = F.col("radiant_win").cast("double")
+    views = fan_out(
+        {"traits": _traits("radiant", "dire"), "label": radiant_won},
+        {"traits": _traits("dire", "radiant"), "label": 1 - radiant_won},
     )
     regression = LogisticRegression(
         regParam=PRIOR_PRECISION / examples, fitIntercept=False, standardization=False, tol=1e-4
     )
     run = ModelRun(spark, out_dir)
-    model = run.fit(training.selectExpr(views), regression)
-    scored = model.transform(
-        held_out.selectExpr("*", f"{_traits('radiant', 'dire')} AS traits")
-    ).select("match_id", "radiant_win", vector_to_array("probability")[1].alias("probability"))
+    model = run.fit(training.select(views), regression)
+    scored = model.transform(held_out.withColumn("traits", _traits("radiant", "dire"))).select(
+        "match_id", "radiant_win", vector_to_array("probability")[1].alias("probability")
+    )
     run.report(area_under_roc=area_under_roc(scored, "radiant_win", "probability"))
     return scored
 
 
-def _traits(own: str, enemy: str) -> str:
-    """SQL for a draft as one side sees it."""
-    return (
-        f"concat(array('side {own}'), transform({own}, hero -> concat('with ', hero)), "
-        f"transform({enemy}, hero -> concat('against ', hero)))"
+def _traits(own: str, enemy: str) -> Column:
+    """A draft as one side sees it."""
+    return F.concat(
+        F.array(F.lit(f"side {own}")),
+        F.transform(own, lambda hero: F.concat(F.lit("with "), hero)),
+        F.transform(enemy, lambda hero: F.concat(F.lit("against "), hero)),
     )

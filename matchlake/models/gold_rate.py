@@ -1,63 +1,72 @@
 """The gold rate to expect from a hero in a given kind of match."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from matchlake.functions.players import player_win
-from matchlake.functions.sql import all_present, named
+from matchlake.functions.columns import all_present, floor_to, named
+from matchlake.functions.players import picked_hero, player_win
 from matchlake.models.training import ModelRun, training_condition
 from matchlake.sources.matches import source_rows
 from matchlake.workspace import materialize
 
-EXAMPLE = ["match_id", "player_slot", "hero_id", "gold_per_min"]
+SEAT = ["match_id", "player_slot", "hero_id"]
+EXAMPLE = [*SEAT, "gold_per_min"]
 
-# What the estimate may depend on. Each value of each trait scales the rate by its own factor.
-TRAITS = {
-    "hero": "hero_id",
-    "lobby": "lobby_type",
-    "win": "win",
-    "leaver": "leaver_status",
-    "five minutes": "IF(duration > 4500, 4500, duration) DIV 300",
-}
+# What the estimate depends on besides the hero. Each value scales the rate by its own factor.
+CIRCUMSTANCES = ["lobby_type", "win", "leaver_status", "length"]
+LENGTH_STEP_SECONDS = 300
+LONGEST_SECONDS = 4500
 
-# Absurd rates would drag the factors along, so this share at either end is learned as the bound.
-CLIPPED_SHARE = 0.005
+# Absurd rates would drag the factors along, so they are learned as this many standard deviations.
+CLIPPED_DEVIATIONS = 3
 
 
 def gold_rate_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the gold rate by hero and circumstances and estimate it for every held-out example."""
-    rows = source_rows(spark, data_dir)
+    rows, gold = source_rows(spark, data_dir), F.col("gold_per_min")
     is_training = training_condition(rows)
-    examples = _with_traits(materialize(_examples(rows)))
-    training, held_out = examples.where(is_training), examples.where(f"NOT {is_training}")
-    levels = training.approxQuantile("gold_per_min", [CLIPPED_SHARE, 0.5, 1 - CLIPPED_SHARE], 1e-3)
-    if not levels:
-        return held_out.selectExpr(*EXAMPLE, "0D AS expected_gold")
-
-    low, median, high = levels
-    label = f"ln(greatest(least(gold_per_min, {high}D), {low}D, 1D)) AS label"
+    training = materialize(_examples(rows.where(is_training)))
+    held_out = _blind_to_gold(_examples(rows.where(~is_training)))
+
+    level = F.log(F.greatest(gold, F.lit(1)))
+    spread = training.agg(F.avg(level), F.stddev_pop(level), F.percentile_approx(gold, 0.5, 1000))
+    mean, deviation, median = spread.first()
+    if mean is None:
+        return held_out.select(*EXAMPLE, F.lit(0.0).alias("expected_gold"))
+
+    low, high = (F.lit(mean + sign * CLIPPED_DEVIATIONS * deviation) for sign in (-1, 1))
+    labelled = _with_traits(training).withColumn("label", F.greatest(low, F.least(level, high)))
     run = ModelRun(spark, out_dir)
-    model = run.fit(training.selectExpr("traits", label), LinearRegression(regParam=1e-3))
-    scored = model.transform(held_out).selectExpr(*EXAMPLE, "exp(prediction) AS expected_gold")
-    [errors] = scored.selectExpr(
-        "avg(abs(gold_per_min - expected_gold)) AS mean_absolute_error",
-        f"avg(abs(gold_per_min - {median}D)) AS error_of_training_median",
-    ).collect()
-    run.report(**errors.asDict())
+    model = run.fit(labelled, LinearRegression(regParam=1e-3))
+    expected = F.exp("prediction").alias("expected_gold")
+    scored = materialize(model.transform(_with_traits(held_out)).select(*EXAMPLE, expected))
+    errors = named(
+        mean_absolute_error=F.avg(F.abs(gold - F.col("expected_gold"))),
+        error_of_training_median=F.avg(F.abs(gold - float(median))),
+    )
+    run.report(**scored.agg(*errors).first().asDict())
     return scored
 
 
 def _examples(rows: DataFrame) -> DataFrame:
-    circumstances = ["lobby_type", "win", "leaver_status", "duration"]
+    length = F.when(F.col("duration") > LONGEST_SECONDS, LONGEST_SECONDS).otherwise(
+        floor_to(F.col("duration").cast("bigint"), LENGTH_STEP_SECONDS)
+    )
     return (
-        rows.where(all_present(*EXAMPLE))
-        .where("hero_id > 0")
-        .withColumn("win", player_win())
+        rows.where(all_present(*EXAMPLE) & picked_hero())
+        .withColumns({"win": player_win(), "length": length})
         .groupBy(*EXAMPLE)
-        .agg(*named(**{name: f"max({name})" for name in circumstances}))
+        .agg(*[F.max(name).alias(name) for name in CIRCUMSTANCES])
     )
 
 
+def _blind_to_gold(examples: DataFrame) -> DataFrame:
+    """Give the versions of a seat the same circumstances, so that its gold cannot choose them."""
+    of_seat = Window.partitionBy(*SEAT)
+    return examples.withColumns({name: F.max(name).over(of_seat) for name in CIRCUMSTANCES})
+
+
 def _with_traits(examples: DataFrame) -> DataFrame:
-    traits = ", ".join(f"concat_ws(' ', '{name}', STRING({sql}))" for name, sql in TRAITS.items())
-    return examples.selectExpr(*EXAMPLE, f"array({traits}) AS traits")
+    traits = [F.concat_ws(" ", F.lit(name), name) for name in ("hero_id", *CIRCUMSTANCES)]
+    return examples.select(*EXAMPLE, F.array(*traits).alias("traits"))

@@ -8,10 +8,11 @@ it up.
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.files import Folder
-from matchlake.functions.players import ABANDONED, KNOWN_ACCOUNT
-from matchlake.functions.sql import named
+from matchlake.functions.columns import named, only_if
+from matchlake.functions.players import abandoned, known_account
 from matchlake.models.training import ModelRun, area_under_roc, training_condition
 from matchlake.schemas import LONG, record
 from matchlake.sources.matches import source_rows
@@ -33,7 +34,7 @@ def train(examples: DataFrame, path: str) -> None:
     """Save each account's record and the prior that the records suggest."""
     spark = examples.sparkSession
     records = examples.groupBy("account_id").agg(
-        *named(games="count(*)", abandons="count_if(abandoned)")
+        *named(games=F.count("*"), abandons=F.count_if("abandoned"))
     )
     records.write.parquet(f"{path}/records")
     Folder(spark, path).create(_PRIOR_FILE, asdict(_fit_prior(_records(spark, path))))
@@ -43,9 +44,8 @@ def with_risk(players: DataFrame, path: str) -> DataFrame:
     """``players`` with the ``risk`` of their ``account_id`` under the model saved at ``path``."""
     spark = players.sparkSession
     prior = Prior(**Folder(spark, path).read(_PRIOR_FILE))
-    risks = _records(spark, path).selectExpr(
-        "account_id", f"(abandons + {prior.rate * prior.games}D) / (games + {prior.games}D) AS risk"
-    )
+    risk = (F.col("abandons") + prior.rate * prior.games) / (F.col("games") + prior.games)
+    risks = _records(spark, path).select("account_id", risk.alias("risk"))
     return players.join(risks, "account_id", "left").fillna({"risk": prior.rate})
 
 
@@ -54,13 +54,13 @@ def leaver_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     rows = source_rows(spark, data_dir)
     is_training = training_condition(rows)
     examples = (
-        rows.where(f"{KNOWN_ACCOUNT} AND leaver_status IS NOT NULL")
+        rows.where(known_account() & F.isnotnull("leaver_status"))
         .groupBy("account_id", "match_id")
-        .agg(*named(abandoned=f"max({ABANDONED})"))
+        .agg(F.bool_or(abandoned()).alias("abandoned"))
     )
     run = ModelRun(spark, out_dir)
     train(examples.where(is_training), run.model_path)
-    scored = with_risk(examples.where(f"NOT {is_training}"), run.model_path)
+    scored = with_risk(examples.where(~is_training), run.model_path)
     run.report(area_under_roc=area_under_roc(scored, "abandoned", "risk"))
     return scored
 
@@ -71,12 +71,14 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
 
 def _fit_prior(records: DataFrame) -> Prior:
     """Match the first two moments of the players' rates. Each counts once, however active."""
-    regulars = "FILTER (WHERE games > 1)"
-    [(rate, mean, mean_square)] = records.selectExpr(
-        "(coalesce(sum(abandons / games), 0) + 0.5D) / (count(*) + 1)",
-        f"coalesce(avg(abandons / games) {regulars}, 0)",
-        f"coalesce(avg(abandons / games * try_divide(abandons - 1, games - 1)) {regulars}, 0)",
-    ).collect()
+    games, abandons = F.col("games"), F.col("abandons")
+    own_rate, is_regular = abandons / games, games > 1
+    moments = records.agg(
+        (F.coalesce(F.sum(own_rate), F.lit(0)) + 0.5) / (F.count("*") + 1),
+        F.avg(only_if(is_regular, own_rate)),
+        F.avg(only_if(is_regular, own_rate * F.try_divide(abandons - 1, games - 1))),
+    )
+    rate, mean, mean_square = (moment or 0.0 for moment in moments.first())
     fewest, most = _PRIOR_GAMES_RANGE
     variance = mean_square - mean**2
     games = mean * (1 - mean) / variance - 1 if variance > 0 else most

@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.players import KNOWN_ACCOUNT
-from matchlake.functions.sql import named
+from matchlake.functions.players import known_account, picked_hero
 from matchlake.models.training import training_condition
 from matchlake.operators.keyed import sum_per_key
 from matchlake.sinks.table import store
@@ -40,18 +39,18 @@ class TasteModel:
 def hero_pools(rows: DataFrame) -> DataFrame:
     """Each known account's ``pool``: its heroes, each with its number of plays."""
     return (
-        rows.where(f"{KNOWN_ACCOUNT} AND hero_id > 0")
+        rows.where(known_account() & picked_hero())
         .groupBy("account_id", "hero_id")
-        .agg(*named(plays="count(DISTINCT match_id)"))
+        .agg(F.count_distinct("match_id").alias("plays"))
         .groupBy("account_id")
-        .agg(*named(pool="collect_list(struct(hero_id, plays))"))
+        .agg(F.collect_list(F.struct("hero_id", "plays")).alias("pool"))
     )
 
 
 def learn_tastes(pools: DataFrame, modelled_heroes: int = MODELLED_HEROES) -> TasteModel:
-    [(largest_pool,)] = pools.selectExpr("coalesce(max(size(pool)), 0)").collect()
+    largest_pool = pools.agg(F.max(F.size("pool"))).first()[0] or 0
     popular = (
-        sum_per_key(pools.selectExpr("inline(pool)"), ["hero_id"])
+        sum_per_key(pools.select(F.inline("pool")), ["hero_id"])
         .orderBy(F.desc("plays"), "hero_id")
         .limit(max(modelled_heroes, largest_pool + SUGGESTIONS))
     )

@@ -7,10 +7,10 @@ from math import floor
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.files import Folder
-from matchlake.functions.sql import named
 from matchlake.operators.ordering import with_position
 from matchlake.workspace import output_folder
 
@@ -22,15 +22,15 @@ _SCORE_BINS = 10_000
 logger = logging.getLogger(__name__)
 
 
-def training_condition(rows: DataFrame) -> str:
-    """SQL that holds for the lowest 80 percent of the distinct match ids in ``rows``.
+def training_condition(rows: DataFrame) -> Column:
+    """A condition that holds for the lowest 80 percent of the distinct match ids in ``rows``.
 
     Ids rise with time, so a model is judged on matches later than those it learned from.
     """
-    ids = rows.where("match_id IS NOT NULL").select("match_id").distinct()
+    ids = rows.where(F.isnotnull("match_id")).select("match_id").distinct()
     ranked, total = with_position(ids, ["match_id"])
-    first_held_out = ranked.where(f"position = {floor(total * TRAINING_SHARE)}").collect()
-    return f"(match_id < {first_held_out[0].match_id if first_held_out else 0}L)"
+    first_held_out = ranked.where(F.col("position") == floor(total * TRAINING_SHARE)).collect()
+    return F.col("match_id") < (first_held_out[0].match_id if first_held_out else 0)
 
 
 class ModelRun:
@@ -56,9 +56,8 @@ class ModelRun:
 
 def area_under_roc(scored: DataFrame, label: str, probability: str) -> float | None:
     """The area under the ROC curve, from a fixed number of bins; None without both outcomes."""
-    bins = scored.groupBy(*named(bin=f"floor({probability} * {_SCORE_BINS})")).agg(
-        *named(positives=f"count_if({label})", negatives=f"count_if(NOT {label})")
-    )
+    score_bin = F.floor(F.col(probability) * _SCORE_BINS)
+    bins = scored.groupBy(score_bin).agg(F.count_if(label), F.count_if(~F.col(label)))
     area = all_positives = all_negatives = 0
     for _, positives, negatives in sorted(bins.collect()):
         area += positives * (all_negatives + negatives / 2)

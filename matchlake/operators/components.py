@@ -5,53 +5,50 @@ step is an aggregation and a join, so the neighbours of a hub are never gathered
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import named
+from matchlake.functions.columns import fan_out, named
 from matchlake.operators.lookup import attach
 from matchlake.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` linked by the two-column ``edges``, with the least in its ``component``."""
-    links = (
-        edges.toDF("a", "b")
-        .where("a != b")
-        .selectExpr("greatest(a, b) AS node", "least(a, b) AS lesser")
-    )
+    ends = named(node=F.greatest(*edges.columns), lesser=F.least(*edges.columns))
+    links = edges.select(*ends).where(F.col("node") != F.col("lesser"))
     while True:
         links = materialize(_small_star(_large_star(links)))
         if _are_stars(links):
-            roots = links.selectExpr("lesser AS node", "lesser").distinct()
+            roots = links.select(F.col("lesser").alias("node"), "lesser").distinct()
             return links.unionByName(roots).toDF("node", "component")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(least="min(lesser)"))
+    return links.groupBy("node").agg(F.min("lesser").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours over to its least one."""
     handed_to = _least_neighbours(links).toDF("lesser", "least")
-    return attach(links, handed_to, ["lesser"], "left").selectExpr(
-        "node", "coalesce(least, lesser) AS lesser"
+    return attach(links, handed_to, ["lesser"], "left").select(
+        "node", F.coalesce("least", "lesser").alias("lesser")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node attaches itself and its lesser neighbours to the least of them."""
+    attached = F.coalesce(F.nullif("lesser", "least"), "node")
     return (
         attach(links, _least_neighbours(links), ["node"])
-        .selectExpr("IF(lesser = least, node, lesser) AS node", "least AS lesser")
+        .select(*named(node=attached, lesser="least"))
         .distinct()
     )
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points to a lesser one has no other link."""
-    return (
-        links.selectExpr("stack(2, node, true, lesser, false) AS (end, points_down)")
-        .groupBy("end")
-        .agg(*named(unsettled="max(points_down) AND count(*) > 1"))
-        .where("unsettled")
-        .isEmpty()
+    ends = fan_out(
+        {"end": "node", "points_down": F.lit(True)}, {"end": "lesser", "points_down": F.lit(False)}
     )
+    unsettled = F.bool_or("points_down") & (F.count("*") > 1)
+    return links.select(ends).groupBy("end").agg(unsettled.alias("open")).where("open").isEmpty()

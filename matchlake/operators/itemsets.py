@@ -1,12 +1,13 @@
 """Exact frequent item sets for short baskets, in two passes."""
 
 from fractions import Fraction
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.sql import listed
+from matchlake.functions.columns import only_if
 from matchlake.operators.keyed import sum_per_key
 from matchlake.workspace import materialize
 
@@ -24,30 +25,29 @@ def frequent_sets(baskets: DataFrame, weight: str, min_support: Fraction) -> tup
     """
     baskets = materialize(baskets)
     measures = [name for name in baskets.columns if name != "items"]
-    [(total, longest)] = baskets.selectExpr(
-        f"coalesce(sum({weight}), 0)", "greatest(max(size(items)), 2)"
-    ).collect()
+    sizes = baskets.agg(F.sum(weight), F.max(F.size("items"))).first()
+    total, longest = sizes[0] or 0, max(sizes[1] or 0, 2)
     members = [f"item_{place}" for place in range(longest)]
 
     def frequent(candidates: DataFrame, key: list[str]) -> DataFrame:
         counts = sum_per_key(candidates.select(*key, *measures), key)
-        return counts.where(f"{weight} >= {ceil(total * min_support)}")
+        return counts.where(F.col(weight) >= ceil(total * min_support))
 
     pairs = (
-        baskets.selectExpr("*", "explode(items) AS item_0")
-        .selectExpr("*", "explode(items) AS item_1")
-        .where("item_0 < item_1")
+        baskets.withColumn("item_0", F.explode("items"))
+        .withColumn("item_1", F.explode("items"))
+        .where(F.col("item_0") < F.col("item_1"))
     )
     links = F.broadcast(materialize(frequent(pairs, members[:2]).select(*members[:2], weight)))
     chains = pairs.join(links, members[:2], "left_semi")
-    for last, added in zip(members[1:], members[2:]):
+    for last, added in pairwise(members[1:]):
         # A chain either ends, which a null stands for, or goes on along a link.
-        choices = f"IF({last} IS NULL, array(NULL), array_append(items, NULL))"
+        choices = only_if(F.isnotnull(last), F.array_append("items", None))
         chains = (
-            chains.selectExpr("*", f"explode({choices}) AS {added}")
+            chains.withColumn(added, F.explode_outer(choices))
             .join(links.toDF(last, added, "_link"), [last, added], "left")
-            .where(f"{added} IS NULL OR _link IS NOT NULL")
+            .where(F.isnull(added) | F.isnotnull("_link"))
             .drop("_link")
         )
-    item_set = f"array_compact(array({listed(members)})) AS item_set"
-    return frequent(chains, members).selectExpr(item_set, *measures), total
+    item_set = F.array_compact(F.array(*members)).alias("item_set")
+    return frequent(chains, members).select(item_set, *measures), total

@@ -2,24 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import listed, named, quoted
+from matchlake.functions.columns import ColumnOrName, named
+from matchlake.functions.sql import listed, quoted
 
 
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), /, **totals: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), /, **totals: Column
 ) -> DataFrame:
     """One whole row per key: the greatest in ``order``, nulls lowest.
 
     Ties go to the greatest in the remaining columns, so a retried task picks the same row.
-    ``totals`` are SQL aggregates over all rows of the key; they add or replace columns.
+    ``totals`` are aggregates over all rows of the key; they add or replace columns.
     """
     return _extreme_per_key("max", rows, key, order, totals)
 
 
 def earliest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), /, **totals: str
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), /, **totals: Column
 ) -> DataFrame:
     """Like ``latest_per_key``, but the least row wins."""
     return _extreme_per_key("min", rows, key, order, totals)
@@ -27,7 +29,7 @@ def earliest_per_key(
 
 def sum_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, with every other column summed."""
-    sums = {name: f"sum({quoted(name)})" for name in rows.columns if name not in key}
+    sums = {name: F.sum(name) for name in rows.columns if name not in key}
     return rows.groupBy(*key).agg(*named(**sums))
 
 
@@ -35,28 +37,30 @@ def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row with its number of ``copies``; a column of that name is summed instead.
 
     Rows are grouped as one struct, which Spark compares as a block of bytes. For wide rows that is
-    markedly faster than the code it generates for as many separate keys.
+    faster than the code it generates for as many separate keys.
     """
-    row = f"struct({listed(name for name in rows.columns if name != 'copies')})"
-    copies = "sum(copies)" if "copies" in rows.columns else "count(*)"
-    return rows.groupBy(*named(_row=row)).agg(*named(copies=copies)).select("_row.*", "copies")
+    row = F.expr(f"struct({listed(name for name in rows.columns if name != 'copies')})")
+    copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
+    return rows.groupBy(row.alias("_row")).agg(copies.alias("copies")).select("_row.*", "copies")
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
-    """The first ``count`` rows of each group by the SQL ordering ``order``, with their ``place``.
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group in ``order``, with their ``place`` from 1.
 
     Spark applies the limit in every task before the shuffle (up to a count of 1000 by default),
     so a large group is never gathered in one place.
     """
-    place = f"row_number() OVER (PARTITION BY {listed(group)} ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {count}")
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
 def _extreme_per_key(
-    extreme: str, rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: dict[str, str]
+    extreme: str, rows: DataFrame, key: Sequence[str], order: Sequence[str], totals: dict
 ) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*key, *order, *totals)]
-    winner = f"{extreme}(struct({listed([*order, *rest])}))"
+    winner = F.expr(f"{extreme}(struct({listed([*order, *rest])}))")
     columns = [
         quoted(name) if name in key or name in totals else f"_winner.{quoted(name)}"
         for name in dict.fromkeys([*rows.columns, *totals])

@@ -7,12 +7,14 @@ become hot, however many sets are alike.
 """
 
 from collections.abc import Callable
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import named
+from matchlake.functions.columns import quotient
 from matchlake.operators.ordering import with_position
 
 ORDERS = 8
@@ -30,28 +32,30 @@ def nearest_sets(
     """
     if block_size < 2 * (count + 1):
         raise ValueError("half a block must hold a set and all its neighbours")
-    min_hashes = [
-        f"array_min(transform(members, member -> hash(member, ordering, {digit}))) AS hash_{digit}"
-        for digit in range(_SIGNATURE_LENGTH)
-    ]
-    signed = sets.selectExpr("*", f"explode(sequence(0, {orders - 1})) AS ordering").selectExpr(
-        "ordering", *min_hashes, "id", "members"
-    )
-    ordered, total = with_position(signed, signed.columns[:-1])
+    signature = {f"hash_{digit}": _min_hash(digit) for digit in range(_SIGNATURE_LENGTH)}
+    copies = sets.withColumn("ordering", F.explode(F.lit(list(range(orders)))))
+    ordered, total = with_position(copies.withColumns(signature), ["ordering", *signature, "id"])
     size = max(total // orders, 1)
-    blocks_per_order = -(-size // block_size)
-    best = "sort_array(collect_set(struct(-similarity AS distance, neighbour)))"
+    block = quotient(F.col("position") * ceil(size / block_size), size)
+
+    # A set brings at most ``count`` candidates from each order.
+    candidate = F.struct((-F.col("similarity")).alias("distance"), "neighbour", "similarity")
     return (
-        ordered.selectExpr("id", "members", f"position * {blocks_per_order} DIV {size} AS block")
+        ordered.select("id", "members", block.alias("block"))
         .groupBy("block")
         .applyInArrow(_block_search(count), "id BIGINT, neighbour BIGINT, similarity DOUBLE")
         .groupBy("id")
-        .agg(*named(best=f"slice({best}, 1, {count})"))
-        .selectExpr("id", "posexplode(best) AS (rank, hit)")
-        .selectExpr("id", "rank + 1 AS place", "hit.neighbour", "abs(hit.distance) AS similarity")
+        .agg(F.slice(F.sort_array(F.collect_set(candidate)), 1, count).alias("best"))
+        .select("id", F.posexplode("best").alias("rank", "hit"))
+        .select("id", (F.col("rank") + 1).alias("place"), "hit.neighbour", "hit.similarity")
     )
 
 
+def _min_hash(digit: int) -> Column:
+    hashes = F.transform("members", lambda member: F.hash(member, "ordering", F.lit(digit)))
+    return F.array_min(hashes)
+
+
 def _block_search(count: int) -> Callable[[pa.Table], pa.Table]:
     def search(block: pa.Table) -> pa.Table:
         ids = block["id"].to_numpy()

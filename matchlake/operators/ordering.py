@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import named
 from matchlake.workspace import materialize
 
 
@@ -14,16 +14,13 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int
     Each range of a distributed sort numbers its own rows. Only one count per range is collected,
     to shift those numbers into place. ``order`` should leave no ties.
     """
-    numbered = materialize(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
-        )
-    )
-    ranges = numbered.groupBy("_range").agg(*named(first="min(_serial)", size="count(*)"))
+    serials = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    numbered = materialize(rows.orderBy(*order).withColumns(serials))
+    ranges = numbered.groupBy("_range").agg(F.min("_serial"), F.count("*"))
     shifts, total = {}, 0
     for range_id, first, size in sorted(ranges.collect()):
         shifts[range_id] = total - first
         total += size
     table = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    position = f"_serial + array({table})[_range] AS position"
-    return numbered.selectExpr("* EXCEPT (_range, _serial)", position), total
+    position = F.col("_serial") + F.get(F.expr(f"array({table})"), "_range")
+    return numbered.withColumn("position", position).drop(*serials), total

@@ -1,9 +1,10 @@
 """An exact join for members that keep turning up in the same part of a group."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import named
-from matchlake.operators.keyed import top_per_group
+from matchlake.functions.columns import bigint, quotient
+from matchlake.operators.keyed import sum_per_key, top_per_group
 from matchlake.operators.lookup import lacking_key
 from matchlake.operators.sizing import broadcast_if_small
 from matchlake.workspace import materialize
@@ -22,58 +23,56 @@ def frequent_partners(
     crowds: they only confirm pairs that have a chance of reaching ``times``.
     """
     memberships = materialize(memberships.distinct())
-    sizes = memberships.groupBy("group").agg(*named(size="count(*)"))
-    crowds = broadcast_if_small(materialize(sizes.where(f"size > {crowd_size}")))
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    crowds = broadcast_if_small(materialize(sizes.where(F.col("size") > crowd_size)))
+    often_enough = F.col("shared") >= times
     if crowds.isEmpty():
-        return _shared_groups(memberships).where(f"shared >= {times}").select("a", "b")
+        return _shared_groups(memberships).where(often_enough).select("a", "b")
 
     in_crowds = materialize(memberships.join(crowds, "group"))
     ordinary = materialize(_shared_groups(lacking_key(memberships, crowds.select("group"))))
-    undecided = ordinary.where(f"shared < {times}").select("a", "b")
+    undecided = ordinary.where(~often_enough).select("a", "b")
     candidates = undecided.unionByName(_crowd_candidates(in_crowds, times, tile_size)).distinct()
-    return (
-        ordinary.unionByName(_shared_crowds(candidates, in_crowds))
-        .groupBy("a", "b")
-        .agg(*named(shared="sum(shared)"))
-        .where(f"shared >= {times}")
-        .select("a", "b")
-    )
+    shared = ordinary.unionByName(_shared_crowds(candidates, in_crowds))
+    return sum_per_key(shared, ["a", "b"]).where(often_enough).select("a", "b")
 
 
 def _shared_groups(memberships: DataFrame) -> DataFrame:
     """Count the groups in which each pair shares a part. Every group must be of bounded size."""
     return (
         memberships.groupBy("group")
-        .agg(*named(members="collect_list(struct(part, member))"))
-        .selectExpr("group", "members", "inline(members) AS (part_a, a)")
-        .selectExpr("group", "part_a", "a", "inline(members) AS (part_b, b)")
-        .where("part_a = part_b AND a < b")
+        .agg(F.collect_list(F.struct("part", "member")).alias("members"))
+        .select("*", F.inline("members").alias("part_a", "a"))
+        .select("*", F.inline("members").alias("part_b", "b"))
+        .where((F.col("part_a") == F.col("part_b")) & (F.col("a") < F.col("b")))
         .select("group", "a", "b")
         .distinct()
         .groupBy("a", "b")
-        .agg(*named(shared="count(*)"))
+        .agg(F.count("*").alias("shared"))
     )
 
 
 def _crowd_candidates(in_crowds: DataFrame, times: int, tile_size: int) -> DataFrame:
-    """Pairs that might reach ``times`` through crowds alone (prefix filtering).
+    """Pairs that might reach ``times`` through crowds alone.
 
     The smallest of the crowds that such a pair shares is among neither member's ``times - 1``
     largest, so those are set aside. The rest are joined in tiles, which spreads one crowd over
     many tasks.
     """
     sizes = in_crowds.select("member", "group", "size").distinct()
-    largest = top_per_group(sizes, ["member"], "size DESC, group", times - 1)
-    tiled = in_crowds.join(largest, ["member", "group"], "left_anti").selectExpr(
+    largest = top_per_group(sizes, ["member"], [F.desc("size"), "group"], times - 1)
+    last_tile = quotient("size", tile_size)
+    tiled = in_crowds.join(largest, ["member", "group"], "left_anti").select(
         "group",
         "part",
         "member",
-        f"pmod(xxhash64(member), size DIV {tile_size} + 1) AS own_tile",
-        f"explode(sequence(0L, size DIV {tile_size})) AS other_tile",
+        F.pmod(F.xxhash64("member"), last_tile + 1).alias("own_tile"),
+        F.explode(F.sequence(bigint(0), last_tile)).alias("other_tile"),
     )
     left = tiled.toDF("group", "part", "a", "tile_a", "tile_b")
     right = tiled.toDF("group", "part", "b", "tile_b", "tile_a")
-    return left.join(right, ["group", "part", "tile_a", "tile_b"]).where("a < b").select("a", "b")
+    met = left.join(right, ["group", "part", "tile_a", "tile_b"])
+    return met.where(F.col("a") < F.col("b")).select("a", "b")
 
 
 def _shared_crowds(pairs: DataFrame, in_crowds: DataFrame) -> DataFrame:
@@ -82,5 +81,5 @@ def _shared_crowds(pairs: DataFrame, in_crowds: DataFrame) -> DataFrame:
         pairs.join(places.toDF("group", "part", "a"), "a")
         .join(places.toDF("group", "part", "b"), ["group", "part", "b"], "left_semi")
         .groupBy("a", "b")
-        .agg(*named(shared="count(DISTINCT group)"))
+        .agg(F.count_distinct("group").alias("shared"))
     )

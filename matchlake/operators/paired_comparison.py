@@ -10,8 +10,9 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import named
+from matchlake.functions.columns import named
 from matchlake.workspace import materialize
 
 # The records of this many contestants fit a matrix of 8 MB, which is solved directly.
@@ -65,24 +66,25 @@ def _solve_directly(records: DataFrame, tolerance: float) -> DataFrame:
 
 def _solve_by_passes(records: DataFrame, tolerance: float) -> DataFrame:
     """Newman's fixed-point iteration (2023), damped, with the scale corrected after each pass."""
-    totals = {"meetings": "sum(wins + losses)", "wins": "sum(wins)"}
-    earned = "1 / (own + 1) + sum(wins * other / (own + other))"
-    conceded = "1 / (own + 1) + sum(losses / (own + other))"
-    rated = records.groupBy("id").agg(*named(**totals, strength="1D"))
+    wins, losses, own, other, strength = map(F.col, ("wins", "losses", "own", "other", "strength"))
+    totals = {"meetings": F.sum(wins + losses), "wins": F.sum(wins)}
+    earned = 1 / (own + 1) + F.sum(wins * other / (own + other))
+    conceded = 1 / (own + 1) + F.sum(losses / (own + other))
+    rated = records.groupBy("id").agg(*named(**totals, strength=F.lit(1.0)))
     for _ in range(_MAX_STEPS):
         current = rated.select("id", "strength")
         proposed = materialize(
             records.join(current.toDF("id", "own"), "id")
             .join(current.toDF("opponent", "other"), "opponent")
             .groupBy("id", "own")
-            .agg(*named(**totals, strength=f"sqrt(own * ({earned}) / ({conceded}))"))
+            .agg(*named(**totals, strength=F.sqrt(own * earned / conceded)))
         )
-        [(scale, least, greatest)] = proposed.selectExpr(
-            "sum(1 / (strength + 1)) / sum(strength / (strength + 1))",
-            "min(strength / own)",
-            "max(strength / own)",
-        ).collect()
-        rated = proposed.selectExpr("id", *totals, f"strength * {scale}D AS strength")
+        scale, least, greatest = proposed.agg(
+            F.sum(1 / (strength + 1)) / F.sum(strength / (strength + 1)),
+            F.min(strength / own),
+            F.max(strength / own),
+        ).first()
+        rated = proposed.select("id", *totals, (strength * scale).alias("strength"))
         if max(abs(ratio - 1) for ratio in (scale, least, greatest)) < tolerance:
             return rated
     raise ArithmeticError("the strengths did not converge")

@@ -5,10 +5,10 @@ whatever follows the first value, and reads any value into a text field. Here te
 only if it is one complete JSON object, and a field of the wrong type is null.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
+from matchlake.functions.columns import ColumnOrName, as_column
 from matchlake.functions.sql import quoted, text_literal
 from matchlake.operators.sizing import tasks_to_parse
 from matchlake.schemas import BOOLEAN, STRING, record
@@ -22,15 +22,14 @@ _FRAME_END = '],"_matchlake_complete":true}'
 
 
 def parse_json(
-    rows: DataFrame, text: Column | str, schema: StructType, into: str = "json"
+    rows: DataFrame, text: ColumnOrName, schema: StructType, into: str = "json"
 ) -> DataFrame:
-    """Add ``into``: the UTF-8 JSON object in ``text`` as ``schema``, null where it is unreadable.
+    """Add ``into``: the JSON object in ``text`` as ``schema``, null where it is unreadable.
 
     Sound text is parsed once. Only text that made the parser stumble is read again, to tell a
     mistyped field from broken syntax. Works on streams.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    texts = rows.withColumn("_text", text.cast("string"))
+    texts = rows.withColumn("_text", as_column(text))
     if tasks := tasks_to_parse(rows):
         texts = texts.repartition(tasks)
 
@@ -43,7 +42,7 @@ def parse_json(
         careful = _parse_by_element("_text", schema)
         value = f"CASE WHEN {clean} THEN {value} WHEN {well_formed} THEN {careful} END"
     # Filters on parsed fields cannot be pushed below a generator, where each would parse again.
-    fenced = f"explode_outer(array(IF(is_valid_utf8(_text), {value}, NULL))) AS {quoted(into)}"
+    fenced = f"explode_outer(array({value})) AS {quoted(into)}"
     return texts.selectExpr("*", f"{_parse_framed(_wire_type(schema))} AS _framed").selectExpr(
         "* EXCEPT (_text, _framed)", fenced
     )

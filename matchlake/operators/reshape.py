@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.functions.sql import listed, quoted
+from matchlake.functions.columns import ColumnOrName
+from matchlake.functions.sql import quoted
 
 
 def flatten_children(
@@ -16,25 +18,20 @@ def flatten_children(
     ``position`` names the new column that holds the place in the array, from 0. With
     ``keep_childless`` a parent without children gives one row of null child fields.
     """
-    explode = "posexplode_outer" if keep_childless else "posexplode"
-    return (
-        parents.selectExpr("*", f"{explode}({quoted(children)}) AS ({quoted(position)}, _child)")
-        .selectExpr(f"* EXCEPT ({quoted(children)}, _child)", "_child.*")
-    )
+    explode = F.posexplode_outer if keep_childless else F.posexplode
+    exploded = parents.select("*", explode(children).alias(position, "_child"))
+    return exploded.selectExpr(f"* EXCEPT ({quoted(children)}, _child)", "_child.*")
 
 
-def zip_explode(rows: DataFrame, keep: Sequence[str], **arrays: str) -> DataFrame:
+def zip_explode(rows: DataFrame, keep: Sequence[str], /, **arrays: ColumnOrName) -> DataFrame:
     """Walk parallel arrays in step: one row per position, one column per keyword.
 
     Shorter arrays are padded with nulls, and a row in which any array is null gives nothing.
     """
-    zipped = f"inline(arrays_zip({', '.join(arrays.values())})) AS ({listed(arrays)})"
-    return rows.selectExpr(*keep, zipped)
+    return rows.select(*keep, F.inline(F.arrays_zip(*arrays.values())).alias(*arrays))
 
 
-def positional_wide(
-    parents: DataFrame, children: str, width: int, prefix: str = "p"
-) -> DataFrame:
+def positional_wide(parents: DataFrame, children: str, width: int, prefix: str = "p") -> DataFrame:
     """Spread the first ``width`` structs of ``children`` over columns ``p1_field``, ``p2_field``...
 
     Places beyond the end of the array are null.

@@ -1,10 +1,8 @@
 """Decisions that depend on how large a frame is: whether to broadcast it, and how to split it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.sql import quoted
-
 BROADCAST_LIMIT_BYTES = 64 << 20
 
 # Files up to this size are broadcast without being measured: they would have to unpack to 256
@@ -24,23 +22,18 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def row_bytes(rows: DataFrame) -> str:
-    """SQL for the size that a row of scalar columns takes in a hash table."""
-    fixed = _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
-    lengths = [
-        f"coalesce(octet_length({quoted(name)}), 0)"
-        for name, data_type in rows.dtypes
-        if data_type in ("string", "binary")
-    ]
-    return " + ".join([f"{fixed}L", *lengths])
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: the size that ``rows``, whose columns are scalars, take in a hash table."""
+    fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    return F.zeroifnull(F.sum(sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed)))
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether every executor can afford a copy of ``stored``, which is read straight from files."""
     if stored_bytes(stored) <= min(SMALL_FILE_BYTES, BROADCAST_LIMIT_BYTES):
         return True
-    [(size,)] = stored.selectExpr(f"coalesce(sum({row_bytes(stored)}), 0)").collect()
-    return size <= BROADCAST_LIMIT_BYTES
+    return stored.agg(total_bytes(stored)).first()[0] <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ Times are integers in a unit of the caller's choice. The timeline of a key is cu
 a key that holds much of the data is still spread over many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import floor_to, listed, named
+from matchlake.functions.columns import all_present, fan_out, floor_to, named
+
+Aggregate = Callable[[str], Column]
 
 
 def attach_next(
@@ -20,64 +23,54 @@ def attach_next(
     time, least first. Both inputs are read twice, so they should be cheap to scan.
     """
     payload = [name for name in events.columns if name not in (key, time)]
-    stamped = events.where(f"{key} IS NOT NULL AND {time} IS NOT NULL").selectExpr(
-        key, time, f"struct({listed([time, *payload])}) AS _event"
-    )
-    timeline = probes.unionByName(stamped, allowMissingColumns=True).selectExpr(
-        "*", f"{floor_to(time, block_width)} AS _block"
+    stamped = events.where(all_present(key, time)).select(
+        key, time, F.struct(time, *payload).alias("_event")
     )
-    later_blocks = (
-        f"PARTITION BY {key} ORDER BY _block DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    timeline = probes.unionByName(stamped, allowMissingColumns=True).withColumn(
+        "_block", floor_to(time, block_width)
     )
+    rest_of_block = Window.partitionBy(key, "_block").orderBy(F.desc(time))
+    later_blocks = _preceding(Window.partitionBy(key).orderBy(F.desc("_block")))
     beyond = (
         timeline.groupBy(key, "_block")
-        .agg(*named(_first="min(_event)"))
-        .selectExpr(key, "_block", f"min(_first) OVER ({later_blocks}) AS _beyond")
+        .agg(F.min("_event").alias("_first"))
+        .select(key, "_block", F.min("_first").over(later_blocks).alias("_beyond"))
     )
-    within = f"min(_event) OVER (PARTITION BY {key}, _block ORDER BY {time} DESC) AS _within"
+    found = F.coalesce("_within", "_beyond")
     return (
-        timeline.selectExpr("*", within)
-        .where("_event IS NULL")
+        timeline.withColumn("_within", F.min("_event").over(rest_of_block))
+        .where(F.isnull("_event"))
         .join(beyond, [key, "_block"], "left")
-        .selectExpr(
-            *probes.columns, *[f"coalesce(_within, _beyond).{name} AS {name}" for name in payload]
-        )
+        .select(*probes.columns, *[found[name].alias(name) for name in payload])
     )
 
 
 def summarize_following(
-    probes: DataFrame, events: DataFrame, /, key: str, time: str, span: int, **aggregates: str
+    probes: DataFrame, events: DataFrame, /, key: str, time: str, span: int, **totals: Aggregate
 ) -> DataFrame:
     """Summarize, for each distinct probe, its key's events from its time to ``span`` later.
 
-    Both ends count. ``aggregates`` maps event columns to ``sum``, ``min`` or ``max``; they are null
+    Both ends count. ``totals`` maps event columns to ``F.sum``, ``F.min`` or ``F.max``, each null
     for a probe without events. With blocks as wide as ``span``, every interval is the tail of one
     block plus the head of the next, and running totals give both in linear time.
     """
-    block = floor_to(time, span)
+    at, block = F.col(time), floor_to(time, span)
 
-    def halves(head_shift: int) -> str:
-        tail = f"struct({block} AS _block, 'tail' AS _half, -{time} AS _reach)"
-        head = (
-            f"struct({block} + {head_shift} AS _block, 'head' AS _half, "
-            f"{time} + {head_shift} AS _reach)"
+    def halves(shift: int) -> Column:
+        return fan_out(
+            {"_half": F.lit("tail"), "_block": block, "_reach": -at},
+            {"_half": F.lit("head"), "_block": block + shift, "_reach": at + shift},
         )
-        return f"inline(array({tail}, {head}))"
 
-    timeline = probes.selectExpr("*", "true AS _is_probe", halves(span)).unionByName(
-        events.where(f"{key} IS NOT NULL AND {time} IS NOT NULL").selectExpr(
-            key, *aggregates, halves(0)
-        ),
-        allowMissingColumns=True,
-    )
-    reached = f"PARTITION BY {key}, _block, _half ORDER BY _reach"
-    totals = {name: f"{function}({name})" for name, function in aggregates.items()}
-    running = [f"{total} OVER ({reached}) AS {name}" for name, total in totals.items()]
+    asking = probes.select("*", F.lit(True).alias("_is_probe"), halves(span))
+    counted = events.where(all_present(key, time)).select(key, *totals, halves(0))
+    reached = Window.partitionBy(key, "_block", "_half").orderBy("_reach")
     return (
-        timeline.selectExpr(*probes.columns, "_is_probe", *running)
+        asking.unionByName(counted, allowMissingColumns=True)
+        .withColumns({name: total(name).over(reached) for name, total in totals.items()})
         .where("_is_probe")
         .groupBy(*probes.columns)
-        .agg(*named(**totals))
+        .agg(*[total(name).alias(name) for name, total in totals.items()])
     )
 
 
@@ -89,15 +82,18 @@ def merge_spans(
     Spans that begin within the same stretch of ``gap`` always merge, so they are combined first.
     That leaves a key one row per stretch to put in order, however many spans it had.
     """
-    merged = named(**{first: f"min({first})", last: f"max({last})", weight: f"sum({weight})"})
-    in_order = f"PARTITION BY {listed(key)} ORDER BY {first}"
-    reach = f"max({last}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    merged = named(**{first: F.min(first), last: F.max(last), weight: F.sum(weight)})
+    in_order = Window.partitionBy(*key).orderBy(first)
     return (
-        spans.groupBy(*key, *named(_stretch=floor_to(first, gap)))
+        spans.groupBy(*key, floor_to(first, gap).alias("_stretch"))
         .agg(*merged)
-        .selectExpr("*", f"{first} - {reach} > {gap} AS _opens")
-        .selectExpr("*", f"count_if(_opens) OVER ({in_order}) AS _span")
+        .withColumn("_opens", F.col(first) - F.max(last).over(_preceding(in_order)) > gap)
+        .withColumn("_span", F.count_if("_opens").over(in_order))
         .groupBy(*key, "_span")
         .agg(*merged)
         .drop("_span")
     )
+
+
+def _preceding(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -1 +1 @@
-"""Batch jobs: loads, repairs, audits and reports."""
+"""Batch jobs that move, repair and audit the data on its way from the service to its readers."""

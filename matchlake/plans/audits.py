@@ -1,9 +1,10 @@
 """Audits of the source table and of the documents it was filled from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.players import IN_STANDARD_SLOT, STANDARD_SLOTS, player_win
-from matchlake.functions.sql import named
+from matchlake.functions.columns import bigint, differ, named, sum_if
+from matchlake.functions.players import STANDARD_SLOTS, in_standard_slot, picked_hero, player_win
 from matchlake.operators.keyed import count_copies
 from matchlake.schemas import BOOLEAN, INT, MATCH, SOURCE_ROW, pick, record
 from matchlake.sources.documents import newest_per_match, parse_documents, player_rows
@@ -23,11 +24,12 @@ _FAULTS = [
 
 def match_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matches whose rows are not ten consistent players, with a count of each fault."""
-    versions = count_copies(source_rows(spark, data_dir).where("match_id IS NOT NULL"))
+    versions = count_copies(source_rows(spark, data_dir).where(F.isnotnull("match_id")))
+    has_repeats = F.col("stored_rows") > F.col("distinct_rows")
     return (
         _slot_faults(versions)
         .join(_repeated_heroes(versions), "match_id")
-        .where(f"stored_rows > distinct_rows OR {' + '.join(_FAULTS)} > 0 OR no_result")
+        .where(has_repeats | (F.greatest(*_FAULTS) > 0) | F.col("no_result"))
         .select("match_id", "stored_rows", "distinct_rows", *_FAULTS, "no_result")
     )
 
@@ -37,32 +39,31 @@ def document_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     documents = materialize(
         newest_per_match(parse_documents(read_table(spark, data_dir, "match_documents")))
     )
-    expected = player_rows(documents).selectExpr(*SOURCE_ROW.names, "fetch_id", "false AS stored")
+    row = F.struct(*SOURCE_ROW.names).alias("row")
+    expected = player_rows(documents).select(row, "fetch_id", F.lit(False).alias("stored"))
     stored = (
         source_rows(spark, data_dir)
         .join(documents.select("match_id"), "match_id", "left_semi")
-        .selectExpr("*", "true AS stored")
+        .select(row, F.lit(True).alias("stored"))
+    )
+    status = (
+        F.when(F.col("in_both") + F.col("only_in_table") == 0, "missing")
+        .when(F.col("only_in_table") > 0, "different")
+        .when(F.col("only_in_document") > 0, "incomplete")
+        .otherwise("equal")
     )
-    status = """
-        CASE WHEN in_both + only_in_table = 0 THEN 'missing'
-             WHEN only_in_table > 0 THEN 'different'
-             WHEN only_in_document > 0 THEN 'incomplete'
-             ELSE 'equal'
-        END AS status"""
     return (
         expected.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*SOURCE_ROW.names)
-        .agg(*named(fetch_id="max(fetch_id)", stored="max(stored)"))
-        .groupBy("match_id")
+        .groupBy("row")
+        .agg(*named(fetch_id=F.max("fetch_id"), stored=F.bool_or("stored")))
+        .groupBy("row.match_id")
         .agg(
-            *named(
-                fetch_id="max(fetch_id)",
-                in_both="count_if(stored AND fetch_id IS NOT NULL)",
-                only_in_document="count_if(NOT stored)",
-                only_in_table="count_if(fetch_id IS NULL)",
-            )
+            F.max("fetch_id").alias("fetch_id"),
+            F.count_if(F.col("stored") & F.isnotnull("fetch_id")).alias("in_both"),
+            F.count_if(~F.col("stored")).alias("only_in_document"),
+            F.count_if(F.isnull("fetch_id")).alias("only_in_table"),
         )
-        .selectExpr("*", status)
+        .withColumn("status", status)
     )
 
 
@@ -81,37 +82,38 @@ def outcome_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         player_rows(parsed)
         .groupBy(*verdicts)
-        .agg(*named(players="count(*)", documents="count(DISTINCT fetch_id)"))
+        .agg(*named(players=F.count("*"), documents=F.count_distinct("fetch_id")))
     )
 
 
 def _slot_faults(versions: DataFrame) -> DataFrame:
-    bounds = {f"{end}_{name}": f"{end}({name})" for name in _SHARED for end in ("min", "max")}
-    mixed = " + ".join(f"IF(min(min_{name}) != max(max_{name}), 1L, 0L)" for name in _SHARED)
+    least = [F.min(name).alias(f"min_{name}") for name in _SHARED]
+    greatest = [F.max(name).alias(f"max_{name}") for name in _SHARED]
+    mixed = [differ(F.min(f"min_{name}"), F.max(f"max_{name}")).cast("int") for name in _SHARED]
+    is_odd = F.isnull("player_slot") | ~in_standard_slot()
+    has_conflict = F.isnotnull("player_slot") & (F.col("versions") > 1)
     return (
         versions.groupBy("match_id", "player_slot")
-        .agg(*named(copies="sum(copies)", versions="count(*)", **bounds))
+        .agg(*named(copies=F.sum("copies"), versions=F.count("*")), *least, *greatest)
         .groupBy("match_id")
         .agg(
-            *named(
-                stored_rows="sum(copies)",
-                distinct_rows="sum(versions)",
-                missing_slots=f"{len(STANDARD_SLOTS)} - count_if({IN_STANDARD_SLOT})",
-                odd_slot_rows=f"sum(IF({IN_STANDARD_SLOT}, 0, versions))",
-                conflicting_slots="count_if(player_slot IS NOT NULL AND versions > 1)",
-                mixed_columns=mixed,
-                no_result="count(min_radiant_win) = 0",
-            )
+            F.sum("copies").alias("stored_rows"),
+            F.sum("versions").alias("distinct_rows"),
+            (len(STANDARD_SLOTS) - F.count_if(~is_odd)).alias("missing_slots"),
+            sum_if(is_odd, "versions").alias("odd_slot_rows"),
+            F.count_if(has_conflict).alias("conflicting_slots"),
+            sum(mixed, bigint(0)).alias("mixed_columns"),
+            (F.count("min_radiant_win") == 0).alias("no_result"),
         )
     )
 
 
 def _repeated_heroes(versions: DataFrame) -> DataFrame:
     # Using ``copies`` here too makes both readers of ``versions`` share one scan and one shuffle.
-    repeated = "hero_id > 0 AND sum(copies) > 1 AND min(player_slot) != max(player_slot)"
+    in_several_slots = (F.sum("copies") > 1) & (F.min("player_slot") != F.max("player_slot"))
     return (
         versions.groupBy("match_id", "hero_id")
-        .agg(*named(repeated=repeated))
+        .agg((picked_hero() & in_several_slots).alias("repeated"))
         .groupBy("match_id")
-        .agg(*named(repeated_heroes="count_if(repeated)"))
+        .agg(F.count_if("repeated").alias("repeated_heroes"))
     )

@@ -1,19 +1,25 @@
 """The day table: one compact row per match and account, laid out by calendar day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.items import as_set, pack_array
-from matchlake.functions.players import KNOWN_ACCOUNT, player_win
-from matchlake.functions.sql import all_present, named
+from matchlake.functions.columns import all_present, named, sum_if
+from matchlake.functions.items import as_set, packed_items
+from matchlake.functions.players import known_account, player_win
 from matchlake.functions.time import calendar_columns, utc_date
 from matchlake.operators.keyed import latest_per_key, top_per_group
 from matchlake.operators.reshape import conform
-from matchlake.plans.serving_rows import name_heroes, name_items
-from matchlake.schemas import DAY_ROW, ITEM_SLOTS, MATCH, PLAYER, pick, record
+from matchlake.schemas import DAY_ROW, MATCH, PLAYER, pick, record
 from matchlake.sinks.keyed_table import KeyedTable, keep_latest
 from matchlake.sinks.table import Batch
-from matchlake.sources.dictionaries import HEROES, ITEMS, hero_names, item_names
+from matchlake.sources.dictionaries import (
+    HEROES,
+    ITEMS,
+    hero_names,
+    item_names,
+    name_heroes,
+    name_items,
+)
 from matchlake.sources.documents import WRITE_ORDER, parse_documents, player_rows
 from matchlake.sources.tables import read_table
 from matchlake.workspace import cached, materialize, output_folder
@@ -31,7 +37,7 @@ def day_rows(documents: DataFrame, heroes: DataFrame, items: DataFrame) -> DataF
     ``items`` holds the names of all ten slots, nulls and repeats included. Works on streams.
     """
     players = name_items(name_heroes(player_rows(parse_documents(documents)), heroes), items)
-    derived = named(items=pack_array(ITEM_SLOTS), win=player_win())
+    derived = named(items=packed_items(), win=player_win())
     return conform(players.select("*", *calendar_columns("start_time"), *derived), _STORED_ROW)
 
 
@@ -49,7 +55,7 @@ class DayTable:
             DAY_KEY,
             keep_latest(*WRITE_ORDER.names),
             partition_by=CALENDAR,
-            sort_by=[F.desc("match_id"), F.desc("account_id")],
+            sort_by=_newest_first(),
         )
         self.rejected = KeyedTable(
             spark, f"{folder}/rejected", _STORED_ROW, ["fetch_id", "player_index"], keep_latest()
@@ -106,27 +112,30 @@ def day_table_newest_page(spark: SparkSession, data_dir: str) -> DataFrame:
         *calendar_columns("start_time"), "match_id", "account_id", *shown, *WRITE_ORDER.names
     )
     kept = latest_per_key(rows.where(all_present(*DAY_KEY)), DAY_KEY, WRITE_ORDER.names)
-    page = top_per_group(kept, CALENDAR, "match_id DESC, account_id DESC", PAGE_SIZE)
+    page = top_per_group(kept, CALENDAR, _newest_first(), PAGE_SIZE)
     return page.select(*CALENDAR, "place", "match_id", "account_id", *shown)
 
 
 def day_key_collapse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per day, the seats that the day table loses because its key holds the account id."""
+    lost = F.col("seats") - 1
     return (
         read_table(spark, data_dir, "match_data")
         .where(all_present("start_time", "match_id"))
         .select(utc_date("start_time").alias("start_date"), "match_id", "account_id", "player_slot")
         .distinct()
         .groupBy("start_date", "match_id", "account_id")
-        .agg(*named(seats="count(*)"))
+        .agg(F.count("*").alias("seats"))
         .groupBy("start_date")
         .agg(
-            *named(
-                seats="sum(seats)",
-                no_account="sum(IF(account_id IS NULL, seats, 0))",
-                kept_rows="count(account_id)",
-                lost_anonymous=f"sum(IF(NOT {KNOWN_ACCOUNT}, seats - 1, 0))",
-                lost_other=f"sum(IF({KNOWN_ACCOUNT}, seats - 1, 0))",
-            )
+            F.sum("seats").alias("seats"),
+            sum_if(F.isnull("account_id"), "seats").alias("no_account"),
+            F.count("account_id").alias("kept_rows"),
+            sum_if(~known_account(), lost).alias("lost_anonymous"),
+            sum_if(known_account(), lost).alias("lost_other"),
         )
     )
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc("match_id"), F.desc("account_id")]

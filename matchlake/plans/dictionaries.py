@@ -1,8 +1,10 @@
 """Building, refreshing and checking the hero and item dictionaries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import listed, named
+from matchlake.functions.columns import differ, named, only_if
+from matchlake.operators.keyed import count_copies
 from matchlake.operators.reshape import conform
 from matchlake.operators.sizing import broadcast_if_small
 from matchlake.schemas import INPUT_TABLES, ITEM_SLOTS
@@ -30,21 +32,20 @@ def refreshed(dictionary: Dictionary, spark: SparkSession, data_dir: str) -> Dat
     Entries that the pull lacks are kept as ``retired``, because old matches still use them.
     Without a usable pull everything is ``unchanged``.
     """
-    names = listed(name for name in INPUT_TABLES[dictionary.table].names if name != "id")
-    deployed = dictionary.deployed(spark, data_dir).selectExpr("id", f"struct({names}) AS old")
-    pulled = dictionary.pulled(spark, data_dir).selectExpr("id", f"struct({names}) AS new")
+    names = F.struct(*[name for name in INPUT_TABLES[dictionary.table].names if name != "id"])
+    deployed = dictionary.deployed(spark, data_dir).select("id", names.alias("old"))
+    pulled = dictionary.pulled(spark, data_dir).select("id", names.alias("new"))
     usable = dictionary.usable_pulls(read_table(spark, data_dir, "catalog_documents"))
-    status = """
-        CASE WHEN old IS NULL THEN 'added'
-             WHEN usable_pulls = 0 OR old <=> new THEN 'unchanged'
-             WHEN new IS NULL THEN 'retired'
-             ELSE 'renamed'
-        END AS status"""
+    status = (
+        F.when(F.isnull("old"), "added")
+        .when((usable.agg(F.count("*")).scalar() == 0) | ~differ("old", "new"), "unchanged")
+        .when(F.isnull("new"), "retired")
+        .otherwise("renamed")
+    )
     return (
         deployed.join(pulled, "id", "full")
-        .withColumn("usable_pulls", usable.selectExpr("count(*)").scalar())
-        .selectExpr("id", "coalesce(new, old) AS entry", status)
-        .selectExpr(f"'{dictionary.kind}' AS kind", "id", "entry.*", "status")
+        .select("id", *named(entry=F.coalesce("new", "old"), status=status))
+        .select(F.lit(dictionary.kind).alias("kind"), "id", "entry.*", "status")
     )
 
 
@@ -80,29 +81,28 @@ def dictionary_refresh_merge(
 
 def unknown_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hero and item ids in the source table that lookups silently turn into null."""
-    heroes = HEROES.deployed(spark, data_dir).selectExpr("true AS is_hero", "id")
-    items = ITEMS.deployed(spark, data_dir).selectExpr("false AS is_hero", "id")
+    heroes = HEROES.deployed(spark, data_dir).select(F.lit(True).alias("is_hero"), "id")
+    items = ITEMS.deployed(spark, data_dir).select(F.lit(False).alias("is_hero"), "id")
     # Repeated rows are dropped only among the few uses that survive the dictionaries.
     unknown_uses = (
         read_table(spark, data_dir, "match_data")
-        .selectExpr("*", f"posexplode(array(hero_id, {listed(ITEM_SLOTS)})) AS (place, id)")
-        .where("id != 0")
-        .selectExpr("*", "place = 0 AS is_hero")
+        .select("*", F.posexplode(F.array("hero_id", *ITEM_SLOTS)).alias("place", "id"))
+        .where(F.col("id") != 0)
+        .withColumn("is_hero", F.col("place") == 0)
         .join(broadcast_if_small(heroes.unionByName(items)), ["is_hero", "id"], "left_anti")
-        .distinct()
     )
-    return unknown_uses.groupBy(*named(kind="IF(is_hero, 'hero', 'item')"), "id").agg(
-        *named(
-            uses="count(*)",
-            matches="count(DISTINCT match_id)",
-            first_start="min(start_time)",
-            last_start="max(start_time)",
+    return (
+        count_copies(unknown_uses)
+        .groupBy(F.when(F.col("is_hero"), "hero").otherwise("item").alias("kind"), "id")
+        .agg(
+            *named(uses=F.count("*"), matches=F.count_distinct("match_id")),
+            *named(first_start=F.min("start_time"), last_start=F.max("start_time")),
         )
     )
 
 
 def _with_unique_ids(entries: DataFrame) -> DataFrame:
     """``entries``, failing whichever write finds a null or repeated id among them."""
-    sound = "count(id) OVER (PARTITION BY id) = 1"
-    fault = "concat('dictionary id ', coalesce(CAST(id AS STRING), 'null'), ' is not unique')"
-    return entries.selectExpr(f"IF({sound}, id, raise_error({fault})) AS id", "* EXCEPT (id)")
+    is_unique = F.count("id").over(Window.partitionBy("id")) == 1
+    fault = F.raise_error(F.format_string("dictionary id %s is not unique", "id"))
+    return entries.withColumn("id", only_if(is_unique, "id").otherwise(fault))

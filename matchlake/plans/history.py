@@ -1,8 +1,9 @@
 """Every version of each player row, with the period in which it was valid."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import floor_to, listed, named
+from matchlake.functions.columns import differ, floor_to, named, only_if
 from matchlake.sinks.table import store
 from matchlake.sources.changes import row_events
 from matchlake.sources.tables import read_table
@@ -14,9 +15,6 @@ TRACKED = ["account_id", "hero_id", "leaver_status", "gold_per_min", "xp_per_min
 
 OFFSET_BLOCKS = 1 << 14
 
-_WITHIN_BLOCK = f"PARTITION BY {listed(SEAT)}, block ORDER BY at.msg_offset"
-_ACROSS_BLOCKS = f"PARTITION BY {listed(SEAT)} ORDER BY block"
-
 
 def version_history(messages: DataFrame, blocks: int = OFFSET_BLOCKS) -> DataFrame:
     """One row per version of a seat's tracked values, from the message that opened it.
@@ -25,33 +23,28 @@ def version_history(messages: DataFrame, blocks: int = OFFSET_BLOCKS) -> DataFra
     tasks. Only one summary per block is put in order across the whole topic.
     """
     offsets = offset_range(messages)
-    width = (offsets.stop - offsets.start) // blocks + 1
-    steps = materialize(_steps(messages, width))
-    changes = steps.join(_block_context(steps), [*SEAT, "block"]).where(
-        "NOT (leads_block AND repeats_earlier_block)"
-    )
+    steps = materialize(_steps(messages, (offsets.stop - offsets.start) // blocks + 1))
+    version = F.col("earlier_versions") + F.count("state").over(_within_block())
+    closed = F.coalesce(F.lead("at").over(_within_block()), "change_after_block")
     return (
-        changes.selectExpr(
-            "*",
-            f"CAST(earlier_versions + count(state) OVER ({_WITHIN_BLOCK}) AS INT) AS version",
-            f"coalesce(lead(at) OVER ({_WITHIN_BLOCK}), change_after_block) AS closed",
-        )
-        .where("state IS NOT NULL")
-        .selectExpr(
+        steps.join(_block_context(steps), [*SEAT, "block"])
+        .where(~(F.col("leads_block") & F.col("repeats_earlier_block")))
+        .withColumns({"version": version.cast("int"), "closed": closed})
+        .where(F.isnotnull("state"))
+        .select(
             *SEAT,
             "version",
             "state.*",
-            "at.msg_offset AS from_offset",
-            "closed.msg_offset AS to_offset",
-            "at.msg_time AS valid_from",
-            "closed.msg_time AS valid_to",
+            *named(from_offset="at.msg_offset", to_offset="closed.msg_offset"),
+            *named(valid_from="at.msg_time", valid_to="closed.msg_time"),
         )
     )
 
 
 def state_at(history: DataFrame, offset: int) -> DataFrame:
     """The versions that were valid right after the message at ``offset``."""
-    return history.where(f"from_offset <= {offset} AND (to_offset IS NULL OR to_offset > {offset})")
+    still_open = F.isnull("to_offset") | (F.col("to_offset") > offset)
+    return history.where((F.col("from_offset") <= offset) & still_open)
 
 
 def row_version_history(
@@ -62,6 +55,10 @@ def row_version_history(
     return store(history, f"{output_folder(spark, out_dir)}/history")
 
 
+def _within_block() -> WindowSpec:
+    return Window.partitionBy(*SEAT, "block").orderBy("msg_offset")
+
+
 def _steps(messages: DataFrame, block_width: int) -> DataFrame:
     """Each block's first event, and the later ones that change the seat's ``state``.
 
@@ -69,47 +66,41 @@ def _steps(messages: DataFrame, block_width: int) -> DataFrame:
     """
     return (
         row_events(messages, SEAT, TRACKED)
-        .selectExpr(
+        .select(
             *SEAT,
-            f"{floor_to('msg_offset', block_width)} AS block",
-            "struct(msg_offset, msg_time) AS at",
-            f"IF(present, struct({listed(TRACKED)}), NULL) AS state",
-        )
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({_WITHIN_BLOCK}) = 1 AS leads_block",
-            f"state <=> lag(state) OVER ({_WITHIN_BLOCK}) AS repeats",
+            "msg_offset",
+            floor_to("msg_offset", block_width).alias("block"),
+            F.struct("msg_offset", "msg_time").alias("at"),
+            only_if("present", F.struct(*TRACKED)).alias("state"),
         )
-        .where("leads_block OR NOT repeats")
-        .drop("repeats")
+        .withColumn("leads_block", F.row_number().over(_within_block()) == 1)
+        .withColumn("changes", differ("state", F.lag("state").over(_within_block())))
+        .where(F.col("leads_block") | F.col("changes"))
+        .drop("changes")
     )
 
 
 def _block_context(steps: DataFrame) -> DataFrame:
     """What each block of a seat has to know about the blocks before and after it."""
     summaries = steps.groupBy(*SEAT, "block").agg(
-        *named(
-            first_state="min_by(state, at.msg_offset)",
-            last_state="max_by(state, at.msg_offset)",
-            first_step="min(at)",
-            second_step="min(at) FILTER (WHERE NOT leads_block)",
-            writes="count(state)",
-        )
+        F.min_by("state", "msg_offset").alias("first_state"),
+        F.max_by("state", "msg_offset").alias("last_state"),
+        F.min("at").alias("first_step"),
+        F.min(only_if(~F.col("leads_block"), "at")).alias("second_step"),
+        F.count("state").alias("writes"),
     )
-    return (
-        summaries.selectExpr(
-            "*", f"first_state <=> lag(last_state) OVER ({_ACROSS_BLOCKS}) AS repeats_earlier_block"
-        )
-        .selectExpr(
-            "*",
-            "writes - IF(repeats_earlier_block AND first_state IS NOT NULL, 1, 0) AS versions",
-            "IF(repeats_earlier_block, second_step, first_step) AS first_change",
-        )
-        .selectExpr(
-            *SEAT,
-            "block",
-            "repeats_earlier_block",
-            f"sum(versions) OVER ({_ACROSS_BLOCKS}) - versions AS earlier_versions",
-            f"lead(first_change) IGNORE NULLS OVER ({_ACROSS_BLOCKS}) AS change_after_block",
-        )
+    in_order = Window.partitionBy(*SEAT).orderBy("block")
+    later = Window.partitionBy(*SEAT).orderBy(F.desc("block"))
+    repeats = F.col("repeats_earlier_block")
+    versions = F.col("writes") - (repeats & F.isnotnull("first_state")).cast("int")
+    first_change = only_if(repeats, "second_step").otherwise(F.col("first_step"))
+    next_change = F.min(first_change).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    return summaries.withColumn(
+        "repeats_earlier_block", ~differ("first_state", F.lag("last_state").over(in_order))
+    ).select(
+        *SEAT,
+        "block",
+        repeats,
+        (F.sum(versions).over(in_order) - versions).alias("earlier_versions"),
+        next_change.alias("change_after_block"),
     )

@@ -1,6 +1,7 @@
 """From the poller's kept responses to rows of the source table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.functions.time import MICROS_PER_SECOND, epoch_micros
 from matchlake.operators.lookup import lacking_key
@@ -8,7 +9,7 @@ from matchlake.operators.reshape import conform
 from matchlake.operators.temporal import attach_next
 from matchlake.schemas import FETCH, INT, LONG, MATCH, SOURCE_ROW, STRING, record
 from matchlake.sinks.table import Sink, Table, store
-from matchlake.sources.documents import HAS_PLAYERS, parse_documents, player_rows
+from matchlake.sources.documents import has_players, parse_documents, player_rows
 from matchlake.sources.listings import parse_listings
 from matchlake.sources.tables import read_table
 from matchlake.workspace import materialize, output_folder
@@ -51,16 +52,15 @@ def poll_and_land_latest(
     """
     folder = output_folder(spark, out_dir)
     listings = parse_listings(read_table(spark, data_dir, "match_listings"), "match_id")
-    polls = listings.selectExpr(
-        "poll_id", "polled_at", "array_max(matches.match_id) AS requested_match_id"
-    )
+    latest_match = F.array_max("matches.match_id").alias("requested_match_id")
+    polls = listings.select("poll_id", "polled_at", latest_match)
     details = materialize(
-        parse_documents(read_table(spark, data_dir, "match_documents")).where(HAS_PLAYERS)
+        parse_documents(read_table(spark, data_dir, "match_documents")).where(has_players())
     )
     answers = materialize(_first_fetch_after_poll(materialize(polls), details))
 
-    reason = "IF(requested_match_id IS NULL, 'no_latest_match', 'no_details') AS reason"
-    unanswered = answers.where("fetch_id IS NULL").selectExpr(*polls.columns, reason)
+    reason = F.when(F.isnull("requested_match_id"), "no_latest_match").otherwise("no_details")
+    unanswered = answers.where(F.isnull("fetch_id")).select(*polls.columns, reason.alias("reason"))
     store(unanswered, f"{folder}/unanswered")
     landed = player_rows(answers.select("poll_id", "fetch_id").join(details, "fetch_id"))
     return store(conform(landed, POLLED_ROW), f"{folder}/rows")
@@ -78,9 +78,9 @@ def _first_fetch_after_poll(polls: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _documents_without_rows(parsed: DataFrame) -> DataFrame:
-    reason = """
-        CASE WHEN NOT readable THEN 'unreadable'
-             WHEN error IS NOT NULL THEN 'error_response'
-             ELSE 'no_players'
-        END AS reason"""
-    return parsed.where(f"NOT {HAS_PLAYERS}").selectExpr(*FETCH.names, reason)
+    reason = (
+        F.when(~F.col("readable"), "unreadable")
+        .when(F.isnotnull("error"), "error_response")
+        .otherwise("no_players")
+    )
+    return parsed.where(~has_players()).select(*FETCH.names, reason.alias("reason"))

@@ -1,15 +1,16 @@
 """Reports on the poller: what it saw listed, what it still owes, and what its calls cost."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.sql import named
+from matchlake.functions.columns import fan_out, named, only_if
+from matchlake.functions.items import as_set
 from matchlake.operators.keyed import latest_per_key, sum_per_key
 from matchlake.operators.reshape import flatten_children
 from matchlake.schemas import MATCH, PLAYER, pick
 from matchlake.sinks.table import store
 from matchlake.sources.changes import parse_changes
-from matchlake.sources.documents import HAS_PLAYERS, parse_documents
+from matchlake.sources.documents import has_players, parse_documents
 from matchlake.sources.listings import parse_listings
 from matchlake.sources.tables import read_table
 from matchlake.workspace import output_folder
@@ -24,17 +25,17 @@ _ENTRY_FIELDS = ["match_seq_num", "start_time", "lobby_type"]
 def listed_matches(listings: DataFrame, *fields: str) -> DataFrame:
     """One row per listed entry with a match id, with its poll and its place on the page."""
     pages = parse_listings(listings, "match_id", *fields)
-    return flatten_children(pages, "matches", "entry_index").where("match_id IS NOT NULL")
+    return flatten_children(pages, "matches", "entry_index").where(F.isnotnull("match_id"))
 
 
 def latest_listed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten greatest match ids over all listings, as they were last listed."""
     entries = listed_matches(read_table(spark, data_dir, "match_listings"), *_ENTRY_FIELDS)
     return (
-        latest_per_key(entries, ["match_id"], _LISTED_ORDER, polls="count(DISTINCT poll_id)")
+        latest_per_key(entries, ["match_id"], _LISTED_ORDER, polls=F.count_distinct("poll_id"))
         .orderBy(F.desc("match_id"))
         .limit(LATEST_MATCHES)
-        .selectExpr("*", "row_number() OVER (ORDER BY match_id DESC) AS place")
+        .withColumn("place", F.row_number().over(Window.orderBy(F.desc("match_id"))))
         .select("place", "match_id", *_ENTRY_FIELDS, "polls")
     )
 
@@ -58,34 +59,29 @@ def unfetched_match_backlog(
     What the four tables know about a match is stacked and reduced by one aggregation, which needs
     a single shuffle and shrinks a much repeated match before it.
     """
-    listed = parse_listings(read_table(spark, data_dir, "match_listings"), "match_id").selectExpr(
-        "explode(array_except(matches.match_id, array(NULL))) AS match_id", "polled_at"
-    )
-    stored = read_table(spark, data_dir, "match_data")
+    yes, no = F.lit(True), F.lit(False)
+    pages = parse_listings(read_table(spark, data_dir, "match_listings"), "match_id")
     changes = parse_changes(read_table(spark, data_dir, "change_messages"), "after")
-    asked_and_answered = (
-        f"stack(2, requested_match_id, true, false, match_id, false, {HAS_PLAYERS}) "
-        "AS (match_id, asked, arrived)"
+    asked_and_answered = fan_out(
+        {"match_id": "requested_match_id", "asked": yes, "arrived": no},
+        {"match_id": "match_id", "asked": no, "arrived": has_players()},
     )
-    facts = listed
+    facts = pages.select(F.explode(as_set("matches.match_id")).alias("match_id"), "polled_at")
     for more in (
-        stored.selectExpr("match_id", "true AS arrived"),
-        changes.selectExpr("after.match_id", "true AS arrived"),
-        _fetch_outcomes(spark, data_dir).selectExpr(asked_and_answered),
+        read_table(spark, data_dir, "match_data").select("match_id", yes.alias("arrived")),
+        changes.select("after.match_id", yes.alias("arrived")),
+        _fetch_outcomes(spark, data_dir).select(asked_and_answered),
     ):
         facts = facts.unionByName(more, allowMissingColumns=True)
     backlog = (
         facts.groupBy("match_id")
         .agg(
-            *named(
-                first_listed="min(polled_at)",
-                last_listed="max(polled_at)",
-                polls="count(polled_at)",
-                failed_fetches="count_if(asked)",
-                arrivals="count_if(arrived)",
-            )
+            *named(first_listed=F.min("polled_at"), last_listed=F.max("polled_at")),
+            F.count("polled_at").alias("polls"),
+            F.count_if("asked").alias("failed_fetches"),
+            F.count_if("arrived").alias("arrivals"),
         )
-        .where("polls > 0 AND arrivals = 0")
+        .where((F.col("polls") > 0) & (F.col("arrivals") == 0))
         .drop("arrivals")
     )
     return store(backlog, f"{output_folder(spark, out_dir)}/backlog")
@@ -93,37 +89,29 @@ def unfetched_match_backlog(
 
 def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's calls against the service's limit, and those lost to failures or repeats."""
+    calls, successes = F.count("*"), F.count_if("succeeded")
     listing_days = (
         parse_listings(read_table(spark, data_dir, "match_listings"), "match_id")
-        .groupBy(*named(call_date="CAST(polled_at AS DATE)"))
-        .agg(
-            *named(
-                listing_calls="count(*)",
-                detail_calls="0L",
-                failed_calls="count(*) - count_if(size(matches) > 0)",
-                repeat_calls="0L",
-            )
-        )
+        .withColumn("succeeded", F.size("matches") > 0)
+        .groupBy(F.col("polled_at").cast("date").alias("call_date"))
+        .agg(*named(listing_calls=calls, failed_calls=calls - successes))
     )
     # All of a match's successes are repeats but one, which fell on its first day with any.
-    first_day = "min(IF(successes > 0, call_date, NULL)) OVER (PARTITION BY requested_match_id)"
+    of_match = Window.partitionBy("requested_match_id")
+    first_day = F.min(only_if(F.col("successes") > 0, "call_date")).over(of_match)
     detail_days = (
         _fetch_outcomes(spark, data_dir)
-        .groupBy("requested_match_id", *named(call_date="CAST(fetched_at AS DATE)"))
-        .agg(*named(calls="count(*)", successes=f"count_if({HAS_PLAYERS})"))
-        .select(
-            "call_date",
-            *named(
-                listing_calls="0L",
-                detail_calls="calls",
-                failed_calls="calls - successes",
-                repeat_calls=f"successes - IF(call_date = {first_day}, 1, 0)",
-            ),
-        )
+        .withColumn("succeeded", has_players())
+        .groupBy("requested_match_id", F.col("fetched_at").cast("date").alias("call_date"))
+        .agg(*named(detail_calls=calls, failed_calls=calls - successes, successes=successes))
+        .withColumn("firsts", F.equal_null("call_date", first_day).cast("int"))
+        .withColumn("repeat_calls", F.col("successes") - F.col("firsts"))
     )
-    return sum_per_key(listing_days.unionByName(detail_days), ["call_date"]).selectExpr(
-        "*", f"(listing_calls + detail_calls) / {DAILY_CALL_LIMIT} AS quota_share"
+    days = listing_days.unionByName(detail_days, allowMissingColumns=True).select(
+        "call_date", "listing_calls", "detail_calls", "failed_calls", "repeat_calls"
     )
+    quota_share = (F.col("listing_calls") + F.col("detail_calls")) / DAILY_CALL_LIMIT
+    return sum_per_key(days, ["call_date"]).fillna(0).withColumn("quota_share", quota_share)
 
 
 def _fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Repairing stored item names after the item dictionary has changed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import all_present, listed
+from matchlake.functions.columns import all_present, differ
 from matchlake.operators.lookup import lookup
 from matchlake.operators.reshape import zip_explode
 from matchlake.plans.dictionaries import refreshed
@@ -26,15 +27,11 @@ def repair_labels(table: Table, items: DataFrame, report_path: str) -> DataFrame
     cells = zip_explode(
         stored,
         ["match_id", "player_slot"],
-        column_name=f"array{tuple(LABELS)}",
-        item_id=f"array({listed(LABELS)})",
-        old_label=f"array({listed(LABELS.values())})",
-    )
-    stale = (
-        lookup(cells, items, {"item_id": "new_label"})
-        .where("old_label IS DISTINCT FROM new_label")
-        .select(*cells.columns, "new_label")
+        column_name=F.lit(list(LABELS)),
+        item_id=F.array(*LABELS),
+        old_label=F.array(*LABELS.values()),
     )
+    stale = lookup(cells, items, {"item_id": "new_label"}).where(differ("old_label", "new_label"))
     report = store(stale.distinct(), report_path)
     if not report.isEmpty():
         table.replace(lookup(stored.drop(*LABELS.values()), items, LABELS))

@@ -3,16 +3,21 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import all_present, named
+from matchlake.functions.columns import all_present, bigint, fan_out
 from matchlake.operators.keyed import count_copies, latest_per_key
 from matchlake.schemas import BOOLEAN, LONG, SOURCE_ROW, record
 from matchlake.sinks.keyed_table import KeyedTable, keep_latest
 from matchlake.sinks.table import store
 from matchlake.sources.changes import (
+    DELETE,
+    INSERT,
     LOG_POSITION,
+    UPDATE,
     first_deliveries,
     image_columns,
+    op_is,
     parse_changes,
     row_events,
 )
@@ -36,20 +41,24 @@ def source_replica_sync(
     messages = read_table(spark, data_dir, "change_messages")
     changes = first_deliveries(
         parse_changes(messages, "op", "before", "after", "committed_ms", *LOG_POSITION)
-        .where(f"op IN ('c', 'u', 'd') AND committed_ms >= {int(exported_at.timestamp() * 1000)}")
+        .where(op_is(INSERT, UPDATE, DELETE))
+        .where(F.col("committed_ms") >= round(exported_at.timestamp() * 1000))
         .select(*LOG_POSITION, "msg_offset", "before", "after")
     )
+    added_and_removed = fan_out(
+        {"image": "after", "copies": bigint(1)}, {"image": "before", "copies": bigint(-1)}
+    )
     movements = (
-        changes.selectExpr("stack(2, after, 1L, before, -1L) AS (image, copies)")
-        .where("image IS NOT NULL")
+        changes.select(added_and_removed)
+        .where(F.isnotnull("image"))
         .selectExpr(*image_columns("image"), "copies")
     )
-    exported = read_table(spark, data_dir, "match_data").selectExpr("*", "1L AS copies")
+    exported = read_table(spark, data_dir, "match_data").withColumn("copies", bigint(1))
     folder = output_folder(spark, out_dir)
-    balances = count_copies(exported.unionByName(movements)).where("copies != 0")
+    balances = count_copies(exported.unionByName(movements)).where(F.col("copies") != 0)
     replica = store(balances, f"{folder}/replica")
-    store(replica.where("copies < 0"), f"{folder}/overdrawn")
-    return replica.where("copies > 0")
+    store(replica.where(F.col("copies") < 0), f"{folder}/overdrawn")
+    return replica.where(F.col("copies") > 0)
 
 
 def keyed_merge_with_deletes(
@@ -66,11 +75,11 @@ def keyed_merge_with_deletes(
         record(SOURCE_ROW, last_offset=LONG, present=BOOLEAN),
         key,
         keep_latest("last_offset"),
-        visible="present",
+        visible=F.col("present"),
     )
     if not table.version:
         exported = read_table(spark, data_dir, "match_data").where(all_present(*key))
-        table.upsert(exported.select("*", *named(last_offset="BIGINT(NULL)", present="true")))
+        table.upsert(exported.withColumns({"last_offset": bigint(None), "present": F.lit(True)}))
     messages = read_table(spark, data_dir, "change_messages")
     events = row_events(messages, key, [name for name in SOURCE_ROW.names if name not in key])
     table.upsert(events.withColumnRenamed("msg_offset", "last_offset"))
@@ -85,7 +94,7 @@ def source_table_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     key = ["match_id", "player_slot"]
     rows = read_table(spark, data_dir, "match_data")
     versions = count_copies(rows.where(all_present(*key)))
-    totals = {"stored_rows": "sum(copies)", "versions": "count(*)"}
+    totals = {"stored_rows": F.sum("copies"), "versions": F.count("*")}
     cleaned = latest_per_key(versions, key, ["copies"], **totals)
     folder = output_folder(spark, out_dir)
     store(rows.where(~all_present(*key)), f"{folder}/keyless")

@@ -1,13 +1,14 @@
 """Other shapes of the landed documents than the source table's."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.functions.players import STANDARD_SLOTS
 from matchlake.operators.path_spec import Spec, reshape
 from matchlake.operators.reshape import positional_wide
 from matchlake.schemas import LONG, MATCH, PLAYER, record
-from matchlake.sources.documents import HAS_PLAYERS, parse_documents
+from matchlake.sources.documents import has_players, parse_documents
 from matchlake.sources.tables import read_table
 
 
@@ -41,7 +42,7 @@ def wide_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     match = record(MATCH, match_seq_num=LONG)
     matches = (
         parse_documents(read_table(spark, data_dir, "match_documents"), match)
-        .where(HAS_PLAYERS)
-        .selectExpr("fetch_id", "size(players) AS player_count", *match.names, "players")
+        .where(has_players())
+        .select("fetch_id", F.size("players").alias("player_count"), *match.names, "players")
     )
     return positional_wide(matches, "players", len(STANDARD_SLOTS))

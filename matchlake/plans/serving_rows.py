@@ -1,69 +1,59 @@
 """From change messages and source rows to served rows. Batch and stream share these steps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.columns import only_if
 from matchlake.functions.players import player_win
 from matchlake.functions.time import utc_timestamp
-from matchlake.operators.lookup import lookup
-from matchlake.schemas import ITEM_SLOTS, MESSAGE, STRING, record
-from matchlake.sources.changes import image_columns, parse_changes
+from matchlake.schemas import MESSAGE, STRING, record
+from matchlake.sources.changes import DELETE, image_columns, op_is, parse_changes
+from matchlake.sources.dictionaries import name_heroes, name_items
 
-# Of the rows that share a serving key, the one that is greatest in this order is served.
 SERVING_KEY = ["match_id", "hero"]
-SERVING_ORDER = ["start_time", "msg_offset"]
 
 REJECTED_MESSAGE = record(MESSAGE, op=STRING, reason=STRING)
+UNKNOWN_HERO = "unknown_hero"
 
-ACCEPTED = "reason IS NULL"
-REJECTED = "reason IS NOT NULL"
 
-_REASON = """
-    CASE WHEN msg_value IS NULL THEN 'tombstone'
-         WHEN NOT readable THEN 'unreadable'
-         WHEN NOT has_row AND op = 'd' THEN 'delete'
-         WHEN NOT has_row THEN 'no_after_image'
-         WHEN match_id IS NULL THEN 'no_match_id'
-         WHEN hero IS NULL THEN 'unknown_hero'
-    END"""
-
-
-def screen_messages(messages: DataFrame, heroes: DataFrame) -> DataFrame:
-    """Every message with its after image as a source row and its ``hero``.
+def screen_messages(messages: DataFrame, heroes: DataFrame, *envelope_columns: str) -> DataFrame:
+    """Every message with its after image as a source row, its ``hero`` and ``envelope_columns``.
 
     ``reason`` says why a message cannot enter a table keyed by match and hero. Only such messages
     keep their bytes, which are large and needed for nothing but a replay.
     """
-    rows = parse_changes(messages, "op", "after").selectExpr(
-        *MESSAGE.names, "readable", "op", "after IS NOT NULL AS has_row", *image_columns("after")
+    rows = parse_changes(messages, "op", "after", *envelope_columns).selectExpr(
+        "* EXCEPT (after)", "after IS NOT NULL AS has_row", *image_columns("after")
     )
-    return name_heroes(rows, heroes).selectExpr(
-        "* EXCEPT (msg_value, readable)",
-        f"{_REASON} AS reason",
-        f"IF({_REASON} IS NULL, NULL, msg_value) AS msg_value",
+    reason = (
+        F.when(F.isnull("msg_value"), "tombstone")
+        .when(~F.col("readable"), "unreadable")
+        .when(~F.col("has_row") & op_is(DELETE), "delete")
+        .when(~F.col("has_row"), "no_after_image")
+        .when(F.isnull("match_id"), "no_match_id")
+        .when(F.isnull("hero"), UNKNOWN_HERO)
+    )
+    return (
+        name_heroes(rows, heroes)
+        .withColumn("reason", reason)
+        .withColumn("msg_value", only_if(~is_accepted(), "msg_value"))
+        .drop("readable")
     )
 
 
-def name_heroes(rows: DataFrame, heroes: DataFrame) -> DataFrame:
-    """``rows`` with the name of their ``hero_id`` as ``hero``."""
-    return lookup(rows, heroes, {"hero_id": "hero"})
-
-
-def name_items(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """``rows`` with names in place of the ids in their ten item columns."""
-    return lookup(rows, items, {slot: slot for slot in ITEM_SLOTS})
+def is_accepted() -> Column:
+    """Whether a screened message can enter a table keyed by match and hero."""
+    return F.isnull("reason")
 
 
 def to_serving_rows(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Source rows with item names, a UTC start and each player's own result as ``win``."""
+    win = player_win(missing_result_is_dire_win=True)
     return name_items(rows, items).withColumns(
-        {
-            "start_time": utc_timestamp("start_time"),
-            "win": player_win(missing_result_is_dire_win=True),
-        }
+        {"start_time": utc_timestamp("start_time"), "win": win}
     )
 
 
 def with_start_as_text(serving_rows: DataFrame) -> DataFrame:
     """Served rows with ``start_time`` as ``yyyy-MM-dd HH:mm:ss``."""
-    return serving_rows.withColumn("start_time", F.expr("CAST(start_time AS STRING)"))
+    return serving_rows.withColumn("start_time", F.col("start_time").cast("string"))

@@ -3,27 +3,24 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import named
+from matchlake.functions.columns import bigint, named
 from matchlake.functions.time import utc_date
 from matchlake.operators.keyed import latest_per_key
 from matchlake.operators.reshape import conform
-from matchlake.plans.serving_rows import (
-    ACCEPTED,
-    SERVING_KEY,
-    SERVING_ORDER,
-    name_heroes,
-    screen_messages,
-    to_serving_rows,
-)
+from matchlake.plans.serving_rows import SERVING_KEY, is_accepted, screen_messages, to_serving_rows
 from matchlake.schemas import DATE, INT, LONG, SERVING_ROW, SOURCE_ROW, STRING, record
 from matchlake.sinks.keyed_table import KeyedTable, keep_latest
 from matchlake.sinks.table import Batch, Table, store
-from matchlake.sources.dictionaries import hero_names, item_display_names
+from matchlake.sources.dictionaries import hero_names, item_display_names, name_heroes
 from matchlake.sources.tables import read_table, table_path
 from matchlake.sources.topic import offset_range
 from matchlake.workspace import materialize, output_folder
 
+# Of the rows that share a serving key, the one that is greatest in this order is served.
+SERVING_ORDER = ["start_time", "msg_offset"]
+
 LOG_ROW = record(SOURCE_ROW, hero=STRING, msg_offset=LONG, start_date=DATE)
 DAILY_ROW = record(
     match_id=LONG,
@@ -37,17 +34,23 @@ DAILY_ROW = record(
 )
 
 
+def backfill(source: DataFrame, dictionary_dir: str, folder: str) -> DataFrame:
+    """Store ``source`` rows as the streaming job would serve them, replacing an earlier backfill.
+
+    Raises ``ValueError`` if the source lacks a declared column or has changed its type.
+    """
+    spark = source.sparkSession
+    with_heroes = name_heroes(conform(source, SOURCE_ROW), hero_names(spark, dictionary_dir))
+    served = to_serving_rows(with_heroes, item_display_names(spark, dictionary_dir))
+    return store(conform(served, SERVING_ROW), f"{folder}/backfill")
+
+
 def source_table_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Serve every exported row under the streaming job's rules. A rerun replaces the backfill.
-
-    Raises ``ValueError`` if the export lacks a declared column or has changed its type.
-    """
-    exported = conform(spark.read.parquet(table_path(data_dir, "match_data")), SOURCE_ROW)
-    with_heroes = name_heroes(exported, hero_names(spark, data_dir))
-    served = to_serving_rows(with_heroes, item_display_names(spark, data_dir))
-    return store(conform(served, SERVING_ROW), f"{output_folder(spark, out_dir)}/backfill")
+    """Serve every exported row, the history that a stream started at the latest offset misses."""
+    exported = spark.read.parquet(table_path(data_dir, "match_data"))
+    return backfill(exported, data_dir, output_folder(spark, out_dir))
 
 
 def upsert_last_batch_wins(
@@ -59,14 +62,14 @@ def upsert_last_batch_wins(
     """
     path = f"{output_folder(spark, out_dir)}/keyed"
     table = KeyedTable(spark, path, DAILY_ROW, SERVING_KEY, _later_day_overwrites)
-    rows = _accepted_rows(spark, data_dir).selectExpr(
-        "*", "CAST(msg_time AS DATE) AS batch_date", "1L AS batches"
+    rows = _accepted_rows(spark, data_dir).withColumns(
+        {"batch_date": F.col("msg_time").cast("date"), "batches": bigint(1)}
     )
     winners = latest_per_key(conform(rows, DAILY_ROW), ["batch_date", *SERVING_KEY], SERVING_ORDER)
     days = materialize(winners, partition_by=["batch_date"])
     for (day,) in sorted(days.select("batch_date").distinct().collect()):
         batch = Batch("daily", day.toordinal())
-        table.upsert(days.where(f"batch_date = DATE '{day}'"), batch, unique=True)
+        table.upsert(days.where(F.col("batch_date") == day), batch, unique=True)
     return table.read()
 
 
@@ -76,13 +79,13 @@ def changed_keys(table: KeyedTable, version: int, columns: Sequence[str]) -> Dat
     ``new`` and ``old`` hold the winners' ``columns``; ``old`` is null for a key that is new. Only
     the later commits and the old rows of their keys are read.
     """
-    winner = f"struct({', '.join(dict.fromkeys([*SERVING_ORDER, *columns]))})"
+    winner = F.struct(*dict.fromkeys([*SERVING_ORDER, *columns]))
     written = table.written_since(version)
     replaced = table.find(written.select(*table.key), version)
     return (
-        written.selectExpr(*table.key, f"{winner} AS new")
-        .join(replaced.selectExpr(*table.key, f"{winner} AS old"), table.key, "left")
-        .where("old IS NULL OR new > old")
+        written.select(*table.key, winner.alias("new"))
+        .join(replaced.select(*table.key, winner.alias("old")), table.key, "left")
+        .where(F.isnull("old") | (F.col("new") > F.col("old")))
     )
 
 
@@ -92,21 +95,19 @@ def serving_incremental_pull(
     """List the keys of the serving table that the topic's last ``hours`` inserted or updated."""
     path = f"{output_folder(spark, out_dir)}/keyed"
     table = KeyedTable(spark, path, LOG_ROW, SERVING_KEY, keep_latest(*SERVING_ORDER))
-    newest = read_table(spark, data_dir, "change_messages").selectExpr("max(msg_time)").scalar()
+    newest = read_table(spark, data_dir, "change_messages").agg(F.max("msg_time")).scalar()
     rows = materialize(_accepted_rows(spark, data_dir).withColumn("newest", newest))
-    is_recent = f"msg_time >= newest - INTERVAL {hours} HOURS"
+    is_recent = F.col("msg_time") >= F.col("newest") - F.make_dt_interval(hours=F.lit(hours))
 
-    table.replace(rows.where(f"NOT {is_recent}"))
+    table.replace(rows.where(~is_recent))
     last_pulled = table.version
     table.upsert(rows.where(is_recent))
 
-    return changed_keys(table, last_pulled, ["gold_per_min"]).selectExpr(
+    return changed_keys(table, last_pulled, ["gold_per_min"]).select(
         *SERVING_KEY,
-        "IF(old IS NULL, 'insert', 'update') AS change",
-        "old.msg_offset AS old_offset",
-        "new.msg_offset AS new_offset",
-        "old.gold_per_min AS old_gold_per_min",
-        "new.gold_per_min AS new_gold_per_min",
+        F.when(F.isnull("old"), "insert").otherwise("update").alias("change"),
+        *named(old_offset="old.msg_offset", new_offset="new.msg_offset"),
+        *named(old_gold_per_min="old.gold_per_min", new_gold_per_min="new.gold_per_min"),
     )
 
 
@@ -127,18 +128,16 @@ def serving_log_compaction(
     _append_in_batches(materialize(_accepted_rows(spark, data_dir)), log, batches)
     compacted = compact_log(log, f"{folder}/compacted")
 
-    before = log.read().groupBy("start_date").agg(*named(log_rows="count(*)"))
+    before = log.read().groupBy("start_date").agg(F.count("*").alias("log_rows"))
     after = compacted.select("start_date", "match_id", "gold_per_min")
     return (
         before.unionByName(after, allowMissingColumns=True)
         .groupBy("start_date")
         .agg(
-            *named(
-                log_rows="sum(log_rows)",
-                kept_rows="count(match_id)",
-                kept_matches="count(DISTINCT match_id)",
-                kept_gold="coalesce(sum(gold_per_min), 0)",
-            )
+            F.sum("log_rows").alias("log_rows"),
+            F.count("match_id").alias("kept_rows"),
+            F.count_distinct("match_id").alias("kept_matches"),
+            F.coalesce(F.sum("gold_per_min"), F.lit(0)).alias("kept_gold"),
         )
     )
 
@@ -147,22 +146,22 @@ def _accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "change_messages")
     return (
         screen_messages(messages, hero_names(spark, data_dir))
-        .where(ACCEPTED)
+        .where(is_accepted())
         .withColumn("start_date", utc_date("start_time"))
         .selectExpr(*LOG_ROW.names, "msg_time")
     )
 
 
 def _later_day_overwrites(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return latest_per_key(rows, key, ["batch_date"], batches="sum(batches)")
+    return latest_per_key(rows, key, ["batch_date"], batches=F.sum("batches"))
 
 
 def _append_in_batches(rows: DataFrame, log: Table, batches: int) -> None:
     """Append what the log lacks in equal spans of offsets, each numbered by its last offset."""
-    writer = "offsets"
+    writer, offset = "offsets", F.col("msg_offset")
     logged = log.last_batch(writer)
-    offsets = offset_range(rows if logged is None else rows.where(f"msg_offset > {logged}"))
+    offsets = offset_range(rows if logged is None else rows.where(offset > logged))
     span = (offsets.stop - offsets.start) // batches + 1
     for first in offsets[::span]:
         last = min(first + span, offsets.stop) - 1
-        log.append(rows.where(f"msg_offset BETWEEN {first} AND {last}"), Batch(writer, last))
+        log.append(rows.where(offset.between(first, last)), Batch(writer, last))

@@ -1,12 +1,21 @@
 """Batch views of the change topic: its rows, its corrections and its delays."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import all_present, floor_to, named
+from matchlake.functions.columns import all_present, differ, floor_to, named, only_if, quotient
 from matchlake.functions.time import epoch_micros, utc_hour
 from matchlake.operators.reshape import zip_explode
 from matchlake.schemas import SOURCE_ROW
-from matchlake.sources.changes import LOG_POSITION, first_deliveries, image_columns, parse_changes
+from matchlake.sources.changes import (
+    INSERT,
+    LOG_POSITION,
+    UPDATE,
+    first_deliveries,
+    image_columns,
+    op_is,
+    parse_changes,
+)
 from matchlake.sources.tables import read_table
 
 
@@ -18,33 +27,25 @@ def after_image_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def updated_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each source column, the updates that changed, cleared or filled it."""
-    names = f"array{tuple(SOURCE_ROW.names)}"
-
-    def values(image: str) -> str:
-        return f"array({', '.join(f'{image}.{name}' for name in SOURCE_ROW.names)})"
-
     messages = read_table(spark, data_dir, "change_messages")
     updates = first_deliveries(
         parse_changes(messages, "op", "before", "after", *LOG_POSITION)
-        .where("op = 'u' AND before IS NOT NULL AND after IS NOT NULL")
+        .where(op_is(UPDATE) & all_present("before", "after"))
         .select(*LOG_POSITION, "msg_offset", "before", "after")
     )
-    differs = "old IS DISTINCT FROM new"
-    cells = zip_explode(
-        updates, ["after.match_id"], column_name=names, old=values("before"), new=values("after")
-    )
-    every_column = spark.sql(f"SELECT explode({names}) AS column_name")
+    names = F.lit(SOURCE_ROW.names)
+    values = {"old": F.array("before.*"), "new": F.array("after.*")}
+    cells = zip_explode(updates, ["after.match_id"], column_name=names, **values)
+    every_column = spark.range(1).select(F.explode(names).alias("column_name"))
     return (
-        cells.where(differs)
+        cells.where(differ("old", "new"))
         .unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            *named(
-                changed=f"count_if({differs})",
-                set_to_null="count_if(old IS NOT NULL AND new IS NULL)",
-                filled_in="count_if(old IS NULL AND new IS NOT NULL)",
-                matches="count(DISTINCT match_id)",
-            )
+            F.count_if(differ("old", "new")).alias("changed"),
+            F.count_if(F.isnotnull("old") & F.isnull("new")).alias("set_to_null"),
+            F.count_if(F.isnull("old") & F.isnotnull("new")).alias("filled_in"),
+            F.count_distinct("match_id").alias("matches"),
         )
     )
 
@@ -55,40 +56,39 @@ def capture_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     The percentiles are exact. They are read off a count per distinct lag, so a busy hour puts only
     its distinct values in order, not its rows.
     """
-    committed = f"{floor_to('committed_ms', 1000)} DIV 1000"
     messages = read_table(spark, data_dir, "change_messages")
+    committed = _thousands(F.col("committed_ms"))
     inserts = (
         parse_changes(messages, "op", "after", "committed_ms", *LOG_POSITION)
-        .where("op = 'c'")
-        .where(all_present("committed_ms", "after.start_time", "after.duration"))
-        .withColumn("arrived", epoch_micros("msg_time"))
+        .where(op_is(INSERT) & all_present("committed_ms", "after.start_time", "after.duration"))
         .select(
             *LOG_POSITION,
             "msg_offset",
-            *named(
-                commit_hour=utc_hour(committed),
-                lag=f"{committed} - after.start_time - after.duration",
-                delivery_ms=f"{floor_to('arrived', 1000)} DIV 1000 - committed_ms",
-            ),
+            utc_hour(committed).alias("commit_hour"),
+            (committed - F.col("after.start_time") - F.col("after.duration")).alias("lag"),
+            (_thousands(epoch_micros("msg_time")) - F.col("committed_ms")).alias("delivery_ms"),
         )
     )
+
+    def percentile(percent: int) -> Column:
+        return F.min(only_if(F.col("at_most") * 100 >= F.col("total") * percent, "lag"))
+
+    of_hour = Window.partitionBy("commit_hour")
     return (
         first_deliveries(inserts)
         .groupBy("commit_hour", "lag")
-        .agg(*named(n="count(*)", delivery_ms="max(delivery_ms)"))
-        .selectExpr(
-            "*",
-            "sum(n) OVER (PARTITION BY commit_hour ORDER BY lag) AS at_most",
-            "sum(n) OVER (PARTITION BY commit_hour) AS total",
-        )
+        .agg(*named(n=F.count("*"), delivery_ms=F.max("delivery_ms")))
+        .withColumn("at_most", F.sum("n").over(of_hour.orderBy("lag")))
+        .withColumn("total", F.sum("n").over(of_hour))
         .groupBy("commit_hour")
         .agg(
-            *named(
-                inserts="sum(n)",
-                median_lag="min(lag) FILTER (WHERE at_most * 2 >= total)",
-                p95_lag="min(lag) FILTER (WHERE at_most * 100 >= total * 95)",
-                max_lag="max(lag)",
-                max_delivery_ms="max(delivery_ms)",
-            )
+            F.sum("n").alias("inserts"),
+            *named(median_lag=percentile(50), p95_lag=percentile(95), max_lag=F.max("lag")),
+            F.max("delivery_ms").alias("max_delivery_ms"),
         )
     )
+
+
+def _thousands(value: Column) -> Column:
+    """A time in the next coarser unit, rounded down."""
+    return quotient(floor_to(value, 1000), 1000)

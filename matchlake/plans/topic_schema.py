@@ -5,13 +5,15 @@ from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 from matchlake.files import Folder
-from matchlake.functions.sql import named, text_literal
+from matchlake.functions.columns import named
 from matchlake.operators.parsing import parse_json
+from matchlake.operators.reshape import zip_explode
 from matchlake.schemas import BOOLEAN, DOUBLE, LONG, SOURCE_ROW, STRING, pick, record
-from matchlake.sources.changes import envelope_text, parse_changes
+from matchlake.sources.changes import INSERT, envelope_text, op_is, parse_changes
 from matchlake.sources.tables import read_table
 from matchlake.sources.topic import offset_range
 from matchlake.workspace import output_folder
@@ -45,18 +47,19 @@ def schema_from_sample(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Derive the payload's schema from one message and count how often each leaf is filled."""
     messages = read_table(spark, data_dir, "change_messages")
     schema = record(payload=sampled_payload_schema(messages, output_folder(spark, out_dir)))
-    report = [
-        f"struct({text_literal('.'.join(names))}, '{_type_name(leaf_type)}', "
-        f"count_if(NOT is_variant_null({place}) AND {place} IS NOT NULL))"
-        for names, place, leaf_type in _leaves(schema, (), "json")
-    ]
-    layout = "ARRAY<STRUCT<path: STRING, data_type: STRING, filled: BIGINT>>"
-    return (
+    leaves = list(_leaves(schema, (), "json"))
+    filled = [F.count_if(F.isnotnull(at) & ~F.is_variant_null(at)) for _, at, _ in leaves]
+    counts = (
         parse_json(messages, envelope_text(messages), _any_values(schema))
-        .selectExpr(f"CAST(json AS {_any_values(schema, numbered=True).simpleString()}) AS json")
-        .groupBy()
-        .agg(*named(report=f"CAST(array({', '.join(report)}) AS {layout})"))
-        .selectExpr("inline(report)")
+        .select(F.col("json").cast(_any_values(schema, numbered=True)))
+        .agg(F.array(*filled).cast("array<bigint>").alias("filled"))
+    )
+    return zip_explode(
+        counts,
+        [],
+        path=F.lit([".".join(names) for names, _, _ in leaves]).cast("array<string>"),
+        data_type=F.lit([_type_name(found) for _, _, found in leaves]).cast("array<string>"),
+        filled="filled",
     )
 
 
@@ -81,16 +84,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "change_messages")
     images = parse_json(messages, envelope_text(messages), schema)
     return (
-        images.selectExpr("msg_offset", "explode(json.payload.after) AS (field_name, value)")
+        images.select("msg_offset", F.explode("json.payload.after").alias("field_name", "value"))
         .groupBy("field_name")
         .agg(
-            *named(
-                declared=f"field_name IN {tuple(SOURCE_ROW.names)}",
-                messages="count(*)",
-                filled="count(value)",
-                first_offset="min(msg_offset)",
-                last_offset="max(msg_offset)",
-            )
+            F.col("field_name").isin(SOURCE_ROW.names).alias("declared"),
+            *named(messages=F.count("*"), filled=F.count("value")),
+            *named(first_offset=F.min("msg_offset"), last_offset=F.max("msg_offset")),
         )
     )
 
@@ -98,9 +97,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _earliest_insert(messages: DataFrame) -> bytes | None:
     """The rest of the topic is searched only if its first hundredth holds no insert."""
     offsets = offset_range(messages)
-    is_early = f"msg_offset <= {offsets.start + (offsets.stop - offsets.start) // 100}"
-    for part in (messages.where(is_early), messages.where(f"NOT {is_early}")):
-        inserts = parse_changes(part, "op", "after").where("op = 'c' AND after IS NOT NULL")
+    is_early = F.col("msg_offset") <= offsets.start + (offsets.stop - offsets.start) // 100
+    for part in (messages.where(is_early), messages.where(~is_early)):
+        inserts = parse_changes(part, "op", "after").where(op_is(INSERT) & F.isnotnull("after"))
         if earliest := inserts.select("msg_offset", "msg_value").orderBy("msg_offset").first():
             return earliest.msg_value
     return None

@@ -1,11 +1,13 @@
 """Approximate reports from sketches, whose size does not grow with the data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.items import HAS_BUILD, build, id_list
-from matchlake.functions.players import KNOWN_ACCOUNT
-from matchlake.functions.sql import named
+from matchlake.functions.columns import fan_out, named
+from matchlake.functions.items import build, has_build, id_list
+from matchlake.functions.players import known_account, picked_hero
 from matchlake.functions.time import monday_of, utc_date
+from matchlake.operators.reshape import zip_explode
 from matchlake.sinks.table import store
 from matchlake.sources.matches import source_rows
 from matchlake.workspace import output_folder
@@ -13,7 +15,7 @@ from matchlake.workspace import output_folder
 # 2^15 registers: at most 32 kB a day, with a standard error of 0.6 percent.
 HLL_LOG_REGISTERS = 15
 
-PERCENTS = (10, 25, 50, 75, 90, 99)
+PERCENTS = [10, 25, 50, 75, 90, 99]
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
@@ -27,27 +29,28 @@ _SKETCH_MERGE_GROUPS = 256
 
 def daily_player_sketches(rows: DataFrame) -> DataFrame:
     """Each day's number of rows of known accounts, and a HyperLogLog sketch of those accounts."""
-    sketch = f"hll_sketch_agg(account_id, {HLL_LOG_REGISTERS})"
+    sketch = F.hll_sketch_agg("account_id", HLL_LOG_REGISTERS)
     return (
-        rows.where(f"{KNOWN_ACCOUNT} AND start_time IS NOT NULL")
+        rows.where(known_account() & F.isnotnull("start_time"))
         .groupBy(utc_date("start_time").alias("day"))
-        .agg(*named(player_rows="count(*)", sketch=sketch))
+        .agg(*named(player_rows=F.count("*"), sketch=sketch))
     )
 
 
 def active_players(daily_sketches: DataFrame) -> DataFrame:
     """Active players per day, per week and overall, from daily sketches alone."""
-    periods = "stack(3, 'day', day, 'week', week, 'all', DATE(NULL)) AS (grain, period)"
+    periods = fan_out(
+        {"grain": F.lit("day"), "period": "day"},
+        {"grain": F.lit("week"), "period": monday_of("day")},
+        {"grain": F.lit("all"), "period": F.lit(None)},
+    )
     return (
-        daily_sketches.withColumn("week", monday_of("day"))
-        .selectExpr("*", periods)
+        daily_sketches.select("*", periods)
         .groupBy("grain", "period")
         .agg(
-            *named(
-                period_start="coalesce(period, min(day))",
-                player_rows="sum(player_rows)",
-                players="hll_sketch_estimate(hll_union_agg(sketch))",
-            )
+            F.coalesce("period", F.min("day")).alias("period_start"),
+            F.sum("player_rows").alias("player_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("players"),
         )
         .drop("period")
     )
@@ -63,21 +66,23 @@ def approx_active_players(
 
 def approx_hero_farm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate six benchmark levels of gold and of experience per minute for every hero."""
-    shares = ", ".join(f"{percent / 100}D" for percent in PERCENTS)
+    shares = [percent / 100 for percent in PERCENTS]
     summaries = {
-        metric: f"struct(count({metric}) AS n, "
-        f"percentile_approx({metric}, array({shares}), {QUANTILE_ACCURACY}) AS levels)"
+        metric: F.struct(
+            F.count(metric).alias("n"),
+            F.percentile_approx(metric, shares, QUANTILE_ACCURACY).alias("levels"),
+        )
         for metric in ("gold_per_min", "xp_per_min")
     }
-    return (
+    per_metric = (
         source_rows(spark, data_dir)
-        .where("hero_id > 0")
+        .where(picked_hero())
         .groupBy("hero_id")
         .agg(*named(**summaries))
         .unpivot("hero_id", list(summaries), "metric", "summary")
-        .selectExpr("*", f"inline(arrays_zip(array{PERCENTS}, summary.levels)) AS (pct, estimate)")
-        .select("hero_id", "metric", "pct", "summary.n", "estimate")
     )
+    levels = zip_explode(per_metric, ["*"], pct=F.lit(PERCENTS), estimate="summary.levels")
+    return levels.select("hero_id", "metric", "pct", "summary.n", "estimate")
 
 
 def approx_popular_builds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,17 +91,19 @@ def approx_popular_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     Nearly all builds are rare, so counting each would shuffle about as many rows as there are.
     Instead every task fills a frequent-items sketch, and the sketches are merged in two steps.
     """
-    merged = named(sketch=f"approx_top_k_combine(sketch, {BUILD_COUNTERS})", total="sum(total)")
-    leaders = f"approx_top_k_estimate(sketch, {int(1 / POPULAR_SHARE) + 1})"
+    counters, most_reported = F.lit(BUILD_COUNTERS), F.lit(int(1 / POPULAR_SHARE) + 1)
+    filled = F.call_function("approx_top_k_accumulate", "build", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    leaders = F.call_function("approx_top_k_estimate", "sketch", most_reported)
+    merge_group = F.pmod(F.spark_partition_id(), _SKETCH_MERGE_GROUPS)
     return (
         source_rows(spark, data_dir)
-        .where(HAS_BUILD)
-        .select(*named(ids=build(), merge_group=f"spark_partition_id() % {_SKETCH_MERGE_GROUPS}"))
-        .select("merge_group", id_list("ids").alias("build"))
+        .where(has_build())
+        .select(*named(build=id_list(build()), merge_group=merge_group))
         .groupBy("merge_group")
-        .agg(*named(sketch=f"approx_top_k_accumulate(build, {BUILD_COUNTERS})", total="count(*)"))
-        .groupBy(*named(everything="true"))
-        .agg(*merged)
-        .selectExpr(f"inline({leaders}) AS (build, estimate)", "total")
-        .where(f"estimate >= total * {POPULAR_SHARE}")
+        .agg(*named(sketch=filled, total=F.count("*")))
+        .groupBy(F.lit("all"))
+        .agg(*named(sketch=merged, total=F.sum("total")))
+        .select(F.inline(leaders).alias("build", "estimate"), "total")
+        .where(F.col("estimate") >= F.col("total") * POPULAR_SHARE)
     )

@@ -3,14 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.players import KNOWN_ACCOUNT, ON_RADIANT, agreed
-from matchlake.functions.sql import all_present, named
+from matchlake.functions.columns import agreed, bigint, named, only_if
+from matchlake.functions.players import known_account, on_radiant
 from matchlake.functions.time import utc_week
 from matchlake.operators.keyed import sum_per_key
 from matchlake.operators.lookup import attach
 from matchlake.operators.paired_comparison import strengths
-from matchlake.plans.heroes import hero_matchups
+from matchlake.reports.heroes import hero_matchups
 from matchlake.schemas import DATE, DOUBLE, LONG, record
 from matchlake.sinks.table import Table
 from matchlake.sources.matches import source_rows
@@ -28,9 +29,8 @@ _STANDING = record(account_id=LONG, week_start=DATE, matches=LONG, edge=DOUBLE)
 
 def hero_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate heroes by their results, allowing for the strength of the heroes they met."""
-    records = hero_matchups(spark, data_dir).selectExpr(
-        "hero_id AS id", "enemy_id AS opponent", "wins", "losses"
-    )
+    matchups = hero_matchups(spark, data_dir)
+    records = matchups.select(*named(id="hero_id", opponent="enemy_id"), "wins", "losses")
     return strengths(records).withColumnRenamed("id", "hero_id")
 
 
@@ -44,46 +44,43 @@ def player_weekly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     standings = Table(spark, scratch_folder(spark), _STANDING)
     for (week,) in sorted(seats.select("week_start").distinct().collect()):
         standings.replace(_after_week(standings.read(), seats, week))
-    return (
-        standings.written_since(0)
-        .where("matches > 0")
-        .selectExpr("account_id", "week_start", "matches", f"{INITIAL_RATING} + edge AS rating")
-    )
+    rating = (INITIAL_RATING + F.col("edge")).alias("rating")
+    active = standings.written_since(0).where(F.col("matches") > 0)
+    return active.select("account_id", "week_start", "matches", rating)
 
 
 def _rated_seats(rows: DataFrame) -> DataFrame:
     """The known accounts on exactly one side of a decided, dated match, and whether they won."""
-    rows = rows.where("match_id IS NOT NULL")
+    rows = rows.where(F.isnotnull("match_id"))
     matches = (
         rows.groupBy("match_id")
-        .agg(*named(radiant_win=agreed("radiant_win"), week_start=utc_week("min(start_time)")))
-        .where(all_present("radiant_win", "week_start"))
+        .agg(*named(radiant_win=agreed("radiant_win"), week_start=utc_week(F.min("start_time"))))
+        .dropna()
     )
     seats = (
-        rows.where(KNOWN_ACCOUNT)
+        rows.where(known_account())
         .groupBy("match_id", "account_id")
-        .agg(*named(on_radiant=agreed(ON_RADIANT)))
-        .where("on_radiant IS NOT NULL")
-    )
-    return attach(seats, matches, ["match_id"]).selectExpr(
-        "match_id", "account_id", "on_radiant = radiant_win AS won", "week_start"
+        .agg(agreed(on_radiant()).alias("on_radiant"))
+        .dropna()
     )
+    won = (F.col("on_radiant") == F.col("radiant_win")).alias("won")
+    return attach(seats, matches, ["match_id"]).select("match_id", "account_id", won, "week_start")
 
 
 def _after_week(standings: DataFrame, seats: DataFrame, week: date) -> DataFrame:
-    played = seats.where(f"week_start = DATE '{week}'").drop("week_start")
-    before = standings.selectExpr("account_id", "0L AS matches", "edge")
+    won, stake = F.col("won"), F.col("stake")
+    played = seats.where(F.col("week_start") == week).drop("week_start")
+    before = standings.select("account_id", bigint(0).alias("matches"), "edge")
     winners, losers = (
-        f"coalesce(avg(coalesce(edge, 0)) FILTER (WHERE {side}), 0)" for side in ("won", "NOT won")
+        F.coalesce(F.avg(only_if(side, F.zeroifnull("edge"))), F.lit(0)) for side in (won, ~won)
     )
     stakes = (
         played.join(before, "account_id", "left")
         .groupBy("match_id")
-        .agg(*named(stake=f"{K_FACTOR} / (1 + pow(10, ({winners} - {losers}) / {TENFOLD_LEAD}))"))
-    )
-    gains = attach(played, stakes, ["match_id"]).selectExpr(
-        "account_id", "1L AS matches", "IF(won, stake, -stake) AS edge"
+        .agg((K_FACTOR / (1 + F.pow(10, (winners - losers) / TENFOLD_LEAD))).alias("stake"))
     )
-    return sum_per_key(before.unionByName(gains), ["account_id"]).selectExpr(
-        "*", f"DATE '{week}' AS week_start"
+    gains = attach(played, stakes, ["match_id"]).select(
+        "account_id", *named(matches=bigint(1), edge=F.when(won, stake).otherwise(-stake))
     )
+    after = sum_per_key(before.unionByName(gains), ["account_id"])
+    return after.withColumn("week_start", F.lit(week))

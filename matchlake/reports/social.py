@@ -1,9 +1,10 @@
 """Who plays with whom, and who plays like whom."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.players import KNOWN_ACCOUNT, ON_RADIANT
-from matchlake.functions.sql import all_present, named
+from matchlake.functions.columns import named
+from matchlake.functions.players import known_account, on_radiant, picked_hero
 from matchlake.operators.components import connected_components
 from matchlake.operators.lookup import attach
 from matchlake.operators.neighbours import nearest_sets
@@ -20,18 +21,18 @@ def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the circles of known players linked by sharing a side in at least three matches."""
     seats = (
         source_rows(spark, data_dir)
-        .where(KNOWN_ACCOUNT)
-        .select(*named(group="match_id", part=ON_RADIANT, member="account_id"))
-        .where(all_present("group", "part"))
+        .where(known_account())
+        .select(*named(group="match_id", part=on_radiant(), member="account_id"))
+        .dropna()
     )
     links = materialize(frequent_partners(seats, MATCHES_TO_LINK))
     members = connected_components(links).toDF("account_id", "group_id")
     degrees = (
-        links.selectExpr("explode(array(a, b)) AS account_id")
+        links.select(F.explode(F.array("a", "b")).alias("account_id"))
         .groupBy("account_id")
-        .agg(*named(links="count(*)"))
+        .agg(F.count("*").alias("links"))
     )
-    sizes = members.groupBy("group_id").agg(*named(group_size="count(*)"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return attach(members.join(degrees, "account_id"), sizes, ["group_id"]).select(
         "account_id", "group_id", "group_size", "links"
     )
@@ -41,9 +42,9 @@ def similar_hero_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for each known player with ten heroes or more, three others with much the same ones."""
     pools = (
         source_rows(spark, data_dir)
-        .where(f"{KNOWN_ACCOUNT} AND hero_id > 0")
-        .groupBy(*named(id="account_id"))
-        .agg(*named(members="collect_set(hero_id)"))
-        .where(f"size(members) >= {SMALLEST_POOL}")
+        .where(known_account() & picked_hero())
+        .groupBy(F.col("account_id").alias("id"))
+        .agg(F.collect_set("hero_id").alias("members"))
+        .where(F.size("members") >= SMALLEST_POOL)
     )
     return nearest_sets(pools, NEIGHBOURS).toDF("account_id", "place", "neighbour_id", "similarity")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.functions.sql import named, text_literal
+from matchlake.functions.columns import quotient
 from matchlake.operators import sizing
 from matchlake.operators.keyed import earliest_per_key, latest_per_key
 from matchlake.operators.lookup import having_key, lacking_key
@@ -39,8 +39,8 @@ def keep_earliest(*order: str) -> MergeRule:
 class KeyedTable(Table):
     """A versioned Parquet table that merges the rows of a key.
 
-    Rows that fail the SQL condition ``visible`` are tombstones: readers do not get them, but they
-    stay stored so that they still outrank older rows that arrive late.
+    Rows that fail the condition ``visible`` are tombstones: readers do not get them, but they stay
+    stored so that they still outrank older rows that arrive late.
     """
 
     def __init__(
@@ -50,7 +50,7 @@ class KeyedTable(Table):
         schema: StructType,
         key: Sequence[str],
         merge: MergeRule,
-        visible: str | None = None,
+        visible: Column | None = None,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[Column | str] = (),
     ):
@@ -75,7 +75,7 @@ class KeyedTable(Table):
 
     def read(self, version: int | None = None) -> DataFrame:
         rows = super().read(version)
-        return rows.where(self._visible) if self._visible else rows
+        return rows if self._visible is None else rows.where(self._visible)
 
     def find(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows, tombstones included, that match ``keys`` in some or all key columns.
@@ -125,26 +125,24 @@ class SeenSet(KeyedTable):
         return lacking_key(candidates, self.find(candidates))
 
 
-def _coverage(keys: DataFrame) -> tuple[str, int]:
+def _coverage(keys: DataFrame) -> tuple[Column, int]:
     """A condition that every value in the first column of ``keys`` meets, and the keys' size.
 
     It names one range per block of values, so a few stray keys do not drag in all that lies
     between them and the rest. Keys from very many blocks are a backlog, and match anything.
     """
-    lead, lead_type = keys.dtypes[0]
-    block = f"{lead} DIV {_IDS_PER_BLOCK}" if lead_type == "bigint" else lead
-    size = f"sum({sizing.row_bytes(keys)})"
+    name, lead_type = keys.dtypes[0]
+    lead, size = F.col(name), sizing.total_bytes(keys)
+    block = quotient(lead, _IDS_PER_BLOCK) if lead_type == "bigint" else lead
     # Bounds travel as text, which keeps zoneless timestamps clear of any time zone.
-    bounds = named(least=f"STRING(min({lead}))", greatest=f"STRING(max({lead}))", size=size)
-    ranges = keys.groupBy(*named(block=block)).agg(*bounds).take(_MOST_RANGES + 1)
+    bounds = [F.min(lead).cast("string"), F.max(lead).cast("string")]
+    ranges = keys.groupBy(block).agg(*bounds, size).take(_MOST_RANGES + 1)
     if len(ranges) > _MOST_RANGES:
-        return "true", keys.selectExpr(size).first()[0]
-
-    def condition(least: str | None, greatest: str | None) -> str:
-        if least is None:
-            return f"{lead} IS NULL"
-        low, high = (f"CAST({text_literal(bound)} AS {lead_type})" for bound in (least, greatest))
-        return f"({lead} >= {low} AND {lead} <= {high})"
-
-    conditions = [condition(found.least, found.greatest) for found in ranges]
-    return " OR ".join(conditions) or "false", sum(found.size for found in ranges)
+        return F.lit(True), keys.agg(size).first()[0]
+
+    covered, total = F.lit(False), 0
+    for _, least, greatest, range_size in ranges:
+        within = lead.between(F.lit(least).cast(lead_type), F.lit(greatest).cast(lead_type))
+        covered |= lead.isNull() if least is None else within
+        total += range_size
+    return covered, total

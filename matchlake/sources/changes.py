@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.sql import all_present
+from matchlake.functions.columns import all_present, differ, fan_out, only_if
 from matchlake.operators.keyed import earliest_per_key
 from matchlake.operators.parsing import parse_json
 from matchlake.schemas import INT, LONG, SOURCE_ROW, STRING, pick, record
@@ -30,9 +30,9 @@ _ORIGIN_COLUMNS = {
 
 LOG_POSITION = ["log_file", "log_pos", "log_row"]
 
-# Operation codes: c insert, r snapshot read, u update, d delete.
-IS_ROW_CHANGE = "op IN ('c', 'r', 'u', 'd')"
-IS_NEW_ROW = "op IN ('c', 'r')"
+# The connector's operation codes.
+INSERT, SNAPSHOT_READ, UPDATE, DELETE = "c", "r", "u", "d"
+ROW_CHANGES = (INSERT, SNAPSHOT_READ, UPDATE, DELETE)
 
 _SAMPLED_MESSAGES = 16
 
@@ -69,19 +69,25 @@ def usual_schema_block(messages: DataFrame) -> bytes | None:
 
 
 def envelope_text(messages: DataFrame, schema_block: bytes | None = None) -> Column:
-    """``msg_value``, less the schema block wherever that equals a well-formed one byte for byte.
+    """``msg_value`` as text, less any schema block that equals a well-formed one byte for byte.
 
     The connector repeats this block in every message, and it is five sixths of the bytes.
     Comparing it costs far less than parsing it, and changes neither a message's payload nor
-    whether it is readable. Messages that open in any other way are left whole.
+    whether it is readable. Messages that open in any other way are left whole, and those that
+    are not UTF-8 give null.
     """
     if schema_block is None and not messages.isStreaming:
         schema_block = usual_schema_block(messages)
     text = F.col("msg_value").cast("string")
-    if not schema_block:
-        return text
-    shortened = F.expr(f"concat('{{', STRING(substring(msg_value, {len(schema_block) + 1})))")
-    return F.when(text.startswith(schema_block.decode()), shortened).otherwise(text)
+    if schema_block:
+        rest = F.substr("msg_value", F.lit(len(schema_block) + 1)).cast("string")
+        has_block = text.startswith(schema_block.decode())
+        text = F.when(has_block, F.concat(F.lit("{"), rest)).otherwise(text)
+    return F.try_validate_utf8(text)
+
+
+def op_is(*codes: str) -> Column:
+    return F.col("op").isin(*codes)
 
 
 def image_columns(image: str, names: Sequence[str] = tuple(SOURCE_ROW.names)) -> list[str]:
@@ -92,6 +98,12 @@ def image_columns(image: str, names: Sequence[str] = tuple(SOURCE_ROW.names)) ->
     ]
 
 
+def new_rows(messages: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The columns ``names`` of each row that an insert or a snapshot brings, with its offset."""
+    changes = parse_changes(messages, "op", "after").where(op_is(INSERT, SNAPSHOT_READ))
+    return changes.selectExpr("msg_offset", *image_columns("after", names))
+
+
 def first_deliveries(changes: DataFrame) -> DataFrame:
     """Of the changes that share a log position, the one delivered first."""
     return earliest_per_key(changes, LOG_POSITION, ["msg_offset"])
@@ -103,12 +115,15 @@ def row_events(messages: DataFrame, key: Sequence[str], values: Sequence[str]) -
     An after image writes its key (``present`` is true). A before image removes its key, unless
     the same message writes it again. Images with a null key column count as absent.
     """
-    same_key = " AND ".join(f"before.{name} <=> after.{name}" for name in key)
-    images = f"stack(2, false, IF({same_key}, NULL, before), true, after) AS (present, image)"
+    old, new = (F.struct(*[f"{image}.{name}" for name in key]) for image in ("before", "after"))
+    events = fan_out(
+        {"present": F.lit(False), "image": only_if(differ(old, new), "before")},
+        {"present": F.lit(True), "image": "after"},
+    )
     return (
         parse_changes(messages, "op", "before", "after")
-        .where(IS_ROW_CHANGE)
-        .selectExpr("msg_offset", "msg_time", images)
+        .where(op_is(*ROW_CHANGES))
+        .select("msg_offset", "msg_time", events)
         .selectExpr("msg_offset", "msg_time", "present", *image_columns("image", [*key, *values]))
         .where(all_present(*key))
     )

@@ -8,10 +8,11 @@ from pyspark.sql.types import ArrayType
 
 from matchlake.functions.labels import strip_token
 from matchlake.operators.keyed import latest_per_key
+from matchlake.operators.lookup import lookup
 from matchlake.operators.parsing import parse_json
 from matchlake.operators.reshape import flatten_children
 from matchlake.operators.sizing import broadcast_if_small
-from matchlake.schemas import INPUT_TABLES, record
+from matchlake.schemas import INPUT_TABLES, ITEM_SLOTS, record
 from matchlake.sources.documents import read_landing_folder
 from matchlake.sources.tables import read_table
 
@@ -43,9 +44,9 @@ class Dictionary:
         """The pulls of this kind that are readable and not empty, with their ``entries``."""
         schema = record(result=record(**{self.kind: ArrayType(INPUT_TABLES[self.table])}))
         return (
-            parse_json(pulls.where(f"kind = '{self.kind}'"), "body", schema)
-            .selectExpr("pulled_at", "pull_id", f"json.result.{self.kind} AS entries")
-            .where("size(entries) > 0")
+            parse_json(pulls.where(F.col("kind") == self.kind), "body", schema)
+            .select("pulled_at", "pull_id", F.col("json.result")[self.kind].alias("entries"))
+            .where(F.size("entries") > 0)
         )
 
     def newest_pull(self, pulls: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ class Dictionary:
         Entries without an id are ignored, and of entries that share an id the last one wins.
         """
         newest = self.usable_pulls(pulls).orderBy(F.desc("pulled_at"), F.desc("pull_id")).limit(1)
-        entries = flatten_children(newest, "entries", "place").where("id IS NOT NULL")
+        entries = flatten_children(newest, "entries", "place").where(F.isnotnull("id"))
         return latest_per_key(entries, ["id"], ["place"]).drop("place", "pulled_at")
 
     def short_name(self, spark: SparkSession) -> Column:
@@ -89,3 +90,13 @@ def item_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed lookup of item display names."""
     return display_names(ITEMS.deployed(spark, data_dir))
+
+
+def name_heroes(rows: DataFrame, heroes: DataFrame) -> DataFrame:
+    """``rows`` with the name of their ``hero_id`` as ``hero``."""
+    return lookup(rows, heroes, {"hero_id": "hero"})
+
+
+def name_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """``rows`` with names in place of the ids in their ten item columns."""
+    return lookup(rows, items, {slot: slot for slot in ITEM_SLOTS})

@@ -1,9 +1,9 @@
 """Match documents: the service's responses to detail calls, one per fetch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from matchlake.functions.sql import named
 from matchlake.functions.time import utc_timestamp_of_millis
 from matchlake.operators.keyed import latest_per_key
 from matchlake.operators.parsing import parse_json
@@ -13,8 +13,6 @@ from matchlake.schemas import FETCH, INT, MATCH, PLAYER, pick, record
 # Of two rows from documents, the one that is greater in these columns was written later.
 WRITE_ORDER = record(pick(FETCH, "fetched_at", "fetch_id"), player_index=INT)
 
-HAS_PLAYERS = "coalesce(size(players) > 0, false)"
-
 
 def read_landing_folder(spark: SparkSession, path: str, *, as_stream: bool = False) -> DataFrame:
     """A folder with one document per file, in the shape of the ``match_documents`` table.
@@ -24,15 +22,13 @@ def read_landing_folder(spark: SparkSession, path: str, *, as_stream: bool = Fal
     """
     reader = spark.readStream if as_stream else spark.read
     files = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    modified = "unix_millis(_metadata.file_modification_time)"
-    last_number = "regexp_extract(_metadata.file_name, '([0-9]+)[^0-9]*$')"
+    modified = F.unix_millis("_metadata.file_modification_time")
+    last_number = F.regexp_extract("_metadata.file_name", "([0-9]+)[^0-9]*$", 1)
     return files.select(
-        *named(
-            fetch_id=f"xxhash64(_metadata.file_path, {modified})",
-            requested_match_id=f"try_cast({last_number} AS BIGINT)",
-            fetched_at=utc_timestamp_of_millis(modified),
-            body="value",
-        )
+        F.xxhash64("_metadata.file_path", modified).alias("fetch_id"),
+        last_number.try_cast("bigint").alias("requested_match_id"),
+        utc_timestamp_of_millis(modified).alias("fetched_at"),
+        F.col("value").alias("body"),
     )
 
 
@@ -49,6 +45,11 @@ def parse_documents(
     )
 
 
+def has_players() -> Column:
+    """Whether a parsed document lists any player; never null."""
+    return (F.size("players") > 0).eqNullSafe(True)
+
+
 def player_rows(parsed: DataFrame) -> DataFrame:
     """One row per player of each parsed document, with the match's fields and ``player_index``."""
     return flatten_children(parsed, "players", "player_index")
@@ -56,5 +57,5 @@ def player_rows(parsed: DataFrame) -> DataFrame:
 
 def newest_per_match(parsed: DataFrame) -> DataFrame:
     """The last fetched of the parsed documents that name their match and list players."""
-    usable = parsed.where(f"match_id IS NOT NULL AND {HAS_PLAYERS}")
+    usable = parsed.where(F.isnotnull("match_id") & has_players())
     return latest_per_key(usable, ["match_id"], ["fetched_at", "fetch_id"])

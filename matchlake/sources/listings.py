@@ -18,6 +18,5 @@ LISTED_MATCH = record(
 def parse_listings(listings: DataFrame, *fields: str) -> DataFrame:
     """Every poll with the array ``matches``, whose entries hold ``fields``; null if unreadable."""
     schema = record(result=record(matches=ArrayType(pick(LISTED_MATCH, *fields))))
-    return parse_json(listings, "body", schema).selectExpr(
-        "poll_id", "polled_at", "json.result.matches"
-    )
+    pages = parse_json(listings, "body", schema)
+    return pages.select("poll_id", "polled_at", "json.result.matches")

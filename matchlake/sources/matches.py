@@ -1,9 +1,10 @@
 """Views of the source table that several reports start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.players import ON_RADIANT, agreed, player_win
-from matchlake.functions.sql import named
+from matchlake.functions.columns import agreed, only_if
+from matchlake.functions.players import on_radiant, picked_hero, player_win
 from matchlake.operators.keyed import count_copies
 from matchlake.sources.tables import read_table
 
@@ -25,14 +26,12 @@ def decided_teams(rows: DataFrame) -> DataFrame:
     has, and they are formed in every task before the shuffle.
     """
     return (
-        rows.where("match_id IS NOT NULL")
+        rows.where(F.isnotnull("match_id"))
         .groupBy("match_id")
         .agg(
-            *named(
-                radiant_win=agreed("radiant_win"),
-                radiant=f"collect_set(IF(hero_id > 0 AND {ON_RADIANT}, hero_id, NULL))",
-                dire=f"collect_set(IF(hero_id > 0 AND NOT {ON_RADIANT}, hero_id, NULL))",
-            )
+            agreed("radiant_win").alias("radiant_win"),
+            F.collect_set(only_if(picked_hero() & on_radiant(), "hero_id")).alias("radiant"),
+            F.collect_set(only_if(picked_hero() & ~on_radiant(), "hero_id")).alias("dire"),
         )
-        .where("radiant_win IS NOT NULL")
+        .where(F.isnotnull("radiant_win"))
     )

@@ -8,9 +8,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.files import Folder
-from matchlake.functions.sql import named
 from matchlake.functions.time import utc_timestamp_of_millis
 from matchlake.schemas import MESSAGE
 from matchlake.sources.tables import stream_parquet
@@ -57,7 +57,7 @@ class FileTopic:
             notes.create(_START_RECORD, {"after_offset": present[-1] if present else None})
         skipped = notes.read(_START_RECORD)["after_offset"]
         messages = self.arrivals(spark)
-        return messages if skipped is None else messages.where(f"msg_offset > {skipped}")
+        return messages if skipped is None else messages.where(F.col("msg_offset") > skipped)
 
     def present(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
@@ -75,17 +75,15 @@ def messages_of_records(records: DataFrame) -> DataFrame:
     unique in the topic and still rises in each partition's order of delivery.
     """
     return records.select(
-        *named(
-            msg_offset=f"shiftleft(`offset`, {_PARTITION_BITS}) + `partition`",
-            msg_time=utc_timestamp_of_millis("unix_millis(`timestamp`)"),
-            msg_value="value",
-        )
+        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("msg_offset"),
+        utc_timestamp_of_millis(F.unix_millis("timestamp")).alias("msg_time"),
+        F.col("value").alias("msg_value"),
     )
 
 
 def offset_range(messages: DataFrame) -> range:
     """The offsets from the least to the greatest in ``messages``; empty without messages."""
-    [(least, greatest)] = messages.selectExpr("min(msg_offset)", "max(msg_offset)").collect()
+    least, greatest = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
     return range(0) if least is None else range(least, greatest + 1)
 
 

@@ -4,10 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchlake.functions.sql import named
+from matchlake.functions.columns import named
 from matchlake.functions.time import utc_timestamp_of_millis
 from matchlake.schemas import BOOLEAN, DATE, INT, LONG, SOURCE_ROW, STRING, TIMESTAMP, record
-from matchlake.sources.changes import IS_ROW_CHANGE, LOG_POSITION, parse_changes, usual_schema_block
+from matchlake.sources.changes import (
+    LOG_POSITION,
+    ROW_CHANGES,
+    op_is,
+    parse_changes,
+    usual_schema_block,
+)
 from matchlake.sources.tables import read_table, stream_table
 from matchlake.streaming.job import StreamJob
 
@@ -32,26 +38,20 @@ CHANGE_RECORD = record(
 
 def change_records(messages: DataFrame, schema_block: bytes | None = None) -> DataFrame:
     """The inserts, snapshot reads, updates and deletes among ``messages``, as typed records."""
+    image = F.coalesce("after", "before")
     return (
         parse_changes(messages, schema_block=schema_block)
-        .where(IS_ROW_CHANGE)
+        .where(op_is(*ROW_CHANGES))
         .select(
             "msg_offset",
             "op",
-            *named(
-                committed_at=utc_timestamp_of_millis("committed_ms"),
-                sent_at=utc_timestamp_of_millis("sent_ms"),
-            ),
+            utc_timestamp_of_millis("committed_ms").alias("committed_at"),
+            utc_timestamp_of_millis("sent_ms").alias("sent_at"),
             *LOG_POSITION,
-            *named(
-                is_snapshot="(snapshot IN ('true', 'last')) IS TRUE",
-                has_before="before IS NOT NULL",
-                has_after="after IS NOT NULL",
-                match_id="coalesce(after, before).match_id",
-                player_slot="coalesce(after, before).player_slot",
-                before=_as_source_row("before"),
-                after=_as_source_row("after"),
-            ),
+            F.col("snapshot").isin("true", "last").eqNullSafe(True).alias("is_snapshot"),
+            *named(has_before=F.isnotnull("before"), has_after=F.isnotnull("after")),
+            *named(match_id=image.match_id, player_slot=image.player_slot),
+            *named(before=_as_source_row("before"), after=_as_source_row("after")),
             "msg_time",
         )
     )
@@ -71,7 +71,7 @@ class ArchiveJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return (
             change_records(stream, self._schema_block)
-            .selectExpr("*", "CAST(msg_time AS DATE) AS msg_date")
+            .withColumn("msg_date", F.col("msg_time").cast("date"))
             .writeStream.format("parquet")
             .partitionBy("msg_date")
             .option("path", self.path)
@@ -93,4 +93,4 @@ def change_log_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _as_source_row(image: str) -> Column:
-    return F.expr(image).withField("radiant_win", F.expr(f"{image}.radiant_win = 1"))
+    return F.col(image).withField("radiant_win", F.col(image).radiant_win == 1)

@@ -1,15 +1,16 @@
 """Putting the ten separately delivered player rows of a match together again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from matchlake.functions.players import DIRE_SLOTS, IN_STANDARD_SLOT, RADIANT_SLOTS, STANDARD_SLOTS
-from matchlake.functions.sql import named
+from matchlake.functions.columns import named, only_if
+from matchlake.functions.players import DIRE_SLOTS, RADIANT_SLOTS, STANDARD_SLOTS, in_standard_slot
 from matchlake.operators.lookup import lacking_key
 from matchlake.schemas import INT, LONG, record
 from matchlake.sinks.keyed_table import KeyedTable, keep_earliest
 from matchlake.sinks.table import Batch, Table
-from matchlake.sources.changes import IS_NEW_ROW, image_columns, parse_changes
+from matchlake.sources.changes import new_rows
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
 
@@ -37,13 +38,8 @@ class MatchAssembly(MicroBatchJob):
         self.completed = Table(spark, f"{self.folder}/completed", COMPLETED_MATCH)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        seat = image_columns("after", ["match_id", "player_slot", "hero_id"])
-        return (
-            parse_changes(messages, "op", "after")
-            .where(IS_NEW_ROW)
-            .selectExpr(*seat, "msg_offset")
-            .where(f"match_id IS NOT NULL AND {IN_STANDARD_SLOT}")
-        )
+        seats = new_rows(messages, ["match_id", "player_slot", "hero_id"])
+        return seats.where(F.isnotnull("match_id") & in_standard_slot())
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         before = self.seats.find(rows.select("match_id"))
@@ -54,7 +50,7 @@ class MatchAssembly(MicroBatchJob):
 
     def incomplete(self) -> DataFrame:
         """The matches that still wait for rows."""
-        return self.result().where("NOT complete")
+        return self.result().where(~F.col("complete"))
 
     def result(self) -> DataFrame:
         return _assemble(self.seats.read())
@@ -69,19 +65,15 @@ def live_match_assembly(
 
 
 def _assemble(seats: DataFrame) -> DataFrame:
-    complete = f"count(*) = {len(STANDARD_SLOTS)}"
+    complete = F.count("*") == len(STANDARD_SLOTS)
     return seats.groupBy("match_id").agg(
-        *named(
-            slots="CAST(count(*) AS INT)",
-            complete=complete,
-            radiant_heroes=_line_up(RADIANT_SLOTS),
-            dire_heroes=_line_up(DIRE_SLOTS),
-            first_offset="min(msg_offset)",
-            completed_offset=f"IF({complete}, max(msg_offset), NULL)",
-        )
+        *named(slots=F.count("*").cast("int"), complete=complete),
+        *named(radiant_heroes=_line_up(RADIANT_SLOTS), dire_heroes=_line_up(DIRE_SLOTS)),
+        F.min("msg_offset").alias("first_offset"),
+        only_if(complete, F.max("msg_offset")).alias("completed_offset"),
     )
 
 
-def _line_up(slots: tuple[int, ...]) -> str:
-    heroes = ", ".join(f"max(IF(player_slot = {slot}, hero_id, NULL))" for slot in slots)
-    return f"array_compact(array({heroes}))"
+def _line_up(slots: tuple[int, ...]) -> Column:
+    heroes = [F.max(only_if(F.col("player_slot") == slot, "hero_id")) for slot in slots]
+    return F.array_compact(F.array(*heroes))

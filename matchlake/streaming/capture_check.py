@@ -1,13 +1,15 @@
 """Checking that every fetched match shows up in the change stream within ten minutes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.time import MICROS_PER_SECOND, epoch_micros
+from matchlake.functions.columns import bigint, named, only_if
+from matchlake.functions.time import MICROS_PER_SECOND, epoch_micros, utc_timestamp
 from matchlake.operators.temporal import summarize_following
 from matchlake.schemas import FETCH, LONG, TIMESTAMP, record
 from matchlake.sinks.keyed_table import KeyedTable, SeenSet, keep_latest
 from matchlake.sinks.table import Batch
-from matchlake.sources.changes import parse_changes
+from matchlake.sources.changes import INSERT, op_is, parse_changes
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
 from matchlake.workspace import cached
@@ -37,46 +39,41 @@ class CaptureCheck(MicroBatchJob):
         key, most_inserts = [_MATCH, "fetched_at", "fetch_id"], keep_latest("inserts")
         self.fetches = KeyedTable(spark, f"{self.folder}/fetches", checked, key, most_inserts)
         self.unconfirmed = KeyedTable(
-            spark, f"{self.folder}/unconfirmed", checked, key, most_inserts, visible="inserts = 0"
+            spark, f"{self.folder}/unconfirmed", checked, key, most_inserts, F.col("inserts") == 0
         )
         self.inserts = SeenSet(spark, f"{self.folder}/inserts", _INSERT)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        match = f"IF(op = 'c', after.match_id, {_MATCH}) AS {_MATCH}"
         return (
             parse_changes(arrivals, "op", "after")
-            .selectExpr(match, "fetch_id", "fetched_at", "msg_time", "msg_offset")
-            .where(f"fetch_id IS NOT NULL OR {_MATCH} IS NOT NULL")
+            .withColumn(_MATCH, only_if(op_is(INSERT), "after.match_id").otherwise(F.col(_MATCH)))
+            .where(F.isnotnull("fetch_id") | F.isnotnull(_MATCH))
+            .select(*FETCH.names, "msg_time", "msg_offset")
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         matches, horizon = rows.select(_MATCH), self._horizon(rows)
-        new_inserts = rows.where("fetch_id IS NULL").select(*_INSERT.names)
-        old_inserts = self.inserts.find(matches).where(f"msg_time >= {horizon}")
-        new_fetches = rows.where("fetch_id IS NOT NULL").selectExpr(*FETCH.names, "true AS waiting")
-        old_fetches = (
-            self.fetches.find(matches)
-            .where(f"fetched_at >= {horizon}")
-            .selectExpr(*FETCH.names, "inserts = 0 AS waiting")
+        new_inserts = rows.where(F.isnull("fetch_id")).select(*_INSERT.names)
+        old_inserts = self.inserts.find(matches).where(F.col("msg_time") >= horizon)
+        new_fetches = rows.where(F.isnotnull("fetch_id")).withColumn("inserts", bigint(0))
+        old_fetches = self.fetches.find(matches).where(F.col("fetched_at") >= horizon)
+        fetches = new_fetches.unionByName(old_fetches, allowMissingColumns=True).select(
+            *FETCH.names, (F.col("inserts") == 0).alias("was_waiting")
         )
-        checked = _count_confirmations(
-            new_fetches.unionByName(old_fetches), new_inserts.unionByName(old_inserts)
-        )
-        with cached(checked):
-            self.unconfirmed.upsert(checked.where("waiting"), batch, unique=True)
+        with cached(_count_confirmations(fetches, new_inserts.unionByName(old_inserts))) as checked:
+            self.unconfirmed.upsert(checked.where("was_waiting"), batch, unique=True)
             self.fetches.upsert(checked, batch, unique=True)
         self.inserts.upsert(new_inserts, batch, unique=True)
 
     def result(self) -> DataFrame:
         return self.fetches.read().drop("fetched_at")
 
-    def _horizon(self, rows: DataFrame) -> str:
-        """SQL for the time before which nothing stored can be affected by ``rows``."""
+    def _horizon(self, rows: DataFrame) -> Column:
+        """The time before which nothing stored can be affected by ``rows``."""
         if not self.fetches.version:
-            return "NULL"
-        [(earliest,)] = rows.selectExpr("STRING(min(coalesce(msg_time, fetched_at)))").collect()
-        reach = f"INTERVAL {CONFIRM_WITHIN_SECONDS} SECONDS"
-        return f"TIMESTAMP_NTZ '{earliest}' - {reach}" if earliest else "NULL"
+            return F.lit(None)
+        earliest = rows.agg(epoch_micros(F.min(F.coalesce("msg_time", "fetched_at")))).first()[0]
+        return utc_timestamp(bigint((earliest or 0) // MICROS_PER_SECOND - CONFIRM_WITHIN_SECONDS))
 
 
 def live_fetch_capture_join(
@@ -89,8 +86,8 @@ def live_fetch_capture_join(
 
 
 def _count_confirmations(fetches: DataFrame, inserts: DataFrame) -> DataFrame:
-    events = inserts.selectExpr(
-        _MATCH, "1L AS inserts", "msg_offset AS first_offset", "msg_time AS first_seen"
+    events = inserts.select(
+        _MATCH, *named(inserts=bigint(1), first_offset="msg_offset", first_seen="msg_time")
     )
     return summarize_following(
         fetches.withColumn("micros", epoch_micros("fetched_at")),
@@ -98,7 +95,7 @@ def _count_confirmations(fetches: DataFrame, inserts: DataFrame) -> DataFrame:
         key=_MATCH,
         time="micros",
         span=CONFIRM_WITHIN_SECONDS * MICROS_PER_SECOND,
-        inserts="sum",
-        first_offset="min",
-        first_seen="min",
+        inserts=F.sum,
+        first_offset=F.min,
+        first_seen=F.min,
     ).fillna({"inserts": 0})

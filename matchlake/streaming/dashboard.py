@@ -1,61 +1,64 @@
 """Dashboard panels over the append-only serving table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.items import as_set
+from matchlake.functions.columns import named, quotient
+from matchlake.functions.items import as_set, packed_items
 from matchlake.functions.labels import map_lookup
-from matchlake.functions.players import ON_RADIANT
-from matchlake.functions.sql import listed, named
+from matchlake.functions.players import abandoned, on_radiant, win_record
+from matchlake.functions.time import HOUR
 from matchlake.operators.keyed import sum_per_key
-from matchlake.schemas import ITEM_SLOTS, LONG, STRING, record
+from matchlake.schemas import LONG, STRING, record
 from matchlake.sinks.keyed_table import KeyedTable
 from matchlake.sinks.table import Batch, Table
 from matchlake.sources.tables import stream_table
-from matchlake.streaming.serving import ServingJob
+from matchlake.streaming.serving import AppendJob
 
 LOBBY_NAMES = {4: "against bots", 8: "one against one", 12: "custom"}
-CONDUCT_NAMES = {0: "stayed", 1: "briefly away", 2: "abandoned"}
-
-# Each panel and the label under which it counts a served row. The item panel is added apart,
-# because it counts a row once for every item held.
-PANELS = {
-    "overall": "'all players'",
-    "hero": "hero",
-    "side": f"CASE {ON_RADIANT} WHEN true THEN 'radiant' WHEN false THEN 'dire' END",
-    "lobby": "coalesce(lobby_name, concat('type ', lobby_type))",
-    "cluster": "CAST(cluster AS STRING)",
-    "conduct": "conduct",
-    "length": "concat('from ', IF(duration > 3600, 60, duration DIV 600 * 10), ' minutes')",
-    "start_hour": "concat(substring_index(CAST(start_time AS STRING), ':', 1), ':00')",
-}
-
-_TOTALS = {
-    "player_rows": "count(*)",
-    "decided": "count(win)",
-    "wins": "count_if(win)",
-    "gold": "sum(gold_per_min)",
-    "gold_rows": "count(gold_per_min)",
-    "xp": "sum(xp_per_min)",
-    "xp_rows": "count(xp_per_min)",
-}
+CONDUCT_NAMES = {0: "stayed", 1: "briefly away"}
+
+_TOTALS = ["player_rows", "decided", "wins", "gold", "gold_rows", "xp", "xp_rows"]
+
+
+def panel_labels() -> dict[str, Column]:
+    """Each panel but that of items, and the label under which it counts a served row."""
+    other_lobby = F.concat(F.lit("type "), "lobby_type")
+    conduct = map_lookup("leaver_status", CONDUCT_NAMES)
+    minutes = F.when(F.col("duration") > HOUR, 60).otherwise(quotient("duration", 600) * 10)
+    hour = F.substring_index(F.col("start_time").cast("string"), ":", 1)
+    return {
+        "overall": F.lit("all players"),
+        "hero": F.col("hero"),
+        "side": F.when(on_radiant(), "radiant").when(~on_radiant(), "dire"),
+        "lobby": F.coalesce(map_lookup("lobby_type", LOBBY_NAMES), other_lobby),
+        "cluster": F.col("cluster").cast("string"),
+        "conduct": F.when(abandoned(), "abandoned").otherwise(conduct),
+        "length": F.concat(F.lit("from "), minutes, F.lit(" minutes")),
+        "start_hour": F.concat(hour, F.lit(":00")),
+    }
 
 
 def panel_totals(serving_rows: DataFrame) -> DataFrame:
-    """Totals per panel and label, all in one pass. Totals of separate rows can be added up."""
-    fixed = ", ".join(
-        f"struct('{panel}' AS panel, {label} AS label)" for panel, label in PANELS.items()
-    )
-    items = "transform(held, item -> struct('item' AS panel, item AS label))"
-    described = named(
-        held=as_set(f"array({listed(ITEM_SLOTS)})"),
-        lobby_name=map_lookup("lobby_type", LOBBY_NAMES),
-        conduct=map_lookup("IF(leaver_status > 2, 2, leaver_status)", CONDUCT_NAMES),
-    )
+    """Totals per panel and label, all in one pass. Totals of separate rows can be added up.
+
+    The item panel counts a row once for every item that it holds.
+    """
+
+    def cell(panel: str, label: Column) -> Column:
+        return F.struct(*named(panel=F.lit(panel), label=label))
+
+    fixed = F.array(*[cell(panel, label) for panel, label in panel_labels().items()])
+    items = F.transform("held", lambda item: cell("item", item))
     return (
-        serving_rows.select("*", *described)
-        .selectExpr("win", "gold_per_min", "xp_per_min", f"inline(concat(array({fixed}), {items}))")
+        serving_rows.select("*", *named(fixed=fixed, held=as_set(packed_items())))
+        .select("win", "gold_per_min", "xp_per_min", F.inline(F.concat("fixed", items)))
         .groupBy("panel", "label")
-        .agg(*named(**_TOTALS))
+        .agg(
+            *named(player_rows=F.count("*"), **win_record()),
+            *named(gold=F.sum("gold_per_min"), gold_rows=F.count("gold_per_min")),
+            *named(xp=F.sum("xp_per_min"), xp_rows=F.count("xp_per_min")),
+        )
     )
 
 
@@ -72,19 +75,19 @@ class Dashboard:
 
     def panels(self) -> DataFrame:
         """One row per panel and label; a null label gathers the rows that lack the value."""
-        return self.totals.read().selectExpr(
+        return self.totals.read().select(
             "panel",
             "label",
             "player_rows",
             "wins",
-            "try_divide(wins, decided) AS win_rate",
-            "try_divide(gold, gold_rows) AS avg_gold_per_min",
-            "try_divide(xp, xp_rows) AS avg_xp_per_min",
+            F.try_divide("wins", "decided").alias("win_rate"),
+            F.try_divide("gold", "gold_rows").alias("avg_gold_per_min"),
+            F.try_divide("xp", "xp_rows").alias("avg_xp_per_min"),
         )
 
 
-class DashboardJob(ServingJob):
-    """The serving job, refreshing the dashboard after each batch: every 30 seconds by default."""
+class DashboardJob(AppendJob):
+    """Appends served rows and refreshes the dashboard with them: every 30 seconds by default."""
 
     def __init__(self, spark: SparkSession, folder: str | None, dictionary_dir: str):
         super().__init__(spark, folder, dictionary_dir)

@@ -1,8 +1,8 @@
 """Feeding the day table continuously from a stream of match documents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import named
 from matchlake.plans.day_table import CALENDAR, DayTable, day_rows
 from matchlake.sinks.table import Batch
 from matchlake.sources.dictionaries import hero_names, item_names
@@ -31,13 +31,11 @@ class DayFeed(MicroBatchJob):
             self.table.read()
             .groupBy(*CALENDAR)
             .agg(
-                *named(
-                    player_rows="count(*)",
-                    matches="count(DISTINCT match_id)",
-                    wins="count_if(win)",
-                    named_heroes="count(hero)",
-                    set_items="sum(size(items))",
-                )
+                F.count("*").alias("player_rows"),
+                F.count_distinct("match_id").alias("matches"),
+                F.count_if("win").alias("wins"),
+                F.count("hero").alias("named_heroes"),
+                F.sum(F.size("items")).alias("set_items"),
             )
         )
 

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import named, text_literal
+from matchlake.functions.columns import bigint, named
 from matchlake.operators.keyed import sum_per_key
 from matchlake.schemas import LONG, MESSAGE, STRING, record
 from matchlake.sinks.table import Batch, Table
@@ -30,12 +31,13 @@ class ReplayedTopic(FileTopic):
 
     def present(self, spark: SparkSession) -> DataFrame:
         messages = super().present(spark)
-        return messages if self.complete else messages.where(f"msg_offset <= {self.cut}")
+        return messages if self.complete else messages.where(F.col("msg_offset") <= self.cut)
 
     def arrivals(self, spark: SparkSession) -> DataFrame:
         shown = self.options if self.complete else {"pathGlobFilter": "_held_back"}
-        later = stream_parquet(spark, self.path, MESSAGE, shown).where(f"msg_offset > {self.cut}")
-        return super().arrivals(spark).where(f"msg_offset <= {self.cut}").unionByName(later)
+        is_early = F.col("msg_offset") <= self.cut
+        later = stream_parquet(spark, self.path, MESSAGE, shown).where(~is_early)
+        return super().arrivals(spark).where(is_early).unionByName(later)
 
 
 class OffsetRecorder(MicroBatchJob):
@@ -50,17 +52,17 @@ class OffsetRecorder(MicroBatchJob):
         self.catch_up(topic.stream(self.spark, self.checkpoint, self.start_position))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return parse_changes(messages, "op").selectExpr("msg_offset", "coalesce(op, 'none') AS op")
+        return parse_changes(messages, "op").select("msg_offset", "op").fillna({"op": "none"})
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.received.append(rows, batch)
 
     def result(self) -> DataFrame:
-        offsets = named(first_offset="min(msg_offset)", last_offset="max(msg_offset)")
+        offsets = named(first_offset=F.min("msg_offset"), last_offset=F.max("msg_offset"))
         return (
             self.received.read()
-            .groupBy(*named(start_position=text_literal(self.start_position)), "op")
-            .agg(*named(messages="count(*)"), *offsets)
+            .groupBy(F.lit(self.start_position).alias("start_position"), "op")
+            .agg(F.count("*").alias("messages"), *offsets)
         )
 
 
@@ -88,9 +90,10 @@ def stream_serving_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             raise
     job = ServingJob(spark, folder, data_dir).catch_up(whole_topic.arrivals(spark))
 
-    appended = job.appended.read().selectExpr("match_id", "1L AS appended_rows", "0L AS keyed_rows")
-    keyed = job.keyed.read().selectExpr("match_id", "0L AS appended_rows", "1L AS keyed_rows")
-    return sum_per_key(appended.unionByName(keyed), ["match_id"])
+    appended = job.appended.read().select("match_id", bigint(1).alias("appended_rows"))
+    keyed = job.keyed.read().select("match_id", bigint(1).alias("keyed_rows"))
+    both = appended.unionByName(keyed, allowMissingColumns=True)
+    return sum_per_key(both, ["match_id"]).fillna(0, ["appended_rows", "keyed_rows"])
 
 
 def stream_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:

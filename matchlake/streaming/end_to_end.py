@@ -1,12 +1,14 @@
 """The whole chain without a database or a broker: documents, source rows, messages, serving."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchlake.functions.columns import named
 from matchlake.operators.lookup import lacking_key
-from matchlake.schemas import SOURCE_ROW, record
+from matchlake.schemas import INT, LONG, SOURCE_ROW, TIMESTAMP, record
 from matchlake.sinks.table import Table
 from matchlake.sinks.topic import FileTopicWriter
-from matchlake.sources.changes import IMAGE
+from matchlake.sources.changes import IMAGE, INSERT
 from matchlake.sources.documents import WRITE_ORDER, parse_documents, player_rows
 from matchlake.sources.tables import read_table
 from matchlake.sources.topic import FileTopic, offset_range
@@ -14,20 +16,25 @@ from matchlake.streaming.serving import ServingJob
 from matchlake.workspace import output_folder
 
 
+class DocumentServingJob(ServingJob):
+    """Serves ``insert_messages``. The later fetch wins a tie, even if it was landed earlier."""
+
+    ARRIVAL = record(msg_time=TIMESTAMP, log_pos=LONG, log_row=INT)
+
+
 def insert_messages(source_rows: DataFrame, first_offset: int = 0) -> DataFrame:
     """One insert message per source row, as a capture connector would send it.
 
-    Offsets rise in the order the rows were written. They may have gaps, so each range of the
-    distributed sort can number its rows on its own.
+    A row's fetch and its place among the players stand in for the time and the log position.
     """
-    image = ", ".join(
-        f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in IMAGE
-    )
-    envelope = f"struct(struct(struct({image}) AS after, 'c' AS op) AS payload)"
-    return source_rows.orderBy(*WRITE_ORDER.names).selectExpr(
-        f"{first_offset}L + monotonically_increasing_id() AS msg_offset",
-        "fetched_at AS msg_time",
-        f"CAST(to_json({envelope}, map('ignoreNullFields', 'false')) AS BINARY) AS msg_value",
+    image = F.struct(*SOURCE_ROW.names).cast(IMAGE)
+    origin = F.struct(*named(pos="fetch_id", row="player_index"))
+    payload = F.struct(*named(after=image, source=origin, op=F.lit(INSERT)))
+    envelope = F.to_json(F.struct(payload.alias("payload")), {"ignoreNullFields": "false"})
+    return source_rows.select(
+        (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
+        F.col("fetched_at").alias("msg_time"),
+        envelope.cast("binary").alias("msg_value"),
     )
 
 
@@ -46,7 +53,7 @@ def serve_documents(documents: DataFrame, dictionary_dir: str, folder: str) -> S
         FileTopicWriter(spark, topic.path),
         lambda rows: insert_messages(rows, offset_range(topic.present(spark)).stop),
     )
-    return ServingJob(spark, folder, dictionary_dir).catch_up(topic.arrivals(spark))
+    return DocumentServingJob(spark, folder, dictionary_dir).catch_up(topic.arrivals(spark))
 
 
 def documents_to_serving(

@@ -1,8 +1,9 @@
 """Setting aside the messages that the keyed serving table cannot take."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.plans.serving_rows import ACCEPTED, REJECTED, REJECTED_MESSAGE, screen_messages
+from matchlake.plans.serving_rows import REJECTED_MESSAGE, is_accepted, screen_messages
 from matchlake.schemas import LONG, SOURCE_ROW, STRING, record
 from matchlake.sinks.table import Batch, Table
 from matchlake.sources.dictionaries import hero_names
@@ -25,13 +26,12 @@ class QuarantineJob(MicroBatchJob):
         return screen_messages(messages, hero_names(self.spark, self._dictionary_dir))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.accepted.append(rows.where(ACCEPTED), batch)
-        self.quarantined.append(rows.where(REJECTED), batch)
+        self.accepted.append(rows.where(is_accepted()), batch)
+        self.quarantined.append(rows.where(~is_accepted()), batch)
 
     def result(self) -> DataFrame:
-        return self.quarantined.read().selectExpr(
-            "msg_offset", "reason", "op", "CAST(octet_length(msg_value) AS BIGINT) AS value_bytes"
-        )
+        size = F.octet_length("msg_value").cast("bigint").alias("value_bytes")
+        return self.quarantined.read().select("msg_offset", "reason", "op", size)
 
 
 def change_message_quarantine(

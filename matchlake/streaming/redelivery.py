@@ -2,20 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.functions.columns import all_present, only_if
 from matchlake.operators.lookup import lacking_key
 from matchlake.schemas import LONG, record
 from matchlake.sinks.keyed_table import KeyedTable, keep_earliest
 from matchlake.sinks.table import Batch
-from matchlake.sources.changes import LOG_POSITION
+from matchlake.sources.changes import LOG_POSITION, SNAPSHOT_READ, op_is
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.archive import CHANGE_RECORD, change_records
 from matchlake.streaming.job import MicroBatchJob
 
-# Snapshot reads all share one log position, and an incomplete position identifies nothing.
-# Such a message is keyed by its own offset as well, so it neither repeats nor blocks another.
-_HAS_NO_IDENTITY = "op = 'r' OR log_file IS NULL OR log_pos IS NULL OR log_row IS NULL"
-_OWN_KEY = f"IF({_HAS_NO_IDENTITY}, msg_offset, NULL)"
-
 
 class RedeliveryFilter(MicroBatchJob):
     """Appends the first delivery of each log position to ``passed``, however late a repeat comes.
@@ -34,7 +30,10 @@ class RedeliveryFilter(MicroBatchJob):
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return change_records(messages).selectExpr("*", f"{_OWN_KEY} AS own_key")
+        # Snapshot reads all share one log position, and an incomplete position identifies nothing.
+        # Such a message is keyed by its own offset too, so it neither repeats nor blocks another.
+        stands_alone = op_is(SNAPSHOT_READ) | ~all_present(*LOG_POSITION)
+        return change_records(messages).withColumn("own_key", only_if(stands_alone, "msg_offset"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         earlier = self.passed.find(rows.select(*self.passed.key))

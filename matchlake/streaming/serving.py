@@ -4,14 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchlake.functions.columns import bigint
+from matchlake.operators.reshape import conform
 from matchlake.plans.dictionaries import deploy_dictionaries, refreshed
 from matchlake.plans.serving_rows import (
-    ACCEPTED,
-    REJECTED,
     REJECTED_MESSAGE,
     SERVING_KEY,
-    SERVING_ORDER,
+    UNKNOWN_HERO,
+    is_accepted,
     screen_messages,
     to_serving_rows,
     with_start_as_text,
@@ -27,7 +29,7 @@ from matchlake.workspace import scratch_folder
 
 @dataclass(frozen=True)
 class ServingTargets:
-    """Where the serving job writes. What is left out lies in the job's folder.
+    """Where a serving job writes. What is left out lies in the job's folder.
 
     ``keyed_partitions`` names columns by which the keyed table is laid out in folders.
     """
@@ -39,89 +41,119 @@ class ServingTargets:
     keyed_partitions: Sequence[str] = ()
 
 
-class ServingJob(MicroBatchJob):
-    """Serves the after image of every message, whatever its operation; nothing is ever deleted.
+class AppendJob(MicroBatchJob):
+    """Adds the after image of every message, whatever its operation, to ``appended``.
 
-    ``appended`` gets every row. ``keyed`` keeps one per match and hero: the greatest start time,
-    then the greatest offset. With ``last_batch_wins`` that rule holds only within a batch and a
-    later batch always overwrites. Messages that cannot be keyed go to ``rejected``.
+    Messages without one go to ``rejected``.
     """
 
+    # The columns of a message or its envelope that say which of two came later.
+    ARRIVAL = record(msg_offset=LONG)
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None,
         dictionary_dir: str,
         targets: ServingTargets = ServingTargets(),
-        *,
-        last_batch_wins: bool = False,
     ):
         super().__init__(spark, folder, targets.checkpoint)
         self._dictionary_dir = dictionary_dir
+        self.appended = targets.appended or Table(spark, f"{self.folder}/appended", SERVING_ROW)
+        self.rejected = Table(
+            spark, targets.rejected or f"{self.folder}/rejected", REJECTED_MESSAGE
+        )
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        heroes = hero_names(self.spark, self._dictionary_dir)
+        items = item_display_names(self.spark, self._dictionary_dir)
+        in_envelope = [name for name in self.ARRIVAL.names if name not in MESSAGE.names]
+        return to_serving_rows(screen_messages(messages, heroes, *in_envelope), items)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        self.appended.append(rows.where("has_row"), batch)
+        self.rejected.append(rows.where(~F.col("has_row")), batch)
+
+    def result(self) -> DataFrame:
+        return self.appended.read()
+
+
+class ServingJob(AppendJob):
+    """Appends every after image and also upserts it into ``keyed``; nothing is ever deleted.
+
+    ``keyed`` keeps one row per match and hero: the greatest start time, then the later message.
+    With ``last_batch_wins`` that rule holds only within a batch, and a later batch always
+    overwrites. All messages that cannot be keyed go to ``rejected``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None,
+        dictionary_dir: str,
+        targets: ServingTargets = ServingTargets(),
+        *,
+        last_batch_wins: bool = False,
+    ):
+        super().__init__(spark, folder, dictionary_dir, targets)
         self._last_batch_wins = last_batch_wins
         self.keyed = KeyedTable(
             spark,
             targets.keyed or f"{self.folder}/keyed",
-            record(SERVING_ROW, precedence=LONG, msg_offset=LONG),
+            record(SERVING_ROW, self.ARRIVAL, precedence=LONG),
             SERVING_KEY,
-            keep_latest("precedence", *SERVING_ORDER),
+            keep_latest("precedence", "start_time", *self.ARRIVAL.names),
             partition_by=targets.keyed_partitions,
         )
-        self.appended = targets.appended or Table(spark, f"{self.folder}/appended", SERVING_ROW)
-        self.rejected = Table(
-            spark, targets.rejected or f"{self.folder}/rejected", REJECTED_MESSAGE
-        )
-
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        screened = screen_messages(messages, hero_names(self.spark, self._dictionary_dir))
-        return to_serving_rows(screened, item_display_names(self.spark, self._dictionary_dir))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        precedence = self.keyed.version if self._last_batch_wins else 0
-        accepted = rows.where(ACCEPTED).selectExpr("*", f"{precedence}L AS precedence")
-        self.keyed.upsert(accepted, batch)
+        self._upsert(rows, self.keyed.version if self._last_batch_wins else 0, batch)
         self.appended.append(rows.where("has_row"), batch)
-        self.rejected.append(rows.where(REJECTED), batch)
+        self.rejected.append(rows.where(~is_accepted()), batch)
 
     def replay_rejected(self) -> DataFrame:
         """Upsert the rejected messages whose hero the dictionaries now know; return their rows.
 
         They compete for their keys like any other message, so a second replay changes nothing.
         """
-        waiting = self.rejected.read().where("reason = 'unknown_hero'").select(*MESSAGE.names)
+        waiting = self.rejected.read().where(F.col("reason") == UNKNOWN_HERO)
         before = self.keyed.version
-        self.keyed.upsert(self.prepare(waiting).where(ACCEPTED).selectExpr("*", "0L AS precedence"))
+        self._upsert(self.prepare(conform(waiting, MESSAGE)), precedence=0)
         return self.keyed.written_since(before)
 
     def result(self) -> DataFrame:
         """The keyed table, with start times as text."""
-        return with_start_as_text(self.keyed.read().drop("precedence", "msg_offset"))
+        return with_start_as_text(conform(self.keyed.read(), SERVING_ROW))
+
+    def _upsert(self, rows: DataFrame, precedence: int, batch: Batch | None = None) -> None:
+        accepted = rows.where(is_accepted()).withColumn("precedence", bigint(precedence))
+        self.keyed.upsert(accepted, batch)
 
 
 def stream_serving_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Serve the change topic and return the keyed table: one row per match and hero."""
-    return _serve_topic(spark, data_dir, out_dir).result()
+    """Serve the change topic to both tables and return the keyed one: a row per match and hero."""
+    messages = stream_table(spark, data_dir, "change_messages")
+    return ServingJob(spark, out_dir, data_dir).catch_up(messages).result()
 
 
 def stream_serving_append(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: Sink | None = None
 ) -> DataFrame:
-    """Serve the change topic and return the append-only table: one row per after image."""
-    return _serve_topic(spark, data_dir, out_dir).appended.read()
+    """Serve the change topic to the append-only table, or to ``target``: a row per after image."""
+    messages = stream_table(spark, data_dir, "change_messages")
+    job = AppendJob(spark, out_dir, data_dir, ServingTargets(appended=target))
+    return job.catch_up(messages).result()
 
 
 def rejected_message_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Serve the topic, refresh the dictionaries, and list the rejected rows that this recovers."""
-    folder, newer = _serve_topic(spark, data_dir, out_dir).folder, scratch_folder(spark)
+    messages = stream_table(spark, data_dir, "change_messages")
+    folder = ServingJob(spark, out_dir, data_dir).catch_up(messages).folder
+    newer = scratch_folder(spark)
     deploy_dictionaries(*(refreshed(kind, spark, data_dir) for kind in (HEROES, ITEMS)), newer)
     recovered = ServingJob(spark, folder, newer).replay_rejected()
     return recovered.select(*SERVING_KEY, "msg_offset", "account_id", "player_slot", "gold_per_min")
-
-
-def _serve_topic(spark: SparkSession, data_dir: str, out_dir: str | None) -> ServingJob:
-    messages = stream_table(spark, data_dir, "change_messages")
-    return ServingJob(spark, out_dir, data_dir).catch_up(messages)

@@ -1,15 +1,17 @@
 """Play sessions, kept right while games arrive in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.players import KNOWN_ACCOUNT
+from matchlake.functions.columns import bigint, named
+from matchlake.functions.players import known_account
 from matchlake.functions.time import HOUR, utc_timestamp
 from matchlake.operators.keyed import sum_per_key
 from matchlake.operators.temporal import merge_spans
 from matchlake.schemas import LONG, SOURCE_ROW, pick, record
 from matchlake.sinks.keyed_table import KeyedTable, SeenSet
 from matchlake.sinks.table import Batch
-from matchlake.sources.changes import IS_NEW_ROW, image_columns, parse_changes
+from matchlake.sources.changes import new_rows
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
 from matchlake.workspace import cached
@@ -35,27 +37,21 @@ class PlayerSessions(MicroBatchJob):
             f"{self.folder}/sessions",
             record(_SESSION, games=LONG),
             _SESSION.names,
-            lambda rows, key: sum_per_key(rows, key).where("games != 0"),
+            lambda rows, key: sum_per_key(rows, key).where(F.col("games") != 0),
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return (
-            parse_changes(messages, "op", "after")
-            .where(IS_NEW_ROW)
-            .selectExpr(*image_columns("after", _GAME.names))
-            .where(f"{KNOWN_ACCOUNT} AND match_id IS NOT NULL AND start_time IS NOT NULL")
-        )
+        return new_rows(messages, _GAME.names).drop("msg_offset").dropna().where(known_account())
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        own_span = named(first_start="start_time", last_start="start_time", games=bigint(1))
         with cached(self.games.unseen(rows)) as games:
             before = self._sessions_within_reach(games)
-            spans = games.selectExpr(
-                "account_id", "start_time AS first_start", "start_time AS last_start", "1L AS games"
-            ).unionByName(before)
+            spans = games.select("account_id", *own_span).unionByName(before)
             after = merge_spans(
                 spans, ["account_id"], "first_start", "last_start", "games", SESSION_GAP_SECONDS
             )
-            withdrawn = before.selectExpr(*_SESSION.names, "-games AS games")
+            withdrawn = before.withColumn("games", -F.col("games"))
             self.sessions.upsert(after.unionByName(withdrawn), batch)
             self.games.upsert(games, batch, unique=True)
 
@@ -71,9 +67,9 @@ class PlayerSessions(MicroBatchJob):
         """The accounts' stored sessions, except those that were over before any of the games."""
         if not self.sessions.version:
             return self.sessions.read()
-        [(earliest,)] = games.selectExpr("coalesce(min(start_time), 0)").collect()
+        earliest = games.agg(F.min("start_time")).first()[0] or 0
         stored = self.sessions.find(games.select("account_id"))
-        return stored.where(f"last_start >= {earliest - SESSION_GAP_SECONDS}")
+        return stored.where(F.col("last_start") >= earliest - SESSION_GAP_SECONDS)
 
 
 def live_player_sessions(

@@ -1,9 +1,9 @@
 """Live hero standings, from which corrections and deletes are taken back out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.functions.players import player_win
-from matchlake.functions.sql import named
 from matchlake.operators.keyed import sum_per_key
 from matchlake.schemas import BOOLEAN, LONG, SOURCE_ROW, pick, record
 from matchlake.sinks.keyed_table import KeyedTable, keep_latest
@@ -27,7 +27,7 @@ class HeroStandings(MicroBatchJob):
             record(pick(SOURCE_ROW, *_SEAT, *_COUNTED), msg_offset=LONG, present=BOOLEAN),
             _SEAT,
             keep_latest("msg_offset"),
-            visible="present",
+            visible=F.col("present"),
         )
         self.standings = Table(
             spark,
@@ -43,13 +43,12 @@ class HeroStandings(MicroBatchJob):
         after = self.seats.merge(rows.unionByName(before))
         movement = _totals(after, sign=1).unionByName(_totals(before, sign=-1))
         standings = sum_per_key(self.standings.read().unionByName(movement), ["hero_id"])
-        self.standings.replace(standings.where("picks > 0"), batch)
+        self.standings.replace(standings.where(F.col("picks") > 0), batch)
         self.seats.upsert(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.standings.read().selectExpr(
-            "hero_id", "picks", "wins", "try_divide(gold, gold_rows) AS avg_gold_per_min"
-        )
+        mean_gold = F.try_divide("gold", "gold_rows").alias("avg_gold_per_min")
+        return self.standings.read().select("hero_id", "picks", "wins", mean_gold)
 
 
 def live_hero_scoreboard(
@@ -62,15 +61,13 @@ def live_hero_scoreboard(
 
 def _totals(seats: DataFrame, sign: int) -> DataFrame:
     return (
-        seats.where("present AND hero_id IS NOT NULL")
+        seats.where(F.col("present") & F.isnotnull("hero_id"))
         .withColumn("win", player_win(missing_result_is_dire_win=True))
         .groupBy("hero_id")
         .agg(
-            *named(
-                picks=f"{sign} * count(*)",
-                wins=f"{sign} * count_if(win)",
-                gold=f"{sign} * coalesce(sum(gold_per_min), 0)",
-                gold_rows=f"{sign} * count(gold_per_min)",
-            )
+            (sign * F.count("*")).alias("picks"),
+            (sign * F.count_if("win")).alias("wins"),
+            (sign * F.sum("gold_per_min")).alias("gold"),
+            (sign * F.count("gold_per_min")).alias("gold_rows"),
         )
     )

@@ -1,14 +1,16 @@
 """The most picked heroes of every sliding window, kept current as picks arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import floor_to, named
+from matchlake.functions.columns import floor_to
+from matchlake.functions.players import picked_hero
 from matchlake.functions.time import HOUR, utc_timestamp
 from matchlake.operators.keyed import sum_per_key, top_per_group
 from matchlake.schemas import INT, LONG, SOURCE_ROW, TIMESTAMP, pick, record
 from matchlake.sinks.keyed_table import KeyedTable, SeenSet, keep_latest
 from matchlake.sinks.table import Batch
-from matchlake.sources.changes import IS_NEW_ROW, image_columns, parse_changes
+from matchlake.sources.changes import new_rows
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
 from matchlake.workspace import cached
@@ -42,12 +44,7 @@ class TrendingHeroes(MicroBatchJob):
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return (
-            parse_changes(messages, "op", "after")
-            .where(IS_NEW_ROW)
-            .selectExpr(*image_columns("after", _PICK.names))
-            .where("match_id IS NOT NULL AND hero_id > 0 AND start_time IS NOT NULL")
-        )
+        return new_rows(messages, _PICK.names).drop("msg_offset").dropna().where(picked_hero())
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(self.picks.unseen(rows)) as new_picks:
@@ -71,16 +68,17 @@ def live_trending_heroes(
 
 def _count_per_window(picks: DataFrame) -> DataFrame:
     """Picks are counted per hour first, so that only those counts are copied into six windows."""
-    per_window = (
-        picks.groupBy("hero_id", *named(hour=floor_to("start_time", HOUR)))
-        .agg(*named(picks="count(*)"))
-        .selectExpr("*", f"explode(sequence(0, {WINDOW_HOURS - 1})) AS hours_in")
-        .withColumn("window_start", utc_timestamp(f"hour - hours_in * {HOUR}"))
-        .select("window_start", "hero_id", "picks")
+    window_start = utc_timestamp(F.col("hour") - F.col("hours_in") * HOUR).alias("window_start")
+    return (
+        picks.groupBy("hero_id", floor_to("start_time", HOUR).alias("hour"))
+        .count()
+        .withColumn("hours_in", F.explode(F.lit(list(range(WINDOW_HOURS)))))
+        .groupBy(window_start, "hero_id")
+        .agg(F.sum("count").alias("picks"))
     )
-    return sum_per_key(per_window, ["window_start", "hero_id"])
 
 
 def _rank(counts: DataFrame) -> DataFrame:
-    totalled = counts.selectExpr("*", "sum(picks) OVER (PARTITION BY window_start) AS window_picks")
-    return top_per_group(totalled, ["window_start"], "picks DESC, hero_id", PLACES)
+    window_picks = F.sum("picks").over(Window.partitionBy("window_start"))
+    totalled = counts.withColumn("window_picks", window_picks)
+    return top_per_group(totalled, ["window_start"], [F.desc("picks"), "hero_id"], PLACES)

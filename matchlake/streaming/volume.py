@@ -1,14 +1,15 @@
 """Live counts of finished matches per hour and server cluster."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchlake.functions.sql import all_present, named
+from matchlake.functions.columns import all_present, bigint, named
 from matchlake.functions.time import HOUR, utc_hour, utc_timestamp
 from matchlake.operators.keyed import sum_per_key
 from matchlake.schemas import INT, LONG, SOURCE_ROW, TIMESTAMP, record
 from matchlake.sinks.keyed_table import KeyedTable, SeenSet
 from matchlake.sinks.table import Batch, Table
-from matchlake.sources.changes import image_columns, parse_changes
+from matchlake.sources.changes import INSERT, image_columns, op_is, parse_changes
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
 from matchlake.workspace import cached
@@ -39,31 +40,26 @@ class HourlyVolume(MicroBatchJob):
         self.counted = SeenSet(spark, f"{self.folder}/counted", record(_CELL, match_id=LONG))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        end = "start_time + duration"
+        end = F.col("start_time") + F.col("duration")
+        is_late = F.col("msg_time") > utc_timestamp(end + LATE_AFTER_SECONDS)
         return (
             parse_changes(messages, "op", "after")
-            .where("op = 'c'")
+            .where(op_is(INSERT))
             .selectExpr("msg_offset", "msg_time", *image_columns("after"))
             .where(all_present("match_id", "start_time", "duration"))
-            .select(
-                "*",
-                *named(end_hour=utc_hour(end), due=utc_timestamp(f"{end} + {LATE_AFTER_SECONDS}")),
-            )
+            .withColumns({"end_hour": utc_hour(end), "is_late": is_late})
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        arrivals = rows.selectExpr(
-            *_CELL.names,
-            "IF(msg_time > due, 0L, 1L) AS on_time_rows",
-            "IF(msg_time > due, 1L, 0L) AS late_rows",
-            "0L AS matches",
+        arrivals = rows.groupBy(*_CELL.names).agg(
+            *named(on_time_rows=F.count_if(~F.col("is_late")), late_rows=F.count_if("is_late")),
+            bigint(0).alias("matches"),
         )
+        one_match = named(on_time_rows=bigint(0), late_rows=bigint(0), matches=bigint(1))
         with cached(self.counted.unseen(rows)) as new_matches:
-            firsts = new_matches.selectExpr(
-                *_CELL.names, "0L AS on_time_rows", "0L AS late_rows", "1L AS matches"
-            )
+            firsts = new_matches.select(*_CELL.names, *one_match)
             self.counts.upsert(arrivals.unionByName(firsts), batch)
-            self.late.append(rows.where("msg_time > due"), batch)
+            self.late.append(rows.where("is_late"), batch)
             self.counted.upsert(new_matches, batch, unique=True)
 
     def result(self) -> DataFrame:

@@ -1,9 +1,7 @@
 """Scratch space in the cluster's shared folder, where it outlives any executor."""
 
-import functools
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -27,8 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, cleared when the application ends."""
-    return f"{_application_folder(shared_folder(spark))}/{uuid.uuid4().hex}"
+    """A new, empty folder within the shared one, cleared when the application ends."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder("matchlake")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -42,7 +40,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage, and it gives the planner a true size to choose joins by.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path = f"{scratch_folder(spark)}/rows"
     if partition_by:
         rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
     else:
@@ -58,8 +56,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@functools.cache
-def _application_folder(shared: str) -> str:
-    return Folder(SparkSession.active(), shared).temporary_subfolder("matchlake")

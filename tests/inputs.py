@@ -1,6 +1,7 @@
 """Builders for small input tables. Everything they make is invented for the tests."""
 
 import json
+import uuid
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -88,6 +89,11 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def new_database() -> str:
+    """The JDBC URL of an empty database that lives inside the test's own JVM, without a port."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple | dict]) -> DataFrame:
     """Literal rows as a frame. They go through Arrow, so no Python worker has to start."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -14,6 +14,7 @@ from tests.inputs import NEW_YEAR, envelope, fetch, message, moment
 
 HOT_MATCH = 20
 HUGE_ID = 2**62
+COMBAT_FIELDS = ("kills", "deaths", "assists", "hero_damage")
 
 
 def rough_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -47,7 +48,7 @@ def _items(ids: range) -> list[dict]:
 
 
 def _pulls() -> list[dict]:
-    changed = [{"name": "no id"}, None, {"id": 9, "name": "first"}, {"id": 9}, {"id": 3, "name": "x"}]
+    changed = [{"name": "no id"}, None, {"id": 9, "name": "a"}, {"id": 9}, {"id": 3, "name": "x"}]
     bodies = [
         ("heroes", 0, {"heroes": _heroes(range(1, 4))}),
         ("heroes", 5, {"heroes": _heroes(range(1, 5))}),
@@ -59,8 +60,8 @@ def _pulls() -> list[dict]:
         ("items", 9, {"heroes": _heroes(range(1, 3))}),
     ]
     return [
-        {"pull_id": id_, "kind": kind, "pulled_at": moment(at), "body": json.dumps({"result": body})}
-        for id_, (kind, at, body) in enumerate(bodies)
+        {"pull_id": n, "kind": kind, "pulled_at": moment(at), "body": json.dumps({"result": body})}
+        for n, (kind, at, body) in enumerate(bodies)
     ]
 
 
@@ -117,7 +118,8 @@ def _whole_match(random: Random, match_id: int) -> list[dict]:
 def _exported_rows(random: Random) -> list[dict]:
     whole = [row for match_id in range(35, 80) for row in _whole_match(random, match_id)]
     crowd = _match(random, HOT_MATCH + 100)
-    rows = whole + [_row(random) for _ in range(200)] + [_player(random) | crowd for _ in range(350)]
+    rows = whole + [_row(random) for _ in range(200)]
+    rows += [_player(random) | crowd for _ in range(350)]
     return rows + random.choices(rows, k=40) + [dict.fromkeys(SOURCE_ROW.names)] * 2
 
 
@@ -148,7 +150,8 @@ def _messages(random: Random, exported: list[dict]) -> list[dict]:
             "row": random.randrange(2),
             "snapshot": random.choice(["true", "last", "false", "True"]),
         }
-        changes.append(envelope(op, before, None if op == "d" else after, **_with_gaps(random, source)))
+        after = None if op == "d" else after
+        changes.append(envelope(op, before, after, **_with_gaps(random, source)))
         if random.random() < 0.05:
             changes.extend(changes[-4:])
     texts = [_as_text(random, change) for change in changes]
@@ -164,9 +167,11 @@ def _fetch(random: Random, fetch_id: int) -> dict:
             _with_gaps(random, {"ability": random.choice([9, 10]), "level": random.randrange(4)})
             for _ in range(random.randrange(8))
         ]
-        combat = {name: random.randrange(3) for name in ("kills", "deaths", "assists", "hero_damage")}
+        combat = {name: random.randrange(3) for name in COMBAT_FIELDS}
         nested = {"ability_upgrades": steps, "custom_game": {"winner": random.random() < 0.5}}
-        return _with_gaps(random, _player(random) | combat | nested) if random.random() > 0.02 else None
+        if random.random() < 0.02:
+            return None
+        return _with_gaps(random, _player(random) | combat | nested)
 
     match = _match(random, _match_id(random))
     players = [player() for _ in range(random.choice([0, 1, 3, 10, 10, 12]))]
@@ -178,7 +183,8 @@ def _poll(random: Random, poll_id: int) -> dict:
     def entry() -> dict:
         match = _match(random, random.choice([_match_id(random)] * 5 + [random.randrange(80, 99)]))
         players = [_with_gaps(random, _player(random)) for _ in range(random.randrange(3))]
-        return _with_gaps(random, match | {"match_seq_num": random.randrange(9), "players": players})
+        listed = {"match_seq_num": random.randrange(9), "players": players}
+        return _with_gaps(random, match | listed)
 
     page = {"result": {"matches": [entry() for _ in range(random.randrange(5))]}}
     return {"poll_id": poll_id, "polled_at": moment(_time(random)), "body": _as_text(random, page)}

@@ -6,6 +6,7 @@ from itertools import combinations, groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlake.operators.components import connected_components
 from matchlake.operators.itemsets import frequent_sets
@@ -15,7 +16,7 @@ from matchlake.operators.overlap import frequent_partners
 from matchlake.operators.paired_comparison import strengths
 from matchlake.operators.temporal import attach_next, merge_spans, summarize_following
 from matchlake.plans.history import state_at, version_history
-from matchlake.plans.players import streaks
+from matchlake.reports.players import streaks
 from matchlake.sources.tables import read_table
 from tests.brute_force import components_of, jaccard, strength_errors
 from tests.inputs import frame
@@ -58,8 +59,8 @@ def test_events_within_a_span_are_summarized_with_both_ends(spark, span):
         "key",
         "time",
         span,
-        events="sum",
-        first="min",
+        events=F.sum,
+        first=F.min,
     )
 
     def summary(key: int | None, time: int) -> tuple:

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from matchlake.plans import estimates
+from matchlake.reports import estimates
 from tests.brute_force import build_of, is_known
 from tests.inputs import moment
 from tests.support import exported_rows, tuples

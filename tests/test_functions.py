@@ -2,19 +2,20 @@
 
 from datetime import date, datetime
 
-from matchlake.functions.items import HAS_BUILD, as_set, build, id_list, pack_array
+from matchlake.functions.columns import floor_to
+from matchlake.functions.items import as_set, build, has_build, id_list, packed_items
 from matchlake.functions.labels import map_lookup, strip_token
 from matchlake.functions.players import player_win
-from matchlake.functions.sql import floor_to, text_literal
+from matchlake.functions.sql import text_literal
 from matchlake.functions.time import (
     calendar_columns,
     epoch_micros,
     utc_hour,
-    utc_text,
+    utc_timestamp,
     utc_timestamp_of_millis,
     utc_week,
 )
-from matchlake.schemas import MAIN_SLOTS, PLAYER, pick
+from matchlake.schemas import ITEM_SLOTS, MAIN_SLOTS, PLAYER, SERVING_ROW, pick
 from tests.inputs import frame, moment
 from tests.support import assert_rows
 
@@ -48,7 +49,8 @@ def test_times_are_utc_even_in_the_hour_that_the_session_zone_skips(spark):
         )
         for time in map(moment, seconds)
     ]
-    derived = times.select(utc_text("at"), utc_hour("at"), utc_week("at"), *calendar_columns("at"))
+    text = utc_timestamp("at").cast("string")
+    derived = times.select(text, utc_hour("at"), utc_week("at"), *calendar_columns("at"))
     assert_rows(derived, [*expected, (None,) * 6])
 
 
@@ -78,19 +80,20 @@ def test_a_literal_map_gives_null_for_unlisted_codes(spark):
 
 
 def test_an_array_keeps_what_a_set_drops(spark):
-    rows = frame(spark, "a STRING, b STRING, c STRING, d STRING", [("z", None, "B", "z"), ()])
-    packed = rows.select(pack_array(rows.columns).alias("items"))
-    expected = [(["z", None, "B", "z"], ["B", "z"]), ([None] * 4, [])]
+    slots = ["z", None, "B", "z", *[None] * 5, "a"]
+    rows = frame(spark, pick(SERVING_ROW, *ITEM_SLOTS), [tuple(slots), ()])
+    packed = rows.select(packed_items().alias("items"))
+    expected = [(slots, ["B", "a", "z"]), ([None] * 10, [])]
     assert_rows(packed.select("items", as_set("items")), expected)
 
 
 def test_a_build_is_its_distinct_positive_ids_in_numeric_order(spark):
     rows = frame(spark, pick(PLAYER, *MAIN_SLOTS), [(10, 9, None, 10, 0, -3), (0, None, -1), ()])
-    builds = rows.where(HAS_BUILD).select(build().alias("ids"))
+    builds = rows.where(has_build()).select(build().alias("ids"))
     assert_rows(builds.select(id_list("ids")), [("9,10",)])
 
 
-def test_sql_helpers_round_down_and_quote_any_text(spark):
+def test_helpers_round_down_and_quote_any_text(spark):
     text = "it's \\n ${spark.app.name} \n"
-    values = spark.range(1).selectExpr(floor_to("-1", 200), floor_to("399", 200), text_literal(text))
-    assert_rows(values, [(-200, 200, text)])
+    values = spark.range(-1, 400, 400).select(floor_to("id", 200))
+    assert_rows(values.selectExpr("*", text_literal(text)), [(-200, text), (200, text)])

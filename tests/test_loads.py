@@ -31,7 +31,7 @@ RERUNS = {
     "land_match_rows": "match_documents",
     "day_table_load": "match_documents",
     "poll_and_land_latest": "match_documents",
-    "documents_to_serving": None,
+    "documents_to_serving": "match_documents",
     "source_table_backfill": "match_data",
     "keyed_merge_with_deletes": "change_messages",
     "source_replica_sync": "change_messages",
@@ -86,7 +86,8 @@ def test_the_chain_appends_only_new_documents_when_run_again(spark, run, tmp_pat
 def test_the_day_table_stores_each_day_newest_first_and_refuses_null_keys(run, tmp_path):
     def document(match_id: int) -> dict:
         match = {"match_id": match_id, "start_time": NEW_YEAR - match_id % 2}
-        return fetch(match_id, match_body(*[source_row(account_id=a, **match) for a in (1, None, 2)]))
+        rows = [source_row(account_id=account, **match) for account in (1, None, 2)]
+        return fetch(match_id, match_body(*rows))
 
     rejected = run("day_table_load", "rejected", match_documents=list(map(document, (2, 1, 4))))
 

@@ -130,7 +130,8 @@ def test_held_out_answers_do_not_reach_a_model(spark, tables, tmp_path_factory,
             for row in rows
         ]
         altered = write_tables(tmp_path_factory.mktemp(job), match_data=changed)
-        return [JOBS[job](spark, data).drop(*truth).toArrow() for data in (tables["small"], altered)]
+        scored = [JOBS[job](spark, data_dir) for data_dir in (tables["small"], altered)]
+        return [scores.drop(*truth).toArrow() for scores in scored]
 
     before, after = outcome(scores_before_and_after)
     assert_rows(after, tuples(before), tolerance=1e-6)

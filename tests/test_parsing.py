@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from matchlake.operators.parsing import parse_json
@@ -60,7 +61,8 @@ def damaged_copies(text: bytes) -> list[bytes]:
 def test_parsing_agrees_with_a_strict_parser(spark, schema):
     texts = [text.encode() for text in (SOUND, *MISTYPED, *NO_OBJECTS, *BEYOND_JSON)]
     texts += [None, *damaged_copies(SOUND.encode()), *damaged_copies(MISTYPED[4].encode())]
-    parsed = parse_json(frame(spark, "text BINARY", [(text,) for text in texts]), "text", schema)
+    rows = frame(spark, "text BINARY", [(text,) for text in texts])
+    parsed = parse_json(rows, F.try_validate_utf8(F.col("text").cast("string")), schema)
     assert dict(tuples(parsed)) == {text: read_strictly(text, schema) for text in texts}
     assert parsed.count() == len(texts)
 

@@ -6,8 +6,8 @@ from itertools import combinations, product
 
 import pytest
 
-from matchlake.plans.ratings import hero_strength_ratings, player_weekly_ratings
-from matchlake.plans.social import similar_hero_pools, teammate_groups
+from matchlake.reports.ratings import hero_strength_ratings, player_weekly_ratings
+from matchlake.reports.social import similar_hero_pools, teammate_groups
 from tests import brute_force as plain
 from tests.inputs import moment, source_row, write_tables
 from tests.support import assert_rows, exported_rows, tuples

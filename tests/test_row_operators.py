@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlake.operators.keyed import count_copies, earliest_per_key, latest_per_key, top_per_group
 from matchlake.operators.lookup import attach, having_key, lacking_key, lookup
@@ -34,7 +35,7 @@ def pages(spark):
 
 
 def test_one_whole_row_wins_each_key_with_nulls_lowest(versions):
-    latest = latest_per_key(versions, ["key"], ["time"], rows="count(*)")
+    latest = latest_per_key(versions, ["key"], ["time"], rows=F.count("*"))
     assert_rows(latest, [(1, 5, "b", 3), (None, 1, "c", 2)])
     assert_rows(earliest_per_key(versions, ["key"], ["time"]), [(1, None, "z"), (None, 1, "c")])
 
@@ -46,7 +47,7 @@ def test_copies_are_counted_and_can_be_added_up_again(versions):
 
 
 def test_the_top_of_each_group_is_numbered(versions):
-    top = top_per_group(versions, ["key"], "value DESC", 2).drop("time")
+    top = top_per_group(versions, ["key"], [F.desc("value")], 2).drop("time")
     assert_rows(top, [(1, "z", 1), (1, "b", 2), (None, "c", 1), (None, "c", 2)])
 
 
@@ -55,7 +56,7 @@ def test_a_lookup_neither_adds_nor_loses_a_row(spark):
     names = frame(spark, "id BIGINT, label STRING", [(1, "one"), (2, None)])
     labelled = lookup(rows, names, {"a": "a", "b": "b_name"})
     assert labelled.columns == ["a", "b", "b_name"]
-    assert_rows(labelled, [("one", 2, None), ("one", 2, None), (None, None, None), (None, 1, "one")])
+    assert_rows(labelled, [("one", 2, None)] * 2 + [(None, None, None), (None, 1, "one")])
 
 
 def test_null_keys_are_equal_when_sifting_and_attaching(spark, versions):

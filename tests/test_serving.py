@@ -37,7 +37,7 @@ def test_a_late_older_row_wins_only_on_request(
         first = [insert(1, gold_per_min=1), insert(2, gold_per_min=2, start_time=NEW_YEAR - 1)]
         data_dir = write_tables(tmp_path_factory.mktemp(f"late-{gold}-"), change_messages=first)
         targets = ServingTargets(keyed_partitions=["match_id"])
-        job = ServingJob(spark, f"{data_dir}/out", data_dir, targets, last_batch_wins=last_batch_wins)
+        job = ServingJob(spark, None, data_dir, targets, last_batch_wins=last_batch_wins)
         job.catch_up(stream_table(spark, data_dir, "change_messages"))
         add_file(data_dir, "change_messages", [insert(3, gold_per_min=3, start_time=NEW_YEAR - 9)])
         return job.catch_up(stream_table(spark, data_dir, "change_messages"))
@@ -50,7 +50,8 @@ def test_a_late_older_row_wins_only_on_request(
 
 def test_rejected_rows_are_recovered_once_their_hero_is_known(spark, tmp_path):
     data_dir = write_tables(tmp_path, change_messages=[insert(n, hero_id=n) for n in (1, 3, 4)])
-    job = ServingJob(spark, None, data_dir).catch_up(stream_table(spark, data_dir, "change_messages"))
+    job = ServingJob(spark, None, data_dir)
+    job.catch_up(stream_table(spark, data_dir, "change_messages"))
     add_file(data_dir, "hero_catalog", [{"id": len(HEROES) + 1, "name": "npc_hero_cedar"}])
     job.replay_rejected()
     job.replay_rejected()

@@ -16,7 +16,7 @@ from matchlake.streaming.day_feed import DayFeed
 from matchlake.streaming.job import StreamJob
 from matchlake.streaming.quarantine import QuarantineJob
 from matchlake.streaming.redelivery import RedeliveryFilter
-from matchlake.streaming.serving import ServingJob
+from matchlake.streaming.serving import AppendJob, ServingJob
 from matchlake.streaming.sessions import PlayerSessions
 from matchlake.streaming.standings import HeroStandings
 from matchlake.streaming.trending import TrendingHeroes
@@ -62,7 +62,7 @@ def run_in_pieces(
     """Deliver the rough tables out of order in pieces, with failures around the middle piece."""
 
     def new_job() -> StreamJob:
-        names_things = issubclass(kind, ServingJob | QuarantineJob | DayFeed)
+        names_things = issubclass(kind, AppendJob | QuarantineJob | DayFeed)
         return kind(spark, str(folder / "out"), *([dictionaries] if names_things else []))
 
     def stream() -> DataFrame:
@@ -90,7 +90,7 @@ def run_in_pieces(
 def check_side_tables(job: StreamJob, data_dir: str) -> None:
     messages = {row["msg_offset"]: row for row in rough_tables()["change_messages"]}
     match job:
-        case ServingJob():
+        case AppendJob():
             assert_matches_sql(job.appended.read(), "stream_serving_append", data_dir)
         case QuarantineJob():
             kept = tuples(job.quarantined.read().select("msg_offset", "msg_value"))

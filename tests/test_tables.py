@@ -1,11 +1,11 @@
 """The sinks: what they keep through replays, failures and upkeep."""
 
-import uuid
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from matchlake.files import Folder
 from matchlake.operators import sizing
@@ -15,7 +15,7 @@ from matchlake.sinks import table as table_module
 from matchlake.sinks.database import DatabaseTable
 from matchlake.sinks.keyed_table import KeyedTable, SeenSet, keep_latest
 from matchlake.sinks.table import Batch, Table
-from tests.inputs import frame
+from tests.inputs import frame, new_database
 from tests.support import assert_rows
 
 ROW = record(key=LONG, value=LONG)
@@ -31,9 +31,8 @@ def path(tmp_path) -> str:
     return str(tmp_path / "table")
 
 
-def database(spark, schema=ROW) -> DatabaseTable:
-    """A table in a new database that lives inside the test's own JVM."""
-    return DatabaseTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "served", schema)
+def database(spark) -> DatabaseTable:
+    return DatabaseTable(spark, new_database(), "served", ROW)
 
 
 @pytest.mark.parametrize("kind", ["parquet", "database"])
@@ -101,7 +100,7 @@ def test_folding_keeps_folders_few_and_feeds_no_row_twice(spark, rows, path, mon
 @pytest.mark.parametrize("broadcast_limit", [0, sizing.BROADCAST_LIMIT_BYTES])
 def test_a_keyed_table_merges_across_batches(spark, rows, path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    keyed = KeyedTable(spark, path, ROW, ["key"], keep_latest("value"), visible="value < 100")
+    keyed = KeyedTable(spark, path, ROW, ["key"], keep_latest("value"), F.col("value") < 100)
     keyed.upsert(rows((1, 5), (1, 6), (2, 5), (3, 100), (4, 5), (None, 5)))
     keyed.upsert(rows((1, 4), (2, 7), (3, 1), (None, 8)))
 
