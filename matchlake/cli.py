@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -19,9 +20,10 @@ from matchlake.plans.serving_upkeep import backfill
 from matchlake.schemas import INPUT_TABLES, SERVING_ROW, SOURCE_ROW
 from matchlake.session import build_session
 from matchlake.sinks.database import DatabaseTable
+from matchlake.sinks.keyed_table import open_table
 from matchlake.sinks.table import Table
 from matchlake.sources.dictionaries import HEROES, ITEMS
-from matchlake.sources.documents import read_landing_folder
+from matchlake.sources.documents import documents_of_messages, read_landing_folder
 from matchlake.sources.tables import stream_parquet
 from matchlake.sources.topic import START_POSITIONS, FileTopic, KafkaTopic
 from matchlake.streaming.archive import ArchiveJob
@@ -50,7 +52,7 @@ FOLLOWERS = {
     "trending": TrendingHeroes,
     "volume": HourlyVolume,
 }
-NAMING_FOLLOWERS = {"dashboard": DashboardJob, "quarantine": QuarantineJob}
+NAMING_FOLLOWERS = {"dashboard": DashboardJob, "days": DayFeed, "quarantine": QuarantineJob}
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -78,14 +80,15 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
-    """Keep one live view of the change topic current."""
+    """Keep one live view of the change topic current; 'days' follows a topic of documents."""
     if args.view in FOLLOWERS:
         job = FOLLOWERS[args.view](spark, args.out)
     elif args.dictionaries:
         job = NAMING_FOLLOWERS[args.view](spark, args.out, args.dictionaries)
     else:
         raise SystemExit(f"{args.view} needs --dictionaries")
-    _drive(job, _topic_stream(job, args), args)
+    messages = _topic_stream(job, args)
+    _drive(job, documents_of_messages(messages) if args.view == "days" else messages, args)
 
 
 def check_capture(spark: SparkSession, args: Namespace) -> None:
@@ -133,6 +136,18 @@ def apply_spec(spark: SparkSession, args: Namespace) -> None:
     _deliver(reshape(_documents(spark, args), "body", spec, ["fetch_id"]), args)
 
 
+def read(spark: SparkSession, args: Namespace) -> None:
+    """Read a table that a job keeps, as it is or as it was."""
+    _deliver(open_table(spark, args.table).read(args.version), args)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table, whose job is stopped, as one folder; list the folders it no longer needs."""
+    table = open_table(spark, args.table)
+    table.compact()
+    print(*table.retired_folders(table.version), sep="\n")
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="matchlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -163,6 +178,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("view", choices=sorted(FOLLOWERS | NAMING_FOLLOWERS))
     options.add_argument("--dictionaries", help="folder of the two catalogs")
 
+    options = command(read, _result_options)
+    options.add_argument("table", metavar="TABLE")
+    options.add_argument("--version", type=int, help="default: the newest")
+
+    command(compact).add_argument("table", metavar="TABLE")
     command(feed_days, _document_options, _dictionary_option, _stream_options)
     command(check_capture, _topic_options, _document_options, _stream_options)
     command(land, _document_options, _out_option, _database_options)
@@ -176,6 +196,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.action:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("matchlake").setLevel(logging.INFO)
         args.action(SparkSession.getActiveSession() or build_session(), args)
     else:
         for name, job in sorted(JOBS.items()):

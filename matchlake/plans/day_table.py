@@ -1,6 +1,6 @@
 """The day table: one compact row per match and account, laid out by calendar day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import all_present, named, sum_if
@@ -10,8 +10,8 @@ from matchlake.functions.time import calendar_columns, utc_date
 from matchlake.operators.keyed import latest_per_key, top_per_group
 from matchlake.operators.reshape import conform
 from matchlake.schemas import DAY_ROW, MATCH, PLAYER, pick, record
-from matchlake.sinks.keyed_table import KeyedTable, keep_latest
-from matchlake.sinks.table import Batch
+from matchlake.sinks.base import Batch
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule
 from matchlake.sources.dictionaries import (
     HEROES,
     ITEMS,
@@ -25,7 +25,8 @@ from matchlake.sources.tables import read_table
 from matchlake.workspace import cached, materialize, output_folder
 
 CALENDAR = ["year", "month", "day"]
-DAY_KEY = [*CALENDAR, "match_id", "account_id"]
+WITHIN_DAY = ["match_id", "account_id"]
+DAY_KEY = [*CALENDAR, *WITHIN_DAY]
 PAGE_SIZE = 20
 
 _STORED_ROW = record(DAY_ROW, WRITE_ORDER)
@@ -52,13 +53,12 @@ class DayTable:
             spark,
             f"{folder}/days",
             _STORED_ROW,
-            DAY_KEY,
-            keep_latest(*WRITE_ORDER.names),
+            MergeRule(DAY_KEY, latest_by=WRITE_ORDER.names),
             partition_by=CALENDAR,
-            sort_by=_newest_first(),
+            descending_by=WITHIN_DAY,
         )
         self.rejected = KeyedTable(
-            spark, f"{folder}/rejected", _STORED_ROW, ["fetch_id", "player_index"], keep_latest()
+            spark, f"{folder}/rejected", _STORED_ROW, MergeRule(["fetch_id", "player_index"])
         )
 
     def load(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -73,8 +73,11 @@ class DayTable:
 
 def day_rows_from_raw(documents: DataFrame, pulls: DataFrame) -> DataFrame:
     """Day rows named from the newest usable dictionary pulls instead of the deployed tables."""
-    heroes = HEROES.short_names(materialize(HEROES.newest_pull(pulls)))
-    items = ITEMS.short_names(materialize(ITEMS.newest_pull(pulls)))
+    entries = materialize(
+        HEROES.newest_pull(pulls).unionByName(ITEMS.newest_pull(pulls), allowMissingColumns=True)
+    )
+    heroes = HEROES.short_names(entries.where(F.col("kind") == HEROES.kind))
+    items = ITEMS.short_names(entries.where(F.col("kind") == ITEMS.kind))
     return conform(day_rows(documents, heroes, items), DAY_ROW)
 
 
@@ -112,7 +115,7 @@ def day_table_newest_page(spark: SparkSession, data_dir: str) -> DataFrame:
         *calendar_columns("start_time"), "match_id", "account_id", *shown, *WRITE_ORDER.names
     )
     kept = latest_per_key(rows.where(all_present(*DAY_KEY)), DAY_KEY, WRITE_ORDER.names)
-    page = top_per_group(kept, CALENDAR, _newest_first(), PAGE_SIZE)
+    page = top_per_group(kept, CALENDAR, list(map(F.desc, WITHIN_DAY)), PAGE_SIZE)
     return page.select(*CALENDAR, "place", "match_id", "account_id", *shown)
 
 
@@ -135,7 +138,3 @@ def day_key_collapse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             sum_if(known_account(), lost).alias("lost_other"),
         )
     )
-
-
-def _newest_first() -> list[Column]:
-    return [F.desc("match_id"), F.desc("account_id")]

@@ -8,7 +8,8 @@ from matchlake.operators.lookup import lacking_key
 from matchlake.operators.reshape import conform
 from matchlake.operators.temporal import attach_next
 from matchlake.schemas import FETCH, INT, LONG, MATCH, SOURCE_ROW, STRING, record
-from matchlake.sinks.table import Sink, Table, store
+from matchlake.sinks.base import Sink
+from matchlake.sinks.table import Table, store
 from matchlake.sources.documents import has_players, parse_documents, player_rows
 from matchlake.sources.listings import parse_listings
 from matchlake.sources.tables import read_table

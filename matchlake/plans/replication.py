@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import all_present, bigint, fan_out
 from matchlake.operators.keyed import count_copies, latest_per_key
 from matchlake.schemas import BOOLEAN, LONG, SOURCE_ROW, record
-from matchlake.sinks.keyed_table import KeyedTable, keep_latest
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule
 from matchlake.sinks.table import store
 from matchlake.sources.changes import (
     DELETE,
@@ -73,9 +73,7 @@ def keyed_merge_with_deletes(
         spark,
         f"{output_folder(spark, out_dir)}/merged",
         record(SOURCE_ROW, last_offset=LONG, present=BOOLEAN),
-        key,
-        keep_latest("last_offset"),
-        visible=F.col("present"),
+        MergeRule(key, latest_by=["last_offset"], visible="present"),
     )
     if not table.version:
         exported = read_table(spark, data_dir, "match_data").where(all_present(*key))

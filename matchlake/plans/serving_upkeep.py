@@ -11,8 +11,9 @@ from matchlake.operators.keyed import latest_per_key
 from matchlake.operators.reshape import conform
 from matchlake.plans.serving_rows import SERVING_KEY, is_accepted, screen_messages, to_serving_rows
 from matchlake.schemas import DATE, INT, LONG, SERVING_ROW, SOURCE_ROW, STRING, record
-from matchlake.sinks.keyed_table import KeyedTable, keep_latest
-from matchlake.sinks.table import Batch, Table, store
+from matchlake.sinks.base import Batch
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.table import Table, store
 from matchlake.sources.dictionaries import hero_names, item_display_names, name_heroes
 from matchlake.sources.tables import read_table, table_path
 from matchlake.sources.topic import offset_range
@@ -61,7 +62,8 @@ def upsert_last_batch_wins(
     ``batches`` counts the days that wrote a key. A day that the table has taken is skipped.
     """
     path = f"{output_folder(spark, out_dir)}/keyed"
-    table = KeyedTable(spark, path, DAILY_ROW, SERVING_KEY, _later_day_overwrites)
+    rule = MergeRule(SERVING_KEY, latest_by=["batch_date"], summed=["batches"])
+    table = KeyedTable(spark, path, DAILY_ROW, rule)
     rows = _accepted_rows(spark, data_dir).withColumns(
         {"batch_date": F.col("msg_time").cast("date"), "batches": bigint(1)}
     )
@@ -94,7 +96,7 @@ def serving_incremental_pull(
 ) -> DataFrame:
     """List the keys of the serving table that the topic's last ``hours`` inserted or updated."""
     path = f"{output_folder(spark, out_dir)}/keyed"
-    table = KeyedTable(spark, path, LOG_ROW, SERVING_KEY, keep_latest(*SERVING_ORDER))
+    table = KeyedTable(spark, path, LOG_ROW, MergeRule(SERVING_KEY, latest_by=SERVING_ORDER))
     newest = read_table(spark, data_dir, "change_messages").agg(F.max("msg_time")).scalar()
     rows = materialize(_accepted_rows(spark, data_dir).withColumn("newest", newest))
     is_recent = F.col("msg_time") >= F.col("newest") - F.make_dt_interval(hours=F.lit(hours))
@@ -152,10 +154,6 @@ def _accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _later_day_overwrites(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return latest_per_key(rows, key, ["batch_date"], batches=F.sum("batches"))
-
-
 def _append_in_batches(rows: DataFrame, log: Table, batches: int) -> None:
     """Append what the log lacks in equal spans of offsets, each numbered by its last offset."""
     writer, offset = "offsets", F.col("msg_offset")

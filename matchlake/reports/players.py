@@ -7,7 +7,6 @@ from matchlake.functions.columns import (
     agreed,
     all_present,
     fan_out,
-    floor_to,
     named,
     only_if,
     quotient,
@@ -18,8 +17,6 @@ from matchlake.functions.time import utc_week
 from matchlake.operators.lookup import attach
 from matchlake.sources.matches import distinct_rows, source_rows
 
-STREAK_BLOCK_SECONDS = 600
-
 
 def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every account its record, activity span, favourite hero and median gold rate.
@@ -68,10 +65,10 @@ def player_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks(games)
 
 
-def streaks(games: DataFrame, block_seconds: int = STREAK_BLOCK_SECONDS) -> DataFrame:
+def streaks(games: DataFrame) -> DataFrame:
     """Each account's runs of equal ``win``, in order of ``start_time`` and ``match_id``.
 
-    Runs are found within blocks of time, so an account with a great many games is shared among
+    Runs are found within even ranges of that order, so a very active account is shared among
     tasks. Only a block's first and last run can continue elsewhere; just those are joined up.
     """
     win, is_tail = F.col("win"), F.col("is_tail")
@@ -82,7 +79,7 @@ def streaks(games: DataFrame, block_seconds: int = STREAK_BLOCK_SECONDS) -> Data
     in_order = Window.partitionBy("account_id").orderBy("block", is_tail)
     won, lost = sum_if(win, "length"), sum_if(~win, "length")
     return (
-        _block_summaries(games, block_seconds)
+        _block_summaries(games)
         .select("*", ends)
         .where((F.col("runs") > 1) | ~is_tail)
         .withColumn("turns", is_tail | (win != F.lag(win).over(in_order)))
@@ -170,11 +167,12 @@ def _career_tallies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _block_summaries(games: DataFrame, block_seconds: int) -> DataFrame:
+def _block_summaries(games: DataFrame) -> DataFrame:
     win = F.col("win")
     in_order = Window.partitionBy("account_id", "block").orderBy("start_time", "match_id")
     return (
-        games.withColumn("block", floor_to("start_time", block_seconds))
+        games.repartitionByRange("account_id", "start_time", "match_id")
+        .withColumn("block", F.spark_partition_id())
         .withColumn("turns", win != F.lag(win).over(in_order))
         .withColumn("run", F.count_if("turns").over(in_order))
         .groupBy("account_id", "block", "run", "win")

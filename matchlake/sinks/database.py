@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlake.operators.reshape import conform, no_rows
-from matchlake.sinks.table import Batch, Sink
+from matchlake.sinks.base import Batch, Sink
 
 WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
 

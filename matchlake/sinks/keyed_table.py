@@ -4,9 +4,10 @@ An upsert stores only its own batch, so its cost does not grow with the table. W
 written more than once, the table's merge rule settles it on reading and, for good, on compaction.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,54 +15,65 @@ from pyspark.sql.types import StructType
 
 from matchlake.functions.columns import quotient
 from matchlake.operators import sizing
-from matchlake.operators.keyed import earliest_per_key, latest_per_key
+from matchlake.operators.keyed import earliest_per_key, latest_per_key, sum_per_key
 from matchlake.operators.lookup import having_key, lacking_key
 from matchlake.operators.reshape import conform
-from matchlake.sinks.table import Batch, Table
-
-# Reduces rows to one per key. The result must not depend on how the rows are cut into batches.
-MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
+from matchlake.sinks.base import Batch
+from matchlake.sinks.commits import CommitLog
+from matchlake.sinks.table import Table
 
 _IDS_PER_BLOCK = 1 << 24
 _MOST_RANGES = 64
 
 
-def keep_latest(*order: str) -> MergeRule:
-    """The row that is greatest in ``order`` wins, whenever it arrives."""
-    return lambda rows, key: latest_per_key(rows, key, order)
+@dataclass(frozen=True)
+class MergeRule:
+    """How the rows of a ``key`` become one, in whatever batches and order they arrive.
 
+    The row that is greatest in ``latest_by``, or else least in ``earliest_by``, wins. The columns
+    in ``summed`` are added up instead; a key that has only sums vanishes when all are zero. A row
+    that fails the SQL condition ``visible`` is a tombstone: readers do not get it, but it stays
+    stored so that it still outranks older rows that arrive late.
+    """
 
-def keep_earliest(*order: str) -> MergeRule:
-    """The row that is least in ``order`` wins, whenever it arrives."""
-    return lambda rows, key: earliest_per_key(rows, key, order)
+    key: list[str]
+    latest_by: list[str] = field(default_factory=list)
+    earliest_by: list[str] = field(default_factory=list)
+    summed: list[str] = field(default_factory=list)
+    visible: str | None = None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        values = set(rows.columns) - set(self.key)
+        if not values:
+            return rows.distinct()
+        if values == set(self.summed):
+            any_left = reduce(or_, (F.col(name) != 0 for name in self.summed))
+            return sum_per_key(rows, self.key).where(any_left)
+        totals = {name: F.sum(name) for name in self.summed}
+        if self.earliest_by:
+            return earliest_per_key(rows, self.key, self.earliest_by, **totals)
+        return latest_per_key(rows, self.key, self.latest_by, **totals)
 
 
 class KeyedTable(Table):
-    """A versioned Parquet table that merges the rows of a key.
-
-    Rows that fail the condition ``visible`` are tombstones: readers do not get them, but they stay
-    stored so that they still outrank older rows that arrive late.
-    """
+    """A versioned Parquet table that merges the rows of a key by its ``rule``."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
-        key: Sequence[str],
-        merge: MergeRule,
-        visible: Column | None = None,
+        rule: MergeRule,
         partition_by: Sequence[str] = (),
-        sort_by: Sequence[Column | str] = (),
+        descending_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema, partition_by, sort_by)
-        self.key = list(key)
-        self._rule = merge
-        self._visible = visible
+        self.rule = rule
+        self.key = rule.key
+        super().__init__(spark, path, schema, partition_by, descending_by)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """``rows`` reduced to one per key by the table's rule."""
-        return conform(self._rule(conform(rows, self.schema), self.key), self.schema)
+        return conform(self.rule.apply(conform(rows, self.schema)), self.schema)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, *, unique: bool = False) -> None:
         """Merge ``rows`` into the table. ``unique`` promises that no key repeats among them."""
@@ -75,7 +87,7 @@ class KeyedTable(Table):
 
     def read(self, version: int | None = None) -> DataFrame:
         rows = super().read(version)
-        return rows if self._visible is None else rows.where(self._visible)
+        return rows.where(self.rule.visible) if self.rule.visible else rows
 
     def find(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows, tombstones included, that match ``keys`` in some or all key columns.
@@ -94,6 +106,9 @@ class KeyedTable(Table):
         found = having_key(stored.where(covered), keys)
         return self.merge(found) if len(folders) > 1 else found
 
+    def _layout(self) -> dict:
+        return {**super()._layout(), "rule": asdict(self.rule)}
+
     def _rewritten(self, folders: Sequence[str]) -> DataFrame:
         """Folded rows are stored in key order, which is what lets ``find`` skip their files."""
         return self._combine(folders).orderBy(*self.key)
@@ -115,7 +130,7 @@ class SeenSet(KeyedTable):
     """A stored set of rows, for recognising a repeat however late it comes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path, schema, schema.names, lambda rows, key: rows.distinct())
+        super().__init__(spark, path, schema, MergeRule(schema.names))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct ``rows`` that are not in the set yet."""
@@ -125,6 +140,17 @@ class SeenSet(KeyedTable):
         return lacking_key(candidates, self.find(candidates))
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table at ``path``, keyed or not, as its last writer defined it."""
+    head = CommitLog(spark, path).head()
+    if not head.version:
+        raise FileNotFoundError(f"nothing has been committed to {path}")
+    schema, layout = StructType.fromJson(head.schema), dict(head.layout)
+    if rule := layout.pop("rule", None):
+        return KeyedTable(spark, path, schema, MergeRule(**rule), **layout)
+    return Table(spark, path, schema, **layout)
+
+
 def _coverage(keys: DataFrame) -> tuple[Column, int]:
     """A condition that every value in the first column of ``keys`` meets, and the keys' size.
 

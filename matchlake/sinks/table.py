@@ -9,92 +9,59 @@ Nothing is overwritten or removed, so a failed write leaves the table as it was
 versions stay readable. A table has one writer at a time.
 """
 
-from __future__ import annotations
-
+import dataclasses
+import logging
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.files import Folder
 from matchlake.operators.reshape import conform, no_rows
+from matchlake.sinks.base import Batch, Sink
+from matchlake.sinks.commits import CommitLog
 
 # This many folders of one generation are rewritten as one of the next. The number of folders, and
 # of times a row is rewritten, thus grows only with the logarithm of the number of batches.
 FOLD_WIDTH = 16
 
-
-class Batch(NamedTuple):
-    """The identity of a write: who makes it, and a number that rises with each of their writes."""
-
-    writer: str
-    number: int
-
-
-class Sink(ABC):
-    """A target that remembers the batches it has taken."""
-
-    @abstractmethod
-    def last_batch(self, writer: str) -> int | None:
-        """The number of the last batch taken from ``writer``."""
-
-    @abstractmethod
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows``, matched to the columns by name, unless ``batch`` was taken before."""
-
-    def has_taken(self, batch: Batch | None) -> bool:
-        last = self.last_batch(batch.writer) if batch else None
-        return last is not None and batch.number <= last
-
-
-@dataclass(frozen=True)
-class _Commit:
-    """One version of a table. ``folders`` maps its folders, oldest first, to their generation."""
-
-    version: int = 0
-    table_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    schema: dict | None = None
-    partition_by: Sequence[str] = ()
-    folders: dict[str, int] = field(default_factory=dict)
-    added: str | None = None
-    batches: dict[str, int] = field(default_factory=dict)
+logger = logging.getLogger(__name__)
 
 
 class Table(Sink):
     """A versioned Parquet table without a key.
 
-    ``schema`` may be left out to take it from the first write. Files are laid out in folders by
-    ``partition_by`` and ordered by ``sort_by`` within and across the files of each folder.
+    Files are laid out in folders by ``partition_by``. Within and across the files of each folder,
+    rows descend by ``descending_by``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | None = None,
+        schema: StructType,
         partition_by: Sequence[str] = (),
-        sort_by: Sequence[Column | str] = (),
+        descending_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
-        self._log = Folder(spark, f"{path}/_commits")
-        self._known = _Commit()
-        stored = self._head()
-        self.schema = schema or (stored.schema and StructType.fromJson(stored.schema))
-        self._partition_by = list(stored.partition_by if stored.version else partition_by)
-        self._sort_by = list(sort_by)
+        self.schema = schema
+        self._partition_by = list(partition_by)
+        self._descending_by = list(descending_by)
+        self._log = CommitLog(spark, path)
+        stored = self._log.head()
+        if stored.version and stored.layout != self._layout():
+            raise ValueError(f"{path} was written as {stored.layout}, not as {self._layout()}")
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        return self._head().version
+        return self._log.head().version
 
     def last_batch(self, writer: str) -> int | None:
-        return self._head().batches.get(writer)
+        return self._log.head().batches.get(writer)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the table as it is now, or as it was at ``version``."""
@@ -102,21 +69,16 @@ class Table(Sink):
 
     def written_since(self, version: int, until: int | None = None) -> DataFrame:
         """The rows brought by the writes after ``version``. Older files are not opened."""
-        versions = range(version + 1, (until or self.version) + 1)
-        added = [self._commit_at(later).added for later in versions]
+        versions = range(version + 1, (self.version if until is None else until) + 1)
+        added = [self._log.at(later).added for later in versions]
         return self._combine([folder for folder in added if folder])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if self.has_taken(batch):
             return
         self._commit(rows, superseded=[], batch=batch)
-        while True:
-            folders = self._head().folders
-            youngest = min(folders.values())
-            peers = [folder for folder, generation in folders.items() if generation == youngest]
-            if len(peers) < FOLD_WIDTH:
-                return
-            self._fold(peers)
+        while len(youngest := self._youngest_generation()) >= FOLD_WIDTH:
+            self._fold(youngest)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -128,29 +90,33 @@ class Table(Sink):
         if len(self._folders()) > 1:
             self._fold(self._folders())
 
-    def retired_folders(self, before: int) -> list[str]:
-        """The folders that no version from ``before`` on needs, for an operator to clear away."""
-        needed = self._folders(before)
-        first_kept = _folder_prefix(before + 1)
+    def retired_folders(self, version: int) -> list[str]:
+        """The folders that nothing from ``version`` on needs, for an operator to clear away."""
+        needed, first_later = self._folders(version), _folder_prefix(version + 1)
         names = Folder(self.spark, self.path).names()
-        old = [name for name in names if _folder_prefix(0) < name < first_kept]
+        old = [name for name in names if _folder_prefix(0) < name < first_later]
         return [f"{self.path}/{name}" for name in old if name not in needed]
 
     def feed(self, sink: Sink, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows that ``sink`` has not had yet through ``transform`` into it."""
-        head = self._head()
+        head = self._log.head()
         fed = sink.last_batch(head.table_id) or 0
         if fed < head.version:
             rows = transform(self.written_since(fed, head.version))
             sink.append(rows, Batch(head.table_id, head.version))
 
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
-        """The rows that ``folders`` amount to together."""
-        return self._scan(folders)
+    def _layout(self) -> dict:
+        """The arguments, beyond the schema, on which all who open the table must agree."""
+        return {"partition_by": self._partition_by, "descending_by": self._descending_by}
+
+    def _folders(self, version: int | None = None) -> list[str]:
+        return list((self._log.head() if version is None else self._log.at(version)).folders)
+
+    def _youngest_generation(self) -> list[str]:
+        folders = self._log.head().folders
+        return [name for name, generation in folders.items() if generation == min(folders.values())]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not self.schema:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
@@ -158,14 +124,19 @@ class Table(Sink):
             reader = reader.option("basePath", self.path)
         return conform(reader.parquet(*[f"{self.path}/{name}" for name in folders]), self.schema)
 
-    def _fold(self, folders: Sequence[str]) -> None:
-        generation = max(self._head().folders[folder] for folder in folders) + 1
-        self._commit(self._rewritten(folders), superseded=folders, generation=generation)
+    def _combine(self, folders: Sequence[str]) -> DataFrame:
+        """The rows that ``folders`` amount to together."""
+        return self._scan(folders)
 
     def _rewritten(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of ``folders`` as they are to be stored together."""
+        """The rows of ``folders``, cut into the files in which they are to be stored together."""
         return self._combine(folders).hint("rebalance")
 
+    def _fold(self, folders: Sequence[str]) -> None:
+        generations = self._log.head().folders
+        next_generation = max(generations[folder] for folder in folders) + 1
+        self._commit(self._rewritten(folders), superseded=folders, generation=next_generation)
+
     def _commit(
         self,
         rows: DataFrame,
@@ -173,50 +144,31 @@ class Table(Sink):
         batch: Batch | None = None,
         generation: int = 0,
     ) -> None:
-        head = self._head()
-        self.schema = self.schema or rows.schema
+        head = self._log.head()
         folder = _folder_prefix(head.version + 1) + uuid.uuid4().hex[:8]
         self._laid_out(conform(rows, self.schema)).write.parquet(
             f"{self.path}/{folder}", partitionBy=self._partition_by or None
         )
         kept = {name: age for name, age in head.folders.items() if name not in superseded}
-        commit = _Commit(
-            version=head.version + 1,
-            table_id=head.table_id,
-            schema=self.schema.jsonValue(),
-            partition_by=self._partition_by,
-            folders={**kept, folder: generation},
-            added=None if generation else folder,
-            batches={**head.batches, batch.writer: batch.number} if batch else head.batches,
+        self._log.add(
+            dataclasses.replace(
+                head,
+                version=head.version + 1,
+                schema=self.schema.jsonValue(),
+                layout=self._layout(),
+                folders={**kept, folder: generation},
+                added=None if generation else folder,
+                batches={**head.batches, batch.writer: batch.number} if batch else head.batches,
+            )
         )
-        self._log.create(_record_name(commit.version), asdict(commit))
-        self._known = commit
+        logger.info("committed %s/%s for %s", self.path, folder, batch)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files, while still splitting one that is very large."""
-        if self._sort_by:
-            return rows.orderBy(*self._partition_by, *self._sort_by)
+        if self._descending_by:
+            return rows.orderBy(*self._partition_by, *map(F.desc, self._descending_by))
         return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
 
-    def _folders(self, version: int | None = None) -> list[str]:
-        return list((self._head() if version is None else self._commit_at(version)).folders)
-
-    def _head(self) -> _Commit:
-        """The newest commit, found in widening steps because the log may be too long to list."""
-        version, step = self._known.version, 1
-        while step:
-            if self._log.contains(_record_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._known = self._commit_at(version)
-        return self._known
-
-    def _commit_at(self, version: int) -> _Commit:
-        if version == self._known.version:
-            return self._known
-        return _Commit(**self._log.read(_record_name(version))) if version else _Commit()
-
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return them read back from it."""
@@ -227,7 +179,3 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 def _folder_prefix(version: int) -> str:
     return f"commit={version:08d}-"
-
-
-def _record_name(version: int) -> str:
-    return f"{version:08d}.json"

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.files import Folder
 from matchlake.operators.reshape import conform
 from matchlake.schemas import MESSAGE
-from matchlake.sinks.table import Batch, Sink
+from matchlake.sinks.base import Batch, Sink
+from matchlake.sources.topic import FileTopic
 
 
 class FileTopicWriter(Sink):
     """Adds each batch of messages as a subfolder, which consumers see whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._folder = Folder(spark, path)
         self._folder.make()
 
@@ -21,6 +23,9 @@ class FileTopicWriter(Sink):
         batches = [name for name in self._folder.names() if name.startswith(f"{writer}-")]
         return max((int(name.removeprefix(f"{writer}-")) for name in batches), default=None)
 
+    def read(self) -> DataFrame:
+        return FileTopic(self._folder.path).present(self._spark)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if self.has_taken(batch):
             return

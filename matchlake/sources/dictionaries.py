@@ -45,12 +45,13 @@ class Dictionary:
         schema = record(result=record(**{self.kind: ArrayType(INPUT_TABLES[self.table])}))
         return (
             parse_json(pulls.where(F.col("kind") == self.kind), "body", schema)
-            .select("pulled_at", "pull_id", F.col("json.result")[self.kind].alias("entries"))
+            .withColumn("entries", F.col("json.result")[self.kind])
+            .select("kind", "pulled_at", "pull_id", "entries")
             .where(F.size("entries") > 0)
         )
 
     def newest_pull(self, pulls: DataFrame) -> DataFrame:
-        """The entries of the newest usable pull, with its ``pull_id``.
+        """The entries of the newest usable pull, with its ``kind`` and ``pull_id``.
 
         Entries without an id are ignored, and of entries that share an id the last one wins.
         """

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from matchlake.functions.columns import named
 from matchlake.functions.time import utc_timestamp_of_millis
 from matchlake.operators.keyed import latest_per_key
 from matchlake.operators.parsing import parse_json
@@ -32,6 +33,15 @@ def read_landing_folder(spark: SparkSession, path: str, *, as_stream: bool = Fal
     )
 
 
+def documents_of_messages(messages: DataFrame) -> DataFrame:
+    """A topic with one document per message, in the shape of the ``match_documents`` table."""
+    body = F.col("msg_value").cast("string")
+    match_id = F.get_json_object(body, "$.result.match_id").try_cast("bigint")
+    return messages.select(
+        *named(fetch_id="msg_offset", requested_match_id=match_id, fetched_at="msg_time", body=body)
+    )
+
+
 def parse_documents(
     documents: DataFrame, match: StructType = MATCH, player: StructType = PLAYER
 ) -> DataFrame:

@@ -8,8 +8,9 @@ from matchlake.functions.columns import named, only_if
 from matchlake.functions.players import DIRE_SLOTS, RADIANT_SLOTS, STANDARD_SLOTS, in_standard_slot
 from matchlake.operators.lookup import lacking_key
 from matchlake.schemas import INT, LONG, record
-from matchlake.sinks.keyed_table import KeyedTable, keep_earliest
-from matchlake.sinks.table import Batch, Table
+from matchlake.sinks.base import Batch
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.table import Table
 from matchlake.sources.changes import new_rows
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
@@ -32,8 +33,7 @@ class MatchAssembly(MicroBatchJob):
             spark,
             f"{self.folder}/seats",
             record(match_id=LONG, player_slot=INT, hero_id=LONG, msg_offset=LONG),
-            ["match_id", "player_slot"],
-            keep_earliest("msg_offset"),
+            MergeRule(["match_id", "player_slot"], earliest_by=["msg_offset"]),
         )
         self.completed = Table(spark, f"{self.folder}/completed", COMPLETED_MATCH)
 

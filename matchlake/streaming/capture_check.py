@@ -1,5 +1,7 @@
 """Checking that every fetched match shows up in the change stream within ten minutes."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from matchlake.functions.columns import bigint, named, only_if
 from matchlake.functions.time import MICROS_PER_SECOND, epoch_micros, utc_timestamp
 from matchlake.operators.temporal import summarize_following
 from matchlake.schemas import FETCH, LONG, TIMESTAMP, record
-from matchlake.sinks.keyed_table import KeyedTable, SeenSet, keep_latest
-from matchlake.sinks.table import Batch
+from matchlake.sinks.base import Batch
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet
 from matchlake.sources.changes import INSERT, op_is, parse_changes
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
@@ -36,11 +38,11 @@ class CaptureCheck(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
         checked = record(FETCH, inserts=LONG, first_offset=LONG, first_seen=TIMESTAMP)
-        key, most_inserts = [_MATCH, "fetched_at", "fetch_id"], keep_latest("inserts")
-        self.fetches = KeyedTable(spark, f"{self.folder}/fetches", checked, key, most_inserts)
-        self.unconfirmed = KeyedTable(
-            spark, f"{self.folder}/unconfirmed", checked, key, most_inserts, F.col("inserts") == 0
-        )
+        # A fetch's count only ever grows, so the greater count is the newer.
+        newest = MergeRule([_MATCH, "fetched_at", "fetch_id"], latest_by=["inserts"])
+        waiting = replace(newest, visible="inserts = 0")
+        self.fetches = KeyedTable(spark, f"{self.folder}/fetches", checked, newest)
+        self.unconfirmed = KeyedTable(spark, f"{self.folder}/unconfirmed", checked, waiting)
         self.inserts = SeenSet(spark, f"{self.folder}/inserts", _INSERT)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from matchlake.functions.items import as_set, packed_items
 from matchlake.functions.labels import map_lookup
 from matchlake.functions.players import abandoned, on_radiant, win_record
 from matchlake.functions.time import HOUR
-from matchlake.operators.keyed import sum_per_key
 from matchlake.schemas import LONG, STRING, record
-from matchlake.sinks.keyed_table import KeyedTable
-from matchlake.sinks.table import Batch, Table
+from matchlake.sinks.base import Batch
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.table import Table
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.serving import AppendJob
 
@@ -68,7 +68,8 @@ class Dashboard:
     def __init__(self, served: Table, path: str):
         self._served = served
         schema = record(panel=STRING, label=STRING, **dict.fromkeys(_TOTALS, LONG))
-        self.totals = KeyedTable(served.spark, path, schema, ["panel", "label"], sum_per_key)
+        rule = MergeRule(["panel", "label"], summed=_TOTALS)
+        self.totals = KeyedTable(served.spark, path, schema, rule)
 
     def refresh(self) -> None:
         self._served.feed(self.totals, panel_totals)

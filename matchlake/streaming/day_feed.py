@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.plans.day_table import CALENDAR, DayTable, day_rows
-from matchlake.sinks.table import Batch
+from matchlake.sinks.base import Batch
 from matchlake.sources.dictionaries import hero_names, item_names
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import bigint, named
 from matchlake.operators.keyed import sum_per_key
 from matchlake.schemas import LONG, MESSAGE, STRING, record
-from matchlake.sinks.table import Batch, Table
+from matchlake.sinks.base import Batch
+from matchlake.sinks.table import Table
 from matchlake.sources.changes import parse_changes
 from matchlake.sources.tables import stream_parquet, table_path
 from matchlake.sources.topic import START_POSITIONS, FileTopic, KafkaTopic, offset_range

@@ -49,10 +49,8 @@ def serve_documents(documents: DataFrame, dictionary_dir: str, folder: str) -> S
     source.append(player_rows(lacking_key(parse_documents(documents), landed)))
 
     topic = FileTopic(f"{folder}/topic")
-    source.feed(
-        FileTopicWriter(spark, topic.path),
-        lambda rows: insert_messages(rows, offset_range(topic.present(spark)).stop),
-    )
+    sent = FileTopicWriter(spark, topic.path)
+    source.feed(sent, lambda rows: insert_messages(rows, offset_range(sent.read()).stop))
     return DocumentServingJob(spark, folder, dictionary_dir).catch_up(topic.arrivals(spark))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlake.files import Folder
-from matchlake.sinks.table import Batch
+from matchlake.sinks.base import Batch
 from matchlake.workspace import cached, output_folder
 
 DEFAULT_INTERVAL = "30 seconds"

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from matchlake.plans.serving_rows import REJECTED_MESSAGE, is_accepted, screen_messages
 from matchlake.schemas import LONG, SOURCE_ROW, STRING, record
-from matchlake.sinks.table import Batch, Table
+from matchlake.sinks.base import Batch
+from matchlake.sinks.table import Table
 from matchlake.sources.dictionaries import hero_names
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob

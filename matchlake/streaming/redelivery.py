@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.functions.columns import all_present, only_if
 from matchlake.operators.lookup import lacking_key
 from matchlake.schemas import LONG, record
-from matchlake.sinks.keyed_table import KeyedTable, keep_earliest
-from matchlake.sinks.table import Batch
+from matchlake.sinks.base import Batch
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule
 from matchlake.sources.changes import LOG_POSITION, SNAPSHOT_READ, op_is
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.archive import CHANGE_RECORD, change_records
@@ -25,8 +25,7 @@ class RedeliveryFilter(MicroBatchJob):
             spark,
             f"{self.folder}/passed",
             record(CHANGE_RECORD, own_key=LONG),
-            [*LOG_POSITION, "own_key"],
-            keep_earliest("msg_offset"),
+            MergeRule([*LOG_POSITION, "own_key"], earliest_by=["msg_offset"]),
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:

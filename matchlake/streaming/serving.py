@@ -19,8 +19,9 @@ from matchlake.plans.serving_rows import (
     with_start_as_text,
 )
 from matchlake.schemas import LONG, MESSAGE, SERVING_ROW, record
-from matchlake.sinks.keyed_table import KeyedTable, keep_latest
-from matchlake.sinks.table import Batch, Sink, Table
+from matchlake.sinks.base import Batch, Sink
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.table import Table
 from matchlake.sources.dictionaries import HEROES, ITEMS, hero_names, item_display_names
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
@@ -101,8 +102,7 @@ class ServingJob(AppendJob):
             spark,
             targets.keyed or f"{self.folder}/keyed",
             record(SERVING_ROW, self.ARRIVAL, precedence=LONG),
-            SERVING_KEY,
-            keep_latest("precedence", "start_time", *self.ARRIVAL.names),
+            MergeRule(SERVING_KEY, latest_by=["precedence", "start_time", *self.ARRIVAL.names]),
             partition_by=targets.keyed_partitions,
         )
 

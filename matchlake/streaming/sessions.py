@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import bigint, named
 from matchlake.functions.players import known_account
 from matchlake.functions.time import HOUR, utc_timestamp
-from matchlake.operators.keyed import sum_per_key
 from matchlake.operators.temporal import merge_spans
 from matchlake.schemas import LONG, SOURCE_ROW, pick, record
-from matchlake.sinks.keyed_table import KeyedTable, SeenSet
-from matchlake.sinks.table import Batch
+from matchlake.sinks.base import Batch
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet
 from matchlake.sources.changes import new_rows
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
@@ -36,8 +35,7 @@ class PlayerSessions(MicroBatchJob):
             spark,
             f"{self.folder}/sessions",
             record(_SESSION, games=LONG),
-            _SESSION.names,
-            lambda rows, key: sum_per_key(rows, key).where(F.col("games") != 0),
+            MergeRule(_SESSION.names, summed=["games"]),
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from matchlake.functions.players import player_win
 from matchlake.operators.keyed import sum_per_key
 from matchlake.schemas import BOOLEAN, LONG, SOURCE_ROW, pick, record
-from matchlake.sinks.keyed_table import KeyedTable, keep_latest
-from matchlake.sinks.table import Batch, Table
+from matchlake.sinks.base import Batch
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.table import Table
 from matchlake.sources.changes import row_events
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
@@ -25,9 +26,7 @@ class HeroStandings(MicroBatchJob):
             spark,
             f"{self.folder}/seats",
             record(pick(SOURCE_ROW, *_SEAT, *_COUNTED), msg_offset=LONG, present=BOOLEAN),
-            _SEAT,
-            keep_latest("msg_offset"),
-            visible=F.col("present"),
+            MergeRule(_SEAT, latest_by=["msg_offset"], visible="present"),
         )
         self.standings = Table(
             spark,

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import floor_to
 from matchlake.functions.players import picked_hero
 from matchlake.functions.time import HOUR, utc_timestamp
-from matchlake.operators.keyed import sum_per_key, top_per_group
+from matchlake.operators.keyed import top_per_group
 from matchlake.schemas import INT, LONG, SOURCE_ROW, TIMESTAMP, pick, record
-from matchlake.sinks.keyed_table import KeyedTable, SeenSet, keep_latest
-from matchlake.sinks.table import Batch
+from matchlake.sinks.base import Batch
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet
 from matchlake.sources.changes import new_rows
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
@@ -31,16 +31,14 @@ class TrendingHeroes(MicroBatchJob):
             spark,
             f"{self.folder}/counts",
             record(window_start=TIMESTAMP, hero_id=LONG, picks=LONG),
-            ["window_start", "hero_id"],
-            sum_per_key,
+            MergeRule(["window_start", "hero_id"], summed=["picks"]),
         )
         # A window's total only ever grows, so the ranking with the greater total is the newer.
         self.ranking = KeyedTable(
             spark,
             f"{self.folder}/ranking",
             record(window_start=TIMESTAMP, place=INT, hero_id=LONG, picks=LONG, window_picks=LONG),
-            ["window_start", "place"],
-            keep_latest("window_picks"),
+            MergeRule(["window_start", "place"], latest_by=["window_picks"]),
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import all_present, bigint, named
 from matchlake.functions.time import HOUR, utc_hour, utc_timestamp
-from matchlake.operators.keyed import sum_per_key
 from matchlake.schemas import INT, LONG, SOURCE_ROW, TIMESTAMP, record
-from matchlake.sinks.keyed_table import KeyedTable, SeenSet
-from matchlake.sinks.table import Batch, Table
+from matchlake.sinks.base import Batch
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet
+from matchlake.sinks.table import Table
 from matchlake.sources.changes import INSERT, image_columns, op_is, parse_changes
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
@@ -31,8 +31,7 @@ class HourlyVolume(MicroBatchJob):
             spark,
             f"{self.folder}/counts",
             record(_CELL, on_time_rows=LONG, late_rows=LONG, matches=LONG),
-            _CELL.names,
-            sum_per_key,
+            MergeRule(_CELL.names, summed=["on_time_rows", "late_rows", "matches"]),
         )
         self.late = Table(
             spark, f"{self.folder}/late", record(SOURCE_ROW, msg_offset=LONG, msg_time=TIMESTAMP)

@@ -157,8 +157,9 @@ def test_strengths_solve_their_equations_by_either_method(spark, direct_limit, t
     assert max(strength_errors(beat, rated)) < 10 * tolerance
 
 
-@pytest.mark.parametrize("block_seconds", [1, 8, 1000])
-def test_streaks_run_across_blocks(spark, block_seconds):
+@pytest.mark.parametrize("blocks", ["1", "60"])
+def test_streaks_run_across_blocks(spark, settings, blocks):
+    settings({"spark.sql.shuffle.partitions": blocks, "spark.sql.adaptive.enabled": "false"})
     random = Random(9)
     games = [(key or 4, time, id_, random.random() < 0.7) for id_, key, time in timed_rows(9, 300)]
     expected = []
@@ -166,7 +167,7 @@ def test_streaks_run_across_blocks(spark, block_seconds):
         runs = [len(list(run)) * (1 if win else -1) for win, run in groupby(g[3] for g in own)]
         expected.append((account, sum(map(abs, runs)), max(0, *runs), -min(0, *runs), runs[-1]))
     rows = frame(spark, "account_id INT, start_time BIGINT, match_id INT, win BOOLEAN", games)
-    assert_rows(streaks(rows, block_seconds), expected)
+    assert_rows(streaks(rows), expected)
 
 
 @pytest.mark.parametrize("blocks", [1, 12])

@@ -10,7 +10,7 @@ from matchlake.jobs import JOBS
 from matchlake.plans.day_table import DayTable
 from matchlake.schemas import SERVING_ROW, SOURCE_ROW
 from matchlake.sinks.database import DatabaseTable
-from matchlake.sinks.table import Table
+from matchlake.sinks.keyed_table import open_table
 from matchlake.streaming.capture_check import CaptureCheck
 from matchlake.streaming.standings import HeroStandings
 from tests.inputs import (
@@ -20,6 +20,7 @@ from tests.inputs import (
     add_file,
     insert,
     match_body,
+    message,
     moment,
     new_database,
     source_row,
@@ -73,6 +74,19 @@ def test_raw_files_feed_the_day_table(spark, command, tmp_path):
     assert_rows(stored.select("day", "hero", "items"), [(1, "ash", ["boots"]), (1, "birch", [])])
 
 
+def test_a_topic_of_documents_feeds_the_day_table_which_can_be_compacted(command, tmp_path, capsys):
+    for offset in (2, 3):
+        body = match_body(source_row(gold_per_min=offset)).encode()
+        add_file(tmp_path, "change_messages", [message(offset, body)])
+        command(f"follow days {TOPIC} --start earliest --dictionaries ~ --out ~/out --once")
+    command("compact ~/out/days")
+    assert len(capsys.readouterr().out.split()) == 2
+    command("read ~/out/days --save ~/now")
+    command("read ~/out/days --version 1 --save ~/then")
+    for saved, gold in (("now", 3), ("then", 2)):
+        assert_rows(pq.read_table(tmp_path / saved, columns=["gold_per_min"]), [(gold,)])
+
+
 def test_files_land_in_a_database_once_and_are_backfilled_from_it(spark, command, tmp_path):
     url = new_database()
     for _ in range(2):
@@ -81,7 +95,7 @@ def test_files_land_in_a_database_once_and_are_backfilled_from_it(spark, command
     assert_rows(landed, [tuple(row.values()) for row in ROWS])
 
     command(f"backfill-database --jdbc-url {url} --dictionaries ~ --out ~/out")
-    served = Table(spark, str(tmp_path / "out" / "backfill")).read()
+    served = open_table(spark, str(tmp_path / "out" / "backfill")).read()
     assert_rows(served.select("hero", "win"), [("ash", True), ("birch", False)])
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from matchlake.jobs import JOBS
 from matchlake.plans.dictionaries import publish_lookup
-from matchlake.sinks.table import Table
+from matchlake.sinks.keyed_table import open_table
 from tests.inputs import (
     NEW_YEAR,
     add_file,
@@ -48,7 +48,7 @@ def run(spark, tmp_path):
 
     def run_job(job: str, kept: str, **inputs: list[dict]):
         JOBS[job](spark, write_tables(tmp_path, **inputs), str(tmp_path / "out"))
-        return Table(spark, str(tmp_path / "out" / kept)).read()
+        return open_table(spark, str(tmp_path / "out" / kept)).read()
 
     return run_job
 
@@ -78,7 +78,7 @@ def test_the_chain_appends_only_new_documents_when_run_again(spark, run, tmp_pat
     run("documents_to_serving", "appended", match_documents=[first])
     add_file(tmp_path, "match_documents", [second])
     keyed = JOBS["documents_to_serving"](spark, str(tmp_path), str(tmp_path / "out"))
-    appended = Table(spark, str(tmp_path / "out" / "appended")).read()
+    appended = open_table(spark, str(tmp_path / "out" / "appended")).read()
     assert_rows(keyed.select("gold_per_min"), [(2,)])
     assert_rows(appended.select("gold_per_min"), [(1,), (2,)])
 
@@ -134,7 +134,7 @@ def test_a_repair_changes_labels_only_and_only_once(spark, run, tmp_path):
     assert_rows(stored, [(*row.values(), "Shoes", "Äxe ")])
 
     assert_rows(JOBS["serving_relabel"](spark, str(tmp_path), str(tmp_path / "out")), [])
-    assert Table(spark, str(tmp_path / "out" / "labelled")).version == 2
+    assert open_table(spark, str(tmp_path / "out" / "labelled")).version == 2
 
 
 def test_a_backfill_refuses_an_export_whose_columns_changed(spark, tmp_path):
@@ -147,7 +147,7 @@ def test_a_lookup_with_a_repeated_id_never_replaces_a_sound_one(spark, tmp_path)
     publish_lookup(frame(spark, "id BIGINT, hero STRING", [(1, "a")]), str(tmp_path))
     with pytest.raises(PySparkException, match="id 2 is not unique"):
         publish_lookup(frame(spark, "id BIGINT, hero STRING", [(2, "b"), (2, "c")]), str(tmp_path))
-    assert_rows(Table(spark, str(tmp_path)).read(), [(1, "a")])
+    assert_rows(open_table(spark, str(tmp_path)).read(), [(1, "a")])
 
 
 def test_a_sampled_schema_is_saved_and_rules_later_runs(spark, tmp_path):

@@ -5,16 +5,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from matchlake.files import Folder
 from matchlake.operators import sizing
-from matchlake.operators.keyed import sum_per_key
 from matchlake.schemas import LONG, STRING, TIMESTAMP, record
 from matchlake.sinks import table as table_module
+from matchlake.sinks.base import Batch
 from matchlake.sinks.database import DatabaseTable
-from matchlake.sinks.keyed_table import KeyedTable, SeenSet, keep_latest
-from matchlake.sinks.table import Batch, Table
+from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet, open_table
+from matchlake.sinks.table import Table
 from tests.inputs import frame, new_database
 from tests.support import assert_rows
 
@@ -69,12 +68,12 @@ def test_a_database_refuses_rows_that_a_retried_task_staged_twice(spark, rows, m
 
 
 def test_earlier_versions_stay_readable_for_any_reader(spark, rows, path):
-    writer = Table(spark, path, partition_by=["key"])
+    writer = Table(spark, path, ROW, partition_by=["key"])
     writer.append(rows((1, 1)))
     writer.append(rows((None, 2)))
     writer.replace(rows((3, 3)))
 
-    reader = Table(spark, path)
+    reader = open_table(spark, path)
     assert_rows(reader.read(2), [(1, 1), (None, 2)])
     assert_rows(reader.read(), [(3, 3)])
     assert_rows(reader.written_since(1), [(None, 2), (3, 3)])
@@ -82,7 +81,7 @@ def test_earlier_versions_stay_readable_for_any_reader(spark, rows, path):
 
 def test_folding_keeps_folders_few_and_feeds_no_row_twice(spark, rows, path, monkeypatch):
     monkeypatch.setattr(table_module, "FOLD_WIDTH", 2)
-    sums = KeyedTable(spark, path, ROW, ["key"], sum_per_key)
+    sums = KeyedTable(spark, path, ROW, MergeRule(["key"], summed=["value"]))
     follower = Table(spark, f"{path}-follower", ROW)
     for number in range(5):
         sums.upsert(rows((number % 2, 1)))
@@ -100,14 +99,15 @@ def test_folding_keeps_folders_few_and_feeds_no_row_twice(spark, rows, path, mon
 @pytest.mark.parametrize("broadcast_limit", [0, sizing.BROADCAST_LIMIT_BYTES])
 def test_a_keyed_table_merges_across_batches(spark, rows, path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    keyed = KeyedTable(spark, path, ROW, ["key"], keep_latest("value"), F.col("value") < 100)
+    rule = MergeRule(["key"], latest_by=["value"], visible="value < 100")
+    keyed = KeyedTable(spark, path, ROW, rule)
     keyed.upsert(rows((1, 5), (1, 6), (2, 5), (3, 100), (4, 5), (None, 5)))
     keyed.upsert(rows((1, 4), (2, 7), (3, 1), (None, 8)))
 
     expected = [(1, 6), (2, 7), (4, 5), (None, 8)]
     assert_rows(keyed.read(), expected)
     assert_rows(keyed.find(rows((3,), (None,), (9,)).select("key")), [(3, 100), (None, 8)])
-    keyed.compact()
+    open_table(spark, path).compact()
     keyed.upsert(rows((3, 2)))
     assert_rows(keyed.read(), expected)
 
@@ -130,6 +130,16 @@ def test_a_seen_set_recognises_any_key(spark, path, data_type, values):
     assert_rows(seen.unseen(offered), [(values[0],)])
 
 
+def test_a_keyed_table_cannot_be_opened_as_anything_else(spark, rows, path):
+    with pytest.raises(FileNotFoundError):
+        open_table(spark, path)
+    KeyedTable(spark, path, ROW, MergeRule(["key"])).upsert(rows((1, 1)))
+    with pytest.raises(ValueError, match="was written as"):
+        Table(spark, path, ROW)
+    with pytest.raises(ValueError, match="was written as"):
+        KeyedTable(spark, path, ROW, MergeRule(["value"]))
+
+
 def test_a_published_file_is_never_replaced(spark, path):
     folder = Folder(spark, path)
     folder.create("record.json", {"first": True})
