@@ -13,8 +13,9 @@ from matchlake.workspace import materialize
 SEAT = ["match_id", "player_slot", "hero_id"]
 EXAMPLE = [*SEAT, "gold_per_min"]
 
-# What the estimate depends on besides the hero. Each value scales the rate by its own factor.
+# What the estimate depends on. Each value of each trait scales the rate by its own factor.
 CIRCUMSTANCES = ["lobby_type", "win", "leaver_status", "length"]
+TRAITS = ["hero_id", *CIRCUMSTANCES]
 LENGTH_STEP_SECONDS = 300
 LONGEST_SECONDS = 4500
 
@@ -36,9 +37,13 @@ def gold_rate_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
         return held_out.select(*EXAMPLE, F.lit(0.0).alias("expected_gold"))
 
     low, high = (F.lit(mean + sign * CLIPPED_DEVIATIONS * deviation) for sign in (-1, 1))
-    labelled = _with_traits(training).withColumn("label", F.greatest(low, F.least(level, high)))
+    # Examples with equal traits are fitted as their weighted mean, which gives the same factors.
+    cells = training.groupBy(*TRAITS).agg(
+        *named(label=F.avg(F.greatest(low, F.least(level, high))), examples=F.count("*"))
+    )
     run = ModelRun(spark, out_dir)
-    model = run.fit(labelled, LinearRegression(regParam=1e-3))
+    regression = LinearRegression(weightCol="examples", regParam=1e-3)
+    model = run.fit(_with_traits(materialize(cells)), regression)
     expected = F.exp("prediction").alias("expected_gold")
     scored = materialize(model.transform(_with_traits(held_out)).select(*EXAMPLE, expected))
     errors = named(
@@ -68,5 +73,5 @@ def _blind_to_gold(examples: DataFrame) -> DataFrame:
 
 
 def _with_traits(examples: DataFrame) -> DataFrame:
-    traits = [F.concat_ws(" ", F.lit(name), name) for name in ("hero_id", *CIRCUMSTANCES)]
-    return examples.select(*EXAMPLE, F.array(*traits).alias("traits"))
+    traits = [F.concat_ws(" ", F.lit(name), name) for name in TRAITS]
+    return examples.withColumn("traits", F.array(*traits))

@@ -34,7 +34,8 @@ def frequent_sets(baskets: DataFrame, weight: str, min_support: Fraction) -> tup
         return counts.where(F.col(weight) >= ceil(total * min_support))
 
     pairs = (
-        baskets.withColumn("item_0", F.explode("items"))
+        baskets.withColumn("choices", F.array_append("items", None))
+        .withColumn("item_0", F.explode("items"))
         .withColumn("item_1", F.explode("items"))
         .where(F.col("item_0") < F.col("item_1"))
     )
@@ -42,11 +43,12 @@ def frequent_sets(baskets: DataFrame, weight: str, min_support: Fraction) -> tup
     chains = pairs.join(links, members[:2], "left_semi")
     for last, added in pairwise(members[1:]):
         # A chain either ends, which a null stands for, or goes on along a link.
-        choices = only_if(F.isnotnull(last), F.array_append("items", None))
+        ends = F.isnull(added)
         chains = (
-            chains.withColumn(added, F.explode_outer(choices))
+            chains.withColumn(added, F.explode_outer(only_if(F.isnotnull(last), "choices")))
+            .where(ends | (F.col(added) > F.col(last)))
             .join(links.toDF(last, added, "_link"), [last, added], "left")
-            .where(F.isnull(added) | F.isnotnull("_link"))
+            .where(ends | F.isnotnull("_link"))
             .drop("_link")
         )
     item_set = F.array_compact(F.array(*members)).alias("item_set")

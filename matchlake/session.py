@@ -18,6 +18,10 @@ SQL_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Batches are cached only while they are written, too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Let a small cached batch shrink to few partitions, and so be written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -25,8 +29,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and what spark-submit passes outrank the SQL defaults."""
     builder = SparkSession.builder.appName("matchlake")
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    submitted = spark.sparkContext.getConf()
+    fill_in_defaults(spark)
+    return spark
+
+
+def fill_in_defaults(spark: SparkSession) -> None:
+    """Apply those of the SQL defaults for which the session has no setting of its own."""
     for name, value in SQL_DEFAULTS.items():
-        if not submitted.contains(name):
+        if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark

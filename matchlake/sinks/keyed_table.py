@@ -159,10 +159,10 @@ def _coverage(keys: DataFrame) -> tuple[Column, int]:
     """
     name, lead_type = keys.dtypes[0]
     lead, size = F.col(name), sizing.total_bytes(keys)
-    block = quotient(lead, _IDS_PER_BLOCK) if lead_type == "bigint" else lead
+    blocks = {"bigint": quotient(lead, _IDS_PER_BLOCK), "timestamp_ntz": lead.cast("date")}
     # Bounds travel as text, which keeps zoneless timestamps clear of any time zone.
     bounds = [F.min(lead).cast("string"), F.max(lead).cast("string")]
-    ranges = keys.groupBy(block).agg(*bounds, size).take(_MOST_RANGES + 1)
+    ranges = keys.groupBy(blocks.get(lead_type, lead)).agg(*bounds, size).take(_MOST_RANGES + 1)
     if len(ranges) > _MOST_RANGES:
         return F.lit(True), keys.agg(size).first()[0]
 

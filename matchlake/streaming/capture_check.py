@@ -72,8 +72,6 @@ class CaptureCheck(MicroBatchJob):
 
     def _horizon(self, rows: DataFrame) -> Column:
         """The time before which nothing stored can be affected by ``rows``."""
-        if not self.fetches.version:
-            return F.lit(None)
         earliest = rows.agg(epoch_micros(F.min(F.coalesce("msg_time", "fetched_at")))).first()[0]
         return utc_timestamp(bigint((earliest or 0) // MICROS_PER_SECOND - CONFIRM_WITHIN_SECONDS))
 

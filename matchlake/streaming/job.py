@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlake.files import Folder
+from matchlake.session import fill_in_defaults
 from matchlake.sinks.base import Batch
 from matchlake.workspace import cached, output_folder
 
@@ -70,5 +71,7 @@ class MicroBatchJob(StreamJob):
     def _take(self, arrivals: DataFrame, number: int) -> None:
         # Batch numbers start over with a new checkpoint, and so does the query's id.
         query_id = Folder(self.spark, self.checkpoint).read("metadata")["id"]
+        # A query runs in its own copy of the session, so the caller's is left as it is.
+        fill_in_defaults(arrivals.sparkSession)
         with cached(self.prepare(arrivals)) as rows:
             self.apply(rows, Batch(query_id, number))

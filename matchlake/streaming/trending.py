@@ -45,12 +45,12 @@ class TrendingHeroes(MicroBatchJob):
         return new_rows(messages, _PICK.names).drop("msg_offset").dropna().where(picked_hero())
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(self.picks.unseen(rows)) as new_picks:
-            added = _count_per_window(new_picks)
+        with cached(self.picks.unseen(rows)) as picks, cached(_count_per_window(picks)) as added:
+            earlier = self.counts.find(added.select("window_start"))
+            ranking = _rank(self.counts.merge(added.unionByName(earlier)))
+            self.ranking.upsert(ranking, batch, unique=True)
             self.counts.upsert(added, batch, unique=True)
-            touched = self.counts.find(added.select("window_start"))
-            self.ranking.upsert(_rank(touched), batch, unique=True)
-            self.picks.upsert(new_picks, batch, unique=True)
+            self.picks.upsert(picks, batch, unique=True)
 
     def result(self) -> DataFrame:
         return self.ranking.read()

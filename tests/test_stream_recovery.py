@@ -37,8 +37,8 @@ CASES = {
     "live_redelivery_dedup": (RedeliveryFilter, lambda job: []),
     "live_hero_scoreboard": (HeroStandings, lambda job: [job.seats]),
     "live_match_assembly": (MatchAssembly, lambda job: [job.seats]),
-    "live_hourly_volume": (HourlyVolume, lambda job: [job.late, job.counted]),
-    "live_trending_heroes": (TrendingHeroes, lambda job: [job.ranking, job.picks]),
+    "live_hourly_volume": (HourlyVolume, lambda job: [job.counts, job.counted]),
+    "live_trending_heroes": (TrendingHeroes, lambda job: [job.counts, job.picks]),
     "live_player_sessions": (PlayerSessions, lambda job: [job.games]),
     "live_fetch_capture_join": (CaptureCheck, lambda job: [job.fetches, job.inserts]),
 }
