@@ -15,13 +15,12 @@ from matchlake.jobs import JOBS
 from matchlake.operators.path_spec import reshape
 from matchlake.plans.day_table import day_rows_from_raw
 from matchlake.plans.dictionaries import deploy_dictionaries
-from matchlake.plans.ingestion import land_documents
 from matchlake.plans.serving_upkeep import backfill
 from matchlake.schemas import INPUT_TABLES, SERVING_ROW, SOURCE_ROW
 from matchlake.session import build_session
 from matchlake.sinks.database import DatabaseTable
 from matchlake.sinks.keyed_table import open_table
-from matchlake.sinks.table import Table
+from matchlake.sources.database import Database
 from matchlake.sources.dictionaries import HEROES, ITEMS
 from matchlake.sources.documents import documents_of_messages, read_landing_folder
 from matchlake.sources.tables import stream_parquet
@@ -32,6 +31,7 @@ from matchlake.streaming.capture_check import CaptureCheck, fetches_and_messages
 from matchlake.streaming.dashboard import DashboardJob
 from matchlake.streaming.day_feed import DayFeed
 from matchlake.streaming.job import DEFAULT_INTERVAL, StreamJob
+from matchlake.streaming.landing import LandingFeed
 from matchlake.streaming.quarantine import QuarantineJob
 from matchlake.streaming.redelivery import RedeliveryFilter
 from matchlake.streaming.serving import ServingJob, ServingTargets
@@ -99,18 +99,17 @@ def check_capture(spark: SparkSession, args: Namespace) -> None:
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
-    """Append the player rows of new match documents to the source table."""
-    database = _database_table(spark, args, SOURCE_ROW)
-    target = database or Table(spark, f"{args.out}/rows", SOURCE_ROW)
-    land_documents(_documents(spark, args), target, args.out)
+    """Append the player rows of match documents to the source table as they arrive."""
+    job = LandingFeed(spark, args.out, _database_table(spark, args, SOURCE_ROW))
+    _drive(job, _documents(spark, args, as_stream=True), args)
 
 
 def backfill_database(spark: SparkSession, args: Namespace) -> None:
     """Serve the rows that the source database holds, as the streaming job would have."""
-    source = _database_table(spark, args, SOURCE_ROW)
-    if not source:
+    if not args.jdbc_url:
         raise SystemExit("backfill-database needs --jdbc-url")
-    backfill(source.read(), args.dictionaries, args.out)
+    source = _database(args).read(spark, args.jdbc_table, SOURCE_ROW, split_by="match_id")
+    backfill(source, args.dictionaries, args.out)
 
 
 def feed_days(spark: SparkSession, args: Namespace) -> None:
@@ -185,7 +184,7 @@ def build_parser() -> ArgumentParser:
     command(compact).add_argument("table", metavar="TABLE")
     command(feed_days, _document_options, _dictionary_option, _stream_options)
     command(check_capture, _topic_options, _document_options, _stream_options)
-    command(land, _document_options, _out_option, _database_options)
+    command(land, _document_options, _stream_options, _database_options)
     command(backfill_database, _database_options, _dictionary_option, _out_option)
     command(day_rows, _document_options, _pull_options, _result_options)
     command(deploy, _pull_options, _out_option)
@@ -272,15 +271,17 @@ def _pulls(spark: SparkSession, args: Namespace) -> DataFrame:
     return HEROES.read_pulls(spark, args.heroes).unionByName(ITEMS.read_pulls(spark, args.items))
 
 
-def _database_table(
-    spark: SparkSession, args: Namespace, schema: StructType
-) -> DatabaseTable | None:
-    if not args.jdbc_url:
-        return None
+def _database(args: Namespace) -> Database:
     options = _settings(args.jdbc_option)
     if PASSWORD_VARIABLE in os.environ:
         options["password"] = os.environ[PASSWORD_VARIABLE]
-    return DatabaseTable(spark, args.jdbc_url, args.jdbc_table, schema, options)
+    return Database(args.jdbc_url, options)
+
+
+def _database_table(
+    spark: SparkSession, args: Namespace, schema: StructType
+) -> DatabaseTable | None:
+    return DatabaseTable(spark, _database(args), args.jdbc_table, schema) if args.jdbc_url else None
 
 
 def _drive(job: StreamJob, stream: DataFrame, args: Namespace) -> None:

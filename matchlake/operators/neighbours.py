@@ -18,7 +18,7 @@ from matchlake.functions.columns import quotient
 from matchlake.operators.ordering import with_position
 
 ORDERS = 8
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 256
 
 _SIGNATURE_LENGTH = 8
 

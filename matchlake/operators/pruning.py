@@ -1,0 +1,58 @@
+"""Finding a few keys in a large table without reading most of it."""
+
+from heapq import nlargest
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from matchlake.functions.columns import named, only_if, quotient
+from matchlake.operators import sizing
+from matchlake.operators.lookup import having_key
+
+# Many more ranges would make the generated filter too long for the JVM to compile.
+MOST_RANGES = 12
+
+_IDS_PER_BLOCK = 1 << 22
+_MOST_BLOCKS = 2000
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``stored`` rows that agree with some row of ``keys``, nulls being equal.
+
+    The scan is told a few ranges that cover the keys' first column, so it can skip files by their
+    statistics; a few stray keys do not drag in all that lies between them and the rest. Keys that
+    are scattered very widely are looked for everywhere. The keys are broadcast if they fit.
+    """
+    name, lead_type = keys.dtypes[0]
+    lead, keys, size = F.col(name), keys.distinct(), sizing.total_bytes(keys)
+    # Bounds travel as text, which keeps zoneless timestamps clear of any time zone.
+    bounds = named(least=F.min(lead).cast("string"), greatest=F.max(lead).cast("string"), size=size)
+    blocks = keys.groupBy(_block(lead, lead_type).alias("block")).agg(*bounds).take(_MOST_BLOCKS)
+    if len(blocks) < _MOST_BLOCKS:
+        stored = stored.where(_within(blocks, lead, lead_type))
+        total = sum(block.size for block in blocks)
+    else:
+        total = keys.agg(size).first()[0]
+    return having_key(stored, F.broadcast(keys) if total <= sizing.BROADCAST_LIMIT_BYTES else keys)
+
+
+def _block(lead: Column, lead_type: str) -> Column:
+    """A number that never falls as ``lead`` rises, and is null where that is."""
+    if lead_type == "bigint":
+        return quotient(lead, _IDS_PER_BLOCK)
+    if lead_type == "timestamp_ntz":
+        return F.unix_date(lead.cast("date"))
+    return only_if(lead.isNotNull(), F.lit(0))
+
+
+def _within(blocks: list[Row], lead: Column, lead_type: str) -> Column:
+    """A condition that covers all ``blocks`` but leaves out the widest gaps between them."""
+    filled = sorted(row for row in blocks if row.block is not None)
+    gaps = {place: b.block - a.block for place, (a, b) in enumerate(pairwise(filled), start=1)}
+    cuts = {0, *nlargest(MOST_RANGES - 1, gaps, key=gaps.get), len(filled)}
+    condition = lead.isNull() if len(filled) < len(blocks) else F.lit(False)
+    for first, end in pairwise(sorted(cuts)):
+        least, greatest = F.lit(filled[first].least), F.lit(filled[end - 1].greatest)
+        condition |= lead.between(least.cast(lead_type), greatest.cast(lead_type))
+    return condition

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.time import MICROS_PER_SECOND, epoch_micros
 from matchlake.operators.lookup import lacking_key
+from matchlake.operators.pruning import rows_with_keys
 from matchlake.operators.reshape import conform
 from matchlake.operators.temporal import attach_next
 from matchlake.schemas import FETCH, INT, LONG, MATCH, SOURCE_ROW, STRING, record
@@ -31,7 +32,10 @@ def land_documents(documents: DataFrame, target: Sink, folder: str) -> None:
     parsed = parse_documents(documents, record(MATCH, error=STRING))
     ledger = Table(spark, f"{folder}/ledger", parsed.schema)
     rejected = Table(spark, f"{folder}/rejected", record(FETCH, reason=STRING))
-    ledger.append(lacking_key(parsed, ledger.read().select("fetch_id")))
+    if ledger.version:
+        landed = rows_with_keys(ledger.read().select("fetch_id"), documents.select("fetch_id"))
+        parsed = lacking_key(parsed, landed)
+    ledger.append(parsed)
     ledger.feed(target, player_rows)
     ledger.feed(rejected, _documents_without_rows)
 

@@ -1,7 +1,7 @@
 """A table in a SQL database, reached over JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from matchlake.operators.reshape import conform, no_rows
 from matchlake.sinks.base import Batch, Sink
+from matchlake.sources.database import Database
 
 WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
 
@@ -19,45 +20,28 @@ class DatabaseTable(Sink):
 
     Executors load a batch into a new staging table in parallel. One transaction then copies it
     into the table and notes its number in ``<table>_batches``, so a replay after a crash finds
-    either all of the batch or none. ``options`` are Spark's JDBC options, credentials among them.
+    either all of the batch or none. ``split_by`` is an integer column by which to read in parallel.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        url: str,
+        database: Database,
         table: str,
         schema: StructType,
-        options: Mapping[str, str] | None = None,
+        split_by: str = "match_id",
     ):
         self.spark = spark
         self.schema = schema
-        self._url = url
+        self._database = database
         self._table = table
         self._ledger = f"{table}_batches"
-        self._options = dict(options or {})
+        self._split_by = split_by
         self._prepared = False
 
-    def read(self, split_by: str | None = None, splits: int = 32) -> DataFrame:
-        """The table's rows, fetched in parallel over ranges of the integer column ``split_by``.
-
-        That is ``match_id`` by default, or else the first column.
-        """
+    def read(self) -> DataFrame:
         self._prepare()
-        names = self.schema.names
-        split_by = split_by or ("match_id" if "match_id" in names else names[0])
-        with self._transaction() as connection:
-            column = _identifier(connection, split_by)
-            bounds = connection.createStatement().executeQuery(
-                f"SELECT MIN({column}), MAX({column}) FROM {self._table}"
-            )
-            bounds.next()
-            least, greatest = bounds.getLong(1), bounds.getLong(2)
-        options = {**self._options, "preferTimestampNTZ": "true"}
-        rows = self.spark.read.jdbc(
-            self._url, self._table, split_by, least, greatest, splits, properties=options
-        )
-        return rows.select(*[rows[field.name].cast(field.dataType) for field in self.schema])
+        return self._database.read(self.spark, self._table, self.schema, self._split_by)
 
     def last_batch(self, writer: str) -> int | None:
         self._prepare()
@@ -84,13 +68,13 @@ class DatabaseTable(Sink):
             self._execute(f"DROP TABLE {staging}")
 
     def _take_over(self, staging: str, expected_rows: int, batch: Batch | None) -> None:
+        columns = ", ".join(self._database.quoted(self.spark, name) for name in self.schema.names)
         with self._transaction() as connection:
             if batch:
                 note = connection.prepareStatement(f"INSERT INTO {self._ledger} VALUES (?, ?)")
                 note.setString(1, batch.writer)
                 note.setLong(2, batch.number)
                 note.executeUpdate()
-            columns = ", ".join(_identifier(connection, name) for name in self.schema.names)
             copied = connection.createStatement().executeLargeUpdate(
                 f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
             )
@@ -113,7 +97,8 @@ class DatabaseTable(Sink):
         self._prepared = True
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.jdbc(self._url, table, mode, {**WRITE_DEFAULTS, **self._options})
+        options = {**WRITE_DEFAULTS, **self._database.options}
+        rows.write.jdbc(self._database.url, table, mode, options)
 
     def _execute(self, statement: str) -> None:
         with self._transaction() as connection:
@@ -123,9 +108,9 @@ class DatabaseTable(Sink):
     def _transaction(self) -> Iterator:
         java = self.spark._jvm.java
         properties = java.util.Properties()
-        for name, value in self._options.items():
+        for name, value in self._database.options.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self._url, properties)
+        connection = java.sql.DriverManager.getConnection(self._database.url, properties)
         connection.setAutoCommit(False)
         try:
             yield connection
@@ -133,8 +118,3 @@ class DatabaseTable(Sink):
         finally:
             connection.rollback()
             connection.close()
-
-
-def _identifier(connection, name: str) -> str:
-    quote = connection.getMetaData().getIdentifierQuoteString()
-    return f"{quote}{name}{quote}"

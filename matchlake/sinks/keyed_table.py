@@ -9,22 +9,19 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.functions.columns import quotient
-from matchlake.operators import sizing
 from matchlake.operators.keyed import earliest_per_key, latest_per_key, sum_per_key
 from matchlake.operators.lookup import having_key, lacking_key
+from matchlake.operators.pruning import rows_with_keys
 from matchlake.operators.reshape import conform
+from matchlake.operators.sizing import fits_broadcast
 from matchlake.sinks.base import Batch
 from matchlake.sinks.commits import CommitLog
 from matchlake.sinks.table import Table
 
-_IDS_PER_BLOCK = 1 << 24
-_MOST_RANGES = 64
-
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -99,11 +96,7 @@ class KeyedTable(Table):
         stored = self._scan(folders)
         if not folders:
             return stored
-        keys = keys.distinct()
-        covered, size = _coverage(keys)
-        if size <= sizing.BROADCAST_LIMIT_BYTES:
-            keys = F.broadcast(keys)
-        found = having_key(stored.where(covered), keys)
+        found = rows_with_keys(stored, keys)
         return self.merge(found) if len(folders) > 1 else found
 
     def _layout(self) -> dict:
@@ -119,7 +112,7 @@ class KeyedTable(Table):
             return self._scan(folders)
         base, later = self._scan(folders[:1]), self._scan(folders[1:])
         touched = later.select(*self.key)
-        if not sizing.fits_broadcast(touched):
+        if not fits_broadcast(touched):
             return self.merge(base.unionByName(later))
         touched = F.broadcast(touched)
         contested = self.merge(having_key(base, touched).unionByName(later))
@@ -149,26 +142,3 @@ def open_table(spark: SparkSession, path: str) -> Table:
     if rule := layout.pop("rule", None):
         return KeyedTable(spark, path, schema, MergeRule(**rule), **layout)
     return Table(spark, path, schema, **layout)
-
-
-def _coverage(keys: DataFrame) -> tuple[Column, int]:
-    """A condition that every value in the first column of ``keys`` meets, and the keys' size.
-
-    It names one range per block of values, so a few stray keys do not drag in all that lies
-    between them and the rest. Keys from very many blocks are a backlog, and match anything.
-    """
-    name, lead_type = keys.dtypes[0]
-    lead, size = F.col(name), sizing.total_bytes(keys)
-    blocks = {"bigint": quotient(lead, _IDS_PER_BLOCK), "timestamp_ntz": lead.cast("date")}
-    # Bounds travel as text, which keeps zoneless timestamps clear of any time zone.
-    bounds = [F.min(lead).cast("string"), F.max(lead).cast("string")]
-    ranges = keys.groupBy(blocks.get(lead_type, lead)).agg(*bounds, size).take(_MOST_RANGES + 1)
-    if len(ranges) > _MOST_RANGES:
-        return F.lit(True), keys.agg(size).first()[0]
-
-    covered, total = F.lit(False), 0
-    for _, least, greatest, range_size in ranges:
-        within = lead.between(F.lit(least).cast(lead_type), F.lit(greatest).cast(lead_type))
-        covered |= lead.isNull() if least is None else within
-        total += range_size
-    return covered, total

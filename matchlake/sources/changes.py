@@ -63,7 +63,7 @@ def parse_changes(
 
 def usual_schema_block(messages: DataFrame) -> bytes | None:
     """How most of a few ``messages`` open: ``{"schema":...,``, checked to be well-formed."""
-    sample = messages.selectExpr("msg_value").where("msg_value IS NOT NULL").take(_SAMPLED_MESSAGES)
+    sample = messages.select("msg_value").dropna().take(_SAMPLED_MESSAGES)
     openings = Counter(bytes(value).partition(b'"payload"')[0] for (value,) in sample)
     return next((block for block, _ in openings.most_common() if _is_schema_block(block)), None)
 
@@ -136,7 +136,8 @@ def _is_schema_block(opening: bytes) -> bool:
         raise ValueError(f"{constant} is not JSON")
 
     try:
-        envelope = json.loads(opening.decode() + '"payload":null}', parse_constant=refuse)
+        text = opening.decode() + '"payload":null}'
+        fields = json.loads(text, object_pairs_hook=list, parse_constant=refuse)
     except (ValueError, RecursionError):
         return False
-    return list(envelope) == ["schema", "payload"]
+    return [name for name, _ in fields] == ["schema", "payload"]

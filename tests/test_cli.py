@@ -11,6 +11,7 @@ from matchlake.plans.day_table import DayTable
 from matchlake.schemas import SERVING_ROW, SOURCE_ROW
 from matchlake.sinks.database import DatabaseTable
 from matchlake.sinks.keyed_table import open_table
+from matchlake.sources.database import Database
 from matchlake.streaming.capture_check import CaptureCheck
 from matchlake.streaming.standings import HeroStandings
 from tests.inputs import (
@@ -90,8 +91,8 @@ def test_a_topic_of_documents_feeds_the_day_table_which_can_be_compacted(command
 def test_files_land_in_a_database_once_and_are_backfilled_from_it(spark, command, tmp_path):
     url = new_database()
     for _ in range(2):
-        command(f"land --landing ~/landing --out ~/out --jdbc-url {url}")
-    landed = DatabaseTable(spark, url, "match_data", SOURCE_ROW).read()
+        command(f"land --landing ~/landing --out ~/out --jdbc-url {url} --once")
+    landed = DatabaseTable(spark, Database(url), "match_data", SOURCE_ROW).read()
     assert_rows(landed, [tuple(row.values()) for row in ROWS])
 
     command(f"backfill-database --jdbc-url {url} --dictionaries ~ --out ~/out")
@@ -105,7 +106,7 @@ def test_serving_starts_at_the_latest_offset_and_can_fill_a_database(spark, comm
     command(serve)
     add_file(tmp_path, "change_messages", [insert(2, hero_id=2, item_0=1)])
     command(serve)
-    served = DatabaseTable(spark, url, "match_data", SERVING_ROW).read()
+    served = DatabaseTable(spark, Database(url), "match_data", SERVING_ROW).read()
     expected = [("birch", "Boots", moment(NEW_YEAR))]
     assert_rows(served.select("hero", "item_0", "start_time"), expected)
 

@@ -11,10 +11,12 @@ from matchlake.jobs import JOBS
 from matchlake.operators import sizing
 from matchlake.operators.keyed import latest_per_key, top_per_group
 from matchlake.operators.lookup import attach
+from matchlake.operators.pruning import rows_with_keys
 from matchlake.sources.changes import parse_changes
 from matchlake.sources.dictionaries import item_display_names, name_items
 from matchlake.sources.tables import read_table
 from matchlake.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tests.inputs import frame
 from tests.support import assert_rows, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -105,6 +107,15 @@ def test_jobs_that_use_a_step_twice_scan_their_input_once(spark, tables, job):
     assert plan_of(result).count("FileScan") == 1
 
 
+def test_a_stray_key_does_not_widen_the_range_that_is_read(spark, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    stored = materialize(spark.range(0, 10**9, 10**6))
+    found = rows_with_keys(stored, frame(spark, "id BIGINT", [(0,), (10**9 - 1,), (10**9 + 1,)]))
+    assert_rows(found, [(0,)])
+    assert "LessThanOrEqual(id,0)" in plan_of(found)
+    assert "GreaterThanOrEqual(id,999999999)" in plan_of(found)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)

@@ -14,6 +14,7 @@ from matchlake.sinks.base import Batch
 from matchlake.sinks.database import DatabaseTable
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet, open_table
 from matchlake.sinks.table import Table
+from matchlake.sources.database import Database
 from tests.inputs import frame, new_database
 from tests.support import assert_rows
 
@@ -31,7 +32,7 @@ def path(tmp_path) -> str:
 
 
 def database(spark) -> DatabaseTable:
-    return DatabaseTable(spark, new_database(), "served", ROW)
+    return DatabaseTable(spark, Database(new_database()), "served", ROW, split_by="key")
 
 
 @pytest.mark.parametrize("kind", ["parquet", "database"])
