@@ -1,7 +1,7 @@
 """Joins and merges along a time axis that never pair up the rows of a key.
 
-Times are integers in a unit of the caller's choice. The timeline of a key is cut into blocks, so
-a key that holds much of the data is still spread over many tasks.
+Times are integers in a unit of the caller's choice. Rows are first reduced to one per key and
+moment, and each key's timeline is cut into blocks, so even a hot key is spread over many tasks.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import all_present, fan_out, floor_to, named
+from matchlake.operators.lookup import attach
 
 Aggregate = Callable[[str], Column]
 
@@ -20,58 +21,62 @@ def attach_next(
     """A forward as-of join: give each probe the first event of its key at or after its time.
 
     The event's other columns are added, null if there is no such event. They also break ties in
-    time, least first. Both inputs are read twice, so they should be cheap to scan.
+    time, least first. The probes are read twice, so they should be cheap to scan.
     """
     payload = [name for name in events.columns if name not in (key, time)]
     stamped = events.where(all_present(key, time)).select(
         key, time, F.struct(time, *payload).alias("_event")
     )
-    timeline = probes.unionByName(stamped, allowMissingColumns=True).withColumn(
-        "_block", floor_to(time, block_width)
+    moments = (
+        probes.select(key, time)
+        .unionByName(stamped, allowMissingColumns=True)
+        .groupBy(key, time)
+        .agg(F.min("_event").alias("_event"))
+        .withColumn("_block", floor_to(time, block_width))
     )
     rest_of_block = Window.partitionBy(key, "_block").orderBy(F.desc(time))
     later_blocks = _preceding(Window.partitionBy(key).orderBy(F.desc("_block")))
+    within = moments.withColumn("_within", F.min("_event").over(rest_of_block))
     beyond = (
-        timeline.groupBy(key, "_block")
+        moments.groupBy(key, "_block")
         .agg(F.min("_event").alias("_first"))
         .select(key, "_block", F.min("_first").over(later_blocks).alias("_beyond"))
     )
-    found = F.coalesce("_within", "_beyond")
-    return (
-        timeline.withColumn("_within", F.min("_event").over(rest_of_block))
-        .where(F.isnull("_event"))
-        .join(beyond, [key, "_block"], "left")
-        .select(*probes.columns, *[found[name].alias(name) for name in payload])
-    )
+    found = [F.coalesce("_within", "_beyond")[name].alias(name) for name in payload]
+    answers = attach(within, beyond, [key, "_block"]).select(key, time, *found)
+    return attach(probes, answers.where(F.isnotnull(time)), [key, time], "left")
 
 
 def summarize_following(
     probes: DataFrame, events: DataFrame, /, key: str, time: str, span: int, **totals: Aggregate
 ) -> DataFrame:
-    """Summarize, for each distinct probe, its key's events from its time to ``span`` later.
+    """Summarize, for each probe, its key's events from its time to ``span`` later.
 
     Both ends count. ``totals`` maps event columns to ``F.sum``, ``F.min`` or ``F.max``, each null
     for a probe without events. With blocks as wide as ``span``, every interval is the tail of one
     block plus the head of the next, and running totals give both in linear time.
     """
     at, block = F.col(time), floor_to(time, span)
-
-    def halves(shift: int) -> Column:
-        return fan_out(
-            {"_half": F.lit("tail"), "_block": block, "_reach": -at},
-            {"_half": F.lit("head"), "_block": block + shift, "_reach": at + shift},
-        )
-
-    asking = probes.select("*", F.lit(True).alias("_is_probe"), halves(span))
-    counted = events.where(all_present(key, time)).select(key, *totals, halves(0))
+    shift = F.when(F.col("_is_probe"), span).otherwise(0)
+    halves = fan_out(
+        {"_half": F.lit("tail"), "_block": block, "_reach": -at},
+        {"_half": F.lit("head"), "_block": block + shift, "_reach": at + shift},
+    )
+    asking = probes.select(key, time, F.lit(True).alias("_is_probe"))
+    counted = events.where(all_present(key, time)).select(key, time, *totals)
+    summary = [total(name).alias(name) for name, total in totals.items()]
     reached = Window.partitionBy(key, "_block", "_half").orderBy("_reach")
-    return (
+    answers = (
         asking.unionByName(counted, allowMissingColumns=True)
+        .groupBy(key, time, "_is_probe")
+        .agg(*summary)
+        .select("*", halves)
         .withColumns({name: total(name).over(reached) for name, total in totals.items()})
         .where("_is_probe")
-        .groupBy(*probes.columns)
-        .agg(*[total(name).alias(name) for name, total in totals.items()])
+        .groupBy(key, time)
+        .agg(*summary)
     )
+    return attach(probes, answers, [key, time])
 
 
 def merge_spans(

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from matchlake.schemas import SERVING_ROW
+from matchlake.sources.dictionaries import hero_names
 from matchlake.sources.tables import stream_table, table_path
 from matchlake.sources.topic import FileTopic, KafkaTopic, messages_of_records
 from matchlake.streaming.serving import ServingJob, ServingTargets, stream_serving_upsert
@@ -58,6 +59,12 @@ def test_rejected_rows_are_recovered_once_their_hero_is_known(spark, tmp_path):
     assert_rows(job.result().select("hero"), [("ash",), ("cedar",)])
 
 
+def test_a_session_setting_names_another_token(spark, tmp_path, settings):
+    settings({"spark.matchlake.heroes.token": "npc_"})
+    names = hero_names(spark, write_tables(tmp_path))
+    assert_rows(names, [(1, "hero_ash"), (2, "hero_hero_birch")])
+
+
 def test_a_running_job_starts_at_the_latest_offset_and_publishes_each_batch(spark, tmp_path):
     data_dir = write_tables(tmp_path, change_messages=[insert(1, match_id=1)])
     job = HeroStandings(spark, None)

@@ -80,6 +80,16 @@ def test_earlier_versions_stay_readable_for_any_reader(spark, rows, path):
     assert_rows(reader.written_since(1), [(None, 2), (3, 3)])
 
 
+def test_compaction_keeps_equal_rows_and_the_batches_taken(spark, rows, path):
+    log = Table(spark, path, ROW)
+    for number in range(2):
+        log.append(rows((1, 1), (number, 2)), Batch("a", number))
+    log.compact()
+    assert_rows(log.read(), [(1, 1), (1, 1), (0, 2), (1, 2)])
+    assert len(log.read().inputFiles()) == 1
+    assert log.has_taken(Batch("a", 1))
+
+
 def test_folding_keeps_folders_few_and_feeds_no_row_twice(spark, rows, path, monkeypatch):
     monkeypatch.setattr(table_module, "FOLD_WIDTH", 2)
     sums = KeyedTable(spark, path, ROW, MergeRule(["key"], summed=["value"]))
