@@ -30,8 +30,14 @@ def total_bytes(rows: DataFrame) -> Column:
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether every executor can afford a copy of ``stored``, which is read straight from files."""
-    if stored_bytes(stored) <= min(SMALL_FILE_BYTES, BROADCAST_LIMIT_BYTES):
+    """Whether every executor can afford a copy of ``stored``, which is read straight from files.
+
+    The size of the files settles the plain cases. Only between those are the rows measured.
+    """
+    on_disk = stored_bytes(stored)
+    if on_disk > BROADCAST_LIMIT_BYTES:
+        return False
+    if on_disk <= SMALL_FILE_BYTES:
         return True
     return stored.agg(total_bytes(stored)).first()[0] <= BROADCAST_LIMIT_BYTES
 

@@ -1,6 +1,7 @@
 """Batch work on the serving tables: backfill, daily upserts, incremental pulls and compaction."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import bigint, named
 from matchlake.functions.time import utc_date
 from matchlake.operators.keyed import latest_per_key
+from matchlake.operators.lookup import having_key, lacking_key
 from matchlake.operators.reshape import conform
 from matchlake.plans.serving_rows import SERVING_KEY, is_accepted, screen_messages, to_serving_rows
 from matchlake.schemas import DATE, INT, LONG, SERVING_ROW, SOURCE_ROW, STRING, record
@@ -59,7 +61,7 @@ def upsert_last_batch_wins(
 ) -> DataFrame:
     """Upsert the topic day by day: start time decides within a day, but a later day overwrites.
 
-    ``batches`` counts the days that wrote a key. A day that the table has taken is skipped.
+    ``batches`` counts the days that wrote a key. A rerun goes on from the last day taken.
     """
     path = f"{output_folder(spark, out_dir)}/keyed"
     rule = MergeRule(SERVING_KEY, latest_by=["batch_date"], summed=["batches"])
@@ -70,8 +72,7 @@ def upsert_last_batch_wins(
     winners = latest_per_key(conform(rows, DAILY_ROW), ["batch_date", *SERVING_KEY], SERVING_ORDER)
     days = materialize(winners, partition_by=["batch_date"])
     for (day,) in sorted(days.select("batch_date").distinct().collect()):
-        batch = Batch("daily", day.toordinal())
-        table.upsert(days.where(F.col("batch_date") == day), batch, unique=True)
+        _upsert_day(table, days.where(F.col("batch_date") == day), day)
     return table.read()
 
 
@@ -154,6 +155,18 @@ def _accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _upsert_day(table: KeyedTable, winners: DataFrame, day: date) -> None:
+    """The last day taken may have grown since. It is applied again, counting no key twice."""
+    batch = Batch("daily", day.toordinal())
+    if table.last_batch(batch.writer) != batch.number:
+        table.upsert(winners, batch, unique=True)
+        return
+    stored = table.find(winners.select(*table.key))
+    counted = stored.where(F.col("batch_date") == day).select(*table.key)
+    again = having_key(winners, counted).withColumn("batches", bigint(0))
+    table.upsert(lacking_key(winners, counted).unionByName(again), unique=True)
+
+
 def _append_in_batches(rows: DataFrame, log: Table, batches: int) -> None:
     """Append what the log lacks in equal spans of offsets, each numbered by its last offset."""
     writer, offset = "offsets", F.col("msg_offset")

@@ -6,5 +6,6 @@ FROM (
     SELECT 'item', unnest(slots), match_id, start_time FROM unique_rows
 )
 WHERE id <> 0
-  AND NOT if(kind = 'hero', id IN (SELECT id FROM hero_catalog), id IN (SELECT id FROM item_catalog))
+  AND NOT if(kind = 'hero', id IN (SELECT id FROM hero_catalog),
+             id IN (SELECT id FROM item_catalog))
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT DISTINCT account_id, CAST(date_trunc('week', epoch_ms(start_time * 1000)) AS DATE) AS week
+    SELECT DISTINCT account_id,
+           CAST(date_trunc('week', epoch_ms(start_time * 1000)) AS DATE) AS week
     FROM match_data WHERE account_id <> 4294967295 AND start_time IS NOT NULL
 ), cohorts AS (
     SELECT account_id, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS size

@@ -161,7 +161,7 @@ class Table(Sink):
                 batches={**head.batches, batch.writer: batch.number} if batch else head.batches,
             )
         )
-        logger.info("committed %s/%s for %s", self.path, folder, batch)
+        logger.info("committed %s/%s", self.path, folder)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files, while still splitting one that is very large."""

@@ -7,6 +7,7 @@ skips the tables it had reached. A job that derives several tables therefore wri
 that tells it what is new.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -20,6 +21,8 @@ from matchlake.workspace import cached, output_folder
 
 DEFAULT_INTERVAL = "30 seconds"
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its tables in ``folder``, and its checkpoint too by default."""
@@ -75,3 +78,4 @@ class MicroBatchJob(StreamJob):
         fill_in_defaults(arrivals.sparkSession)
         with cached(self.prepare(arrivals)) as rows:
             self.apply(rows, Batch(query_id, number))
+        logger.info("%s finished batch %d", type(self).__name__, number)

@@ -83,6 +83,16 @@ def test_the_chain_appends_only_new_documents_when_run_again(spark, run, tmp_pat
     assert_rows(appended.select("gold_per_min"), [(1,), (2,)])
 
 
+def test_a_daily_upsert_picks_up_a_day_that_has_grown(run):
+    morning = [insert(1, at=NEW_YEAR - 1), insert(2), insert(3, hero_id=2)]
+    run("upsert_last_batch_wins", "keyed", change_messages=morning)
+    evening = [insert(4), insert(5, hero_id=2, start_time=0), insert(6, match_id=101)]
+    more = {"change_messages": evening, "hero_catalog": [], "item_catalog": []}
+    keyed = run("upsert_last_batch_wins", "keyed", **more)
+    expected = [(100, "ash", 4, 2), (100, "birch", 3, 1), (101, "ash", 6, 1)]
+    assert_rows(keyed.select("match_id", "hero", "msg_offset", "batches"), expected)
+
+
 def test_the_day_table_stores_each_day_newest_first_and_refuses_null_keys(run, tmp_path):
     def document(match_id: int) -> dict:
         match = {"match_id": match_id, "start_time": NEW_YEAR - match_id % 2}

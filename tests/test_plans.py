@@ -74,6 +74,14 @@ def test_a_dictionary_is_broadcast_once_and_only_if_it_fits(spark, tables, setti
     assert "Broadcast" not in plan_of(shuffled)
 
 
+def test_files_that_are_small_only_when_packed_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALL_FILE_BYTES", 0)
+    packed = materialize(spark.range(1000).select(F.lit("x" * 100_000).alias("label")))
+    assert sizing.stored_bytes(packed) < sizing.BROADCAST_LIMIT_BYTES
+    assert not sizing.fits_broadcast(packed)
+    assert sizing.fits_broadcast(materialize(spark.range(1000)))
+
+
 def test_hot_keys_shrink_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 3 AS key", "id AS time")
     latest = plan_of(latest_per_key(rows, ["key"], ["time"]))
