@@ -43,8 +43,8 @@ def attach_next(
         .select(key, "_block", F.min("_first").over(later_blocks).alias("_beyond"))
     )
     found = [F.coalesce("_within", "_beyond")[name].alias(name) for name in payload]
-    answers = attach(within, beyond, [key, "_block"]).select(key, time, *found)
-    return attach(probes, answers.where(F.isnotnull(time)), [key, time], "left")
+    answers = within.join(beyond, [key, "_block"]).select(key, time, *found)
+    return attach(probes, answers, [key, time], "left")
 
 
 def summarize_following(

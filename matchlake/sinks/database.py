@@ -13,6 +13,11 @@ from matchlake.sinks.base import Batch, Sink
 from matchlake.sources.database import Database
 
 WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
+STAGING_ATTEMPTS = 3
+
+
+class StagingError(RuntimeError):
+    """Rows were staged twice, as happens when an executor is lost just after its task commits."""
 
 
 class DatabaseTable(Sink):
@@ -58,7 +63,15 @@ class DatabaseTable(Sink):
         self._prepare()
         if self.has_taken(batch):
             return
-        rows = conform(rows, self.schema)
+        for attempts_left in reversed(range(STAGING_ATTEMPTS)):
+            try:
+                self._load(conform(rows, self.schema), batch)
+                return
+            except StagingError:
+                if not attempts_left:
+                    raise
+
+    def _load(self, rows: DataFrame, batch: Batch | None) -> None:
         staging = f"{self._table}_staging_{uuid.uuid4().hex[:8]}"
         self._write(no_rows(self.spark, self.schema), staging, "errorifexists")
         try:
@@ -78,9 +91,8 @@ class DatabaseTable(Sink):
             copied = connection.createStatement().executeLargeUpdate(
                 f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
             )
-            # A task whose executor is lost just after it commits is run, and so staged, twice.
             if copied != expected_rows:
-                raise RuntimeError(f"staged {copied} rows instead of {expected_rows}; run again")
+                raise StagingError(f"staged {copied} rows instead of {expected_rows}")
 
     def _prepare(self) -> None:
         """Create the table and its ledger where they do not exist yet."""

@@ -68,6 +68,19 @@ def test_a_database_refuses_rows_that_a_retried_task_staged_twice(spark, rows, m
     assert_rows(sink.read(), [])
 
 
+def test_a_database_stages_a_batch_anew_after_a_passing_fault(spark, rows, monkeypatch):
+    sink = database(spark)
+    write, faults = sink._write, [rows((1, 1))]
+
+    def write_too_much_once(staged, table: str, mode: str) -> None:
+        write(staged.union(faults.pop()) if faults and mode == "append" else staged, table, mode)
+
+    monkeypatch.setattr(sink, "_write", write_too_much_once)
+    sink.append(rows((1, 1), (2, 2)), Batch("a", 0))
+    assert not faults
+    assert_rows(sink.read(), [(1, 1), (2, 2)])
+
+
 def test_earlier_versions_stay_readable_for_any_reader(spark, rows, path):
     writer = Table(spark, path, ROW, partition_by=["key"])
     writer.append(rows((1, 1)))
