@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import named, only_if, quotient
 from matchlake.operators import sizing
-from matchlake.operators.lookup import having_key
+from matchlake.operators.lookup import having_key, lacking_key
 
 # Many more ranges would make the generated filter too long for the JVM to compile.
 MOST_RANGES = 12
@@ -26,17 +26,51 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """
     name, lead_type = keys.dtypes[0]
     lead, keys, size = F.col(name), keys.distinct(), sizing.total_bytes(keys)
-    # Bounds travel as text, which keeps zoneless timestamps clear of any time zone.
-    bounds = named(least=F.min(lead).cast("string"), greatest=F.max(lead).cast("string"), size=size)
-    blocks = keys.groupBy(_block(lead, lead_type).alias("block")).agg(*bounds).take(_MOST_BLOCKS)
-    if len(blocks) < _MOST_BLOCKS:
+    blocks = _occupied_blocks(keys, lead, _block(lead, lead_type), size=size)
+    if blocks is None:
+        total = keys.agg(size).first()[0]
+    else:
         stored = stored.where(_within(blocks, lead, lead_type))
         total = sum(block.size for block in blocks)
-    else:
-        total = keys.agg(size).first()[0]
     return having_key(stored, F.broadcast(keys) if total <= sizing.BROADCAST_LIMIT_BYTES else keys)
 
 
+def rows_not_stored(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose key is not among ``stored_keys``, for rows too wide to shuffle lightly.
+
+    Only keys are compared. The new ones are then looked up in ``rows``, so the other columns are
+    read only in the stretches that hold something new.
+    """
+    keys = rows.select(*stored_keys.columns)
+    return rows_with_keys(rows, lacking_key(keys, rows_with_keys(stored_keys, keys)))
+
+
+def spans_near(spans: DataFrame, first: str, last: str, times: DataFrame, reach: int) -> DataFrame:
+    """All ``spans`` that come within ``reach`` of one of the integer ``times``, and a few more.
+
+    The condition is a few ranges that the scan can skip files by. One time far from the others
+    brings in the spans around it, and not all those in between.
+    """
+    [time] = times.columns
+    blocks = _occupied_blocks(times.dropna(), F.col(time), quotient(time, reach))
+    if blocks is None:
+        return spans
+    near = F.lit(False)
+    for least, greatest in _ranges(blocks):
+        near |= (F.col(last) >= int(least) - reach) & (F.col(first) <= int(greatest) + reach)
+    return spans.where(near)
+
+
+def _occupied_blocks(
+    rows: DataFrame, value: Column, block: Column, **totals: Column
+) -> list[Row] | None:
+    """Each ``block`` with its ``least`` and ``greatest`` value; None if there are too many."""
+    # Bounds travel as text, which keeps zoneless timestamps clear of any time zone.
+    bounds = named(least=F.min(value).cast("string"), greatest=F.max(value).cast("string"))
+    blocks = rows.groupBy(block.alias("block")).agg(*bounds, *named(**totals)).take(_MOST_BLOCKS)
+    return blocks if len(blocks) < _MOST_BLOCKS else None
+
+
 def _block(lead: Column, lead_type: str) -> Column:
     """A number that never falls as ``lead`` rises, and is null where that is."""
     if lead_type == "bigint":
@@ -47,12 +81,16 @@ def _block(lead: Column, lead_type: str) -> Column:
 
 
 def _within(blocks: list[Row], lead: Column, lead_type: str) -> Column:
-    """A condition that covers all ``blocks`` but leaves out the widest gaps between them."""
+    """A condition on ``lead`` that holds in all ``blocks``."""
+    condition = lead.isNull() if any(row.block is None for row in blocks) else F.lit(False)
+    for least, greatest in _ranges(blocks):
+        condition |= lead.between(F.lit(least).cast(lead_type), F.lit(greatest).cast(lead_type))
+    return condition
+
+
+def _ranges(blocks: list[Row]) -> list[tuple[str, str]]:
+    """A few ranges that cover the values of all ``blocks`` but leave out the widest gaps."""
     filled = sorted(row for row in blocks if row.block is not None)
     gaps = {place: b.block - a.block for place, (a, b) in enumerate(pairwise(filled), start=1)}
-    cuts = {0, *nlargest(MOST_RANGES - 1, gaps, key=gaps.get), len(filled)}
-    condition = lead.isNull() if len(filled) < len(blocks) else F.lit(False)
-    for first, end in pairwise(sorted(cuts)):
-        least, greatest = F.lit(filled[first].least), F.lit(filled[end - 1].greatest)
-        condition |= lead.between(least.cast(lead_type), greatest.cast(lead_type))
-    return condition
+    cuts = sorted({0, *nlargest(MOST_RANGES - 1, gaps, key=gaps.get), len(filled)})
+    return [(filled[first].least, filled[end - 1].greatest) for first, end in pairwise(cuts)]

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from matchlake.functions.time import MICROS_PER_SECOND, epoch_micros
-from matchlake.operators.lookup import lacking_key
-from matchlake.operators.pruning import rows_with_keys
+from matchlake.operators.pruning import rows_not_stored
 from matchlake.operators.reshape import conform
 from matchlake.operators.temporal import attach_next
-from matchlake.schemas import FETCH, INT, LONG, MATCH, SOURCE_ROW, STRING, record
+from matchlake.schemas import BOOLEAN, FETCH, INT, LONG, MATCH, PLAYER, SOURCE_ROW, STRING, record
 from matchlake.sinks.base import Sink
 from matchlake.sinks.table import Table, store
 from matchlake.sources.documents import has_players, parse_documents, player_rows
@@ -18,34 +18,57 @@ from matchlake.workspace import materialize, output_folder
 
 POLLED_ROW = record(record(poll_id=LONG, fetch_id=LONG, player_index=INT), SOURCE_ROW)
 
+_RESULT = record(MATCH, error=STRING)
+_LEDGER_ROW = record(FETCH, record(readable=BOOLEAN), _RESULT, players=ArrayType(PLAYER))
 _SEARCH_BLOCK_MICROS = 600 * MICROS_PER_SECOND
 
 
-def land_documents(documents: DataFrame, target: Sink, folder: str) -> None:
-    """Append the player rows of every fetch that has not been landed yet to ``target``.
+def new_fetches(fetches: DataFrame, landed: Table) -> DataFrame:
+    """The ``fetches`` that have no row in ``landed`` yet.
+
+    A fetch is known by its time as well as its id. The time lets both scans skip other periods,
+    and it keeps apart two landed files whose hashed ids happen to be equal.
+    """
+    if not landed.version:
+        return fetches
+    return rows_not_stored(fetches, landed.read().select("fetched_at", "fetch_id"))
+
+
+class Landing:
+    """Appends the player rows of each fetch to ``target``, once.
 
     New fetches are first committed, parsed, to a ledger in ``folder``. The target and the table of
     documents without rows are both fed from there, so a rerun finishes an interrupted load and
     never appends a fetch twice.
     """
-    spark = documents.sparkSession
-    parsed = parse_documents(documents, record(MATCH, error=STRING))
-    ledger = Table(spark, f"{folder}/ledger", parsed.schema)
-    rejected = Table(spark, f"{folder}/rejected", record(FETCH, reason=STRING))
-    if ledger.version:
-        landed = rows_with_keys(ledger.read().select("fetch_id"), documents.select("fetch_id"))
-        parsed = lacking_key(parsed, landed)
-    ledger.append(parsed)
-    ledger.feed(target, player_rows)
-    ledger.feed(rejected, _documents_without_rows)
-
-
-def land_match_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+    def __init__(self, spark: SparkSession, folder: str, target: Sink | None = None):
+        self.target = target or Table(spark, f"{folder}/rows", SOURCE_ROW)
+        self.ledger = Table(spark, f"{folder}/ledger", _LEDGER_ROW)
+        self.rejected = Table(spark, f"{folder}/rejected", record(FETCH, reason=STRING))
+
+    def parse(self, documents: DataFrame) -> DataFrame:
+        """``documents`` as the ledger keeps them."""
+        return parse_documents(documents, _RESULT)
+
+    def append(self, parsed: DataFrame) -> None:
+        """Land parsed fetches that the ledger does not hold yet."""
+        self.ledger.append(parsed)
+        self.ledger.feed(self.target, player_rows)
+        self.ledger.feed(self.rejected, _documents_without_rows)
+
+    def load(self, documents: DataFrame) -> None:
+        """Land those of ``documents`` that are new. The others are not parsed."""
+        self.append(self.parse(new_fetches(documents, self.ledger)))
+
+
+def land_match_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: Sink | None = None
+) -> DataFrame:
     """Flatten each landed document into player rows, append them to a source table, return it."""
-    folder = output_folder(spark, out_dir)
-    target = Table(spark, f"{folder}/rows", SOURCE_ROW)
-    land_documents(read_table(spark, data_dir, "match_documents"), target, folder)
-    return target.read()
+    landing = Landing(spark, output_folder(spark, out_dir), target)
+    landing.load(read_table(spark, data_dir, "match_documents"))
+    return landing.target.read()
 
 
 def poll_and_land_latest(

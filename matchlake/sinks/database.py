@@ -72,11 +72,14 @@ class DatabaseTable(Sink):
                     raise
 
     def _load(self, rows: DataFrame, batch: Batch | None) -> None:
+        # Counting comes first, so that a cached batch is computed by the whole cluster and not by
+        # the few tasks that may connect to the database.
+        expected_rows = rows.count()
         staging = f"{self._table}_staging_{uuid.uuid4().hex[:8]}"
         self._write(no_rows(self.spark, self.schema), staging, "errorifexists")
         try:
             self._write(rows, staging, "append")
-            self._take_over(staging, rows.count(), batch)
+            self._take_over(staging, expected_rows, batch)
         finally:
             self._execute(f"DROP TABLE {staging}")
 

@@ -10,6 +10,7 @@ from matchlake.operators.keyed import latest_per_key
 from matchlake.operators.parsing import parse_json
 from matchlake.operators.reshape import flatten_children
 from matchlake.schemas import FETCH, INT, MATCH, PLAYER, pick, record
+from matchlake.sources.tables import file_stream_reader
 
 # Of two rows from documents, the one that is greater in these columns was written later.
 WRITE_ORDER = record(pick(FETCH, "fetched_at", "fetch_id"), player_index=INT)
@@ -21,7 +22,7 @@ def read_landing_folder(spark: SparkSession, path: str, *, as_stream: bool = Fal
     A file counts as fetched when it was last modified. Its path and that time give its
     ``fetch_id``, and the last number in its name is the match that was asked for.
     """
-    reader = spark.readStream if as_stream else spark.read
+    reader = file_stream_reader(spark) if as_stream else spark.read
     files = reader.text(path, wholetext=True, recursiveFileLookup=True)
     modified = F.unix_millis("_metadata.file_modification_time")
     last_number = F.regexp_extract("_metadata.file_name", "([0-9]+)[^0-9]*$", 1)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from matchlake.files import Folder
@@ -34,5 +35,13 @@ def stream_parquet(
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema).options(**(options or STREAM_DEFAULTS))
-    return reader.parquet(path, recursiveFileLookup=True)
+    return file_stream_reader(spark, options).schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def file_stream_reader(
+    spark: SparkSession, options: Mapping[str, str] | None = None
+) -> DataStreamReader:
+    """A reader of files in batches of bounded size: by bytes, unless ``options`` count files."""
+    options = {name.lower(): value for name, value in (options or {}).items()}
+    defaults = {} if "maxfilespertrigger" in options else STREAM_DEFAULTS
+    return spark.readStream.options(**defaults).options(**options)

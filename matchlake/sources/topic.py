@@ -17,6 +17,9 @@ from matchlake.sources.tables import stream_parquet
 
 START_POSITIONS = ("earliest", "latest")
 
+# A backlog on the broker is worked off in batches of this size, so that a restart repeats little.
+MESSAGES_PER_BATCH = 100_000_000
+
 _START_RECORD = "start_position.json"
 _PARTITION_BITS = 12
 
@@ -38,6 +41,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": _checked(start),
+            "maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH),
             **self.options,
         }
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import named
-from matchlake.operators.lookup import lacking_key
+from matchlake.plans.ingestion import new_fetches
 from matchlake.schemas import INT, LONG, SOURCE_ROW, TIMESTAMP, record
 from matchlake.sinks.table import Table
 from matchlake.sinks.topic import FileTopicWriter
@@ -45,8 +45,7 @@ def serve_documents(documents: DataFrame, dictionary_dir: str, folder: str) -> S
     """
     spark = documents.sparkSession
     source = Table(spark, f"{folder}/source", record(SOURCE_ROW, WRITE_ORDER))
-    landed = source.read().select("fetch_id").distinct()
-    source.append(player_rows(lacking_key(parse_documents(documents), landed)))
+    source.append(player_rows(parse_documents(new_fetches(documents, source))))
 
     topic = FileTopic(f"{folder}/topic")
     sent = FileTopicWriter(spark, topic.path)

@@ -1,26 +1,24 @@
 """Landing match documents in the source table as the poller delivers them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from matchlake.plans.ingestion import land_documents
-from matchlake.schemas import SOURCE_ROW
-from matchlake.sinks.base import Sink
-from matchlake.sinks.table import Table
-from matchlake.streaming.job import StreamJob
+from matchlake.plans.ingestion import Landing, new_fetches
+from matchlake.sinks.base import Batch, Sink
+from matchlake.streaming.job import MicroBatchJob
 
 
-class LandingFeed(StreamJob):
+class LandingFeed(MicroBatchJob):
     """Lands each batch of documents in ``target``. The checkpoint spares it rereading old files."""
 
     def __init__(self, spark: SparkSession, folder: str | None, target: Sink | None = None):
         super().__init__(spark, folder)
-        self.target = target or Table(spark, f"{self.folder}/rows", SOURCE_ROW)
+        self.landing = Landing(spark, self.folder, target)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(
-            lambda documents, _: land_documents(documents, self.target, self.folder)
-        )
+    def prepare(self, documents: DataFrame) -> DataFrame:
+        return self.landing.parse(documents)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        self.landing.append(new_fetches(rows, self.landing.ledger))
 
     def result(self) -> DataFrame:
-        return self.target.read()
+        return self.landing.target.read()

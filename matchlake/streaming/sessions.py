@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import bigint, named
 from matchlake.functions.players import known_account
 from matchlake.functions.time import HOUR, utc_timestamp
+from matchlake.operators.pruning import spans_near
 from matchlake.operators.temporal import merge_spans
 from matchlake.schemas import LONG, SOURCE_ROW, pick, record
 from matchlake.sinks.base import Batch
@@ -62,12 +63,11 @@ class PlayerSessions(MicroBatchJob):
         )
 
     def _sessions_within_reach(self, games: DataFrame) -> DataFrame:
-        """The accounts' stored sessions, except those that were over before any of the games."""
+        """The accounts' stored sessions that one of the games might join."""
         if not self.sessions.version:
             return self.sessions.read()
-        earliest = games.agg(F.min("start_time")).first()[0] or 0
-        stored = self.sessions.find(games.select("account_id"))
-        return stored.where(F.col("last_start") >= earliest - SESSION_GAP_SECONDS)
+        stored, starts = self.sessions.find(games.select("account_id")), games.select("start_time")
+        return spans_near(stored, "first_start", "last_start", starts, SESSION_GAP_SECONDS)
 
 
 def live_player_sessions(

@@ -73,6 +73,15 @@ def test_documents_without_rows_are_set_aside_with_a_reason(run):
     assert_rows(rejected.select("fetch_id", "reason"), reasons)
 
 
+def test_a_later_fetch_with_an_id_already_landed_is_not_lost(run):
+    first, second = (
+        fetch(7, match_body(source_row(gold_per_min=gold)), at=NEW_YEAR + gold) for gold in (1, 2)
+    )
+    run("land_match_rows", "rows", match_documents=[first])
+    landed = run("land_match_rows", "rows", match_documents=[second])
+    assert_rows(landed.select("gold_per_min"), [(1,), (2,)])
+
+
 def test_the_chain_appends_only_new_documents_when_run_again(spark, run, tmp_path):
     first, second = (fetch(gold, match_body(source_row(gold_per_min=gold))) for gold in (1, 2))
     run("documents_to_serving", "appended", match_documents=[first])

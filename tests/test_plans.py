@@ -11,7 +11,7 @@ from matchlake.jobs import JOBS
 from matchlake.operators import sizing
 from matchlake.operators.keyed import latest_per_key, top_per_group
 from matchlake.operators.lookup import attach
-from matchlake.operators.pruning import rows_with_keys
+from matchlake.operators.pruning import rows_not_stored, rows_with_keys, spans_near
 from matchlake.sources.changes import parse_changes
 from matchlake.sources.dictionaries import item_display_names, name_items
 from matchlake.sources.tables import read_table
@@ -124,6 +124,30 @@ def test_a_stray_key_does_not_widen_the_range_that_is_read(spark, settings):
     assert "GreaterThanOrEqual(id,999999999)" in plan_of(found)
 
 
+def test_a_stray_time_does_not_bring_in_the_spans_between(spark, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    spans = materialize(spark.range(0, 1000, 100).selectExpr("id AS first", "id + 20 AS last"))
+    times = frame(spark, "time BIGINT", [(30,), (None,), (531,), (889,), (790,)])
+    near = spans_near(spans, "first", "last", times, reach=10)
+    assert_rows(near, [(0, 20), (800, 820)])
+    assert "And(GreaterThanOrEqual(last,20),LessThanOrEqual(first,40))" in plan_of(near)
+
+
+def test_times_that_are_scattered_everywhere_leave_out_no_span(spark):
+    spans = spark.range(0, 30_000, 100).selectExpr("id AS first", "id AS last")
+    assert spans_near(spans, "first", "last", spark.range(0, 30_000, 10), reach=1).count() == 300
+
+
+def test_wide_rows_are_read_only_where_their_keys_are_new(spark, settings):
+    settings({**NO_AUTOMATIC_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"})
+    rows = materialize(spark.range(100).selectExpr("id", "'long text' AS body"))
+    new = rows_not_stored(rows, materialize(spark.range(98)))
+    assert_rows(new, [(98, "long text"), (99, "long text")])
+    [scan] = re.findall("FileScan.*body.*", plan_of(new))
+    assert "GreaterThanOrEqual(id,98)" in scan
+    assert not re.search(r"\bExchange", plan_of(new).partition(scan)[0])
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)

@@ -7,8 +7,9 @@ import pytest
 
 from matchlake.schemas import SERVING_ROW
 from matchlake.sources.dictionaries import hero_names
-from matchlake.sources.tables import stream_table, table_path
+from matchlake.sources.tables import STREAM_DEFAULTS, stream_table, table_path
 from matchlake.sources.topic import FileTopic, KafkaTopic, messages_of_records
+from matchlake.streaming.drills import OffsetRecorder
 from matchlake.streaming.serving import ServingJob, ServingTargets, stream_serving_upsert
 from matchlake.streaming.standings import HeroStandings
 from tests.inputs import HEROES, NEW_YEAR, add_file, frame, insert, message, write_tables
@@ -78,6 +79,25 @@ def test_a_running_job_starts_at_the_latest_offset_and_publishes_each_batch(spar
         query.stop()
 
 
+@pytest.mark.parametrize(
+    ("options", "batches"),
+    [
+        ({"latestFirst": "false"}, 3),
+        ({"maxFilesPerTrigger": "2"}, 2),
+        ({"maxBytesPerTrigger": "1000000"}, 1),
+    ],
+)
+def test_a_backlog_is_cut_into_batches_unless_an_option_says_otherwise(
+    spark, tmp_path, monkeypatch, options, batches
+):
+    monkeypatch.setitem(STREAM_DEFAULTS, "maxBytesPerTrigger", "1")
+    for offset in range(3):
+        add_file(tmp_path, "change_messages", [insert(offset)])
+    consumer = OffsetRecorder(spark, None, "earliest")
+    consumer.consume(FileTopic(table_path(str(tmp_path), "change_messages"), options))
+    assert (consumer.received.version, consumer.received.read().count()) == (batches, 3)
+
+
 def test_kafka_records_become_messages_in_each_partitions_order(spark):
     sent = datetime(2025, 1, 1, tzinfo=UTC)
     records = frame(
@@ -96,6 +116,7 @@ def test_a_kafka_topic_passes_on_its_start_position():
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "changes",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "100000000",
         "minPartitions": "64",
     }
     with pytest.raises(ValueError, match="start position"):

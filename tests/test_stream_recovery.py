@@ -14,6 +14,7 @@ from matchlake.streaming.capture_check import CaptureCheck, fetches_and_messages
 from matchlake.streaming.dashboard import DashboardJob
 from matchlake.streaming.day_feed import DayFeed
 from matchlake.streaming.job import StreamJob
+from matchlake.streaming.landing import LandingFeed
 from matchlake.streaming.quarantine import QuarantineJob
 from matchlake.streaming.redelivery import RedeliveryFilter
 from matchlake.streaming.serving import AppendJob, ServingJob
@@ -33,6 +34,7 @@ CASES = {
     "dashboard_refresh": (DashboardJob, lambda job: [job.dashboard.totals]),
     "change_message_quarantine": (QuarantineJob, lambda job: [job.quarantined]),
     "live_day_table": (DayFeed, lambda job: [job.table.rejected]),
+    "land_match_rows": (LandingFeed, lambda job: [job.landing.target, job.landing.rejected]),
     "change_log_archive": (ArchiveJob, lambda job: []),
     "live_redelivery_dedup": (RedeliveryFilter, lambda job: []),
     "live_hero_scoreboard": (HeroStandings, lambda job: [job.seats]),
@@ -70,7 +72,7 @@ def run_in_pieces(
         documents = stream_table(spark, str(folder), "match_documents")
         if kind is CaptureCheck:
             return fetches_and_messages(documents, messages)
-        return documents if kind is DayFeed else messages
+        return documents if kind in (DayFeed, LandingFeed) else messages
 
     inputs = rough_tables()
     for piece in range(PIECES):
