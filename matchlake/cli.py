@@ -6,6 +6,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +55,19 @@ FOLLOWERS = {
 }
 NAMING_FOLLOWERS = {"dashboard": DashboardJob, "days": DayFeed, "quarantine": QuarantineJob}
 
+# The types of job parameter that --set can fill, and how each is read from text.
+PARAMETER_READERS = {int: int, datetime: datetime.fromisoformat}
+
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run one job on a folder of input tables."""
     job = JOBS[args.job]
-    if args.out and "out_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} keeps no tables; use --save for its result")
-    _deliver(job(spark, args.data, **({"out_dir": args.out} if args.out else {})), args)
+    arguments = _job_arguments(job, args.set)
+    if args.out:
+        if "out_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} keeps no tables; use --save for its result")
+        arguments["out_dir"] = args.out
+    _deliver(job(spark, args.data, **arguments), args)
 
 
 def serve(spark: SparkSession, args: Namespace) -> None:
@@ -165,6 +172,9 @@ def build_parser() -> ArgumentParser:
     options.add_argument("job", choices=JOBS, metavar="JOB")
     options.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     options.add_argument("--out", help="folder for the job's tables (default: scratch space)")
+    options.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
 
     options = command(serve, _topic_options, _dictionary_option, _stream_options, _database_options)
     options.add_argument("--keyed", help="folder of the keyed table (default: OUT/keyed)")
@@ -249,6 +259,24 @@ def _settings(pairs: Sequence[str]) -> dict[str, str]:
     return {name: value for name, _, value in (pair.partition("=") for pair in pairs)}
 
 
+def _job_arguments(job: Callable, pairs: Sequence[str]) -> dict[str, object]:
+    """``NAME=VALUE`` pairs as values of the types that ``job`` declares for those names."""
+    readers = {
+        name: PARAMETER_READERS[parameter.annotation]
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.annotation in PARAMETER_READERS
+    }
+    arguments = {}
+    for name, text in _settings(pairs).items():
+        if name not in readers:
+            raise SystemExit(f"{job.__name__} takes {', '.join(readers) or 'nothing'}, not {name}")
+        try:
+            arguments[name] = readers[name](text)
+        except ValueError as fault:
+            raise SystemExit(f"{name}: {fault}") from None
+    return arguments
+
+
 def _topic_stream(job: StreamJob, args: Namespace) -> DataFrame:
     options = _settings(args.source_option)
     if args.kafka:

@@ -1,40 +1,117 @@
-"""An exact join for members that keep turning up in the same part of a group."""
+"""An exact join for members that keep turning up in the same part of a group.
+
+Groups of bounded size are paired directly, at a bounded cost per row. Larger ones are *crowds*,
+whose pairs could be far too many to list. Members who sit in just the same parts of the same crowds
+form a *band*, and one of them stands for all, so copies of one huge group cost a single pair.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import bigint, quotient
+from matchlake.functions.columns import bigint, fan_out, named, only_if, quotient
 from matchlake.operators.keyed import sum_per_key, top_per_group
-from matchlake.operators.lookup import lacking_key
+from matchlake.operators.lookup import attach, having_key, lacking_key
 from matchlake.operators.sizing import broadcast_if_small
 from matchlake.workspace import materialize
 
 CROWD_SIZE = 64
 TILE_SIZE = 1024
 
+# A member with more seats in crowds than this is a band alone, so no longer list is ever gathered.
+MOST_BAND_SEATS = 1024
+
+
+@dataclass(frozen=True)
+class Partners:
+    """Who partners with whom, without listing the pairs within and between bands.
+
+    ``counts`` has each ``member`` with its number of ``partners``. ``links`` has pairs ``a``, ``b``
+    that connect the same members as all pairs of partners would.
+    """
+
+    counts: DataFrame
+    links: DataFrame
+
 
 def frequent_partners(
     memberships: DataFrame, times: int, crowd_size: int = CROWD_SIZE, tile_size: int = TILE_SIZE
-) -> DataFrame:
-    """The pairs ``a < b`` of members that share a part in at least ``times`` distinct groups.
+) -> Partners:
+    """The members that share a part in at least ``times`` distinct groups.
 
-    ``memberships`` has the non-null columns ``group``, ``part`` and ``member``. Groups of up to
-    ``crowd_size`` memberships are paired directly, at a bounded cost per row. Larger ones are
-    crowds: they only confirm pairs that have a chance of reaching ``times``.
+    ``memberships`` has the non-null columns ``group``, ``part`` and ``member``.
     """
     memberships = materialize(memberships.distinct())
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    crowds = broadcast_if_small(materialize(sizes.where(F.col("size") > crowd_size)))
-    often_enough = F.col("shared") >= times
+    crowded = memberships.groupBy("group").count().where(F.col("count") > crowd_size)
+    crowds = broadcast_if_small(materialize(crowded.select("group")))
     if crowds.isEmpty():
-        return _shared_groups(memberships).where(often_enough).select("a", "b")
+        return _listed_partners(_shared_groups(memberships).where(F.col("shared") >= times))
+
+    in_crowds = materialize(having_key(memberships, crowds))
+    seats = materialize(in_crowds.groupBy("member").agg(F.count("*").alias("seats")))
+    ordinary = materialize(_shared_groups(lacking_key(memberships, crowds)))
+    # Pairs that crowds alone make partners are left to the bands, so that none counts twice.
+    crowded_together = F.zeroifnull("crowds")
+    listed = _listed_partners(
+        ordinary.join(_shared_crowds(ordinary, in_crowds, seats), ["a", "b"], "left").where(
+            (crowded_together < times) & (crowded_together + F.col("shared") >= times)
+        )
+    )
+    regulars = seats.where(F.col("seats") >= times)
+    if regulars.isEmpty():
+        return listed
+    banded = _banded_partners(in_crowds, regulars, times, tile_size)
+    counts = sum_per_key(listed.counts.unionByName(banded.counts), ["member"])
+    return Partners(counts, listed.links.unionByName(banded.links))
+
+
+def _listed_partners(pairs: DataFrame) -> Partners:
+    links = materialize(pairs.select("a", "b"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("member"))
+    return Partners(ends.groupBy("member").agg(F.count("*").alias("partners")), links)
 
-    in_crowds = materialize(memberships.join(crowds, "group"))
-    ordinary = materialize(_shared_groups(lacking_key(memberships, crowds.select("group"))))
-    undecided = ordinary.where(~often_enough).select("a", "b")
-    candidates = undecided.unionByName(_crowd_candidates(in_crowds, times, tile_size)).distinct()
-    shared = ordinary.unionByName(_shared_crowds(candidates, in_crowds))
-    return sum_per_key(shared, ["a", "b"]).where(often_enough).select("a", "b")
+
+def _banded_partners(
+    in_crowds: DataFrame, regulars: DataFrame, times: int, tile_size: int
+) -> Partners:
+    """The partners that crowds alone make.
+
+    If the leaders of two bands share enough crowds, everyone in one partners with everyone in the
+    other. The same goes for a band and itself.
+    """
+    bands = materialize(_bands(attach(in_crowds, regulars, ["member"])))
+    leaders = bands.where(F.col("member") == F.col("band"))
+    places = materialize(having_key(in_crowds, leaders.select("member")))
+    with_itself = leaders.where(F.col("band_size") > 1).select(*named(a="band", b="band"))
+    candidates = _crowd_candidates(places, times, tile_size).unionByName(with_itself).distinct()
+    linked = materialize(
+        _shared_crowds(candidates, places, regulars).where(F.col("crowds") >= times).drop("crowds")
+    )
+
+    others = F.col("band_size") - (F.col("band") == F.col("other")).cast("int")
+    reach = (
+        linked.select(fan_out({"band": "a", "other": "b"}, {"band": "b", "other": "a"}))
+        .distinct()
+        .join(leaders.select(F.col("band").alias("other"), "band_size"), "other")
+        .groupBy("band")
+        .agg(F.sum(others).alias("partners"))
+    )
+    members = attach(bands, reach, ["band"])
+    to_leaders = members.select(*named(a="band", b="member"))
+    return Partners(members.select("member", "partners"), linked.unionByName(to_leaders))
+
+
+def _bands(in_crowds: DataFrame) -> DataFrame:
+    """Each ``member`` with its ``band``, named after its least member, and the ``band_size``."""
+    is_short = F.col("seats") <= MOST_BAND_SEATS
+    places = F.sort_array(F.collect_list(only_if(is_short, F.struct("group", "part"))))
+    signed = in_crowds.groupBy("member", only_if(~is_short, "member").alias("alone")).agg(
+        places.alias("places")
+    )
+    signature = ["alone", "places"]
+    bands = signed.groupBy(*signature).agg(*named(band=F.min("member"), band_size=F.count("*")))
+    return attach(signed, bands, signature).drop(*signature)
 
 
 def _shared_groups(memberships: DataFrame) -> DataFrame:
@@ -59,10 +136,12 @@ def _crowd_candidates(in_crowds: DataFrame, times: int, tile_size: int) -> DataF
     largest, so those are set aside. The rest are joined in tiles, which spreads one crowd over
     many tasks.
     """
-    sizes = in_crowds.select("member", "group", "size").distinct()
-    largest = top_per_group(sizes, ["member"], [F.desc("size"), "group"], times - 1)
+    sizes = in_crowds.groupBy("group").agg(F.count("*").alias("size"))
+    sized = attach(in_crowds, sizes, ["group"])
+    own_crowds = sized.select("member", "group", "size").distinct()
+    largest = top_per_group(own_crowds, ["member"], [F.desc("size"), "group"], times - 1)
     last_tile = quotient("size", tile_size)
-    tiled = in_crowds.join(largest, ["member", "group"], "left_anti").select(
+    tiled = sized.join(largest, ["member", "group"], "left_anti").select(
         "group",
         "part",
         "member",
@@ -75,11 +154,20 @@ def _crowd_candidates(in_crowds: DataFrame, times: int, tile_size: int) -> DataF
     return met.where(F.col("a") < F.col("b")).select("a", "b")
 
 
-def _shared_crowds(pairs: DataFrame, in_crowds: DataFrame) -> DataFrame:
+def _shared_crowds(pairs: DataFrame, in_crowds: DataFrame, seats: DataFrame) -> DataFrame:
+    """Count the ``crowds`` in which each pair shares a part.
+
+    The member with fewer ``seats`` is looked up in the other's, so one who sits in every crowd
+    does not multiply the rows of all their pairs.
+    """
     places = in_crowds.select("group", "part", "member")
+    a, b = (F.struct(*named(seats=f"seats_{end}", member=end)) for end in ("a", "b"))
     return (
-        pairs.join(places.toDF("group", "part", "a"), "a")
-        .join(places.toDF("group", "part", "b"), ["group", "part", "b"], "left_semi")
+        pairs.join(seats.toDF("a", "seats_a"), "a")
+        .join(seats.toDF("b", "seats_b"), "b")
+        .select("a", "b", *named(rarer=F.least(a, b).member, commoner=F.greatest(a, b).member))
+        .join(places.toDF("group", "part", "rarer"), "rarer")
+        .join(places.toDF("group", "part", "commoner"), ["group", "part", "commoner"], "left_semi")
         .groupBy("a", "b")
-        .agg(F.count_distinct("group").alias("shared"))
+        .agg(F.count_distinct("group").alias("crowds"))
     )

@@ -37,7 +37,9 @@ def source_replica_sync(
 
     Without a key, a change can only add a copy of its after image and take one of its before image
     away. Rows that end up owing copies point to lost messages and are listed in ``overdrawn``.
+    Changes count from ``exported_at`` on, which is taken as UTC if it names no zone.
     """
+    exported_at = exported_at.replace(tzinfo=exported_at.tzinfo or UTC)
     messages = read_table(spark, data_dir, "change_messages")
     changes = first_deliveries(
         parse_changes(messages, "op", "before", "after", "committed_ms", *LOG_POSITION)

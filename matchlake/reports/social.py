@@ -10,7 +10,6 @@ from matchlake.operators.lookup import attach
 from matchlake.operators.neighbours import nearest_sets
 from matchlake.operators.overlap import frequent_partners
 from matchlake.sources.matches import source_rows
-from matchlake.workspace import materialize
 
 MATCHES_TO_LINK = 3
 SMALLEST_POOL = 10
@@ -25,13 +24,9 @@ def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*named(group="match_id", part=on_radiant(), member="account_id"))
         .dropna()
     )
-    links = materialize(frequent_partners(seats, MATCHES_TO_LINK))
-    members = connected_components(links).toDF("account_id", "group_id")
-    degrees = (
-        links.select(F.explode(F.array("a", "b")).alias("account_id"))
-        .groupBy("account_id")
-        .agg(F.count("*").alias("links"))
-    )
+    partners = frequent_partners(seats, MATCHES_TO_LINK)
+    members = connected_components(partners.links).toDF("account_id", "group_id")
+    degrees = partners.counts.toDF("account_id", "links")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return attach(members.join(degrees, "account_id"), sizes, ["group_id"]).select(
         "account_id", "group_id", "group_size", "links"

@@ -8,11 +8,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake.operators import overlap
 from matchlake.operators.components import connected_components
 from matchlake.operators.itemsets import frequent_sets
 from matchlake.operators.neighbours import nearest_sets
 from matchlake.operators.ordering import with_position
-from matchlake.operators.overlap import frequent_partners
+from matchlake.operators.overlap import Partners, frequent_partners
 from matchlake.operators.paired_comparison import strengths
 from matchlake.operators.temporal import attach_next, merge_spans, summarize_following
 from matchlake.plans.history import state_at, version_history
@@ -93,6 +94,17 @@ def test_components_span_long_chains_and_hubs(spark):
     assert_rows(found, components_of(edges).items())
 
 
+def assert_partners(found: Partners, memberships: list[tuple]) -> None:
+    """Check the counts and the circles against every pair that shares a part in three groups."""
+    shared = defaultdict(set)
+    for (*place, a), (*other_place, b) in combinations(sorted(set(memberships)), 2):
+        if place == other_place:
+            shared[a, b].add(place[0])
+    pairs = [pair for pair, groups in shared.items() if len(groups) >= 3]
+    assert_rows(found.counts, Counter(end for pair in pairs for end in pair).items())
+    assert components_of(tuples(found.links)) == components_of(pairs)
+
+
 @pytest.mark.parametrize("crowd_size", [0, 6, 1000])
 def test_partners_are_exact_whichever_groups_count_as_crowds(spark, outcome, crowd_size):
     random = Random(6)
@@ -102,14 +114,30 @@ def test_partners_are_exact_whichever_groups_count_as_crowds(spark, outcome, cro
         for group, size in enumerate(sizes)
         for _ in range(size)
     ]
-    shared = defaultdict(set)
-    for (*place, a), (*other_place, b) in combinations(sorted(set(memberships)), 2):
-        if place == other_place:
-            shared[a, b].add(place[0])
+    rows = frame(spark, "group INT, part INT, member INT", memberships)
+    found = outcome(lambda crowd_size: frequent_partners(rows, 3, crowd_size, 8))
+    assert_partners(found, memberships)
+
+
+def test_partners_are_exact_where_members_share_all_their_crowds(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "MOST_BAND_SEATS", 5)
+    random = Random(10)
+    places = [(group, part) for group in range(5) for part in range(2)]
+    habits = [random.sample(places, seats) for seats in (1, 2, 3, 3, 4, 4, 5, 7)]
+    # Three seats in only two crowds make no partners.
+    habits.append([(0, 0), (0, 1), (1, 0)])
+    memberships = [(*place, member) for member in range(45) for place in random.choice(habits)]
+    memberships += [(group, 0, random.randrange(48)) for group in range(5, 90) for _ in range(4)]
 
     rows = frame(spark, "group INT, part INT, member INT", memberships)
-    found = outcome(lambda crowd_size: frequent_partners(rows, 3, crowd_size, 8).toArrow())
-    assert_rows(found, [pair for pair, groups in shared.items() if len(groups) >= 3])
+    assert_partners(frequent_partners(rows, 3, crowd_size=4, tile_size=4), memberships)
+
+
+def test_copies_of_a_huge_group_are_not_paired_up(spark):
+    rows = spark.range(150_000).selectExpr("id % 3 AS group", "0 AS part", "id DIV 3 AS member")
+    found = frequent_partners(rows, 3)
+    assert_rows(found.counts.groupBy("partners").count(), [(49_999, 50_000)])
+    assert found.links.count() <= 50_001
 
 
 def test_frequent_sets_of_every_size_are_found(spark):

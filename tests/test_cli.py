@@ -62,6 +62,15 @@ def test_a_job_shows_or_saves_its_result(command, tmp_path, capsys):
         command("run hero_matchups --data ~ --out ~/out")
 
 
+def test_a_job_takes_its_own_parameters(command, tmp_path):
+    command("run source_replica_sync --data ~ --set exported_at=2025-01-01T00:00 --save ~/saved")
+    assert_rows(pq.read_table(tmp_path / "saved", columns=["copies"]), [(1,)] * (len(ROWS) + 1))
+    with pytest.raises(SystemExit, match="takes exported_at, not hours"):
+        command("run source_replica_sync --data ~ --set hours=1")
+    with pytest.raises(SystemExit, match="hours: invalid literal"):
+        command("run serving_incremental_pull --data ~ --set hours=many")
+
+
 def test_raw_files_become_day_rows(command, tmp_path):
     command("day-rows --landing ~/landing --heroes ~/heroes.json --items ~/items.json --save ~/out")
     saved = pq.read_table(tmp_path / "out", columns=["hero", "items", "win"])
