@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from matchlake.jobs import JOBS
 from matchlake.operators.path_spec import reshape
 from matchlake.plans.day_table import day_rows_from_raw
-from matchlake.plans.dictionaries import deploy_dictionaries
+from matchlake.plans.dictionaries import deploy_pulls
 from matchlake.plans.serving_upkeep import backfill
 from matchlake.schemas import INPUT_TABLES, SERVING_ROW, SOURCE_ROW
 from matchlake.session import build_session
@@ -34,8 +34,8 @@ from matchlake.streaming.day_feed import DayFeed
 from matchlake.streaming.job import DEFAULT_INTERVAL, StreamJob
 from matchlake.streaming.landing import LandingFeed
 from matchlake.streaming.quarantine import QuarantineJob
-from matchlake.streaming.redelivery import RedeliveryFilter
-from matchlake.streaming.serving import ServingJob, ServingTargets
+from matchlake.streaming.redelivery import AppendOnceJob, RedeliveryFilter
+from matchlake.streaming.serving import LogOrderServingJob, ServingJob, ServingTargets
 from matchlake.streaming.sessions import PlayerSessions
 from matchlake.streaming.standings import HeroStandings
 from matchlake.streaming.trending import TrendingHeroes
@@ -78,14 +78,22 @@ def serve(spark: SparkSession, args: Namespace) -> None:
         checkpoint=args.checkpoint,
         keyed_partitions=args.partition_by,
     )
-    job = ServingJob(
-        spark, args.out, args.dictionaries, targets, last_batch_wins=args.last_batch_wins
-    )
+    kind = LogOrderServingJob if args.log_order else ServingJob
+    job = kind(spark, args.out, args.dictionaries, targets, last_batch_wins=args.last_batch_wins)
+    if args.backfill:
+        job.backfill(spark.read.parquet(args.backfill))
     if args.replay_rejected:
         job.replay_rejected()
     _drive(job, _topic_stream(job, args), args)
 
 
+def append_once(spark: SparkSession, args: Namespace) -> None:
+    """Stream the change topic into an append-only table, leaving out redelivered changes."""
+    target = _database_table(spark, args, SERVING_ROW)
+    job = AppendOnceJob(spark, args.out, args.dictionaries, target)
+    _drive(job, _topic_stream(job, args), args)
+
+
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep one live view of the change topic current; 'days' follows a topic of documents."""
     if args.view in FOLLOWERS:
@@ -132,8 +140,7 @@ def day_rows(spark: SparkSession, args: Namespace) -> None:
 
 def deploy(spark: SparkSession, args: Namespace) -> None:
     """Make a folder for --dictionaries from raw dictionary documents."""
-    pulls = _pulls(spark, args)
-    deploy_dictionaries(HEROES.newest_pull(pulls), ITEMS.newest_pull(pulls), args.out)
+    deploy_pulls(_pulls(spark, args), args.out, args.previous)
 
 
 def apply_spec(spark: SparkSession, args: Namespace) -> None:
@@ -181,23 +188,28 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--checkpoint", help="checkpoint folder (default: OUT/checkpoint)")
     options.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN")
     options.add_argument("--last-batch-wins", action="store_true", help="even with an older start")
+    options.add_argument("--log-order", action="store_true", help="settle ties by log position")
+    options.add_argument("--backfill", metavar="EXPORT", help="Parquet rows for the keyed table")
     options.add_argument("--replay-rejected", action="store_true", help="retry unknown heroes")
 
     options = command(follow, _topic_options, _stream_options)
     options.add_argument("view", choices=sorted(FOLLOWERS | NAMING_FOLLOWERS))
     options.add_argument("--dictionaries", help="folder of the two catalogs")
 
+    options = command(deploy, _pull_options, _out_option)
+    options.add_argument("--previous", help="earlier catalogs, whose retired ids are kept")
+
     options = command(read, _result_options)
     options.add_argument("table", metavar="TABLE")
     options.add_argument("--version", type=int, help="default: the newest")
 
     command(compact).add_argument("table", metavar="TABLE")
+    command(append_once, _topic_options, _dictionary_option, _stream_options, _database_options)
     command(feed_days, _document_options, _dictionary_option, _stream_options)
     command(check_capture, _topic_options, _document_options, _stream_options)
     command(land, _document_options, _stream_options, _database_options)
     command(backfill_database, _database_options, _dictionary_option, _out_option)
     command(day_rows, _document_options, _pull_options, _result_options)
-    command(deploy, _pull_options, _out_option)
     command(apply_spec, _document_options, _result_options).add_argument("spec", metavar="SPEC")
     return parser
 

@@ -50,7 +50,10 @@ JOBS = {
         end_to_end.documents_to_serving,
         quarantine.change_message_quarantine,
         redelivery.live_redelivery_dedup,
+        redelivery.stream_serving_append_once,
         serving.stream_serving_upsert,
+        serving.stream_serving_log_order,
+        serving.stream_serving_with_history,
         serving.stream_serving_append,
         serving.rejected_message_replay,
         sessions.live_player_sessions,

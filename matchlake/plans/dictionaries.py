@@ -26,16 +26,40 @@ def deploy_dictionaries(heroes: DataFrame, items: DataFrame, folder: str) -> Non
         catalog.write.parquet(table_path(folder, dictionary.table))
 
 
+def deploy_pulls(pulls: DataFrame, folder: str, previous_dir: str | None = None) -> None:
+    """Deploy the newest usable ``pulls`` to ``folder``, merged into those of ``previous_dir``.
+
+    Without previous dictionaries to fall back on, a kind that has no usable pull raises
+    ``ValueError``: an empty catalog would silently leave every served row without its names.
+    """
+    entries = []
+    for dictionary in (HEROES, ITEMS):
+        if previous_dir:
+            deployed = dictionary.deployed(pulls.sparkSession, previous_dir)
+            entries.append(merge_pull(dictionary, deployed, pulls))
+        elif dictionary.usable_pulls(pulls).isEmpty():
+            raise ValueError(f"there is no usable pull of {dictionary.kind}")
+        else:
+            entries.append(dictionary.newest_pull(pulls))
+    deploy_dictionaries(*entries, folder)
+
+
 def refreshed(dictionary: Dictionary, spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed entries merged with the newest usable pull, each with its ``status``.
+    """The dictionary deployed in ``data_dir``, merged with the pulls kept there."""
+    pulls = read_table(spark, data_dir, "catalog_documents")
+    return merge_pull(dictionary, dictionary.deployed(spark, data_dir), pulls)
+
+
+def merge_pull(dictionary: Dictionary, entries: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Deployed ``entries`` merged with the newest usable pull, each with its ``status``.
 
     Entries that the pull lacks are kept as ``retired``, because old matches still use them.
     Without a usable pull everything is ``unchanged``.
     """
     names = F.struct(*[name for name in INPUT_TABLES[dictionary.table].names if name != "id"])
-    deployed = dictionary.deployed(spark, data_dir).select("id", names.alias("old"))
-    pulled = dictionary.pulled(spark, data_dir).select("id", names.alias("new"))
-    usable = dictionary.usable_pulls(read_table(spark, data_dir, "catalog_documents"))
+    deployed = entries.select("id", names.alias("old"))
+    pulled = dictionary.newest_pull(pulls).select("id", names.alias("new"))
+    usable = dictionary.usable_pulls(pulls)
     status = (
         F.when(F.isnull("old"), "added")
         .when((usable.agg(F.count("*")).scalar() == 0) | ~differ("old", "new"), "unchanged")

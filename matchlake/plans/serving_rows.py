@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import only_if
 from matchlake.functions.players import player_win
 from matchlake.functions.time import utc_timestamp
-from matchlake.schemas import MESSAGE, STRING, record
+from matchlake.operators.reshape import conform
+from matchlake.schemas import MESSAGE, SERVING_ROW, SOURCE_ROW, STRING, record
 from matchlake.sources.changes import DELETE, image_columns, op_is, parse_changes
-from matchlake.sources.dictionaries import name_heroes, name_items
+from matchlake.sources.dictionaries import hero_names, item_display_names, name_heroes, name_items
 
 SERVING_KEY = ["match_id", "hero"]
 
@@ -54,6 +55,17 @@ def to_serving_rows(rows: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def serve_source_rows(source: DataFrame, dictionary_dir: str) -> DataFrame:
+    """Rows of the source table as they are served, named from the deployed dictionaries.
+
+    Raises ``ValueError`` if ``source`` lacks a declared column or has changed its type.
+    """
+    spark = source.sparkSession
+    with_heroes = name_heroes(conform(source, SOURCE_ROW), hero_names(spark, dictionary_dir))
+    served = to_serving_rows(with_heroes, item_display_names(spark, dictionary_dir))
+    return conform(served, SERVING_ROW)
+
+
 def with_start_as_text(serving_rows: DataFrame) -> DataFrame:
     """Served rows with ``start_time`` as ``yyyy-MM-dd HH:mm:ss``."""
     return serving_rows.withColumn("start_time", F.col("start_time").cast("string"))

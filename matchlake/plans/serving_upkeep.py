@@ -11,12 +11,17 @@ from matchlake.functions.time import utc_date
 from matchlake.operators.keyed import latest_per_key
 from matchlake.operators.lookup import having_key, lacking_key
 from matchlake.operators.reshape import conform
-from matchlake.plans.serving_rows import SERVING_KEY, is_accepted, screen_messages, to_serving_rows
-from matchlake.schemas import DATE, INT, LONG, SERVING_ROW, SOURCE_ROW, STRING, record
+from matchlake.plans.serving_rows import (
+    SERVING_KEY,
+    is_accepted,
+    screen_messages,
+    serve_source_rows,
+)
+from matchlake.schemas import DATE, INT, LONG, SOURCE_ROW, STRING, record
 from matchlake.sinks.base import Batch
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule
 from matchlake.sinks.table import Table, store
-from matchlake.sources.dictionaries import hero_names, item_display_names, name_heroes
+from matchlake.sources.dictionaries import hero_names
 from matchlake.sources.tables import read_table, table_path
 from matchlake.sources.topic import offset_range
 from matchlake.workspace import materialize, output_folder
@@ -42,10 +47,7 @@ def backfill(source: DataFrame, dictionary_dir: str, folder: str) -> DataFrame:
 
     Raises ``ValueError`` if the source lacks a declared column or has changed its type.
     """
-    spark = source.sparkSession
-    with_heroes = name_heroes(conform(source, SOURCE_ROW), hero_names(spark, dictionary_dir))
-    served = to_serving_rows(with_heroes, item_display_names(spark, dictionary_dir))
-    return store(conform(served, SERVING_ROW), f"{folder}/backfill")
+    return store(serve_source_rows(source, dictionary_dir), f"{folder}/backfill")
 
 
 def source_table_backfill(

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.columns import all_present, only_if
 from matchlake.operators.lookup import lacking_key
-from matchlake.schemas import LONG, record
-from matchlake.sinks.base import Batch
+from matchlake.plans.serving_rows import serve_source_rows
+from matchlake.schemas import LONG, SERVING_ROW, record
+from matchlake.sinks.base import Batch, Sink
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.table import Table
 from matchlake.sources.changes import LOG_POSITION, SNAPSHOT_READ, op_is
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.archive import CHANGE_RECORD, change_records
 from matchlake.streaming.job import MicroBatchJob
+from matchlake.workspace import cached
 
 
 class RedeliveryFilter(MicroBatchJob):
-    """Appends the first delivery of each log position to ``passed``, however late a repeat comes.
-
-    The records keep both row images, so ``passed.feed`` can supply a table further down.
-    """
+    """Keeps the first delivery of each log position in ``passed``, however late a repeat comes."""
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
@@ -36,12 +36,41 @@ class RedeliveryFilter(MicroBatchJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         earlier = self.passed.find(rows.select(*self.passed.key))
-        firsts = self.passed.merge(rows.unionByName(earlier))
-        self.passed.upsert(lacking_key(firsts, earlier.select("msg_offset")), batch, unique=True)
+        self.passed.upsert(self._passing(rows, earlier), batch, unique=True)
 
     def result(self) -> DataFrame:
         return self.passed.read().select("msg_offset", "op", *LOG_POSITION, "match_id")
 
+    def _passing(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        firsts = self.passed.merge(rows.unionByName(earlier))
+        return lacking_key(firsts, earlier.select("msg_offset"))
+
+
+class AppendOnceJob(RedeliveryFilter):
+    """Also serves each change's after image to ``appended``, in the batch that first brings it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None,
+        dictionary_dir: str,
+        target: Sink | None = None,
+    ):
+        super().__init__(spark, folder)
+        self._dictionary_dir = dictionary_dir
+        self.appended = target or Table(spark, f"{self.folder}/appended", SERVING_ROW)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        earlier = self.passed.find(rows.select(*self.passed.key))
+        with cached(self._passing(rows, earlier)) as passing:
+            unseen = lacking_key(passing, earlier.select(*self.passed.key))
+            images = unseen.where("has_after").select("after.*")
+            self.appended.append(serve_source_rows(images, self._dictionary_dir), batch)
+            self.passed.upsert(passing, batch, unique=True)
+
+    def result(self) -> DataFrame:
+        return self.appended.read()
+
 
 def live_redelivery_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -49,3 +78,11 @@ def live_redelivery_dedup(
     """List the changes that remain once repeats of a log position are dropped."""
     messages = stream_table(spark, data_dir, "change_messages")
     return RedeliveryFilter(spark, out_dir).catch_up(messages).result()
+
+
+def stream_serving_append_once(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: Sink | None = None
+) -> DataFrame:
+    """Serve the topic to an append-only table in which a redelivered change counts only once."""
+    messages = stream_table(spark, data_dir, "change_messages")
+    return AppendOnceJob(spark, out_dir, data_dir, target).catch_up(messages).result()

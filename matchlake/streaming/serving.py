@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import bigint
+from matchlake.functions.columns import all_present, bigint
 from matchlake.operators.reshape import conform
 from matchlake.plans.dictionaries import deploy_dictionaries, refreshed
 from matchlake.plans.serving_rows import (
@@ -15,18 +15,21 @@ from matchlake.plans.serving_rows import (
     UNKNOWN_HERO,
     is_accepted,
     screen_messages,
+    serve_source_rows,
     to_serving_rows,
     with_start_as_text,
 )
-from matchlake.schemas import LONG, MESSAGE, SERVING_ROW, record
+from matchlake.schemas import INT, LONG, MESSAGE, SERVING_ROW, STRING, record
 from matchlake.sinks.base import Batch, Sink
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule
 from matchlake.sinks.table import Table
 from matchlake.sources.dictionaries import HEROES, ITEMS, hero_names, item_display_names
-from matchlake.sources.tables import stream_table
+from matchlake.sources.tables import read_table, stream_table
 from matchlake.streaming.job import MicroBatchJob
 from matchlake.workspace import scratch_folder
 
+_BACKFILL = Batch("backfill", 0)
+
 
 @dataclass(frozen=True)
 class ServingTargets:
@@ -111,6 +114,16 @@ class ServingJob(AppendJob):
         self.appended.append(rows.where("has_row"), batch)
         self.rejected.append(rows.where(~is_accepted()), batch)
 
+    def backfill(self, source: DataFrame) -> None:
+        """Give ``keyed`` the rows of the source table from before the stream began, once.
+
+        They count as older than every message, so the stream may have run already or not.
+        """
+        no_arrival = {field.name: F.lit(None).cast(field.dataType) for field in self.ARRIVAL}
+        precedence = bigint(-1 if self._last_batch_wins else 0)
+        rows = serve_source_rows(source, self._dictionary_dir).where(all_present(*SERVING_KEY))
+        self.keyed.upsert(rows.withColumns({**no_arrival, "precedence": precedence}), _BACKFILL)
+
     def replay_rejected(self) -> DataFrame:
         """Upsert the rejected messages whose hero the dictionaries now know; return their rows.
 
@@ -130,6 +143,16 @@ class ServingJob(AppendJob):
         self.keyed.upsert(accepted, batch)
 
 
+class LogOrderServingJob(ServingJob):
+    """Settles equal start times by the source database's log position instead of by delivery.
+
+    Offsets say nothing about the order between a topic's partitions, and an old change that is
+    sent again gets a new one. Neither can undo a later correction here.
+    """
+
+    ARRIVAL = record(log_file=STRING, log_pos=LONG, log_row=INT, msg_offset=LONG)
+
+
 def stream_serving_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -138,6 +161,23 @@ def stream_serving_upsert(
     return ServingJob(spark, out_dir, data_dir).catch_up(messages).result()
 
 
+def stream_serving_log_order(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Serve the topic by key in the order of the source's log, whatever the order of delivery."""
+    messages = stream_table(spark, data_dir, "change_messages")
+    return LogOrderServingJob(spark, out_dir, data_dir).catch_up(messages).result()
+
+
+def stream_serving_with_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fill the keyed serving table from the source table's export, then serve the topic on top."""
+    job = ServingJob(spark, out_dir, data_dir)
+    job.backfill(read_table(spark, data_dir, "match_data"))
+    return job.catch_up(stream_table(spark, data_dir, "change_messages")).result()
+
+
 def stream_serving_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, target: Sink | None = None
 ) -> DataFrame:

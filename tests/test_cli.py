@@ -120,6 +120,45 @@ def test_serving_starts_at_the_latest_offset_and_can_fill_a_database(spark, comm
     assert_rows(served.select("hero", "item_0", "start_time"), expected)
 
 
+def test_a_redelivered_insert_neither_undoes_its_correction_nor_counts_again(
+    spark, command, tmp_path
+):
+    options = f"{TOPIC} --start earliest --dictionaries ~ --once"
+    correction, repeat = insert(2, gold_per_min=777), insert(1) | {"msg_offset": 3}
+    # On another partition, a repeat may even carry a lower offset than its first delivery.
+    for messages in ([correction], [repeat, repeat | {"msg_offset": 0}]):
+        add_file(tmp_path, "change_messages", messages)
+        command(f"serve {options} --log-order --out ~/served")
+        command(f"append-once {options} --out ~/once")
+    for table, golds in (("served/keyed", [(777,)]), ("once/appended", [(400,), (777,)])):
+        assert_rows(open_table(spark, str(tmp_path / table)).read().select("gold_per_min"), golds)
+
+
+@pytest.mark.parametrize("rule", ["", "--last-batch-wins"])
+def test_history_is_loaded_once_and_yields_to_the_stream(spark, command, tmp_path, rule):
+    serve = f"serve {TOPIC} --start earliest --dictionaries ~ --out ~/out --once {rule}"
+    command(serve)
+    for _ in range(2):
+        command(f"{serve} --backfill ~/match_data.parquet")
+    keyed = open_table(spark, str(tmp_path / "out" / "keyed"))
+    assert keyed.version == 2
+    assert_rows(keyed.read().select("hero", "msg_offset"), [("ash", 1), ("birch", None)])
+
+
+def test_a_failed_pull_is_never_deployed_and_retired_ids_can_be_kept(command, tmp_path):
+    # A failed response and a shortened roster, made up for the test.
+    (tmp_path / "items.json").write_text("<html>busy</html>")
+    roster = [{"id": 3, "name": "npc_hero_cedar"}]
+    (tmp_path / "heroes.json").write_text(json.dumps({"result": {"heroes": roster}}))
+    deploy = "deploy --heroes ~/heroes.json --items ~/items.json --out ~/names"
+    with pytest.raises(ValueError, match="no usable pull of items"):
+        command(deploy)
+    command(f"{deploy} --previous ~")
+    for table, entries in (("hero_catalog", HEROES + roster), ("item_catalog", ITEMS)):
+        deployed = pq.read_table(tmp_path / "names" / f"{table}.parquet")
+        assert_rows(deployed, [tuple(entry.values()) for entry in entries])
+
+
 def test_live_views_follow_the_topic(spark, command, tmp_path):
     command(f"follow standings {TOPIC} --start earliest --out ~/standings --once")
     assert_rows(HeroStandings(spark, str(tmp_path / "standings")).result(), [(1, 1, 1, 400.0)])

@@ -16,8 +16,8 @@ from matchlake.streaming.day_feed import DayFeed
 from matchlake.streaming.job import StreamJob
 from matchlake.streaming.landing import LandingFeed
 from matchlake.streaming.quarantine import QuarantineJob
-from matchlake.streaming.redelivery import RedeliveryFilter
-from matchlake.streaming.serving import AppendJob, ServingJob
+from matchlake.streaming.redelivery import AppendOnceJob, RedeliveryFilter
+from matchlake.streaming.serving import AppendJob, LogOrderServingJob, ServingJob
 from matchlake.streaming.sessions import PlayerSessions
 from matchlake.streaming.standings import HeroStandings
 from matchlake.streaming.trending import TrendingHeroes
@@ -31,6 +31,7 @@ PIECES = 3
 # Each job's statement, its class, and the tables before whose writes it is made to fail in turn.
 CASES = {
     "stream_serving_upsert": (ServingJob, lambda job: [job.appended, job.rejected]),
+    "stream_serving_log_order": (LogOrderServingJob, lambda job: []),
     "dashboard_refresh": (DashboardJob, lambda job: [job.dashboard.totals]),
     "change_message_quarantine": (QuarantineJob, lambda job: [job.quarantined]),
     "live_day_table": (DayFeed, lambda job: [job.table.rejected]),
@@ -122,3 +123,17 @@ def test_batch_cuts_and_crashes_change_nothing(spark, tables, tmp_path_factory,
     job = outcome(lambda name: run_in_pieces(spark, root / name, tables["rough"], *CASES[name]))
     assert_matches_sql(job.result(), name, tables["rough"])
     check_side_tables(job, tables["rough"])
+
+
+def test_a_change_is_appended_once_across_crashes(spark, tables, tmp_path):
+    messages = sorted(rough_tables()["change_messages"], key=lambda row: row["msg_offset"])
+    middle = len(messages) // 2
+    for half in (messages[:middle], messages[middle:]):
+        add_file(tmp_path, "change_messages", half)
+        stream = stream_table(spark, str(tmp_path), "change_messages")
+        doomed = AppendOnceJob(spark, str(tmp_path / "out"), tables["rough"])
+        doomed.passed._commit = crash
+        with pytest.raises(StreamingQueryException, match="crash for the test"):
+            doomed.catch_up(stream)
+        job = AppendOnceJob(spark, doomed.folder, tables["rough"]).catch_up(stream)
+    assert_matches_sql(job.result(), "stream_serving_append_once", tables["rough"])
