@@ -2,8 +2,14 @@
 
 The number of passes grows with the logarithm of a component's size, not with its diameter. Each
 step is an aggregation and a join, so the neighbours of a hub are never gathered in one place.
+Before each pass every task contracts the links that it holds, which shortens chains for free.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +17,38 @@ from matchlake.functions.columns import fan_out, named
 from matchlake.operators.lookup import attach
 from matchlake.workspace import materialize
 
+# A task contracts this many Arrow batches at a time: 40 MB of links at Spark's usual batch size.
+_BATCHES_AT_ONCE = 256
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` linked by the two-column ``edges``, with the least in its ``component``."""
     ends = named(node=F.greatest(*edges.columns), lesser=F.least(*edges.columns))
     links = edges.select(*ends).where(F.col("node") != F.col("lesser"))
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_local_stars(links))
         if _are_stars(links):
             roots = links.select(F.col("lesser").alias("node"), "lesser").distinct()
             return links.unionByName(roots).toDF("node", "component")
+        links = _small_star(_large_star(links))
+
+
+def _local_stars(links: DataFrame) -> DataFrame:
+    """Link each node straight to the least one that the links of the same task lead to."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(chunk).columns])
+            nodes, places = np.unique(ends, return_inverse=True)
+            (a, b), root = places.reshape(2, -1), np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            points_down = nodes[root] < nodes
+            yield pa.record_batch({"node": nodes[points_down], "lesser": nodes[root][points_down]})
+
+    return links.hint("rebalance").mapInArrow(contract, links.schema)
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

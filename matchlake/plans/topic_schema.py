@@ -100,8 +100,9 @@ def _earliest_insert(messages: DataFrame) -> bytes | None:
     is_early = F.col("msg_offset") <= offsets.start + (offsets.stop - offsets.start) // 100
     for part in (messages.where(is_early), messages.where(~is_early)):
         inserts = parse_changes(part, "op", "after").where(op_is(INSERT) & F.isnotnull("after"))
-        if earliest := inserts.select("msg_offset", "msg_value").orderBy("msg_offset").first():
-            return earliest.msg_value
+        # The offset is found first, so that one message is fetched and not one from every task.
+        if found := offset_range(inserts):
+            return messages.where(F.col("msg_offset") == found.start).first().msg_value
     return None
 
 

@@ -98,12 +98,15 @@ class Table(Sink):
         return [f"{self.path}/{name}" for name in old if name not in needed]
 
     def feed(self, sink: Sink, transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the rows that ``sink`` has not had yet through ``transform`` into it."""
+        """Pass the rows that ``sink`` has not had yet through ``transform`` into it.
+
+        A new sink starts from the table as it is, so it needs none of the retired folders.
+        """
         head = self._log.head()
         fed = sink.last_batch(head.table_id) or 0
         if fed < head.version:
-            rows = transform(self.written_since(fed, head.version))
-            sink.append(rows, Batch(head.table_id, head.version))
+            rows = self.written_since(fed, head.version) if fed else self.read(head.version)
+            sink.append(transform(rows), Batch(head.table_id, head.version))
 
     def _layout(self) -> dict:
         """The arguments, beyond the schema, on which all who open the table must agree."""

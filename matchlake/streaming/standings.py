@@ -12,6 +12,7 @@ from matchlake.sinks.table import Table
 from matchlake.sources.changes import row_events
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
+from matchlake.workspace import cached
 
 _SEAT = ["match_id", "player_slot"]
 _COUNTED = ["hero_id", "radiant_win", "gold_per_min"]
@@ -39,11 +40,11 @@ class HeroStandings(MicroBatchJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         before = self.seats.find(rows.select(*_SEAT))
-        after = self.seats.merge(rows.unionByName(before))
-        movement = _totals(after, sign=1).unionByName(_totals(before, sign=-1))
-        standings = sum_per_key(self.standings.read().unionByName(movement), ["hero_id"])
-        self.standings.replace(standings.where(F.col("picks") > 0), batch)
-        self.seats.upsert(rows, batch)
+        with cached(self.seats.merge(rows.unionByName(before))) as after:
+            movement = _totals(after, sign=1).unionByName(_totals(before, sign=-1))
+            standings = sum_per_key(self.standings.read().unionByName(movement), ["hero_id"])
+            self.standings.replace(standings.where(F.col("picks") > 0), batch)
+            self.seats.upsert(after, batch, unique=True)
 
     def result(self) -> DataFrame:
         mean_gold = F.try_divide("gold", "gold_rows").alias("avg_gold_per_min")

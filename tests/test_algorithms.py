@@ -85,7 +85,9 @@ def test_positions_follow_the_order_across_partitions(spark, settings):
     assert_rows(numbered, [(position - 499, position) for position in range(500)])
 
 
-def test_components_span_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_components_span_long_chains_and_hubs(spark, settings, in_one_task):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": in_one_task})
     random = Random(5)
     chain = random.sample(range(-50, 50), 100)
     edges = [*zip(chain, chain[1:]), *[(999, spoke) for spoke in range(900, 960)], (7, 7)]

@@ -103,6 +103,17 @@ def test_compaction_keeps_equal_rows_and_the_batches_taken(spark, rows, path):
     assert log.has_taken(Batch("a", 1))
 
 
+def test_a_new_follower_opens_no_retired_folder(spark, rows, path):
+    log, follower = Table(spark, path, ROW), Table(spark, f"{path}-follower", ROW)
+    for number in range(2):
+        log.append(rows((number, 1)))
+    log.compact()
+    opened = []
+    log.feed(follower, lambda added: opened.extend(added.inputFiles()) or added)
+    assert opened == log.read().inputFiles()
+    assert_rows(follower.read(), [(0, 1), (1, 1)])
+
+
 def test_folding_keeps_folders_few_and_feeds_no_row_twice(spark, rows, path, monkeypatch):
     monkeypatch.setattr(table_module, "FOLD_WIDTH", 2)
     sums = KeyedTable(spark, path, ROW, MergeRule(["key"], summed=["value"]))
