@@ -10,7 +10,6 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from matchlake.functions.columns import ColumnOrName, as_column
 from matchlake.functions.sql import quoted, text_literal
-from matchlake.operators.sizing import tasks_to_parse
 from matchlake.schemas import BOOLEAN, STRING, record
 
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
@@ -30,9 +29,6 @@ def parse_json(
     mistyped field from broken syntax. Works on streams.
     """
     texts = rows.withColumn("_text", as_column(text))
-    if tasks := tasks_to_parse(rows):
-        texts = texts.repartition(tasks)
-
     clean = f"_framed._matchlake_complete AND _framed.{_FAULT} IS NULL AND size(_framed.value) = 1"
     well_formed = f"to_json({_parse_framed(StructType())}) = '{_FRAME_START}{{}}{_FRAME_END}'"
     value = _decode("get(_framed.value, 0)", schema)

@@ -1,20 +1,15 @@
-"""Decisions that depend on how large a frame is: whether to broadcast it, and how to split it."""
+"""Deciding by a frame's measured size whether to broadcast it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-BROADCAST_LIMIT_BYTES = 64 << 20
-
-# Files up to this size are broadcast without being measured: they would have to unpack to 256
-# times their size to pass the limit.
-SMALL_FILE_BYTES = 256 << 10
+from matchlake.functions.columns import bigint
 
-# Stored JSON unpacks to some sixty times its size, so this much of it is already worth a task.
-_JSON_BYTES_PER_TASK = 256 << 10
-# Spark does not split files finer than this unless it is told to.
-_USUAL_SPLIT_BYTES = 4 << 20
+BROADCAST_LIMIT_BYTES = 64 << 20
 
-_ROW_OVERHEAD_BYTES = 24
+_FIELD_BYTES = 8
+_HEADER_BYTES = 24
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -23,39 +18,36 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate: the size that ``rows``, whose columns are scalars, take in a hash table."""
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
-    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
-    return F.zeroifnull(F.sum(sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed)))
+    """An aggregate: the size that ``rows`` take in a hash table."""
+    return F.zeroifnull(F.sum(_value_bytes(F.struct("*"), rows.schema)))
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether every executor can afford a copy of ``stored``, which is read straight from files.
 
-    The size of the files settles the plain cases. Only between those are the rows measured.
+    Large files settle it. Small ones may unpack to any size, so their rows are always measured.
     """
-    on_disk = stored_bytes(stored)
-    if on_disk > BROADCAST_LIMIT_BYTES:
+    if stored_bytes(stored) > BROADCAST_LIMIT_BYTES:
         return False
-    if on_disk <= SMALL_FILE_BYTES:
-        return True
     return stored.agg(total_bytes(stored)).first()[0] <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """``stored``, marked for broadcast if it fits; otherwise joins with it shuffle as usual."""
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
-
-
-def tasks_to_parse(rows: DataFrame) -> int | None:
-    """Over how many tasks to deal out JSON that came in too few splits; None if it has enough.
-
-    Only a few megabytes are ever dealt out. Anything larger has a split for every core as it is.
-    """
-    if rows.isStreaming:
-        return None
-    size, cores = stored_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, size // _JSON_BYTES_PER_TASK)
-    if wanted < 3 or size > cores * _USUAL_SPLIT_BYTES:
-        return None
-    return wanted if wanted >= 3 * rows.rdd.getNumPartitions() else None
+    """``stored``, marked for broadcast if it fits, and otherwise for a join that can spill."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        fields = (_value_bytes(value[field.name], field.dataType) for field in data_type)
+        return sum(fields, bigint(_HEADER_BYTES))
+    if isinstance(data_type, ArrayType):
+        element_type = data_type.elementType
+        sizes = F.aggregate(value, bigint(0), lambda size, x: size + _value_bytes(x, element_type))
+        return F.zeroifnull(sizes) + _HEADER_BYTES
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _value_bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(value)) + bigint(_FIELD_BYTES)
+    return bigint(_FIELD_BYTES)

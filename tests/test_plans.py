@@ -54,11 +54,10 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark, tables):
     assert plan_of(filtered).count("from_json") == plan_of(changes).count("from_json")
 
 
-def test_json_in_one_coarse_split_is_dealt_out(spark, tables, settings):
+def test_json_is_parsed_where_it_is_read_whatever_its_size(spark, tables, settings):
     settings({"spark.sql.files.openCostInBytes": "64m"})
     messages = read_table(spark, tables["large"], "change_messages")
-    has_cores = spark.sparkContext.defaultParallelism >= 3
-    assert ("RoundRobinPartitioning" in plan_of(parse_changes(messages))) == has_cores
+    assert "Exchange" not in plan_of(parse_changes(messages))
 
 
 def test_a_dictionary_is_broadcast_once_and_only_if_it_fits(spark, tables, settings, monkeypatch):
@@ -74,9 +73,11 @@ def test_a_dictionary_is_broadcast_once_and_only_if_it_fits(spark, tables, setti
     assert "Broadcast" not in plan_of(shuffled)
 
 
-def test_files_that_are_small_only_when_packed_are_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "SMALL_FILE_BYTES", 0)
-    packed = materialize(spark.range(1000).select(F.lit("x" * 100_000).alias("label")))
+@pytest.mark.parametrize(
+    "bulky", ["repeat('x', 100000)", "array_repeat(1L, 10000)", "map(1, array(repeat('x', 100000)))"]
+)
+def test_files_that_are_small_only_when_packed_are_not_broadcast(spark, bulky):
+    packed = materialize(spark.range(1000).selectExpr(f"{bulky} AS label"))
     assert sizing.stored_bytes(packed) < sizing.BROADCAST_LIMIT_BYTES
     assert not sizing.fits_broadcast(packed)
     assert sizing.fits_broadcast(materialize(spark.range(1000)))
