@@ -79,7 +79,7 @@ def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     left, right = as_column(left), as_column(right)
 
     def attempt(last: Column, _: Column) -> Column:
-        width = F.coalesce(F.least(last["width"] * _GROWTH, F.lit(_MAX_WIDTH)), left["width"])
+        width = F.least(F.coalesce(last["width"] * _GROWTH, left["width"]), F.lit(_MAX_WIDTH))
 
         def table(side: Column) -> Column:
             return F.when(width == side["width"], side["table"]).otherwise(

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 40
+_ITERATIONS = 300
 # Before any evidence, a voter is thought to fire on this share of each class, as firmly as one row.
 _PRIOR_RATES = np.array([0.01, 0.3])
 
@@ -38,9 +38,11 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Expectation-maximisation over patterns of ``votes``, each seen on so many ``rows``.
 
-    Where ``labels`` is not NaN the class is known. Elsewhere it starts as whether anyone fired.
+    Where ``labels`` is not NaN the class is known. Elsewhere it starts from a count of the votes
+    in which voters that fire together share one.
     """
-    beliefs = np.minimum(votes.sum(axis=1) / 2, 1)
+    say = 1 / np.maximum((_correlations(votes, rows[None]) ** 2).sum(axis=1), 1)
+    beliefs = np.minimum((votes @ say / 2) ** 2, 1)
     for _ in range(_ITERATIONS):
         model = _maximise(votes, rows, np.where(np.isnan(labels), beliefs, labels))
         beliefs = model.posterior(votes)
@@ -49,13 +51,7 @@ def fit_label_model(votes: np.ndarray, rows: np.ndarray, labels: np.ndarray) ->
 
 def _maximise(votes: np.ndarray, rows: np.ndarray, beliefs: np.ndarray) -> LabelModel:
     by_class = np.stack([1 - beliefs, beliefs]) * rows
-    means = by_class @ votes / np.maximum(by_class.sum(axis=1, keepdims=True), 1e-9)
-    covariances = sum(
-        (votes - mean).T @ ((votes - mean) * weights[:, None])
-        for mean, weights in zip(means, by_class)
-    )
-    deviations = np.sqrt(np.diag(covariances) + 1)
-    correlations = covariances / np.outer(deviations, deviations)
+    correlations = _correlations(votes, by_class)
     parents = _strongest_tree(np.abs(correlations))
 
     said = np.eye(2)[_parent_votes(votes, parents)]
@@ -66,6 +62,17 @@ def _maximise(votes: np.ndarray, rows: np.ndarray, beliefs: np.ndarray) -> Label
     return LabelModel(prior, parents, rates, accuracies, correlations)
 
 
+def _correlations(votes: np.ndarray, by_class: np.ndarray) -> np.ndarray:
+    """Those of the voters within classes, given how many rows of each class show each pattern."""
+    means = by_class @ votes / np.maximum(by_class.sum(axis=1, keepdims=True), 1e-9)
+    covariances = sum(
+        (votes - mean).T @ ((votes - mean) * weights[:, None])
+        for mean, weights in zip(means, by_class)
+    )
+    deviations = np.sqrt(np.diag(covariances) + 1)
+    return covariances / np.outer(deviations, deviations)
+
+
 def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
     """Each node's parent in a maximum spanning tree; -1 for the root."""
     parents, inside = np.full(len(strengths), -1), np.arange(len(strengths)) == 0
