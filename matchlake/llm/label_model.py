@@ -1,7 +1,7 @@
 """A generative model of noisy voters (Ratner et al., 2016), fitted to counts of their patterns.
 
 Given the hidden class, each voter fires with a chance of its own that may depend on one other
-voter. The dependencies form the tree that explains the most of the voters' correlation (Chow and
+voter. The dependencies form the trees that explain the most of the voters' correlation (Chow and
 Liu, 1968), so voters that merely repeat each other are not counted twice.
 """
 
@@ -10,6 +10,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _ITERATIONS = 300
+# Weaker ties are left for the class to explain, or it could not be told apart from them.
+_MIN_CORRELATION = 0.25
 # Before any evidence, a voter is thought to fire on this share of each class, as firmly as one row.
 _PRIOR_RATES = np.array([0.01, 0.3])
 
@@ -74,12 +76,13 @@ def _correlations(votes: np.ndarray, by_class: np.ndarray) -> np.ndarray:
 
 
 def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning tree; -1 for the root."""
+    """Each node's parent in a maximum spanning tree without its weak edges; -1 for a root."""
     parents, inside = np.full(len(strengths), -1), np.arange(len(strengths)) == 0
     while not inside.all():
         crossing = np.where(inside[:, None] & ~inside, strengths, -1)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        parents[child] = parent if strengths[parent, child] >= _MIN_CORRELATION else -1
+        inside[child] = True
     return parents
 
 

@@ -22,6 +22,7 @@ from matchlake.llm.corpus import lot, side_table, texts_of, whole_text
 from matchlake.llm.label_model import LabelModel, fit_label_model
 from matchlake.llm.tasks import map_slices, map_values
 from matchlake.llm.voters import FIRING_STRENGTH, Sparse, Voters, forms
+from matchlake.operators.keyed import sum_per_key
 from matchlake.operators.lookup import attach
 from matchlake.workspace import materialize
 
@@ -29,17 +30,19 @@ THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
 MAX_INDUCED_TERMS = 2_000
 
-# An induced term is in this many toxic texts at least, makes a text this likely to be toxic, and
-# has this G statistic, which chance gives to about one term in 20,000.
-_MIN_TOXIC_TEXTS = 3
-_MIN_PRECISION = 0.6
-_MIN_EVIDENCE = 16.0
+# A text counts for a term once for each different word that matches, up to a limit. An induced term
+# is in two toxic texts at least, has half its count in such texts, and has a G statistic that chance
+# gives to about one term in 50,000.
+_MAX_COUNT_PER_TEXT = 10
+_MIN_TOXIC_TEXTS = 2
+_MIN_PRECISION = 0.5
+_MIN_EVIDENCE = 18.0
 
 _MAX_VOTERS = 24
 _SIGNATURE_WORDS = 5
 _STEPS = 400
 _STEP_SIZE = 1.0
-_RIDGE = 0.1
+_RIDGE = 0.02
 
 
 @dataclass(frozen=True)
@@ -124,18 +127,17 @@ def _induce(labelled: DataFrame, max_terms: int) -> dict[str, list[str]]:
     if not toxic_texts or toxic_texts == all_texts:
         return {}
 
-    toxic, texts, base_rate = F.col("toxic"), F.col("texts"), toxic_texts / all_texts
-    clean = texts - toxic
+    toxic, total, base_rate = F.col("toxic"), F.col("total"), toxic_texts / all_texts
+    clean = total - toxic
     evidence = 2 * (
-        toxic * F.log(toxic / texts / base_rate)
-        + F.zeroifnull(clean * F.log(clean / texts / (1 - base_rate)))
+        toxic * F.log(toxic / total / base_rate)
+        + F.zeroifnull(clean * F.log(clean / total / (1 - base_rate)))
     )
+    counts = map_slices(_count_terms, examples, "term string, toxic long, total long, texts long")
     terms = (
-        map_slices(_count_terms, examples, "term string, toxic long, texts long")
-        .groupBy("term")
-        .agg(*named(toxic=F.sum("toxic"), texts=F.sum("texts")))
-        .where((toxic >= _MIN_TOXIC_TEXTS) & (evidence >= _MIN_EVIDENCE))
-        .where(toxic / texts >= max(_MIN_PRECISION, (1 + base_rate) / 2))
+        sum_per_key(counts, ["term"])
+        .where((F.col("texts") >= _MIN_TOXIC_TEXTS) & (evidence >= _MIN_EVIDENCE))
+        .where(toxic / total >= max(_MIN_PRECISION, base_rate))
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)
     )
@@ -157,21 +159,19 @@ def _signatures(texts: pa.Array) -> np.ndarray:
 
 
 def _count_terms(batch: pa.RecordBatch) -> dict:
-    """For each word and stem, the number of texts that have it, and of toxic ones among them."""
+    """Each word's and stem's count in ``toxic`` texts, its ``total``, and its toxic ``texts``."""
     words = Words.of_letters(batch["text"])
     candidates = forms(words.distinct)
     terms = pa.concat_arrays(candidates).dictionary_encode()
     places = terms.indices.fill_null(-1).to_numpy().reshape(len(candidates), -1).astype(np.int64)
-    codes, owners = np.divmod(_sorted_set(words.codes * len(batch) + words.owners), len(batch))
-    pairs = places[:, codes] * len(batch) + owners
-    term, owner = np.divmod(_sorted_set(pairs[pairs >= 0]), len(batch))
-    toxic = np.bincount(term, batch["label"].to_numpy()[owner]).astype(np.int64)
-    return {"term": terms.dictionary, "toxic": toxic, "texts": np.bincount(term)}
-
-
-def _sorted_set(numbers: np.ndarray) -> np.ndarray:
-    numbers = np.sort(numbers)
-    return numbers[np.diff(numbers, prepend=-1) > 0]
+    uses, _ = np.unique(words.codes * len(batch) + words.owners, return_counts=True)
+    pairs = places[:, uses // len(batch)] * len(batch) + uses % len(batch)
+    pairs, counts = np.unique(pairs[pairs >= 0], return_counts=True)
+    term, is_toxic = pairs // len(batch), batch["label"].to_numpy()[pairs % len(batch)]
+    counts = np.minimum(counts, _MAX_COUNT_PER_TEXT)
+    sums = {"toxic": is_toxic * counts, "total": counts, "texts": is_toxic}
+    sums = {name: np.bincount(term, values).astype(np.int64) for name, values in sums.items()}
+    return {"term": terms.dictionary, **sums}
 
 
 def _vote(batch: pa.RecordBatch, voters: Voters) -> dict:

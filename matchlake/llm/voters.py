@@ -28,7 +28,7 @@ PATTERNS = {
     "shouting": r"\b[A-Z]{3,} [A-Z]{3,}!",
 }
 
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 
 # A voter fires from this strength: one hit in 70 words, two in 280, or twelve in 10,000.
 FIRING_STRENGTH = 0.12
@@ -36,7 +36,7 @@ FIRING_STRENGTH = 0.12
 
 @dataclass(frozen=True)
 class Voters:
-    """A term of a lexicon is a lower-case word, or a stem of four to eight letters and a star."""
+    """A term of a lexicon is a lower-case word, or a stem of three to eight letters and a star."""
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
