@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,8 @@ from matchlake.functions.columns import ColumnOrName
 # Working arrays take some tens of times the text they describe. A longer text is never cut.
 SLICE_BYTES = 2 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_values(work: Callable[[pa.Array], object], column: ColumnOrName, returns: str) -> Column:
     """A column of type ``returns``, from ``work``, which gives one result for each value."""
@@ -25,6 +27,7 @@ def map_values(work: Callable[[pa.Array], object], column: ColumnOrName, returns
     def run(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array(work(values[at]), arrow_type) for at in _slices(values)])
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(run, data_type)(column)
 
 
@@ -38,6 +41,7 @@ def map_slices(
         for batch in _sliced(batches, bulk):
             yield pa.RecordBatch.from_pydict(work(batch), schema)
 
+    _keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(run, returns)
 
 
@@ -57,12 +61,22 @@ def sum_over_tasks(
         places = np.flatnonzero(values)
         yield pa.record_batch({"place": places, "value": values[places].astype(np.float64)})
 
+    _keep_batches_small(rows.sparkSession)
     sums = rows.mapInArrow(run, "place long, value double").groupBy("place").sum("value").toArrow()
     total = np.zeros(shape)
     total.flat[sums[0].to_numpy()] = sums[1].to_numpy()
     return total
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session sets a size, have Spark send a slice at a time instead of 64 MB.
+
+    A batch is held several times over outside the heap, on both sides of each Python worker.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def _sliced(batches: Iterator[pa.RecordBatch], bulk: str) -> Iterator[pa.RecordBatch]:
     return (batch[at] for batch in batches for at in _slices(batch[bulk]))
 
