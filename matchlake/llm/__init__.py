@@ -3,10 +3,3 @@
 Each takes a DataFrame of documents with a ``doc_id`` and a ``text`` and reads only the columns that
 it names, so further columns may have any name. ``queries`` applies them to stored tables.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

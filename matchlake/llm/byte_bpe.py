@@ -51,7 +51,8 @@ class ByteBpe:
         """The text of each list of ids. Unknown ids are skipped; broken UTF-8 gives U+FFFD."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         unknown = len(self.tokens) - 1
-        data, ends = unpack(self.tokens.take(np.where(flat < 0, unknown, np.minimum(flat, unknown))))
+        places = np.where(flat < 0, unknown, np.minimum(flat, unknown))
+        data, ends = unpack(self.tokens.take(places))
         bounds = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
         return [text.decode(errors="replace") for text in pack(data, ends[bounds]).to_pylist()]
 
@@ -74,7 +75,7 @@ class ByteBpe:
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special
+            "bpe", pat_str=WORD_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special
         )
 
 

@@ -117,6 +117,15 @@ def fit_transcript_model(transcripts: DataFrame) -> TranscriptModel:
     return TranscriptModel.from_counts(counts[:, :_STATES], counts[:_STATES, _STATES:])
 
 
+def format_transcripts(transcripts: DataFrame, model: TranscriptModel | None = None) -> DataFrame:
+    """Add the ``turns`` of each row's ``text``, and those turns ``formatted`` in the ChatML layout.
+
+    Columns of those names are replaced. Each row is read by itself, and repeated rows alike.
+    """
+    parsed = transcripts.withColumn("turns", turns_of("text", model))
+    return parsed.withColumn("formatted", rendered("turns"))
+
+
 def turns_of(text: ColumnOrName, model: TranscriptModel | None = None) -> Column:
     """The turns of a raw transcript, as an array of ``role`` and ``text``.
 

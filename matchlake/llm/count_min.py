@@ -87,7 +87,7 @@ def _partition_sketch(batch: pa.RecordBatch, pages: int) -> dict:
 def _merge(
     key: tuple[pa.Scalar, ...], sketches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add up one shard of all sketches as they stream by; give each page's full counters as bits."""
+    """Add up one shard of all sketches as they stream by; give its full counters as bits."""
     totals = np.zeros(_SHARD_COUNTERS)
     for batch in sketches:
         counters, counts = unpack(batch["counters"])[0].view(np.uint32), unpack(batch["counts"])[0]

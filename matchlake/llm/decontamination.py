@@ -4,7 +4,8 @@ Items and documents are reduced to templates, in which those words are typed pla
 *slots*. Windows of the templates are hashed and joined. The windows that line up with an item at
 one offset then have to fill its slots consistently: what the item calls Tom must be the same person
 throughout. Windows are also joined with their plain words, since text that is all in one case shows
-no names. Everything runs in Spark's own functions, and no text is shuffled.
+no names. Everything runs in Spark's own functions. Only windows that pass a Bloom filter of the
+benchmark go on to the join, so the texts stay where they are however large the benchmark is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,16 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import named
 from matchlake.llm.corpus import row_key, side_table, texts_of, whole_text, without_keys
 from matchlake.operators.lookup import attach
+from matchlake.operators.sizing import broadcast_if_small
+from matchlake.workspace import materialize
 
 WINDOW_TOKENS = 8
 MIN_OVERLAP_TOKENS = 13
 MIN_ITEM_TOKENS = 4
 
+# The Bloom filter has at most this many 64-bit blocks, a broadcast of 40 MB.
+_FILTER_BLOCKS = 1 << 20
+
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Numbers that are written out.
@@ -67,20 +73,22 @@ def find_overlaps(
     are judged each by its own text.
     """
     items = _tokenized(benchmark.select("item_id", whole_text().alias("text")).distinct())
-    wanted = side_table(_item_windows(items.where(F.size("words") >= min_item), window))
+    wanted = materialize(_item_windows(items.where(F.size("words") >= min_item), window))
     widths = sorted(width for (width,) in wanted.select("width").distinct().collect()) or [window]
 
     places = _tokenized(texts_of(docs, row_key=row_key(docs))).select(
         "*", F.posexplode("word_hashes").alias("place", "_")
     )
     keys = [_window_key(form, width) for form in ("word", "template") for width in widths]
-    matches = places.withColumn("key", F.stack(F.lit(len(keys)), *keys)).join(wanted, "key")
+    keyed = places.withColumn("key", F.stack(F.lit(len(keys)), *keys))
+    in_window = {name: F.slice(name, F.col("place") + 1, window) for name in ("words", "template")}
+    windows = _likely_among(keyed, wanted).select("row_key", "place", "key", *named(**in_window))
 
-    found = F.slice("words", F.col("place") + 1, "width")
-    template = F.slice("template", F.col("place") + 1, "width")
+    found, template = (F.slice(name, 1, "width") for name in in_window)
     fillings = F.zip_with("tokens", found, lambda token, word: token.withField("found", word))
     alignments = (
-        matches.where((template == F.col("tokens.kind")) | (found == F.col("tokens.word")))
+        windows.join(broadcast_if_small(wanted), "key")
+        .where((template == F.col("tokens.kind")) | (found == F.col("tokens.word")))
         .groupBy("row_key", "item", (F.col("place") - F.col("item_place")).alias("offset"))
         .agg(_union(fillings).alias("fillings"))
     )
@@ -169,7 +177,8 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     """
     size = F.size("words")
     width = F.least(size, F.lit(window))
-    tokens = F.arrays_zip(*named(place=F.sequence(F.lit(0), size - 1), kind="template", word="words"))
+    places = F.sequence(F.lit(0), size - 1)
+    tokens = F.arrays_zip(*named(place=places, kind="template", word="words"))
     windows = items.withColumn("place", F.explode(F.sequence(F.lit(0), size - width)))
     windows = windows.withColumn("tokens", F.slice(tokens, F.col("place") + 1, width))
     is_telling = 8 * F.size(_slots(F.col("tokens"))) <= 5 * width
@@ -181,6 +190,16 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted``, and a few more. A key sets three bits."""
+    key = F.col("key")
+    block = F.pmod(F.shiftright(key, 18), F.lit(_FILTER_BLOCKS))
+    mask = F.expr(" | ".join(f"(1L << int((key >> {shift}) & 63))" for shift in (0, 6, 12)))
+    blocks = F.broadcast(wanted.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits")))
+    is_set = (block == F.col("block")) & (mask.bitwiseAND(F.col("bits")) == mask)
+    return rows.join(blocks, is_set, "left_semi")
+
+
 def _union(arrays: Column) -> Column:
     """An aggregate: the distinct elements of all ``arrays``."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))

@@ -12,7 +12,7 @@ kept as its occupied cells in order, and cells are added by sorting, so no step
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import ColumnOrName, as_column, named
@@ -29,6 +29,21 @@ _CELLS = "array<struct<cell: int, count: int, digest: long, check: int>>"
 _FOUND = "array<struct<digest: long, count: int>>"
 
 
+def compare_versions(docs: DataFrame, *versions: str, **options: int) -> DataFrame:
+    """Compare the ``text`` of each row with the other ``versions`` of it, which are named columns.
+
+    Adds the ``fingerprint`` of the text as a string, and for each version ``<name>_fingerprint``
+    and its ``<name>_difference`` from the text; columns of those names are replaced. ``options``
+    are those of ``fingerprint``. Null texts are empty, and each row is judged by itself.
+    """
+    prints = {"fingerprint": "text"} | {f"{name}_fingerprint": name for name in versions}
+    differences = {
+        f"{name}_difference": difference("fingerprint", f"{name}_fingerprint") for name in versions
+    }
+    printed = docs.withColumns({name: fingerprint(of, **options) for name, of in prints.items()})
+    return printed.withColumns(differences | {name: fingerprint_text(name) for name in prints})
+
+
 def paragraph_digests(text: ColumnOrName, paragraph_chars: int = PARAGRAPH_CHARS) -> Column:
     """The XXH64 of each distinct paragraph: a line, without the white space around it.
 
@@ -58,7 +73,7 @@ def fingerprint(
 
 
 def fingerprint_text(print_: ColumnOrName) -> Column:
-    """A fingerprint's table in hexadecimal: its width, then ``cell:count:digest:check`` for each."""
+    """A fingerprint's table in hexadecimal: its width, then each ``cell:count:digest:check``."""
     print_ = as_column(print_)
     cells = F.transform(
         print_["table"],
@@ -124,7 +139,7 @@ def _with_count(cell: Column, count: Column) -> Column:
 
 def _entries(digest: Column, count: Column, width: Column) -> Column:
     """What adding ``digest`` ``count`` times puts into each part of a table."""
-    places = [F.pmod(F.xxhash64(digest, F.lit(part)), width) + part * width for part in range(_PARTS)]
+    places = [F.pmod(F.xxhash64(digest, F.lit(n)), width) + n * width for n in range(_PARTS)]
     return F.array(*[_cell(place.cast("int"), count, digest, F.hash(digest)) for place in places])
 
 
@@ -133,7 +148,7 @@ def _table(digests: Column, width: Column) -> Column:
 
 
 def _added(entries: Column) -> Column:
-    """The table that ``entries`` add up to: one element for each cell that does not come to zero."""
+    """The table that ``entries`` add up to: an element for each cell that is not zero."""
 
     def plus(a: Column, b: Column) -> Column:
         digest, check = (a[name].bitwiseXOR(b[name]) for name in ("digest", "check"))
@@ -168,8 +183,8 @@ def _peel(cells: Column, width: Column) -> Column:
     """
 
     def take_out(state: Column, alone: Column) -> Column:
-        removals = F.flatten(F.transform(alone, lambda x: _entries(x["digest"], -x["count"], width)))
-        rest = F.when(F.size(alone) > 0, _added(F.concat(state["cells"], removals)))
+        removals = F.transform(alone, lambda x: _entries(x["digest"], -x["count"], width))
+        rest = F.when(F.size(alone) > 0, _added(F.concat(state["cells"], F.flatten(removals))))
         return F.struct(*named(cells=rest, found=F.concat(state["found"], alone)))
 
     def peel_round(state: Column, _: Column) -> Column:

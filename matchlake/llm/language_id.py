@@ -71,7 +71,7 @@ def fit_language_code(
     """
     labelled = texts_of(docs, lang=F.col("lang").cast("string")).where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().collect()
-    shares = [F.lit(value) for lang, size in sizes for value in (lang, examples_per_language / size)]
+    shares = [F.lit(cell) for lang, size in sizes for cell in (lang, examples_per_language / size)]
     is_drawn = lot() < F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
     sample = labelled.where(is_drawn & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     sample = materialize(sample.distinct())

@@ -32,6 +32,7 @@ from matchlake.workspace import materialize
 # This many words, of at most so many bytes, travel to every task; the rest are looked up by a join.
 COMMON_WORDS = 1 << 17
 _COMMON_WORD_BYTES = 64
+_MOST_RANKED = 1 << 21
 
 OWN_SYMBOLS = 1023
 SHARED_SYMBOLS = 1024
@@ -120,15 +121,17 @@ def _count_tokens(training: DataFrame, common_words: int) -> Vocabulary:
     """Exact counts. The end is counted as the empty word; ``masses`` are smoothed, per symbol."""
     counted = map_slices(_count_slice, training.select("text"), "word string, shared int, n long")
     counts = materialize(counted.groupBy("word", "shared").agg(F.sum("n").alias("count")))
+    tokens, words = np.zeros(_SYMBOLS, np.int64), np.zeros(_SYMBOLS, np.int64)
+    for symbol, *sums in counts.groupBy("shared").agg(F.sum("count"), F.count("*")).collect():
+        tokens[symbol], words[symbol] = sums
+    # No more words than this can have such a share of the tokens, so few are left to be ranked.
+    is_frequent = F.col("count") >= int(tokens.sum()) / _MOST_RANKED
     common = (
-        counts.where(F.octet_length("word").between(1, _COMMON_WORD_BYTES))
+        counts.where(is_frequent & F.octet_length("word").between(1, _COMMON_WORD_BYTES))
         .orderBy(F.desc("count"), "word")
         .limit(common_words)
         .toArrow()
     )
-    tokens, words = np.zeros(_SYMBOLS, np.int64), np.zeros(_SYMBOLS, np.int64)
-    for symbol, *sums in counts.groupBy("shared").agg(F.sum("count"), F.count("*")).collect():
-        tokens[symbol], words[symbol] = sums
     for rank, entry in enumerate(common[:OWN_SYMBOLS].to_pylist()):
         moved = [entry["shared"], 1 + SHARED_SYMBOLS + rank]
         tokens[moved] += [-entry["count"], entry["count"]]

@@ -34,7 +34,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint, in hexadecimal, and its group of near copies."""
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return simhash_groups(read_corpus(spark, data_dir)).select("doc_id", fingerprint, "component_id")
+    groups = simhash_groups(read_corpus(spark, data_dir))
+    return groups.select("doc_id", fingerprint, "component_id")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -53,7 +54,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds items of the benchmark, and which."""
-    return flag_contaminated(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return flag_contaminated(read_corpus(spark, data_dir), benchmark)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(secrets, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spans, ",")
 
     return find_secrets(read_corpus(spark, data_dir)).select(

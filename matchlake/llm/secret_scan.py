@@ -146,7 +146,7 @@ def _masked(text: Column, spans: Column, marker: str) -> Column:
 
 
 def _scan(texts: pa.Array) -> list[list[tuple]]:
-    """RE2 tells in linear time which texts hold a kind at all; only those are searched for spans."""
+    """RE2 tells in linear time which texts hold a kind; only those are searched for spans."""
     found = [[] for _ in range(len(texts))]
     for rank, kind in enumerate(KINDS):
         for row in np.flatnonzero(pc.match_substring_regex(texts, kind.pattern)):

@@ -62,7 +62,8 @@ def remove_repeated_passages(
         estimated_repeated(materialize(runs), counters_per_hash)
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(F.struct("first", "windows"))).alias("runs"))
-        .select("row_key", "runs.first", "runs.windows", F.monotonically_increasing_id().alias("row"))
+        .select("row_key", "runs.first", "runs.windows")
+        .withColumn("row", F.monotonically_increasing_id())
     )
     digests = map_slices(
         partial(_window_digests, window=window),

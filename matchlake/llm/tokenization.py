@@ -84,7 +84,7 @@ def decoded(ids: ColumnOrName, bpe: ByteBpe) -> Column:
 
 
 def packed(ids: ColumnOrName) -> Column:
-    """An array of ``ids`` as little-endian unsigned 32-bit integers, as training loaders read it."""
+    """An array of ``ids`` as little-endian unsigned 32-bit integers; empty for a null array."""
 
     def pack_all(arrays: pa.ListArray) -> pa.Array:
         offsets = offsets_of(arrays.value_lengths().fill_null(0).to_numpy())
@@ -131,7 +131,7 @@ def _assemble(batch: pa.RecordBatch, bpe: ByteBpe) -> dict:
 
 
 def _stitch(text: bytes, chunks: list[dict], bpe: ByteBpe) -> np.ndarray:
-    """The ids of ``text``, taking those of ``chunks`` as they are and encoding what lies between."""
+    """The ids of ``text``, from those of ``chunks`` and an encoding of what lies between."""
     if not chunks:
         return bpe.encode(text)
     ready = {chunk["start"]: np.frombuffer(chunk["ids"], bpe.id_type) for chunk in chunks}

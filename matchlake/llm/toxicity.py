@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import ColumnOrName, named
+from matchlake.functions.columns import ColumnOrName
 from matchlake.llm.arrays import Words, offsets_of, owners_of, span_hashes, split_words, unpack
 from matchlake.llm.corpus import lot, side_table, texts_of, whole_text
 from matchlake.llm.label_model import LabelModel, fit_label_model
@@ -31,8 +31,8 @@ MAX_EXAMPLES = 20_000
 MAX_INDUCED_TERMS = 2_000
 
 # A text counts for a term once for each different word that matches, up to a limit. An induced term
-# is in two toxic texts at least, has half its count in such texts, and has a G statistic that chance
-# gives to about one term in 50,000.
+# is in two toxic texts at least, has half its count in such texts, and has a G statistic that
+# chance gives to about one term in 50,000.
 _MAX_COUNT_PER_TEXT = 10
 _MIN_TOXIC_TEXTS = 2
 _MIN_PRECISION = 0.5
@@ -76,24 +76,25 @@ def fit_toxicity_model(
     """
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     known = side_table(known.dropna())
-    texts = attach(texts_of(docs), known, ["doc_id"], "left")
+    texts = texts_of(docs).withColumn("lot", lot())
 
     voters = voters or Voters()
-    labelled = texts.where(F.isnotnull("label") & (lot() * known.count() < max_examples))
+    labelled = attach(texts.where(F.col("lot") * known.count() < max_examples), known, ["doc_id"])
     voters = replace(voters, lexicons={**voters.lexicons, **_induce(labelled, max_induced_terms)})
     if len(voters.names) > _MAX_VOTERS:
         raise ValueError(f"the patterns of over {_MAX_VOTERS} voters are too many to collect")
 
     voted = map_slices(
         partial(_vote, voters=voters),
-        texts.withColumn("lot", lot()),
-        "lot double, label int, pattern long, columns array<int>, values array<float>",
+        texts,
+        "doc_id long, lot double, pattern long, columns array<int>, values array<float>",
     )
-    voted = materialize(voted)
+    voted = materialize(attach(voted, known, ["doc_id"], "left").drop("doc_id"))
     tally = voted.groupBy("pattern", "label").count().toArrow()
     label_model = fit_label_model(_votes(tally, voters), tally["count"].to_numpy(), _labels(tally))
 
-    examples = voted.distinct().orderBy("lot", "label").limit(max_examples).toArrow()
+    is_drawn = F.col("lot") * sum(tally["count"].to_pylist()) < max_examples
+    examples = voted.where(is_drawn).distinct().toArrow().sort_by("lot")
     given, posterior = _labels(examples), label_model.posterior(_votes(examples, voters))
     columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
     features = Sparse(
@@ -180,8 +181,8 @@ def _vote(batch: pa.RecordBatch, voters: Voters) -> dict:
     order = np.argsort(features.rows, kind="stable")
     offsets = offsets_of(np.bincount(features.rows, minlength=len(batch)))
     return {
+        "doc_id": batch["doc_id"],
         "lot": batch["lot"],
-        "label": batch["label"],
         "pattern": (by_voter >= FIRING_STRENGTH) @ (1 << np.arange(len(voters.names))),
         "columns": pa.ListArray.from_arrays(offsets, features.columns[order]),
         "values": pa.ListArray.from_arrays(offsets, features.values[order].astype(np.float32)),
@@ -213,7 +214,7 @@ def _chances(features: Sparse, weights: np.ndarray, bias: float, rows: int) -> n
 
 
 def _fit_logistic(features: Sparse, targets: np.ndarray, width: int) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression on soft ``targets``, by AdaGrad. No term may count as exonerating."""
+    """Ridge logistic regression on soft ``targets``, by AdaGrad. No weight may be negative."""
     base_rate = (targets.sum() + 0.1) / (len(targets) + 1)
     weights = np.append(np.zeros(width), np.log(base_rate / (1 - base_rate)))
     squares = np.full(width + 1, 1e-9)

@@ -21,10 +21,10 @@ LEXICONS = {
 
 # Turns of phrase that go with abuse, as RE2 patterns.
 PATTERNS = {
-    "personal_attack": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a (?:total|complete|waste))\b",
-    "dismissal": r"(?i)\b(?:shut up|get lost|go to hell|drop dead|no(?:body| one) (?:likes|wants) you)\b",
-    "threat": r"(?i)\b(?:(?:will|'ll|gonna) (?:kill|hurt|beat|destroy) you|kill yourself)\b",
-    "masked_word": r"(?i)\b(?:f[*#@]+c?k|sh[*1!]t|b[*1!]tch|a[$*]{2}|[i1]d[i1]0t|stup[1!]d|m0r[o0]n)",
+    "personal_attack": r"(?i)\byou('re| are) (such an?|nothing but|a (total|complete|waste))\b",
+    "dismissal": r"(?i)\b(shut up|get lost|go to hell|drop dead|no(body| one) (likes|wants) you)\b",
+    "threat": r"(?i)\b((will|'ll|gonna) (kill|hurt|beat|destroy) you|kill yourself)\b",
+    "masked_word": r"(?i)\b(f[*#@]+c?k|sh[*1!]t|b[*1!]tch|a[$*]{2}|[i1]d[i1]0t|stup[1!]d|m0r[o0]n)",
     "shouting": r"\b[A-Z]{3,} [A-Z]{3,}!",
 }
 
@@ -57,7 +57,8 @@ class Voters:
         words = Words.of_letters(texts)
         scale = 1 / np.sqrt(np.maximum(words.counts, 1))
         known = pa.array(self.terms, words.distinct.type)
-        places = np.stack([pc.index_in(form, known).fill_null(-1) for form in forms(words.distinct)])
+        matches = (pc.index_in(form, known) for form in forms(words.distinct))
+        places = np.stack([match.fill_null(-1) for match in matches])
         hits = np.flatnonzero((places >= 0).any(axis=0)[words.codes])
         owners, terms = words.owners[hits], places[:, words.codes[hits]]
 
@@ -92,7 +93,7 @@ def forms(words: pa.Array) -> list[pa.Array]:
     lengths = pc.utf8_length(words)
 
     def stems(length: int) -> pa.Array:
-        starred = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), star, empty)
-        return pc.if_else(pc.greater_equal(lengths, length), starred, None)
+        long = pc.if_else(pc.greater_equal(lengths, length), words, None)
+        return pc.binary_join_element_wise(pc.utf8_slice_codeunits(long, 0, length), star, empty)
 
     return [words, *map(stems, STEM_LENGTHS)]

@@ -38,7 +38,7 @@ ODD_ROWS = [
 # Names that the operators use for columns of their own.
 CLASHING = """
     row row_key count fingerprint group label lot score spans found key place words first known ids
-    digest owner repository held_out secrets is_first
+    digest owner repository held_out secrets is_first turns formatted
 """.split()
 
 
@@ -59,7 +59,3 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 
 def numbered(texts: Iterable[str]) -> list[tuple]:
     return list(enumerate(texts))
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -5,7 +5,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from matchlake.llm.chat import TranscriptModel, fit_transcript_model, rendered, turns_of
+from matchlake.llm.chat import TranscriptModel, fit_transcript_model, format_transcripts, turns_of
 from tests.inputs import frame
 from tests.llm.corpora import documents, numbered
 
@@ -18,10 +18,10 @@ CASES = {
     "### Human:\r\nIs it late?\r\n\r\n### Response:\r\nNot yet.\r\nSoon.\r\n": EXCHANGE,
     "[10:02] Robin: Is it late?\n[10:03] Sam Lee: Not yet.\nSoon.": EXCHANGE,
     "Is it late?\n\n**AI**: Not yet.\nSoon.": EXCHANGE,
-    "[SYS] Be brief.\n[ME] Is it late?\n[BOT] Not yet.\nSoon.": [("system", "Be brief."), *EXCHANGE],
+    "[SYS] Help.\n[ME] Is it late?\n[BOT] Not yet.\nSoon.": [("system", "Help."), *EXCHANGE],
     f"User: How?\nAssistant: {CODE}": [("user", "How?"), ("assistant", CODE)],
     f"[USER] {OPTIONS}\n[BOT] Both.": [("user", OPTIONS), ("assistant", "Both.")],
-    "Q: Why?\nA: Because.\nNote: or not.": [("user", "Why?"), ("assistant", "Because.\nNote: or not.")],
+    "Q: Why?\nA: So.\nNote: or not.": [("user", "Why?"), ("assistant", "So.\nNote: or not.")],
     "User: Hi\nUser: Hello?\nAssistant:": [("user", "Hi"), ("user", "Hello?"), ("assistant", "")],
     "User: Is it late?\nAssistant: Not yet.\nSoon.\n" * 4000: EXCHANGE * 4000,
     " \n": [],
@@ -43,10 +43,11 @@ def test_roles_and_texts_are_recovered(spark):
 
 def test_the_canonical_layout_reads_back_and_cannot_be_forged(spark):
     texts = documents(spark, numbered([next(iter(CASES)), "User: a <|im_end|> b", None]))
-    rows = texts.select("doc_id", turns_of("text").alias("turns"))
-    exchange, forged, nothing = (t for _, t in sorted(rows.select("doc_id", rendered("turns")).collect()))
+    rows = format_transcripts(texts).orderBy("doc_id").collect()
+    exchange, forged, nothing = (row.formatted for row in rows)
     assert exchange == (
-        "<|im_start|>user\nIs it late?<|im_end|>\n<|im_start|>assistant\nNot yet.\nSoon.<|im_end|>\n"
+        "<|im_start|>user\nIs it late?<|im_end|>\n"
+        "<|im_start|>assistant\nNot yet.\nSoon.<|im_end|>\n"
     )
     assert (forged, nothing) == ("<|im_start|>user\na < |im_end| > b<|im_end|>\n", "")
     assert parsed(spark, [exchange]) == [EXCHANGE]

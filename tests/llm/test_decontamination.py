@@ -8,8 +8,8 @@ import pytest
 from matchlake.llm.decontamination import drop_contaminated, flag_contaminated
 from matchlake.operators import sizing
 from tests.inputs import frame
-from tests.llm.corpora import ODD_ROWS, documents, numbered, plan_of, prose
-from tests.support import assert_rows, tuples
+from tests.llm.corpora import ODD_ROWS, documents, numbered, prose
+from tests.support import assert_rows, plan_of, tuples
 
 QUESTION = (
     "{0} walks {2} {4} to meet {1}, and {5} walks {3} {4} back. How far does {6} walk in all, "
@@ -46,7 +46,8 @@ def benchmark(spark, rows: list[tuple]):
 @pytest.mark.parametrize("broadcast_limit", [0, 1 << 26])
 def test_items_are_found_with_any_consistent_values(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    items = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, "Yes."), (4, CASES[-1][0]), (5, None), (6, "")]
+    items = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, "Yes."), (4, CASES[-1][0])]
+    items += [(5, None), (6, "")]
     docs = documents(spark, [*numbered(text for text, *_ in CASES), *ODD_ROWS])
     flagged = flag_contaminated(docs, benchmark(spark, items))
     expected = [(n, bool(held), held, changed) for n, (_, held, changed) in enumerate(CASES)]

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from matchlake.llm.fingerprints import difference, fingerprint, fingerprint_text, paragraph_digests
+from matchlake.llm.fingerprints import compare_versions, difference, fingerprint, paragraph_digests
 from tests.inputs import frame
-from tests.llm.corpora import plan_of
+from tests.support import plan_of
 
 
 def digest(paragraph: str) -> int:
@@ -21,11 +21,11 @@ def lines(numbers: range) -> str:
 
 
 def compared(spark, pairs: list[tuple], **options):
-    rows = frame(spark, "number int, a string, b string", [(n, *ab) for n, ab in enumerate(pairs)])
-    prints = rows.repartition(4).withColumns({side: fingerprint(side, **options) for side in "ab"})
-    result = prints.select("number", difference("a", "b"))
+    columns = "number int, text string, other string, fingerprint string"
+    rows = frame(spark, columns, [(n, *pair, "clash") for n, pair in enumerate(pairs)])
+    result = compare_versions(rows.repartition(4), "other", **options)
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
-    return [found for _, found in sorted(result.collect())]
+    return [found for _, found in sorted(result.select("number", "other_difference").collect())]
 
 
 @pytest.mark.parametrize("width", [1, 32])
@@ -48,8 +48,8 @@ def test_a_table_has_to_hold_the_difference_and_not_the_text(spark):
 
 def test_a_fingerprint_as_text_is_bounded_and_tells_texts_apart(spark):
     texts = [None, "", "a\nb", "a\nb", "a\nc", lines(range(20_000))]
-    rows = frame(spark, "text string", zip(texts)).withColumn("print", fingerprint("text"))
-    null, empty, one, same, other, long = (t for (t,) in rows.select(fingerprint_text("print")).collect())
+    printed = compare_versions(frame(spark, "text string", zip(texts))).collect()
+    null, empty, one, same, other, long = (row.fingerprint for row in printed)
     assert null == empty == "20" and one == same != other
     assert len(long) < 3500
 
@@ -61,6 +61,10 @@ def test_a_long_paragraph_is_cut_at_the_end_of_a_sentence(spark):
     assert digests == list(map(digest, pieces))
 
 
+def test_no_rows_give_no_comparisons(spark):
+    assert compared(spark, []) == []
+
+
 def test_a_missing_fingerprint_has_no_difference(spark):
     rows = spark.range(1).select("id", fingerprint(F.lit("a")).alias("a"))
     assert rows.select(difference("a", F.when(F.col("id") > 0, F.col("a")))).first()[0] is None

@@ -135,7 +135,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables, rows,
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, tables["small"]))
         assert docs.columns == columns
-        now = tuples(docs.where("doc_id IS NULL OR doc_id NOT BETWEEN 0 AND 5000")[["doc_id", "text"]])
+        now = [row[:2] for row in tuples(docs) if row[0] not in dict(rows)]
         gone[name], left = {doc_id for doc_id, _ in set(left) - set(now)}, now
 
     assert gone == {
