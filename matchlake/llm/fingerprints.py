@@ -41,7 +41,8 @@ def compare_versions(docs: DataFrame, *versions: str, **options: int) -> DataFra
         f"{name}_difference": difference("fingerprint", f"{name}_fingerprint") for name in versions
     }
     printed = docs.withColumns({name: fingerprint(of, **options) for name, of in prints.items()})
-    return printed.withColumns(differences | {name: fingerprint_text(name) for name in prints})
+    compared = printed.withColumns(differences)
+    return compared.withColumns({name: fingerprint_text(name) for name in prints})
 
 
 def paragraph_digests(text: ColumnOrName, paragraph_chars: int = PARAGRAPH_CHARS) -> Column:
