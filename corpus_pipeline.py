@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, handing them on as Parquet in the shared folder."""
+    """Apply all stages to ``documents``, handing the rows on as Parquet in the shared folder."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
