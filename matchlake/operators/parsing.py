@@ -5,6 +5,8 @@ whatever follows the first value, and reads any value into a text field. Here te
 only if it is one complete JSON object, and a field of the wrong type is null.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
@@ -15,9 +17,11 @@ from matchlake.schemas import BOOLEAN, STRING, record
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _FAULT = "_matchlake_fault"
 
-# Text is parsed inside this frame, whose last field is reached only if the text is complete.
-_FRAME_START = '{"value":['
-_FRAME_END = '],"_matchlake_complete":true}'
+# Text is parsed as the first element of an array whose second is a seal, reached only after whole
+# text. Both go by a name that no text can know, so one that closes the array cannot reopen it.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+_FRAME_START = f'{{"{_SEAL}":['
+_FRAME_END = f',{{"{_SEAL}":true}}]}}'
 
 
 def parse_json(
@@ -29,9 +33,10 @@ def parse_json(
     mistyped field from broken syntax. Works on streams.
     """
     texts = rows.withColumn("_text", as_column(text))
-    clean = f"_framed._matchlake_complete AND _framed.{_FAULT} IS NULL AND size(_framed.value) = 1"
+    elements = f"_framed.{_SEAL}"
+    clean = f"_framed.{_FAULT} IS NULL AND size({elements}) = 2 AND get({elements}, 1).{_SEAL}"
     well_formed = f"to_json({_parse_framed(StructType())}) = '{_FRAME_START}{{}}{_FRAME_END}'"
-    value = _decode("get(_framed.value, 0)", schema)
+    value = _decode_fields(f"get({elements}, 0)", schema)
     if _wire_type(schema, by_element=True) == _wire_type(schema):
         value = f"IF({clean} OR {well_formed}, {value}, NULL)"
     else:
@@ -44,8 +49,8 @@ def parse_json(
     )
 
 
-def _parse_framed(wire_type: DataType) -> str:
-    frame = record(value=ArrayType(wire_type), _matchlake_complete=BOOLEAN, **{_FAULT: STRING})
+def _parse_framed(wire_type: StructType) -> str:
+    frame = record(**{_SEAL: ArrayType(record(wire_type, **{_SEAL: BOOLEAN})), _FAULT: STRING})
     return _from_json(f"concat('{_FRAME_START}', _text, '{_FRAME_END}')", frame)
 
 
@@ -78,12 +83,7 @@ def _decode(value: str, data_type: DataType, by_element: bool = False) -> str:
     if isinstance(data_type, StringType):
         return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS STRING), NULL)"
     if isinstance(data_type, StructType):
-        fields = ", ".join(
-            f"{text_literal(field.name)}, "
-            + _decode(f"{value}.{quoted(field.name)}", field.dataType, by_element)
-            for field in data_type
-        )
-        return f"IF({value} IS NULL, NULL, named_struct({fields}))"
+        return _decode_fields(value, data_type, by_element)
     element_type = data_type.elementType
     if not by_element:
         element = _decode("element", element_type)
@@ -96,6 +96,15 @@ def _decode(value: str, data_type: DataType, by_element: bool = False) -> str:
     return f"transform({value}, element -> {element})"
 
 
+def _decode_fields(value: str, schema: StructType, by_element: bool = False) -> str:
+    fields = ", ".join(
+        f"{text_literal(field.name)}, "
+        + _decode(f"{value}.{quoted(field.name)}", field.dataType, by_element)
+        for field in schema
+    )
+    return f"IF({value} IS NULL, NULL, named_struct({fields}))"
+
+
 def _from_json(text: str, schema: StructType) -> str:
     options = f"map({_STRICT}, 'columnNameOfCorruptRecord', '{_FAULT}')"
     return f"from_json({text}, {text_literal(schema.json())}, {options})"

@@ -1,6 +1,7 @@
 """Change messages: JSON envelopes around the before and after image of one source row."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Sequence
 
@@ -35,6 +36,9 @@ INSERT, SNAPSHOT_READ, UPDATE, DELETE = "c", "r", "u", "d"
 ROW_CHANGES = (INSERT, SNAPSHOT_READ, UPDATE, DELETE)
 
 _SAMPLED_MESSAGES = 16
+_PAYLOAD_KEY = b'"payload"'
+# Spark's parser refuses nesting and numbers from 1,000 and names from 50,000 on; Python's does not.
+_BEYOND_PARSER_LIMITS = re.compile(rb"^(?:[^\[{]*+[\[{]){990}|[0-9.eE+-]{990}|^.{50000}", re.DOTALL)
 
 
 def parse_changes(
@@ -64,7 +68,7 @@ def parse_changes(
 def usual_schema_block(messages: DataFrame) -> bytes | None:
     """How most of a few ``messages`` open: ``{"schema":...,``, checked to be well-formed."""
     sample = messages.select("msg_value").dropna().take(_SAMPLED_MESSAGES)
-    openings = Counter(bytes(value).partition(b'"payload"')[0] for (value,) in sample)
+    openings = Counter(bytes(value).partition(_PAYLOAD_KEY)[0] for (value,) in sample)
     return next((block for block, _ in openings.most_common() if _is_schema_block(block)), None)
 
 
@@ -72,16 +76,16 @@ def envelope_text(messages: DataFrame, schema_block: bytes | None = None) -> Col
     """``msg_value`` as text, less any schema block that equals a well-formed one byte for byte.
 
     The connector repeats this block in every message, and it is five sixths of the bytes.
-    Comparing it costs far less than parsing it, and changes neither a message's payload nor
-    whether it is readable. Messages that open in any other way are left whole, and those that
-    are not UTF-8 give null.
+    Comparing it costs far less than parsing it, and where the payload follows it, dropping it
+    changes neither that nor whether the message is readable. Messages that open in any other way
+    are left whole, and those that are not UTF-8 give null.
     """
     if schema_block is None and not messages.isStreaming:
         schema_block = usual_schema_block(messages)
     text = F.col("msg_value").cast("string")
     if schema_block:
         rest = F.substr("msg_value", F.lit(len(schema_block) + 1)).cast("string")
-        has_block = text.startswith(schema_block.decode())
+        has_block = text.startswith((schema_block + _PAYLOAD_KEY).decode())
         text = F.when(has_block, F.concat(F.lit("{"), rest)).otherwise(text)
     return F.try_validate_utf8(text)
 
@@ -135,6 +139,8 @@ def _is_schema_block(opening: bytes) -> bool:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    if _BEYOND_PARSER_LIMITS.search(opening):
+        return False
     try:
         text = opening.decode() + '"payload":null}'
         fields = json.loads(text, object_pairs_hook=list, parse_constant=refuse)

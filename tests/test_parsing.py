@@ -54,7 +54,8 @@ def damaged_copies(text: bytes) -> list[bytes]:
     """``text`` cut at every byte, short of every byte, and with something after its end."""
     cut = [text[:end] for end in range(len(text))]
     holed = [text[:gap] + text[gap + 1 :] for gap in range(len(text))]
-    return cut + holed + [text + tail for tail in (b" \n", b"}", b"]", b",", b"x", text)]
+    tails = [b" \n", b"}", b"]", b",", b"x", text, b'],"x":[0', b'],"x":[{}', b',{}],"x":[0', b"]}"]
+    return cut + holed + [text + tail for tail in tails]
 
 
 @pytest.mark.parametrize("schema", [FLAT, NESTED], ids=["flat", "nested"])
@@ -76,7 +77,8 @@ def test_a_long_text_is_read_to_its_end(spark):
 def test_skipping_the_schema_block_changes_no_result(spark):
     sound = insert(0)["msg_value"]
     other_block = envelope("u", source_row(), source_row(hero_id=2)) | {"schema": None}
-    values = [sound] * 20 + [None, other_block, *damaged_copies(sound)]
+    dangling_comma = sound.partition(b'"payload"')[0] + b"}"
+    values = [sound] * 20 + [None, other_block, dangling_comma, *damaged_copies(sound)]
     messages = frame(spark, MESSAGE, [message(place, value) for place, value in enumerate(values)])
 
     assert usual_schema_block(messages) == sound.partition(b'"payload"')[0]
@@ -85,7 +87,11 @@ def test_skipping_the_schema_block_changes_no_result(spark):
 
 @pytest.mark.parametrize(
     "opening",
-    [b'{"schema":{"cut":[,', b'{"schema":NaN,', b'{"schema":{"a":1,', b'{"schema":"\xff",', b"{"],
+    [
+        *[b'{"schema":{"cut":[,', b'{"schema":NaN,', b'{"schema":{"a":1,', b"{"],
+        b'{"schema":"\xff",',
+        pytest.param(b'{"schema":' + b"[" * 1200 + b"]" * 1200 + b",", id="too deep"),
+    ],
 )
 def test_an_opening_that_is_no_sound_schema_block_is_never_skipped(spark, opening):
     messages = frame(spark, MESSAGE, [message(1, opening + b'"payload":{"op":"c"}}')])
