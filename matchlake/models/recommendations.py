@@ -1,91 +1,61 @@
-"""Suggesting heroes with a linear hero-to-hero model (Steck's EASE, 2019).
+"""Suggesting heroes by factorising who plays what (Hu, Koren and Volinsky, 2008).
 
-Each hero's presence in a player's pool is predicted from the player's other heroes. The weights
-follow in closed form from how often heroes occur together, so training is one pass over the pools,
-scoring is another, and the model's size depends on the roster alone.
+Players and heroes each get a short vector of tastes, fitted by Spark's alternating least squares.
+Every play of every hero is learned from, and neither side is ever gathered in one place.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.players import known_account, picked_hero
 from matchlake.models.training import training_condition
-from matchlake.operators.keyed import sum_per_key
+from matchlake.operators.ordering import with_position
+from matchlake.operators.reshape import no_rows
+from matchlake.operators.sizing import broadcast_if_small
+from matchlake.schemas import DOUBLE, INT, LONG, record
 from matchlake.sinks.table import store
 from matchlake.sources.matches import source_rows
 from matchlake.workspace import materialize, output_folder
 
 SUGGESTIONS = 5
-RIDGE = 200.0
-
-# Weights are learned for at most this many heroes, which bounds the broadcast at 32 MB. Any rarer
-# ones can still be suggested, by popularity, to a player who has tried the others.
-MODELLED_HEROES = 2048
+SUGGESTION = record(account_id=LONG, place=INT, hero_id=LONG, score=DOUBLE)
 
+TASTES = {"rank": 8, "maxIter": 8, "regParam": 0.1, "alpha": 1.0, "seed": 0}
 
-@dataclass(frozen=True)
-class TasteModel:
-    """``heroes`` by falling popularity, and the ``weights`` among the leading ones."""
+_ACCOUNTS_PER_BLOCK = 100_000
 
-    heroes: np.ndarray
-    weights: np.ndarray
 
-
-def hero_pools(rows: DataFrame) -> DataFrame:
-    """Each known account's ``pool``: its heroes, each with its number of plays."""
+def hero_plays(rows: DataFrame) -> DataFrame:
+    """Each known account's heroes, with the number of matches in which it ``plays`` them."""
     return (
         rows.where(known_account() & picked_hero())
         .groupBy("account_id", "hero_id")
         .agg(F.count_distinct("match_id").alias("plays"))
-        .groupBy("account_id")
-        .agg(F.collect_list(F.struct("hero_id", "plays")).alias("pool"))
     )
 
 
-def learn_tastes(pools: DataFrame, modelled_heroes: int = MODELLED_HEROES) -> TasteModel:
-    largest_pool = pools.agg(F.max(F.size("pool"))).first()[0] or 0
-    popular = (
-        sum_per_key(pools.select(F.inline("pool")), ["hero_id"])
-        .orderBy(F.desc("plays"), "hero_id")
-        .limit(max(modelled_heroes, largest_pool + SUGGESTIONS))
+def recommend(plays: DataFrame) -> DataFrame:
+    """For each account in the stored ``plays``, the best scoring heroes that it has not played."""
+    accounts, account_count = _numbered(plays, "account_id", "user")
+    if not account_count:
+        return no_rows(plays.sparkSession, SUGGESTION)
+    heroes = broadcast_if_small(_numbered(plays, "hero_id", "item")[0])
+    ratings = materialize(plays.join(heroes, "hero_id").join(accounts, "account_id"))
+    blocks = account_count // _ACCOUNTS_PER_BLOCK + 2
+    factoriser = ALS(implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, **TASTES)
+    model = factoriser.fit(ratings.withColumn("rating", F.log1p("plays")))
+
+    pools = ratings.groupBy("user", "account_id").agg(F.collect_list("item").alias("pool"))
+    enough = pools.agg(F.max(F.size("pool"))).first()[0] + SUGGESTIONS
+    unplayed = F.filter("recommendations", lambda hero: ~F.array_contains("pool", hero["item"]))
+    return (
+        model.recommendForAllUsers(enough)
+        .join(pools, "user")
+        .select("account_id", F.posexplode(F.slice(unplayed, 1, SUGGESTIONS)))
+        .join(heroes, F.col("col.item") == heroes["item"])
+        .selectExpr("account_id", "pos + 1 AS place", "hero_id", "double(col.rating) AS score")
     )
-    heroes = np.array([hero_id for hero_id, _ in popular.collect()], dtype=np.int64)
-    together = _co_occurrence(pools, heroes[:modelled_heroes])
-    # Inverted by eigenvalues: OpenBLAS's threaded ``inv`` can hang in a process that has forked.
-    values, vectors = np.linalg.eigh(together)
-    precision = (vectors / (values + RIDGE)) @ vectors.T
-    return TasteModel(heroes, np.eye(len(together)) - precision / np.diag(precision))
-
-
-def recommend(pools: DataFrame, model: TasteModel) -> DataFrame:
-    """The best scoring heroes outside each account's pool."""
-    heroes, play_counts = model.heroes, _play_counter(model.heroes)
-    shared_weights = pools.sparkSession.sparkContext.broadcast(model.weights)
-
-    def suggest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = shared_weights.value
-        for batch in batches:
-            plays = play_counts(batch)
-            scores = np.zeros_like(plays)
-            scores[:, : len(weights)] = np.log1p(plays[:, : len(weights)]) @ weights
-            scores[plays > 0] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :SUGGESTIONS]
-            accounts, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            yield pa.record_batch(
-                {
-                    "account_id": batch["account_id"].to_numpy()[accounts],
-                    "place": places.astype(np.int32) + 1,
-                    "hero_id": heroes[best[accounts, places]],
-                    "score": scores[accounts, best[accounts, places]],
-                }
-            )
-
-    return pools.mapInArrow(suggest, "account_id BIGINT, place INT, hero_id BIGINT, score DOUBLE")
 
 
 def hero_recommendations(
@@ -93,41 +63,11 @@ def hero_recommendations(
 ) -> DataFrame:
     """Learn tastes from the training matches and store five unplayed heroes for each player."""
     rows = source_rows(spark, data_dir)
-    pools = materialize(hero_pools(rows.where(training_condition(rows))))
-    suggestions = recommend(pools, learn_tastes(pools))
+    suggestions = recommend(materialize(hero_plays(rows.where(training_condition(rows)))))
     return store(suggestions, f"{output_folder(spark, out_dir)}/recommendations")
 
 
-def _co_occurrence(pools: DataFrame, heroes: np.ndarray) -> np.ndarray:
-    """How many pools hold each pair of ``heroes``. A task sends one matrix, whatever it reads."""
-    size, play_counts = len(heroes), _play_counter(heroes)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros(size * size)
-        for batch in batches:
-            played = np.sign(play_counts(batch))
-            together += (played.T @ played).ravel()
-        cells = np.flatnonzero(together)
-        yield pa.record_batch({"cell": cells, "pools": together[cells]})
-
-    totals = sum_per_key(pools.mapInArrow(tally, "cell BIGINT, pools DOUBLE"), ["cell"]).toArrow()
-    matrix = np.zeros(size * size)
-    matrix[totals["cell"].to_numpy()] = totals["pools"].to_numpy()
-    return matrix.reshape(size, size)
-
-
-def _play_counter(heroes: np.ndarray):
-    """A function from a batch of pools to its matrix of plays, with a column per hero."""
-    by_id = np.argsort(heroes)
-
-    def play_counts(batch: pa.RecordBatch) -> np.ndarray:
-        entries = batch["pool"].flatten()
-        accounts = np.repeat(np.arange(len(batch)), batch["pool"].value_lengths().to_numpy())
-        hero_ids, counts = entries.field("hero_id").to_numpy(), entries.field("plays").to_numpy()
-        listed = np.isin(hero_ids, heroes)
-        columns = by_id[np.searchsorted(heroes, hero_ids[listed], sorter=by_id)]
-        plays = np.zeros((len(batch), len(heroes)))
-        plays[accounts[listed], columns] = counts[listed]
-        return plays
-
-    return play_counts
+def _numbered(plays: DataFrame, identifier: str, number: str) -> tuple[DataFrame, int]:
+    """The distinct ids, each with a ``number`` that fits the factoriser; and how many they are."""
+    ids, count = with_position(plays.select(identifier).distinct(), [identifier])
+    return ids.select(identifier, F.col("position").cast(INT).alias(number)), count

@@ -18,6 +18,7 @@ TRAINING_SHARE = Fraction(4, 5)
 QUALITY_FILE = "quality.json"
 
 _SCORE_BINS = 10_000
+_EVERY_TRAIT = (1 << 31) - 1
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +44,9 @@ class ModelRun:
 
     def fit(self, training: DataFrame, estimator: Estimator) -> PipelineModel:
         """Learn from one indicator per text in the array ``traits``; save the model, reload it."""
-        indicators = CountVectorizer(inputCol="traits", outputCol="features", binary=True)
+        indicators = CountVectorizer(
+            inputCol="traits", outputCol="features", binary=True, vocabSize=_EVERY_TRAIT
+        )
         Pipeline(stages=[indicators, estimator]).fit(training).save(self.model_path)
         logger.info("saved a model to %s", self.model_path)
         return PipelineModel.load(self.model_path)

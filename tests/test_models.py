@@ -10,6 +10,8 @@ from pyspark.ml import PipelineModel
 
 from matchlake.jobs import JOBS
 from matchlake.models.archetypes import assign_archetypes
+from matchlake.models.recommendations import recommend
+from matchlake.workspace import materialize
 from tests import brute_force as plain
 from tests.inputs import frame, source_row, write_tables
 from tests.support import assert_rows, exported_rows, tuples
@@ -154,6 +156,14 @@ def test_a_model_copes_with_next_to_no_data(spark, tmp_path_factory, outcome, jo
     assert all(isfinite(row[-1]) for row in found)
 
 
+def test_the_rarest_of_many_heroes_is_learned_and_suggested(spark):
+    common = [(100 + hero % 2 * 20 + n, hero, 5) for hero in range(1, 2995) for n in range(20)]
+    fans = [(fan, hero, 4) for fan in range(18) for hero in range(2995, 3001) if fan or hero < 3000]
+    plays = frame(spark, "account_id BIGINT, hero_id BIGINT, plays BIGINT", common + fans)
+    best = recommend(materialize(plays)).where("account_id = 0 AND place = 1")
+    assert_rows(best.select("hero_id"), [(3000,)])
+
+
 def test_the_saved_archetypes_assign_a_new_build(spark, tmp_path):
     rows = [source_row(item_0=style, item_1=style + 1, item_2=style + 2) for style in (10, 20)]
     data_dir = write_tables(tmp_path, match_data=rows)
