@@ -1,3 +1,10 @@
 """Change-data and match analytics for a team game, as PySpark jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the functions they use with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -33,6 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(_large_star(links))
 
 
+def joined_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: each node's least relative, once the links from ``a`` to ``b`` are added."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _local_stars(links: DataFrame) -> DataFrame:
     """Link each node straight to the least one that the links of the same task lead to."""
 
@@ -40,11 +49,7 @@ def _local_stars(links: DataFrame) -> DataFrame:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
             ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(chunk).columns])
             nodes, places = np.unique(ends, return_inverse=True)
-            (a, b), root = places.reshape(2, -1), np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = joined_roots(np.arange(len(nodes)), *places.reshape(2, -1))
             points_down = nodes[root] < nodes
             yield pa.record_batch({"node": nodes[points_down], "lesser": nodes[root][points_down]})
 

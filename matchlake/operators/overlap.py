@@ -2,26 +2,39 @@
 
 Groups of bounded size are paired directly, at a bounded cost per row. Larger ones are *crowds*,
 whose pairs could be far too many to list. Members who sit in just the same parts of the same crowds
-form a *band*, and one of them stands for all, so copies of one huge group cost a single pair.
+form a *band*, and one of them stands for all, so copies of one huge group cost a single pair. Bands
+are compared by their seats in tiles, and a tile reports only counts and links that span it.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations, groupby
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import bigint, fan_out, named, only_if, quotient
-from matchlake.operators.keyed import sum_per_key, top_per_group
+from matchlake.functions.columns import bigint, named, quotient
+from matchlake.operators.components import joined_roots
+from matchlake.operators.keyed import sum_per_key
 from matchlake.operators.lookup import attach, having_key, lacking_key
 from matchlake.operators.sizing import broadcast_if_small
+from matchlake.schemas import LONG, record
 from matchlake.workspace import materialize
 
 CROWD_SIZE = 64
-TILE_SIZE = 1024
+TILE_SIZE = 4096
+# A crowd is cut into at most this many strips, so a seat travels to at most so many tiles.
+MOST_STRIPS = 64
 
-# A member with more seats in crowds than this is a band alone, so no longer list is ever gathered.
+# A member with more seats in crowds than this is in no band, so no longer list is ever gathered.
 MOST_BAND_SEATS = 1024
 
+_BANDS_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class Partners:
@@ -61,9 +74,13 @@ def frequent_partners(
     regulars = seats.where(F.col("seats") >= times)
     if regulars.isEmpty():
         return listed
-    banded = _banded_partners(in_crowds, regulars, times, tile_size)
-    counts = sum_per_key(listed.counts.unionByName(banded.counts), ["member"])
-    return Partners(counts, listed.links.unionByName(banded.links))
+    has_few = F.col("seats") <= MOST_BAND_SEATS
+    seated = attach(in_crowds, regulars, ["member"])
+    found = [listed, _banded_partners(seated.where(has_few), times, tile_size)]
+    if not regulars.where(~has_few).isEmpty():
+        found.append(_listed_partners(_pairs_with(seated.where(~has_few), seated, times)))
+    counts = sum_per_key(reduce(DataFrame.unionByName, [each.counts for each in found]), ["member"])
+    return Partners(counts, reduce(DataFrame.unionByName, [each.links for each in found]))
 
 
 def _listed_partners(pairs: DataFrame) -> Partners:
@@ -72,46 +89,98 @@ def _listed_partners(pairs: DataFrame) -> Partners:
     return Partners(ends.groupBy("member").agg(F.count("*").alias("partners")), links)
 
 
-def _banded_partners(
-    in_crowds: DataFrame, regulars: DataFrame, times: int, tile_size: int
-) -> Partners:
+def _pairs_with(chosen: DataFrame, seated: DataFrame, times: int) -> DataFrame:
+    """The pairs that crowds alone make partners and of which at least one is ``chosen``."""
+    ones, others = (side.select("group", "part", "member") for side in (chosen, seated))
+    return (
+        ones.join(others.toDF("group", "part", "other"), ["group", "part"])
+        .where(F.col("member") != F.col("other"))
+        .groupBy(*named(a=F.least("member", "other"), b=F.greatest("member", "other")))
+        .agg(F.count_distinct("group").alias("crowds"))
+        .where(F.col("crowds") >= times)
+    )
+
+
+def _banded_partners(seated: DataFrame, times: int, tile_size: int) -> Partners:
     """The partners that crowds alone make.
 
-    If the leaders of two bands share enough crowds, everyone in one partners with everyone in the
-    other. The same goes for a band and itself.
+    If two bands share enough crowds, everyone in one partners with everyone in the other. The same
+    goes for a band and itself, so any band that is ``seated`` in enough crowds is linked within.
     """
-    bands = materialize(_bands(attach(in_crowds, regulars, ["member"])))
-    leaders = bands.where(F.col("member") == F.col("band"))
-    places = materialize(having_key(in_crowds, leaders.select("member")))
-    with_itself = leaders.where(F.col("band_size") > 1).select(*named(a="band", b="band"))
-    candidates = _crowd_candidates(places, times, tile_size).unionByName(with_itself).distinct()
-    linked = materialize(
-        _shared_crowds(candidates, places, regulars).where(F.col("crowds") >= times).drop("crowds")
+    signed = seated.groupBy("member").agg(
+        F.sort_array(F.collect_list(F.struct("group", "part"))).alias("places")
     )
+    signed = materialize(signed.where(F.size(F.array_distinct("places.group")) >= times))
+    bands = signed.groupBy("places").agg(*named(band=F.min("member"), size=F.count("*")))
+    bands = materialize(bands)
 
-    others = F.col("band_size") - (F.col("band") == F.col("other")).cast("int")
-    reach = (
-        linked.select(fan_out({"band": "a", "other": "b"}, {"band": "b", "other": "a"}))
-        .distinct()
-        .join(leaders.select(F.col("band").alias("other"), "band_size"), "other")
-        .groupBy("band")
-        .agg(F.sum(others).alias("partners"))
-    )
-    members = attach(bands, reach, ["band"])
-    to_leaders = members.select(*named(a="band", b="member"))
-    return Partners(members.select("member", "partners"), linked.unionByName(to_leaders))
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_bands(tile, times)
+
+    member = seated.schema["member"].dataType
+    met = _tiles(bands, times, tile_size).groupBy("group", "part", "low", "high")
+    met = materialize(met.applyInArrow(compare, record(band=member, root=member, partners=LONG)))
+    own = bands.select("band", (F.col("size") - 1).alias("partners"))
+    reach = sum_per_key(met.drop("root").unionByName(own), ["band"]).where("partners > 0")
+    members = attach(attach(signed, bands, ["places"]), reach, ["band"])
+    links = met.select(*named(a="band", b="root")).union(members.select("band", "member"))
+    return Partners(members.select("member", "partners"), links)
 
 
-def _bands(in_crowds: DataFrame) -> DataFrame:
-    """Each ``member`` with its ``band``, named after its least member, and the ``band_size``."""
-    is_short = F.col("seats") <= MOST_BAND_SEATS
-    places = F.sort_array(F.collect_list(only_if(is_short, F.struct("group", "part"))))
-    signed = in_crowds.groupBy("member", only_if(~is_short, "member").alias("alone")).agg(
-        places.alias("places")
+def _tiles(bands: DataFrame, times: int, tile_size: int) -> DataFrame:
+    """Each band in every tile of its strip, at each place that can be the first it shares.
+
+    A tile is where the strips ``low`` and ``high`` of one place meet.
+    """
+    last_chance = F.element_at(F.array_distinct("places.group"), -times)
+    seats = bands.select("*", F.inline("places")).where(F.col("group") <= last_chance)
+    last_strip = F.least(quotient("count", tile_size), bigint(MOST_STRIPS - 1))
+    return (
+        attach(seats, seats.groupBy("group", "part").count(), ["group", "part"])
+        .withColumn("strip", F.pmod(F.xxhash64("band"), last_strip + 1))
+        .withColumn("other", F.explode(F.sequence(bigint(0), last_strip)))
+        .select("*", *named(low=F.least("strip", "other"), high=F.greatest("strip", "other")))
     )
-    signature = ["alone", "places"]
-    bands = signed.groupBy(*signature).agg(*named(band=F.min("member"), band_size=F.count("*")))
-    return attach(signed, bands, signature).drop(*signature)
+
+
+def _compare_bands(tile: pa.Table, times: int) -> pa.Table:
+    """Each band's ``partners`` among those it first meets here, and a ``root`` that they share."""
+    [first] = tile[:1].to_pylist()
+    here, strips, sizes = (first["group"], first["part"]), tile["strip"], tile["size"].to_numpy()
+    lows, highs = (np.flatnonzero(strips.to_numpy() == first[side]) for side in ("low", "high"))
+    lows, highs = (np.array_split(side, len(side) // _BANDS_AT_ONCE + 1) for side in (lows, highs))
+    partners, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    others = [(b, _seatings(tile["places"].take(b))) for b in highs]
+    for a in lows:
+        own = _seatings(tile["places"].take(a))
+        for b, theirs in others:
+            shared, earlier = np.zeros((2, len(a), len(b)), np.int16)
+            for group, parts in own.keys() & theirs.keys():
+                is_there = np.bincount(theirs[group, parts], minlength=len(b)).astype(np.int16)
+                # By inclusion and exclusion, a group counts once however many parts are shared.
+                shared[own[group, parts]] += is_there if len(parts) % 2 else -is_there
+                if (group, parts[0]) < here:
+                    earlier[own[group, parts]] |= is_there
+            is_new = (a[:, None] < b) | (first["low"] < first["high"])
+            linked = (shared >= times) & (earlier == 0) & is_new
+            partners[a] += linked @ sizes[b]
+            partners[b] += sizes[a] @ linked
+            ends = np.nonzero(linked)
+            root = joined_roots(root, a[ends[0]], b[ends[1]])
+    found = pa.table({"band": tile["band"], "root": tile["band"].take(root), "partners": partners})
+    return found.filter(partners > 0)
+
+
+def _seatings(signatures: pa.ChunkedArray) -> dict[tuple, list[int]]:
+    """For each group and each set of its parts, the rows that sit in all of those."""
+    rows = defaultdict(list)
+    for row, places in enumerate(signatures.to_pylist()):
+        for group, seats in groupby(places, itemgetter("group")):
+            parts = [seat["part"] for seat in seats]
+            for size in range(len(parts)):
+                for some in combinations(parts, size + 1):
+                    rows[group, some].append(row)
+    return rows
 
 
 def _shared_groups(memberships: DataFrame) -> DataFrame:
@@ -129,31 +198,6 @@ def _shared_groups(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _crowd_candidates(in_crowds: DataFrame, times: int, tile_size: int) -> DataFrame:
-    """Pairs that might reach ``times`` through crowds alone.
-
-    The smallest of the crowds that such a pair shares is among neither member's ``times - 1``
-    largest, so those are set aside. The rest are joined in tiles, which spreads one crowd over
-    many tasks.
-    """
-    sizes = in_crowds.groupBy("group").agg(F.count("*").alias("size"))
-    sized = attach(in_crowds, sizes, ["group"])
-    own_crowds = sized.select("member", "group", "size").distinct()
-    largest = top_per_group(own_crowds, ["member"], [F.desc("size"), "group"], times - 1)
-    last_tile = quotient("size", tile_size)
-    tiled = sized.join(largest, ["member", "group"], "left_anti").select(
-        "group",
-        "part",
-        "member",
-        F.pmod(F.xxhash64("member"), last_tile + 1).alias("own_tile"),
-        F.explode(F.sequence(bigint(0), last_tile)).alias("other_tile"),
-    )
-    left = tiled.toDF("group", "part", "a", "tile_a", "tile_b")
-    right = tiled.toDF("group", "part", "b", "tile_b", "tile_a")
-    met = left.join(right, ["group", "part", "tile_a", "tile_b"])
-    return met.where(F.col("a") < F.col("b")).select("a", "b")
-
-
 def _shared_crowds(pairs: DataFrame, in_crowds: DataFrame, seats: DataFrame) -> DataFrame:
     """Count the ``crowds`` in which each pair shares a part.
 

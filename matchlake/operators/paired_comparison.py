@@ -3,6 +3,10 @@
 A contestant of strength s beats one of strength t with probability s / (s + t). Each is also
 credited with one win and one loss against strength 1, which fixes the scale and keeps the unbeaten
 finite. The strengths are those that make the outcomes most likely.
+
+Contestants are hashed into blocks. In each pass, one task per block finds its members' best
+strengths by Newton's method while those of all others stand still. That settles the close coupling
+within a block at once, so it takes far fewer passes than moving each contestant alone.
 """
 
 import math
@@ -12,79 +16,76 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import named
 from matchlake.workspace import materialize
 
-# The records of this many contestants fit a matrix of 8 MB, which is solved directly.
-DIRECT_LIMIT = 1024
+# The equations of this many contestants make a matrix of 2 MB.
+BLOCK_SIZE = 512
 TOLERANCE = 1e-10
 
 _MAX_STEPS = 1000
 
 
 def strengths(
-    records: DataFrame, direct_limit: int = DIRECT_LIMIT, tolerance: float = TOLERANCE
+    records: DataFrame, block_size: int = BLOCK_SIZE, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Each contestant's ``id``, ``meetings``, ``wins`` and ``strength``.
 
     ``records`` has ``id``, ``opponent``, ``wins`` and ``losses``, once from each side of a pair.
-    Beyond ``direct_limit`` contestants the records stay distributed and are iterated over.
     """
     records = materialize(records)
-    if records.select("id").distinct().count() <= direct_limit:
-        return _solve_directly(records, tolerance)
-    return _solve_by_passes(records, tolerance)
+    levels = records.select("id", F.lit(0.0).alias("level")).distinct()
+    blocks = max(math.ceil(levels.count() / block_size), 1)
+    # Blocks that all move at once overshoot each other, the more so the more there are.
+    stride, level = blocks / (2 * blocks - 1), F.col("level")
+
+    def solve(block: pa.Table) -> pa.Table:
+        return _solve_block(block, stride, tolerance)
+
+    for _ in range(_MAX_STEPS):
+        solved = materialize(
+            records.join(levels.toDF("id", "own"), "id")
+            .join(levels.toDF("opponent", "other"), "opponent")
+            .groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)))
+            .applyInArrow(solve, "id long, meetings long, wins long, level double, move double")
+        )
+        # Moving everyone alike changes only the meetings with strength 1, which no block can see.
+        shift, move = solved.agg(
+            F.zeroifnull(F.log(F.sum(1 / (1 + F.exp(level))) / F.sum(1 / (1 + F.exp(-level))))),
+            F.zeroifnull(F.max(F.abs("move"))),
+        ).first()
+        if max(abs(shift), move) < tolerance:
+            return solved.select("id", "meetings", "wins", F.exp(level).alias("strength"))
+        levels = solved.select("id", level + shift)
+    raise ArithmeticError("the strengths did not converge")
 
 
-def _solve_directly(records: DataFrame, tolerance: float) -> DataFrame:
-    """Newton's method on the logarithms of the strengths."""
-    pairs = records.toArrow()
-    ids, rows = np.unique(pairs["id"].to_numpy(), return_inverse=True)
-    wins = np.zeros((len(ids), len(ids)), dtype=np.int64)
-    wins[rows, np.searchsorted(ids, pairs["opponent"].to_numpy())] = pairs["wins"].to_numpy()
-    meetings = wins + wins.T
+def _solve_block(records: pa.Table, stride: float, tolerance: float) -> pa.Table:
+    """Take the logarithms of one block's strengths ``stride`` of the way to their best values."""
+    records = records.sort_by("id")
+    wins, losses, own, other, opponents = (
+        records[name].to_numpy() for name in ("wins", "losses", "own", "other", "opponent")
+    )
+    ids, firsts, rows = np.unique(records["id"].to_numpy(), return_index=True, return_inverse=True)
+    within = np.isin(opponents, ids)
+    columns, level, other = np.searchsorted(ids, opponents[within]), own[firsts], other.copy()
 
-    level = np.zeros(len(ids))
     for _ in range(_MAX_STEPS):
-        chance = 1 / (1 + np.exp(level - level[:, None]))
+        other[within] = level[columns]
+        to_win, to_lose = (1 / (1 + np.exp(sign * (other - level[rows]))) for sign in (1, -1))
         against_unit = 1 / (1 + np.exp(-level))
-        surprise = wins * chance.T
         # Surprises cancel between the sides of a pair. Summing them exactly keeps their error
         # from drowning the one extra win and loss that set the scale.
-        slope = [math.fsum(row) for row in surprise - surprise.T] + (1 - 2 * against_unit)
-        coupling = meetings * chance * chance.T
-        curvature = np.diag(coupling.sum(axis=1) + 2 * against_unit * (1 - against_unit)) - coupling
+        surprises = np.split(wins * to_lose - losses * to_win, firsts[1:])
+        slope = list(map(math.fsum, surprises)) + (1 - 2 * against_unit)
+        coupling = (wins + losses) * to_win * to_lose
+        curvature = np.diag(np.bincount(rows, coupling) + 2 * against_unit * (1 - against_unit))
+        curvature[rows[within], columns] -= coupling[within]
         step = np.linalg.solve(curvature, slope)
-        length = np.abs(step).max(initial=0)
+        length = np.abs(step).max()
         level += step / max(1, 2 * length)
         if length < tolerance:
-            totals = {"meetings": meetings.sum(axis=1), "wins": wins.sum(axis=1)}
-            rated = pa.table({"id": ids, **totals, "strength": np.exp(level)})
-            return records.sparkSession.createDataFrame(rated)
-    raise ArithmeticError("the strengths did not converge")
-
-
-def _solve_by_passes(records: DataFrame, tolerance: float) -> DataFrame:
-    """Newman's fixed-point iteration (2023), damped, with the scale corrected after each pass."""
-    wins, losses, own, other, strength = map(F.col, ("wins", "losses", "own", "other", "strength"))
-    totals = {"meetings": F.sum(wins + losses), "wins": F.sum(wins)}
-    earned = 1 / (own + 1) + F.sum(wins * other / (own + other))
-    conceded = 1 / (own + 1) + F.sum(losses / (own + other))
-    rated = records.groupBy("id").agg(*named(**totals, strength=F.lit(1.0)))
-    for _ in range(_MAX_STEPS):
-        current = rated.select("id", "strength")
-        proposed = materialize(
-            records.join(current.toDF("id", "own"), "id")
-            .join(current.toDF("opponent", "other"), "opponent")
-            .groupBy("id", "own")
-            .agg(*named(**totals, strength=F.sqrt(own * earned / conceded)))
-        )
-        scale, least, greatest = proposed.agg(
-            F.sum(1 / (strength + 1)) / F.sum(strength / (strength + 1)),
-            F.min(strength / own),
-            F.max(strength / own),
-        ).first()
-        rated = proposed.select("id", *totals, (strength * scale).alias("strength"))
-        if max(abs(ratio - 1) for ratio in (scale, least, greatest)) < tolerance:
-            return rated
-    raise ArithmeticError("the strengths did not converge")
+            break
+    move = level - own[firsts]
+    totals = {"meetings": wins + losses, "wins": wins}
+    totals = {name: np.add.reduceat(values, firsts) for name, values in totals.items()}
+    return pa.table({"id": ids, **totals, "level": own[firsts] + stride * move, "move": move})

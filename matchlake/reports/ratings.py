@@ -1,19 +1,17 @@
 """Ratings of heroes and of players that allow for the strength of their opponents."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import agreed, bigint, named, only_if
+from matchlake.files import Folder
+from matchlake.functions.columns import agreed, named, only_if
 from matchlake.functions.players import known_account, on_radiant
 from matchlake.functions.time import utc_week
-from matchlake.operators.keyed import sum_per_key
 from matchlake.operators.lookup import attach
 from matchlake.operators.paired_comparison import strengths
+from matchlake.operators.reshape import no_rows
 from matchlake.reports.heroes import hero_matchups
 from matchlake.schemas import DATE, DOUBLE, LONG, record
-from matchlake.sinks.table import Table
 from matchlake.sources.matches import source_rows
 from matchlake.workspace import materialize, scratch_folder
 
@@ -25,6 +23,7 @@ TENFOLD_LEAD = 400
 
 # ``edge`` is the rating minus the initial one, so a newcomer needs no row.
 _STANDING = record(account_id=LONG, week_start=DATE, matches=LONG, edge=DOUBLE)
+_NEVER = -1
 
 
 def hero_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +36,22 @@ def hero_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_weekly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute known players' Elo ratings week by week, each week from the one before.
 
-    Only the weeks are sequential. Each reads its own folder of seats and writes the standings of
-    all players, so a lost executor costs part of one week at most.
+    Only weeks that share a player wait for each other; all that are ready run together as one
+    stage. A stage writes just its own players' standings, each filed under the stage that needs it
+    next, so a standing is written once and read once however long its player stays away.
     """
-    seats = materialize(_rated_seats(source_rows(spark, data_dir)), partition_by=["week_start"])
-    standings = Table(spark, scratch_folder(spark), _STANDING)
-    for (week,) in sorted(seats.select("week_start").distinct().collect()):
-        standings.replace(_after_week(standings.read(), seats, week))
+    seats = materialize(_rated_seats(source_rows(spark, data_dir)))
+    seats, stages = _in_stages(seats)
+    standings = Folder(spark, scratch_folder(spark))
+    for stage in range(stages):
+        inbox, before = f"next_stage={stage}", no_rows(spark, _STANDING)
+        if standings.contains(inbox):
+            before = spark.read.schema(_STANDING).parquet(f"{standings.path}/{inbox}")
+        after = _after_weeks(before, seats.where(F.col("stage") == stage))
+        after.write.partitionBy("next_stage").parquet(standings.path, mode="append")
+    written = spark.read.schema(_STANDING).parquet(standings.path)
     rating = (INITIAL_RATING + F.col("edge")).alias("rating")
-    active = standings.written_since(0).where(F.col("matches") > 0)
-    return active.select("account_id", "week_start", "matches", rating)
+    return written.select("account_id", "week_start", "matches", rating)
 
 
 def _rated_seats(rows: DataFrame) -> DataFrame:
@@ -67,20 +72,37 @@ def _rated_seats(rows: DataFrame) -> DataFrame:
     return attach(seats, matches, ["match_id"]).select("match_id", "account_id", won, "week_start")
 
 
-def _after_week(standings: DataFrame, seats: DataFrame, week: date) -> DataFrame:
+def _in_stages(seats: DataFrame) -> tuple[DataFrame, int]:
+    """``seats`` with their ``stage`` and their account's ``next_stage``; and how many stages.
+
+    What is collected and broadcast is a row for each week.
+    """
+    in_order = Window.partitionBy("account_id").orderBy("week_start")
+    visits = seats.select("account_id", "week_start").distinct()
+    waits = visits.withColumn("last_week", F.lag("week_start").over(in_order))
+    waits, stages = waits.groupBy("week_start").agg(F.collect_set("last_week")), {}
+    for week, awaited in sorted(waits.collect()):
+        stages[week] = max((stages[earlier] + 1 for earlier in awaited), default=0)
+    schedule = seats.sparkSession.createDataFrame(stages.items(), "week_start DATE, stage INT")
+    staged = visits.join(F.broadcast(schedule), "week_start")
+    staged = staged.withColumn("next_stage", F.lead("stage", default=_NEVER).over(in_order))
+    staged_seats = attach(seats, staged, ["account_id", "week_start"])
+    return materialize(staged_seats, partition_by=["stage"]), len(set(stages.values()))
+
+
+def _after_weeks(standings: DataFrame, played: DataFrame) -> DataFrame:
+    """The standings of the accounts in ``played``, in which each has just one week."""
     won, stake = F.col("won"), F.col("stake")
-    played = seats.where(F.col("week_start") == week).drop("week_start")
-    before = standings.select("account_id", bigint(0).alias("matches"), "edge")
-    winners, losers = (
-        F.coalesce(F.avg(only_if(side, F.zeroifnull("edge"))), F.lit(0)) for side in (won, ~won)
-    )
-    stakes = (
-        played.join(before, "account_id", "left")
-        .groupBy("match_id")
-        .agg((K_FACTOR / (1 + F.pow(10, (winners - losers) / TENFOLD_LEAD))).alias("stake"))
+    rated = attach(played, standings.select("account_id", "edge"), ["account_id"], "left")
+    edge = F.zeroifnull("edge")
+    winners, losers = (F.zeroifnull(F.avg(only_if(side, edge))) for side in (won, ~won))
+    stakes = rated.groupBy("match_id").agg(
+        (K_FACTOR / (1 + F.pow(10, (winners - losers) / TENFOLD_LEAD))).alias("stake")
     )
-    gains = attach(played, stakes, ["match_id"]).select(
-        "account_id", *named(matches=bigint(1), edge=F.when(won, stake).otherwise(-stake))
+    gain = F.sum(F.when(won, stake).otherwise(-stake))
+    return (
+        attach(rated, stakes, ["match_id"])
+        .groupBy("account_id", "week_start", "next_stage")
+        .agg(*named(matches=F.count("*"), edge=F.min(edge) + gain))
+        .hint("rebalance", "next_stage")
     )
-    after = sum_per_key(before.unionByName(gains), ["account_id"])
-    return after.withColumn("week_start", F.lit(week))

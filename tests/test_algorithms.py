@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, groupby
+from math import comb
 from random import Random
 
 import pytest
@@ -14,7 +15,7 @@ from matchlake.operators.itemsets import frequent_sets
 from matchlake.operators.neighbours import nearest_sets
 from matchlake.operators.ordering import with_position
 from matchlake.operators.overlap import Partners, frequent_partners
-from matchlake.operators.paired_comparison import strengths
+from matchlake.operators.paired_comparison import TOLERANCE, strengths
 from matchlake.operators.temporal import attach_next, merge_spans, summarize_following
 from matchlake.plans.history import state_at, version_history
 from matchlake.reports.players import streaks
@@ -142,6 +143,16 @@ def test_copies_of_a_huge_group_are_not_paired_up(spark):
     assert found.links.count() <= 50_001
 
 
+def test_huge_groups_with_mixed_parts_give_counts_without_listing_pairs(spark):
+    members, groups = 2048, 11
+    ids = spark.range(members * groups)
+    seats = ids.selectExpr(f"int(id % {groups}) AS group", f"id DIV {groups} AS member")
+    found = frequent_partners(seats.selectExpr("*", "getbit(member, group) AS part"), 3, 64, 500)
+    partners = sum(comb(groups, shared) for shared in range(3, groups))
+    assert_rows(found.counts.groupBy("partners").count(), [(partners, members)])
+    assert found.links.count() < 4 * members * groups
+
+
 def test_frequent_sets_of_every_size_are_found(spark):
     random = Random(7)
     baskets = [(sorted(random.sample(range(9), random.randrange(7))), 1) for _ in range(180)]
@@ -176,15 +187,15 @@ def test_neighbours_are_near_the_best_even_from_small_blocks(spark):
     assert sum(row[3] for row in found) >= 0.9 * best
 
 
-@pytest.mark.parametrize(("direct_limit", "tolerance"), [(10, 1e-10), (0, 1e-3)])
-def test_strengths_solve_their_equations_by_either_method(spark, direct_limit, tolerance):
+@pytest.mark.parametrize("block_size", [2, 512])
+def test_strengths_solve_their_equations_in_blocks_of_any_size(spark, block_size):
     beat = Counter({(1, 2): 6, (2, 1): 2, (2, 3): 3, (3, 1): 1, (4, 1): 2, (8, 9): 1, (9, 8): 1})
     pairs = {pair for a, b in beat for pair in ((a, b), (b, a))}
     records = [(a, b, beat[a, b], beat[b, a]) for a, b in pairs]
     rows = frame(spark, "id BIGINT, opponent BIGINT, wins BIGINT, losses BIGINT", records)
-    rated = {row[0]: row[3] for row in tuples(strengths(rows, direct_limit, tolerance))}
+    rated = {row[0]: row[3] for row in tuples(strengths(rows, block_size))}
     assert rated.keys() == {1, 2, 3, 4, 8, 9}
-    assert max(strength_errors(beat, rated)) < 10 * tolerance
+    assert max(strength_errors(beat, rated)) < 10 * TOLERANCE
 
 
 @pytest.mark.parametrize("blocks", ["1", "60"])

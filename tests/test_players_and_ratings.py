@@ -61,6 +61,15 @@ def test_weekly_ratings(spark, tables, outcome, inputs):
     assert_rows(found, expected)
 
 
+def test_weeks_without_a_shared_player_run_together_and_no_standing_is_copied(spark, tmp_path):
+    weeks = [source_row(account_id=n, match_id=n, start_time=n * 7 * 86_400) for n in range(60)]
+    comeback = source_row(account_id=0, match_id=99)
+    rated = player_weekly_ratings(spark, write_tables(tmp_path, match_data=[*weeks, comeback]))
+    assert_rows(rated.groupBy("rating").count(), [(1516.0, 60), (1516 + 32 / (1 + 10**0.04), 1)])
+    assert len(rated.inputFiles()) == 3
+    assert spark.read.parquet(*rated.inputFiles()).count() == 61
+
+
 @on_two_inputs
 def test_hero_strengths(spark, tables, inputs):
     beat = Counter()
