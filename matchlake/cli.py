@@ -7,11 +7,13 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from matchlake.files import Folder
 from matchlake.jobs import JOBS
 from matchlake.operators.path_spec import reshape
 from matchlake.plans.day_table import day_rows_from_raw
@@ -19,11 +21,17 @@ from matchlake.plans.dictionaries import deploy_pulls
 from matchlake.plans.serving_upkeep import backfill
 from matchlake.schemas import INPUT_TABLES, SERVING_ROW, SOURCE_ROW
 from matchlake.session import build_session
-from matchlake.sinks.database import DatabaseTable
+from matchlake.sinks.database import (
+    FILE_BYTES_PER_BATCH,
+    MESSAGES_PER_BATCH,
+    DatabaseTable,
+    PlainDatabaseTable,
+)
 from matchlake.sinks.keyed_table import open_table
 from matchlake.sources.database import Database
 from matchlake.sources.dictionaries import HEROES, ITEMS
 from matchlake.sources.documents import documents_of_messages, read_landing_folder
+from matchlake.sources.samples import payload_schema_of, saved_schema
 from matchlake.sources.tables import stream_parquet
 from matchlake.sources.topic import START_POSITIONS, FileTopic, KafkaTopic
 from matchlake.streaming.archive import ArchiveJob
@@ -35,6 +43,7 @@ from matchlake.streaming.job import DEFAULT_INTERVAL, StreamJob
 from matchlake.streaming.landing import LandingFeed
 from matchlake.streaming.quarantine import QuarantineJob
 from matchlake.streaming.redelivery import AppendOnceJob, RedeliveryFilter
+from matchlake.streaming.sampled_serving import SampledServingJob, sampled_serving_row
 from matchlake.streaming.serving import LogOrderServingJob, ServingJob, ServingTargets
 from matchlake.streaming.sessions import PlayerSessions
 from matchlake.streaming.standings import HeroStandings
@@ -71,14 +80,19 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def serve(spark: SparkSession, args: Namespace) -> None:
-    """Stream the change topic into the keyed and the append-only serving table."""
+    """Stream the change topic into the keyed and the append-only table, and any dashboard."""
+    kind, row = LogOrderServingJob if args.log_order else ServingJob, SERVING_ROW
+    if payload := saved_schema(Folder(spark, args.out), lambda: _given_schema(args)):
+        if args.log_order:
+            raise SystemExit("--log-order cannot be used with a sampled schema")
+        kind, row = partial(SampledServingJob, payload=payload), sampled_serving_row(payload)
     targets = ServingTargets(
         keyed=args.keyed,
-        appended=_database_table(spark, args, SERVING_ROW),
+        appended=_database_table(spark, args, row),
         checkpoint=args.checkpoint,
         keyed_partitions=args.partition_by,
+        panels=f"{args.out}/panels" if args.dashboard else None,
     )
-    kind = LogOrderServingJob if args.log_order else ServingJob
     job = kind(spark, args.out, args.dictionaries, targets, last_batch_wins=args.last_batch_wins)
     if args.backfill:
         job.backfill(spark.read.parquet(args.backfill))
@@ -109,14 +123,14 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 def check_capture(spark: SparkSession, args: Namespace) -> None:
     """Watch for fetched matches whose rows do not reach the topic within ten minutes."""
     job = CaptureCheck(spark, args.out)
-    documents = _documents(spark, args, as_stream=True)
+    documents = _document_stream(spark, args)
     _drive(job, fetches_and_messages(documents, _topic_stream(job, args)), args)
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Append the player rows of match documents to the source table as they arrive."""
     job = LandingFeed(spark, args.out, _database_table(spark, args, SOURCE_ROW))
-    _drive(job, _documents(spark, args, as_stream=True), args)
+    _drive(job, _document_stream(spark, args, **_source_options(args)), args)
 
 
 def backfill_database(spark: SparkSession, args: Namespace) -> None:
@@ -130,7 +144,7 @@ def backfill_database(spark: SparkSession, args: Namespace) -> None:
 def feed_days(spark: SparkSession, args: Namespace) -> None:
     """Stream match documents into the day table."""
     job = DayFeed(spark, args.out, args.dictionaries)
-    _drive(job, _documents(spark, args, as_stream=True), args)
+    _drive(job, _document_stream(spark, args), args)
 
 
 def day_rows(spark: SparkSession, args: Namespace) -> None:
@@ -183,14 +197,18 @@ def build_parser() -> ArgumentParser:
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
     )
 
-    options = command(serve, _topic_options, _dictionary_option, _stream_options, _database_options)
+    options = command(serve, _topic_options, _dictionary_option, _stream_options, _target_options)
     options.add_argument("--keyed", help="folder of the keyed table (default: OUT/keyed)")
     options.add_argument("--checkpoint", help="checkpoint folder (default: OUT/checkpoint)")
     options.add_argument("--partition-by", nargs="+", default=(), metavar="COLUMN")
     options.add_argument("--last-batch-wins", action="store_true", help="even with an older start")
-    options.add_argument("--log-order", action="store_true", help="settle ties by log position")
     options.add_argument("--backfill", metavar="EXPORT", help="Parquet rows for the keyed table")
     options.add_argument("--replay-rejected", action="store_true", help="retry unknown heroes")
+    options.add_argument("--dashboard", action="store_true", help="keep panels in OUT/panels")
+    schema = options.add_mutually_exclusive_group()
+    schema.add_argument("--log-order", action="store_true", help="settle ties by log position")
+    schema.add_argument("--sample", help="a message, as a JSON file, to take the schema from")
+    schema.add_argument("--schema", help="a payload schema that another run has saved")
 
     options = command(follow, _topic_options, _stream_options)
     options.add_argument("view", choices=sorted(FOLLOWERS | NAMING_FOLLOWERS))
@@ -204,10 +222,10 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--version", type=int, help="default: the newest")
 
     command(compact).add_argument("table", metavar="TABLE")
-    command(append_once, _topic_options, _dictionary_option, _stream_options, _database_options)
+    command(append_once, _topic_options, _dictionary_option, _stream_options, _target_options)
     command(feed_days, _document_options, _dictionary_option, _stream_options)
     command(check_capture, _topic_options, _document_options, _stream_options)
-    command(land, _document_options, _stream_options, _database_options)
+    command(land, _document_options, _stream_options, _target_options)
     command(backfill_database, _database_options, _dictionary_option, _out_option)
     command(day_rows, _document_options, _pull_options, _result_options)
     command(apply_spec, _document_options, _result_options).add_argument("spec", metavar="SPEC")
@@ -267,6 +285,13 @@ def _database_options(options: ArgumentParser) -> None:
     options.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE")
 
 
+def _target_options(options: ArgumentParser) -> None:
+    _database_options(options)
+    how = options.add_mutually_exclusive_group()
+    how.add_argument("--jdbc-work-schema", help="for staging (default: that of the table)")
+    how.add_argument("--jdbc-plain", action="store_true", help="only insert; rows may come twice")
+
+
 def _settings(pairs: Sequence[str]) -> dict[str, str]:
     return {name: value for name, _, value in (pair.partition("=") for pair in pairs)}
 
@@ -289,22 +314,40 @@ def _job_arguments(job: Callable, pairs: Sequence[str]) -> dict[str, object]:
     return arguments
 
 
+def _given_schema(args: Namespace) -> StructType | None:
+    if args.schema:
+        return StructType.fromJson(json.loads(Path(args.schema).read_text()))
+    return payload_schema_of(Path(args.sample).read_bytes() if args.sample else None)
+
+
+def _source_options(args: Namespace, *, from_kafka: bool = False) -> dict[str, str]:
+    """The given options of the source. Unless they size the batches, a database gets small ones."""
+    given = _settings(getattr(args, "source_option", ()))
+    if not getattr(args, "jdbc_url", None) or any("pertrigger" in name.lower() for name in given):
+        return given
+    if from_kafka:
+        return {**given, "maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH)}
+    return {**given, "maxBytesPerTrigger": str(FILE_BYTES_PER_BATCH)}
+
+
 def _topic_stream(job: StreamJob, args: Namespace) -> DataFrame:
-    options = _settings(args.source_option)
     if args.kafka:
-        topic = KafkaTopic(args.kafka, args.topic, options)
+        topic = KafkaTopic(args.kafka, args.topic, _source_options(args, from_kafka=True))
     else:
-        topic = FileTopic(args.topic, options)
+        topic = FileTopic(args.topic, _source_options(args))
     return topic.stream(job.spark, job.checkpoint, args.start)
 
 
-def _documents(spark: SparkSession, args: Namespace, *, as_stream: bool = False) -> DataFrame:
+def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.landing:
-        return read_landing_folder(spark, args.landing, as_stream=as_stream)
-    schema = INPUT_TABLES["match_documents"]
-    if as_stream:
-        return stream_parquet(spark, args.documents, schema)
-    return spark.read.schema(schema).parquet(args.documents)
+        return read_landing_folder(spark, args.landing)
+    return spark.read.schema(INPUT_TABLES["match_documents"]).parquet(args.documents)
+
+
+def _document_stream(spark: SparkSession, args: Namespace, **options: str) -> DataFrame:
+    if args.landing:
+        return read_landing_folder(spark, args.landing, as_stream=True, **options)
+    return stream_parquet(spark, args.documents, INPUT_TABLES["match_documents"], options)
 
 
 def _pulls(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -321,7 +364,10 @@ def _database(args: Namespace) -> Database:
 def _database_table(
     spark: SparkSession, args: Namespace, schema: StructType
 ) -> DatabaseTable | None:
-    return DatabaseTable(spark, _database(args), args.jdbc_table, schema) if args.jdbc_url else None
+    if not args.jdbc_url:
+        return None
+    kind = PlainDatabaseTable if args.jdbc_plain else DatabaseTable
+    return kind(spark, _database(args), args.jdbc_table, schema, work_schema=args.jdbc_work_schema)
 
 
 def _drive(job: StreamJob, stream: DataFrame, args: Namespace) -> None:

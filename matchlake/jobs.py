@@ -29,7 +29,9 @@ from matchlake.streaming import (
     drills,
     end_to_end,
     quarantine,
+    reconciliation,
     redelivery,
+    sampled_serving,
     serving,
     sessions,
     standings,
@@ -99,6 +101,8 @@ JOBS = {
         players.player_win_streaks,
         players.weekly_retention_cohorts,
         players.player_farm_percentile,
+        reconciliation.serving_source_reconciliation,
+        sampled_serving.stream_serving_from_sample,
         ratings.hero_strength_ratings,
         ratings.player_weekly_ratings,
         relabel.serving_relabel,

@@ -12,6 +12,7 @@ from matchlake.operators.reshape import conform
 from matchlake.schemas import DAY_ROW, MATCH, PLAYER, pick, record
 from matchlake.sinks.base import Batch
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.parts import by_week
 from matchlake.sources.dictionaries import (
     HEROES,
     ITEMS,
@@ -54,11 +55,16 @@ class DayTable:
             f"{folder}/days",
             _STORED_ROW,
             MergeRule(DAY_KEY, latest_by=WRITE_ORDER.names),
+            parts={name: name for name in CALENDAR},
             partition_by=CALENDAR,
             descending_by=WITHIN_DAY,
         )
         self.rejected = KeyedTable(
-            spark, f"{folder}/rejected", _STORED_ROW, MergeRule(["fetch_id", "player_index"])
+            spark,
+            f"{folder}/rejected",
+            _STORED_ROW,
+            MergeRule(WRITE_ORDER.names),
+            by_week("fetched_at"),
         )
 
     def load(self, rows: DataFrame, batch: Batch | None = None) -> None:

@@ -5,10 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from matchlake.functions.time import MICROS_PER_SECOND, epoch_micros
-from matchlake.operators.pruning import rows_not_stored
+from matchlake.operators.lookup import having_key, lacking_key
 from matchlake.operators.reshape import conform
+from matchlake.operators.sizing import broadcast_if_small
 from matchlake.operators.temporal import attach_next
-from matchlake.schemas import BOOLEAN, FETCH, INT, LONG, MATCH, PLAYER, SOURCE_ROW, STRING, record
+from matchlake.schemas import (
+    BOOLEAN,
+    FETCH,
+    INT,
+    LONG,
+    MATCH,
+    PLAYER,
+    SOURCE_ROW,
+    STRING,
+    TIMESTAMP,
+    record,
+)
 from matchlake.sinks.base import Sink
 from matchlake.sinks.table import Table, store
 from matchlake.sources.documents import has_players, parse_documents, player_rows
@@ -26,12 +38,18 @@ _SEARCH_BLOCK_MICROS = 600 * MICROS_PER_SECOND
 def new_fetches(fetches: DataFrame, landed: Table) -> DataFrame:
     """The ``fetches`` that have no row in ``landed`` yet.
 
-    A fetch is known by its time as well as its id. The time lets both scans skip other periods,
-    and it keeps apart two landed files whose hashed ids happen to be equal.
+    A fetch is known by its time as well as its id. The time lets the scan of ``landed`` skip other
+    periods, and it keeps apart two landed files whose hashed ids happen to be equal. Only keys are
+    compared, so the bodies stay where they are unless the new keys are too many to broadcast.
     """
     if not landed.version:
         return fetches
-    return rows_not_stored(fetches, landed.read().select("fetched_at", "fetch_id"))
+    keys, time = fetches.select("fetched_at", "fetch_id"), F.col("fetched_at")
+    # The bounds travel as text, which keeps zoneless timestamps clear of any time zone.
+    period = keys.agg(F.min(time).cast(STRING), F.max(time).cast(STRING)).first()
+    stored = landed.read().where(time.between(*[F.lit(end).cast(TIMESTAMP) for end in period]))
+    new_keys = materialize(lacking_key(keys, stored.select(*keys.columns)))
+    return having_key(fetches, broadcast_if_small(new_keys))
 
 
 class Landing:
@@ -81,11 +99,9 @@ def poll_and_land_latest(
     folder = output_folder(spark, out_dir)
     listings = parse_listings(read_table(spark, data_dir, "match_listings"), "match_id")
     latest_match = F.array_max("matches.match_id").alias("requested_match_id")
-    polls = listings.select("poll_id", "polled_at", latest_match)
-    details = materialize(
-        parse_documents(read_table(spark, data_dir, "match_documents")).where(has_players())
-    )
-    answers = materialize(_first_fetch_after_poll(materialize(polls), details))
+    polls = materialize(listings.select("poll_id", "polled_at", latest_match))
+    details = materialize(requested_details(read_table(spark, data_dir, "match_documents"), polls))
+    answers = materialize(_first_fetch_after_poll(polls, details))
 
     reason = F.when(F.isnull("requested_match_id"), "no_latest_match").otherwise("no_details")
     unanswered = answers.where(F.isnull("fetch_id")).select(*polls.columns, reason.alias("reason"))
@@ -94,6 +110,12 @@ def poll_and_land_latest(
     return store(conform(landed, POLLED_ROW), f"{folder}/rows")
 
 
+def requested_details(documents: DataFrame, polls: DataFrame) -> DataFrame:
+    """The usable documents of the matches that stored ``polls`` ask for. No others are parsed."""
+    requested = broadcast_if_small(polls.select("requested_match_id"))
+    return parse_documents(having_key(documents, requested)).where(has_players())
+
+
 def _first_fetch_after_poll(polls: DataFrame, details: DataFrame) -> DataFrame:
     fetched = epoch_micros("fetched_at").alias("micros")
     return attach_next(

@@ -9,6 +9,7 @@ from matchlake.functions.columns import all_present, bigint, fan_out
 from matchlake.operators.keyed import count_copies, latest_per_key
 from matchlake.schemas import BOOLEAN, LONG, SOURCE_ROW, record
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.parts import by_match
 from matchlake.sinks.table import store
 from matchlake.sources.changes import (
     DELETE,
@@ -76,6 +77,7 @@ def keyed_merge_with_deletes(
         f"{output_folder(spark, out_dir)}/merged",
         record(SOURCE_ROW, last_offset=LONG, present=BOOLEAN),
         MergeRule(key, latest_by=["last_offset"], visible="present"),
+        by_match(spark),
     )
     if not table.version:
         exported = read_table(spark, data_dir, "match_data").where(all_present(*key))

@@ -18,12 +18,17 @@ UNKNOWN_HERO = "unknown_hero"
 
 
 def screen_messages(messages: DataFrame, heroes: DataFrame, *envelope_columns: str) -> DataFrame:
-    """Every message with its after image as a source row, its ``hero`` and ``envelope_columns``.
+    """The ``screen_changes`` of ``messages`` by the declared schema, with ``envelope_columns``."""
+    return screen_changes(parse_changes(messages, "op", "after", *envelope_columns), heroes)
+
+
+def screen_changes(changes: DataFrame, heroes: DataFrame) -> DataFrame:
+    """Every parsed message with its after image as a source row, and its ``hero``.
 
     ``reason`` says why a message cannot enter a table keyed by match and hero. Only such messages
     keep their bytes, which are large and needed for nothing but a replay.
     """
-    rows = parse_changes(messages, "op", "after", *envelope_columns).selectExpr(
+    rows = changes.selectExpr(
         "* EXCEPT (after)", "after IS NOT NULL AS has_row", *image_columns("after")
     )
     reason = (

@@ -1,16 +1,14 @@
 """Batch work on the serving tables: backfill, daily upserts, incremental pulls and compaction."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import bigint, named
+from matchlake.functions.columns import named
 from matchlake.functions.time import utc_date
 from matchlake.operators.keyed import latest_per_key
-from matchlake.operators.lookup import having_key, lacking_key
-from matchlake.operators.reshape import conform
+from matchlake.operators.lookup import lacking_key
 from matchlake.plans.serving_rows import (
     SERVING_KEY,
     is_accepted,
@@ -18,8 +16,8 @@ from matchlake.plans.serving_rows import (
     serve_source_rows,
 )
 from matchlake.schemas import DATE, INT, LONG, SOURCE_ROW, STRING, record
-from matchlake.sinks.base import Batch
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.parts import by_match
 from matchlake.sinks.table import Table, store
 from matchlake.sources.dictionaries import hero_names
 from matchlake.sources.tables import read_table, table_path
@@ -63,18 +61,29 @@ def upsert_last_batch_wins(
 ) -> DataFrame:
     """Upsert the topic day by day: start time decides within a day, but a later day overwrites.
 
-    ``batches`` counts the days that wrote a key. A rerun goes on from the last day taken.
+    ``batches`` counts the days that wrote a key. The table ``applied`` remembers each day's winner
+    for each key, so a rerun applies again just what has changed, on whichever days.
     """
-    path = f"{output_folder(spark, out_dir)}/keyed"
-    rule = MergeRule(SERVING_KEY, latest_by=["batch_date"], summed=["batches"])
-    table = KeyedTable(spark, path, DAILY_ROW, rule)
-    rows = _accepted_rows(spark, data_dir).withColumns(
-        {"batch_date": F.col("msg_time").cast("date"), "batches": bigint(1)}
+    folder, daily_key = output_folder(spark, out_dir), [*SERVING_KEY, "batch_date"]
+    # A key's count of days and a day's winner only ever grow, so the greater row is the newer.
+    newer = ["batches", "batch_date", *SERVING_ORDER]
+    table, applied = (
+        KeyedTable(spark, f"{folder}/{name}", DAILY_ROW, MergeRule(key, newer), by_match(spark))
+        for name, key in (("keyed", SERVING_KEY), ("applied", daily_key))
     )
-    winners = latest_per_key(conform(rows, DAILY_ROW), ["batch_date", *SERVING_KEY], SERVING_ORDER)
-    days = materialize(winners, partition_by=["batch_date"])
-    for (day,) in sorted(days.select("batch_date").distinct().collect()):
-        _upsert_day(table, days.where(F.col("batch_date") == day), day)
+    rows = _accepted_rows(spark, data_dir).withColumn("batch_date", F.col("msg_time").cast("date"))
+    rows = materialize(rows.select(*[name for name in DAILY_ROW.names if name != "batches"]))
+    earlier = applied.find(rows.select(*SERVING_KEY))
+    winners = latest_per_key(rows.unionByName(earlier.drop("batches")), daily_key, SERVING_ORDER)
+    days_so_far = F.count("*").over(Window.partitionBy(*SERVING_KEY).orderBy("batch_date"))
+    changes = lacking_key(winners.withColumn("batches", days_so_far), earlier)
+
+    changes = materialize(changes, partition_by=["batch_date"])
+    days = sorted(day for (day,) in changes.select("batch_date").distinct().collect())
+    for day in days:
+        table.upsert(changes.where(F.col("batch_date") == day), unique=True)
+    if days:
+        applied.upsert(changes, unique=True)
     return table.read()
 
 
@@ -82,16 +91,12 @@ def changed_keys(table: KeyedTable, version: int, columns: Sequence[str]) -> Dat
     """The keys of a serving table that another message has won since ``version``.
 
     ``new`` and ``old`` hold the winners' ``columns``; ``old`` is null for a key that is new. Only
-    the later commits and the old rows of their keys are read.
+    the parts that were rewritten since are read.
     """
     winner = F.struct(*dict.fromkeys([*SERVING_ORDER, *columns]))
-    written = table.written_since(version)
+    written = materialize(table.written_since(version).select(*table.key, winner.alias("new")))
     replaced = table.find(written.select(*table.key), version)
-    return (
-        written.select(*table.key, winner.alias("new"))
-        .join(replaced.select(*table.key, winner.alias("old")), table.key, "left")
-        .where(F.isnull("old") | (F.col("new") > F.col("old")))
-    )
+    return written.join(replaced.select(*table.key, winner.alias("old")), table.key, "left")
 
 
 def serving_incremental_pull(
@@ -99,7 +104,7 @@ def serving_incremental_pull(
 ) -> DataFrame:
     """List the keys of the serving table that the topic's last ``hours`` inserted or updated."""
     path = f"{output_folder(spark, out_dir)}/keyed"
-    table = KeyedTable(spark, path, LOG_ROW, MergeRule(SERVING_KEY, latest_by=SERVING_ORDER))
+    table = KeyedTable(spark, path, LOG_ROW, MergeRule(SERVING_KEY, SERVING_ORDER), by_match(spark))
     newest = read_table(spark, data_dir, "change_messages").agg(F.max("msg_time")).scalar()
     rows = materialize(_accepted_rows(spark, data_dir).withColumn("newest", newest))
     is_recent = F.col("msg_time") >= F.col("newest") - F.make_dt_interval(hours=F.lit(hours))
@@ -130,7 +135,8 @@ def serving_log_compaction(
     """Log the served rows in ``batches``, compact the log, and compare the two by start date."""
     folder = output_folder(spark, out_dir)
     log = Table(spark, f"{folder}/log", LOG_ROW)
-    _append_in_batches(materialize(_accepted_rows(spark, data_dir)), log, batches)
+    unlogged = lacking_key(_accepted_rows(spark, data_dir), log.read().select("msg_offset"))
+    _append_in_batches(materialize(unlogged), log, batches)
     compacted = compact_log(log, f"{folder}/compacted")
 
     before = log.read().groupBy("start_date").agg(F.count("*").alias("log_rows"))
@@ -157,24 +163,10 @@ def _accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _upsert_day(table: KeyedTable, winners: DataFrame, day: date) -> None:
-    """The last day taken may have grown since. It is applied again, counting no key twice."""
-    batch = Batch("daily", day.toordinal())
-    if table.last_batch(batch.writer) != batch.number:
-        table.upsert(winners, batch, unique=True)
-        return
-    stored = table.find(winners.select(*table.key))
-    counted = stored.where(F.col("batch_date") == day).select(*table.key)
-    again = having_key(winners, counted).withColumn("batches", bigint(0))
-    table.upsert(lacking_key(winners, counted).unionByName(again), unique=True)
-
-
 def _append_in_batches(rows: DataFrame, log: Table, batches: int) -> None:
-    """Append what the log lacks in equal spans of offsets, each numbered by its last offset."""
-    writer, offset = "offsets", F.col("msg_offset")
-    logged = log.last_batch(writer)
-    offsets = offset_range(rows if logged is None else rows.where(offset > logged))
+    """Append ``rows`` in equal spans of offsets."""
+    offsets = offset_range(rows)
     span = (offsets.stop - offsets.start) // batches + 1
     for first in offsets[::span]:
         last = min(first + span, offsets.stop) - 1
-        log.append(rows.where(offset.between(first, last)), Batch(writer, last))
+        log.append(rows.where(F.col("msg_offset").between(first, last)))

@@ -1,10 +1,8 @@
 """Finding out what the change messages hold, instead of trusting a declared schema."""
 
-import json
 from collections.abc import Iterator
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
@@ -12,35 +10,22 @@ from matchlake.files import Folder
 from matchlake.functions.columns import named
 from matchlake.operators.parsing import parse_json
 from matchlake.operators.reshape import zip_explode
-from matchlake.schemas import BOOLEAN, DOUBLE, LONG, SOURCE_ROW, STRING, pick, record
-from matchlake.sources.changes import INSERT, envelope_text, op_is, parse_changes
+from matchlake.schemas import SOURCE_ROW, STRING, pick, record
+from matchlake.sources.changes import envelope_text
+from matchlake.sources.samples import (
+    parse_by_sample,
+    payload_schema_of,
+    sample_insert,
+    saved_schema,
+)
 from matchlake.sources.tables import read_table
-from matchlake.sources.topic import offset_range
 from matchlake.workspace import output_folder
 
-SCHEMA_FILE = "payload_schema.json"
-
-_SCALAR_TYPES = {bool: BOOLEAN, int: LONG, float: DOUBLE}
-
-
-def type_of_sample(value: Any) -> DataType:
-    """The type that a decoded JSON value suggests. A null says nothing and is taken for text."""
-    if isinstance(value, dict):
-        return StructType([StructField(name, type_of_sample(value[name])) for name in value])
-    if isinstance(value, list):
-        return ArrayType(type_of_sample(next(iter(value), None)))
-    return _SCALAR_TYPES.get(type(value), STRING)
-
 
 def sampled_payload_schema(messages: DataFrame, folder: str) -> StructType:
     """The payload schema saved in ``folder``; the first run takes it from the earliest insert."""
     saved = Folder(messages.sparkSession, folder)
-    if not saved.contains(SCHEMA_FILE):
-        sample = _earliest_insert(messages)
-        if sample is None:
-            return StructType()
-        saved.create(SCHEMA_FILE, type_of_sample(json.loads(sample)["payload"]).jsonValue())
-    return StructType.fromJson(saved.read(SCHEMA_FILE))
+    return saved_schema(saved, lambda: payload_schema_of(sample_insert(messages))) or StructType()
 
 
 def schema_from_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,22 +54,24 @@ def sampled_after_images(
     """Unwrap every message's after image by the sampled schema, for a table nobody has declared.
 
     The columns are the sample's, in order of name, and a value of another type than it had is null.
+    Where the sample had null or text, any value is kept as text.
     """
     messages = read_table(spark, data_dir, "change_messages")
     payload = sampled_payload_schema(messages, output_folder(spark, out_dir))
     sampled = payload["after"].dataType if payload.fields else StructType()
-    schema = record(payload=record(after=pick(sampled, *sorted(sampled.names))))
-    parsed = parse_json(messages, envelope_text(messages), schema)
-    return parsed.select("msg_offset", "json.payload.after.*")
+    image = pick(sampled, *sorted(sampled.names))
+    columns = parse_by_sample(messages, image).select("msg_offset", "after.*")
+    return columns.toDF("msg_offset", *image.names)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field seen in an after image, so that columns the schema drops stand out."""
     schema = record(payload=record(after=MapType(STRING, STRING)))
     messages = read_table(spark, data_dir, "change_messages")
-    images = parse_json(messages, envelope_text(messages), schema)
+    fields = F.inline(_last_per_key(F.col("json.payload.after"))).alias("field_name", "value")
     return (
-        images.select("msg_offset", F.explode("json.payload.after").alias("field_name", "value"))
+        parse_json(messages, envelope_text(messages), schema)
+        .select("msg_offset", fields)
         .groupBy("field_name")
         .agg(
             F.col("field_name").isin(SOURCE_ROW.names).alias("declared"),
@@ -94,16 +81,13 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _earliest_insert(messages: DataFrame) -> bytes | None:
-    """The rest of the topic is searched only if its first hundredth holds no insert."""
-    offsets = offset_range(messages)
-    is_early = F.col("msg_offset") <= offsets.start + (offsets.stop - offsets.start) // 100
-    for part in (messages.where(is_early), messages.where(~is_early)):
-        inserts = parse_changes(part, "op", "after").where(op_is(INSERT) & F.isnotnull("after"))
-        # The offset is found first, so that one message is fetched and not one from every task.
-        if found := offset_range(inserts):
-            return messages.where(F.col("msg_offset") == found.start).first().msg_value
-    return None
+def _last_per_key(fields: Column) -> Column:
+    """The entries of a parsed object, in which a repeated key has only its last value."""
+    keys, entries = F.map_keys(fields), F.map_entries(fields)
+    lasts = F.filter(
+        entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key)
+    )
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(lasts)
 
 
 def _any_values(data_type: DataType, numbered: bool = False) -> DataType:

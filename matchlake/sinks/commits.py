@@ -12,15 +12,15 @@ from matchlake.files import Folder
 class Commit:
     """One version of a table; version 0 is the table before its first write.
 
-    ``folders`` maps its folders, oldest first, to how often their rows have been rewritten.
-    ``added`` is the folder of new rows, if any, and ``batches`` has each writer's last batch.
+    ``folders`` hold its rows. ``added`` is the folder of appended rows, if this write made one,
+    and ``batches`` has each writer's last batch.
     """
 
     version: int = 0
     table_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     schema: dict | None = None
     layout: dict | None = None
-    folders: dict[str, int] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     added: str | None = None
     batches: dict[str, int] = field(default_factory=dict)
 

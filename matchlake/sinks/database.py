@@ -15,6 +15,10 @@ from matchlake.sources.database import Database
 WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "32"}
 STAGING_ATTEMPTS = 3
 
+# A batch is taken over in one transaction, so streams into a database keep theirs this small.
+MESSAGES_PER_BATCH = 500_000
+FILE_BYTES_PER_BATCH = 64 << 20
+
 
 class StagingError(RuntimeError):
     """Rows were staged twice, as happens when an executor is lost just after its task commits."""
@@ -26,6 +30,9 @@ class DatabaseTable(Sink):
     Executors load a batch into a new staging table in parallel. One transaction then copies it
     into the table and notes its number in ``<table>_batches``, so a replay after a crash finds
     either all of the batch or none. ``split_by`` is an integer column by which to read in parallel.
+
+    Both helper tables lie beside the table, or in ``work_schema``. Name one outside the database
+    whose changes are captured, or the helpers' rows will enter its change log too.
     """
 
     def __init__(
@@ -35,12 +42,14 @@ class DatabaseTable(Sink):
         table: str,
         schema: StructType,
         split_by: str = "match_id",
+        work_schema: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self._database = database
         self._table = table
-        self._ledger = f"{table}_batches"
+        self._helper = f"{work_schema}.{table.replace('.', '_')}" if work_schema else table
+        self._ledger = f"{self._helper}_batches"
         self._split_by = split_by
         self._prepared = False
 
@@ -75,7 +84,7 @@ class DatabaseTable(Sink):
         # Counting comes first, so that a cached batch is computed by the whole cluster and not by
         # the few tasks that may connect to the database.
         expected_rows = rows.count()
-        staging = f"{self._table}_staging_{uuid.uuid4().hex[:8]}"
+        staging = f"{self._helper}_staging_{uuid.uuid4().hex[:8]}"
         self._write(no_rows(self.spark, self.schema), staging, "errorifexists")
         try:
             self._write(rows, staging, "append")
@@ -133,3 +142,19 @@ class DatabaseTable(Sink):
         finally:
             connection.rollback()
             connection.close()
+
+
+class PlainDatabaseTable(DatabaseTable):
+    """An existing table that is only inserted into, for accounts that may not create tables.
+
+    Nothing remembers the batches, so rows can arrive twice after a crash or a lost executor.
+    """
+
+    def last_batch(self, writer: str) -> int | None:
+        return None
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        self._write(conform(rows, self.schema), self._table, "append")
+
+    def _prepare(self) -> None:
+        """There is nothing to create."""

@@ -1,26 +1,28 @@
 """Tables with one row per key.
 
-An upsert stores only its own batch, so its cost does not grow with the table. Where a key was
-written more than once, the table's merge rule settles it on reading and, for good, on compaction.
+A table is cut into parts by its key, such as ranges of match ids. An upsert merges its rows with
+the parts that they fall into and writes those anew, so its cost follows the batch and not the
+table, and reading is a plain scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchlake.files import Folder
+from matchlake.operators import sizing
 from matchlake.operators.keyed import earliest_per_key, latest_per_key, sum_per_key
 from matchlake.operators.lookup import having_key, lacking_key
-from matchlake.operators.pruning import rows_with_keys
 from matchlake.operators.reshape import conform
-from matchlake.operators.sizing import fits_broadcast
 from matchlake.sinks.base import Batch
 from matchlake.sinks.commits import CommitLog
 from matchlake.sinks.table import Table
+from matchlake.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,11 @@ class MergeRule:
 
 
 class KeyedTable(Table):
-    """A versioned Parquet table that merges the rows of a key by its ``rule``."""
+    """A versioned Parquet table that merges the rows of a key by its ``rule``.
+
+    ``parts`` maps names to integer SQL expressions of the key, whose values name a row's part. A
+    table without any is one part, which suits only small ones.
+    """
 
     def __init__(
         self,
@@ -61,11 +67,13 @@ class KeyedTable(Table):
         path: str,
         schema: StructType,
         rule: MergeRule,
+        parts: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
         descending_by: Sequence[str] = (),
     ):
         self.rule = rule
         self.key = rule.key
+        self._parts = dict(parts or {})
         super().__init__(spark, path, schema, partition_by, descending_by)
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -74,7 +82,14 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, *, unique: bool = False) -> None:
         """Merge ``rows`` into the table. ``unique`` promises that no key repeats among them."""
-        super().append(rows if unique else self.merge(rows), batch)
+        if self.has_taken(batch):
+            return
+        if not self._folders():
+            self._commit(rows if unique else self.merge(rows), [], batch)
+            return
+        with cached(conform(rows, self.schema)) as arrived:
+            touched, _ = self._touched_by(arrived.select(*self.key))
+            self._commit(self.merge(arrived.unionByName(self._scan(touched))), touched, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self.upsert(rows, batch)
@@ -86,44 +101,62 @@ class KeyedTable(Table):
         rows = super().read(version)
         return rows.where(self.rule.visible) if self.rule.visible else rows
 
+    def written_since(self, version: int, until: int | None = None) -> DataFrame:
+        """The rows that are new or other than at ``version``. Only rewritten parts are opened."""
+        old, new = set(self._folders(version)), set(self._folders(until))
+        return lacking_key(self._scan(sorted(new - old)), self._scan(sorted(old - new)))
+
     def find(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows, tombstones included, that match ``keys`` in some or all key columns.
 
-        Only the stretches that ``keys`` covers in its first column are read. Lead with a column
-        that rises over time, and the files of other periods are skipped by their statistics.
+        These must include the columns that name the parts. No other parts are opened, and the keys
+        are broadcast if they fit.
         """
-        folders = self._folders(version)
-        stored = self._scan(folders)
-        if not folders:
-            return stored
-        found = rows_with_keys(stored, keys)
-        return self.merge(found) if len(folders) > 1 else found
-
-    def _layout(self) -> dict:
-        return {**super()._layout(), "rule": asdict(self.rule)}
+        if not self._folders(version):
+            return self._scan([])
+        keys = keys.distinct()
+        touched, size = self._touched_by(keys, version)
+        fits = size <= sizing.BROADCAST_LIMIT_BYTES
+        return having_key(self._scan(touched), F.broadcast(keys) if fits else keys)
 
-    def _rewritten(self, folders: Sequence[str]) -> DataFrame:
-        """Folded rows are stored in key order, which is what lets ``find`` skip their files."""
-        return self._combine(folders).orderBy(*self.key)
+    def read_parts(self, is_wanted: Callable[..., bool]) -> DataFrame:
+        """The stored rows of the parts for whose values ``is_wanted`` holds."""
+        return self._scan([folder for folder in self._folders() if is_wanted(*_part_of(folder))])
 
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
-        """Merge folders. While the later ones are small, the bulk of the first is not shuffled."""
-        if len(folders) < 2:
-            return self._scan(folders)
-        base, later = self._scan(folders[:1]), self._scan(folders[1:])
-        touched = later.select(*self.key)
-        if not fits_broadcast(touched):
-            return self.merge(base.unionByName(later))
-        touched = F.broadcast(touched)
-        contested = self.merge(having_key(base, touched).unionByName(later))
-        return lacking_key(base, touched).unionByName(contested)
+    def _layout(self) -> dict:
+        return {**super()._layout(), "rule": asdict(self.rule), "parts": self._parts}
+
+    def _part_columns(self) -> dict[str, Column]:
+        return {name: F.expr(f"coalesce({value}, -1)") for name, value in self._parts.items()}
+
+    def _touched_by(self, keys: DataFrame, version: int | None = None) -> tuple[list[str], int]:
+        """The folders that ``keys`` fall into, and the keys' size. A row per part is collected."""
+        sizes = keys.groupBy(*self._part_columns().values()).agg(sizing.total_bytes(keys)).collect()
+        sizes = {tuple(part): size for *part, size in sizes}
+        touched = [folder for folder in self._folders(version) if _part_of(folder) in sizes]
+        return touched, sum(sizes.values())
+
+    def _writer(self, rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
+        by = list(dict.fromkeys([*self._parts, *by]))
+        return super()._writer(rows.withColumns(self._part_columns()), by)
+
+    def _folders_of(self, write: str) -> list[str]:
+        folders = [write]
+        for part in self._parts:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in Folder(self.spark, f"{self.path}/{folder}").names()
+                if name.startswith(f"{part}=")
+            ]
+        return folders
 
 
 class SeenSet(KeyedTable):
     """A stored set of rows, for recognising a repeat however late it comes."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path, schema, MergeRule(schema.names))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, parts: dict[str, str]):
+        super().__init__(spark, path, schema, MergeRule(schema.names), parts)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct ``rows`` that are not in the set yet."""
@@ -142,3 +175,8 @@ def open_table(spark: SparkSession, path: str) -> Table:
     if rule := layout.pop("rule", None):
         return KeyedTable(spark, path, schema, MergeRule(**rule), **layout)
     return Table(spark, path, schema, **layout)
+
+
+def _part_of(folder: str) -> tuple[int, ...]:
+    """The values in a path like ``commit=.../year=2025/month=1``."""
+    return tuple(int(step.partition("=")[2]) for step in folder.split("/")[1:])

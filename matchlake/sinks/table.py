@@ -14,7 +14,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,10 +23,6 @@ from matchlake.operators.reshape import conform, no_rows
 from matchlake.sinks.base import Batch, Sink
 from matchlake.sinks.commits import CommitLog
 
-# This many folders of one generation are rewritten as one of the next. The number of folders, and
-# of times a row is rewritten, thus grows only with the logarithm of the number of batches.
-FOLD_WIDTH = 16
-
 logger = logging.getLogger(__name__)
 
 
@@ -65,20 +61,17 @@ class Table(Sink):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the table as it is now, or as it was at ``version``."""
-        return self._combine(self._folders(version))
+        return self._scan(self._folders(version))
 
     def written_since(self, version: int, until: int | None = None) -> DataFrame:
         """The rows brought by the writes after ``version``. Older files are not opened."""
         versions = range(version + 1, (self.version if until is None else until) + 1)
         added = [self._log.at(later).added for later in versions]
-        return self._combine([folder for folder in added if folder])
+        return self._scan([folder for folder in added if folder])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        if self.has_taken(batch):
-            return
-        self._commit(rows, superseded=[], batch=batch)
-        while len(youngest := self._youngest_generation()) >= FOLD_WIDTH:
-            self._fold(youngest)
+        if not self.has_taken(batch):
+            self._commit(rows, superseded=[], batch=batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -86,16 +79,17 @@ class Table(Sink):
             self._commit(rows, superseded=self._folders(), batch=batch)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder with the same rows."""
-        if len(self._folders()) > 1:
-            self._fold(self._folders())
+        """Rewrite the table as one folder of few files, with the same rows."""
+        if len(folders := self._folders()) > 1:
+            self._commit(self._scan(folders).hint("rebalance"), superseded=folders, is_news=False)
 
     def retired_folders(self, version: int) -> list[str]:
         """The folders that nothing from ``version`` on needs, for an operator to clear away."""
-        needed, first_later = self._folders(version), _folder_prefix(version + 1)
+        needed, first_later = set(self._folders(version)), _folder_prefix(version + 1)
         names = Folder(self.spark, self.path).names()
-        old = [name for name in names if _folder_prefix(0) < name < first_later]
-        return [f"{self.path}/{name}" for name in old if name not in needed]
+        writes = [name for name in names if _folder_prefix(0) < name < first_later]
+        old = [folder for write in writes for folder in self._folders_of(write)]
+        return [f"{self.path}/{folder}" for folder in old if folder not in needed]
 
     def feed(self, sink: Sink, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows that ``sink`` has not had yet through ``transform`` into it.
@@ -115,9 +109,9 @@ class Table(Sink):
     def _folders(self, version: int | None = None) -> list[str]:
         return list((self._log.head() if version is None else self._log.at(version)).folders)
 
-    def _youngest_generation(self) -> list[str]:
-        folders = self._log.head().folders
-        return [name for name, generation in folders.items() if generation == min(folders.values())]
+    def _folders_of(self, write: str) -> list[str]:
+        """The folders within that of one ``write`` which can be superseded one by one."""
+        return [write]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -127,50 +121,38 @@ class Table(Sink):
             reader = reader.option("basePath", self.path)
         return conform(reader.parquet(*[f"{self.path}/{name}" for name in folders]), self.schema)
 
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
-        """The rows that ``folders`` amount to together."""
-        return self._scan(folders)
-
-    def _rewritten(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of ``folders``, cut into the files in which they are to be stored together."""
-        return self._combine(folders).hint("rebalance")
-
-    def _fold(self, folders: Sequence[str]) -> None:
-        generations = self._log.head().folders
-        next_generation = max(generations[folder] for folder in folders) + 1
-        self._commit(self._rewritten(folders), superseded=folders, generation=next_generation)
-
     def _commit(
         self,
         rows: DataFrame,
         superseded: Sequence[str],
         batch: Batch | None = None,
-        generation: int = 0,
+        is_news: bool = True,
     ) -> None:
         head = self._log.head()
         folder = _folder_prefix(head.version + 1) + uuid.uuid4().hex[:8]
-        self._laid_out(conform(rows, self.schema)).write.parquet(
-            f"{self.path}/{folder}", partitionBy=self._partition_by or None
-        )
-        kept = {name: age for name, age in head.folders.items() if name not in superseded}
+        writer = self._writer(conform(rows, self.schema), self._partition_by)
+        writer.parquet(f"{self.path}/{folder}")
+        kept = sorted(set(head.folders) - set(superseded))
         self._log.add(
             dataclasses.replace(
                 head,
                 version=head.version + 1,
                 schema=self.schema.jsonValue(),
                 layout=self._layout(),
-                folders={**kept, folder: generation},
-                added=None if generation else folder,
+                folders=[*kept, *self._folders_of(folder)],
+                added=folder if is_news else None,
                 batches={**head.batches, batch.writer: batch.number} if batch else head.batches,
             )
         )
         logger.info("committed %s/%s", self.path, folder)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _writer(self, rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
         """Gather each partition into few files, while still splitting one that is very large."""
         if self._descending_by:
-            return rows.orderBy(*self._partition_by, *map(F.desc, self._descending_by))
-        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+            rows = rows.orderBy(*by, *map(F.desc, self._descending_by))
+        elif by:
+            rows = rows.hint("rebalance", *by)
+        return rows.write.partitionBy(*by)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -16,13 +16,15 @@ from matchlake.sources.tables import file_stream_reader
 WRITE_ORDER = record(pick(FETCH, "fetched_at", "fetch_id"), player_index=INT)
 
 
-def read_landing_folder(spark: SparkSession, path: str, *, as_stream: bool = False) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, path: str, *, as_stream: bool = False, **options: str
+) -> DataFrame:
     """A folder with one document per file, in the shape of the ``match_documents`` table.
 
     A file counts as fetched when it was last modified. Its path and that time give its
     ``fetch_id``, and the last number in its name is the match that was asked for.
     """
-    reader = file_stream_reader(spark) if as_stream else spark.read
+    reader = file_stream_reader(spark, options) if as_stream else spark.read.options(**options)
     files = reader.text(path, wholetext=True, recursiveFileLookup=True)
     modified = F.unix_millis("_metadata.file_modification_time")
     last_number = F.regexp_extract("_metadata.file_name", "([0-9]+)[^0-9]*$", 1)

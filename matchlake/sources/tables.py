@@ -12,6 +12,9 @@ from matchlake.schemas import INPUT_TABLES
 # A backlog is worked off in batches of about this size, so that a restart repeats little.
 STREAM_DEFAULTS = {"maxBytesPerTrigger": str(64 << 30)}
 
+# Left to itself, Spark passes over files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -44,4 +47,4 @@ def file_stream_reader(
     """A reader of files in batches of bounded size: by bytes, unless ``options`` count files."""
     options = {name.lower(): value for name, value in (options or {}).items()}
     defaults = {} if "maxfilespertrigger" in options else STREAM_DEFAULTS
-    return spark.readStream.options(**defaults).options(**options)
+    return spark.readStream.options(**ANY_FILE_AGE, **defaults).options(**options)

@@ -10,6 +10,7 @@ from matchlake.operators.lookup import lacking_key
 from matchlake.schemas import INT, LONG, record
 from matchlake.sinks.base import Batch
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.parts import by_match
 from matchlake.sinks.table import Table
 from matchlake.sources.changes import new_rows
 from matchlake.sources.tables import stream_table
@@ -34,6 +35,7 @@ class MatchAssembly(MicroBatchJob):
             f"{self.folder}/seats",
             record(match_id=LONG, player_slot=INT, hero_id=LONG, msg_offset=LONG),
             MergeRule(["match_id", "player_slot"], earliest_by=["msg_offset"]),
+            by_match(spark),
         )
         self.completed = Table(spark, f"{self.folder}/completed", COMPLETED_MATCH)
 

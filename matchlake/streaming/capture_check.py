@@ -11,6 +11,7 @@ from matchlake.operators.temporal import summarize_following
 from matchlake.schemas import FETCH, LONG, TIMESTAMP, record
 from matchlake.sinks.base import Batch
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet
+from matchlake.sinks.parts import by_match
 from matchlake.sources.changes import INSERT, op_is, parse_changes
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
@@ -41,9 +42,10 @@ class CaptureCheck(MicroBatchJob):
         # A fetch's count only ever grows, so the greater count is the newer.
         newest = MergeRule([_MATCH, "fetched_at", "fetch_id"], latest_by=["inserts"])
         waiting = replace(newest, visible="inserts = 0")
-        self.fetches = KeyedTable(spark, f"{self.folder}/fetches", checked, newest)
-        self.unconfirmed = KeyedTable(spark, f"{self.folder}/unconfirmed", checked, waiting)
-        self.inserts = SeenSet(spark, f"{self.folder}/inserts", _INSERT)
+        parts = by_match(spark, _MATCH)
+        self.fetches = KeyedTable(spark, f"{self.folder}/fetches", checked, newest, parts)
+        self.unconfirmed = KeyedTable(spark, f"{self.folder}/unconfirmed", checked, waiting, parts)
+        self.inserts = SeenSet(spark, f"{self.folder}/inserts", _INSERT, parts)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return (

@@ -1,11 +1,11 @@
 """Dropping the changes that the capture connector sent more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from matchlake.functions.columns import all_present, only_if
-from matchlake.operators.lookup import lacking_key
+from matchlake.functions.columns import all_present
+from matchlake.operators.lookup import having_key, lacking_key
 from matchlake.plans.serving_rows import serve_source_rows
-from matchlake.schemas import LONG, SERVING_ROW, record
+from matchlake.schemas import SERVING_ROW, pick
 from matchlake.sinks.base import Batch, Sink
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule
 from matchlake.sinks.table import Table
@@ -17,33 +17,45 @@ from matchlake.workspace import cached
 
 
 class RedeliveryFilter(MicroBatchJob):
-    """Keeps the first delivery of each log position in ``passed``, however late a repeat comes."""
+    """Appends the first delivery of each log position to ``passed``, however late a repeat comes.
+
+    Repeats are recognised in ``positions``, a narrow table with one part for each log file. Should
+    a lower offset arrive after a higher one has passed, the higher is noted in ``overtaken``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self.passed = KeyedTable(
+        self.passed = Table(spark, f"{self.folder}/passed", CHANGE_RECORD)
+        self.overtaken = Table(spark, f"{self.folder}/overtaken", pick(CHANGE_RECORD, "msg_offset"))
+        self.positions = KeyedTable(
             spark,
-            f"{self.folder}/passed",
-            record(CHANGE_RECORD, own_key=LONG),
-            MergeRule([*LOG_POSITION, "own_key"], earliest_by=["msg_offset"]),
+            f"{self.folder}/positions",
+            pick(CHANGE_RECORD, *LOG_POSITION, "msg_offset"),
+            MergeRule(LOG_POSITION, earliest_by=["msg_offset"]),
+            parts={"log": "crc32(log_file)"},
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        # Snapshot reads all share one log position, and an incomplete position identifies nothing.
-        # Such a message is keyed by its own offset too, so it neither repeats nor blocks another.
-        stands_alone = op_is(SNAPSHOT_READ) | ~all_present(*LOG_POSITION)
-        return change_records(messages).withColumn("own_key", only_if(stands_alone, "msg_offset"))
+        return change_records(messages)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        earlier = self.passed.find(rows.select(*self.passed.key))
-        self.passed.upsert(self._passing(rows, earlier), batch, unique=True)
+        placed = rows.where(~_stands_alone()).select(*self.positions.schema.names)
+        with (
+            cached(self.positions.find(placed.select(*LOG_POSITION))) as earlier,
+            cached(self.positions.merge(placed.unionByName(earlier))) as firsts,
+        ):
+            offsets = firsts.select("msg_offset")
+            passing = rows.where(_stands_alone()).unionByName(having_key(rows, offsets))
+            self._pass_on(passing, earlier, batch)
+            self.overtaken.append(lacking_key(earlier, offsets), batch)
+            self.positions.upsert(lacking_key(firsts, earlier), batch, unique=True)
 
     def result(self) -> DataFrame:
-        return self.passed.read().select("msg_offset", "op", *LOG_POSITION, "match_id")
+        passed = self.passed.read().select("msg_offset", "op", *LOG_POSITION, "match_id")
+        return lacking_key(passed, self.overtaken.read())
 
-    def _passing(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
-        firsts = self.passed.merge(rows.unionByName(earlier))
-        return lacking_key(firsts, earlier.select("msg_offset"))
+    def _pass_on(self, passing: DataFrame, earlier: DataFrame, batch: Batch) -> None:
+        self.passed.append(passing, batch)
 
 
 class AppendOnceJob(RedeliveryFilter):
@@ -60,17 +72,15 @@ class AppendOnceJob(RedeliveryFilter):
         self._dictionary_dir = dictionary_dir
         self.appended = target or Table(spark, f"{self.folder}/appended", SERVING_ROW)
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        earlier = self.passed.find(rows.select(*self.passed.key))
-        with cached(self._passing(rows, earlier)) as passing:
-            unseen = lacking_key(passing, earlier.select(*self.passed.key))
-            images = unseen.where("has_after").select("after.*")
-            self.appended.append(serve_source_rows(images, self._dictionary_dir), batch)
-            self.passed.upsert(passing, batch, unique=True)
-
     def result(self) -> DataFrame:
         return self.appended.read()
 
+    def _pass_on(self, passing: DataFrame, earlier: DataFrame, batch: Batch) -> None:
+        unseen = lacking_key(passing.where(~_stands_alone()), earlier.select(*LOG_POSITION))
+        images = passing.where(_stands_alone()).union(unseen).where("has_after").select("after.*")
+        self.appended.append(serve_source_rows(images, self._dictionary_dir), batch)
+        super()._pass_on(passing, earlier, batch)
+
 
 def live_redelivery_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -86,3 +96,8 @@ def stream_serving_append_once(
     """Serve the topic to an append-only table in which a redelivered change counts only once."""
     messages = stream_table(spark, data_dir, "change_messages")
     return AppendOnceJob(spark, out_dir, data_dir, target).catch_up(messages).result()
+
+
+def _stands_alone() -> Column:
+    """Snapshot reads all share one log position, and an incomplete position identifies nothing."""
+    return op_is(SNAPSHOT_READ) | ~all_present(*LOG_POSITION)

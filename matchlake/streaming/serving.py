@@ -1,14 +1,19 @@
 """The main streaming job: change messages in, a keyed and an append-only serving table out."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from matchlake.files import Folder
 from matchlake.functions.columns import all_present, bigint
+from matchlake.operators.lookup import lacking_key
 from matchlake.operators.reshape import conform
-from matchlake.plans.dictionaries import deploy_dictionaries, refreshed
+from matchlake.plans.dictionaries import deploy_pulls
+from matchlake.plans.panels import Dashboard
 from matchlake.plans.serving_rows import (
     REJECTED_MESSAGE,
     SERVING_KEY,
@@ -22,11 +27,12 @@ from matchlake.plans.serving_rows import (
 from matchlake.schemas import INT, LONG, MESSAGE, SERVING_ROW, STRING, record
 from matchlake.sinks.base import Batch, Sink
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.parts import by_match
 from matchlake.sinks.table import Table
-from matchlake.sources.dictionaries import HEROES, ITEMS, hero_names, item_display_names
+from matchlake.sources.dictionaries import hero_names, item_display_names
 from matchlake.sources.tables import read_table, stream_table
 from matchlake.streaming.job import MicroBatchJob
-from matchlake.workspace import scratch_folder
+from matchlake.workspace import cached, output_folder
 
 _BACKFILL = Batch("backfill", 0)
 
@@ -35,7 +41,8 @@ _BACKFILL = Batch("backfill", 0)
 class ServingTargets:
     """Where a serving job writes. What is left out lies in the job's folder.
 
-    ``keyed_partitions`` names columns by which the keyed table is laid out in folders.
+    ``keyed_partitions`` names columns by which the keyed table is laid out in folders. With a
+    path as ``panels``, the job also keeps a dashboard of what it appends.
     """
 
     keyed: str | None = None
@@ -43,6 +50,7 @@ class ServingTargets:
     rejected: str | None = None
     checkpoint: str | None = None
     keyed_partitions: Sequence[str] = ()
+    panels: str | None = None
 
 
 class AppendJob(MicroBatchJob):
@@ -60,27 +68,38 @@ class AppendJob(MicroBatchJob):
         folder: str | None,
         dictionary_dir: str,
         targets: ServingTargets = ServingTargets(),
+        *,
+        row: StructType = SERVING_ROW,
     ):
         super().__init__(spark, folder, targets.checkpoint)
         self._dictionary_dir = dictionary_dir
-        self.appended = targets.appended or Table(spark, f"{self.folder}/appended", SERVING_ROW)
+        self.appended = targets.appended or Table(spark, f"{self.folder}/appended", row)
         self.rejected = Table(
             spark, targets.rejected or f"{self.folder}/rejected", REJECTED_MESSAGE
         )
+        self.dashboard = Dashboard(spark, targets.panels) if targets.panels else None
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         heroes = hero_names(self.spark, self._dictionary_dir)
         items = item_display_names(self.spark, self._dictionary_dir)
-        in_envelope = [name for name in self.ARRIVAL.names if name not in MESSAGE.names]
-        return to_serving_rows(screen_messages(messages, heroes, *in_envelope), items)
+        return to_serving_rows(self._screen(messages, heroes), items)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.appended.append(rows.where("has_row"), batch)
+        self._append(rows.where("has_row"), batch)
         self.rejected.append(rows.where(~F.col("has_row")), batch)
 
     def result(self) -> DataFrame:
         return self.appended.read()
 
+    def _screen(self, messages: DataFrame, heroes: DataFrame) -> DataFrame:
+        in_envelope = [name for name in self.ARRIVAL.names if name not in MESSAGE.names]
+        return screen_messages(messages, heroes, *in_envelope)
+
+    def _append(self, rows: DataFrame, batch: Batch) -> None:
+        self.appended.append(rows, batch)
+        if self.dashboard:
+            self.dashboard.refresh(self.appended, rows, batch)
+
 
 class ServingJob(AppendJob):
     """Appends every after image and also upserts it into ``keyed``; nothing is ever deleted.
@@ -97,21 +116,24 @@ class ServingJob(AppendJob):
         dictionary_dir: str,
         targets: ServingTargets = ServingTargets(),
         *,
+        row: StructType = SERVING_ROW,
         last_batch_wins: bool = False,
     ):
-        super().__init__(spark, folder, dictionary_dir, targets)
+        super().__init__(spark, folder, dictionary_dir, targets, row=row)
         self._last_batch_wins = last_batch_wins
         self.keyed = KeyedTable(
             spark,
             targets.keyed or f"{self.folder}/keyed",
-            record(SERVING_ROW, self.ARRIVAL, precedence=LONG),
+            record(row, self.ARRIVAL, precedence=LONG),
             MergeRule(SERVING_KEY, latest_by=["precedence", "start_time", *self.ARRIVAL.names]),
+            by_match(spark),
             partition_by=targets.keyed_partitions,
         )
+        self.recovered = Table(spark, f"{self.folder}/recovered", record(row, msg_offset=LONG))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._upsert(rows, self.keyed.version if self._last_batch_wins else 0, batch)
-        self.appended.append(rows.where("has_row"), batch)
+        self._append(rows.where("has_row"), batch)
         self.rejected.append(rows.where(~is_accepted()), batch)
 
     def backfill(self, source: DataFrame) -> None:
@@ -127,12 +149,16 @@ class ServingJob(AppendJob):
     def replay_rejected(self) -> DataFrame:
         """Upsert the rejected messages whose hero the dictionaries now know; return their rows.
 
-        They compete for their keys like any other message, so a second replay changes nothing.
+        They compete for their keys like any other message. ``recovered`` keeps them, so that no
+        later replay takes them up again.
         """
         waiting = self.rejected.read().where(F.col("reason") == UNKNOWN_HERO)
-        before = self.keyed.version
-        self._upsert(self.prepare(conform(waiting, MESSAGE)), precedence=0)
-        return self.keyed.written_since(before)
+        waiting = lacking_key(waiting, self.recovered.read().select("msg_offset"))
+        before = self.recovered.version
+        with cached(self.prepare(conform(waiting, MESSAGE)).where(is_accepted())) as rows:
+            self._upsert(rows, precedence=0)
+            self.recovered.append(rows)
+        return self.recovered.written_since(before)
 
     def result(self) -> DataFrame:
         """The keyed table, with start times as text."""
@@ -190,10 +216,22 @@ def stream_serving_append(
 def rejected_message_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Serve the topic, refresh the dictionaries, and list the rejected rows that this recovers."""
-    messages = stream_table(spark, data_dir, "change_messages")
-    folder = ServingJob(spark, out_dir, data_dir).catch_up(messages).folder
-    newer = scratch_folder(spark)
-    deploy_dictionaries(*(refreshed(kind, spark, data_dir) for kind in (HEROES, ITEMS)), newer)
-    recovered = ServingJob(spark, folder, newer).replay_rejected()
-    return recovered.select(*SERVING_KEY, "msg_offset", "account_id", "player_slot", "gold_per_min")
+    """Serve the topic, refresh the dictionaries, and list the rejected rows that this recovers.
+
+    Each refresh is deployed to a numbered folder in ``dictionaries``, from which later runs serve.
+    """
+    folder = output_folder(spark, out_dir)
+    deployments = Folder(spark, f"{folder}/dictionaries")
+    deployments.make()
+    earlier = [f"{deployments.path}/{name}" for name in deployments.names() if name.isdigit()]
+    current = earlier[-1] if earlier else data_dir
+    ServingJob(spark, folder, current).catch_up(stream_table(spark, data_dir, "change_messages"))
+
+    draft, name = f"draft-{uuid.uuid4().hex}", f"{len(earlier):08d}"
+    pulls = read_table(spark, data_dir, "catalog_documents")
+    deploy_pulls(pulls, f"{deployments.path}/{draft}", previous_dir=current)
+    deployments.publish(draft, name)
+
+    job = ServingJob(spark, folder, f"{deployments.path}/{name}")
+    winners = job.keyed.merge(job.replay_rejected().withColumn("precedence", bigint(0)))
+    return winners.select(*SERVING_KEY, "msg_offset", "account_id", "player_slot", "gold_per_min")

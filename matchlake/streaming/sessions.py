@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import bigint, named
+from matchlake.functions.columns import bigint, named, quotient
 from matchlake.functions.players import known_account
-from matchlake.functions.time import HOUR, utc_timestamp
-from matchlake.operators.pruning import spans_near
+from matchlake.functions.time import DAY, HOUR, utc_timestamp
+from matchlake.operators.lookup import having_key
 from matchlake.operators.temporal import merge_spans
 from matchlake.schemas import LONG, SOURCE_ROW, pick, record
 from matchlake.sinks.base import Batch
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet
+from matchlake.sinks.parts import by_match
 from matchlake.sources.changes import new_rows
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
@@ -18,6 +19,7 @@ from matchlake.workspace import cached
 
 SESSION_GAP_SECONDS = 2 * HOUR
 
+_WEEK = 7 * DAY
 _GAME = pick(SOURCE_ROW, "match_id", "account_id", "start_time")
 _SESSION = record(last_start=LONG, first_start=LONG, account_id=LONG)
 
@@ -31,12 +33,13 @@ class PlayerSessions(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self.games = SeenSet(spark, f"{self.folder}/games", _GAME)
+        self.games = SeenSet(spark, f"{self.folder}/games", _GAME, by_match(spark))
         self.sessions = KeyedTable(
             spark,
             f"{self.folder}/sessions",
             record(_SESSION, games=LONG),
             MergeRule(_SESSION.names, summed=["games"]),
+            {f"{end}_week": f"{end}_start DIV {_WEEK}" for end in ("first", "last")},
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -66,8 +69,11 @@ class PlayerSessions(MicroBatchJob):
         """The accounts' stored sessions that one of the games might join."""
         if not self.sessions.version:
             return self.sessions.read()
-        stored, starts = self.sessions.find(games.select("account_id")), games.select("start_time")
-        return spans_near(stored, "first_start", "last_start", starts, SESSION_GAP_SECONDS)
+        ends = [F.col("start_time") + side * SESSION_GAP_SECONDS for side in (-1, 1)]
+        reached = games.select(F.explode(F.array(*[quotient(end, _WEEK) for end in ends])))
+        weeks = [week for (week,) in reached.distinct().collect()]
+        near = self.sessions.read_parts(lambda first, last: any(first <= w <= last for w in weeks))
+        return having_key(near, games.select("account_id"))
 
 
 def live_player_sessions(

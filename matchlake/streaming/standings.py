@@ -8,6 +8,7 @@ from matchlake.operators.keyed import sum_per_key
 from matchlake.schemas import BOOLEAN, LONG, SOURCE_ROW, pick, record
 from matchlake.sinks.base import Batch
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule
+from matchlake.sinks.parts import by_match
 from matchlake.sinks.table import Table
 from matchlake.sources.changes import row_events
 from matchlake.sources.tables import stream_table
@@ -28,6 +29,7 @@ class HeroStandings(MicroBatchJob):
             f"{self.folder}/seats",
             record(pick(SOURCE_ROW, *_SEAT, *_COUNTED), msg_offset=LONG, present=BOOLEAN),
             MergeRule(_SEAT, latest_by=["msg_offset"], visible="present"),
+            by_match(spark),
         )
         self.standings = Table(
             spark,

@@ -10,6 +10,7 @@ from matchlake.operators.keyed import top_per_group
 from matchlake.schemas import INT, LONG, SOURCE_ROW, TIMESTAMP, pick, record
 from matchlake.sinks.base import Batch
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet
+from matchlake.sinks.parts import by_match, by_week
 from matchlake.sources.changes import new_rows
 from matchlake.sources.tables import stream_table
 from matchlake.streaming.job import MicroBatchJob
@@ -26,12 +27,13 @@ class TrendingHeroes(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str | None):
         super().__init__(spark, folder)
-        self.picks = SeenSet(spark, f"{self.folder}/picks", _PICK)
+        self.picks = SeenSet(spark, f"{self.folder}/picks", _PICK, by_match(spark))
         self.counts = KeyedTable(
             spark,
             f"{self.folder}/counts",
             record(window_start=TIMESTAMP, hero_id=LONG, picks=LONG),
             MergeRule(["window_start", "hero_id"], summed=["picks"]),
+            by_week("window_start"),
         )
         # A window's total only ever grows, so the ranking with the greater total is the newer.
         self.ranking = KeyedTable(
@@ -39,6 +41,7 @@ class TrendingHeroes(MicroBatchJob):
             f"{self.folder}/ranking",
             record(window_start=TIMESTAMP, place=INT, hero_id=LONG, picks=LONG, window_picks=LONG),
             MergeRule(["window_start", "place"], latest_by=["window_picks"]),
+            by_week("window_start"),
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:

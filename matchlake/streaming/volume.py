@@ -8,6 +8,7 @@ from matchlake.functions.time import HOUR, utc_hour, utc_timestamp
 from matchlake.schemas import INT, LONG, SOURCE_ROW, TIMESTAMP, record
 from matchlake.sinks.base import Batch
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet
+from matchlake.sinks.parts import by_match, by_week
 from matchlake.sinks.table import Table
 from matchlake.sources.changes import INSERT, image_columns, op_is, parse_changes
 from matchlake.sources.tables import stream_table
@@ -32,11 +33,14 @@ class HourlyVolume(MicroBatchJob):
             f"{self.folder}/counts",
             record(_CELL, on_time_rows=LONG, late_rows=LONG, matches=LONG),
             MergeRule(_CELL.names, summed=["on_time_rows", "late_rows", "matches"]),
+            by_week("end_hour"),
         )
         self.late = Table(
             spark, f"{self.folder}/late", record(SOURCE_ROW, msg_offset=LONG, msg_time=TIMESTAMP)
         )
-        self.counted = SeenSet(spark, f"{self.folder}/counted", record(_CELL, match_id=LONG))
+        self.counted = SeenSet(
+            spark, f"{self.folder}/counted", record(_CELL, match_id=LONG), by_match(spark)
+        )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         end = F.col("start_time") + F.col("duration")

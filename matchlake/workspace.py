@@ -51,8 +51,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk while several writes read them."""
-    rows.persist()
-    try:
+    if rows.storageLevel.useMemory:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()

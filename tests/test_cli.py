@@ -8,6 +8,7 @@ import pytest
 from matchlake.cli import main
 from matchlake.jobs import JOBS
 from matchlake.plans.day_table import DayTable
+from matchlake.plans.panels import Dashboard
 from matchlake.schemas import SERVING_ROW, SOURCE_ROW
 from matchlake.sinks.database import DatabaseTable
 from matchlake.sinks.keyed_table import open_table
@@ -90,7 +91,8 @@ def test_a_topic_of_documents_feeds_the_day_table_which_can_be_compacted(command
         add_file(tmp_path, "change_messages", [message(offset, body)])
         command(f"follow days {TOPIC} --start earliest --dictionaries ~ --out ~/out --once")
     command("compact ~/out/days")
-    assert len(capsys.readouterr().out.split()) == 2
+    [retired] = capsys.readouterr().out.split()
+    assert "commit=00000001" in retired
     command("read ~/out/days --save ~/now")
     command("read ~/out/days --version 1 --save ~/then")
     for saved, gold in (("now", 3), ("then", 2)):
@@ -120,6 +122,27 @@ def test_serving_starts_at_the_latest_offset_and_can_fill_a_database(spark, comm
     assert_rows(served.select("hero", "item_0", "start_time"), expected)
 
 
+@pytest.mark.parametrize("into_database", [False, True])
+def test_one_consumer_feeds_both_tables_and_the_dashboard(spark, command, tmp_path, into_database):
+    to = f"--jdbc-url {new_database()} --jdbc-work-schema aside" if into_database else ""
+    serve = f"serve {TOPIC} --start earliest --dictionaries ~ --out ~/out --once --dashboard {to}"
+    command(serve)
+    add_file(tmp_path, "change_messages", [insert(2, gold_per_min=600)])
+    command(serve)
+    panels = Dashboard(spark, f"{tmp_path}/out/panels").panels()
+    assert_rows(panels.where("panel = 'hero'"), [("hero", "ash", 2, 2, 1.0, 500.0, 500.0)])
+    assert_rows(open_table(spark, f"{tmp_path}/out/keyed").read().select("gold_per_min"), [(600,)])
+
+
+def test_a_sample_file_or_its_saved_schema_decides_what_is_served(spark, command, tmp_path):
+    (tmp_path / "sample.json").write_bytes(insert(0, rank=1)["msg_value"])
+    add_file(tmp_path, "change_messages", [insert(2, rank=5)])
+    for out, schema in (("a", "--sample ~/sample.json"), ("b", "--schema ~/a/payload_schema.json")):
+        command(f"serve {TOPIC} --start earliest --dictionaries ~ --out ~/{out} {schema} --once")
+        appended = open_table(spark, f"{tmp_path}/{out}/appended").read()
+        assert_rows(appended.select("msg_offset", "extra_rank"), [(1, None), (2, 5)])
+
+
 def test_a_redelivered_insert_neither_undoes_its_correction_nor_counts_again(
     spark, command, tmp_path
 ):

@@ -35,9 +35,9 @@ RERUNS = {
     "source_table_backfill": "match_data",
     "keyed_merge_with_deletes": "change_messages",
     "source_replica_sync": "change_messages",
-    "upsert_last_batch_wins": None,
+    "upsert_last_batch_wins": "change_messages",
     "serving_incremental_pull": "change_messages",
-    "serving_log_compaction": None,
+    "serving_log_compaction": "change_messages",
     "dictionary_refresh_merge": "catalog_documents",
 }
 
@@ -102,6 +102,17 @@ def test_a_daily_upsert_picks_up_a_day_that_has_grown(run):
     assert_rows(keyed.select("match_id", "hero", "msg_offset", "batches"), expected)
 
 
+def test_a_daily_upsert_takes_a_message_whose_time_steps_back(spark, run, tmp_path):
+    run("upsert_last_batch_wins", "keyed", change_messages=[insert(1, at=NEW_YEAR + 1)])
+    late = [insert(2, at=NEW_YEAR - 1), insert(3, at=NEW_YEAR - 1, hero_id=2)]
+    more = {"change_messages": late, "hero_catalog": [], "item_catalog": []}
+    keyed = run("upsert_last_batch_wins", "keyed", **more)
+    assert_rows(keyed.select("hero", "msg_offset", "batches"), [("ash", 1, 2), ("birch", 3, 1)])
+
+    again = JOBS["upsert_last_batch_wins"](spark, str(tmp_path), str(tmp_path / "out"))
+    assert again.inputFiles() == keyed.inputFiles()
+
+
 def test_the_day_table_stores_each_day_newest_first_and_refuses_null_keys(run, tmp_path):
     def document(match_id: int) -> dict:
         match = {"match_id": match_id, "start_time": NEW_YEAR - match_id % 2}
@@ -183,6 +194,12 @@ def test_a_sampled_schema_is_saved_and_rules_later_runs(spark, tmp_path):
     assert_rows(images, [(5, None, 1, [1], 0.5, True), (1, "kept", None, None, None, None)])
 
 
+def test_a_null_in_the_sample_does_not_blank_its_column(spark, tmp_path):
+    messages = [insert(1, account_id=None), insert(2, account_id=4_294_967_295)]
+    images = JOBS["sampled_after_images"](spark, write_tables(tmp_path, change_messages=messages))
+    assert_rows(images.select("msg_offset", "account_id"), [(1, None), (2, "4294967295")])
+
+
 def test_the_sampled_schema_reads_the_same_images_as_the_declared_one(spark, tables):
     declared = JOBS["after_image_rows"](spark, tables["small"])
     sampled = JOBS["sampled_after_images"](spark, tables["small"])

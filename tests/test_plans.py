@@ -4,29 +4,36 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.jobs import JOBS
 from matchlake.operators import sizing
 from matchlake.operators.keyed import latest_per_key, top_per_group
 from matchlake.operators.lookup import attach
-from matchlake.operators.pruning import rows_not_stored, rows_with_keys, spans_near
+from matchlake.plans.ingestion import new_fetches, requested_details
+from matchlake.schemas import FETCH
+from matchlake.sinks.table import Table
 from matchlake.sources.changes import parse_changes
 from matchlake.sources.dictionaries import item_display_names, name_items
-from matchlake.sources.tables import read_table
+from matchlake.sources.tables import read_table, stream_table
+from matchlake.streaming.redelivery import RedeliveryFilter
+from matchlake.streaming.sessions import PlayerSessions
 from matchlake.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tests.inputs import frame
-from tests.support import assert_rows, tuples
+from tests.inputs import (
+    NEW_YEAR,
+    add_file,
+    envelope,
+    frame,
+    insert,
+    message,
+    source_row,
+    write_tables,
+)
+from tests.support import assert_rows, plan_of, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan; once ``rows`` have been collected, the one that ran."""
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize(
     "job", ["after_image_rows", "batch_day_rows", "spec_driven_reshape", "wide_match_rows"]
 )
@@ -74,7 +81,7 @@ def test_a_dictionary_is_broadcast_once_and_only_if_it_fits(spark, tables, setti
 
 
 @pytest.mark.parametrize(
-    "bulky", ["repeat('x', 100000)", "array_repeat(1L, 10000)", "map(1, array(repeat('x', 100000)))"]
+    "bulky", ["repeat('x', 100000)", "array_repeat(1L, 10000)", "map(1, repeat('x', 100000))"]
 )
 def test_files_that_are_small_only_when_packed_are_not_broadcast(spark, bulky):
     packed = materialize(spark.range(1000).selectExpr(f"{bulky} AS label"))
@@ -116,37 +123,45 @@ def test_jobs_that_use_a_step_twice_scan_their_input_once(spark, tables, job):
     assert plan_of(result).count("FileScan") == 1
 
 
-def test_a_stray_key_does_not_widen_the_range_that_is_read(spark, settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
-    stored = materialize(spark.range(0, 10**9, 10**6))
-    found = rows_with_keys(stored, frame(spark, "id BIGINT", [(0,), (10**9 - 1,), (10**9 + 1,)]))
-    assert_rows(found, [(0,)])
-    assert "LessThanOrEqual(id,0)" in plan_of(found)
-    assert "GreaterThanOrEqual(id,999999999)" in plan_of(found)
+def test_an_old_redelivery_reads_only_its_own_log_file(spark, tmp_path, monkeypatch):
+    def change(offset: int, file: int) -> dict:
+        return message(offset, envelope("c", None, source_row(), file=f"log.{file}", pos=1, row=0))
 
+    data_dir = write_tables(tmp_path, change_messages=[change(n, n) for n in range(5)])
+    stream = stream_table(spark, data_dir, "change_messages")
+    job = RedeliveryFilter(spark, None).catch_up(stream)
+    opened, scan = set(), job.positions._scan
+    monkeypatch.setattr(job.positions, "_scan", lambda names: opened.update(names) or scan(names))
+    add_file(data_dir, "change_messages", [change(10, 0), change(11, 9)])
 
-def test_a_stray_time_does_not_bring_in_the_spans_between(spark, settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
-    spans = materialize(spark.range(0, 1000, 100).selectExpr("id AS first", "id + 20 AS last"))
-    times = frame(spark, "time BIGINT", [(30,), (None,), (531,), (889,), (790,)])
-    near = spans_near(spans, "first", "last", times, reach=10)
-    assert_rows(near, [(0, 20), (800, 820)])
-    assert "And(GreaterThanOrEqual(last,20),LessThanOrEqual(first,40))" in plan_of(near)
+    assert_rows(job.catch_up(stream).result().select("msg_offset"), zip([0, 1, 2, 3, 4, 11]))
+    assert_rows(scan(list(opened)), [("log.0", 1, 0, 0)])
 
 
-def test_times_that_are_scattered_everywhere_leave_out_no_span(spark):
-    spans = spark.range(0, 30_000, 100).selectExpr("id AS first", "id AS last")
-    assert spans_near(spans, "first", "last", spark.range(0, 30_000, 10), reach=1).count() == 300
+def test_a_stray_game_does_not_bring_in_the_sessions_between(spark, tmp_path):
+    starts = [NEW_YEAR + month * 30 * 86_400 for month in range(6)]
+    games = [insert(n, match_id=n, start_time=start) for n, start in enumerate(starts)]
+    stream = stream_table(spark, write_tables(tmp_path, change_messages=games), "change_messages")
+    late = frame(spark, "account_id BIGINT, start_time BIGINT", [(7, starts[0]), (7, starts[-1])])
+    near = PlayerSessions(spark, None).catch_up(stream)._sessions_within_reach(late)
+    assert_rows(near.select("first_start"), [(starts[0],), (starts[-1],)])
+    assert len(near.inputFiles()) == 2
 
 
-def test_wide_rows_are_read_only_where_their_keys_are_new(spark, settings):
-    settings({**NO_AUTOMATIC_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"})
-    rows = materialize(spark.range(100).selectExpr("id", "'long text' AS body"))
-    new = rows_not_stored(rows, materialize(spark.range(98)))
-    assert_rows(new, [(98, "long text"), (99, "long text")])
-    [scan] = re.findall("FileScan.*body.*", plan_of(new))
-    assert "GreaterThanOrEqual(id,98)" in scan
-    assert not re.search(r"\bExchange", plan_of(new).partition(scan)[0])
+def test_new_fetches_are_found_without_shuffling_their_bodies(spark, tables, tmp_path, settings):
+    settings(NO_AUTOMATIC_BROADCAST)
+    documents = read_table(spark, tables["rough"], "match_documents")
+    landed = Table(spark, str(tmp_path), FETCH)
+    landed.append(documents.where("fetch_id % 3 > 0"))
+    new = new_fetches(documents, landed)
+    assert_rows(new, tuples(documents.where("fetch_id % 3 <= 0")))
+    assert not re.search(r"\bExchange", plan_of(new))
+
+
+def test_documents_that_no_poll_asks_for_are_not_parsed(spark, tables):
+    polls = materialize(frame(spark, "requested_match_id BIGINT", [(1,)]))
+    plan = plan_of(requested_details(read_table(spark, tables["small"], "match_documents"), polls))
+    assert plan.rindex("from_json") < plan.index("LeftSemi")
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):

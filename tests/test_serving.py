@@ -1,19 +1,45 @@
 """The serving job's options, on a few hand-written messages."""
 
+import json
+import os
+import time
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from matchlake.schemas import SERVING_ROW
+from matchlake.sinks.keyed_table import open_table
 from matchlake.sources.dictionaries import hero_names
+from matchlake.sources.documents import read_landing_folder
 from matchlake.sources.tables import STREAM_DEFAULTS, stream_table, table_path
 from matchlake.sources.topic import FileTopic, KafkaTopic, messages_of_records
 from matchlake.streaming.drills import OffsetRecorder
-from matchlake.streaming.serving import ServingJob, ServingTargets, stream_serving_upsert
+from matchlake.streaming.landing import LandingFeed
+from matchlake.streaming.reconciliation import serving_source_reconciliation
+from matchlake.streaming.sampled_serving import stream_serving_from_sample
+from matchlake.streaming.serving import (
+    ServingJob,
+    ServingTargets,
+    rejected_message_replay,
+    stream_serving_append,
+    stream_serving_upsert,
+)
 from matchlake.streaming.standings import HeroStandings
-from tests.inputs import HEROES, NEW_YEAR, add_file, frame, insert, message, write_tables
-from tests.support import assert_rows
+from tests.inputs import (
+    HEROES,
+    NEW_YEAR,
+    add_file,
+    envelope,
+    frame,
+    insert,
+    match_body,
+    message,
+    moment,
+    source_row,
+    write_tables,
+)
+from tests.support import assert_rows, tuples
 
 
 def test_a_message_becomes_a_row_with_names_a_start_and_a_result(spark, tmp_path):
@@ -47,7 +73,7 @@ def test_a_late_older_row_wins_only_on_request(
     job = outcome(serve_two_batches)
     assert_rows(job.result().select("gold_per_min"), [(gold,)])
     assert_rows(job.keyed.read(version=1).select("gold_per_min"), [(1,)])
-    assert len(list(Path(job.keyed.path).glob("*/match_id=100"))) == 2
+    assert len(list(Path(job.keyed.path).glob("*/match_range=0/match_id=100"))) == 2
 
 
 def test_rejected_rows_are_recovered_once_their_hero_is_known(spark, tmp_path):
@@ -60,6 +86,86 @@ def test_rejected_rows_are_recovered_once_their_hero_is_known(spark, tmp_path):
     assert_rows(job.result().select("hero"), [("ash",), ("cedar",)])
 
 
+def test_a_second_replay_recovers_nothing_and_the_new_hero_is_served(spark, tmp_path):
+    body = json.dumps({"result": {"heroes": [{"id": 3, "name": "npc_hero_cedar"}]}})
+    pull = {"pull_id": 1, "kind": "heroes", "pulled_at": moment(NEW_YEAR), "body": body}
+    messages = [insert(1, hero_id=3), insert(2, hero_id=4)]
+    data_dir = write_tables(tmp_path, change_messages=messages, catalog_documents=[pull])
+    recovered = rejected_message_replay(spark, data_dir, f"{tmp_path}/out")
+    assert_rows(recovered.select("hero", "msg_offset"), [("cedar", 1)])
+
+    add_file(data_dir, "change_messages", [insert(3, hero_id=3, match_id=101)])
+    assert_rows(rejected_message_replay(spark, data_dir, f"{tmp_path}/out"), [])
+    keyed = open_table(spark, f"{tmp_path}/out/keyed").read()
+    assert_rows(keyed.select("match_id", "hero"), [(100, "cedar"), (101, "cedar")])
+
+
+@pytest.mark.parametrize("options", [{}, {"maxFilesPerTrigger": "1"}])
+def test_a_file_that_arrives_with_an_old_date_is_read(spark, tmp_path, options):
+    landing, topic = tmp_path / "landing", FileTopic(f"{tmp_path}/change_messages.parquet", options)
+    consumer, feed = OffsetRecorder(spark, None, "earliest"), LandingFeed(spark, None)
+    landing.mkdir()
+    for number, days_old in enumerate([0, 30]):
+        add_file(tmp_path, "change_messages", [insert(number)])
+        (landing / f"{number}.json").write_text(match_body(source_row(match_id=number)))
+        for file in (landing / f"{number}.json", Path(topic.path, f"{number + 1}.parquet")):
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
+        consumer.consume(topic)
+        feed.catch_up(read_landing_folder(spark, str(landing), as_stream=True, **options))
+    assert_rows(consumer.received.read().select("msg_offset"), [(0,), (1,)])
+    assert_rows(feed.result().select("match_id"), [(0,), (1,)])
+
+
+def test_the_latest_insert_decides_the_served_columns_for_good(spark, tmp_path):
+    sample = source_row(account_id=None, cluster=1.5, rank=3, Rank="x", hero=True, tags=[1])
+    del sample["duration"]
+    messages = [
+        insert(1, rank="high", Rank=5, xp_per_min=2**40, dropped=1),
+        message(2, envelope("c", None, sample)),
+        message(3, envelope("u", None, source_row(match_id=None, other=1))),
+        message(4, envelope("d", source_row(), None)),
+    ]
+    data_dir, out_dir = write_tables(tmp_path, change_messages=messages), f"{tmp_path}/out"
+    stream_serving_from_sample(spark, data_dir, out_dir)
+    add_file(data_dir, "change_messages", [insert(5, hero_id=2, rank=9, newer=1)])
+    served = stream_serving_from_sample(spark, data_dir, out_dir)
+
+    shown = ["msg_offset", "account_id", "hero", "cluster", "duration", "xp_per_min"]
+    expected = [
+        (1, 7, "ash", 1, None, None, ["Rank=5"]),
+        (2, None, "ash", 1, None, 500, ["Rank=x", "hero=1", "rank=3", "tags=[1]"]),
+        (3, 7, "ash", 1, None, 500, []),
+        (5, 7, "birch", 1, None, 500, ["rank=9"]),
+    ]
+    assert_rows(served.select(*shown, "extra_fields"), expected)
+    keyed, rejected = (open_table(spark, f"{out_dir}/{name}") for name in ("keyed", "rejected"))
+    assert_rows(keyed.read().select("hero", "extra_rank"), [("ash", 3), ("birch", 9)])
+    assert_rows(rejected.read().select("reason"), [("no_match_id",), ("delete",)])
+
+
+@pytest.mark.parametrize("inputs", ["small", "empty"])
+def test_a_whole_sample_serves_the_same_rows_as_the_declared_schema(spark, tables, inputs):
+    sampled = stream_serving_from_sample(spark, tables[inputs]).drop("msg_offset", "extra_fields")
+    declared = stream_serving_append(spark, tables[inputs])
+    assert sampled.dtypes == declared.dtypes
+    assert_rows(sampled, tuples(declared))
+
+
+def test_served_rows_that_the_source_has_changed_are_found(spark, tmp_path):
+    changes = [
+        envelope("d", source_row(match_id=0), None),
+        envelope("u", source_row(match_id=1), source_row(match_id=1, hero_id=2)),
+        envelope("u", source_row(match_id=2), source_row(match_id=2, start_time=0)),
+        envelope("u", source_row(match_id=3), source_row(match_id=3, gold_per_min=1)),
+        envelope("d", source_row(match_id=9), None),
+    ]
+    messages = [insert(n, match_id=n) for n in range(5)]
+    messages += [message(10 + n, change, NEW_YEAR + n) for n, change in enumerate(changes)]
+    found = serving_source_reconciliation(spark, write_tables(tmp_path, change_messages=messages))
+    statuses = enumerate(["deleted", "moved", "stale"])
+    assert_rows(found, [(n, "ash", s, n, 10 + n, moment(NEW_YEAR + n)) for n, s in statuses])
+
+
 def test_a_session_setting_names_another_token(spark, tmp_path, settings):
     settings({"spark.matchlake.heroes.token": "npc_"})
     names = hero_names(spark, write_tables(tmp_path))

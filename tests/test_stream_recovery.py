@@ -22,7 +22,7 @@ from matchlake.streaming.sessions import PlayerSessions
 from matchlake.streaming.standings import HeroStandings
 from matchlake.streaming.trending import TrendingHeroes
 from matchlake.streaming.volume import HourlyVolume
-from tests.inputs import add_file
+from tests.inputs import add_file, insert
 from tests.rough_tables import rough_tables
 from tests.support import assert_matches_sql, assert_rows, tuples
 
@@ -37,7 +37,7 @@ CASES = {
     "live_day_table": (DayFeed, lambda job: [job.table.rejected]),
     "land_match_rows": (LandingFeed, lambda job: [job.landing.target, job.landing.rejected]),
     "change_log_archive": (ArchiveJob, lambda job: []),
-    "live_redelivery_dedup": (RedeliveryFilter, lambda job: []),
+    "live_redelivery_dedup": (RedeliveryFilter, lambda job: [job.overtaken, job.positions]),
     "live_hero_scoreboard": (HeroStandings, lambda job: [job.seats]),
     "live_match_assembly": (MatchAssembly, lambda job: [job.seats]),
     "live_hourly_volume": (HourlyVolume, lambda job: [job.counts, job.counted]),
@@ -125,6 +125,18 @@ def test_batch_cuts_and_crashes_change_nothing(spark, tables, tmp_path_factory,
     check_side_tables(job, tables["rough"])
 
 
+def test_a_match_is_emitted_with_its_line_ups_when_its_tenth_row_comes(spark, tmp_path):
+    slots = [132, 0, 131, 1, 130, 2, 0, 129, 3, 128, 4, 4]
+    rows = [insert(n, player_slot=slot, hero_id=20 + n) for n, slot in enumerate(slots)]
+    job, emitted = MatchAssembly(spark, None), []
+    for piece in (rows[:10], rows[10:11], rows[11:]):
+        add_file(tmp_path, "change_messages", piece)
+        job.catch_up(stream_table(spark, str(tmp_path), "change_messages"))
+        emitted.append(tuples(job.completed.read()))
+    match = (100, [21, 23, 25, 28, 30], [29, 27, 24, 22, 20], 0, 10)
+    assert emitted == [[], [match], [match]]
+
+
 def test_a_change_is_appended_once_across_crashes(spark, tables, tmp_path):
     messages = sorted(rough_tables()["change_messages"], key=lambda row: row["msg_offset"])
     middle = len(messages) // 2

@@ -1,5 +1,6 @@
 """The sinks: what they keep through replays, failures and upkeep."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -9,16 +10,17 @@ from pyspark.errors import PySparkException
 from matchlake.files import Folder
 from matchlake.operators import sizing
 from matchlake.schemas import LONG, STRING, TIMESTAMP, record
-from matchlake.sinks import table as table_module
 from matchlake.sinks.base import Batch
-from matchlake.sinks.database import DatabaseTable
+from matchlake.sinks.database import DatabaseTable, PlainDatabaseTable
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet, open_table
+from matchlake.sinks.parts import by_week
 from matchlake.sinks.table import Table
 from matchlake.sources.database import Database
 from tests.inputs import frame, new_database
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 ROW = record(key=LONG, value=LONG)
+TENS = {"tens": "key DIV 10"}
 
 
 @pytest.fixture
@@ -81,6 +83,37 @@ def test_a_database_stages_a_batch_anew_after_a_passing_fault(spark, rows, monke
     assert_rows(sink.read(), [(1, 1), (2, 2)])
 
 
+def tables_in(spark, server: Database) -> set[str]:
+    names = "SELECT schemaname, tablename FROM sys.systables NATURAL JOIN sys.sysschemas"
+    found = spark.read.jdbc(server.url, f"({names} WHERE tabletype = 'T') AS listed").collect()
+    return {".".join(row).lower() for row in found}
+
+
+def test_helper_tables_can_lie_outside_the_captured_schema(spark, rows, monkeypatch):
+    server, seen = Database(new_database()), set()
+    sink = DatabaseTable(spark, server, "game.served", ROW, "key", work_schema="aside")
+    take_over = sink._take_over
+
+    def look_and_take_over(*given) -> None:
+        seen.update(tables_in(spark, server))
+        take_over(*given)
+
+    monkeypatch.setattr(sink, "_take_over", look_and_take_over)
+    for _ in range(2):
+        sink.append(rows((1, 1)), Batch("a", 0))
+    assert_rows(sink.read(), [(1, 1)])
+    assert sorted(name.partition(".")[0] for name in seen) == ["aside", "aside", "game"]
+
+
+def test_a_plain_append_creates_no_table(spark, rows):
+    server = Database(new_database())
+    rows((1, 1)).write.jdbc(server.url, "served")
+    sink = PlainDatabaseTable(spark, server, "served", ROW, "key")
+    sink.append(rows((2, 2)), Batch("a", 0))
+    assert_rows(sink.read(), [(1, 1), (2, 2)])
+    assert tables_in(spark, server) == {"app.served"}
+
+
 def test_earlier_versions_stay_readable_for_any_reader(spark, rows, path):
     writer = Table(spark, path, ROW, partition_by=["key"])
     writer.append(rows((1, 1)))
@@ -114,28 +147,34 @@ def test_a_new_follower_opens_no_retired_folder(spark, rows, path):
     assert_rows(follower.read(), [(0, 1), (1, 1)])
 
 
-def test_folding_keeps_folders_few_and_feeds_no_row_twice(spark, rows, path, monkeypatch):
-    monkeypatch.setattr(table_module, "FOLD_WIDTH", 2)
-    sums = KeyedTable(spark, path, ROW, MergeRule(["key"], summed=["value"]))
-    follower = Table(spark, f"{path}-follower", ROW)
-    for number in range(5):
-        sums.upsert(rows((number % 2, 1)))
-        sums.feed(follower, lambda added: added)
+def test_a_batch_rewrites_only_its_parts_and_reading_is_a_plain_scan(spark, rows, path):
+    sums = KeyedTable(spark, path, ROW, MergeRule(["key"], summed=["value"]), TENS)
+    sums.upsert(rows((5, 1), (15, 1), (25, 1), (None, 1)))
+    first_files = set(sums.read().inputFiles())
+    for number in range(20):
+        sums.upsert(rows((10 + number % 2, 1)))
+    sums.upsert(rows((25, -1)))
+
+    assert_rows(sums.read(), [(5, 1), (10, 10), (11, 10), (15, 1), (None, 1)])
+    assert_rows(sums.written_since(20), [(11, 10)])
+    assert not re.search("Exchange|Aggregate|Join", plan_of(sums.read()))
+    untouched = first_files & set(sums.read().inputFiles())
+    assert {Path(file).parent.name for file in untouched} == {"tens=0", "tens=-1"}
+    [opened] = sums.find(rows((5, 0)).select("key")).inputFiles()
+    assert "tens=0" in opened
 
-    assert_rows(sums.read(), [(0, 3), (1, 2)])
-    assert_rows(follower.read(), [(0, 1)] * 3 + [(1, 1)] * 2)
-    in_use = {Path(file).parent.name for file in sums.read().inputFiles()}
-    retired = {Path(folder).name for folder in sums.retired_folders(sums.version)}
-    assert len(in_use) == 2
-    assert retired == {folder.name for folder in Path(path).glob("commit=*")} - in_use
-    assert sums.retired_folders(2) == []
+    in_use = {Path(file.removeprefix("file:")).parent for file in sums.read().inputFiles()}
+    retired = set(map(Path, sums.retired_folders(sums.version)))
+    assert len(in_use) == 3
+    assert retired == set(Path(path).glob("commit=*/tens=*")) - in_use
+    assert sums.retired_folders(1) == []
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, sizing.BROADCAST_LIMIT_BYTES])
 def test_a_keyed_table_merges_across_batches(spark, rows, path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     rule = MergeRule(["key"], latest_by=["value"], visible="value < 100")
-    keyed = KeyedTable(spark, path, ROW, rule)
+    keyed = KeyedTable(spark, path, ROW, rule, {"pair": "key DIV 2"})
     keyed.upsert(rows((1, 5), (1, 6), (2, 5), (3, 100), (4, 5), (None, 5)))
     keyed.upsert(rows((1, 4), (2, 7), (3, 1), (None, 8)))
 
@@ -148,18 +187,18 @@ def test_a_keyed_table_merges_across_batches(spark, rows, path, monkeypatch, bro
 
 
 @pytest.mark.parametrize(
-    ("data_type", "values"),
+    ("data_type", "parts", "values"),
     [
-        (LONG, [-(2**63), -1, 0, 2**63 - 1]),
-        (LONG, [step << 30 for step in range(100)]),
-        (STRING, ["it's", "", "ü", "${x}"]),
-        (TIMESTAMP, [datetime(2024, 3, 10, 2, 30, 0, micros) for micros in range(4)]),
+        (LONG, TENS, [-(2**63), -1, 0, 2**63 - 1]),
+        (LONG, TENS, [step << 30 for step in range(100)]),
+        (STRING, {"hash": "crc32(key)"}, ["it's", "", "ü", "${x}"]),
+        (TIMESTAMP, by_week("key"), [datetime(2024, 3, 10, 2, 30, 0, us) for us in range(4)]),
     ],
     ids=["extremes", "scattered", "texts", "times"],
 )
-def test_a_seen_set_recognises_any_key(spark, path, data_type, values):
+def test_a_seen_set_recognises_any_key(spark, path, data_type, parts, values):
     schema = record(key=data_type)
-    seen = SeenSet(spark, path, schema)
+    seen = SeenSet(spark, path, schema, parts)
     seen.upsert(frame(spark, schema, [(value,) for value in [*values[1:], None]]))
     offered = frame(spark, schema, [(value,) for value in [*values, *values, None]])
     assert_rows(seen.unseen(offered), [(values[0],)])
