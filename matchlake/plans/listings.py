@@ -13,7 +13,7 @@ from matchlake.sources.changes import parse_changes
 from matchlake.sources.documents import has_players, parse_documents
 from matchlake.sources.listings import parse_listings
 from matchlake.sources.tables import read_table
-from matchlake.workspace import output_folder
+from matchlake.workspace import materialize, output_folder
 
 LATEST_MATCHES = 10
 DAILY_CALL_LIMIT = 100_000
@@ -30,12 +30,14 @@ def listed_matches(listings: DataFrame, *fields: str) -> DataFrame:
 
 def latest_listed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten greatest match ids over all listings, as they were last listed."""
-    entries = listed_matches(read_table(spark, data_dir, "match_listings"), *_ENTRY_FIELDS)
+    listings = read_table(spark, data_dir, "match_listings")
+    entries = materialize(listed_matches(listings, *_ENTRY_FIELDS))
+    newest_first = F.desc("match_id")
+    ids = entries.select("match_id").distinct().orderBy(newest_first).limit(LATEST_MATCHES)
+    latest = entries.where(F.col("match_id").isin([match_id for (match_id,) in ids.collect()]))
     return (
-        latest_per_key(entries, ["match_id"], _LISTED_ORDER, polls=F.count_distinct("poll_id"))
-        .orderBy(F.desc("match_id"))
-        .limit(LATEST_MATCHES)
-        .withColumn("place", F.row_number().over(Window.orderBy(F.desc("match_id"))))
+        latest_per_key(latest, ["match_id"], _LISTED_ORDER, polls=F.count_distinct("poll_id"))
+        .withColumn("place", F.row_number().over(Window.orderBy(newest_first)))
         .select("place", "match_id", *_ENTRY_FIELDS, "polls")
     )
 

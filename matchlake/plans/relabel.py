@@ -23,15 +23,18 @@ def repair_labels(table: Table, items: DataFrame, report_path: str) -> DataFrame
 
     A table that needs no repair is not written to.
     """
-    stored = table.read()
+    stored, fresh = table.read(), {slot: f"{label}_fresh" for slot, label in LABELS.items()}
+    old, new = F.array(*LABELS.values()), F.array(*fresh.values())
+    # Only the rows in which some label changes are taken apart into cells.
     cells = zip_explode(
-        stored,
+        lookup(stored, items, fresh).where(differ(old, new)),
         ["match_id", "player_slot"],
         column_name=F.lit(list(LABELS)),
         item_id=F.array(*LABELS),
-        old_label=F.array(*LABELS.values()),
+        old_label=old,
+        new_label=new,
     )
-    stale = lookup(cells, items, {"item_id": "new_label"}).where(differ("old_label", "new_label"))
+    stale = cells.where(differ("old_label", "new_label"))
     report = store(stale.distinct(), report_path)
     if not report.isEmpty():
         table.replace(lookup(stored.drop(*LABELS.values()), items, LABELS))

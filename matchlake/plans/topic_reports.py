@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import all_present, differ, floor_to, named, only_if, quotient
-from matchlake.functions.time import epoch_micros, utc_hour
+from matchlake.functions.time import HOUR, epoch_micros, utc_timestamp_of_millis
 from matchlake.operators.reshape import zip_explode
 from matchlake.schemas import SOURCE_ROW
 from matchlake.sources.changes import (
@@ -54,19 +54,22 @@ def capture_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per hour, the seconds from a match's end to its insert, and on to the topic.
 
     The percentiles are exact. They are read off a count per distinct lag, so a busy hour puts only
-    its distinct values in order, not its rows.
+    its distinct values in order, not its rows. Commit times beyond the range of timestamps are
+    gathered under a null hour.
     """
     messages = read_table(spark, data_dir, "change_messages")
     committed = _thousands(F.col("committed_ms"))
+    arrived_ms = _thousands(epoch_micros("msg_time"))
+    hour_millis = F.try_multiply(floor_to(committed, HOUR), F.lit(1000))
     inserts = (
         parse_changes(messages, "op", "after", "committed_ms", *LOG_POSITION)
         .where(op_is(INSERT) & all_present("committed_ms", "after.start_time", "after.duration"))
         .select(
             *LOG_POSITION,
             "msg_offset",
-            utc_hour(committed).alias("commit_hour"),
+            utc_timestamp_of_millis(hour_millis).alias("commit_hour"),
             (committed - F.col("after.start_time") - F.col("after.duration")).alias("lag"),
-            (_thousands(epoch_micros("msg_time")) - F.col("committed_ms")).alias("delivery_ms"),
+            F.try_subtract(arrived_ms, "committed_ms").alias("delivery_ms"),
         )
     )
 
@@ -91,4 +94,4 @@ def capture_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _thousands(value: Column) -> Column:
     """A time in the next coarser unit, rounded down."""
-    return quotient(floor_to(value, 1000), 1000)
+    return quotient(value, 1000) - (value % 1000 < 0).cast("int")

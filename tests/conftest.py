@@ -40,6 +40,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def tables(tmp_path_factory) -> dict[str, str]:
     """Folders of input tables by name: three supplied sizes, a rough set and an empty one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     supplied = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(supplied / "sf0.001"),
