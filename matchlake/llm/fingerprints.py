@@ -156,15 +156,15 @@ def _added(entries: Column) -> Column:
         return _cell(a["cell"], a["count"] + b["count"], digest, check)
 
     def sum_runs(ordered: Column) -> Column:
-        def run_end(entry: Column, at: Column) -> Column:
-            return F.when(~entry["cell"].eqNullSafe(F.get(ordered, at + 1)["cell"]), at + 1)
+        def is_run_end(end: Column) -> Column:
+            return ~F.get(ordered, end - 1)["cell"].eqNullSafe(F.get(ordered, end)["cell"])
 
         def run_sum(start: Column, end: Column) -> Column:
-            rest = F.slice(ordered, start + 2, end - start - 1)
-            return F.aggregate(rest, F.get(ordered, start), plus)
+            first, rest = F.get(ordered, start), F.slice(ordered, start + 2, end - start - 1)
+            return F.when(end - start == 1, first).otherwise(F.aggregate(rest, first, plus))
 
         return _let(
-            F.array_compact(F.transform(ordered, run_end)),
+            F.filter(F.sequence(F.lit(1), F.size(ordered)), is_run_end),
             lambda ends: F.transform(
                 ends, lambda end, run: run_sum(F.coalesce(F.get(ends, run - 1), F.lit(0)), end)
             ),
