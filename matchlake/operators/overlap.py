@@ -53,7 +53,8 @@ def frequent_partners(
 ) -> Partners:
     """The members that share a part in at least ``times`` distinct groups.
 
-    ``memberships`` has the non-null columns ``group``, ``part`` and ``member``.
+    ``memberships`` has the non-null columns ``group``, ``part`` and ``member``. A member is
+    expected in only a few parts of any one group.
     """
     memberships = materialize(memberships.distinct())
     crowded = memberships.groupBy("group").count().where(F.col("count") > crowd_size)

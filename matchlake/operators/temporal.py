@@ -14,6 +14,8 @@ from matchlake.operators.lookup import attach
 
 Aggregate = Callable[[str], Column]
 
+_SLICES_PER_SPAN = 4096
+
 
 def attach_next(
     probes: DataFrame, events: DataFrame, key: str, time: str, block_width: int
@@ -54,7 +56,8 @@ def summarize_following(
 
     Both ends count. ``totals`` maps event columns to ``F.sum``, ``F.min`` or ``F.max``, each null
     for a probe without events. With blocks as wide as ``span``, every interval is the tail of one
-    block plus the head of the next, and running totals give both in linear time.
+    block plus the head of the next, and running totals give both in linear time. They run within
+    thin slices of a block and then over the slices, so even a burst on one key is split.
     """
     at, block = F.col(time), floor_to(time, span)
     shift = F.when(F.col("_is_probe"), span).otherwise(0)
@@ -65,17 +68,24 @@ def summarize_following(
     asking = probes.select(key, time, F.lit(True).alias("_is_probe"))
     counted = events.where(all_present(key, time)).select(key, time, *totals)
     summary = [total(name).alias(name) for name, total in totals.items()]
-    reached = Window.partitionBy(key, "_block", "_half").orderBy("_reach")
-    answers = (
+    half = [key, "_block", "_half"]
+    moments = (
         asking.unionByName(counted, allowMissingColumns=True)
         .groupBy(key, time, "_is_probe")
         .agg(*summary)
         .select("*", halves)
-        .withColumns({name: total(name).over(reached) for name, total in totals.items()})
-        .where("_is_probe")
-        .groupBy(key, time)
-        .agg(*summary)
+        .withColumn("_slice", floor_to("_reach", span // _SLICES_PER_SPAN + 1))
     )
+
+    def running(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumns({name: total(name).over(window) for name, total in totals.items()})
+
+    within = running(moments, Window.partitionBy(*half, "_slice").orderBy("_reach"))
+    within = within.where("_is_probe")
+    slices = moments.groupBy(*half, "_slice").agg(*summary)
+    before = running(slices, _preceding(Window.partitionBy(*half).orderBy("_slice")))
+    both = within.unionByName(attach(within.drop(*totals), before, [*half, "_slice"]))
+    answers = both.groupBy(key, time).agg(*summary)
     return attach(probes, answers, [key, time])
 
 

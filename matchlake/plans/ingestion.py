@@ -32,7 +32,6 @@ POLLED_ROW = record(record(poll_id=LONG, fetch_id=LONG, player_index=INT), SOURC
 
 _RESULT = record(MATCH, error=STRING)
 _LEDGER_ROW = record(FETCH, record(readable=BOOLEAN), _RESULT, players=ArrayType(PLAYER))
-_SEARCH_BLOCK_MICROS = 600 * MICROS_PER_SECOND
 
 
 def new_fetches(fetches: DataFrame, landed: Table) -> DataFrame:
@@ -123,7 +122,7 @@ def _first_fetch_after_poll(polls: DataFrame, details: DataFrame) -> DataFrame:
         details.select("requested_match_id", "fetch_id", fetched),
         key="requested_match_id",
         time="micros",
-        block_width=_SEARCH_BLOCK_MICROS,
+        block_width=MICROS_PER_SECOND,
     )
 
 

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from matchlake.operators import overlap
+from matchlake.operators import overlap, temporal
 from matchlake.operators.components import connected_components
 from matchlake.operators.itemsets import frequent_sets
 from matchlake.operators.neighbours import nearest_sets
@@ -52,8 +52,9 @@ def test_each_probe_gets_the_next_event_of_its_key(spark, block_width):
     assert_rows(joined, [(id_, key, time, next_event(key, time)) for id_, key, time in probes])
 
 
-@pytest.mark.parametrize("span", [1, 10])
-def test_events_within_a_span_are_summarized_with_both_ends(spark, span):
+@pytest.mark.parametrize(("span", "slices"), [(1, 4096), (10, 4096), (10, 3)])
+def test_events_within_a_span_are_summarized_with_both_ends(spark, monkeypatch, span, slices):
+    monkeypatch.setattr(temporal, "_SLICES_PER_SPAN", slices)
     probes, events = timed_rows(3, 120), timed_rows(4, 150)
     summaries = summarize_following(
         frame(spark, "probe INT, key INT, time BIGINT", probes),
