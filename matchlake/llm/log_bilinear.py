@@ -138,4 +138,4 @@ def _contexts(symbols: np.ndarray) -> np.ndarray:
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     width = table.shape[1]
     cells = rows.astype(np.intp).reshape(-1, 1) * width + np.arange(width)
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    table += np.bincount(cells.ravel(), values.ravel(), table.size).reshape(table.shape)
