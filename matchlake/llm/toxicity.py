@@ -4,8 +4,9 @@
    that any language with a few labels has voters.
 2. All documents vote. A generative label model learns from the counts of their vote patterns how
    accurate the voters are and which of them repeat each other.
-3. Its posterior labels, for labelled and unlabelled documents alike, train a logistic regression on
-   the strength of every voter and every single term. That alone gives the score.
+3. Its posterior labels, or the given ones where there are any, train a logistic regression. That
+   weighs every voter and single term, and also the further words and stems that go with those
+   labels, so it learns abuse that no voter knows. It alone gives the score.
 """
 
 from dataclasses import dataclass, replace
@@ -17,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import ColumnOrName
-from matchlake.llm.arrays import Words, offsets_of, owners_of, span_hashes, split_words, unpack
+from matchlake.llm.arrays import (
+    Words,
+    offsets_of,
+    owners_of,
+    ranges,
+    span_hashes,
+    split_words,
+    unpack,
+)
 from matchlake.llm.corpus import lot, side_table, texts_of, whole_text
 from matchlake.llm.label_model import LabelModel, fit_label_model
 from matchlake.llm.tasks import map_slices, map_values
@@ -84,27 +93,21 @@ def fit_toxicity_model(
     if len(voters.names) > _MAX_VOTERS:
         raise ValueError(f"the patterns of over {_MAX_VOTERS} voters are too many to collect")
 
-    voted = map_slices(
-        partial(_vote, voters=voters),
-        texts,
-        "doc_id long, lot double, pattern long, columns array<int>, values array<float>",
-    )
-    voted = materialize(attach(voted, known, ["doc_id"], "left").drop("doc_id"))
-    tally = voted.groupBy("pattern", "label").count().toArrow()
-    label_model = fit_label_model(_votes(tally, voters), tally["count"].to_numpy(), _labels(tally))
-
-    is_drawn = F.col("lot") * sum(tally["count"].to_pylist()) < max_examples
-    examples = voted.where(is_drawn).distinct().toArrow().sort_by("lot")
-    given, posterior = _labels(examples), label_model.posterior(_votes(examples, voters))
-    columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
-    features = Sparse(
-        owners_of(columns.value_lengths().to_numpy()),
-        columns.flatten().to_numpy(),
-        values.flatten().to_numpy(),
-    )
-    targets = np.where(np.isnan(given), posterior, given)
-    weights, bias = _fit_logistic(features, targets, len(voters.names) + len(voters.terms))
-    return ToxicityModel(voters, label_model, weights, bias)
+    bits = 1 << np.arange(len(voters.names))
+    pattern = map_values(lambda some: voters.votes(some) @ bits, "text", "long").alias("pattern")
+    voted = attach(texts.select("doc_id", pattern), known, ["doc_id"], "left")
+    tally = voted.groupBy("pattern", F.col("label").cast("double")).count().toArrow()
+    patterns, given, rows = (column.to_numpy() for column in tally.columns)
+    label_model = fit_label_model(np.sign(patterns[:, None] & bits), rows, given)
+
+    sample = texts.where(F.col("lot") * int(rows.sum()) < max_examples)
+    sample = attach(sample, known, ["doc_id"], "left").groupBy("text").max("label")
+    posterior = map_values(lambda some: label_model.posterior(voters.votes(some)), "text", "double")
+    target = F.coalesce("max(label)", posterior).alias("target")
+    examples = materialize(sample.select("text", target))
+    learned = _induce(examples.selectExpr("text", "int(round(target)) AS label"), max_induced_terms)
+    counters = replace(voters, more_terms=[term for terms in learned.values() for term in terms])
+    return ToxicityModel(counters, label_model, *_fit_classifier(examples, counters))
 
 
 def toxicity_of(text: ColumnOrName, model: ToxicityModel) -> Column:
@@ -152,11 +155,12 @@ def _induce(labelled: DataFrame, max_terms: int) -> dict[str, list[str]]:
 def _signatures(texts: pa.Array) -> np.ndarray:
     """The least hash of a run of words in each text, which near copies are likely to share."""
     words, counts = split_words(texts)
-    (data, bounds), owners = unpack(words), owners_of(counts)
-    ends = np.minimum(np.arange(len(words)) + _SIGNATURE_WORDS, np.cumsum(counts)[owners])
-    least = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(least, owners, span_hashes(data, bounds[:-1], bounds[ends]).view(np.int64))
-    return least
+    data, bounds = unpack(words)
+    runs = np.maximum(counts - _SIGNATURE_WORDS + 1, 1)
+    starts, owners = ranges(offsets_of(counts)[:-1], runs), owners_of(runs)
+    ends = starts + np.minimum(counts, _SIGNATURE_WORDS)[owners]
+    hashes = span_hashes(data, bounds[starts], bounds[ends]).view(np.int64)
+    return np.minimum.reduceat(hashes, offsets_of(runs)[:-1])
 
 
 def _count_terms(batch: pa.RecordBatch) -> dict:
@@ -175,17 +179,24 @@ def _count_terms(batch: pa.RecordBatch) -> dict:
     return {"term": terms.dictionary, **sums}
 
 
-def _vote(batch: pa.RecordBatch, voters: Voters) -> dict:
-    by_voter, by_term = voters.strengths(batch["text"])
-    features = _features(by_voter, by_term)
+def _fit_classifier(examples: DataFrame, voters: Voters) -> tuple[np.ndarray, float]:
+    """Collect the few features of each example, not its text, and fit weights to its ``target``."""
+    returns = "target double, columns array<int>, values array<double>"
+    table = map_slices(partial(_describe, voters=voters), examples, returns).toArrow()
+    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
+    rows = owners_of(columns.value_lengths().to_numpy())
+    features = Sparse(rows, columns.flatten().to_numpy(), values.flatten().to_numpy())
+    return _fit_logistic(features, table["target"].to_numpy(), len(voters.names + voters.terms))
+
+
+def _describe(batch: pa.RecordBatch, voters: Voters) -> dict:
+    features = _features(*voters.strengths(batch["text"]))
     order = np.argsort(features.rows, kind="stable")
     offsets = offsets_of(np.bincount(features.rows, minlength=len(batch)))
     return {
-        "doc_id": batch["doc_id"],
-        "lot": batch["lot"],
-        "pattern": (by_voter >= FIRING_STRENGTH) @ (1 << np.arange(len(voters.names))),
+        "target": batch["target"],
         "columns": pa.ListArray.from_arrays(offsets, features.columns[order]),
-        "values": pa.ListArray.from_arrays(offsets, features.values[order].astype(np.float32)),
+        "values": pa.ListArray.from_arrays(offsets, features.values[order]),
     }
 
 
@@ -200,14 +211,6 @@ def _features(by_voter: np.ndarray, by_term: Sparse) -> Sparse:
     )
 
 
-def _votes(rows: pa.Table, voters: Voters) -> np.ndarray:
-    return rows["pattern"].to_numpy()[:, None] >> np.arange(len(voters.names)) & 1
-
-
-def _labels(rows: pa.Table) -> np.ndarray:
-    return rows["label"].cast(pa.float64()).fill_null(np.nan).to_numpy()
-
-
 def _chances(features: Sparse, weights: np.ndarray, bias: float, rows: int) -> np.ndarray:
     margins = np.bincount(features.rows, features.values * weights[features.columns], rows) + bias
     return 0.5 + 0.5 * np.tanh(margins / 2)

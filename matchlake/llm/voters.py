@@ -36,10 +36,14 @@ FIRING_STRENGTH = 0.12
 
 @dataclass(frozen=True)
 class Voters:
-    """A term of a lexicon is a lower-case word, or a stem of three to eight letters and a star."""
+    """A term of a lexicon is a lower-case word, or a stem of three to eight letters and a star.
+
+    ``more_terms`` are counted like those of the lexicons, but do not vote.
+    """
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
+    more_terms: Sequence[str] = ()
 
     @property
     def names(self) -> list[str]:
@@ -47,7 +51,11 @@ class Voters:
 
     @cached_property
     def terms(self) -> list[str]:
-        return sorted(set().union(*self.lexicons.values()))
+        return sorted(set(self.more_terms).union(*self.lexicons.values()))
+
+    def votes(self, texts: pa.Array) -> np.ndarray:
+        """For each text and voter, 1 if it fires and 0 if not."""
+        return (self.strengths(texts)[0] >= FIRING_STRENGTH).astype(np.int64)
 
     def strengths(self, texts: pa.Array) -> tuple[np.ndarray, "Sparse"]:
         """Each text's hits for each voter, and for each term, over the root of its length in words.

@@ -8,7 +8,7 @@ import pytest
 
 from matchlake.llm.label_model import fit_label_model
 from matchlake.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity_model, toxicity_of
-from matchlake.llm.voters import FIRING_STRENGTH, Voters
+from matchlake.llm.voters import Voters
 from tests.inputs import frame
 from tests.llm.corpora import ODD_ROWS, documents, numbered, prose
 from tests.support import assert_rows, tuples
@@ -62,7 +62,7 @@ def test_accuracies_and_copied_voters_are_found_without_labels():
 def test_voters_hear_whole_words_stems_and_phrases():
     voters = Voters()
     texts = ["IDIOTS!", "a foolproof clownfish", "Just shut up.", f"trash {prose(0, 5000)}", ""]
-    fired = voters.strengths(pa.array(texts))[0] >= FIRING_STRENGTH
+    fired = voters.votes(pa.array(texts)) == 1
     names = [list(np.array(voters.names)[row]) for row in fired]
     assert names == [["name_calling"], [], ["dismissal"], [], []]
 
@@ -85,6 +85,16 @@ def test_the_given_voters_are_enough_without_any_label(spark):
     assert_rows(kept.select("doc_id"), [(n,) for n in range(0, 1200, 2) if not is_toxic(n)])
 
 
+def test_the_classifier_learns_a_word_that_no_voter_knows(spark):
+    def text(number: int) -> str:
+        return text_of(2 * number) + " zorblat zorblat" * is_toxic(number)
+
+    model = fit_toxicity_model(documents(spark, numbered(map(text, range(400)))), labels(spark, []))
+    texts = pa.array([prose(-1, 60), f"{prose(-1, 60)} zorblat zorblat"])
+    clean, abusive = model.scores(texts)
+    assert not model.voters.votes(texts).any() and abusive > 10 * clean
+
+
 def test_without_documents_every_text_scores_alike(spark):
     model = fit_toxicity_model(documents(spark, []), labels(spark, []))
     assert model.scores(pa.array(["", "idiot"])) == pytest.approx([0.1, 0.1])
