@@ -36,11 +36,15 @@ _PLACEHOLDER = re.compile("example|sample|dummy|changeme|placeholder|your|xxxxx|
 
 @dataclass(frozen=True)
 class Kind:
-    """The secret is the pattern's one group. Only a ``certain`` kind is reported unless live."""
+    """The secret is the pattern's one group. Only a ``certain`` kind is reported unless live.
+
+    To look live, a value needs ``min_classes`` of small letters, capitals and digits.
+    """
 
     name: str
     pattern: str
     min_length: int = 1
+    min_classes: int = 2
     certain: bool = False
 
 
@@ -59,6 +63,7 @@ KINDS = (
     Kind("bearer", r"\b(?i:bearer) +([\w.~+/-]{20,}=*)"),
     Kind("url", r"://[^\s:/@]+:([^\s/@]{6,})@"),
     Kind("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,})-----END"),
+    Kind("random", r"\b([A-Za-z0-9]{24,})\b", min_classes=3),
 )
 
 _CANDIDATES = "array<struct<start: int, rank: int, end: int, digest: string, looks_live: boolean>>"
@@ -152,15 +157,17 @@ def _scan(texts: pa.Array) -> list[list[tuple]]:
         for row in np.flatnonzero(pc.match_substring_regex(texts, kind.pattern)):
             for match in re.finditer(kind.pattern, texts[row].as_py(), re.ASCII):
                 value, (start, end) = match[1], match.span(1)
-                if len(value) >= kind.min_length:
+                looks_live = _looks_live(value, kind.min_classes)
+                if len(value) >= kind.min_length and (looks_live or kind.certain):
                     digest = sha256(value.encode()).hexdigest()
-                    found[row].append((start, rank, end, digest, _looks_live(value)))
+                    found[row].append((start, rank, end, digest, looks_live))
     return found
 
 
-def _looks_live(value: str) -> bool:
+def _looks_live(value: str, min_classes: int) -> bool:
     """Whether ``value`` is as varied as a generated key, and is no word or placeholder."""
     shares = [count / len(value) for count in Counter(value).values()]
     entropy = -sum(share * math.log2(share) for share in shares)
     classes = sum(any(map(test, value)) for test in (str.islower, str.isupper, str.isdigit))
-    return entropy >= _MIN_BITS_PER_CHARACTER and classes > 1 and not _PLACEHOLDER.search(value)
+    is_varied = entropy >= _MIN_BITS_PER_CHARACTER and classes >= min_classes
+    return is_varied and not _PLACEHOLDER.search(value)

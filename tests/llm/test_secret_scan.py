@@ -42,7 +42,8 @@ def test_spans_equal_those_of_the_plain_patterns(spark):
     texts = ["".join(random.Random(seed).choices(FRAGMENTS, k=400)) for seed in range(200)]
     texts += ["token=token: abcdefgh", f"{prose(0, 50_000, 'cc')} token = '{key('end')}'"]
     rows = [*numbered(texts), *ODD_ROWS]
-    spans = "transform(secrets, s -> concat_ws(':', s.kind, s.start, s.end))"
+    plain = f"filter(secrets, s -> s.kind IN {tuple(PLAIN)})"
+    spans = f"transform({plain}, s -> concat_ws(':', s.kind, s.start, s.end))"
     expected = [(n, [":".join(map(str, at)) for at in plain_spans(text)]) for n, text in rows]
     assert {span[:3] for _, own in expected for span in own} == {"ass", "acc", "hex"}
     assert_rows(find_secrets(documents(spark, rows)).selectExpr("doc_id", spans), expected)
@@ -72,6 +73,9 @@ def test_only_secrets_that_are_no_examples_are_masked(spark):
         f"😀 token = \"{key('a')}\" and {key('b')}": '😀 token = "<SECRET>" and <SECRET>',
         f"secret=x-{key('c')}-{key('d')}-y!": "secret=<SECRET>!",
         f"db://me:{random_part}@host": "db://me:<SECRET>@host",
+        f"use {random_part}, Pneumonoultramicroscopicsilico": (
+            "use <SECRET>, Pneumonoultramicroscopicsilico"
+        ),
         f"Bearer {random_part} ok": "Bearer <SECRET> ok",
         f"eyJ{random_part}.eyJ{random_part}.{random_part}": "<SECRET>",
         f"-----BEGIN PRIVATE KEY-----\n{random_part * 2}\n-----END": (
