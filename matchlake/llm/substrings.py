@@ -27,9 +27,10 @@ from matchlake.llm.arrays import (
     split_words,
     unpack,
 )
-from matchlake.llm.corpus import row_key, side_table, texts_of
+from matchlake.llm.corpus import row_key, texts_of
 from matchlake.llm.count_min import COUNTERS_PER_HASH, estimated_repeated
 from matchlake.llm.tasks import map_slices
+from matchlake.operators.lookup import attach
 from matchlake.workspace import materialize
 
 WINDOW_WORDS = 35
@@ -58,16 +59,16 @@ def remove_repeated_passages(
         texts,
         "row_key binary, items array<struct<hash: long, first: int, windows: int>>",
     )
-    suspects = side_table(
+    suspects = materialize(
         estimated_repeated(materialize(runs), counters_per_hash)
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(F.struct("first", "windows"))).alias("runs"))
         .select("row_key", "runs.first", "runs.windows")
         .withColumn("row", F.monotonically_increasing_id())
-    )
+    ).hint("merge")
     digests = map_slices(
         partial(_window_digests, window=window),
-        texts.join(suspects, "row_key"),
+        attach(texts, suspects, ["row_key"]),
         "high long, low long, row long, start int",
     )
     acquitted = (
@@ -77,10 +78,11 @@ def remove_repeated_passages(
         .groupBy("row")
         .agg(F.collect_list("start").alias("alone"))
     )
-    verdicts = side_table(suspects.hint("merge").join(acquitted, "row", "left").drop("row"))
+    # Both joins with the texts belong to one plan, so Spark shuffles the texts once for the two.
+    verdicts = suspects.join(acquitted, "row", "left").drop("row").hint("merge")
     return map_slices(
         partial(_cut, window=window),
-        texts.join(verdicts, "row_key", "left"),
+        attach(texts, verdicts, ["row_key"], "left"),
         "doc_id long, n_words long, n_removed long, "
         "removed array<struct<start: int, end: int>>, text string",
     )
