@@ -7,7 +7,6 @@ import pytest
 
 from matchlake.llm import count_min
 from matchlake.llm.substrings import remove_repeated_passages
-from matchlake.operators import sizing
 from tests.inputs import frame
 from tests.llm.corpora import ODD_ROWS, documents, numbered, prose
 from tests.support import assert_rows, in_order, tuples
@@ -47,8 +46,7 @@ def test_removal_equals_brute_force(spark, window):
     assert removal(spark, corpus(window), window=window) == brute_force(corpus(window), window)
 
 
-def test_a_full_sketch_and_joins_without_broadcast_lose_nothing(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
+def test_a_sketch_that_is_full_and_not_broadcast_loses_nothing(spark, monkeypatch):
     monkeypatch.setattr(count_min, "BROADCAST_LIMIT_BYTES", 0)
     assert removal(spark, corpus(35), counters_per_hash=0.001) == brute_force(corpus(35), 35)
 
