@@ -20,7 +20,7 @@ from matchlake.llm.arrays import as_bytes
 from matchlake.llm.corpus import long_array, row_key, side_table, texts_of, with_keys, without_keys
 from matchlake.llm.tasks import map_values
 from matchlake.operators.components import connected_components
-from matchlake.operators.lookup import attach
+from matchlake.operators.lookup import attach, having_key
 from matchlake.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -91,35 +91,23 @@ def ball_links(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
     """Pairs of values of ``fingerprint`` within ``radius``, enough to connect all such pairs.
 
     Whatever meets at a variant is linked to the least fingerprint there, not pair by pair.
-
-    An odd radius leaves one step between two balls. The ends of such a pair differ in parity, so
-    only the even one takes that step. Most of their differing bits share one half of the word, so
-    it need only reach the variants that differ from it within one half: a quarter of the work.
     """
-    half = radius // 2
-    ball = [mask for size in range(half + 1) for mask in _masks(range(_BITS), size)]
-    halves = (range(_BITS // 2), range(_BITS // 2, _BITS)) if radius % 2 else ()
-    rim = [mask for bits in halves for mask in _masks(bits, half + 1)]
-
+    ball = [mask for size in range(radius // 2 + 1) for mask in _masks(range(_BITS), size)]
     cores = prints.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(prints.count() * len(ball) / _VARIANTS_PER_TASK))
     own = F.col("fingerprint")
     distinct = prints.select(own).distinct().repartition(tasks, own)
 
-    def variants(masks: Column) -> DataFrame:
-        flipped = distinct.select(own, F.explode(masks).alias("mask"))
-        emitted = flipped.select(own, own.bitwiseXOR(F.col("mask")).alias("variant"))
-        return emitted.repartition(tasks, "variant")
-
     def distance_to(other: str) -> Column:
         return F.bit_count(own.bitwiseXOR(F.col(other)))
 
-    meetings = variants(long_array(ball)).groupBy("variant").agg(F.min(own).alias("least"))
-    reach = F.when(F.bit_count(own) % 2 == 0, long_array(ball + rim)).otherwise(long_array(ball))
+    balls = _variants(distinct, long_array(ball))
+    reach = balls.union(_last_steps(distinct, ball, radius, tasks)) if radius % 2 else balls
+    meetings = balls.repartition(tasks, "variant").groupBy("variant").agg(F.min(own).alias("least"))
     # Pairs that are closer than the radius have met within the balls already.
-    nearest_news = F.when(distance_to("variant") > half, radius).otherwise(1)
+    nearest_news = F.when(distance_to("variant") > radius // 2, radius).otherwise(1)
     return (
-        variants(reach)
+        reach.repartition(tasks, "variant")
         .join(meetings.hint("shuffle_hash"), "variant")
         .where(distance_to("least").between(nearest_news, radius))
         .select(own, "least")
@@ -127,6 +115,33 @@ def ball_links(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
     )
 
 
+def _last_steps(distinct: DataFrame, ball: list[int], radius: int, tasks: int) -> DataFrame:
+    """The variants one bit beyond a ball that bridge the gap which an odd radius leaves.
+
+    Few of them are needed. The ends of such a pair differ in parity, so only the even one steps
+    out. Most of their differing bits share one half of the word, so it flips bits within a half.
+    And it does so only if its other half occurs in the ball of some odd fingerprint.
+    """
+    own, halves = F.col("fingerprint"), (range(_BITS // 2), range(_BITS // 2, _BITS))
+    covers = long_array(_masks(bits, len(bits))[0] for bits in halves)
+    by_half = distinct.select(own, F.posexplode(covers).alias("half", "cover"))
+    cover, is_even = F.col("cover"), F.bit_count(own) % 2 == 0
+    offered = (
+        _variants(by_half.where(~is_even), long_array(ball))
+        .where(own.bitwiseXOR(F.col("variant")).bitwiseAND(cover) == 0)
+        .select(F.col("variant").bitwiseOR(cover).alias("other_half"))
+    )
+    asking = by_half.where(is_even).withColumn("other_half", own.bitwiseOR(cover))
+    hopeful = having_key(asking, offered.distinct().hint("merge")).repartition(tasks, own)
+    steps = F.array(*[long_array(_masks(bits, radius // 2 + 1)) for bits in halves])
+    return _variants(hopeful, F.get(steps, "half")).select(own, "variant")
+
+
+def _variants(prints: DataFrame, masks: Column) -> DataFrame:
+    variant = F.col("fingerprint").bitwiseXOR(F.col("mask"))
+    return prints.withColumn("mask", F.explode(masks)).withColumn("variant", variant).drop("mask")
+
+
 def _masks(bits: Iterable[int], size: int) -> list[int]:
     """Every way to set ``size`` of ``bits``, as signed 64-bit numbers."""
     masks = [sum(1 << bit for bit in chosen) for chosen in combinations(bits, size)]
