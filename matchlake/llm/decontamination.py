@@ -11,7 +11,7 @@ benchmark go on to the join, so the texts stay where they are however large the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import named
+from matchlake.functions.columns import ColumnOrName, named, only_if
 from matchlake.llm.corpus import row_key, side_table, texts_of, whole_text, without_keys
 from matchlake.operators.lookup import attach
 from matchlake.operators.sizing import broadcast_if_small
@@ -66,11 +66,13 @@ def find_overlaps(
     """Which document, by ``row_key``, holds which ``item_id`` of ``benchmark`` (item_id, text).
 
     A document holds an item if consistent windows cover ``min_overlap`` of its tokens, or all of a
-    shorter one. ``coverage`` is their share, and ``reparameterised`` tells whether any slot has
-    another value. Case and punctuation mean nothing. Items shorter than a window must match whole.
-    Those under ``min_item`` tokens, null and empty ones too, cannot be told from ordinary text and
-    match nothing. Repeated documents and items count once; items that share an id, or lack one,
-    are judged each by its own text.
+    shorter one. Windows that are copied word for word count even where others contradict them.
+    ``coverage`` is the covered share, and ``reparameterised`` tells whether any slot has another
+    value. Case and punctuation mean nothing.
+
+    Items shorter than a window must match whole. Those under ``min_item`` tokens, null and empty
+    ones too, cannot be told from ordinary text and match nothing. Repeated documents and items
+    count once; items that share an id, or lack one, are judged each by its own text.
     """
     items = _tokenized(benchmark.select("item_id", whole_text().alias("text")).distinct())
     wanted = materialize(_item_windows(items.where(F.size("words") >= min_item), window))
@@ -79,31 +81,22 @@ def find_overlaps(
     places = _tokenized(texts_of(docs, row_key=row_key(docs))).select(
         "*", F.posexplode("word_hashes").alias("place", "_")
     )
-    keys = [_window_key(form, width) for form in ("word", "template") for width in widths]
+    place = F.col("place")
+    keys = [_window_key(form, place, width) for form in ("word", "template") for width in widths]
     keyed = places.withColumn("key", F.stack(F.lit(len(keys)), *keys))
-    in_window = {name: F.slice(name, F.col("place") + 1, window) for name in ("words", "template")}
+    in_window = {name: F.slice(name, place + 1, window) for name in ("words", "template")}
     windows = _likely_among(keyed, wanted).select("row_key", "place", "key", *named(**in_window))
 
-    found, template = (F.slice(name, 1, "width") for name in in_window)
-    fillings = F.zip_with("tokens", found, lambda token, word: token.withField("found", word))
-    alignments = (
-        windows.join(broadcast_if_small(wanted), "key")
-        .where((template == F.col("tokens.kind")) | (found == F.col("tokens.word")))
-        .groupBy("row_key", "item", (F.col("place") - F.col("item_place")).alias("offset"))
-        .agg(_union(fillings).alias("fillings"))
-    )
-    covered = F.size(F.array_distinct("fillings.place"))
+    width = F.least("item.size", F.lit(window))
+    spans = F.transform("starts", lambda start: F.sequence(start, start + width - 1))
+    covered = F.size(F.array_distinct(F.flatten(spans)))
     return (
-        alignments.where(_is_consistent(F.col("fillings")))
+        _alignments(windows.join(broadcast_if_small(wanted), "key"))
         .groupBy("row_key", "item")
-        .agg(_union(F.col("fillings")).alias("fillings"))
+        .agg(*named(starts=_gathered("starts"), reparameterised=F.bool_or("reparameterised")))
         .where(covered >= F.least(F.lit(min_overlap), "item.size"))
-        .select(
-            "row_key",
-            "item.item_id",
-            (covered / F.col("item.size")).alias("coverage"),
-            (F.col("fillings.word") != F.col("fillings.found")).alias("reparameterised"),
-        )
+        .withColumn("coverage", covered / F.col("item.size"))
+        .select("row_key", "item.item_id", "coverage", "reparameterised")
     )
 
 
@@ -164,29 +157,60 @@ def _tokenized(texts: DataFrame) -> DataFrame:
     )
 
 
-def _window_key(form: str, width: int) -> Column:
+def _window_key(form: str, place: Column, width: int) -> Column:
     """The hash of the ``width`` tokens from ``place``, taken without copying them."""
-    return F.xxhash64(*[F.get(f"{form}_hashes", F.col("place") + step) for step in range(width)])
+    return F.xxhash64(*[F.get(f"{form}_hashes", place + step) for step in range(width)])
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
     """Each window of each item, under the ``key`` of its words and under that of its template.
 
     A template window that is mostly slots would fit any list of names or numbers, so it has to
-    match by its words.
+    match by its words. Windows are cut before they become rows, so none carries its whole item.
     """
     size = F.size("words")
     width = F.least(size, F.lit(window))
-    places = F.sequence(F.lit(0), size - 1)
-    tokens = F.arrays_zip(*named(place=places, kind="template", word="words"))
-    windows = items.withColumn("place", F.explode(F.sequence(F.lit(0), size - width)))
-    windows = windows.withColumn("tokens", F.slice(tokens, F.col("place") + 1, width))
-    is_telling = 8 * F.size(_slots(F.col("tokens"))) <= 5 * width
-    keys = F.array(_window_key("word", window), F.when(is_telling, _window_key("template", window)))
-    return windows.select(
-        F.explode(F.array_distinct(F.array_compact(keys))).alias("key"),
-        F.struct("item_id", *named(digest=F.xxhash64("text"), size=size)).alias("item"),
-        *named(item_place="place", width=width, tokens="tokens"),
+
+    def window_at(place: Column) -> Column:
+        kinds, words = (F.slice(name, place + 1, width) for name in ("template", "words"))
+        tokens = F.zip_with(kinds, words, lambda kind, word: F.struct(*named(kind=kind, word=word)))
+        is_telling = 8 * F.size(_slots(tokens)) <= 5 * width
+        by_template = F.when(is_telling, _window_key("template", place, window))
+        keys = F.array(_window_key("word", place, window), by_template)
+        return F.struct(*named(keys=keys, item_place=place, width=width, tokens=tokens))
+
+    item = F.struct("item_id", *named(digest=F.xxhash64("text"), size=size))
+    windows = items.withColumn("item", item).select(
+        "item", F.inline_outer(F.transform(F.sequence(F.lit(0), size - width), window_at))
+    )
+    key = F.explode(F.array_distinct(F.array_compact("keys")))
+    return windows.withColumn("key", key).drop("keys")
+
+
+def _alignments(matches: DataFrame) -> DataFrame:
+    """For each offset at which a document lines up with an item, the ``starts`` of sound windows.
+
+    Those are all matching windows if their slots are filled consistently, else the verbatim ones.
+    """
+    found, template = (F.slice(name, 1, "width") for name in ("words", "template"))
+    fillings = F.zip_with("tokens", found, lambda token, word: token.withField("found", word))
+    is_verbatim = found == F.col("tokens.word")
+    aligned = (
+        matches.where(is_verbatim | (template == F.col("tokens.kind")))
+        .groupBy("row_key", "item", (F.col("place") - F.col("item_place")).alias("offset"))
+        .agg(
+            F.collect_set("item_place").alias("starts"),
+            F.collect_set(only_if(is_verbatim, "item_place")).alias("verbatim_starts"),
+            _gathered(_slots(fillings)).alias("fillings"),
+        )
+        .withColumn("consistent", _is_consistent(F.col("fillings")))
+    )
+    is_changed = F.col("fillings.word") != F.col("fillings.found")
+    return aligned.select(
+        "row_key",
+        "item",
+        only_if("consistent", "starts").otherwise(F.col("verbatim_starts")).alias("starts"),
+        (F.col("consistent") & is_changed).alias("reparameterised"),
     )
 
 
@@ -200,9 +224,9 @@ def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(blocks, is_set, "left_semi")
 
 
-def _union(arrays: Column) -> Column:
-    """An aggregate: the distinct elements of all ``arrays``."""
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+def _gathered(arrays: ColumnOrName) -> Column:
+    """An aggregate: the elements of all distinct ``arrays``."""
+    return F.flatten(F.collect_set(arrays))
 
 
 def _slots(tokens: Column, kinds: tuple[str, ...] = (NUMBER, NAME, UNIT)) -> Column:
@@ -213,7 +237,8 @@ def _is_consistent(fillings: Column) -> Column:
     """Whether each value of the item became one value, and no two names became the same."""
 
     def determines(slots: Column, side: str) -> Column:
-        pairs = F.arrays_zip(slots["word"], slots["found"])
+        # Spark finds distinct strings by hashing, but distinct structs by comparing all pairs.
+        pairs = F.transform(slots, lambda slot: F.concat_ws(" ", slot["word"], slot["found"]))
         return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(slots[side]))
 
-    return determines(_slots(fillings), "word") & determines(_slots(fillings, (NAME,)), "found")
+    return determines(fillings, "word") & determines(_slots(fillings, (NAME,)), "found")

@@ -29,6 +29,7 @@ CASES = [
     (QUESTION.format("Zoë", "Kai", 8, 2, "km", "Kai", "Zoë", 9), [], False),
     (QUESTION.format("Kai", "Kai", 8, 2, "km", "Kai", "Kai", 8), [], False),
     (f"{ITEM} {QUESTION.format('Bo', 'Cy', 1, 1, 'feet', 'Cy', 'Bo', 1)}", [1], True),
+    (QUESTION.format("Tom", "Ann", 5, 3, "miles", "Ann", "Tom", 9), [1], False),
     (" ".join(ITEM.split()[:13]), [1], False),
     (" ".join(ITEM.split()[:12]), [], False),
     (f"Quiz. What is 3 times 99? Next. {ITEM}", [1, 2], True),
@@ -75,6 +76,13 @@ def test_coverage_equals_brute_force(spark):
     assert_rows(flagged.select("doc_id", "coverage"), enumerate(expected))
 
 
+def test_a_very_long_item_is_found_whole_and_in_part(spark):
+    words = re.findall(r"\w+", prose("item", 30_000))
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(words[-7_500:])), (3, ITEM)])
+    flagged = flag_contaminated(docs, benchmark(spark, [(1, " ".join(words))]))
+    assert_rows(flagged.select("doc_id", "coverage"), [(1, 1.0), (2, 0.25), (3, 0.0)])
+
+
 def test_only_the_contaminated_rows_go_whatever_their_ids(spark):
     docs = documents(spark, [(9007, ITEM), (None, ITEM), (None, ITEM), *ODD_ROWS])
     kept = drop_contaminated(docs, benchmark(spark, [(None, ITEM)]))
