@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import ColumnOrName, as_column, named
+from matchlake.llm.bloom import Sifted, sift
 from matchlake.operators.sizing import broadcast_if_small
 from matchlake.sources.tables import table_path
 from matchlake.workspace import materialize
@@ -40,14 +41,25 @@ def side_table(facts: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(facts))
 
 
-def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``row_key`` is among ``keys``."""
-    return docs.join(keys, row_key(docs) == keys["row_key"], "left_semi")
+def sift_documents(docs: DataFrame, stored: DataFrame) -> Sifted:
+    """The ``docs`` whose ``row_key`` may be in ``stored``, and the others, which need no join."""
+    return sift(docs, row_key(docs), stored.select("row_key"))
 
 
-def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+def join_by_row(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined to the ``stored`` facts of their ``row_key``, broadcast only if those fit."""
+    return docs.join(broadcast_if_small(stored), row_key(docs) == stored["row_key"], how)
+
+
+def with_keys(docs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``row_key`` is in ``stored``."""
+    return join_by_row(sift_documents(docs, stored).likely, stored, "left_semi")
+
+
+def without_keys(docs: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows that ``with_keys`` leaves out."""
-    return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
+    likely, others = sift_documents(docs, stored)
+    return others.union(join_by_row(likely, stored, "left_anti"))
 
 
 def in_fold(fold: int, folds: int, identifier: str = "doc_id") -> Column:

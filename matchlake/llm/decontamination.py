@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import ColumnOrName, named, only_if
-from matchlake.llm.corpus import row_key, side_table, texts_of, whole_text, without_keys
+from matchlake.llm.bloom import sift
+from matchlake.llm.corpus import row_key, texts_of, whole_text, without_keys
 from matchlake.operators.lookup import attach
 from matchlake.operators.sizing import broadcast_if_small
 from matchlake.workspace import materialize
@@ -21,9 +22,6 @@ WINDOW_TOKENS = 8
 MIN_OVERLAP_TOKENS = 13
 MIN_ITEM_TOKENS = 4
 
-# The Bloom filter has at most this many 64-bit blocks, a broadcast of 40 MB.
-_FILTER_BLOCKS = 1 << 20
-
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Numbers that are written out.
@@ -85,7 +83,8 @@ def find_overlaps(
     keys = [_window_key(form, place, width) for form in ("word", "template") for width in widths]
     keyed = places.withColumn("key", F.stack(F.lit(len(keys)), *keys))
     in_window = {name: F.slice(name, place + 1, window) for name in ("words", "template")}
-    windows = _likely_among(keyed, wanted).select("row_key", "place", "key", *named(**in_window))
+    likely = sift(keyed, "key", wanted.select("key")).likely
+    windows = likely.select("row_key", "place", "key", *named(**in_window))
 
     width = F.least("item.size", F.lit(window))
     spans = F.transform("starts", lambda start: F.sequence(start, start + width - 1))
@@ -128,7 +127,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``flag_contaminated`` finds clean."""
     keys = find_overlaps(docs, benchmark, **options).select("row_key")
-    return without_keys(docs, side_table(keys))
+    return without_keys(docs, materialize(keys))
 
 
 def _tokenized(texts: DataFrame) -> DataFrame:
@@ -214,16 +213,6 @@ def _alignments(matches: DataFrame) -> DataFrame:
     )
 
 
-def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All ``rows`` whose ``key`` is in ``wanted``, and a few more. A key sets three bits."""
-    key = F.col("key")
-    block = F.pmod(F.shiftright(key, 18), F.lit(_FILTER_BLOCKS))
-    mask = F.expr(" | ".join(f"(1L << int((key >> {shift}) & 63))" for shift in (0, 6, 12)))
-    blocks = F.broadcast(wanted.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits")))
-    is_set = (block == F.col("block")) & (mask.bitwiseAND(F.col("bits")) == mask)
-    return rows.join(blocks, is_set, "left_semi")
-
-
 def _gathered(arrays: ColumnOrName) -> Column:
     """An aggregate: the elements of all distinct ``arrays``."""
     return F.flatten(F.collect_set(arrays))

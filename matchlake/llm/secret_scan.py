@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import ColumnOrName, as_column, named
 from matchlake.functions.sql import quoted
-from matchlake.llm.corpus import row_key, side_table, texts_of, whole_text
+from matchlake.llm.corpus import join_by_row, row_key, sift_documents, texts_of, whole_text
 from matchlake.llm.tasks import map_values
 from matchlake.operators.lookup import attach
 from matchlake.workspace import materialize
@@ -127,13 +127,14 @@ def redact_secrets(
     exposed = F.filter("secrets", lambda secret: secret["verdict"] != EXAMPLE)
     spans = F.transform(exposed, lambda at: F.struct(*named(start=at["start"], end=at["end"])))
     found = find_secrets(docs, **options).select("row_key", spans.alias("spans"))
-    found = side_table(found.where(F.size("spans") > 0).distinct())
+    found = materialize(found.where(F.size("spans") > 0).distinct())
     masked = _masked(whole_text(docs["text"]), found["spans"], marker)
     columns = {name: docs[quoted(name)] for name in docs.columns}
     columns["text"] = F.coalesce(masked, docs["text"])
     if length:
         columns[length] = F.coalesce(F.length(masked), columns[length])
-    return docs.join(found, row_key(docs) == found["row_key"], "left").select(*named(**columns))
+    likely, others = sift_documents(docs, found)
+    return others.union(join_by_row(likely, found, "left").select(*named(**columns)))
 
 
 def _masked(text: Column, spans: Column, marker: str) -> Column:

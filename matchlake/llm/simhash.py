@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from matchlake.functions.columns import named
 from matchlake.llm.arrays import as_bytes
-from matchlake.llm.corpus import long_array, row_key, side_table, texts_of, with_keys, without_keys
+from matchlake.llm.corpus import long_array, row_key, texts_of, with_keys, without_keys
 from matchlake.llm.tasks import map_values
 from matchlake.operators.components import connected_components
 from matchlake.operators.lookup import attach, having_key
@@ -71,7 +71,7 @@ def drop_near_duplicates(
     """The first row of each of the ``simhash_groups``, with all its columns, and only once."""
     groups = simhash_groups(docs, shingle_words, max_distance)
     surplus = groups.groupBy("row_key", "is_first").count().where("NOT is_first OR count > 1")
-    surplus = side_table(surplus)
+    surplus = materialize(surplus)
     repeated = with_keys(docs, surplus.where("is_first"))
     once = repeated.groupBy(row_key(docs)).agg(F.any_value(F.struct("*")).alias("row"))
     return without_keys(docs, surplus).union(once.select("row.*"))

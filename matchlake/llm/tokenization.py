@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import ColumnOrName, named
 from matchlake.llm.arrays import as_bytes, offsets_of, pack, scramble, unpack
+from matchlake.llm.bloom import sift
 from matchlake.llm.byte_bpe import ByteBpe
-from matchlake.llm.corpus import row_key, side_table, texts_of
+from matchlake.llm.corpus import row_key, texts_of
 from matchlake.llm.tasks import map_slices, map_values
-from matchlake.operators.lookup import attach, having_key, lacking_key
+from matchlake.operators.lookup import attach, having_key
+from matchlake.operators.sizing import broadcast_if_small
 from matchlake.workspace import materialize
 
 CHUNK_BYTES = 1024
@@ -50,14 +52,16 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, chunk_bytes: int = CHUNK_BYT
             "row_key binary, start int, size int, digest binary",
         )
     )
-    shared = side_table(
+    firsts = materialize(
         uses.groupBy("digest")
         .agg(*named(uses=F.count("*"), first=F.min(F.struct("row_key", "start", "size"))))
         .where("uses > 1")
         .select("digest", "first.*")
     )
+    shared = broadcast_if_small(firsts)
+    holders = sift(texts, "row_key", firsts.select("row_key")).likely
     passage = F.substr(F.col("text").cast("binary"), F.col("start") + 1, "size")
-    passages = attach(texts, shared, ["row_key"]).select("digest", passage.alias("text"))
+    passages = attach(holders, shared, ["row_key"]).select("digest", passage.alias("text"))
     codes = map_slices(
         partial(_encode_chunks, bpe=bpe), passages.distinct(), "digest binary, ids binary"
     )
@@ -68,10 +72,10 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, chunk_bytes: int = CHUNK_BYT
         .groupBy("row_key")
         .agg(F.collect_list(F.struct("start", "size", "ids")).alias("known"))
     )
-    # Only the texts that have a shared chunk travel to meet its ids.
-    sharing = side_table(reuses.select("row_key").distinct())
-    rows = attach(having_key(texts, sharing), known.hint("merge"), ["row_key"]).unionByName(
-        lacking_key(texts, sharing), allowMissingColumns=True
+    # Only the texts that may have a shared chunk travel to meet its ids.
+    sharing, others = sift(texts, "row_key", reuses.select("row_key"))
+    rows = attach(sharing, known.hint("merge"), ["row_key"], "left").unionByName(
+        others, allowMissingColumns=True
     )
     return map_slices(
         partial(_assemble, bpe=bpe), rows, "doc_id long, ids array<int>, reused_bytes long"
