@@ -8,6 +8,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 
 import numpy as np
@@ -128,7 +129,8 @@ def redact_secrets(
     spans = F.transform(exposed, lambda at: F.struct(*named(start=at["start"], end=at["end"])))
     found = find_secrets(docs, **options).select("row_key", spans.alias("spans"))
     found = materialize(found.where(F.size("spans") > 0).distinct())
-    masked = _masked(whole_text(docs["text"]), found["spans"], marker)
+    to_mask = F.struct(*named(text=whole_text(docs["text"]), spans=found["spans"]))
+    masked = map_values(partial(_mask_all, marker=marker), to_mask, "string")
     columns = {name: docs[quoted(name)] for name in docs.columns}
     columns["text"] = F.coalesce(masked, docs["text"])
     if length:
@@ -137,18 +139,18 @@ def redact_secrets(
     return others.union(join_by_row(likely, found, "left").select(*named(**columns)))
 
 
-def _masked(text: Column, spans: Column, marker: str) -> Column:
+def _mask_all(rows: pa.StructArray, marker: str) -> list[str | None]:
+    return [_masked(**row, marker=marker) if row["spans"] else None for row in rows.to_pylist()]
+
+
+def _masked(text: str, spans: list[dict], marker: str) -> str:
     """``text`` with ``marker`` for each stretch under ``spans``, which are ordered by start."""
-    starts, ends = spans["start"], F.sort_array(spans["end"])
-    gaps = F.arrays_zip(
-        F.array_prepend(ends, 0).alias("after"),
-        F.array_append(starts, F.length(text)).alias("until"),
-    )
-    kept = F.transform(
-        F.filter(gaps, lambda gap: gap["until"] >= gap["after"]),
-        lambda gap: F.substr(text, gap["after"] + 1, gap["until"] - gap["after"]),
-    )
-    return F.when(spans.isNotNull(), F.array_join(kept, marker))
+    kept, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            kept.append(text[done : span["start"]])
+        done = max(done, span["end"])
+    return marker.join([*kept, text[done:]])
 
 
 def _scan(texts: pa.Array) -> list[list[tuple]]:

@@ -20,7 +20,10 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_values(work: Callable[[pa.Array], object], column: ColumnOrName, returns: str) -> Column:
-    """A column of type ``returns``, from ``work``, which gives one result for each value."""
+    """A column of type ``returns``, from ``work``, which gives one result for each value.
+
+    If ``column`` is a struct, its first field is the big one.
+    """
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -82,6 +85,8 @@ def _sliced(batches: Iterator[pa.RecordBatch], bulk: str) -> Iterator[pa.RecordB
 
 
 def _slices(values: pa.Array) -> list[slice]:
+    if pa.types.is_struct(values.type):
+        return _slices(values.field(0))
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy()
     block = (np.cumsum(sizes) - sizes) // SLICE_BYTES

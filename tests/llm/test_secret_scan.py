@@ -92,3 +92,9 @@ def test_only_secrets_that_are_no_examples_are_masked(spark):
     redacted = redact_secrets(docs, length="n_chars")
     assert redacted.dtypes == docs.dtypes
     assert_rows(redacted, [masked(*row) for row in tuples(docs)])
+
+
+def test_a_long_list_of_secrets_is_masked_to_its_end(spark):
+    listing = "".join(f"é {key(str(number))}\n" for number in range(50_000))
+    redacted = redact_secrets(documents(spark, [(1, listing)]))
+    assert tuples(redacted.select("text")) == [("é <SECRET>\n" * 50_000,)]
