@@ -8,9 +8,12 @@ clean, and are copies of each other. Of repeated rows one outlives the second st
 treat them all alike. An empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.files import Folder
 from matchlake.llm.corpus import read_corpus
 from matchlake.llm.decontamination import drop_contaminated
 from matchlake.llm.queries import load_tokenizer, toxicity_model
@@ -18,7 +21,8 @@ from matchlake.llm.secret_scan import redact_secrets
 from matchlake.llm.simhash import drop_near_duplicates
 from matchlake.llm.tokenization import encode_documents
 from matchlake.llm.toxicity import drop_toxic
-from matchlake.workspace import materialize
+from matchlake.session import build_session
+from matchlake.workspace import output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +60,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, handing the rows on as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, handing the rows on as Parquet.
+
+    Each stage's table appears whole, as ``<name>.parquet``, in ``out_dir`` or else in scratch space.
+    A stage whose table is there already is not run again, so a run that failed can be resumed; for
+    other input, name another folder.
+    """
+    results = Folder(spark, output_folder(spark, out_dir))
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not results.contains(table := f"{name}.parquet"):
+            draft = results.draft_name()
+            stage(spark, docs, sf_dir).write.parquet(f"{results.path}/{draft}")
+            results.publish(draft, table)
+        docs = read_corpus(spark, results.path, name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage has left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="folder for the table of each stage")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, options.data, options.out)
+    for name, _ in STAGES:
+        print(name, read_corpus(spark, options.out, name).count())
+
+
+if __name__ == "__main__":
+    main()

@@ -150,6 +150,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables, rows,
     assert_rows(tokens, [(doc_id, len(ids), ids) for doc_id, ids in encoded])
 
 
+def test_a_failed_run_is_resumed_after_its_last_whole_stage(
+    spark, tables, rows, tmp_path, monkeypatch, capsys
+):
+    def stage(text: str):
+        return lambda spark, docs, sf_dir: docs.selectExpr("doc_id", f"string({text}) AS text")
+
+    broken, marking = stage("raise_error('stopped')"), stage("text || '!'")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", marking), ("second", broken)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, tables["small"], str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", broken), ("second", marking)])
+    corpus_pipeline.main(["--data", tables["small"], "--out", str(tmp_path)])
+    assert capsys.readouterr().out == f"first {len(rows)}\nsecond {len(rows)}\n"
+    assert_rows(read_corpus(spark, str(tmp_path), "second"), [(n, f"{t}!!") for n, t in rows])
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_empty_tables_give_no_rows(spark, tables, tmp_path_factory, outcome, report):
     def run(report) -> list[tuple]:
