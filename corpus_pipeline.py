@@ -63,8 +63,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, handing the rows on as Parquet.
 
-    Each stage's table appears whole, as ``<name>.parquet``, in ``out_dir`` or else in scratch space.
-    A stage whose table is there already is not run again, so a run that failed can be resumed; for
+    Each stage's table appears whole, as ``<name>.parquet``, in ``out_dir`` or in scratch space. A
+    stage whose table is there already is not run again, so a run that failed can be resumed; for
     other input, name another folder.
     """
     results = Folder(spark, output_folder(spark, out_dir))
