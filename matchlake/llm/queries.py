@@ -76,14 +76,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document's secrets as ``kind:start:end``, and count them by kind and verdict."""
+    """List every document's secrets as ``kind:start:end``, and count them by kind and verdict.
+
+    The span of a certain kind is its whole match, so that of an assignment begins at its name.
+    """
+    kinds = F.lit([kind.name for kind in KINDS])
     certain = [kind.name for kind in KINDS if kind.certain]
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
+    def span(secret: Column) -> Column:
+        start = F.when(secret.kind.isin(certain), secret.match_start).otherwise(secret.start)
+        rank = F.array_position(kinds, secret.kind)
+        return F.struct(*named(start=start, rank=rank, end=secret.end, kind=secret.kind))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
+        ordered = F.sort_array(F.transform(secrets, span))
+        spans = F.transform(ordered, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spans, ",")
 
     return find_secrets(read_corpus(spark, data_dir)).select(

@@ -67,7 +67,10 @@ KINDS = (
     Kind("random", r"\b([A-Za-z0-9]{24,})\b", min_classes=3),
 )
 
-_CANDIDATES = "array<struct<start: int, rank: int, end: int, digest: string, looks_live: boolean>>"
+_CANDIDATES = (
+    "array<struct<start: int, rank: int, end: int, match_start: int,"
+    " digest: string, looks_live: boolean>>"
+)
 
 
 def find_secrets(
@@ -82,7 +85,8 @@ def find_secrets(
     A secret has a ``kind``, a ``start`` and excluded ``end`` in code points, the SHA-256 ``digest``
     of its value, the distinct ``owners`` and ``repositories`` that have it, and a ``verdict``:
     ``example`` if widely copied, else ``live`` if it looks generated, else ``weak``. Matches of a
-    kind are leftmost and do not overlap; those of different kinds may.
+    kind are leftmost and do not overlap; those of different kinds may. ``match_start`` is where the
+    whole match begins, with what introduces the value, such as ``token = "``.
 
     A null text is empty. All rows without an owner count as one owner, and likewise an owner's rows
     without a repository. Repeated rows get the same secrets and add nothing to the counts.
@@ -105,12 +109,13 @@ def find_secrets(
     verdict = F.when(copied, EXAMPLE).when(F.col("looks_live"), LIVE).otherwise(WEAK)
     certain = F.col("rank").isin([rank for rank, kind in enumerate(KINDS) if kind.certain])
     kind = F.get(F.lit([kind.name for kind in KINDS]), "rank")
-    secret = F.struct("start", "rank", "end", *named(kind=kind), "digest", owners, repositories)
+    facts = ["digest", owners, repositories, verdict.alias("verdict"), "match_start"]
+    secret = F.struct("start", "rank", "end", kind.alias("kind"), *facts)
     found = (
         attach(candidates, ownership, ["digest"])
         .where(certain | (verdict == LIVE))
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(secret.withField("verdict", verdict))).alias("found"))
+        .agg(F.sort_array(F.collect_list(secret)).alias("found"))
     )
     secrets = F.transform(F.coalesce("found", F.array()), lambda secret: secret.dropFields("rank"))
     return scanned.join(found, "row", "left").select("doc_id", "row_key", secrets.alias("secrets"))
@@ -163,7 +168,7 @@ def _scan(texts: pa.Array) -> list[list[tuple]]:
                 looks_live = _looks_live(value, kind.min_classes)
                 if len(value) >= kind.min_length and (looks_live or kind.certain):
                     digest = sha256(value.encode()).hexdigest()
-                    found[row].append((start, rank, end, digest, looks_live))
+                    found[row].append((start, rank, end, match.start(), digest, looks_live))
     return found
 
 

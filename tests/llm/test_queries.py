@@ -106,7 +106,7 @@ def test_toxicity_scores_on_held_out_documents(spark, tables):
 
 def test_secret_spans(spark, tables):
     def report(doc_id: int, text: str) -> tuple:
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         return doc_id, *counts, digest(listed.encode()), listed
@@ -115,6 +115,25 @@ def test_secret_spans(spark, tables):
     assert_rows(queries.secret_spans(spark, tables["medium"]).drop("n_live", "n_example"), expected)
 
 
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("😀 Token = 'abcdef'", 1, 0, 0, "assign:2:17"),
+        ("passwd:short", 0, 0, 0, ""),
+        (f"secret={'0' * 24}", 1, 0, 1, "assign:0:31,hex:7:31"),
+        (f"{'0' * 23}apikey=qwerty", 1, 0, 1, "hex:0:24,assign:23:36"),
+        (f"API_KEY: AKIA{'Z' * 16}", 1, 1, 0, "assign:0:29,access:9:29"),
+        (None, 0, 0, 0, ""),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, digest(listed.encode()), listed)
+        for doc_id, (_, *counts, listed) in enumerate(cases)
+    ]
+    assert_rows(queries.secret_spans(spark, str(tmp_path)).drop("n_live", "n_example"), expected)
+
+
 def test_repeated_passage_removal(spark, tables, rows):
     expected = [(*counts, digest(b" ".join(kept))) for *counts, kept in brute_force(rows, 35)]
     assert_rows(queries.repeated_passage_removal(spark, tables["small"]), expected)

@@ -28,9 +28,9 @@ def key(name: str) -> str:
     return sha1(name.encode()).hexdigest()
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, whole: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, (pattern, group, least) in PLAIN.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
