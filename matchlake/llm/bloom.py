@@ -1,60 +1,12 @@
-"""Sifting rows through a Bloom filter, so that only those which may join have to be shuffled.
+"""The Bloom filter at the size that the corpus operators use."""
 
-The filter is a table of blocks (Putze et al., 2007): a key picks one block and sets one bit in each
-of its words. It is built and probed by Spark's own functions.
-"""
-
-from functools import reduce
-from operator import and_
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from matchlake.functions.columns import ColumnOrName
-from matchlake.workspace import materialize
-
-# The broadcast stops growing at this many blocks, about 50 MB. It then passes one stranger in a
-# hundred at 20 million keys, and most of them from 100 million on.
-MAX_BLOCKS = 1 << 19
-
-_KEYS_PER_BLOCK = 8
-_WORDS = 7
-_BITS_OF_PLACE = 6
-
-
-class Sifted(NamedTuple):
-    """Every row is in just one of the two."""
-
-    likely: DataFrame
-    others: DataFrame
+from matchlake.operators import bloom
+from matchlake.operators.bloom import MAX_BLOCKS, Sifted
 
 
 def sift(rows: DataFrame, key: ColumnOrName, stored_keys: DataFrame) -> Sifted:
-    """Part ``rows`` by whether their ``key`` may be in the one column of ``stored_keys``.
-
-    All rows whose key is there are ``likely``, along with a few more. Both keys must have the same
-    type; null is a key like any other. ``stored_keys`` may repeat, and is read more than once.
-    """
-    blocks = min(stored_keys.count() // _KEYS_PER_BLOCK + 1, MAX_BLOCKS)
-    unused_name = "hash".ljust(max(map(len, rows.columns)) + 1, "_")
-    hashed = F.col(unused_name)
-    block = F.shiftrightunsigned(hashed, _WORDS * _BITS_OF_PLACE) % blocks
-    bits = {f"word_{word}": _bit(hashed, word) for word in range(_WORDS)}
-    table = materialize(
-        stored_keys.select(F.xxhash64(*stored_keys.columns).alias(unused_name))
-        .groupBy(block.alias("block"))
-        .agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()])
-    )
-    are_set = (table[word].bitwiseAND(bit) != 0 for word, bit in bits.items())
-    passes = reduce(and_, are_set, block == table["block"])
-    probes = rows.select("*", F.xxhash64(key).alias(unused_name))
-    return Sifted(
-        likely=probes.join(F.broadcast(table), passes, "left_semi").drop(unused_name),
-        others=probes.join(F.broadcast(table), passes, "left_anti").drop(unused_name),
-    )
-
-
-def _bit(hashed: Column, word: int) -> Column:
-    place = F.shiftright(hashed, word * _BITS_OF_PLACE).bitwiseAND((1 << _BITS_OF_PLACE) - 1)
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    """Part ``rows`` by whether their ``key`` may be in the one column of ``stored_keys``."""
+    return bloom.sift(rows, key, stored_keys, MAX_BLOCKS)

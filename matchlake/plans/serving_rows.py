@@ -60,14 +60,19 @@ def to_serving_rows(rows: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def with_hero_names(source: DataFrame, dictionary_dir: str) -> DataFrame:
+    """Rows of the source table with their ``hero``, and so with the key they are served by."""
+    rows = conform(source, SOURCE_ROW)
+    return name_heroes(rows, hero_names(source.sparkSession, dictionary_dir))
+
+
 def serve_source_rows(source: DataFrame, dictionary_dir: str) -> DataFrame:
     """Rows of the source table as they are served, named from the deployed dictionaries.
 
     Raises ``ValueError`` if ``source`` lacks a declared column or has changed its type.
     """
-    spark = source.sparkSession
-    with_heroes = name_heroes(conform(source, SOURCE_ROW), hero_names(spark, dictionary_dir))
-    served = to_serving_rows(with_heroes, item_display_names(spark, dictionary_dir))
+    with_heroes = with_hero_names(source, dictionary_dir)
+    served = to_serving_rows(with_heroes, item_display_names(source.sparkSession, dictionary_dir))
     return conform(served, SERVING_ROW)
 
 

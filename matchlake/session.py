@@ -24,6 +24,9 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Rows that are copied from a few folders into as many need no sort, which would spill them all.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and what spark-submit passes outrank the SQL defaults."""
@@ -33,8 +36,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def fill_in_defaults(spark: SparkSession) -> None:
-    """Apply those of the SQL defaults for which the session has no setting of its own."""
-    for name, value in SQL_DEFAULTS.items():
+def fill_in_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> None:
+    """Apply those of the ``defaults`` for which the session has no setting of its own."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

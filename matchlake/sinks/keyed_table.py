@@ -2,7 +2,8 @@
 
 A table is cut into parts by its key, such as ranges of match ids. An upsert merges its rows with
 the parts that they fall into and writes those anew, so its cost follows the batch and not the
-table, and reading is a plain scan.
+table, and reading is a plain scan. Of large parts, only the rows that may share a key with the
+batch are shuffled; the others go straight from the old files to the new.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,19 +11,23 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlake.files import Folder
 from matchlake.operators import sizing
+from matchlake.operators.bloom import sift
 from matchlake.operators.keyed import earliest_per_key, latest_per_key, sum_per_key
 from matchlake.operators.lookup import having_key, lacking_key
 from matchlake.operators.reshape import conform
 from matchlake.sinks.base import Batch
 from matchlake.sinks.commits import CommitLog
 from matchlake.sinks.table import Table
-from matchlake.workspace import cached
+from matchlake.workspace import cached, materialize
+
+# Files up to this size are merged whole, which spares a small upsert the jobs that sift them.
+MERGED_WHOLE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,29 @@ class KeyedTable(Table):
             return
         with cached(conform(rows, self.schema)) as arrived:
             touched, _ = self._touched_by(arrived.select(*self.key))
-            self._commit(self.merge(arrived.unionByName(self._scan(touched))), touched, batch)
+            rivals, others = self._scan(touched), None
+            is_large = bool(touched) and sizing.stored_bytes(rivals) > MERGED_WHOLE_BYTES
+            if is_large and self._can_pass_rows_on():
+                key = F.xxhash64(*self.key)
+                rivals, others = sift(rivals, key, arrived.select(key.alias("key")))
+            self._commit(self.merge(arrived.unionByName(rivals)), touched, batch, arranged=others)
+
+    def load(
+        self, rows: DataFrame, widen: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+    ) -> None:
+        """Upsert ``widen(rows)``, in a way that suits a large first load whose keys seldom repeat.
+
+        ``widen`` gives each row the table's columns and leaves its key as it is. A row that is
+        alone with its key is shuffled just once, to its part, and widened only there. ``rows`` are
+        read more than once, and must not change meanwhile.
+        """
+        if self.version or self._partition_by or not self._can_pass_rows_on():
+            self.upsert(widen(rows), batch)
+            return
+        key = F.xxhash64(*self.key)
+        repeated = rows.groupBy(key.alias("key")).count().where(F.col("count") > 1)
+        rivals, others = sift(rows, key, materialize(repeated.select("key")))
+        self._commit(self.merge(widen(rivals)), [], batch, arranged=widen(self._arrange(others)))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self.upsert(rows, batch)
@@ -136,9 +163,9 @@ class KeyedTable(Table):
         touched = [folder for folder in self._folders(version) if _part_of(folder) in sizes]
         return touched, sum(sizes.values())
 
-    def _writer(self, rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
-        by = list(dict.fromkeys([*self._parts, *by]))
-        return super()._writer(rows.withColumns(self._part_columns()), by)
+    def _can_pass_rows_on(self) -> bool:
+        """Whether a row without a rival needs no merge: it cannot vanish, nor has it an order."""
+        return not self.rule.summed and not self._descending_by
 
     def _folders_of(self, write: str) -> list[str]:
         folders = [write]

@@ -14,7 +14,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -127,11 +127,15 @@ class Table(Sink):
         superseded: Sequence[str],
         batch: Batch | None = None,
         is_news: bool = True,
+        arranged: DataFrame | None = None,
     ) -> None:
+        """Write ``rows``, and with them the ``arranged`` ones, which need no further shuffle."""
         head = self._log.head()
         folder = _folder_prefix(head.version + 1) + uuid.uuid4().hex[:8]
-        writer = self._writer(conform(rows, self.schema), self._partition_by)
-        writer.parquet(f"{self.path}/{folder}")
+        rows = self._arrange(conform(rows, self.schema))
+        if arranged is not None:
+            rows = rows.union(conform(arranged, self.schema).withColumns(self._part_columns()))
+        rows.write.partitionBy(*self._folder_columns()).parquet(f"{self.path}/{folder}")
         kept = sorted(set(head.folders) - set(superseded))
         self._log.add(
             dataclasses.replace(
@@ -146,13 +150,19 @@ class Table(Sink):
         )
         logger.info("committed %s/%s", self.path, folder)
 
-    def _writer(self, rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
+    def _part_columns(self) -> dict[str, Column]:
+        """Derived columns that name folders above those of ``partition_by``."""
+        return {}
+
+    def _folder_columns(self) -> list[str]:
+        return list(dict.fromkeys([*self._part_columns(), *self._partition_by]))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files, while still splitting one that is very large."""
+        rows, by = rows.withColumns(self._part_columns()), self._folder_columns()
         if self._descending_by:
-            rows = rows.orderBy(*by, *map(F.desc, self._descending_by))
-        elif by:
-            rows = rows.hint("rebalance", *by)
-        return rows.write.partitionBy(*by)
+            return rows.orderBy(*by, *map(F.desc, self._descending_by))
+        return rows.hint("rebalance", *by) if by else rows
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -20,11 +20,12 @@ from matchlake.plans.serving_rows import (
     UNKNOWN_HERO,
     is_accepted,
     screen_messages,
-    serve_source_rows,
     to_serving_rows,
+    with_hero_names,
     with_start_as_text,
 )
 from matchlake.schemas import INT, LONG, MESSAGE, SERVING_ROW, STRING, record
+from matchlake.session import UNSORTED_WRITES, fill_in_defaults
 from matchlake.sinks.base import Batch, Sink
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule
 from matchlake.sinks.parts import by_match
@@ -132,6 +133,7 @@ class ServingJob(AppendJob):
         self.recovered = Table(spark, f"{self.folder}/recovered", record(row, msg_offset=LONG))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
+        fill_in_defaults(rows.sparkSession, UNSORTED_WRITES)
         self._upsert(rows, self.keyed.version if self._last_batch_wins else 0, batch)
         self._append(rows.where("has_row"), batch)
         self.rejected.append(rows.where(~is_accepted()), batch)
@@ -140,11 +142,18 @@ class ServingJob(AppendJob):
         """Give ``keyed`` the rows of the source table from before the stream began, once.
 
         They count as older than every message, so the stream may have run already or not.
+        ``source`` is an export: it is read more than once, and must not change meanwhile.
         """
         no_arrival = {field.name: F.lit(None).cast(field.dataType) for field in self.ARRIVAL}
         precedence = bigint(-1 if self._last_batch_wins else 0)
-        rows = serve_source_rows(source, self._dictionary_dir).where(all_present(*SERVING_KEY))
-        self.keyed.upsert(rows.withColumns({**no_arrival, "precedence": precedence}), _BACKFILL)
+        standing = {**no_arrival, "precedence": precedence}
+        items = item_display_names(self.spark, self._dictionary_dir)
+
+        def serve(rows: DataFrame) -> DataFrame:
+            return to_serving_rows(rows, items).withColumns(standing)
+
+        keyable = with_hero_names(source, self._dictionary_dir).where(all_present(*SERVING_KEY))
+        self.keyed.load(keyable, serve, _BACKFILL)
 
     def replay_rejected(self) -> DataFrame:
         """Upsert the rejected messages whose hero the dictionaries now know; return their rows.

@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 
 from matchlake.schemas import SERVING_ROW
+from matchlake.sinks import keyed_table
 from matchlake.sinks.keyed_table import open_table
 from matchlake.sources.dictionaries import hero_names
 from matchlake.sources.documents import read_landing_folder
-from matchlake.sources.tables import STREAM_DEFAULTS, stream_table, table_path
+from matchlake.sources.tables import STREAM_DEFAULTS, read_table, stream_table, table_path
 from matchlake.sources.topic import FileTopic, KafkaTopic, messages_of_records
 from matchlake.streaming.drills import OffsetRecorder
 from matchlake.streaming.landing import LandingFeed
@@ -24,6 +25,7 @@ from matchlake.streaming.serving import (
     rejected_message_replay,
     stream_serving_append,
     stream_serving_upsert,
+    stream_serving_with_history,
 )
 from matchlake.streaming.standings import HeroStandings
 from tests.inputs import (
@@ -39,7 +41,7 @@ from tests.inputs import (
     source_row,
     write_tables,
 )
-from tests.support import assert_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, tuples
 
 
 def test_a_message_becomes_a_row_with_names_a_start_and_a_result(spark, tmp_path):
@@ -227,3 +229,25 @@ def test_a_kafka_topic_passes_on_its_start_position():
     }
     with pytest.raises(ValueError, match="start position"):
         topic.reader_options("yesterday")
+
+
+def test_a_backfill_merges_only_the_rows_whose_key_repeats(spark, tmp_path, monkeypatch):
+    rows = [source_row(match_id=match_id, item_0=1) for match_id in range(300)]
+    rows += [source_row(match_id=0, item_0=2), source_row(match_id=1, item_0=3), rows[2]]
+    data_dir = write_tables(tmp_path, match_data=rows)
+    job = ServingJob(spark, None, data_dir)
+    merge, merged = job.keyed.merge, []
+    monkeypatch.setattr(job.keyed, "merge", lambda some: merged.append(some.count()) or merge(some))
+    for _ in range(2):
+        job.backfill(read_table(spark, data_dir, "match_data"))
+    expected = [(match_id, "Boots" if match_id else "Äxe ") for match_id in range(300)]
+    assert_rows(job.result().select("match_id", "item_0"), expected)
+    assert job.keyed.version == 1
+    assert sum(merged) < 20
+
+
+@pytest.mark.parametrize("inputs", ["small", "rough"])
+def test_history_is_served_alike_when_stored_rows_are_sifted(spark, tables, monkeypatch, inputs):
+    monkeypatch.setattr(keyed_table, "MERGED_WHOLE_BYTES", 0)
+    served = stream_serving_with_history(spark, tables[inputs])
+    assert_matches_sql(served, "stream_serving_with_history", tables[inputs])

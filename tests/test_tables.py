@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from matchlake.files import Folder
 from matchlake.operators import sizing
 from matchlake.schemas import LONG, STRING, TIMESTAMP, record
+from matchlake.sinks import keyed_table
 from matchlake.sinks.base import Batch
 from matchlake.sinks.database import DatabaseTable, PlainDatabaseTable
 from matchlake.sinks.keyed_table import KeyedTable, MergeRule, SeenSet, open_table
@@ -186,6 +187,21 @@ def test_a_keyed_table_merges_across_batches(spark, rows, path, monkeypatch, bro
     assert_rows(keyed.read(), expected)
 
 
+@pytest.mark.parametrize("partition_by", [[], ["value"]])
+def test_only_rivals_of_a_batch_are_merged_again(spark, rows, path, monkeypatch, partition_by):
+    monkeypatch.setattr(keyed_table, "MERGED_WHOLE_BYTES", 0)
+    rule = MergeRule(["key"], latest_by=["value"])
+    keyed = KeyedTable(spark, path, ROW, rule, {"half": "key DIV 500"}, partition_by)
+    stored = dict.fromkeys([*range(1000), None], 5)
+    keyed.upsert(rows(*stored.items()))
+
+    merge, merged = keyed.merge, []
+    monkeypatch.setattr(keyed, "merge", lambda given: merged.append(given.count()) or merge(given))
+    keyed.upsert(rows((1, 4), (2, 6), (2, 7), (600, 6), (1000, 1), (None, 8)))
+    assert_rows(keyed.read(), (stored | {2: 7, 600: 6, 1000: 1, None: 8}).items())
+    assert sum(merged) < 20
+
+
 @pytest.mark.parametrize(
     ("data_type", "parts", "values"),
     [
