@@ -21,7 +21,7 @@ from matchlake.functions.columns import bigint, named, quotient
 from matchlake.operators.components import joined_roots
 from matchlake.operators.keyed import sum_per_key
 from matchlake.operators.lookup import attach, having_key, lacking_key
-from matchlake.operators.sizing import broadcast_if_small
+from matchlake.operators.sizing import broadcast_if_small, tasks_for
 from matchlake.schemas import LONG, record
 from matchlake.workspace import materialize
 
@@ -33,6 +33,9 @@ MOST_STRIPS = 64
 # A member with more seats in crowds than this is in no band, so no longer list is ever gathered.
 MOST_BAND_SEATS = 1024
 
+# A task lists or counts about this many pairs at most, so its memory does not follow the input.
+PAIRS_PER_TASK = 1 << 20
+
 _BANDS_AT_ONCE = 1024
 
 
@@ -57,14 +60,16 @@ def frequent_partners(
     expected in only a few parts of any one group.
     """
     memberships = materialize(memberships.distinct())
-    crowded = memberships.groupBy("group").count().where(F.col("count") > crowd_size)
-    crowds = broadcast_if_small(materialize(crowded.select("group")))
+    sizes, size = materialize(memberships.groupBy("group").count()), F.col("count")
+    crowds = broadcast_if_small(materialize(sizes.where(size > crowd_size).select("group")))
+    [ends] = sizes.where(size <= crowd_size).agg(F.zeroifnull(F.sum(size * (size - 1)))).first()
+    tasks = tasks_for(memberships.sparkSession, ends // 2, PAIRS_PER_TASK)
     if crowds.isEmpty():
-        return _listed_partners(_shared_groups(memberships).where(F.col("shared") >= times))
+        return _listed_partners(_shared_groups(memberships, tasks).where(F.col("shared") >= times))
 
     in_crowds = materialize(having_key(memberships, crowds))
     seats = materialize(in_crowds.groupBy("member").agg(F.count("*").alias("seats")))
-    ordinary = materialize(_shared_groups(lacking_key(memberships, crowds)))
+    ordinary = materialize(_shared_groups(lacking_key(memberships, crowds), tasks))
     # Pairs that crowds alone make partners are left to the bands, so that none counts twice.
     crowded_together = F.zeroifnull("crowds")
     listed = _listed_partners(
@@ -184,18 +189,36 @@ def _seatings(signatures: pa.ChunkedArray) -> dict[tuple, list[int]]:
     return rows
 
 
-def _shared_groups(memberships: DataFrame) -> DataFrame:
-    """Count the groups in which each pair shares a part. Every group must be of bounded size."""
+def _shared_groups(memberships: DataFrame, tasks: int) -> DataFrame:
+    """Count the groups in which each pair shares a part. Every group must be of bounded size.
+
+    Spark sizes a task by the seats it reads, not by the many more pairs they make. So each of the
+    ``tasks`` counts one lot of groups, and a pair leaves it once however often it meets there.
+    """
+    if tasks == 1:
+        return _meetings(memberships).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    lots = memberships.withColumn("lot", F.pmod(F.hash("group"), tasks))
     return (
-        memberships.groupBy("group")
+        _meetings(lots.repartitionById(tasks, "lot"), "lot")
+        .groupBy("lot", "a", "b")
+        .count()
+        .drop("lot")
+        .repartition(tasks, "a", "b")
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("shared"))
+    )
+
+
+def _meetings(memberships: DataFrame, *kept: str) -> DataFrame:
+    """Each pair once per group in which it shares a part, with that group's ``kept`` columns."""
+    return (
+        memberships.groupBy(*kept, "group")
         .agg(F.collect_list(F.struct("part", "member")).alias("members"))
         .select("*", F.inline("members").alias("part_a", "a"))
         .select("*", F.inline("members").alias("part_b", "b"))
         .where((F.col("part_a") == F.col("part_b")) & (F.col("a") < F.col("b")))
-        .select("group", "a", "b")
+        .select(*kept, "group", "a", "b")
         .distinct()
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
     )
 
 

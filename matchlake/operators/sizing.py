@@ -1,6 +1,6 @@
-"""Deciding by a frame's measured size whether to broadcast it."""
+"""Deciding by a frame's measured size whether to broadcast it, and over how many tasks it goes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -37,6 +37,12 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
+def tasks_for(spark: SparkSession, count: int, per_task: int) -> int:
+    """Enough tasks for ``count`` rows at ``per_task``. If one is too few, no core is left idle."""
+    needed = -(-count // per_task)
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 1
+
+
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         fields = (_value_bytes(value[field.name], field.dataType) for field in data_type)

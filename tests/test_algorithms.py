@@ -137,6 +137,30 @@ def test_partners_are_exact_where_members_share_all_their_crowds(spark, monkeypa
     assert_partners(frequent_partners(rows, 3, crowd_size=4, tile_size=4), memberships)
 
 
+@pytest.mark.parametrize("crowd_size", [7, 1000])
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch, crowd_size):
+    monkeypatch.setattr(overlap, "PAIRS_PER_TASK", 50)
+    store, tasks = overlap.materialize, []
+
+    def note_tasks(rows):
+        if "a" in rows.columns:
+            tasks.append(rows.rdd.getNumPartitions())
+        return store(rows)
+
+    monkeypatch.setattr(overlap, "materialize", note_tasks)
+    random = Random(11)
+    memberships = [
+        (group, random.randrange(2), member)
+        for group in range(80)
+        for member in random.sample(range(30), 6 if group else 20)
+    ]
+    # Two members who share both parts of only two groups are no partners.
+    memberships += [(group, part, one) for group in (80, 81) for part in (0, 1) for one in (40, 41)]
+    rows = frame(spark, "group INT, part INT, member INT", memberships)
+    assert_partners(frequent_partners(rows, 3, crowd_size), memberships)
+    assert tasks[0] >= 79 * comb(6, 2) / 50
+
+
 def test_copies_of_a_huge_group_are_not_paired_up(spark):
     rows = spark.range(150_000).selectExpr("id % 3 AS group", "0 AS part", "id DIV 3 AS member")
     found = frequent_partners(rows, 3)
