@@ -32,7 +32,8 @@ def build_archetypes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     means = KMeans(
         k=ARCHETYPES, weightCol="uses", predictionCol="archetype", solver="row", seed=1, tol=0.01
     )
-    return assign_archetypes(builds, ModelRun(spark, out_dir).fit(_with_traits(builds), means))
+    model = ModelRun(spark, out_dir).fit(_with_traits(builds).drop("build"), means)
+    return assign_archetypes(builds, model)
 
 
 def _with_traits(builds: DataFrame) -> DataFrame:

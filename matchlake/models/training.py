@@ -5,18 +5,22 @@ import uuid
 from fractions import Fraction
 from math import floor
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.files import Folder
 from matchlake.operators.ordering import with_position
+from matchlake.operators.sizing import tasks_for
 from matchlake.workspace import output_folder
 
 TRAINING_SHARE = Fraction(4, 5)
 QUALITY_FILE = "quality.json"
 
+# An estimator keeps each task's rows as vectors, many times their stored size, for all its passes.
+TRAINING_ROWS_PER_TASK = 250_000
+
 _SCORE_BINS = 10_000
 _EVERY_TRAIT = (1 << 31) - 1
 
@@ -34,6 +38,17 @@ def training_condition(rows: DataFrame) -> Column:
     return F.col("match_id") < (first_held_out[0].match_id if first_held_out else 0)
 
 
+def in_bounded_tasks(training: DataFrame) -> DataFrame:
+    """All of ``training``, over as many tasks as its number of rows calls for.
+
+    Estimators pair up separate passes over a task's rows by position, so their order is fixed.
+    """
+    tasks = tasks_for(training.sparkSession, training.count(), TRAINING_ROWS_PER_TASK)
+    if tasks == 1:
+        return training
+    return training.repartition(tasks).sortWithinPartitions(*training.columns)
+
+
 class ModelRun:
     """One training run's own folder, so that a new model never replaces one that is in use."""
 
@@ -46,8 +61,9 @@ class ModelRun:
         """Learn from one indicator per text in the array ``traits``; save the model, reload it."""
         indicators = CountVectorizer(
             inputCol="traits", outputCol="features", binary=True, vocabSize=_EVERY_TRAIT
-        )
-        Pipeline(stages=[indicators, estimator]).fit(training).save(self.model_path)
+        ).fit(training)
+        learned = estimator.fit(indicators.transform(in_bounded_tasks(training)))
+        PipelineModel([indicators, learned]).save(self.model_path)
         logger.info("saved a model to %s", self.model_path)
         return PipelineModel.load(self.model_path)
 

@@ -7,8 +7,11 @@ from statistics import fmean, median
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from matchlake.jobs import JOBS
+from matchlake.models import training
 from matchlake.models.archetypes import assign_archetypes
 from matchlake.models.recommendations import recommend
 from matchlake.workspace import materialize
@@ -174,6 +177,21 @@ def test_the_saved_archetypes_assign_a_new_build(spark, tmp_path):
     assert_rows(assigned, [("20,21,999", known["20,21,22"])])
 
 
+def test_all_builds_are_clustered_in_tasks_of_bounded_size(spark, tables, monkeypatch):
+    monkeypatch.setattr(training, "TRAINING_ROWS_PER_TASK", 200)
+    fit, sizes = KMeans.fit, []
+
+    def note_sizes(means, rows):
+        sizes.extend(size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count()))
+        return fit(means, rows)
+
+    monkeypatch.setattr(KMeans, "fit", note_sizes)
+    found = tuples(JOBS["build_archetypes"](spark, tables["small"]))
+    assert check_archetypes(found, exported_rows(tables["small"]))
+    assert sum(sizes) == len(found)
+    assert max(sizes) <= 200
+
+
 def test_held_out_quality_is_kept_beside_the_model(spark, tables, tmp_path):
     found = tuples(JOBS["leaver_risk_model"](spark, tables["medium"], str(tmp_path)))
     quality = json.loads(next(tmp_path.glob("run-*/quality.json")).read_text())
