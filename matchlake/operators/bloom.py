keyed_merge_with_deletes: rewrite only the rows that may change

Symptom: Right after storing the export, the merge scanned the whole stored table twice and wrote all of it again, although few rows meet a change.
Evidence: On 2.7 million exported rows, two stages each read all 2,575,062 stored rows, one to find the changes' rivals and one to copy the rest.
Fix: The export is still committed first, but rows that pass the Bloom filter of the changed keys go to folders of their own in that same write, and the merge reads and replaces only those.
Effect: at 1 GB of input CPU 1238 -> 1063 s, shuffle 4.52 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.49 GB, longest task 30 -> 37 s, peak JVM execution memory of a task 650 -> 503 MB; at 6 GB of input CPU 4900 -> 4272 s, shuffle 27.37 -> 27.37 GB, spill 9.06 -> 6.76 GB, read 24.19 -> 14.94 GB, longest task 63 -> 60 s, peak JVM execution memory of a task 919 -> 906 MB; with hot keys, at 1 GB of input CPU 1371 -> 1059 s, shuffle 4.48 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.47 GB, longest task 39 -> 33 s, peak JVM execution memory of a task 650 -> 503 MB.

@@ -4,9 +4,10 @@ The filter is a table of blocks (Putze et al., 2007): a key picks one block and
 of its words. It is built and probed by Spark's own functions.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,19 @@ _WORDS = 7
 _BITS_OF_PLACE = 6
 
 
-class Sifted(NamedTuple):
-    """Every row is in just one of the two."""
+@dataclass(frozen=True)
+class Sifted:
+    """Unpacks to ``likely`` and ``others``. Every row is in just one of the two.
+
+    Each takes its own pass over the rows. ``marked`` has all from one, with a column ``is_likely``.
+    """
 
     likely: DataFrame
     others: DataFrame
+    marked: DataFrame
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.likely, self.others))
 
 
 def sift(
@@ -51,9 +60,11 @@ def sift(
     are_set = (table[word].bitwiseAND(bit) != 0 for word, bit in bits.items())
     passes = reduce(and_, are_set, block == table["block"])
     probes = rows.select("*", F.xxhash64(key).alias(unused_name))
+    is_likely = table["block"].isNotNull().alias("is_likely")
     return Sifted(
         likely=probes.join(F.broadcast(table), passes, "left_semi").drop(unused_name),
         others=probes.join(F.broadcast(table), passes, "left_anti").drop(unused_name),
+        marked=probes.join(F.broadcast(table), passes, "left").select(rows["*"], is_likely),
     )
 
 

@@ -79,12 +79,15 @@ def keyed_merge_with_deletes(
         MergeRule(key, latest_by=["last_offset"], visible="present"),
         by_match(spark),
     )
-    if not table.version:
-        exported = read_table(spark, data_dir, "match_data").where(all_present(*key))
-        table.upsert(exported.withColumns({"last_offset": bigint(None), "present": F.lit(True)}))
     messages = read_table(spark, data_dir, "change_messages")
     events = row_events(messages, key, [name for name in SOURCE_ROW.names if name not in key])
-    table.upsert(events.withColumnRenamed("msg_offset", "last_offset"))
+    changes = events.withColumnRenamed("msg_offset", "last_offset")
+    if table.version:
+        table.upsert(changes)
+    else:
+        exported = read_table(spark, data_dir, "match_data").where(all_present(*key))
+        base = exported.withColumns({"last_offset": bigint(None), "present": F.lit(True)})
+        table.upsert_onto(base, changes)
     return table.read().drop("present")
 
 

@@ -6,7 +6,7 @@ table, and reading is a plain scan. Of large parts, only the rows that may share
 batch are shuffled; the others go straight from the old files to the new.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from operator import or_
@@ -85,8 +85,18 @@ class KeyedTable(Table):
         """``rows`` reduced to one per key by the table's rule."""
         return conform(self.rule.apply(conform(rows, self.schema)), self.schema)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None, *, unique: bool = False) -> None:
-        """Merge ``rows`` into the table. ``unique`` promises that no key repeats among them."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        *,
+        unique: bool = False,
+        sifted_out: Collection[str] = (),
+    ) -> None:
+        """Merge ``rows`` into the table. ``unique`` promises that no key repeats among them.
+
+        The folders in ``sifted_out`` are known to hold none of their keys, and stay as they are.
+        """
         if self.has_taken(batch):
             return
         if not self._folders():
@@ -94,13 +104,30 @@ class KeyedTable(Table):
             return
         with cached(conform(rows, self.schema)) as arrived:
             touched, _ = self._touched_by(arrived.select(*self.key))
+            touched = [folder for folder in touched if folder not in sifted_out]
             rivals, others = self._scan(touched), None
             is_large = bool(touched) and sizing.stored_bytes(rivals) > MERGED_WHOLE_BYTES
-            if is_large and self._can_pass_rows_on():
+            if is_large and not sifted_out and self._can_pass_rows_on():
                 key = F.xxhash64(*self.key)
                 rivals, others = sift(rivals, key, arrived.select(key.alias("key")))
             self._commit(self.merge(arrived.unionByName(rivals)), touched, batch, arranged=others)
 
+    def upsert_onto(self, base: DataFrame, changes: DataFrame) -> None:
+        """Upsert ``base`` and then ``changes``, in a commit each.
+
+        A new table stores the rows of ``base`` that may share a key with a change in folders of
+        their own. The second commit reads and replaces only those, instead of copying whole parts.
+        """
+        if self.version or not self._can_pass_rows_on():
+            self.upsert(base)
+            self.upsert(changes)
+            return
+        with cached(conform(changes, self.schema)) as arrived:
+            key = F.xxhash64(*self.key)
+            sifted = sift(self._arrange(self.merge(base)), key, arrived.select(key.alias("key")))
+            others = self._commit_apart(sifted.marked, "is_likely")
+            self.upsert(arrived, sifted_out=set(others))
+
     def load(
         self, rows: DataFrame, widen: Callable[[DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:

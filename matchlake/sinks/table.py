@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from matchlake.files import Folder
 from matchlake.operators.reshape import conform, no_rows
 from matchlake.sinks.base import Batch, Sink
-from matchlake.sinks.commits import CommitLog
+from matchlake.sinks.commits import Commit, CommitLog
 
 logger = logging.getLogger(__name__)
 
@@ -131,24 +131,45 @@ class Table(Sink):
     ) -> None:
         """Write ``rows``, and with them the ``arranged`` ones, which need no further shuffle."""
         head = self._log.head()
-        folder = _folder_prefix(head.version + 1) + uuid.uuid4().hex[:8]
+        folder = _new_folder(head.version + 1)
         rows = self._arrange(conform(rows, self.schema))
         if arranged is not None:
             rows = rows.union(conform(arranged, self.schema).withColumns(self._part_columns()))
         rows.write.partitionBy(*self._folder_columns()).parquet(f"{self.path}/{folder}")
         kept = sorted(set(head.folders) - set(superseded))
+        self._publish(head, [*kept, *self._folders_of(folder)], folder if is_news else None, batch)
+        logger.info("committed %s/%s", self.path, folder)
+
+    def _commit_apart(self, arranged: DataFrame, flag: str) -> list[str]:
+        """Add rows in one pass, those with ``flag`` in folders of their own; return the others'."""
+        head = self._log.head()
+        writes = [_new_folder(head.version + 1) for _ in range(2)]
+        # Both are named like partitions of the table, so one partitioned write can fill them.
+        if_set, if_not = (write.removeprefix("commit=") for write in writes)
+        commit = F.when(F.col(flag), if_set).otherwise(if_not).alias("commit")
+        rows = arranged.select("*", commit).drop(flag)
+        rows.write.partitionBy("commit", *self._folder_columns()).parquet(self.path, mode="append")
+        made = Folder(self.spark, self.path).names()
+        flagged, others = (self._folders_of(write) if write in made else [] for write in writes)
+        self._publish(head, [*head.folders, *flagged, *others])
+        logger.info("committed %s/%s and %s", self.path, *writes)
+        return others
+
+    def _publish(
+        self, head: Commit, folders: list[str], added: str | None = None, batch: Batch | None = None
+    ) -> None:
+        """Make ``folders`` the version after ``head``."""
         self._log.add(
             dataclasses.replace(
                 head,
                 version=head.version + 1,
                 schema=self.schema.jsonValue(),
                 layout=self._layout(),
-                folders=[*kept, *self._folders_of(folder)],
-                added=folder if is_news else None,
+                folders=folders,
+                added=added,
                 batches={**head.batches, batch.writer: batch.number} if batch else head.batches,
             )
         )
-        logger.info("committed %s/%s", self.path, folder)
 
     def _part_columns(self) -> dict[str, Column]:
         """Derived columns that name folders above those of ``partition_by``."""
@@ -174,3 +195,7 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 def _folder_prefix(version: int) -> str:
     return f"commit={version:08d}-"
+
+
+def _new_folder(version: int) -> str:
+    return _folder_prefix(version) + uuid.uuid4().hex[:8]

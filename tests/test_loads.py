@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from matchlake.jobs import JOBS
 from matchlake.plans.dictionaries import publish_lookup
-from matchlake.sinks.keyed_table import open_table
+from matchlake.sinks.keyed_table import KeyedTable, open_table
 from tests.inputs import (
     NEW_YEAR,
     add_file,
@@ -24,7 +24,7 @@ from tests.inputs import (
     write_tables,
 )
 from tests.rough_tables import rough_tables
-from tests.support import assert_matches_sql, assert_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, exported_rows, tuples
 
 # Each job, and the table of which its first run sees only half.
 RERUNS = {
@@ -64,6 +64,46 @@ def test_a_second_run_ends_where_a_single_run_would(spark, tables, tmp_path_fact
     assert_matches_sql(outcome(run_twice), job, tables["rough"])
 
 
+def test_a_first_merge_rewrites_only_the_exported_rows_that_it_may_change(spark, tmp_path):
+    exported = [source_row(match_id=match_id) for match_id in [*range(1000), 1, 7, None]]
+    exported += [source_row(match_id=7, gold_per_min=None), source_row(hero_id=None)]
+    # The cut message is made up for the test.
+    changes = [
+        envelope("d", source_row(match_id=1), None),
+        envelope("u", source_row(match_id=2), source_row(match_id=2, hero_id=2)),
+        envelope("u", source_row(match_id=3), source_row(match_id=None)),
+        envelope("u", source_row(match_id=4), source_row(match_id=4, gold_per_min=1)),
+        b'{"payload":',
+        None,
+    ]
+    messages = [message(offset, change) for offset, change in enumerate(changes * 2)]
+    data_dir = write_tables(tmp_path, match_data=exported, change_messages=messages)
+    merged = JOBS["keyed_merge_with_deletes"](spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(merged, "keyed_merge_with_deletes", data_dir)
+
+    as_exported = open_table(spark, str(tmp_path / "out" / "merged")).read(1)
+    assert_rows(as_exported.select("match_id", "last_offset"), [(n, None) for n in range(1000)])
+    replaced = set(as_exported.inputFiles()) - set(merged.inputFiles())
+    assert spark.read.parquet(*replaced).count() < 20
+
+
+def test_a_stopped_merge_leaves_the_export_readable(spark, tables, tmp_path, monkeypatch):
+    def merge():
+        return JOBS["keyed_merge_with_deletes"](spark, tables["rough"], str(tmp_path))
+
+    def crash(*_: object) -> None:
+        raise RuntimeError("crash for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="for the test"):
+        patch.setattr(KeyedTable, "_touched_by", crash)
+        merge()
+    keys = {(row["match_id"], row["hero_id"]) for row in exported_rows(tables["rough"])}
+    stored = open_table(spark, str(tmp_path / "merged")).read()
+    expected = [(*key, None) for key in keys if None not in key]
+    assert_rows(stored.select("match_id", "hero_id", "last_offset"), expected)
+    assert_matches_sql(merge(), "keyed_merge_with_deletes", tables["rough"])
+
+
 def test_documents_without_rows_are_set_aside_with_a_reason(run):
     # The damaged bodies are made up for the test.
     bodies = [match_body(source_row()), '{"result":', '{"result":{"error":"busy"}}', "{}", None]

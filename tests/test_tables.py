@@ -18,7 +18,7 @@ from matchlake.sinks.parts import by_week
 from matchlake.sinks.table import Table
 from matchlake.sources.database import Database
 from tests.inputs import frame, new_database
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, tuples
 
 ROW = record(key=LONG, value=LONG)
 TENS = {"tens": "key DIV 10"}
@@ -202,6 +202,43 @@ def test_only_rivals_of_a_batch_are_merged_again(spark, rows, path, monkeypatch,
     assert sum(merged) < 20
 
 
+@pytest.mark.parametrize("partition_by", [[], ["value"]])
+@pytest.mark.parametrize("changes", [[], [(1, 4), (2, 6), (2, 6), (3, None), (70, 1), (None, 8)]])
+@pytest.mark.parametrize("base", [[], [(1, 5), (1, 6), (2, 5), (3, 5), (15, None), (None, 5)] * 2])
+def test_changes_onto_a_base_equal_two_upserts(spark, rows, path, base, changes, partition_by):
+    rule = MergeRule(["key"], latest_by=["value"])
+    together, in_turn = (
+        KeyedTable(spark, f"{path}-{number}", ROW, rule, TENS, partition_by) for number in range(2)
+    )
+    together.upsert_onto(rows(*base), rows(*changes))
+    in_turn.upsert(rows(*base))
+    in_turn.upsert(rows(*changes))
+    for table in (together, in_turn):
+        table.upsert(rows((2, 9), (15, 9)))
+
+    for version in (1, 2, 3):
+        assert_rows(together.read(version), tuples(in_turn.read(version)))
+    assert_rows(together.written_since(1, 2), tuples(in_turn.written_since(1, 2)))
+
+
+def test_a_failed_write_of_the_base_leaves_no_trace_and_can_be_repeated(spark, rows, path):
+    keyed = KeyedTable(spark, path, ROW, MergeRule(["key"], latest_by=["value"]), TENS)
+
+    def crash(*_: object) -> None:
+        raise RuntimeError("crash for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="for the test"):
+        patch.setattr(keyed, "_publish", crash)
+        keyed.upsert_onto(rows((1, 1), (15, 1)), rows((1, 2)))
+    assert_rows(keyed.read(), [])
+
+    keyed.upsert_onto(rows((1, 1), (15, 1)), rows((1, 2)))
+    assert_rows(keyed.read(), [(1, 2), (15, 1)])
+    in_use = {Path(file.removeprefix("file:")).parent for file in keyed.read().inputFiles()}
+    retired = set(map(Path, keyed.retired_folders(keyed.version)))
+    assert retired == set(Path(path).glob("commit=*/tens=*")) - in_use
+
+
 @pytest.mark.parametrize(
     ("data_type", "parts", "values"),
     [
