@@ -6,27 +6,54 @@ The keyed serving table never deletes, and it prefers the greater start time to
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.columns import all_present, fan_out, named
+from matchlake.files import Folder
+from matchlake.functions.columns import all_present, fan_out, named, only_if
 from matchlake.operators.keyed import latest_per_key
-from matchlake.plans.serving_rows import SERVING_KEY
+from matchlake.plans.serving_rows import SERVING_KEY, is_accepted, screen_messages
+from matchlake.schemas import LONG, SOURCE_ROW, TIMESTAMP, pick, record
+from matchlake.sinks.base import Batch
+from matchlake.sinks.table import Table
 from matchlake.sources.changes import parse_changes
 from matchlake.sources.dictionaries import hero_names, name_heroes
 from matchlake.sources.tables import read_table, stream_table
 from matchlake.streaming.serving import ServingJob
+from matchlake.workspace import scratch_folder
 
+_IMAGE_KEY = pick(SOURCE_ROW, "match_id", "hero_id")
+_CHANGED_KEYS = record(msg_offset=LONG, msg_time=TIMESTAMP, before=_IMAGE_KEY, after=_IMAGE_KEY)
 
-def outdated_rows(served: DataFrame, messages: DataFrame, heroes: DataFrame) -> DataFrame:
-    """The keys whose ``served`` message is not the last one to name them, and what that one did."""
+
+class _KeyNotingServingJob(ServingJob):
+    """Also notes the keys of both images in the scratch table ``changes``, from the same parse."""
+
+    def __init__(self, spark: SparkSession, folder: str | None, dictionary_dir: str):
+        super().__init__(spark, folder, dictionary_dir)
+        self.changes = Table(spark, scratch_folder(spark), _CHANGED_KEYS)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        super().apply(rows, batch)
+        with_key = rows.where(is_accepted() | F.isnotnull("before.match_id"))
+        after = only_if("has_row", F.struct(*_IMAGE_KEY.names))
+        self.changes.append(with_key.withColumn("after", after), batch)
+
+    def _screen(self, messages: DataFrame, heroes: DataFrame) -> DataFrame:
+        before = F.struct(*[f"before.{name}" for name in _IMAGE_KEY.names])
+        return screen_messages(messages, heroes, "before").withColumn("before", before)
+
+
+def outdated_rows(served: DataFrame, changes: DataFrame, heroes: DataFrame) -> DataFrame:
+    """The keys whose ``served`` message is not the last one to name them, and what that one did.
+
+    ``changes`` are the parsed messages. Their images need only ``match_id`` and ``hero_id``.
+    """
     without_key = F.when(F.isnull("after"), "deleted").otherwise("moved")
     images = fan_out(
         {"image": "before", "writes": F.lit(False), "status": without_key},
         {"image": "after", "writes": F.lit(True), "status": F.lit("stale")},
     )
-    mentions = (
-        parse_changes(messages, "before", "after")
-        .select(*named(last_offset="msg_offset", changed_at="msg_time"), images)
-        .selectExpr("* EXCEPT (image)", "image.match_id", "image.hero_id")
-    )
+    mentions = changes.select(
+        *named(last_offset="msg_offset", changed_at="msg_time"), images
+    ).selectExpr("* EXCEPT (image)", "image.match_id", "image.hero_id")
     keyed = name_heroes(mentions, heroes).where(all_present(*SERVING_KEY)).drop("hero_id")
     return (
         served.select(*SERVING_KEY, F.col("msg_offset").alias("served_offset"))
@@ -42,10 +69,15 @@ def serving_source_reconciliation(
     """List the rows of the keyed serving table that the source no longer has as they are shown.
 
     ``out_dir`` is a serving job's folder, which is only read. If nothing has been served there,
-    the topic is served first.
+    the topic is served first, and that pass over it also gives the keys to compare.
     """
     job = ServingJob(spark, out_dir, data_dir)
+    # A stream that resumes from a checkpoint may see only the rest of the topic.
+    is_new = not job.keyed.version and not Folder(spark, job.checkpoint).contains("offsets")
+    if is_new:
+        job = _KeyNotingServingJob(spark, job.folder, data_dir)
     if not job.keyed.version:
         job.catch_up(stream_table(spark, data_dir, "change_messages"))
     messages = read_table(spark, data_dir, "change_messages")
-    return outdated_rows(job.keyed.read(), messages, hero_names(spark, data_dir))
+    changes = job.changes.read() if is_new else parse_changes(messages, "before", "after")
+    return outdated_rows(job.keyed.read(), changes, hero_names(spark, data_dir))
