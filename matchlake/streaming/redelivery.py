@@ -45,6 +45,9 @@ class RedeliveryFilter(MicroBatchJob):
             cached(self.positions.merge(placed.unionByName(earlier))) as firsts,
         ):
             offsets = firsts.select("msg_offset")
+            # Fill the caches through a single scan. The scans of one write start side by side, and
+            # each would parse the batch again on any executor that finds it not yet cached.
+            offsets.write.format("noop").mode("overwrite").save()
             passing = rows.where(_stands_alone()).unionByName(having_key(rows, offsets))
             self._pass_on(passing, earlier, batch)
             self.overtaken.append(lacking_key(earlier, offsets), batch)
