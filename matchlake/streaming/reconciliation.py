@@ -9,34 +9,57 @@ from pyspark.sql import functions as F
 from matchlake.files import Folder
 from matchlake.functions.columns import all_present, fan_out, named, only_if
 from matchlake.operators.keyed import latest_per_key
+from matchlake.operators.sizing import stored_bytes
 from matchlake.plans.serving_rows import SERVING_KEY, is_accepted, screen_messages
 from matchlake.schemas import LONG, SOURCE_ROW, TIMESTAMP, pick, record
 from matchlake.sinks.base import Batch
 from matchlake.sinks.table import Table
 from matchlake.sources.changes import parse_changes
 from matchlake.sources.dictionaries import hero_names, name_heroes
-from matchlake.sources.tables import read_table, stream_table
+from matchlake.sources.tables import STREAM_DEFAULTS, read_table, stream_table
 from matchlake.streaming.serving import ServingJob
-from matchlake.workspace import scratch_folder
+from matchlake.workspace import materialize, scratch_folder
 
 _IMAGE_KEY = pick(SOURCE_ROW, "match_id", "hero_id")
 _CHANGED_KEYS = record(msg_offset=LONG, msg_time=TIMESTAMP, before=_IMAGE_KEY, after=_IMAGE_KEY)
 
 
-class _KeyNotingServingJob(ServingJob):
-    """Also notes the keys of both images in the scratch table ``changes``, from the same parse."""
+class _ReconcilingJob(ServingJob):
+    """Serves a topic from its start, and takes the keys of both images from the same parse.
 
-    def __init__(self, spark: SparkSession, folder: str | None, dictionary_dir: str):
+    A topic that fits one batch is compared with the table while that batch is cached. The keys of a
+    longer one wait in a scratch table, since any later batch may change what is served.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, dictionary_dir: str, topic_bytes: int):
         super().__init__(spark, folder, dictionary_dir)
-        self.changes = Table(spark, scratch_folder(spark), _CHANGED_KEYS)
+        self._fits_one_batch = topic_bytes <= int(STREAM_DEFAULTS["maxBytesPerTrigger"])
+        self._waiting = Table(spark, scratch_folder(spark), _CHANGED_KEYS)
+        self._heroes: DataFrame | None = None
+        self._outdated: DataFrame | None = None
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         super().apply(rows, batch)
         with_key = rows.where(is_accepted() | F.isnotnull("before.match_id"))
-        after = only_if("has_row", F.struct(*_IMAGE_KEY.names))
-        self.changes.append(with_key.withColumn("after", after), batch)
+        changes = with_key.withColumn("after", only_if("has_row", F.struct(*_IMAGE_KEY.names)))
+        if self._fits_one_batch:
+            self._outdated = None if batch.number else materialize(self._compare(changes))
+        else:
+            self._waiting.append(changes, batch)
+
+    def outdated(self) -> DataFrame | None:
+        """The ``outdated_rows``, or None if one batch was expected and none or several came."""
+        if not self._waiting.version:
+            return self._outdated
+        changes = self._waiting.read()
+        # Keys pack so densely that one task would sort those of many splits of the topic.
+        return self._compare(changes.repartition(len(changes.inputFiles()), "msg_offset"))
+
+    def _compare(self, changes: DataFrame) -> DataFrame:
+        return outdated_rows(self.keyed.read(), changes, self._heroes)
 
     def _screen(self, messages: DataFrame, heroes: DataFrame) -> DataFrame:
+        self._heroes = heroes
         before = F.struct(*[f"before.{name}" for name in _IMAGE_KEY.names])
         return screen_messages(messages, heroes, "before").withColumn("before", before)
 
@@ -75,9 +98,12 @@ def serving_source_reconciliation(
     # A stream that resumes from a checkpoint may see only the rest of the topic.
     is_new = not job.keyed.version and not Folder(spark, job.checkpoint).contains("offsets")
     if is_new:
-        job = _KeyNotingServingJob(spark, job.folder, data_dir)
+        topic_bytes = stored_bytes(read_table(spark, data_dir, "change_messages"))
+        job = _ReconcilingJob(spark, job.folder, data_dir, topic_bytes)
     if not job.keyed.version:
         job.catch_up(stream_table(spark, data_dir, "change_messages"))
+    if is_new and (outdated := job.outdated()) is not None:
+        return outdated
     messages = read_table(spark, data_dir, "change_messages")
-    changes = job.changes.read() if is_new else parse_changes(messages, "before", "after")
+    changes = parse_changes(messages, "before", "after")
     return outdated_rows(job.keyed.read(), changes, hero_names(spark, data_dir))
